@@ -1,0 +1,29 @@
+"""Small builders for labelled conditions and for expressions that are too costly to repeat."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def first_label(conditions: Mapping[str, Column], otherwise: Column | str | None = None) -> Column:
+    """The label of the first condition that holds."""
+    (label, condition), *others = conditions.items()
+    choice = F.when(condition, label)
+    for label, condition in others:
+        choice = choice.when(condition, label)
+    return choice.otherwise(otherwise)
+
+
+def all_labels(conditions: Mapping[str, Column]) -> Column:
+    """The labels of all conditions that hold, in alphabetical order and joined by commas; empty text for none."""
+    return F.concat_ws(",", *(F.when(conditions[label], label) for label in sorted(conditions)))
+
+
+def with_columns_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are computed once per row.
+
+    The optimizer copies an ordinary column's expression into every later filter on it. It cannot do so with the
+    output of a generator, here one that yields exactly one row.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))

@@ -1,0 +1,44 @@
+"""Exact money. Amounts are judged as written and never pass through a floating-point number."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.text import matches
+from tallyhouse.schemas import TOTAL
+
+INTEGER_DIGITS = 15
+FRACTION_DIGITS = 4
+
+# Text formats: a currency code, an amount that plainly fits the money type, and any decimal numeral.
+CURRENCY_CODE = "[A-Z]{3}"
+PLAIN_AMOUNT = rf"-?[0-9]{{1,{INTEGER_DIGITS}}}(?:\.[0-9]{{1,{FRACTION_DIGITS}}})?"
+NUMERAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+
+
+def is_positive(numeral: Column) -> Column:
+    """Whether a decimal numeral is above zero, however large or small its exponent."""
+    return numeral.rlike(r"\A\+?[0.]*+[1-9]")
+
+
+def has_excess_digits(numeral: Column) -> Column:
+    """Whether a decimal numeral is too large for the money type or is written with too many decimals.
+
+    The test reads the text because a cast would round ``10.00005`` and charge an amount that nobody asked for.
+    """
+    decimals = F.length(F.regexp_extract(numeral, r"\.([0-9]*)", 1))
+    exponent = F.coalesce(F.regexp_extract(numeral, "[eE](.+)", 1).try_cast("double"), F.lit(0))
+    significant = F.length(F.replace(F.regexp_extract(numeral, r"\A[+-]?[0.]*+([0-9.]*)", 1), F.lit(".")))
+    scale = decimals - exponent
+    too_large = (significant > 0) & (significant - scale > INTEGER_DIGITS)
+    return ~matches(numeral, PLAIN_AMOUNT) & ((scale > FRACTION_DIGITS) | too_large)
+
+
+def or_zero(amount: Column | str) -> Column:
+    """The amount in the wide type used for totals, with null counting as zero."""
+    return F.coalesce(amount, F.lit(0)).cast(TOTAL)
+
+
+def total(amount: Column | str, where: Column | None = None) -> Column:
+    """Aggregate: the exact sum of the amounts that meet the condition, zero if there are none."""
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    return or_zero(F.sum((amount if where is None else F.when(where, amount)).cast(TOTAL)))

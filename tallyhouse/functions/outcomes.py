@@ -1,0 +1,36 @@
+"""What the HTTP status of a create-order call means, and the service levels that calls are held to."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.columns import first_label
+
+# HTTP statuses: of each idempotency outcome, of an invalid request, and as logged when no answer came.
+OUTCOME_STATUS = {"CREATED": 201, "REPLAYED": 200, "IN_PROGRESS": 409, "KEY_REUSED": 422}
+REJECTED_STATUS = 400
+NO_ANSWER = 0
+
+# Service-level thresholds. Both must be strictly undercut.
+FAILURE_RATE_LIMIT = 0.01
+P99_LIMIT_MS = 60_000
+
+
+def outcome_of(http_status: Column) -> Column:
+    """The idempotency outcome that a status reports, or ``UNEXPECTED``."""
+    return first_label({outcome: http_status == status for outcome, status in OUTCOME_STATUS.items()}, "UNEXPECTED")
+
+
+def status_of(outcome: Column) -> Column:
+    """The HTTP status that answers an outcome."""
+    answers = (F.when(outcome == name, status) for name, status in OUTCOME_STATUS.items())
+    return F.coalesce(*answers, F.lit(REJECTED_STATUS))
+
+
+def is_failure(http_status: Column) -> Column:
+    """Whether the client did not get what it asked for. Conflicts and missing answers count."""
+    return ~http_status.between(200, 399)
+
+
+def is_server_error(http_status: Column) -> Column:
+    """Whether the service answered with a fault of its own."""
+    return http_status >= 500

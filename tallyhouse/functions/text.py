@@ -1,0 +1,24 @@
+"""Exact tests on text. Values are never trimmed, folded or normalised."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def matches(text: Column, pattern: str) -> Column:
+    """Whether the whole text fits the pattern. Unlike ``$``, the end anchor lets no final line feed through."""
+    return text.rlike(rf"\A(?:{pattern})\z")
+
+
+def fails(text: Column, pattern: str) -> Column:
+    """Whether the text is null or does not fit the pattern."""
+    return text.isNull() | ~matches(text, pattern)
+
+
+def is_blank(text: Column) -> Column:
+    """Whether the text is null or has no character above the space."""
+    return text.isNull() | ~text.rlike(r"[^\x00-\x20]")
+
+
+def utf16_length(text: Column) -> Column:
+    """The length as API clients on the JVM or in JavaScript count it: an emoji takes two units."""
+    return F.octet_length(F.encode(text, "UTF-16BE")) / 2

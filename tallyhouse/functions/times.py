@@ -1,0 +1,46 @@
+"""Business days and time slots. Every function names its zone, so the session's time zone has no effect."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+MINUTE = 60
+HOUR = 60 * MINUTE
+DAY = 24 * HOUR
+MICROS_PER_SECOND = 1_000_000
+
+UTC_TEXT_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
+
+
+def slot_number(instant: Column | str, seconds: int) -> Column:
+    """Which slot of the given length an instant falls in, counted from the Unix epoch."""
+    return F.floor(F.unix_seconds(instant) / seconds)
+
+
+def slot_start(instant: Column | str, seconds: int) -> Column:
+    """The first instant of that slot."""
+    return F.timestamp_seconds(slot_number(instant, seconds) * seconds)
+
+
+def utc_date(instant: Column | str) -> Column:
+    """The calendar date of an instant in UTC."""
+    return F.date_from_unix_date(slot_number(instant, DAY).cast("int"))
+
+
+def business_date(instant: Column | str, zone: Column | str) -> Column:
+    """The calendar date of an instant in a zone. Local midnight belongs to the day it starts."""
+    return utc_date(F.from_utc_timestamp(instant, zone))
+
+
+def local_instant(day: Column | str, zone: str, hour: int = 0) -> Column:
+    """The instant at which clocks in the zone show the given hour of a day."""
+    return F.to_utc_timestamp(F.timestamp_seconds(F.unix_date(day).cast("bigint") * DAY + hour * HOUR), zone)
+
+
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Elapsed microseconds, negative if ``end`` comes first."""
+    return F.unix_micros(end) - F.unix_micros(start)
+
+
+def utc_text(instant: Column) -> Column:
+    """An instant written like ``2024-03-01T09:05:00.000000Z``."""
+    return F.when(instant.isNotNull(), F.to_csv(F.struct(instant), UTC_TEXT_OPTIONS))

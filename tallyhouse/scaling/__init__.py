@@ -1,0 +1 @@
+"""Exact grouping, ordering and graph steps that still spread over the cluster when one key holds most rows."""

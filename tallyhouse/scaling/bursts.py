@@ -1,0 +1,24 @@
+"""Bursts: stretches of a key's rows with no long pause between them."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.times import MICROS_PER_SECOND, micros_between, slot_number
+
+
+def burst_slots(rows: DataFrame, keys: Sequence[str], time: str, pause_seconds: int, *aggregates: Column) -> DataFrame:
+    """Reduce each key's rows to time slots and label every slot with ``burst_start``, the first instant of its burst.
+
+    A burst ends at a pause longer than ``pause_seconds``. Slots are that long, so one never holds two bursts, and the
+    window that links them sees one row per slot however many rows the key has. Each slot also has ``slot``,
+    ``first_at``, ``last_at``, ``row_count`` and the given aggregates.
+    """
+    slots = rows.groupBy(*keys, slot_number(time, pause_seconds).alias("slot")).agg(
+        F.min(time).alias("first_at"), F.max(time).alias("last_at"), F.count("*").alias("row_count"), *aggregates
+    )
+    in_time = Window.partitionBy(*keys).orderBy("slot")
+    pause = micros_between(F.lag("last_at").over(in_time), "first_at")
+    opening = F.when(pause <= pause_seconds * MICROS_PER_SECOND, None).otherwise(F.col("first_at"))
+    return slots.withColumn("burst_start", opening).withColumn("burst_start", F.max("burst_start").over(in_time))

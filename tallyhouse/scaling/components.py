@@ -1,0 +1,88 @@
+"""Connected components by alternating large-star and small-star steps.
+
+The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of passes grows
+with the logarithm of a component's size, not with the length of its chains. Between passes every task shortens the
+paths among the edges it happens to hold, which saves most of them.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.scaling.salting import SaltedKey
+from tallyhouse.session import checkpointed
+
+BY_NODE = SaltedKey(["node"], spread_by=["other"])
+
+
+def connected_components(edges: DataFrame, chunk_edges: int = 1_000_000) -> DataFrame:
+    """Label each node of the undirected edges ``(node, other)`` with ``component``, the smallest node it reaches.
+
+    Nodes linked only to themselves are left out. ``chunk_edges`` bounds the edges a task holds in memory at a time.
+    """
+    downward = edges.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
+    forest = checkpointed(_shorten_paths(downward.where(F.col("node") != F.col("other")).distinct(), chunk_edges))
+    while not _only_stars(forest):
+        forest = checkpointed(_shorten_paths(_small_star(_large_star(forest)), chunk_edges))
+    roots = forest.select(F.col("other").alias("node"), "other").distinct()
+    return forest.unionByName(roots).withColumnRenamed("other", "component")
+
+
+def _with_lowest_neighbour(edges: DataFrame) -> DataFrame:
+    return BY_NODE.attach(edges, BY_NODE.summarise(edges, F.min("other").alias("lowest")), "inner")
+
+
+def _large_star(downward: DataFrame) -> DataFrame:
+    """Hang each node's higher neighbours on the lowest node of its neighbourhood."""
+    both_ways = downward.union(downward.select("other", "node"))
+    return (
+        _with_lowest_neighbour(both_ways)
+        .where(F.col("other") > F.col("node"))
+        .select(F.col("other").alias("node"), F.least("node", "lowest").alias("other"))
+        .distinct()
+    )
+
+
+def _small_star(downward: DataFrame) -> DataFrame:
+    """Hang each node and its lower neighbours on the lowest of them."""
+    moved = F.when(F.col("other") == F.col("lowest"), F.col("node")).otherwise(F.col("other"))
+    return _with_lowest_neighbour(downward).select(moved.alias("node"), F.col("lowest").alias("other")).distinct()
+
+
+def _only_stars(downward: DataFrame) -> bool:
+    """Whether every node that points to another has no further edge."""
+    ends = downward.select("node", F.lit(True).alias("points")).union(downward.select("other", F.lit(False)))
+    tangled = F.bool_or("points") & (F.count("*") > 1)
+    return ends.groupBy("node").agg(tangled.alias("tangled")).where("tangled").isEmpty()
+
+
+def _shorten_paths(downward: DataFrame, chunk_edges: int) -> DataFrame:
+    """Replace each chunk of edges by stars that connect the same nodes."""
+
+    def stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ends = pa.concat_arrays([batch.column(side) for side in (0, 1) for batch in batches])
+        names = pc.unique(ends).sort()
+        left, right = np.split(pc.index_in(ends, names).to_numpy(), 2)
+        root = np.arange(len(names))
+        while (root[left] != root[right]).any():
+            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+            while (root != root[root]).any():
+                root = root[root]
+        leaves = np.flatnonzero(root != np.arange(len(names)))
+        return pa.record_batch({"node": names.take(leaves), "other": names.take(root[leaves])})
+
+    def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = []
+        for batch in batches:
+            chunk.append(batch)
+            if sum(map(len, chunk)) >= chunk_edges:
+                yield stars(chunk)
+                chunk = []
+        if chunk:
+            yield stars(chunk)
+
+    return downward.mapInArrow(in_chunks, downward.schema)

@@ -1,0 +1,82 @@
+"""Running sums, ranks and predecessors within groups of any size.
+
+A plain window sorts a whole group in one task. Here the rows are cut by range into slices of about equal size. Each
+slice is windowed by itself and corrected by what the earlier slices of its group hand over. Only a slice's first and
+last group can reach into other slices, so the hand-over has at most two rows per slice and is safe to broadcast.
+
+Slices are checkpointed: their borders come from a sample, and every reader must see the same ones. The group and
+order columns together must be unique, because rows that are equal in them cannot be parted.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tallyhouse.scaling.salting import join_null_safe
+from tallyhouse.session import checkpointed
+
+
+def _sliced(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    return checkpointed(rows.repartitionByRange(*order_by).withColumn("_slice", F.spark_partition_id()))
+
+
+def with_running_sum(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], value: Column) -> DataFrame:
+    """Add ``running_sum``, of the non-null value up to and including each row, and ``group_sum``, of its group."""
+    slices = _sliced(rows, [*keys, *order_by])
+    group = Window.partitionBy(*keys).orderBy("_slice")
+    whole_group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    handover = (
+        slices.groupBy("_slice", *keys)
+        .agg(F.sum(value).alias("_own"))
+        .withColumns(
+            {
+                "_earlier": F.sum("_own").over(group.rowsBetween(Window.unboundedPreceding, -1)),
+                "_all": F.sum("_own").over(whole_group),
+                "_slices": F.count("*").over(whole_group),
+            }
+        )
+        .where(F.col("_slices") > 1)
+    )
+    piece = Window.partitionBy("_slice", *keys).orderBy(*order_by)
+    so_far = F.sum(value).over(piece.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    in_piece = F.sum(value).over(piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return join_null_safe(slices, F.broadcast(handover), ["_slice", *keys], "left").select(
+        *rows.columns,
+        (F.coalesce("_earlier", F.lit(0)) + so_far).alias("running_sum"),
+        F.coalesce("_all", in_piece).alias("group_sum"),
+    )
+
+
+def with_rank(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Add ``rank``: 1 for a group's first row, 2 for its second and so on."""
+    return with_running_sum(rows, keys, order_by, F.lit(1)).withColumnRenamed("running_sum", "rank").drop("group_sum")
+
+
+def with_previous(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Add ``previous``: a struct with the order columns of the group's preceding row, null on its first row."""
+    slices = _sliced(rows, [*keys, *order_by])
+    position = F.struct(*order_by)
+    handover = (
+        slices.groupBy("_slice")
+        .agg(F.max(F.struct(*keys, position.alias("_handed_over"))).alias("_last"))
+        .withColumn("_last", F.lag("_last").over(Window.orderBy("_slice")))
+        .select("_slice", "_last.*")
+    )
+    piece = Window.partitionBy("_slice", *keys).orderBy(*order_by)
+    return join_null_safe(slices, F.broadcast(handover), ["_slice", *keys], "left").select(
+        *rows.columns, F.coalesce(F.lag(position).over(piece), "_handed_over").alias("previous")
+    )
+
+
+def with_position(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Add ``position``, numbering the whole table from 1 without gaps, at the cost of a single shuffle."""
+    numbers = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    slices = checkpointed(rows.orderBy(*order_by).withColumns(numbers))
+    shifts = checkpointed(
+        slices.groupBy("_slice")
+        .agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
+        .select("_slice", (F.sum("_rows").over(Window.orderBy("_slice")) - F.col("_last")).alias("_shift"))
+    )
+    position = F.col("_serial") + F.col("_shift")
+    return slices.join(F.broadcast(shifts), "_slice").select(*rows.columns, position.alias("position"))

@@ -1,0 +1,50 @@
+"""Exact percentiles of groups that do not fit one task.
+
+Spark's ``percentile`` keeps every distinct value of a group in one buffer. Here equal values are counted first, the
+counts are accumulated across the cluster, and each percentile is read off where the running count passes its rank.
+"""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.scaling.ordering import with_running_sum
+
+PERCENTILES = {"median": 0.5, "p95": 0.95, "p99": 0.99}
+
+
+def describe(
+    rows: DataFrame, keys: Sequence[str], value: str, unit: str, counters: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Summarise a numeric column per group, in one pass over the rows.
+
+    The result has ``row_count``, ``value_count`` (rows with a value), one count per condition in ``counters``, and
+    ``avg``, ``min``, ``median``, ``p95``, ``p99`` and ``max``, each suffixed with the unit. Percentile p interpolates
+    linearly at zero-based position p(n-1) of the n sorted values.
+    """
+    counts = {
+        "row_count": F.count("*"),
+        "value_count": F.count(value),
+        **{name: F.count_if(condition) for name, condition in (counters or {}).items()},
+    }
+    histogram = rows.groupBy(*keys, value).agg(*(count.alias(name) for name, count in counts.items()))
+    weight = F.col("value_count")
+    return (
+        with_running_sum(histogram, keys, [value], weight)
+        .groupBy(*keys)
+        .agg(
+            *(F.sum(name).alias(name) for name in counts),
+            F.try_divide(F.sum(F.col(value) * weight), F.sum(weight)).alias(f"avg_{unit}"),
+            F.min(value).alias(f"min_{unit}"),
+            *(_percentile(F.col(value), share).alias(f"{name}_{unit}") for name, share in PERCENTILES.items()),
+            F.max(value).alias(f"max_{unit}"),
+        )
+    )
+
+
+def _percentile(value: Column, share: float) -> Column:
+    position = (F.col("group_sum") - 1) * share
+    below = F.min(F.when(F.col("running_sum") > F.floor(position), value))
+    above = F.min(F.when(F.col("running_sum") > F.ceil(position), value))
+    return below + F.max(position - F.floor(position)) * (above - below)

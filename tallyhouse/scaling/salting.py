@@ -1,0 +1,68 @@
+"""Joins and per-key summaries that spread a hot key over many tasks.
+
+Hot keys are the normal case here: a retry herd shares one idempotency key, a placeholder such as ``PENDING`` is the
+channel ref of many orders, and a flapping order has countless callbacks.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+MIN_SALTS = 64
+BROADCAST_BYTES = 32 * 1024 * 1024
+ROW_OVERHEAD_BYTES = 32
+
+
+def salt(rows: DataFrame, *spread_by: str) -> Column:
+    """A repeatable number that cuts any group of the rows into at least one piece per shuffle partition."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.pmod(F.xxhash64(*spread_by), F.lit(max(MIN_SALTS, partitions))).cast("int")
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An inner or left join on which null equals null, keeping the left side's key columns."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
+@dataclass(frozen=True)
+class SaltedKey:
+    """A key that may be hot, with the columns that tell its rows apart.
+
+    ``summarise`` and ``attach`` together do what an aggregate over ``Window.partitionBy(key)`` does, without sending
+    a key's rows to one task. The summary notes which salts each key's rows have and is copied to exactly those, so a
+    key with one row costs one copy and hot keys need not be known in advance.
+    """
+
+    columns: Sequence[str]
+    spread_by: Sequence[str]
+
+    def summarise(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
+        """One row per key. It may be filtered and joined to other per-key tables before it is attached."""
+        salts = F.collect_set(salt(rows, *self.spread_by)).alias("_salts")
+        return rows.groupBy(*self.columns).agg(*aggregates, salts)
+
+    def attach(self, rows: DataFrame, summary: DataFrame, how: str = "left") -> DataFrame:
+        """Give the summarised rows the columns of their key's summary."""
+        copies = summary.withColumn("_salt", F.explode("_salts")).drop("_salts")
+        salted = rows.withColumn("_salt", salt(rows, *self.spread_by))
+        return join_null_safe(salted, copies, [*self.columns, "_salt"], how).drop("_salt")
+
+    def lookup(self, rows: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
+        """Join the rows to a table of any size that has one row, or a few, per key. Null keys find nothing."""
+        return self.attach(rows, self.summarise(rows).join(table, list(self.columns)), how)
+
+    def restrict(self, rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        """Keep the rows whose key occurs in ``wanted``.
+
+        The wanted keys are measured first. Few enough are broadcast, so that a small batch can pick its rows from a
+        large table without shuffling it; more take the salted join.
+        """
+        keys = wanted.select(*self.columns).distinct()
+        key_bytes = F.octet_length(F.concat_ws("", *self.columns)) + ROW_OVERHEAD_BYTES
+        if (keys.agg(F.sum(key_bytes)).first()[0] or 0) <= BROADCAST_BYTES:
+            return rows.join(F.broadcast(keys), list(self.columns), "left_semi")
+        return self.lookup(rows, keys, "inner")

@@ -1,0 +1,84 @@
+"""Declared column names and types of every input. Nothing is ever inferred from the data."""
+
+from collections.abc import Mapping
+
+Schema = Mapping[str, str]
+
+MONEY = "decimal(19,4)"
+TOTAL = "decimal(38,4)"
+
+REQUEST = {
+    "request_id": "bigint",
+    "idempotency_key": "string",
+    "body": "string",
+    "received_at": "timestamp",
+    "completed_at": "timestamp",
+}
+ORDER = {
+    "id": "bigint",
+    "order_no": "string",
+    "merchant_id": "string",
+    "amount": MONEY,
+    "currency": "string",
+    "status": "string",
+    "channel_ref": "string",
+    "created_at": "timestamp",
+    "updated_at": "timestamp",
+}
+LEDGER_RECORD = {
+    "idempotency_key": "string",
+    "request_hash": "string",
+    "request_id": "bigint",
+    "order_no": "string",
+    "response_body": "string",
+    "received_at": "timestamp",
+    "completed_at": "timestamp",
+}
+STATUS_EVENT = {
+    "event_id": "bigint",
+    "order_no": "string",
+    "to_status": "string",
+    "channel_ref": "string",
+    "event_at": "timestamp",
+}
+STATEMENT_LINE = {
+    "line_id": "bigint",
+    "channel_ref": "string",
+    "amount": MONEY,
+    "currency": "string",
+    "status": "string",
+    "statement_date": "date",
+    "delivered_at": "timestamp",
+}
+FEED_LINE = {"feed_id": "bigint", "file_name": "string", "delivered_at": "timestamp", "raw_line": "string"}
+ORDER_LOOKUP = {"lookup_id": "bigint", "order_no": "string", "asked_at": "timestamp"}
+LOG_ENTRY = {
+    "request_id": "bigint",
+    "phase": "string",
+    "http_status": "int",
+    "duration_ms": "double",
+    "logged_at": "timestamp",
+    "run_id": "string",
+}
+METRIC_LINE = {"sample_id": "bigint", "run_id": "string", "raw_line": "string"}
+
+
+class SchemaDriftError(ValueError):
+    """A table does not have the columns declared for it."""
+
+
+def ddl(schema: Schema) -> str:
+    """The schema as text that Spark's readers accept."""
+    return ", ".join(f"{name} {kind}" for name, kind in schema.items())
+
+
+def check_schema(table: str, found: Schema, declared: Schema) -> None:
+    """Fail, naming the column, unless ``found`` starts with the declared columns in their order and types."""
+    for name in declared:
+        if name not in found:
+            raise SchemaDriftError(f"{table}: column {name} is missing")
+    for (name, kind), found_name in zip(declared.items(), found):
+        if found_name != name:
+            raise SchemaDriftError(f"{table}: column {name} is out of order, {found_name} is in its place")
+        if found[name] != kind:
+            raise SchemaDriftError(f"{table}: column {name} has type {found[name]}, expected {kind}")

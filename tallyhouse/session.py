@@ -1,0 +1,50 @@
+"""The Spark session, and the shared folder that holds intermediate data."""
+
+import tempfile
+import uuid
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.enabled": "false",
+}
+
+
+def build_session(name: str = "tallyhouse", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session with the recommended settings. No result depends on them, so any other session works too."""
+    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The application's checkpoint folder under ``spark.checkpoint.dir``, which every executor can reach.
+
+    Only a local session may fall back to a temporary folder; on a cluster that folder would vanish with its machine.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and not is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tallyhouse-"))
+    return context.getCheckpointDir()
+
+
+def new_work_folder(spark: SparkSession) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/work-{uuid.uuid4().hex}"
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and keep them in the shared folder, where they outlive any executor."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()

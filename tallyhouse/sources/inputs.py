@@ -1,0 +1,99 @@
+"""Readers for Parquet exports, raw text files and file streams."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse import schemas
+from tallyhouse.schemas import Schema, check_schema, ddl
+from tallyhouse.scaling.ordering import with_position
+
+
+def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """The declared columns of a Parquet file or folder, failing at once on schema drift."""
+    rows = spark.read.parquet(path)
+    check_schema(path, dict(rows.dtypes), schema)
+    return rows.select(*schema)
+
+
+def read_stream(spark: SparkSession, path: str, schema: Schema, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the Parquet files that arrive in a folder."""
+    reader = spark.readStream.schema(ddl(schema))
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
+
+
+def read_statement_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a folder of ``.csv`` and ``.jsonl`` statements as a feed, dated by their files' change times."""
+    return _numbered_lines(spark, path).withColumnRenamed("position", "feed_id").select(*schemas.FEED_LINE)
+
+
+def read_metric_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a folder of load-tool outputs. Each file is one run, named like the file without its extension."""
+    run_id = F.regexp_replace("file_name", r"\.[^.]*\z", "")
+    return _numbered_lines(spark, path).select(F.col("position").alias("sample_id"), run_id.alias("run_id"), "raw_line")
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("value").alias("raw_line"),
+        F.col("_metadata.file_modification_time").alias("delivered_at"),
+        "_metadata.file_name",
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("serial"),
+    )
+    return with_position(lines, ["delivered_at", "file_path", "file_block_start", "serial"])
+
+
+@dataclass(frozen=True)
+class Exports:
+    """A folder with one Parquet export, file or folder, of each source table."""
+
+    spark: SparkSession
+    folder: str
+
+    def _read(self, name: str, schema: Schema) -> DataFrame:
+        return read_table(self.spark, f"{self.folder}/{name}.parquet", schema)
+
+    def requests(self) -> DataFrame:
+        """Create-order calls as captured. Rows with one request id are copies."""
+        return self._read("payment_request", schemas.REQUEST)
+
+    def orders(self) -> DataFrame:
+        """The order table, which already meets its constraints."""
+        return self._read("payment_order", schemas.ORDER)
+
+    def staged_orders(self) -> DataFrame:
+        """Order rows that nothing has checked yet."""
+        return self._read("staged_order", schemas.ORDER)
+
+    def ledger(self) -> DataFrame:
+        """One record per idempotency key used so far."""
+        return self._read("idempotency_record", schemas.LEDGER_RECORD)
+
+    def events(self) -> DataFrame:
+        """Status callbacks. Rows with one event id are copies."""
+        return self._read("status_event", schemas.STATUS_EVENT)
+
+    def lines(self) -> DataFrame:
+        """The payment channel's statement as loaded so far."""
+        return self._read("channel_statement", schemas.STATEMENT_LINE)
+
+    def feed(self) -> DataFrame:
+        """Raw lines of statement files that are not loaded yet."""
+        return self._read("statement_feed", schemas.FEED_LINE)
+
+    def lookups(self) -> DataFrame:
+        """Order numbers that callers asked about."""
+        return self._read("order_lookup", schemas.ORDER_LOOKUP)
+
+    def log(self) -> DataFrame:
+        """What clients saw of their calls. Rows with one request id are copies."""
+        return self._read("request_log", schemas.LOG_ENTRY)
+
+    def metrics(self) -> DataFrame:
+        """Raw output lines of the load tool."""
+        return self._read("load_metric", schemas.METRIC_LINE)

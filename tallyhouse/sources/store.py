@@ -1,0 +1,228 @@
+"""Where jobs keep their tables: ordinary Spark output folders, and a manifest that says which ones count.
+
+Overwriting Parquet in place loses rows if a job stops midway, and cannot change two tables together. So a job writes
+only new folders and then publishes the next numbered manifest. Until that one small file appears, readers see the old
+state of every table; from then on, the new one. Nothing is ever deleted.
+
+    <store>/orders/write=<id>/business_date=2024-03-01/part-*.parquet
+    <store>/_manifests/0000000007.json
+
+A store takes one writer at a time. A writer that finds its manifest number taken fails without changing anything.
+"""
+
+import bisect
+import copy
+import json
+import logging
+import secrets
+import uuid
+from collections.abc import Container, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from dataclasses import dataclass
+from datetime import date
+from zoneinfo import ZoneInfo
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.schemas import Schema, check_schema, ddl
+from tallyhouse.sources.files import Folder
+
+log = logging.getLogger(__name__)
+
+Days = Container[date] | None
+
+
+class ConcurrentChangeError(RuntimeError):
+    """Another job changed the store first. Nothing was published, and the job can be run again."""
+
+
+@dataclass(frozen=True)
+class Table:
+    """A stored table: its columns, the date column that partitions it, if any, and the order of rows in its files."""
+
+    name: str
+    schema: Schema
+    day: str | None = None
+    order_by: Sequence[str] = ()
+    file_format: str = "parquet"
+
+
+def days_of(rows: DataFrame, column: str) -> set[date]:
+    """The distinct dates in a column. The calendar bounds their number."""
+    return {row[0] for row in rows.select(column).where(F.col(column).isNotNull()).distinct().collect()}
+
+
+class Snapshot:
+    """The tables as one manifest lists them. Frames read from it stay valid whatever is published later."""
+
+    def __init__(self, spark: SparkSession, folder: Folder, manifest: dict):
+        self.spark = spark
+        self._folder = folder
+        self._manifest = manifest
+
+    @property
+    def settings(self) -> dict:
+        """Small values that change together with the tables, such as the last order id."""
+        return self._manifest["settings"]
+
+    @property
+    def zone(self) -> str:
+        """The time zone of the business day, fixed when the store was created."""
+        return self.settings["zone"]
+
+    def _entry(self, table: Table) -> dict:
+        entry = self._manifest["tables"].setdefault(table.name, {"schema": dict(table.schema), "folders": []})
+        check_schema(table.name, entry["schema"], table.schema)
+        return entry
+
+    def folders(self, table: Table, days: Days = None) -> list[str]:
+        """The folders that hold the table's rows, for all days or the given ones."""
+        names = self._entry(table)["folders"]
+        return [f"{self._folder.path}/{table.name}/{name}" for name in names if days is None or _day(name) in days]
+
+    def days(self, table: Table) -> set[date]:
+        """The days on which a partitioned table has rows."""
+        return {_day(name) for name in self.folders(table)}
+
+    def read(self, table: Table, days: Days = None) -> DataFrame:
+        """The table's rows. Folders of other days than the given ones are not even listed."""
+        folders = self.folders(table, days)
+        if not folders:
+            columns = (F.lit(None).cast(kind).alias(name) for name, kind in table.schema.items())
+            return self.spark.range(0).select(*columns).limit(0)
+        reader = self.spark.read.format(table.file_format).schema(ddl(table.schema))
+        return reader.option("basePath", f"{self._folder.path}/{table.name}").load(folders).select(*table.schema)
+
+    def check_files(self, table: Table) -> None:
+        """Compare the declared schema with a Parquet footer from each write, and fail on drift."""
+        declared = {name: kind for name, kind in table.schema.items() if name != table.day}
+        for name in {name.partition("/")[0]: name for name in self._entry(table)["folders"]}.values():
+            found = self.spark.read.parquet(f"{self._folder.path}/{table.name}/{name}")
+            check_schema(table.name, dict(found.dtypes), declared)
+
+
+class Change(Snapshot):
+    """Writes that will become visible together. They run side by side; reading a table waits for its own."""
+
+    def __init__(self, spark: SparkSession, folder: Folder, manifest: dict, pool: ThreadPoolExecutor):
+        super().__init__(spark, folder, manifest)
+        self._pool = pool
+        self._running: list[tuple[Table, Future]] = []
+
+    def folders(self, table: Table, days: Days = None) -> list[str]:
+        """The table's folders, including those written by this change."""
+        self.wait(table)
+        return super().folders(table, days)
+
+    def append(self, table: Table, rows: DataFrame, rebalance: bool = True) -> None:
+        """Add rows. Rebalancing gives each day files of even size, however large or small the day is."""
+        rows = rows.select(*table.schema)
+        check_schema(table.name, dict(rows.dtypes), table.schema)
+        day = [table.day] if table.day else []
+        if day and rebalance:
+            rows = rows.hint("rebalance", *day)
+        if day or table.order_by:
+            rows = rows.sortWithinPartitions(*day, *table.order_by)
+        write = inheritable_thread_target(self.spark)(self._write)
+        self._running.append((table, self._pool.submit(write, table, rows)))
+
+    def replace(self, table: Table, rows: DataFrame, days: Days = None, rebalance: bool = True) -> None:
+        """Put the rows in place of the whole table or of the given days. A day without new rows becomes empty."""
+        self.wait(table)
+        entry = self._entry(table)
+        entry["folders"] = [name for name in entry["folders"] if days is not None and _day(name) not in days]
+        self.append(table, rows, rebalance)
+
+    def upsert(self, table: Table, rows: DataFrame, key: Sequence[str], days: Days = None) -> None:
+        """Insert the rows or replace those with their key, rewriting only their days or else the given ones."""
+        days = days_of(rows, table.day) if days is None else days
+        kept = self.read(table, days).join(rows, list(key), "left_anti")
+        self.replace(table, kept.unionByName(rows.select(*table.schema)), days)
+
+    def new_folder(self, name: str) -> str:
+        """An unused folder for output that is no table. It is remembered as the setting of that name."""
+        self.settings[name] = f"{self._folder.path}/{name}/write={uuid.uuid4()}"
+        return self.settings[name]
+
+    def wait(self, table: Table | None = None) -> None:
+        """Wait for the writes to one table or to all, and raise the error of any that failed."""
+        for written, write in [running for running in self._running if table in (None, running[0])]:
+            self._entry(written)["folders"] += write.result()
+            self._running.remove((written, write))
+
+    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+        name = f"write={uuid.uuid4()}"
+        rows.write.save(f"{self._folder.path}/{table.name}/{name}", table.file_format, partitionBy=table.day)
+        if not table.day:
+            return [name]
+        entries = self._folder.names_in(f"{table.name}/{name}")
+        return sorted(f"{name}/{entry}" for entry in entries if entry.startswith(f"{table.day}="))
+
+
+class Store(Snapshot):
+    """The latest state of the tables under a path.
+
+    A new store needs the ``zone`` of its business day. Its ``secret`` keeps order numbers opaque and is random unless
+    given. Both are recorded with the first change and cannot be altered afterwards.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, zone: str | None = None, secret: str | None = None):
+        settings = {"zone": zone, "secret": secret or secrets.token_hex(16), "last_order_id": 0}
+        super().__init__(spark, Folder(spark, path), {"version": 0, "settings": settings, "batches": [], "tables": {}})
+        self.refresh()
+        if self.zone is None:
+            raise ValueError(f"there is no store at {path}, and a new one needs a time zone")
+        for name, given in (("zone", zone), ("secret", secret)):
+            if given not in (None, self.settings[name]):
+                raise ValueError(f"the store at {path} was created with another {name}")
+        ZoneInfo(self.zone)
+
+    @property
+    def version(self) -> int:
+        """How many changes have been published."""
+        return self._manifest["version"]
+
+    def refresh(self) -> None:
+        """Catch up with changes that other jobs have published."""
+        if self._folder.exists(_manifest_name(self.version + 1)):
+            latest = bisect.bisect(range(1, 2**31), False, key=lambda n: not self._folder.exists(_manifest_name(n)))
+            self._manifest = json.loads(self._folder.read_text(_manifest_name(latest)))
+
+    def has_batch(self, batch: str) -> bool:
+        """Whether a change was published under this name."""
+        return batch in self._manifest["batches"]
+
+    @contextmanager
+    def change(self, batch: str | None = None) -> Iterator[Change]:
+        """Collect writes and publish them together when the block ends. An error publishes none of them."""
+        manifest = copy.deepcopy(self._manifest)
+        manifest["version"] += 1
+        manifest["batches"] += [batch] if batch else []
+        with ThreadPoolExecutor() as pool:
+            change = Change(self.spark, self._folder, manifest, pool)
+            yield change
+            change.wait()
+        if not self._folder.publish_text(_manifest_name(manifest["version"]), json.dumps(manifest)):
+            raise ConcurrentChangeError(f"another job changed {self._folder.path} after version {self.version}")
+        self._manifest = manifest
+        log.info("published version %d of %s", self.version, self._folder.path)
+
+    def unused_folders(self) -> list[str]:
+        """Written folders of which no row counts any more. They can be expired once no running job uses them."""
+        unused = []
+        for table, entry in self._manifest["tables"].items():
+            in_use = {name.partition("/")[0] for name in entry["folders"]}
+            written = self._folder.names_in(table) if self._folder.exists(table) else []
+            unused += [f"{self._folder.path}/{table}/{name}" for name in written if name not in in_use]
+        return sorted(unused)
+
+
+def _manifest_name(version: int) -> str:
+    return f"_manifests/{version:010d}.json"
+
+
+def _day(folder: str) -> date:
+    return date.fromisoformat(folder.rpartition("=")[2])

@@ -1,0 +1,217 @@
+"""Every table that the jobs keep in a store."""
+
+from tallyhouse import schemas
+from tallyhouse.schemas import MONEY, TOTAL
+from tallyhouse.sources.store import Table
+
+
+def _all(kind: str, *names: str) -> dict[str, str]:
+    return dict.fromkeys(names, kind)
+
+
+# Orders. ``request_id`` names the request that made an order and is null for orders loaded as rows.
+ORDERS = Table(
+    "orders", {**schemas.ORDER, "request_id": "bigint", "business_date": "date"}, day="business_date", order_by=["id"]
+)
+ORDER_CHANGES = Table("order_changes", {"batch": "string", "id": "bigint", "action": "string", "applied_events": "int"})
+REFUSED_ORDERS = Table("refused_orders", {"batch": "string", **schemas.ORDER, "reason": "string"})
+RESPONSE_EXPORT = Table("response_export", {"value": "string"}, file_format="text")
+
+# Requests and idempotency.
+ACCEPTED_REQUESTS = Table(
+    "accepted_requests",
+    {
+        "request_id": "bigint",
+        **_all("string", "idempotency_key", "merchant_id"),
+        "amount": MONEY,
+        "currency": "string",
+        **_all("timestamp", "received_at", "completed_at"),
+    },
+)
+REJECTED_REQUESTS = Table("rejected_requests", {**schemas.REQUEST, "errors": "string"}, order_by=["request_id"])
+RESPONSES = Table("responses", {"value": "string"}, file_format="text")
+LEDGER = Table("ledger", schemas.LEDGER_RECORD)
+KEY_FILTER = Table("key_filter", _all("bigint", "word", "bits"))
+
+# Status callbacks.
+REFUSED_EVENTS = Table(
+    "refused_events", {"batch": "string", **schemas.STATUS_EVENT, **_all("string", "met_status", "reason")}
+)
+STATUS_HISTORY = Table(
+    "status_history",
+    {
+        "order_no": "string",
+        "step_no": "int",
+        "status": "string",
+        "event_id": "bigint",
+        **_all("timestamp", "valid_from", "valid_to"),
+        "is_current": "boolean",
+    },
+)
+
+# Statements.
+STATEMENT = Table("statement", schemas.STATEMENT_LINE, day="statement_date", order_by=["line_id"])
+STATEMENT_CHANGES = Table("statement_changes", {"batch": "string", "line_id": "bigint", "action": "string"})
+GOOD_FEED_LINES = Table("good_feed_lines", {"feed_id": "bigint", **schemas.STATEMENT_LINE}, day="statement_date")
+BAD_FEED_LINES = Table("bad_feed_lines", {"batch": "string", **schemas.FEED_LINE, "problem": "string"})
+
+# Reconciliation.
+_ITEM = {
+    "business_date": "date",
+    "channel_ref": "string",
+    **_all("bigint", "order_id", "line_id"),
+    "local_amount": MONEY,
+    **_all("string", "local_currency", "local_status"),
+    "channel_amount": MONEY,
+    **_all("string", "channel_currency", "channel_status", "result"),
+    "difference": TOTAL,
+}
+ITEMS = Table("reconciled_items", _ITEM, day="business_date", order_by=["result"])
+DAILY_REPORT = Table(
+    "daily_report",
+    {
+        "business_date": "date",
+        **_all("string", "local_currency", "channel_currency", "result"),
+        "item_count": "bigint",
+        **_all(TOTAL, "local_total", "channel_total", "difference"),
+    },
+    day="business_date",
+)
+CLOSING_COUNTS = Table("closing_counts", {"business_date": "date", "result": "string", "count_at_close": "bigint"})
+CLOSED_DAYS = Table("closed_days", {"business_date": "date", "late_lines": "bigint"})
+
+# Load tests.
+LOAD_TEST_AUDITS = Table(
+    "load_test_audits",
+    {
+        **_all("string", "intake_mode", "merchant_id"),
+        **_all("bigint", "requests", "rows_written", "distinct_orders"),
+        "total_charged": TOTAL,
+        **_all("timestamp", "first_insert", "last_insert"),
+        "duplicate_charges": "bigint",
+        "verdict": "string",
+        "other_orders": "bigint",
+    },
+)
+LOAD_TEST_SUMMARIES = Table(
+    "load_test_summaries",
+    {
+        **_all("string", "run_id", "phase"),
+        **_all("bigint", "requests", "created", "replayed", "in_progress", "key_reused", "unexpected"),
+        **_all("double", "avg_ms", "min_ms", "median_ms", "p95_ms", "p99_ms", "max_ms", "failure_rate"),
+        "passed": "boolean",
+    },
+)
+BAD_METRIC_LINES = Table("bad_metric_lines", {**schemas.METRIC_LINE, "problem": "string"})
+
+# Models.
+MODEL_QUALITY = Table("model_quality", {**_all("string", "model", "measure"), "value": "double", "version": "bigint"})
+SETTLEMENT_PATTERNS = Table(
+    "settlement_patterns",
+    {**_all("string", "line_status", "order_status"), "day_gap": "int", "amount_gap": TOTAL, "likelihood": "double"},
+)
+
+# What streaming jobs publish, each after the tables in which it remembers what has arrived.
+CHARGE_TOTALS = Table(
+    "charge_totals",
+    {
+        **_all("string", "merchant_id", "currency"),
+        "business_date": "date",
+        "rows_written": "bigint",
+        "total_charged": TOTAL,
+        **_all("timestamp", "first_insert", "last_insert"),
+    },
+    day="business_date",
+)
+KEY_WINNERS = Table(
+    "key_winners",
+    {
+        **_all("string", "idempotency_key", "request_hash"),
+        "request_id": "bigint",
+        **_all("timestamp", "received_at", "completed_at"),
+    },
+)
+REQUEST_OUTCOMES = Table(
+    "request_outcomes",
+    {
+        "request_id": "bigint",
+        **_all("string", "idempotency_key", "outcome"),
+        "http_status": "int",
+        "winner_request_id": "bigint",
+        "received_at": "timestamp",
+        "utc_date": "date",
+    },
+    day="utc_date",
+    order_by=["request_id"],
+)
+HOURLY_OUTCOMES = Table(
+    "hourly_outcomes", {"hour_start": "timestamp", "outcome": "string", "http_status": "int", "requests": "bigint"}
+)
+ORDER_EVENTS = Table(
+    "order_events",
+    {**schemas.STATUS_EVENT, "created_at": "timestamp", "business_date": "date"},
+    day="business_date",
+    order_by=["event_id"],
+)
+UNKNOWN_ORDER_EVENTS = Table("unknown_order_events", schemas.STATUS_EVENT, order_by=["event_id"])
+CURRENT_STATUS = Table(
+    "current_status",
+    {
+        **_all("string", "order_no", "status", "channel_ref"),
+        "updated_at": "timestamp",
+        "applied_events": "int",
+        "refused_events": "bigint",
+        "business_date": "date",
+    },
+    day="business_date",
+)
+RECONCILIATION_ENTRIES = Table(
+    "reconciliation_entries",
+    {
+        "side": "string",
+        "row_id": "bigint",
+        "channel_ref": "string",
+        "amount": MONEY,
+        **_all("string", "currency", "status"),
+        "created_at": "timestamp",
+        "business_date": "date",
+    },
+    day="business_date",
+    order_by=["side", "row_id"],
+)
+OPEN_DISCREPANCIES = Table("open_discrepancies", _ITEM, day="business_date")
+COUNTED_LOG_ENTRIES = Table(
+    "counted_log_entries", {"request_id": "bigint", "utc_date": "date"}, day="utc_date", order_by=["request_id"]
+)
+SERVICE_PERIODS = Table(
+    "service_periods",
+    {
+        "period_start": "timestamp",
+        "phase": "string",
+        **_all("bigint", "requests", "failures"),
+        **_all("double", "failure_rate", "avg_ms", "max_ms"),
+        "breached": "boolean",
+        "timed_requests": "bigint",
+        "total_ms": "double",
+    },
+)
+KEYED_ATTEMPTS = Table(
+    "keyed_attempts",
+    {
+        "request_id": "bigint",
+        "idempotency_key": "string",
+        "body_hash": "binary",
+        "received_at": "timestamp",
+        "utc_date": "date",
+    },
+    day="utc_date",
+    order_by=["request_id"],
+)
+RETRY_STORMS = Table(
+    "retry_storms",
+    {
+        "idempotency_key": "string",
+        **_all("timestamp", "started_at", "ended_at"),
+        **_all("bigint", "requests", "distinct_bodies"),
+    },
+)
