@@ -1,50 +1,32 @@
 """Strict JSON reading that keeps every digit.
 
-``from_json`` and ``get_json_object`` pass numbers through a double and forgive single quotes, so documents are read
-as variants instead.
+``from_json`` passes numbers through a double and forgives single quotes, repeated members and trailing text. None of
+that will do for payments, so documents are parsed as variants.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import with_columns_once
-
-# JSON tokens: a string with its content captured, and a number in the position of a value.
+# JSON tokens: a string, with its content captured, and a number in the position of a value.
 STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 NUMBER_TOKEN = r"(?<=[:\[,\s])(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])"
 
 
-def quote_numbers(text: Column) -> Column:
-    """JSON text with each number turned into a string, so that it can be read exactly as written."""
+def quote_numbers(text: Column | str) -> Column:
+    """JSON text with every number turned into a string, so that it can be read exactly as it was written."""
     return F.regexp_replace(text, f"{STRING_TOKEN}|{NUMBER_TOKEN}", '"$1$2"')
 
 
-def with_json_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add the text as a variant; null unless it is exactly one JSON object that repeats no member name.
+def with_json_object(rows: DataFrame, text: Column, members: str) -> DataFrame:
+    """Add the struct ``json`` with the members declared like ``"id string, tags variant"``.
+
+    It is null unless the text is exactly one standard JSON object that repeats no member name at any depth.
 
-    Spark's parser stops after the first value and ignores what follows. The text is therefore parsed as the first
-    element of an array whose second element is the text's own hash: the parser gets there only past a clean end.
+    Spark's parser stops after the first value and ignores whatever follows. The text is therefore parsed as the first
+    element of an array whose second element is the text's own hash, which the parser reaches only after a clean end.
     """
     seal = F.xxhash64(text).cast("string")
-    sealed = with_columns_once(
-        rows, _seal=seal, _sealed=F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    )
-    whole = (F.try_variant_get("_sealed", "$[1]", "string") == F.col("_seal")) & text.rlike(r"\A\s*+\{")
-    document = F.when(whole, F.try_variant_get("_sealed", "$[0]", "variant"))
-    return with_columns_once(sealed, **{name: document}).drop("_seal", "_sealed")
-
-
-def member(document: Column | str, path: str, kind: str = "string") -> Column:
-    """The member at a dotted path; null if it is absent or JSON null."""
-    return F.try_variant_get(document, f"$.{path}", kind)
-
-
-def is_string(document: Column | str, path: str) -> Column:
-    """Whether the member is present and a JSON string."""
-    return F.schema_of_variant(member(document, path, "variant")).eqNullSafe("STRING")
-
-
-def is_number(document: Column | str, path: str) -> Column:
-    """Whether the member is present and a JSON number."""
-    kind = F.schema_of_variant(member(document, path, "variant"))
-    return kind.rlike(r"\A(?:BIGINT|DECIMAL|DOUBLE)").eqNullSafe(True)
+    sealed = rows.withColumn("sealed", F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))))
+    ends_cleanly = F.try_variant_get("sealed", "$[1]", "string") == seal
+    document = F.try_variant_get("sealed", "$[0]", f"struct<{members}>")
+    return sealed.withColumn("json", F.when(ends_cleanly, document)).drop("sealed")

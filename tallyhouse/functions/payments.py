@@ -1,25 +1,14 @@
-"""Order statuses, order numbers, payload hashes and the public response document."""
+"""Definitions on which all jobs must agree: the business day, order numbers, payload hashes and the response."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import UTC_TEXT_OPTIONS
+SECONDS_PER_DAY = 24 * 60 * 60
 
-# The statuses of an order.
-INIT = "INIT"
-PROCESSING = "PROCESSING"
-SUCCESS = "SUCCESS"
-FAILED = "FAILED"
-OPEN_STATUSES = (INIT, PROCESSING)
-FINAL_STATUSES = (SUCCESS, FAILED)
-STATUSES = OPEN_STATUSES + FINAL_STATUSES
+# Writer options that give instants like 2024-03-01T09:05:00.000000Z. Spark's default would cut off the microseconds.
+UTC_TEXT_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
 
-# The merchants that load tests use for the retry herd and for warming up.
-HERD_MERCHANT = "M-LOADTEST"
-WARMUP_MERCHANT = "M-WARMUP"
-TEST_MERCHANTS = (HERD_MERCHANT, WARMUP_MERCHANT)
-
-# The members of the public response, with the order columns behind them.
+# The members of the public response, with the order columns behind them. All other columns stay private.
 RESPONSE_MEMBERS = {
     "orderNo": "order_no",
     "merchantId": "merchant_id",
@@ -30,22 +19,31 @@ RESPONSE_MEMBERS = {
 }
 
 
-def order_number(request_id: Column, secret: str) -> Column:
-    """``PO_`` and 32 hex digits: opaque without the secret, yet the same whenever a task or a job is retried."""
-    digest = F.sha2(F.concat_ws("|", F.lit(secret), request_id.cast("string")), 256)
-    return F.concat(F.lit("PO_"), F.substring(digest, 1, 32))
+def business_date(instant: Column | str, zone: Column | str) -> Column:
+    """The calendar date of an instant in a zone. Local midnight belongs to the day that it starts.
 
+    Days are counted from the epoch because ``to_date`` would apply the session's time zone on top of the given one.
+    """
+    local_seconds = F.unix_seconds(F.from_utc_timestamp(instant, zone))
+    return F.date_from_unix_date(F.floor(local_seconds / SECONDS_PER_DAY).cast("int"))
 
-def payload_hash() -> Column:
-    """SHA-256 of the row's ``merchant|amount|currency``. It covers typed values, so 12.5 and 12.50 are one payload."""
-    return F.sha2(F.concat_ws("|", "merchant_id", F.col("amount").cast("string"), "currency"), 256)
 
+def order_number(secret: str) -> Column:
+    """``PO_`` and 32 hex digits for the request in this row.
 
-def response_columns() -> list[Column]:
-    """What callers may see of an order. The id, the channel ref and the update time stay private."""
-    return [F.col(column).alias(name) for name, column in RESPONSE_MEMBERS.items()]
+    A random number would change when a lost task runs again. This one does not, and still tells callers nothing
+    about the size of the table. Nobody can predict it without the secret.
+    """
+    digest = F.sha2(F.concat_ws("|", F.lit(secret), "request_id", F.unix_micros("received_at")), 256)
+    return F.concat(F.lit("PO_"), F.substring(digest, 1, 32))
+
+
+def payload_hash() -> Column:
+    """SHA-256 of this row's ``merchant|amount|currency``. The amount is typed, so 12.5 and 12.50 are one payload."""
+    return F.sha2(F.concat_ws("|", "merchant_id", "amount", "currency"), 256)
 
 
 def response_json() -> Column:
-    """The public response of the order in this row, as one line of JSON."""
-    return F.to_json(F.struct(*response_columns()), UTC_TEXT_OPTIONS)
+    """The public response for the order in this row, as one line of JSON."""
+    members = [F.col(column).alias(member) for member, column in RESPONSE_MEMBERS.items()]
+    return F.to_json(F.struct(*members), UTC_TEXT_OPTIONS)

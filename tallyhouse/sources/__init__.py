@@ -1 +1 @@
-"""Readers for input data, and the store that holds what the jobs write."""
+"""Table schemas, and the safeguards that plain Parquet folders lack."""
