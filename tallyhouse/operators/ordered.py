@@ -18,7 +18,7 @@ def with_running_sums(rows: DataFrame, group_by: list[str], order_by: list[str],
 
     For example, ``place=F.lit(1)`` numbers the rows of each group, and ``last_place`` is then the size of the group.
     """
-    slices = _cut_into_slices(rows, group_by, order_by)
+    slices, slice_count = _cut_into_slices(rows, group_by, order_by)
 
     across = Window.partitionBy("group").orderBy("slice")
     earlier_slices = across.rowsBetween(Window.unboundedPreceding, -1)
@@ -29,11 +29,11 @@ def with_running_sums(rows: DataFrame, group_by: list[str], order_by: list[str],
         .select(
             "slice",
             "group",
-            F.count("*").over(all_slices).alias("slice_count"),
+            F.count("*").over(all_slices).alias("pieces"),
             F.struct(*[F.sum(name).over(earlier_slices).alias(name) for name in values]).alias("in_earlier_slices"),
             F.struct(*[F.sum(name).over(all_slices).alias(name) for name in values]).alias("in_all_slices"),
         )
-        .where(F.col("slice_count") > 1)
+        .where(F.col("pieces") > 1)
     )
 
     within = Window.partitionBy("slice", *group_by).orderBy(*order_by)
@@ -43,13 +43,17 @@ def with_running_sums(rows: DataFrame, group_by: list[str], order_by: list[str],
     for name, value in values.items():
         sums[name] = F.zeroifnull(f"in_earlier_slices.{name}") + F.sum(value).over(up_to_row)
         sums[f"last_{name}"] = F.coalesce(f"in_all_slices.{name}", F.sum(value).over(whole_piece))
-    corrected = slices.join(F.broadcast(handover), ["slice", "group"], "left")
-    return corrected.withColumns(sums).select(*rows.columns, *sums)
+    return (
+        slices.repartitionById(slice_count, "slice")
+        .join(F.broadcast(handover), ["slice", "group"], "left")
+        .withColumns(sums)
+        .select(*rows.columns, *sums)
+    )
 
 
 def with_previous_row(rows: DataFrame, group_by: list[str], order_by: list[str]) -> DataFrame:
     """Add ``previous``: a struct of the order columns of the group's preceding row, null on its first row."""
-    slices = _cut_into_slices(rows, group_by, order_by)
+    slices, slice_count = _cut_into_slices(rows, group_by, order_by)
     position = F.struct(*order_by)
 
     handover = (
@@ -60,9 +64,11 @@ def with_previous_row(rows: DataFrame, group_by: list[str], order_by: list[str])
     )
 
     within = Window.partitionBy("slice", *group_by).orderBy(*order_by)
-    previous = F.coalesce(F.lag(position).over(within), "handed_over")
-    corrected = slices.join(F.broadcast(handover), ["slice", "group"], "left")
-    return corrected.select(*rows.columns, previous.alias("previous"))
+    return (
+        slices.repartitionById(slice_count, "slice")
+        .join(F.broadcast(handover), ["slice", "group"], "left")
+        .select(*rows.columns, F.coalesce(F.lag(position).over(within), "handed_over").alias("previous"))
+    )
 
 
 def exact_percentile(value: str, rank: str, share: float) -> Column:
@@ -77,11 +83,12 @@ def exact_percentile(value: str, rank: str, share: float) -> Column:
     return below + F.max(position - F.floor(position)) * (above - below)
 
 
-def _cut_into_slices(rows: DataFrame, group_by: list[str], order_by: list[str]) -> DataFrame:
-    """Add ``slice``, and the group columns as the struct ``group``, in which a null joins like any other value.
+def _cut_into_slices(rows: DataFrame, group_by: list[str], order_by: list[str]) -> tuple[DataFrame, int]:
+    """The rows with their ``slice`` and ``group``, and the number of slices.
 
-    The borders of the slices come from a sample, so they are checkpointed for every reader to see the same ones.
+    The borders of the slices come from a sample, so they are checkpointed for every reader to see the same ones. The
+    group is a struct, in which a null joins like any other value.
     """
     ensure_checkpoint_dir(rows.sparkSession)
     slices = rows.repartitionByRange(*group_by, *order_by).withColumn("slice", F.spark_partition_id()).checkpoint()
-    return slices.withColumn("group", F.struct(*group_by))
+    return slices.withColumn("group", F.struct(*group_by)), slices.rdd.getNumPartitions()

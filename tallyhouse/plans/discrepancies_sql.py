@@ -57,7 +57,8 @@ WITH booked AS (
         coalesce(reported.total, 0) AS channel_total, local_total - channel_total AS difference
     FROM booked FULL JOIN reported USING (currency, business_date)
 )
-SELECT *, coalesce(sum(difference) OVER (by_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS opening_balance,
+SELECT *,
+    coalesce(sum(difference) OVER (by_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS opening_balance,
     sum(difference) OVER by_date AS closing_balance
 FROM compared
 WINDOW by_date AS (PARTITION BY currency ORDER BY business_date)

@@ -7,7 +7,7 @@ A retry herd puts a large share of all requests under one key. So a key's first
 aggregate, which shrinks the herd before the shuffle, and never with a window over the key.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import OUTCOME_STATUSES, REJECTED_STATUS
@@ -23,11 +23,12 @@ from tallyhouse.sources.storage import FRESH_ATTEMPT, ensure_checkpoint_dir, new
 ATTEMPT_COLUMNS = ["received_at", "request_id", "completed_at", "merchant_id", "amount", "currency"]
 
 
-def collapse_retries(accepted: DataFrame) -> DataFrame:
+def collapse_retries(accepted: DataFrame, per_merchant: bool = False) -> DataFrame:
     """Keep the first request of each key and every keyless one, with ``attempts`` and ``last_attempt_at``."""
     keyless_id = F.when(F.col("idempotency_key").isNull(), F.col("request_id"))
+    key = ["idempotency_key", "merchant_id"] if per_merchant else ["idempotency_key"]
     return (
-        accepted.groupBy("idempotency_key", keyless_id.alias("keyless_id"))
+        accepted.groupBy(*key, keyless_id.alias("keyless_id"))
         .agg(
             F.min(F.struct(*ATTEMPT_COLUMNS)).alias("first"),
             F.count("*").alias("attempts"),
@@ -37,11 +38,14 @@ def collapse_retries(accepted: DataFrame) -> DataFrame:
     )
 
 
-def deduplicate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse the retries of each key into their first valid request, and let keyless requests through."""
+def deduplicate_requests(spark: SparkSession, data_dir: str, per_merchant: bool = False) -> DataFrame:
+    """Collapse the retries of each key into their first valid request, and let keyless requests through.
+
+    ``per_merchant`` shows what would survive if every merchant had a key space of its own.
+    """
     requests = spark.read.schema(REQUEST).parquet(f"{data_dir}/payment_request.parquet")
     accepted = check_requests(requests).where(F.col("accepted")).select("idempotency_key", *ATTEMPT_COLUMNS).distinct()
-    return collapse_retries(accepted).select(
+    return collapse_retries(accepted, per_merchant).select(
         "request_id",
         "idempotency_key",
         "merchant_id",

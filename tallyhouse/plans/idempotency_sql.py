@@ -26,7 +26,7 @@ WHERE a.request_id <> r.request_id AND r.completed_at <= a.received_at
 
 CLASSIFY_REQUESTS_SQL = f"""
 WITH accepted AS ({ACCEPTED_REQUESTS_SQL}), winners AS (
-    SELECT * FROM (SELECT *, 0 AS priority FROM idempotency_record UNION ALL BY NAME SELECT *, 1 AS priority FROM accepted)
+    FROM (SELECT *, 0 AS priority FROM idempotency_record UNION ALL BY NAME SELECT *, 1 AS priority FROM accepted)
     QUALIFY row_number() OVER (PARTITION BY idempotency_key ORDER BY priority, received_at, request_id) = 1
 )
 SELECT r.request_id, r.idempotency_key,
@@ -74,7 +74,8 @@ WITH attempts AS (
     FROM ({ACCEPTED_REQUESTS_SQL})
     WINDOW payment AS (PARTITION BY merchant_id, idempotency_key ORDER BY received_at, request_id)
 )
-SELECT merchant_id, count(*) FILTER (NOT keyed) AS keyless_requests, count(*) FILTER (keyed AND attempt = 1) AS payments,
+SELECT merchant_id, count(*) FILTER (NOT keyed) AS keyless_requests,
+    count(*) FILTER (keyed AND attempt = 1) AS payments,
     count(*) FILTER (keyed AND attempt = 2) AS retried_payments, count(*) FILTER (keyed AND attempt > 1) AS retries,
     max(attempt) FILTER (keyed) AS max_attempts, max(span_ms) FILTER (keyed) AS max_span_ms,
     quantile_cont(gap_ms, 0.5) FILTER (keyed) AS median_gap_ms, quantile_cont(gap_ms, 0.95) FILTER (keyed) AS p95_gap_ms

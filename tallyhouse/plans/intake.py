@@ -73,13 +73,16 @@ def store_orders(
     """Append the orders that distinct accepted requests call for, and return those orders as read from the table.
 
     A new ledger record is written in its order's own row, so neither can exist without the other, and is then copied
-    to the ledger. After a stop between the two steps the key counts as used, and a rerun completes the copy.
+    to the ledger. After a stop between the two steps the key counts as used, and a rerun completes the copy. A table
+    or ledger that does not exist yet starts empty.
     """
     spark = accepted.sparkSession
+    spark.createDataFrame([], STORED_ORDER).write.mode("ignore").partitionBy("business_date").parquet(table_path)
     finish_interrupted_rewrite(spark, table_path, "business_date")
     stored = spark.read.schema(STORED_ORDER).parquet(table_path)
 
     if ledger_path:
+        spark.createDataFrame([], LEDGER_RECORD).write.mode("ignore").parquet(ledger_path)
         ledger = spark.read.schema(LEDGER_RECORD).parquet(ledger_path)
         used_keys = ledger.select("idempotency_key").unionByName(stored.select("idempotency_key")).dropna()
         keyless = accepted.where(F.col("idempotency_key").isNull())

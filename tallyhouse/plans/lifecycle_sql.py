@@ -46,13 +46,15 @@ WITH steps AS ({REPLAYED_STEPS_SQL}), met AS (
     GROUP BY ALL
 )
 SELECT *, CASE WHEN met_status IS NULL THEN 'UNKNOWN_ORDER'
-    WHEN to_status IN ('INIT', 'PROCESSING', 'SUCCESS', 'FAILED') THEN 'ILLEGAL_MOVE' ELSE 'UNKNOWN_STATUS' END AS reason
+    WHEN to_status IN ('INIT', 'PROCESSING', 'SUCCESS', 'FAILED') THEN 'ILLEGAL_MOVE'
+    ELSE 'UNKNOWN_STATUS' END AS reason
 FROM met ANTI JOIN steps USING (event_id)
 WHERE met_status IS NULL OR to_status IS DISTINCT FROM met_status
 """
 
 STATUS_AS_OF_SQL = f"""
-SELECT lookup_id, l.order_no, asked_at, arg_max(s.status, step_no) AS status, arg_max(valid_from, step_no) AS status_since
+SELECT lookup_id, l.order_no, asked_at, arg_max(s.status, step_no) AS status,
+    arg_max(valid_from, step_no) AS status_since
 FROM order_lookup l
     LEFT JOIN payment_order o ON l.order_no = o.order_no AND created_at <= asked_at
     LEFT JOIN ({REPLAYED_STEPS_SQL}) s ON o.order_no = s.order_no AND valid_from <= asked_at

@@ -23,7 +23,7 @@ from tallyhouse.plans.idempotency import ATTEMPT_COLUMNS
 from tallyhouse.plans.intake import store_orders
 from tallyhouse.plans.order_table import create_order_table, delete_merchant_orders
 from tallyhouse.plans.validation import check_requests
-from tallyhouse.sources.schemas import LEDGER_RECORD, LOG_ENTRY, METRIC_LINE, MONEY_TOTAL, ORDER, REQUEST, STORED_ORDER
+from tallyhouse.sources.schemas import LOG_ENTRY, METRIC_LINE, MONEY_TOTAL, ORDER, REQUEST, STORED_ORDER
 from tallyhouse.sources.storage import new_work_dir
 
 # A call is logged when it ends, so its order may have been written up to this long before.
@@ -56,13 +56,10 @@ def load_test_audit(
         .distinct()
         .persist()
     )
-    roll_call = spark.createDataFrame([(merchant,) for merchant in TEST_MERCHANTS], "merchant_id string")
+    roll_call = spark.tvf.explode(F.lit(list(TEST_MERCHANTS))).toDF("merchant_id")
     sent = roll_call.unionByName(test_requests, allowMissingColumns=True)
     sent = sent.groupBy("merchant_id").agg(F.count("request_id").alias("requests"))
 
-    empty_ledger = f"{work_dir}/ledger"
-    spark.createDataFrame([], LEDGER_RECORD).write.parquet(empty_ledger)
-
     def audit_of(intake_mode: str, ledger_path: str | None) -> DataFrame:
         table_path = f"{work_dir}/orders_{intake_mode.lower()}"
         create_order_table(spark, f"{data_dir}/payment_order.parquet", table_path, zone)
@@ -90,12 +87,23 @@ def load_test_audit(
             .withColumn("other_orders", orders.agg(F.count_if(~is_test)).scalar())
         )
 
-    audit = audit_of("KEY_IGNORED", None).unionByName(audit_of("IDEMPOTENT", empty_ledger))
+    audit = audit_of("KEY_IGNORED", None).unionByName(audit_of("IDEMPOTENT", f"{work_dir}/ledger"))
     audit.write.mode("overwrite").parquet(audit_path)
     test_requests.unpersist()
     return spark.read.schema(audit.schema).parquet(audit_path)
 
 
+def import_load_results(spark: SparkSession, results_dir: str, metrics_path: str) -> None:
+    """Turn the load tool's output files, one ``raw-<run>.json`` per run, into a new table of metric lines."""
+    files = spark.read.text(results_dir, pathGlobFilter="raw-*.json")
+    metric_lines = files.select(
+        F.monotonically_increasing_id().alias("sample_id"),
+        F.regexp_extract("_metadata.file_name", r"raw-(.*)\.json", 1).alias("run_id"),
+        F.col("value").alias("raw_line"),
+    )
+    metric_lines.write.parquet(metrics_path)
+
+
 def load_test_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Summarise the load tool's raw JSON output per run and phase: outcomes, latency and the herd's verdict.
 

@@ -39,7 +39,8 @@ WITH documents AS MATERIALIZED (
 )
 SELECT run_id, phase, count(*) AS requests, count(*) FILTER (status = 201) AS created,
     count(*) FILTER (status = 200) AS replayed, count(*) FILTER (status = 409) AS in_progress,
-    count(*) FILTER (status = 422) AS key_reused, requests - created - replayed - in_progress - key_reused AS unexpected,
+    count(*) FILTER (status = 422) AS key_reused,
+    requests - created - replayed - in_progress - key_reused AS unexpected,
     avg(ms) AS avg_ms, min(ms) AS min_ms, quantile_cont(ms, 0.5) AS median_ms, quantile_cont(ms, 0.95) AS p95_ms,
     quantile_cont(ms, 0.99) AS p99_ms, max(ms) AS max_ms,
     count(*) FILTER (status NOT BETWEEN 200 AND 399) / count(*) AS failure_rate,

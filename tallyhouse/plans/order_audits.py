@@ -29,7 +29,7 @@ def charge_audit(spark: SparkSession, data_dir: str, by: Sequence[str] = ("merch
 def order_count(spark: SparkSession, data_dir: str, expected: Sequence[str] = TEST_MERCHANTS) -> DataFrame:
     """Count every merchant's orders. An expected merchant that has none is listed with 0 instead of being absent."""
     orders = spark.read.schema(ORDER).parquet(f"{data_dir}/payment_order.parquet")
-    roll_call = spark.createDataFrame([(merchant,) for merchant in expected], "merchant_id string")
+    roll_call = spark.tvf.explode(F.lit(list(expected))).toDF("merchant_id")
     return (
         orders.unionByName(roll_call, allowMissingColumns=True)
         .groupBy("merchant_id")
@@ -40,7 +40,7 @@ def order_count(spark: SparkSession, data_dir: str, expected: Sequence[str] = TE
 def total_charged(spark: SparkSession, data_dir: str, expected: Sequence[str] = TEST_MERCHANTS) -> DataFrame:
     """Sum what every merchant was charged per currency. An expected merchant without orders is listed with 0."""
     orders = spark.read.schema(ORDER).parquet(f"{data_dir}/payment_order.parquet")
-    roll_call = spark.createDataFrame([(merchant,) for merchant in set(expected)], "merchant_id string")
+    roll_call = spark.tvf.explode(F.lit(sorted(set(expected)))).toDF("merchant_id")
     return (
         orders.groupBy("merchant_id", "currency")
         .agg(F.sum(F.col("amount").cast(MONEY_TOTAL)).alias("total_charged"))

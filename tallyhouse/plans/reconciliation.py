@@ -235,11 +235,11 @@ def reconcile_days(
     statement_path: str,
     output_dir: str,
     zone: str,
-    first_date: date = date.min,
-    last_date: date = date.max,
+    first_date: date | None = None,
+    last_date: date | None = None,
     dates: Sequence[date] | None = None,
 ) -> None:
-    """Write the classified ``items`` and the daily ``report`` for a range of dates, or for the listed dates in it.
+    """Write the classified ``items`` and the daily ``report`` for all dates, a range of dates or a list of them.
 
     A rerun replaces its own dates and leaves all others untouched. Either input may be an export or a stored table;
     of a stored table only the wanted dates are read.
@@ -251,11 +251,13 @@ def reconcile_days(
     if "business_date" not in orders.columns:
         orders = orders.withColumn("business_date", business_date("created_at", zone))
 
-    orders = orders.where(F.col("business_date").between(first_date.isoformat(), last_date.isoformat()))
-    lines = lines.where(F.col("statement_date").between(first_date.isoformat(), last_date.isoformat()))
-    if dates is not None:
-        orders = orders.where(F.col("business_date").isin(list(dates)))
-        lines = lines.where(F.col("statement_date").isin(list(dates)))
+    is_wanted = F.lit(True) if dates is None else F.col("business_date").isin(list(dates))
+    if first_date:
+        is_wanted &= F.col("business_date") >= first_date
+    if last_date:
+        is_wanted &= F.col("business_date") <= last_date
+    orders = orders.where(is_wanted)
+    lines = lines.withColumn("business_date", F.col("statement_date")).where(is_wanted)
 
     items_path, report_path = f"{output_dir}/items", f"{output_dir}/report"
     items = match_items(orders, lines).select(*ITEM.names)
@@ -293,8 +295,8 @@ def reconcile_days(
     # A date of this run that no longer has any item must not keep the results of an earlier run.
     for table, path in [(items, items_path), (report, report_path)]:
         unwritten = stored_dates(spark, path, "business_date") - set(written_dates)
-        emptied = [day for day in unwritten if first_date <= day <= last_date and (dates is None or day in dates)]
-        clear_dates(table, path, "business_date", emptied)
+        in_range = {day for day in unwritten if (first_date or day) <= day <= (last_date or day)}
+        clear_dates(table, path, "business_date", in_range if dates is None else in_range.intersection(dates))
 
 
 def daily_reconciliation(spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE) -> DataFrame:

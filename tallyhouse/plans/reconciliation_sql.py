@@ -90,14 +90,17 @@ WITH late AS (
     WITH local_side AS (FROM payment_order), channel_side AS (FROM channel_statement ANTI JOIN late USING (line_id))
     {MATCH_ITEMS_SQL}
 )
-SELECT business_date, result, count(*) FILTER (NOT is_final) AS count_at_close, count(*) FILTER (is_final) AS count_final,
+SELECT business_date, result, count(*) FILTER (NOT is_final) AS count_at_close,
+    count(*) FILTER (is_final) AS count_final,
     (SELECT count(*) FROM late WHERE statement_date = business_date) AS late_lines
 FROM (SELECT *, false AS is_final FROM at_close UNION ALL SELECT *, true FROM ({RECONCILE_SQL}))
 GROUP BY business_date, result
 """
 
 RECONCILE_AFTER_STATUS_EVENTS_SQL = f"""
-WITH later AS (WITH local_side AS ({APPLY_STATUS_EVENTS_SQL}), channel_side AS (FROM channel_statement) {MATCH_ITEMS_SQL})
+WITH later AS (
+    WITH local_side AS ({APPLY_STATUS_EVENTS_SQL}), channel_side AS (FROM channel_statement) {MATCH_ITEMS_SQL}
+)
 SELECT o.business_date, currency, coalesce(earlier.result, 'NO_REF') AS result_before,
     coalesce(later.result, 'NO_REF') AS result_after, count(*) AS order_count, sum(amount) AS total_amount
 FROM ({SCAN_ORDERS_SQL}) o

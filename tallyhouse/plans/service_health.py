@@ -4,6 +4,8 @@ The log repeats some rows, so every job counts each request once. A null run or
 keeps live, warm-up and herd traffic from ever mixing.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -54,10 +56,11 @@ def latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def service_level_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def service_level_report(spark: SparkSession, data_dir: str, tolerated_statuses: Sequence[int] = ()) -> DataFrame:
     """Report how many requests were answered and how many failed, and judge each run and phase by the thresholds.
 
-    Conflicts and missing answers count as failures, because the caller did not get what it asked for.
+    Conflicts and missing answers count as failures, because the caller did not get what it asked for. Against an
+    idempotent service a herd must expect 409, which can be named among the ``tolerated_statuses``.
     """
     log = spark.read.schema(LOG_ENTRY).parquet(f"{data_dir}/request_log.parquet")
     status = F.col("http_status")
@@ -70,7 +73,7 @@ def service_level_report(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("duration_ms").alias("timed"),
             F.count_if(status != NO_ANSWER).alias("answered"),
             F.count_if(status < SERVER_ERROR).alias("not_5xx"),
-            F.count_if(~status.between(*GOOD_STATUS_RANGE)).alias("failures"),
+            F.count_if(~status.between(*GOOD_STATUS_RANGE) & ~status.isin(list(tolerated_statuses))).alias("failures"),
         )
     )
     requests = F.sum("requests")

@@ -11,8 +11,8 @@ GROUP BY run_id, phase, outcome
 
 LATENCY_SUMMARY_SQL = """
 SELECT phase, count(*) AS requests, count(duration_ms) AS timed_requests, avg(duration_ms) AS avg_ms,
-    min(duration_ms) AS min_ms, quantile_cont(duration_ms, 0.5) AS median_ms, quantile_cont(duration_ms, 0.95) AS p95_ms,
-    quantile_cont(duration_ms, 0.99) AS p99_ms, max(duration_ms) AS max_ms
+    min(duration_ms) AS min_ms, quantile_cont(duration_ms, 0.5) AS median_ms,
+    quantile_cont(duration_ms, 0.95) AS p95_ms, quantile_cont(duration_ms, 0.99) AS p99_ms, max(duration_ms) AS max_ms
 FROM (SELECT DISTINCT * FROM request_log)
 GROUP BY phase
 """

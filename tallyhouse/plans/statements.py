@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.domain import BUSINESS_ZONE, CURRENCY_FORMAT, FINAL_STATUSES
 from tallyhouse.functions.json_text import quote_numbers, with_json_object
+from tallyhouse.operators.ordered import with_running_sums
 from tallyhouse.plans.reconciliation import REPORT_KEY, reconcile_days
 from tallyhouse.sources.schemas import DAILY_REPORT, FEED_LINE, STATEMENT_LINE
 from tallyhouse.sources.storage import (
@@ -29,6 +30,24 @@ CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 CSV_LINE = rf"\A{CSV_FIELD}(?:,{CSV_FIELD}){{5}}\z"
 
 
+def import_statement_files(spark: SparkSession, files_dir: str, feed_path: str) -> None:
+    """Turn a folder of ``.csv`` and ``.jsonl`` statement files, compressed or not, into a new feed of raw lines.
+
+    A file counts as delivered when it was last modified. Lines are numbered by delivery, file and position, so that of
+    two versions in one file the later one wins.
+    """
+    lines = spark.read.text(files_dir, lineSep="\n").select(
+        F.regexp_replace("_metadata.file_name", r"\.(gz|bz2|zst)\z", "").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("delivered_at"),
+        F.col("value").alias("raw_line"),
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().alias("place_in_block"),
+    )
+    in_file_order = ["delivered_at", "file_name", "file_block_start", "place_in_block"]
+    feed = with_running_sums(lines, [], in_file_order, feed_id=F.lit(1))
+    feed.select(*FEED_LINE.names).write.parquet(feed_path)
+
+
 def parse_statement_lines(feed: DataFrame) -> DataFrame:
     """Add the six typed fields and ``problem``. A bad line has a problem and no values; headers are skipped."""
     line = F.col("line")

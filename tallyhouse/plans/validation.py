@@ -21,10 +21,23 @@ UNQUOTED_AMOUNT = r"\A-?[0-9.]++\z"
 # Text is blank unless it has a character above the space.
 NOT_BLANK = r"[^\x00-\x20]"
 
+# The body that most clients send. It is valid as it stands, so it skips the costly JSON parser and the rules.
+PLAIN_BODY = (
+    r'\A\{"merchantId":"[\w-]{1,64}+","amount":"(?=[0.]*+[1-9])[0-9]{1,15}+\.[0-9]{1,4}+","currency":"[A-Z]{3}"\}\z'
+)
+
 
 def parse_bodies(requests: DataFrame) -> DataFrame:
-    """Add ``merchant_id``, ``amount_text``, ``currency`` and ``malformed``. A malformed body supplies no values."""
-    parsed = with_json_object(requests, F.col("body"), "merchantId variant, amount variant, currency variant")
+    """Add ``merchant_id``, ``amount_text``, ``currency``, ``malformed`` and ``plain``.
+
+    A malformed body supplies no values.
+    """
+    plain = F.col("plain")
+    parsed = with_json_object(
+        requests.withColumn("plain", F.col("body").rlike(PLAIN_BODY)),
+        F.when(~plain, F.col("body")),
+        "merchantId variant, amount variant, currency variant",
+    )
 
     # These tests are null for an absent member, which is a matter for validation and not malformed.
     is_not_text = {
@@ -37,42 +50,49 @@ def parse_bodies(requests: DataFrame) -> DataFrame:
 
     # A parsed number has lost its spelling and perhaps digits, so an unquoted amount is read again as text.
     number_as_written = F.get_json_object(quote_numbers("body"), "$.amount")
-    judged = (
-        parsed.withColumn("unquoted", is_not_text["amount"])
-        .withColumn("written", F.when(unquoted, number_as_written).otherwise(F.col("json.amount").cast("string")))
-        .withColumn("well_formed", ~malformed.eqNullSafe(True))
-    )
-
-    well_formed = F.col("well_formed")
     without_trailing_zeros = F.regexp_replace(written, r"(\.[0-9]*[1-9])0+\z|\.0+\z", "$1")
-    fields = F.struct(
-        F.when(well_formed, F.col("json.merchantId").cast("string")).alias("merchant_id"),
-        F.when(well_formed & unquoted, without_trailing_zeros).when(well_formed, written).alias("amount_text"),
-        F.when(well_formed, F.col("json.currency").cast("string")).alias("currency"),
-        (~well_formed).alias("malformed"),
+    parsed_values = F.array(
+        F.col("json.merchantId").cast("string"),
+        F.when(unquoted, without_trailing_zeros).otherwise(written),
+        F.col("json.currency").cast("string"),
+    )
+    plain_values = F.array(*[F.get("between_quotes", index) for index in (3, 7, 11)])
+    values = F.when(plain, plain_values).when(malformed, None).otherwise(parsed_values)
+    return (
+        parsed.withColumns({"between_quotes": F.when(plain, F.split("body", '"')), "unquoted": is_not_text["amount"]})
+        .withColumn("written", F.when(unquoted, number_as_written).otherwise(F.col("json.amount").cast("string")))
+        # The optimizer would copy the whole parse into every later filter on the values. A generator stops that.
+        .withColumn("values", F.explode(F.array(values)))
+        .select(
+            *requests.columns,
+            F.get("values", 0).alias("merchant_id"),
+            F.get("values", 1).alias("amount_text"),
+            F.get("values", 2).alias("currency"),
+            F.isnull("values").alias("malformed"),
+            "plain",
+        )
     )
-    # The optimizer would copy the whole parse into every later filter on these fields. A generator stops that.
-    return judged.select(*requests.columns, F.inline(F.array(fields)))
 
 
 def check_requests(requests: DataFrame) -> DataFrame:
-    """Parse the requests and add the typed ``amount``, the alphabetical list ``errors`` and ``accepted``.
+    """Parse the requests and add ``errors``, their codes in alphabetical order and joined by commas, and ``accepted``.
 
-    Only rejected requests keep their raw ``body``.
+    Only accepted requests get a typed ``amount``, and only rejected ones keep their raw ``body``.
     """
     merchant, amount_text, currency = F.col("merchant_id"), F.col("amount_text"), F.col("currency")
 
     # Clients on the JVM or in JavaScript count UTF-16 units, of which an emoji takes two.
     merchant_length = F.octet_length(F.encode(merchant, "UTF-16BE")) / 2
 
-    # Decimals are counted in the text, since the cast would round 10.00005 to an amount that nobody asked for.
-    fraction_digits = F.length(F.regexp_extract(amount_text, r"\.([0-9]*)", 1))
+    # Digits are counted in the text. A cast would round 10.00005 to an amount that nobody asked for, and even
+    # try_cast fails the whole job on an exponent like 1e2147483647.
     exponent = F.zeroifnull(F.regexp_substr(amount_text, F.lit("(?<=[eE]).+")).cast("double"))
-    too_precise = fraction_digits - exponent > MONEY.scale
-    too_large = F.col("amount").isNull() & amount_text.rlike(r"\A[+-]?[0.]*+[1-9]")
+    decimals = F.length(F.regexp_extract(amount_text, r"\.([0-9]*)", 1)) - exponent
+    significant_digits = F.length(F.regexp_replace(amount_text, r"\A[-+0.]+|\.|[eE].*", ""))
+    too_large = (significant_digits > 0) & (significant_digits - decimals > MONEY.precision - MONEY.scale)
 
     rules = {
-        "AMOUNT_DIGITS": too_precise | too_large,
+        "AMOUNT_DIGITS": (decimals > MONEY.scale) | too_large,
         "AMOUNT_NOT_POSITIVE": ~amount_text.rlike(r"\A\+?[0.]*+[1-9]"),
         "AMOUNT_NULL": amount_text.isNull(),
         "CURRENCY_BLANK": currency.isNull() | ~currency.rlike(NOT_BLANK),
@@ -81,13 +101,14 @@ def check_requests(requests: DataFrame) -> DataFrame:
         "MERCHANT_TOO_LONG": merchant_length > MAX_LENGTHS["merchant_id"],
     }
     broken_rules = F.concat_ws(",", *[F.when(broken, code) for code, broken in rules.items()])
+    errors = F.when(F.col("plain"), "").when(F.col("malformed"), "MALFORMED").otherwise(broken_rules)
     return (
         parse_bodies(requests)
-        .withColumn("amount", amount_text.try_cast(MONEY))
-        .withColumn("errors", F.when(F.col("malformed"), "MALFORMED").otherwise(broken_rules))
+        .withColumn("errors", errors)
         .withColumn("accepted", F.col("errors") == "")
+        .withColumn("amount", F.when(F.col("accepted"), amount_text.cast(MONEY)))
         .withColumn("body", F.when(~F.col("accepted"), F.col("body")))
-        .drop("malformed")
+        .drop("malformed", "plain")
     )
 
 
@@ -148,13 +169,12 @@ def non_positive_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def imprecise_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the requests whose amount does not fit the money type, with what rounding would have charged instead."""
+    """List the requests whose amount is too large or has too many decimals, with the value that was sent."""
     requests = spark.read.schema(REQUEST).parquet(f"{data_dir}/payment_request.parquet")
     return (
         check_requests(requests)
-        .withColumn("error_code", F.explode(F.split("errors", ",")))
+        .select("request_id", "merchant_id", "amount_text", F.explode(F.split("errors", ",")).alias("error_code"))
         .where(F.col("error_code") == "AMOUNT_DIGITS")
-        .select("request_id", "merchant_id", "amount_text", F.col("amount").alias("rounded_amount"), "error_code")
         .distinct()
     )
 

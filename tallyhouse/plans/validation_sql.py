@@ -87,9 +87,7 @@ WHERE error_code IN ('AMOUNT_NULL', 'AMOUNT_NOT_POSITIVE')
 """
 
 IMPRECISE_AMOUNTS_SQL = f"""
-SELECT request_id, merchant_id, amount_text, amount AS rounded_amount, error_code
-FROM ({REQUEST_ERRORS_SQL})
-WHERE error_code = 'AMOUNT_DIGITS'
+SELECT request_id, merchant_id, amount_text, error_code FROM ({REQUEST_ERRORS_SQL}) WHERE error_code = 'AMOUNT_DIGITS'
 """
 
 INVALID_CURRENCIES_SQL = f"""

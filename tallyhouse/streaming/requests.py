@@ -154,7 +154,8 @@ def stream_request_outcomes(
             spark.read.schema(OUTCOME)
             .parquet(outcomes_path)
             .where(on_dates)
-            .groupBy("utc_date", F.window("received_at", "1 hour")["start"].alias("hour_start"), "outcome", "http_status")
+            .withColumn("hour_start", F.window("received_at", "1 hour")["start"])
+            .groupBy("utc_date", "hour_start", "outcome", "http_status")
             .agg(F.count("*").alias("requests"))
             .repartition("utc_date")
             .write.mode("overwrite")
@@ -212,7 +213,9 @@ def find_storms(sightings: DataFrame) -> DataFrame:
     )
 
 
-def stream_retry_storms(spark: SparkSession, inbox: str, output_dir: str, interval: str | None = None) -> StreamingQuery:
+def stream_retry_storms(
+    spark: SparkSession, inbox: str, output_dir: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep ``alerts`` current: one row per burst of retries under one key, valid or not, running bursts included.
 
     A late request may extend a burst or join two. So every batch is added to ``sightings``, and the bursts of its
