@@ -99,6 +99,39 @@ def top_discrepancies(spark: SparkSession, data_dir: str, zone: str = BUSINESS_Z
     )
 
 
+def amount_mismatch_causes(
+    spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE, max_fee_percent: int = 5
+) -> DataFrame:
+    """Sort each currency's amount mismatches by their likely cause, to tell the channel's habits from its errors.
+
+    The first cause that fits wins: a reversed sign, cents taken for whole units or the other way round, less than a
+    cent of rounding, a fee of up to the given percentage, a part payment, or else an excess.
+    """
+    orders = spark.read.schema(ORDER).parquet(f"{data_dir}/payment_order.parquet")
+    lines = spark.read.schema(STATEMENT_LINE).parquet(f"{data_dir}/channel_statement.parquet")
+    items = match_items(orders.withColumn("business_date", business_date("created_at", zone)), lines)
+
+    booked, reported, shortfall = F.col("local_amount"), F.col("channel_amount"), F.col("difference")
+    cause = (
+        F.when(reported < 0, "SIGN")
+        .when((reported == booked * 100) | (reported * 100 == booked), "MINOR_UNITS")
+        .when(F.abs(shortfall) * 100 < 1, "ROUNDING")
+        .when((shortfall * 100).between(0, booked * max_fee_percent), "FEE")
+        .when(shortfall > 0, "PART_PAYMENT")
+        .otherwise("EXCESS")
+    )
+    return (
+        items.where(F.col("result") == "AMOUNT_MISMATCH")
+        .groupBy(F.col("local_currency").alias("currency"), cause.alias("cause"))
+        .agg(
+            F.count("*").alias("item_count"),
+            F.count_distinct("merchant_id").alias("merchants"),
+            F.sum(booked.cast(MONEY_TOTAL)).alias("local_total"),
+            F.sum("difference").alias("difference"),
+        )
+    )
+
+
 def running_channel_balance(spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE) -> DataFrame:
     """Track the cumulative gap between money booked locally and money that the channel reported.
 
@@ -204,3 +237,34 @@ def day_cutoff_comparison(spark: SparkSession, data_dir: str, zones: Sequence[st
             (F.count_if(days_off != 0) / F.count("*")).alias("off_day_rate"),
         )
     )
+
+
+def closing_time_comparison(
+    spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE, waits: Sequence[int] = (6, 12, 24, 72, 168)
+) -> DataFrame:
+    """Measure what each candidate wait, in hours after the end of a business day, would miss when the day is closed.
+
+    Every line that is delivered later causes a false discrepancy, and forces its day to be restated.
+    """
+    lines = spark.read.schema(STATEMENT_LINE).parquet(f"{data_dir}/channel_statement.parquet")
+
+    # Lines come in files, so counting them per delivery first leaves few rows for the comparison.
+    day_end = F.to_timestamp(F.concat(F.date_add("statement_date", 1), F.lit(f" 00:00:00 {zone}")))
+    deliveries = (
+        lines.groupBy("statement_date", "delivered_at")
+        .agg(F.count("*").alias("lines"))
+        .withColumn("delay_hours", (F.unix_micros("delivered_at") - F.unix_micros(day_end)) / 3_600_000_000)
+    )
+    is_late = F.col("delay_hours") > F.col("wait_hours")
+    return (
+        deliveries.withColumn("wait_hours", F.explode(F.lit(sorted(set(waits)))))
+        .groupBy("wait_hours", "statement_date")
+        .agg(F.sum("lines").alias("lines"), F.sum(F.when(is_late, F.col("lines")).otherwise(0)).alias("late_lines"))
+        .groupBy("wait_hours")
+        .agg(
+            F.count("*").alias("days"),
+            F.count_if(F.col("late_lines") > 0).alias("restated_days"),
+            F.sum("late_lines").alias("late_lines"),
+            (F.sum("late_lines") / F.sum("lines")).alias("late_rate"),
+        )
+    )

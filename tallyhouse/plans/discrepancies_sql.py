@@ -46,6 +46,21 @@ WHERE result NOT IN ('MATCHED', 'NOT_EXPECTED', 'CURRENCY_MISMATCH', 'STATUS_MIS
 QUALIFY place <= 10
 """
 
+AMOUNT_MISMATCH_CAUSES_SQL = f"""
+SELECT currency,
+    CASE WHEN channel_amount < 0 THEN 'SIGN'
+        WHEN channel_amount = 100 * amount OR amount = 100 * channel_amount THEN 'MINOR_UNITS'
+        WHEN abs(amount - channel_amount) < 0.01 THEN 'ROUNDING'
+        WHEN channel_amount > amount THEN 'EXCESS'
+        WHEN channel_amount >= 0.95 * amount THEN 'FEE'
+        ELSE 'PART_PAYMENT' END AS cause,
+    count(*) AS item_count, count(DISTINCT merchant_id) AS merchants, sum(amount) AS local_total,
+    sum(amount - channel_amount) AS difference
+FROM ({RECONCILE_SQL}) JOIN payment_order ON order_id = id
+WHERE result = 'AMOUNT_MISMATCH'
+GROUP BY ALL
+"""
+
 RUNNING_CHANNEL_BALANCE_SQL = f"""
 WITH booked AS (
     SELECT currency, business_date, sum(amount) AS total FROM ({SCAN_ORDERS_SQL}) WHERE status = 'SUCCESS' GROUP BY ALL
@@ -89,3 +104,16 @@ SELECT zone_name, statement_date, count(*) AS pair_count, count(*) FILTER (order
 FROM (SELECT *, timezone(zone_name, created_at)::DATE AS order_date FROM pairs)
 GROUP BY zone_name, statement_date
 """
+
+CLOSING_TIME_COMPARISON_SQL = """
+WITH judged AS (
+    SELECT statement_date, wait_hours,
+        delivered_at > timezone('America/Toronto', (statement_date + 1)::TIMESTAMP) + to_hours(wait_hours) AS is_late
+    FROM (SELECT *, unnest([6, 12, 24, 72, 168]) AS wait_hours FROM channel_statement)
+)
+SELECT wait_hours, count(DISTINCT statement_date) AS days,
+    count(DISTINCT statement_date) FILTER (is_late) AS restated_days, count(*) FILTER (is_late) AS late_lines,
+    late_lines / count(*) AS late_rate
+FROM judged
+GROUP BY wait_hours
+"""

@@ -4,10 +4,12 @@ Keys compare exactly, span merchants and never expire. Empty text is a key; a nu
 none, and such a request is never taken for a retry. A rejected request does not use up its key.
 
 A retry herd puts a large share of all requests under one key. So a key's first request is always found with an
-aggregate, which shrinks the herd before the shuffle, and never with a window over the key.
+aggregate, which shrinks the herd before the shuffle, and never with a window over its requests.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import OUTCOME_STATUSES, REJECTED_STATUS
@@ -263,6 +265,40 @@ def retry_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.join(gaps, "merchant_id", "left")
 
 
+def key_expiry_comparison(
+    spark: SparkSession, data_dir: str, lifetimes: Sequence[int] = (60, 3600, 86_400, 604_800)
+) -> DataFrame:
+    """Measure the duplicate charges that a cache would let through if it forgot keys after so many idle seconds.
+
+    Every accepted request renews its key. A retry that comes after a longer pause than the lifetime looks new and is
+    charged again. The result has one row per lifetime and currency with keyed requests.
+    """
+    requests = spark.read.schema(REQUEST).parquet(f"{data_dir}/payment_request.parquet")
+
+    # Within a slot of the shortest lifetime no key expires, so only each slot's first request can be charged again.
+    # Repeated rows change neither that request nor the slot's end, and need not be dropped.
+    slots = (
+        check_requests(requests.where(F.col("idempotency_key").isNotNull()))
+        .where(F.col("accepted"))
+        .groupBy("idempotency_key", F.floor(F.unix_seconds("received_at") / min(lifetimes)).alias("slot"))
+        .agg(
+            F.min(F.struct("received_at", "request_id", "amount", "currency")).alias("first"),
+            F.max("received_at").alias("last_at"),
+        )
+    )
+    last_use = F.lag("last_at").over(Window.partitionBy("idempotency_key").orderBy("slot"))
+    expired = F.col("idle_seconds") > F.col("lifetime_seconds")
+    return (
+        slots.withColumn("idle_seconds", (F.unix_micros("first.received_at") - F.unix_micros(last_use)) / 1_000_000)
+        .withColumn("lifetime_seconds", F.explode(F.lit(sorted(set(lifetimes)))))
+        .groupBy("lifetime_seconds", "first.currency")
+        .agg(
+            F.count_if(expired).alias("duplicate_charges"),
+            F.sum(F.when(expired, F.col("first.amount")).otherwise(0).cast(MONEY_TOTAL)).alias("overcharged"),
+        )
+    )
+
+
 def ledger_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ledger records whose order is gone or shared, or whose hash or stored response no longer fits it."""
     ledger = spark.read.schema(LEDGER_RECORD).parquet(f"{data_dir}/idempotency_record.parquet")

@@ -83,6 +83,19 @@ FROM attempts
 GROUP BY merchant_id
 """
 
+KEY_EXPIRY_COMPARISON_SQL = f"""
+WITH uses AS (
+    SELECT amount, currency, epoch_us(received_at)
+        - lag(epoch_us(received_at)) OVER (PARTITION BY idempotency_key ORDER BY received_at, request_id) AS idle_us
+    FROM ({ACCEPTED_REQUESTS_SQL})
+    WHERE idempotency_key IS NOT NULL
+)
+SELECT lifetime_seconds, currency, count(*) FILTER (idle_us / 1000000 > lifetime_seconds) AS duplicate_charges,
+    coalesce(sum(amount) FILTER (idle_us / 1000000 > lifetime_seconds), 0) AS overcharged
+FROM (SELECT *, unnest([60, 3600, 86400, 604800]) AS lifetime_seconds FROM uses)
+GROUP BY lifetime_seconds, currency
+"""
+
 LEDGER_INTEGRITY_AUDIT_SQL = """
 SELECT * FROM (
     SELECT idempotency_key, unnest([

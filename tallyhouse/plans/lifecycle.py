@@ -102,7 +102,7 @@ def refused_events(events: DataFrame, replayed: DataFrame) -> DataFrame:
 def merge_status_events(spark: SparkSession, events_path: str, table_path: str, output_dir: str) -> None:
     """Advance the stored orders by the callbacks that happened after their last update.
 
-    Refused callbacks and those of unknown orders go to ``refused``. The orders that moved are added to the log
+    Refused callbacks and those of unknown orders are added to ``refused``, and the orders that moved to the log
     ``changes``. Only the dates of those orders are rewritten, and a rerun finds nothing left to apply.
     """
     ensure_checkpoint_dir(spark)
@@ -121,7 +121,11 @@ def merge_status_events(spark: SparkSession, events_path: str, table_path: str,
     addressed = addressed.join(pending.select("order_no").distinct(), "order_no", "left_semi")
     replayed = replay_events(addressed, pending, from_stored_status=True).checkpoint()
 
-    refused_events(pending, replayed).write.mode("overwrite").parquet(f"{output_dir}/refused")
+    # A rerun no longer sees the callbacks that precede an applied one, so it must keep the earlier refusals.
+    refused, refused_path = refused_events(pending, replayed), f"{output_dir}/refused"
+    refused.limit(0).write.mode("ignore").parquet(refused_path)
+    newly_refused = refused.join(spark.read.schema(refused.schema).parquet(refused_path), "event_id", "left_anti")
+    newly_refused.write.mode("append").options(**FRESH_ATTEMPT).parquet(refused_path)
 
     moved = replayed.where(F.col("first_move").isNotNull())
     applied_events = F.when(F.col("second_move").isNull(), 1).otherwise(2)

@@ -281,20 +281,14 @@ def netted_line_matching(spark: SparkSession, data_dir: str, zone: str = BUSINES
     )
 
 
-def learned_line_matching(spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE, places: int = 3) -> DataFrame:
-    """Rank the likeliest unmatched orders for every unmatched line, by the habits that matched pairs reveal.
+def learn_channel_habits(orders: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Learn how the channel reports an order, which must have its business ``day``, from the unambiguous matches.
 
-    Refs that one order and one line share show how the channel reports an order: how many days later, with which
-    status, and what it does to the money, such as taking a fee, rounding or converting. An order's ``likelihood`` is
-    the probability that these habits turn it into exactly the line. Refs play no part in the ranking. A line that no
-    order could have become is listed once, without an order.
+    Returns three small tables of probabilities: how many days later the line is dated, what happens to the money, such
+    as a fee, a rounding or a conversion, and with which status an order of each status is reported.
     """
-    orders = spark.read.schema(ORDER).parquet(f"{data_dir}/payment_order.parquet")
-    lines = spark.read.schema(STATEMENT_LINE).parquet(f"{data_dir}/channel_statement.parquet")
-    order_day = business_date("created_at", zone).alias("day")
-
-    ensure_checkpoint_dir(spark)
-    order_sides = orders.select("channel_ref", F.struct("amount", "currency", "status", order_day).alias("order"))
+    ensure_checkpoint_dir(orders.sparkSession)
+    order_sides = orders.select("channel_ref", F.struct("amount", "currency", "status", "day").alias("order"))
     line_sides = lines.select("channel_ref", F.struct("amount", "currency", "status", "statement_date").alias("line"))
     pairs = (
         order_sides.unionByName(line_sides, allowMissingColumns=True)
@@ -334,6 +328,20 @@ def learned_line_matching(spark: SparkSession, data_dir: str, zone: str = BUSINE
         .join(orders.groupBy("status").count(), "status")
         .select("status", "line_status", (F.col("reported") / F.col("count")).alias("status_share"))
     )
+    return delays, conversions, statuses
+
+
+def learned_line_matching(spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE, places: int = 3) -> DataFrame:
+    """Rank the likeliest unmatched orders for every unmatched line, by the habits that matched pairs reveal.
+
+    An order's ``likelihood`` is the probability that the channel's habits turn it into exactly the line. A line that
+    no order could have become is listed once, without an order. Refs always agree in the pairs and so teach nothing;
+    lines whose ref is merely garbled are better served by ``mistyped_ref_matches``.
+    """
+    orders = spark.read.schema(ORDER).parquet(f"{data_dir}/payment_order.parquet")
+    lines = spark.read.schema(STATEMENT_LINE).parquet(f"{data_dir}/channel_statement.parquet")
+    order_day = business_date("created_at", zone).alias("day")
+    delays, conversions, statuses = learn_channel_habits(orders.select("*", order_day), lines)
 
     # Each order predicts the lines it could become, and each line the days its order could lie on. The minimum share
     # bounds the number of habits. Lines that meet one prediction rank its orders alike, so its best few are enough.

@@ -7,7 +7,7 @@ of the load-test merchants are left out.
 from datetime import date, timedelta
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,17 +18,17 @@ from tallyhouse.operators.hot_keys import salted_join
 from tallyhouse.sources.schemas import ORDER, STATEMENT_LINE
 from tallyhouse.sources.storage import ensure_checkpoint_dir, new_work_dir
 
-FEATURES = ["currency", "day_part", "log_amount"]
+FEATURES = ["traits", "log_amount"]
 
 # A merchant's own record counts as much as the general model once this many bad outcomes were expected of it.
 MERCHANT_PRIOR = 2.0
 
 
 def with_risk_features(orders: DataFrame, zone: str) -> DataFrame:
-    """Add what is known of an order when it is created: its three-hour part of the local day and its rough size."""
+    """Add what is known of a new order: its rough size, and as ``traits`` its currency and three-hour part of day."""
     local_seconds = F.pmod(F.unix_seconds(F.from_utc_timestamp("created_at", zone)), F.lit(SECONDS_PER_DAY))
     day_part = F.floor(local_seconds / (3 * 3600)).cast("string")
-    return orders.withColumns({"day_part": day_part, "log_amount": F.round(F.log1p("amount"), 1)})
+    return orders.withColumns({"traits": F.array("currency", day_part), "log_amount": F.round(F.log1p("amount"), 1)})
 
 
 def train_risk_model(history: DataFrame, model_dir: str) -> None:
@@ -40,10 +40,7 @@ def train_risk_model(history: DataFrame, model_dir: str) -> None:
     # Orders with equal features are one weighted row, so the regression never iterates over the orders themselves.
     # One imagined order of each outcome keeps the fit defined when the history is empty or all alike.
     imagined = history.sparkSession.range(2).select(
-        F.lit("").alias("currency"),
-        F.lit("").alias("day_part"),
-        F.lit(0.0).alias("log_amount"),
-        F.col("id").cast("double").alias("label"),
+        F.lit(["imagined"]).alias("traits"), F.lit(0.0).alias("log_amount"), F.col("id").cast("double").alias("label")
     )
     cells = (
         history.select(*FEATURES, F.col("outcome").cast("double").alias("label"))
@@ -53,7 +50,8 @@ def train_risk_model(history: DataFrame, model_dir: str) -> None:
         .checkpoint()
     )
     stages = [
-        FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=256),
+        CountVectorizer(inputCol="traits", outputCol="trait_flags", vocabSize=1000),
+        VectorAssembler(inputCols=["trait_flags", "log_amount"], outputCol="features"),
         GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=0.001, predictionCol="expected"),
     ]
     model = Pipeline(stages=stages).fit(cells)

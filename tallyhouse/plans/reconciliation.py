@@ -110,7 +110,9 @@ def pair_across_midnight(items: DataFrame) -> DataFrame:
     has_order, has_line = F.col("order_id").isNotNull(), F.col("line_id").isNotNull()
     items = items.withColumn("statement_date", F.when(has_line, F.col("business_date")))
     unmatched = F.col("result").isin("MISSING_IN_LOCAL", "MISSING_IN_CHANNEL", "NOT_EXPECTED")
-    is_free = unmatched & F.col("channel_ref").isNotNull()
+
+    # Written as one expression, no part of this filter sinks below the items' shuffle, which both branches then share.
+    is_free = F.when(unmatched, F.col("channel_ref").isNotNull()).otherwise(False)
 
     by_day = Window.partitionBy("channel_ref").orderBy("day")
 
@@ -351,8 +353,6 @@ def close_due_days(
     calendar = due.join(closed, "business_date", "left").collect()
     to_close = [row.business_date for row in calendar if row.late_lines_seen is None]
     to_restate = [row.business_date for row in calendar if row.late_lines > (row.late_lines_seen or 0)]
-    if not to_close and not to_restate:
-        return
 
     is_closing, is_restated = F.col("business_date").isin(to_close), F.col("business_date").isin(to_restate)
     closing = match_items(orders.where(is_closing), lines.where(is_closing & ~F.col("is_late")))
@@ -368,7 +368,8 @@ def close_due_days(
     )
 
     done = [(row.business_date, row.late_lines) for row in calendar if row.business_date in to_close + to_restate]
-    spark.createDataFrame(done, CLOSED_DAY).write.mode("append").parquet(log_path)
+    if done:
+        spark.createDataFrame(done, CLOSED_DAY).write.mode("append").parquet(log_path)
 
 
 def scheduled_day_close(spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE) -> DataFrame:

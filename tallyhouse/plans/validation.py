@@ -104,7 +104,8 @@ def check_requests(requests: DataFrame) -> DataFrame:
     errors = F.when(F.col("plain"), "").when(F.col("malformed"), "MALFORMED").otherwise(broken_rules)
     return (
         parse_bodies(requests)
-        .withColumn("errors", errors)
+        # As in the parser, the generator keeps later filters from evaluating the rules a second time.
+        .withColumn("errors", F.explode(F.array(errors)))
         .withColumn("accepted", F.col("errors") == "")
         .withColumn("amount", F.when(F.col("accepted"), amount_text.cast(MONEY)))
         .withColumn("body", F.when(~F.col("accepted"), F.col("body")))
