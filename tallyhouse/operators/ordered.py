@@ -18,7 +18,7 @@ def with_running_sums(rows: DataFrame, group_by: list[str], order_by: list[str],
 
     For example, ``place=F.lit(1)`` numbers the rows of each group, and ``last_place`` is then the size of the group.
     """
-    slices, slice_count = _cut_into_slices(rows, group_by, order_by)
+    slices, partitions = _cut_into_slices(rows, group_by, order_by)
 
     across = Window.partitionBy("group").orderBy("slice")
     earlier_slices = across.rowsBetween(Window.unboundedPreceding, -1)
@@ -44,7 +44,7 @@ def with_running_sums(rows: DataFrame, group_by: list[str], order_by: list[str],
         sums[name] = F.zeroifnull(f"in_earlier_slices.{name}") + F.sum(value).over(up_to_row)
         sums[f"last_{name}"] = F.coalesce(f"in_all_slices.{name}", F.sum(value).over(whole_piece))
     return (
-        slices.repartitionById(slice_count, "slice")
+        slices.repartitionById(partitions, "slice")
         .join(F.broadcast(handover), ["slice", "group"], "left")
         .withColumns(sums)
         .select(*rows.columns, *sums)
@@ -53,7 +53,7 @@ def with_running_sums(rows: DataFrame, group_by: list[str], order_by: list[str],
 
 def with_previous_row(rows: DataFrame, group_by: list[str], order_by: list[str]) -> DataFrame:
     """Add ``previous``: a struct of the order columns of the group's preceding row, null on its first row."""
-    slices, slice_count = _cut_into_slices(rows, group_by, order_by)
+    slices, partitions = _cut_into_slices(rows, group_by, order_by)
     position = F.struct(*order_by)
 
     handover = (
@@ -65,7 +65,7 @@ def with_previous_row(rows: DataFrame, group_by: list[str], order_by: list[str])
 
     within = Window.partitionBy("slice", *group_by).orderBy(*order_by)
     return (
-        slices.repartitionById(slice_count, "slice")
+        slices.repartitionById(partitions, "slice")
         .join(F.broadcast(handover), ["slice", "group"], "left")
         .select(*rows.columns, F.coalesce(F.lag(position).over(within), "handed_over").alias("previous"))
     )
@@ -84,11 +84,12 @@ def exact_percentile(value: str, rank: str, share: float) -> Column:
 
 
 def _cut_into_slices(rows: DataFrame, group_by: list[str], order_by: list[str]) -> tuple[DataFrame, int]:
-    """The rows with their ``slice`` and ``group``, and the number of slices.
+    """The rows with their ``slice`` and ``group``, and the number of partitions that gives each slice its own.
 
     The borders of the slices come from a sample, so they are checkpointed for every reader to see the same ones. The
     group is a struct, in which a null joins like any other value.
     """
     ensure_checkpoint_dir(rows.sparkSession)
     slices = rows.repartitionByRange(*group_by, *order_by).withColumn("slice", F.spark_partition_id()).checkpoint()
-    return slices.withColumn("group", F.struct(*group_by)), slices.rdd.getNumPartitions()
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return slices.withColumn("group", F.struct(*group_by)), partitions

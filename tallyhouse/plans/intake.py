@@ -4,36 +4,55 @@ Without a ledger the idempotency key is ignored, and every retry charges the pay
 retries gives one order. Both ways are safe to rerun, because each order remembers the request that made it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import BUSINESS_ZONE
 from tallyhouse.functions.payments import RESPONSE_MEMBERS, business_date, order_number, payload_hash, response_json
-from tallyhouse.operators.ordered import with_running_sums
 from tallyhouse.plans.idempotency import ATTEMPT_COLUMNS, collapse_retries
 from tallyhouse.plans.order_table import broken_constraints, create_order_table
 from tallyhouse.plans.validation import check_requests
 from tallyhouse.sources.schemas import LEDGER_RECORD, ORDER, REQUEST, STORED_ORDER
-from tallyhouse.sources.storage import FRESH_ATTEMPT, finish_interrupted_rewrite, new_work_dir
+from tallyhouse.sources.storage import FRESH_ATTEMPT, ensure_checkpoint_dir, finish_interrupted_rewrite, new_work_dir
 
 
 class ConstraintError(ValueError):
     """New orders would break a constraint or a unique key of the order table."""
 
 
+def number_by_arrival(requests: DataFrame, last_id: int) -> DataFrame:
+    """Sort distinct requests by arrival and add ``id``, counting on from ``last_id`` without gaps.
+
+    A window over all rows would run in one task. Instead each partition of the sort numbers its own rows, and is then
+    shifted by the number of rows before it. The checkpoint keeps the numbers fixed when an executor is lost.
+    """
+    ensure_checkpoint_dir(requests.sparkSession)
+    arrivals = (
+        requests.orderBy("received_at", "request_id")
+        .withColumns({"partition": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
+        .checkpoint()
+    )
+    shifts = (
+        arrivals.groupBy("partition")
+        .agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
+        .withColumn("shift", F.sum("size").over(Window.orderBy("partition")) - F.col("last_serial"))
+    )
+    numbered = arrivals.join(F.broadcast(shifts), "partition")
+    return numbered.select(*requests.columns, (F.col("serial") + F.col("shift") + last_id).alias("id"))
+
+
 def open_orders(accepted: DataFrame, last_id: int, zone: str, secret: str = "") -> DataFrame:
     """Make an ``INIT`` order of each distinct accepted request, numbered in order of arrival after ``last_id``.
 
     Orders take the time of their request and not of the job, so a backfill lands on the right business day. A request
-    that comes with a key claims it, and its order then holds the payload hash and the response for the ledger.
+    that comes with a key claims it, and its order then holds the payload hash and the response for the ledger. The
+    result is evenly partitioned by time, so it can be written by date without another shuffle.
     """
     claims_key = F.col("idempotency_key").isNotNull()
-    requests = accepted.select("idempotency_key", *ATTEMPT_COLUMNS)
     return (
-        with_running_sums(requests, [], ["received_at", "request_id"], position=F.lit(1))
+        number_by_arrival(accepted.select("idempotency_key", *ATTEMPT_COLUMNS), last_id)
         .withColumns(
             {
-                "id": F.col("position") + last_id,
                 "order_no": order_number(secret),
                 "status": F.lit("INIT"),
                 "channel_ref": F.lit(None).cast("string"),
@@ -101,8 +120,7 @@ def store_orders(
     orders = open_orders(unstored, last_id, zone, secret).persist()
     require_storable(orders, stored)
     (
-        orders.hint("rebalance", "business_date")
-        .sortWithinPartitions("business_date", "id")
+        orders.sortWithinPartitions("business_date", "id")
         .write.mode("append")
         .options(**FRESH_ATTEMPT)
         .partitionBy("business_date")
@@ -202,9 +220,7 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = spark.read.schema(ORDER).parquet(f"{data_dir}/payment_order.parquet")
 
     arrivals = check_requests(requests).where(F.col("accepted")).select("request_id", "received_at").distinct()
-    numbered = with_running_sums(arrivals, [], ["received_at", "request_id"], position=F.lit(1))
-    last_id = stored.agg(F.zeroifnull(F.max("id"))).scalar()
-    return numbered.select("request_id", "received_at", (F.col("position") + last_id).alias("id"))
+    return number_by_arrival(arrivals, last_id=stored.agg(F.max("id")).first()[0] or 0)
 
 
 def assign_order_numbers(spark: SparkSession, data_dir: str, secret: str = "") -> DataFrame:

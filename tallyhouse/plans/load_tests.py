@@ -42,11 +42,11 @@ def load_test_audit(
 ) -> DataFrame:
     """Take in a load test's requests without and with idempotency, and save as ``audit`` how often each charged.
 
-    Each intake mode gets its own working copy of the order table. Earlier test orders are purged from it first, and
-    the warm-up orders afterwards. The count of all other orders shows that the purges touched nothing else.
+    Both trials use a working copy of the order table. Each purges all earlier test orders first, and its warm-up
+    orders afterwards. The count of all other orders shows that the purges touched nothing else.
     """
     work_dir = new_work_dir(spark)
-    audit_path = f"{output_dir or work_dir}/audit"
+    table_path, audit_path = f"{work_dir}/orders", f"{output_dir or work_dir}/audit"
     requests = spark.read.schema(REQUEST).parquet(f"{data_dir}/payment_request.parquet")
     is_test = F.col("merchant_id").isin(*TEST_MERCHANTS)
     test_requests = (
@@ -60,9 +60,8 @@ def load_test_audit(
     sent = roll_call.unionByName(test_requests, allowMissingColumns=True)
     sent = sent.groupBy("merchant_id").agg(F.count("request_id").alias("requests"))
 
-    def audit_of(intake_mode: str, ledger_path: str | None) -> DataFrame:
-        table_path = f"{work_dir}/orders_{intake_mode.lower()}"
-        create_order_table(spark, f"{data_dir}/payment_order.parquet", table_path, zone)
+    create_order_table(spark, f"{data_dir}/payment_order.parquet", table_path, zone)
+    for intake_mode, ledger_path in [("KEY_IGNORED", None), ("IDEMPOTENT", f"{work_dir}/ledger")]:
         delete_merchant_orders(spark, table_path, TEST_MERCHANTS)
         store_orders(test_requests, table_path, zone, ledger_path)
         delete_merchant_orders(spark, table_path, [WARMUP_MERCHANT])
@@ -79,18 +78,16 @@ def load_test_audit(
                 F.max("created_at").alias("last_insert"),
             )
         )
-        return (
+        audit = (
             sent.join(charged, "merchant_id", "left")
             .fillna(0, ["rows_written", "distinct_orders", "total_charged"])
             .transform(with_charge_verdict)
-            .select(F.lit(intake_mode).alias("intake_mode"), "*")
             .withColumn("other_orders", orders.agg(F.count_if(~is_test)).scalar())
         )
+        audit.write.mode("overwrite").parquet(f"{audit_path}/intake_mode={intake_mode}")
 
-    audit = audit_of("KEY_IGNORED", None).unionByName(audit_of("IDEMPOTENT", f"{work_dir}/ledger"))
-    audit.write.mode("overwrite").parquet(audit_path)
     test_requests.unpersist()
-    return spark.read.schema(audit.schema).parquet(audit_path)
+    return spark.read.parquet(audit_path).select("intake_mode", *audit.columns)
 
 
 def import_load_results(spark: SparkSession, results_dir: str, metrics_path: str) -> None:

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import BUSINESS_ZONE, MAX_LENGTHS
@@ -197,19 +197,25 @@ def amount_based_matching(
 def netted_line_matching(spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE) -> DataFrame:
     """Find the orders that a netted line, which has no ref, pays at once. The result has one row per line and order.
 
-    The channel nets a batch: successful orders of one merchant, currency and business day that follow each other with
-    no settled order in between. A line is explained by such a batch, of any length, that adds up to it exactly.
-    ``candidate_sets`` says how many batches would have fitted. Among equal totals the smallest batches are used first,
-    so a line that a single order explains is not taken for netted. No order is suggested twice.
+    The channel nets a batch of successive successful orders of one merchant, currency and business day. That leaves a
+    stretch of unsettled orders among the settled ones, perhaps with a neighbour that is unsettled for another reason.
+    A line is explained by a batch of any length that begins or ends such a stretch and adds up to it exactly. Other
+    subsets are no evidence: among many unsettled orders, some subset fits any amount by chance.
+
+    ``candidate_sets`` says how many batches fit the line. A line that a single order explains is not taken for netted,
+    and no order is suggested twice.
     """
     orders = spark.read.schema(ORDER).parquet(f"{data_dir}/payment_order.parquet")
     lines = spark.read.schema(STATEMENT_LINE).parquet(f"{data_dir}/channel_statement.parquet")
     payout = ["line_amount", "currency", "business_date"]
-    bare_lines = lines.where(F.col("channel_ref").isNull() & (F.col("status") == "SUCCESS") & (F.col("amount") > 0))
-    bare_lines = bare_lines.select("line_id", "amount", "currency", "statement_date").toDF("line_id", *payout)
+    bare_lines = lines.where(F.col("channel_ref").isNull() & (F.col("status") == "SUCCESS")).select(
+        "line_id", F.col("amount").alias("line_amount"), "currency", F.col("statement_date").alias("business_date")
+    )
 
+    # The orders of a stretch have the same number of settled orders before them.
     orders, _ = mark_unmatched(orders, lines)
     book = ["merchant_id", "currency", "business_date"]
+    stretch = [*book, "settled_before"]
     successful = (
         orders.where(F.col("status") == "SUCCESS")
         .withColumn("business_date", business_date("created_at", zone))
@@ -220,35 +226,35 @@ def netted_line_matching(spark: SparkSession, data_dir: str, zone: str = BUSINES
         [],
         [*book, "created_at", "id"],
         place=F.lit(1),
-        stretch=(~F.col("unmatched")).cast("int"),
+        settled_before=(~F.col("unmatched")).cast("int"),
         money_through=F.col("amount").cast(MONEY_TOTAL),
     )
-    unsettled = sequenced.where(F.col("unmatched")).select(*book, "stretch", "place", "id", "amount", "money_through")
-    unsettled = unsettled.checkpoint()
-
-    # A batch's total is a difference of two running sums, and it cannot exceed the day's largest line. So the running
-    # sum is cut into bands of that width, and a first order meets only last orders of its own band and the next.
-    largest_lines = bare_lines.groupBy("currency", "business_date").agg(F.max("line_amount").alias("width"))
-    banded = salted_join(unsettled, largest_lines, ["currency", "business_date"])
-    width, through, before = F.col("width"), F.col("money_through"), F.col("money_through") - F.col("amount")
-    firsts = banded.select(
-        *book,
-        "stretch",
-        F.explode(F.array(before - before % width, before - before % width + width)).alias("band"),
-        F.col("place").alias("first_place"),
-        before.alias("money_before"),
+    unsettled = sequenced.where(F.col("unmatched")).select(*stretch, "place", "id", "amount", "money_through")
+    unsettled = unsettled.withColumn("money_before", F.col("money_through") - F.col("amount")).checkpoint()
+    stretches = unsettled.groupBy(*stretch).agg(
+        F.min("place").alias("start_place"),
+        F.min("money_before").alias("start_money"),
+        F.max("place").alias("end_place"),
+        F.max("money_through").alias("end_money"),
     )
-    lasts = banded.select(*book, "stretch", (through - through % width).alias("band"), "place", "money_through")
-    batches = (
-        firsts.join(lasts, [*book, "stretch", "band"])
-        .withColumn("order_count", F.col("place") - F.col("first_place") + 1)
-        .where(F.col("order_count") > 0)
-        .withColumn("line_amount", (through - F.col("money_before")).try_cast(MONEY))
-        .select(*payout, "first_place", "order_count")
+
+    def batch(first_place: str, last_place: str, money_before: str, money_through: str) -> Column:
+        return F.struct(
+            F.col(first_place).alias("first_place"),
+            (F.col(last_place) - F.col(first_place) + 1).alias("order_count"),
+            (F.col(money_through) - F.col(money_before)).try_cast(MONEY).alias("line_amount"),
+        )
+
+    # Each order stands for three candidates: itself, its stretch up to it, and its stretch from it on.
+    candidates = F.array(
+        batch("place", "place", "money_before", "money_through"),
+        batch("start_place", "place", "start_money", "money_through"),
+        batch("place", "end_place", "money_before", "end_money"),
     )
-    fitting = salted_join(batches, bare_lines.select(*payout).distinct(), payout)
+    batches = salted_join(unsettled, stretches, stretch).select(*book, F.inline(F.array_distinct(candidates)))
+    fitting = salted_join(batches.drop("merchant_id"), bare_lines.select(*payout).distinct(), payout)
 
-    # The nth line of a total takes the nth batch of that total.
+    # The nth line of a total takes the nth batch of that total, smallest batches first.
     places = F.sequence("first_place", F.col("first_place") + F.col("order_count") - 1)
     claims = (
         with_running_sums(fitting, payout, ["order_count", "first_place"], turn=F.lit(1))
@@ -347,6 +353,7 @@ def learned_line_matching(spark: SparkSession, data_dir: str, zone: str = BUSINE
     # bounds the number of habits. Lines that meet one prediction rank its orders alike, so its best few are enough.
     orders, lines = mark_unmatched(orders, lines)
     prediction = ["amount", "currency", "line_status", "day"]
+    reported_amount = (F.col("amount") * F.col("rate") + F.col("shift")).try_cast(MONEY)
     predictions = (
         orders.where(F.col("unmatched"))
         .join(F.broadcast(statuses), "status")

@@ -223,16 +223,9 @@ def append_orders(spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE)
     return after.join(before.select("id", F.lit(False).alias("is_new")), "id", "left").fillna({"is_new": True})
 
 
-def merge_staged_orders(spark: SparkSession, staged_path: str, table_path: str, output_dir: str, zone: str) -> None:
-    """Merge a later export into the table: insert new orders and update only the mutable columns of known ones.
-
-    Invalid and conflicting rows go to ``refused`` with the reason. The ids that were inserted or updated are added to
-    the log ``changes``. Only the dates of those orders are rewritten, and a rerun finds nothing left to change.
-    """
-    ensure_checkpoint_dir(spark)
-    finish_interrupted_rewrite(spark, table_path, "business_date")
-    stored = spark.read.schema(STORED_ORDER).parquet(table_path)
-    staged = spark.read.schema(ORDER).parquet(staged_path)
+def judge_staged_versions(staged: DataFrame, stored: DataFrame) -> DataFrame:
+    """Give the staged rows either a ``reason`` to refuse them or a ``merge_action``; outdated versions get neither."""
+    ensure_checkpoint_dir(staged.sparkSession)
     checked = staged.select(*ORDER.names, broken_constraints().alias("reason")).distinct().checkpoint()
     valid = checked.where(F.col("reason") == "").drop("reason")
 
@@ -262,14 +255,25 @@ def merge_staged_orders(spark: SparkSession, staged_path: str, table_path: str,
         .when(~is_new & (F.struct(*IMMUTABLE_COLUMNS) != stored_identity), "IMMUTABLE_CHANGE")
     )
     action = F.when(is_new, "INSERTED").when(F.col("updated_at") > F.col("stored.updated_at"), "UPDATED")
-    judged = (
+    return (
         salted_join(candidates, contested_numbers, ["order_no"], "left")
         .select(*ORDER.names, reason.alias("reason"), F.when(reason.isNull(), action).alias("merge_action"))
-        .checkpoint()
+        .unionByName(checked.where(F.col("reason") != ""), allowMissingColumns=True)
     )
 
-    conflicting = judged.where(F.col("reason").isNotNull()).drop("merge_action")
-    refused = checked.where(F.col("reason") != "").unionByName(conflicting)
+
+def merge_staged_orders(spark: SparkSession, staged_path: str, table_path: str, output_dir: str, zone: str) -> None:
+    """Merge a later export into the table: insert new orders and update only the mutable columns of known ones.
+
+    Invalid and conflicting rows go to ``refused`` with the reason. The ids that were inserted or updated are added to
+    the log ``changes``. Only the dates of those orders are rewritten, and a rerun finds nothing left to change.
+    """
+    finish_interrupted_rewrite(spark, table_path, "business_date")
+    stored = spark.read.schema(STORED_ORDER).parquet(table_path)
+    staged = spark.read.schema(ORDER).parquet(staged_path)
+    judged = judge_staged_versions(staged, stored).checkpoint()
+
+    refused = judged.where(F.col("reason").isNotNull()).drop("merge_action")
     refused.write.mode("overwrite").parquet(f"{output_dir}/refused")
 
     changes = judged.where(F.col("merge_action").isNotNull())

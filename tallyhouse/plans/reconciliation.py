@@ -7,6 +7,7 @@ thus ends up in exactly one item, and no money is lost or multiplied.
 
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -323,7 +324,7 @@ def close_due_days(
     Those ``items`` (view ``CLOSING``) never change again; late lines go into a second set (view ``RESTATED``). The log
     ``closed_days`` is written last, so after a stop the next run takes up exactly the days that are still missing.
     """
-    now = now or datetime.now(UTC)
+    now = now.replace(tzinfo=now.tzinfo or ZoneInfo(zone)) if now else datetime.now(UTC)
     log_path = f"{output_dir}/closed_days"
     spark.createDataFrame([], CLOSED_DAY).write.mode("ignore").parquet(log_path)
     log = spark.read.schema(CLOSED_DAY).parquet(log_path)

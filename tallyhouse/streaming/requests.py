@@ -78,8 +78,7 @@ def stream_orders(
         orders = open_orders(payments.join(stored_before, "request_id", "left_anti"), last_id, zone, secret).persist()
         require_storable(orders, stored)
         (
-            orders.hint("rebalance", "business_date")
-            .sortWithinPartitions("business_date", "id")
+            orders.sortWithinPartitions("business_date", "id")
             .write.mode("append")
             .options(**FRESH_ATTEMPT)
             .partitionBy("business_date")
@@ -226,7 +225,7 @@ def stream_retry_storms(
     finish_interrupted_rewrite(spark, alerts_path, "utc_date")
 
     def revise_alerts(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = batch.distinct().persist()
         (
             batch.withColumn("batch_id", F.lit(batch_id))
             .hint("rebalance", "utc_date")

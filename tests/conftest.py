@@ -6,9 +6,8 @@ import os
 import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
-from tallyhouse.operators import hot_keys
 from tests.awkward_tables import awkward_tables
-from tests.support import write_tables
+from tests.support import treated_as_large, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -23,6 +22,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=400m")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .getOrCreate()
@@ -50,16 +50,9 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make small tables take the paths of large ones: salted keys, shuffled joins and groups cut into slices."""
-    monkeypatch.setattr(hot_keys, "HOT_KEY_ROWS", 4)
-    monkeypatch.setattr(hot_keys, "SAMPLE_FRACTION", 1.0)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+def as_if_large(spark):
+    with treated_as_large(spark):
+        yield
 
 
 @pytest.fixture

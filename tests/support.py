@@ -1,16 +1,19 @@
 """Small tables for tests, and the comparison of a job's result with DuckDB's."""
 
+from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tallyhouse.operators import hot_keys
 from tallyhouse.sources import schemas
 
 TABLES = {
@@ -107,6 +110,18 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+@contextmanager
+def treated_as_large(spark: SparkSession):
+    """Make small tables take the paths of large ones: salted keys, shuffled joins and groups cut into slices."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    with patch.multiple(hot_keys, HOT_KEY_ROWS=4, SAMPLE_FRACTION=1.0):
+        yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a query in DuckDB over the tables of a data folder."""
     with duckdb.connect() as database:

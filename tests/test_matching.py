@@ -41,7 +41,7 @@ def test_a_netted_line_is_explained_by_an_unbroken_batch_of_one_merchant(spark,
     orders += [order(number, "1000", merchant_id="M-3") for number in range(100, 400)]
     lines = [
         line(1, "CH_5", "16"),
-        line(2, None, "6"),
+        line(2, None, "7"),
         line(3, None, "12"),
         line(4, None, "40"),
         line(5, None, "96"),
@@ -52,25 +52,40 @@ def test_a_netted_line_is_explained_by_an_unbroken_batch_of_one_merchant(spark,
 
     # Line 3 would share an order with line 2, line 4 would skip a settled order, line 5 is a single order's, and
     # line 6 is of another day.
-    assert rows_of(sets, "line_id", "order_id") == [(2, 2), (2, 3), *[(7, number) for number in range(100, 400)]]
+    assert rows_of(sets, "line_id", "order_id") == [(2, 1), (2, 2), (2, 3), *[(7, n) for n in range(100, 400)]]
 
 
-def test_batches_netted_at_random_are_all_found_again(spark, tmp_path):
+def test_batches_netted_at_random_are_found_unless_unsettled_orders_enclose_them(spark, tmp_path):
     rng = random.Random(5)
-    orders, lines, netted = [], [], defaultdict(list)
-    for line_id in range(400):
+    orders, lines, books = [], [], defaultdict(list)
+    for line_id in range(600):
         merchant, days = f"M-{rng.randrange(5)}", rng.randrange(3)
         batch = [
             order(number, f"{rng.uniform(1, 5000):.4f}", merchant_id=merchant, created_at=at(number, days))
-            for number in range(len(orders), len(orders) + rng.choice([1, 1, 2, 3, 12]))
+            for number in range(len(orders), len(orders) + rng.choice([1, 1, 1, 1, 2, 3, 12]))
         ]
         orders += batch
-        ref = rng.choice([None, batch[0]["channel_ref"]]) if len(batch) == 1 else None
+        ref = batch[0]["channel_ref"] if len(batch) == 1 and rng.random() < 0.8 else None
         lines.append(line(line_id, ref, sum(row["amount"] for row in batch), days))
-        netted[len(batch) > 1] += [(line_id, row["id"]) for row in batch]
+        books[merchant, days].append((line_id, ref, batch))
+
+    expected = []
+    for book in books.values():
+        refs = ["start of day", *[ref for _, ref, _ in book], "end of day"]
+        for (line_id, _, batch), ref_before, ref_after in zip(book, refs, refs[2:]):
+            if len(batch) > 1 and (ref_before or ref_after):
+                expected += [(line_id, row["id"]) for row in batch]
 
     sets = matching.netted_line_matching(spark, write_tables(tmp_path, payment_order=orders, channel_statement=lines))
-    assert rows_of(sets, "line_id", "order_id") == netted[True]
+    assert rows_of(sets, "line_id", "order_id") == sorted(expected)
+
+
+def test_the_netted_lines_of_the_sample_add_up_and_share_no_order(spark, large_sample_dir):
+    sets = matching.netted_line_matching(spark, large_sample_dir).toPandas()
+    by_line = sets.groupby("line_id")
+
+    assert len(by_line) >= 25 and sets.order_id.is_unique
+    assert by_line.order_amount.sum().equals(by_line.line_amount.first())
 
 
 def test_a_learned_fee_and_delay_outrank_an_equal_amount_on_the_same_day(spark, tmp_path):

@@ -1,5 +1,8 @@
 """Compare every job whose result is exactly defined with the SQL that states it."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from tallyhouse.plans import (
@@ -28,7 +31,7 @@ from tallyhouse.plans import (
     validation,
     validation_sql,
 )
-from tests.support import assert_equals_sql
+from tests.support import assert_equals_sql, treated_as_large
 
 JOBS_WITH_SQL = [
     (validation.ingest_requests, validation_sql.INGEST_REQUESTS_SQL),
@@ -113,16 +116,22 @@ JOBS_WITH_SQL = [
     (service_health.outage_periods, service_health_sql.OUTAGE_PERIODS_SQL),
 ]
 
-pytestmark = pytest.mark.parametrize("job, sql", JOBS_WITH_SQL, ids=[job.__name__ for job, _ in JOBS_WITH_SQL])
 
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def comparisons(request, spark):
+    """The outcome of each job's comparison on one set of tables. Jobs this small mostly wait, so several run at once.
 
-def test_on_the_sample_tables(spark, sample_dir, job, sql):
-    assert_equals_sql(job(spark, sample_dir), sql, sample_dir)
+    The awkward tables are treated as large, which sends their many repeated keys down the salted paths.
+    """
+    data_dir = request.getfixturevalue(request.param)
 
+    def compare(job, sql):
+        assert_equals_sql(job(spark, data_dir), sql, data_dir)
 
-def test_on_awkward_tables_with_hot_keys(spark, awkward_dir, as_if_large, job, sql):
-    assert_equals_sql(job(spark, awkward_dir), sql, awkward_dir)
+    with treated_as_large(spark) if request.param == "awkward_dir" else nullcontext(), ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(compare, job, sql) for job, sql in JOBS_WITH_SQL}
 
 
-def test_on_empty_tables(spark, empty_dir, job, sql):
-    assert_equals_sql(job(spark, empty_dir), sql, empty_dir)
+@pytest.mark.parametrize("job", [job for job, _ in JOBS_WITH_SQL])
+def test_a_job_gives_the_result_of_its_sql(comparisons, job):
+    comparisons[job].result()
