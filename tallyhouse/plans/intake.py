@@ -158,7 +158,7 @@ def take_in_requests(
     checked = check_requests(requests).drop("amount_text").distinct().persist()
 
     rejected = checked.where(~F.col("accepted")).select(*REQUEST.names, "errors")
-    rejected.write.mode("overwrite").parquet(f"{output_dir}/rejected")
+    rejected.hint("rebalance").write.mode("overwrite").parquet(f"{output_dir}/rejected")
 
     orders = store_orders(checked.where(F.col("accepted")), table_path, zone, ledger_path, secret)
 

@@ -125,7 +125,7 @@ def merge_status_events(spark: SparkSession, events_path: str, table_path: str,
     refused, refused_path = refused_events(pending, replayed), f"{output_dir}/refused"
     refused.limit(0).write.mode("ignore").parquet(refused_path)
     newly_refused = refused.join(spark.read.schema(refused.schema).parquet(refused_path), "event_id", "left_anti")
-    newly_refused.write.mode("append").options(**FRESH_ATTEMPT).parquet(refused_path)
+    newly_refused.hint("rebalance").write.mode("append").options(**FRESH_ATTEMPT).parquet(refused_path)
 
     moved = replayed.where(F.col("first_move").isNotNull())
     applied_events = F.when(F.col("second_move").isNull(), 1).otherwise(2)

@@ -29,6 +29,9 @@ from tallyhouse.sources.storage import new_work_dir
 # A call is logged when it ends, so its order may have been written up to this long before.
 LONGEST_CALL_SECONDS = 120
 
+# A point of some other metric that is not cut off. Most lines are such points, and they need no parsing.
+OTHER_POINT = r'\A\{"metric":"(?!http_req_duration")\w+",.*\}\}\}\z'
+
 
 def with_charge_verdict(audit: DataFrame) -> DataFrame:
     """Add ``duplicate_charges`` and ``verdict`` to the ``rows_written`` for what should have been one payment."""
@@ -122,7 +125,7 @@ def load_test_summary(spark: SparkSession, data_dir: str, output_dir: str | None
     )
     is_request = F.col("kind") == "REQUEST"
     lines = (
-        with_json_object(metric_lines, F.col("raw_line"), members)
+        with_json_object(metric_lines.where(~F.col("raw_line").rlike(OTHER_POINT)), F.col("raw_line"), members)
         .withColumn("kind", kind)
         .select(
             "sample_id",
@@ -136,7 +139,7 @@ def load_test_summary(spark: SparkSession, data_dir: str, output_dir: str | None
         .persist()
     )
     set_aside = lines.where(~is_request).select(*METRIC_LINE.names, F.col("kind").alias("problem"))
-    set_aside.write.mode("overwrite").parquet(f"{output_dir}/set_aside")
+    set_aside.hint("rebalance").write.mode("overwrite").parquet(f"{output_dir}/set_aside")
 
     http_status = F.col("http_status")
     counters = {outcome.lower(): http_status == code for outcome, code in OUTCOME_STATUSES.items()}

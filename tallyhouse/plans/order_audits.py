@@ -1,6 +1,6 @@
 """Audits and control totals over the order table: what was charged, when, and what looks wrong.
 
-Sums are exact decimals, and different currencies are never added together.
+Sums are exact decimals, and are kept apart by currency.
 """
 
 from collections.abc import Sequence
@@ -14,9 +14,19 @@ from tallyhouse.operators.ordered import with_previous_row, with_running_sums
 from tallyhouse.sources.schemas import MONEY_TOTAL, ORDER
 
 
-def charge_audit(spark: SparkSession, data_dir: str, by: Sequence[str] = ("merchant_id", "currency")) -> DataFrame:
-    """Audit what reached the order table: rows, distinct orders, money charged, and the first and last insert."""
+def charge_audit(
+    spark: SparkSession,
+    data_dir: str,
+    by: Sequence[str] = ("merchant_id", "currency"),
+    merchants: Sequence[str] | None = None,
+) -> DataFrame:
+    """Audit what reached the order table: rows, distinct orders, money charged, and the first and last insert.
+
+    For the herd's merchant alone and with an empty ``by``, this is the one-row audit of a load test.
+    """
     orders = spark.read.schema(ORDER).parquet(f"{data_dir}/payment_order.parquet")
+    if merchants is not None:
+        orders = orders.where(F.col("merchant_id").isin(list(merchants)))
     return orders.groupBy(*by).agg(
         F.count("*").alias("rows_written"),
         F.count_distinct("order_no").alias("distinct_orders"),

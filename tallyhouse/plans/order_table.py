@@ -195,7 +195,8 @@ def append_staged_orders(spark: SparkSession, staged_path: str, table_path: str,
         rows = rows.withColumn("reason", F.coalesce("reason", "clash")).drop("clash")
     rows = rows.select(*ORDER.names, "reason").persist()
 
-    rows.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{output_dir}/refused")
+    refused = rows.where(F.col("reason").isNotNull())
+    refused.hint("rebalance").write.mode("overwrite").parquet(f"{output_dir}/refused")
     (
         rows.where(F.col("reason").isNull())
         .drop("reason")
@@ -274,7 +275,7 @@ def merge_staged_orders(spark: SparkSession, staged_path: str, table_path: str,
     judged = judge_staged_versions(staged, stored).checkpoint()
 
     refused = judged.where(F.col("reason").isNotNull()).drop("merge_action")
-    refused.write.mode("overwrite").parquet(f"{output_dir}/refused")
+    refused.hint("rebalance").write.mode("overwrite").parquet(f"{output_dir}/refused")
 
     changes = judged.where(F.col("merge_action").isNotNull())
     changes = changes.withColumn("business_date", business_date("created_at", zone))

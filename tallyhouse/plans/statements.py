@@ -84,7 +84,7 @@ def load_statement_feed(spark: SparkSession, feed_path: str, output_dir: str) ->
     parsed = parse_statement_lines(feed).persist()
 
     bad_lines = parsed.where(F.col("problem").isNotNull()).select(*FEED_LINE.names, "problem")
-    bad_lines.write.mode("overwrite").parquet(f"{output_dir}/bad_lines")
+    bad_lines.hint("rebalance").write.mode("overwrite").parquet(f"{output_dir}/bad_lines")
     (
         parsed.where(F.col("problem").isNull())
         .select("feed_id", *STATEMENT_LINE.names)
@@ -133,7 +133,7 @@ def merge_statement_feed(spark: SparkSession, feed_path: str, statement_path: st
     parsed = parse_statement_lines(feed).persist()
 
     bad_lines = parsed.where(F.col("problem").isNotNull()).select(*FEED_LINE.names, "problem")
-    bad_lines.write.mode("overwrite").parquet(f"{output_dir}/bad_lines")
+    bad_lines.hint("rebalance").write.mode("overwrite").parquet(f"{output_dir}/bad_lines")
 
     is_new = F.col("old").isNull()
     changes = (

@@ -132,7 +132,7 @@ def split_requests(spark: SparkSession, requests_path: str, output_dir: str) ->
     accepted.write.mode("overwrite").parquet(f"{output_dir}/accepted")
 
     rejected = checked.where(~F.col("accepted")).select(*REQUEST.names, "errors")
-    rejected.write.mode("overwrite").parquet(f"{output_dir}/rejected")
+    rejected.hint("rebalance").write.mode("overwrite").parquet(f"{output_dir}/rejected")
     checked.unpersist()
 
 

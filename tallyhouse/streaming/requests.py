@@ -58,7 +58,7 @@ def stream_orders(
         nonlocal last_id
         checked = batch.distinct().persist()
         rejected = checked.where(~F.col("accepted")).select(*REQUEST.names, "errors")
-        rejected.write.mode("overwrite").parquet(f"{output_dir}/rejected/batch_id={batch_id}")
+        rejected.hint("rebalance").write.mode("overwrite").parquet(f"{output_dir}/rejected/batch_id={batch_id}")
 
         accepted = checked.where(F.col("accepted"))
         if ledger_path:

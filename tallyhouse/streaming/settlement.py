@@ -45,7 +45,7 @@ def stream_order_status(
         arrivals = salted_join(batch.distinct(), orders.drop("created_at"), ["order_no"], "left", sample_from=batch)
         arrivals = arrivals.persist()
         unknown = arrivals.where(F.col("business_date").isNull()).select(*STATUS_EVENT.names)
-        unknown.write.mode("overwrite").parquet(f"{output_dir}/unknown_orders/batch_id={batch_id}")
+        unknown.hint("rebalance").write.mode("overwrite").parquet(f"{output_dir}/unknown_orders/batch_id={batch_id}")
         (
             arrivals.where(F.col("business_date").isNotNull())
             .withColumn("batch_id", F.lit(batch_id))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.plans import order_table
-from tallyhouse.plans.order_audits import business_day_totals, with_business_date
+from tallyhouse.plans.order_audits import business_day_totals, charge_audit, total_charged, with_business_date
 from tallyhouse.sources.schemas import ORDER, STORED_ORDER
 from tallyhouse.sources.storage import SchemaDriftError, staged_rewrite
 from tests.support import ZONE, at, day, order, rows_of, write_rows, write_tables
@@ -83,6 +83,14 @@ def test_business_days_follow_daylight_saving(spark, tmp_path):
     assert [(end - start).total_seconds() / 3600 for start, end in days] == [24, 23, 24, 25]
 
 
+def test_the_audit_of_one_merchant_has_a_row_even_without_orders(spark, tmp_path):
+    data_dir = write_tables(tmp_path, payment_order=ORDERS)
+
+    assert rows_of(charge_audit(spark, data_dir, by=[], merchants=["M-2"])) == [(2, 2, 20, at(), at(days=1))]
+    assert rows_of(charge_audit(spark, data_dir, by=[], merchants=["M-3"])) == [(0, 0, None, None, None)]
+    assert ("M-3", None, 0) in rows_of(total_charged(spark, data_dir, expected=["M-3"]))
+
+
 def test_loading_a_day_leaves_the_other_days_unread(spark, table, tmp_path):
     # The damage is made up for the test: reading this file would fail.
     next(table.glob(f"business_date={day(1)}/*.parquet")).write_text("not Parquet")
