@@ -5,6 +5,7 @@ Every function of a job module that takes a session first is a command, and its
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Sequence
 from datetime import date, datetime
@@ -122,6 +123,9 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def main() -> None:
     options = build_parser().parse_args()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
+
     settings = SparkConf().setAppName(f"tallyhouse {options.job.__name__}")
     for name, value in DEFAULT_SETTINGS.items():
         settings.setIfMissing(name, value)

@@ -32,6 +32,8 @@ def number_by_arrival(requests: DataFrame, last_id: int) -> DataFrame:
         .withColumns({"partition": F.spark_partition_id(), "serial": F.monotonically_increasing_id()})
         .checkpoint()
     )
+
+    # The window and the broadcast see one row per partition.
     shifts = (
         arrivals.groupBy("partition")
         .agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
@@ -72,18 +74,19 @@ def require_storable(orders: DataFrame, stored: DataFrame) -> None:
 
     Ids need no such test: they count upward from the highest stored one.
     """
-    new_numbers = orders.select("order_no", broken_constraints().alias("problem"))
-    invalid = new_numbers.where(F.col("problem") != "")
-    repeated = orders.groupBy("order_no").count().where(F.col("count") > 1)
-    taken = stored.join(orders, "order_no", "left_semi")
-    offender = (
-        invalid.unionByName(repeated.select("order_no", F.lit("order_no:REPEATED").alias("problem")))
-        .unionByName(taken.select("order_no", F.lit("order_no:ALREADY_STORED").alias("problem")))
-        .orderBy("order_no")
+    invalid = (
+        orders.groupBy("order_no", broken_constraints().alias("problem"))
+        .count()
+        .where((F.col("problem") != "") | (F.col("count") > 1))
         .first()
     )
-    if offender:
-        raise ConstraintError(f"no order was stored, because {offender.order_no} breaks {offender.problem}")
+    if invalid:
+        problem = invalid.problem or "order_no:REPEATED"
+        raise ConstraintError(f"no order was stored, because {invalid.order_no} breaks {problem}")
+
+    taken = stored.join(orders, "order_no", "left_semi").agg(F.min("order_no")).first()[0]
+    if taken:
+        raise ConstraintError(f"no order was stored, because {taken} breaks order_no:ALREADY_STORED")
 
 
 def store_orders(

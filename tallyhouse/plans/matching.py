@@ -396,21 +396,28 @@ def linked_payment_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     links = orders.select("order_no", "channel_ref").unionByName(events.select("order_no", "channel_ref"))
     links = links.dropna().distinct().checkpoint()
 
-    # Each ref is replaced by its smallest order number. That leaves only the tangled orders in the graph.
-    refs = links.groupBy("channel_ref").agg(F.min("order_no").alias("low"), F.count("*").alias("holders"))
+    # The smallest order number of a ref is its anchor, and a tangled order belongs with the lowest of its anchors.
+    refs = links.groupBy("channel_ref").agg(F.min("order_no").alias("anchor"), F.count("*").alias("holders"))
+    tangled = salted_join(links, refs.where(F.col("holders") > 1), ["channel_ref"]).checkpoint()
+    homes = tangled.groupBy("order_no").agg(F.min("anchor").alias("home"))
+
+    # Only anchors enter the graph, so the many orders of a placeholder ref are a single node.
     edges = (
-        salted_join(links, refs.where(F.col("holders") > 1), ["channel_ref"])
-        .select(F.col("order_no").alias("high"), "low")
-        .where(F.col("high") != F.col("low"))
+        salted_join(tangled, homes, ["order_no"])
+        .where(F.col("anchor") != F.col("home"))
+        .select(F.col("anchor").alias("high"), F.col("home").alias("low"))
         .distinct()
     )
-
     edges = _untangle_locally(edges).checkpoint()
     while not _is_forest_of_stars(edges):
         edges = _untangle_locally(_small_star(_large_star(edges).checkpoint())).checkpoint()
 
-    members = edges.union(edges.select("low", "low").distinct()).toDF("order_no", "case_id")
-    own_refs = refs.groupBy(F.col("low").alias("order_no")).agg(F.count("*").alias("refs"))
+    roots = edges.withColumnsRenamed({"high": "home", "low": "root"})
+    members = salted_join(homes, roots, ["home"], "left")
+    members = members.select("order_no", F.coalesce("root", "home").alias("case_id")).checkpoint()
+
+    # A ref is counted once, at its anchor.
+    own_refs = refs.groupBy(F.col("anchor").alias("order_no")).agg(F.count("*").alias("refs"))
     cases = (
         members.join(own_refs, "order_no", "left")
         .groupBy("case_id")

@@ -3,7 +3,7 @@
 A bad body never fails a job: it is flagged and set aside. Nothing is trimmed, case-folded or rounded, because the
 payer must be charged exactly what was asked for or not at all.
 
-The capture repeats some rows. Jobs drop those copies after parsing, so that large bodies are never shuffled.
+The capture repeats some rows. Jobs drop those copies after parsing, so that valid bodies are never shuffled.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,6 +17,10 @@ from tallyhouse.sources.storage import new_work_dir
 # How an amount may be written: any decimal numeral in a string, but no exponent in a bare JSON number.
 QUOTED_AMOUNT = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 UNQUOTED_AMOUNT = r"\A-?[0-9.]++\z"
+TRAILING_ZEROS = r"(\.[0-9]*[1-9])0+\z|\.0+\z"
+
+# The variant types of a JSON string and of JSON null.
+TEXT_OR_NULL = ["STRING", "VOID"]
 
 # Text is blank unless it has a character above the space.
 NOT_BLANK = r"[^\x00-\x20]"
@@ -28,49 +32,43 @@ PLAIN_BODY = (
 
 
 def parse_bodies(requests: DataFrame) -> DataFrame:
-    """Add ``merchant_id``, ``amount_text``, ``currency``, ``malformed`` and ``plain``.
+    """Add ``merchant_id``, ``amount_text``, ``currency``, ``malformed`` and whether the body is a ``plain`` one.
 
-    A malformed body supplies no values.
+    A malformed body supplies no values. A member that is absent or null is a matter for validation, not malformed.
     """
     plain = F.col("plain")
-    parsed = with_json_object(
-        requests.withColumn("plain", F.col("body").rlike(PLAIN_BODY)),
-        F.when(~plain, F.col("body")),
-        "merchantId variant, amount variant, currency variant",
-    )
+    bodies = requests.withColumn("plain", F.col("body").rlike(PLAIN_BODY))
+    bodies = bodies.withColumn("between_quotes", F.when(plain, F.split("body", '"')))
+    plain_values = F.array(F.get("between_quotes", 3), F.get("between_quotes", 7), F.get("between_quotes", 11))
 
-    # These tests are null for an absent member, which is a matter for validation and not malformed.
-    is_not_text = {
-        member: ~F.schema_of_variant(f"json.{member}").isin("STRING", "VOID")
-        for member in ("merchantId", "amount", "currency")
-    }
-    unquoted, written = F.col("unquoted"), F.col("written")
-    bad_amount = F.when(unquoted, ~written.rlike(UNQUOTED_AMOUNT)).otherwise(~written.rlike(QUOTED_AMOUNT))
-    malformed = F.col("json").isNull() | is_not_text["merchantId"] | is_not_text["currency"] | bad_amount
+    members = "merchantId variant, amount variant, currency variant"
+    bodies = with_json_object(bodies, F.when(~plain, F.col("body")), members)
+    merchant, amount, currency = F.col("json.merchantId"), F.col("json.amount"), F.col("json.currency")
 
     # A parsed number has lost its spelling and perhaps digits, so an unquoted amount is read again as text.
+    unquoted, written = F.col("unquoted"), F.col("written")
     number_as_written = F.get_json_object(quote_numbers("body"), "$.amount")
-    without_trailing_zeros = F.regexp_replace(written, r"(\.[0-9]*[1-9])0+\z|\.0+\z", "$1")
-    parsed_values = F.array(
-        F.col("json.merchantId").cast("string"),
-        F.when(unquoted, without_trailing_zeros).otherwise(written),
-        F.col("json.currency").cast("string"),
+    bodies = bodies.withColumn("unquoted", ~F.schema_of_variant(amount).isin(TEXT_OR_NULL))
+    bodies = bodies.withColumn("written", F.when(unquoted, number_as_written).otherwise(amount.cast("string")))
+    amount_text = F.when(unquoted, F.regexp_replace(written, TRAILING_ZEROS, "$1")).otherwise(written)
+    parsed_values = F.array(merchant.cast("string"), amount_text, currency.cast("string"))
+
+    malformed = (
+        F.col("json").isNull()
+        | ~F.schema_of_variant(merchant).isin(TEXT_OR_NULL)
+        | ~F.schema_of_variant(currency).isin(TEXT_OR_NULL)
+        | ~F.when(unquoted, written.rlike(UNQUOTED_AMOUNT)).otherwise(written.rlike(QUOTED_AMOUNT))
     )
-    plain_values = F.array(*[F.get("between_quotes", index) for index in (3, 7, 11)])
     values = F.when(plain, plain_values).when(malformed, None).otherwise(parsed_values)
-    return (
-        parsed.withColumns({"between_quotes": F.when(plain, F.split("body", '"')), "unquoted": is_not_text["amount"]})
-        .withColumn("written", F.when(unquoted, number_as_written).otherwise(F.col("json.amount").cast("string")))
-        # The optimizer would copy the whole parse into every later filter on the values. A generator stops that.
-        .withColumn("values", F.explode(F.array(values)))
-        .select(
-            *requests.columns,
-            F.get("values", 0).alias("merchant_id"),
-            F.get("values", 1).alias("amount_text"),
-            F.get("values", 2).alias("currency"),
-            F.isnull("values").alias("malformed"),
-            "plain",
-        )
+
+    # The optimizer would copy the whole parse into every later filter on the values. A one-row generator stops that.
+    return bodies.withColumn("values", F.explode(F.array(values))).select(
+        *requests.columns,
+        F.get("values", 0).alias("merchant_id"),
+        F.get("values", 1).alias("amount_text"),
+        F.get("values", 2).alias("currency"),
+        F.isnull("values").alias("malformed"),
+        "plain",
     )
 
 

@@ -3,6 +3,7 @@
 Every table takes one writer at a time, on a file system that renames folders atomically.
 """
 
+import logging
 import secrets
 import tempfile
 import uuid
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
+log = logging.getLogger(__name__)
+
 # Writer options for appends. A killed job leaves its finished tasks in _temporary/<attempt id>, and the next append
 # with the same id, by default always 0, would commit them along with its own.
 FRESH_ATTEMPT = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
@@ -122,9 +125,11 @@ def staged_rewrite(
     yield copy
 
     clear_dates(copy, table_path, date_column, emptied)
-    # The marker goes first, so that a half-removed copy can never be taken for a whole one.
+
+    # Only the staging folder made above is removed. Its marker goes first, so that half a copy is never published.
     files.delete(staging.suffix("/ready"), False)
     files.delete(staging, True)
+    log.info("rewrote %d dates of %s", len(dates), table_path)
 
 
 def finish_interrupted_rewrite(spark: SparkSession, table_path: str, date_column: str) -> None:
@@ -134,6 +139,7 @@ def finish_interrupted_rewrite(spark: SparkSession, table_path: str, date_column
         staging = marker.getPath().getParent()
         if files.exists(staging.suffix("/finished")):
             continue
+        log.warning("completing the interrupted rewrite %s", staging)
         copy = spark.read.parquet(f"{staging}/rows")
         (
             copy.hint("rebalance", date_column)
