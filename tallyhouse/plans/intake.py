@@ -13,7 +13,13 @@ from tallyhouse.plans.idempotency import ATTEMPT_COLUMNS, collapse_retries
 from tallyhouse.plans.order_table import broken_constraints, create_order_table
 from tallyhouse.plans.validation import check_requests
 from tallyhouse.sources.schemas import LEDGER_RECORD, ORDER, REQUEST, STORED_ORDER
-from tallyhouse.sources.storage import FRESH_ATTEMPT, ensure_checkpoint_dir, finish_interrupted_rewrite, new_work_dir
+from tallyhouse.sources.storage import (
+    FRESH_ATTEMPT,
+    check_schema,
+    ensure_checkpoint_dir,
+    finish_interrupted_rewrite,
+    new_work_dir,
+)
 
 
 class ConstraintError(ValueError):
@@ -101,6 +107,7 @@ def store_orders(
     spark = accepted.sparkSession
     spark.createDataFrame([], STORED_ORDER).write.mode("ignore").partitionBy("business_date").parquet(table_path)
     finish_interrupted_rewrite(spark, table_path, "business_date")
+    check_schema(spark, table_path, STORED_ORDER)
     stored = spark.read.schema(STORED_ORDER).parquet(table_path)
 
     if ledger_path:

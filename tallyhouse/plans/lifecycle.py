@@ -18,6 +18,7 @@ from tallyhouse.plans.order_table import create_order_table
 from tallyhouse.sources.schemas import MONEY_TOTAL, ORDER, ORDER_LOOKUP, STATEMENT_LINE, STATUS_EVENT, STORED_ORDER
 from tallyhouse.sources.storage import (
     FRESH_ATTEMPT,
+    check_schema,
     ensure_checkpoint_dir,
     finish_interrupted_rewrite,
     new_work_dir,
@@ -107,6 +108,7 @@ def merge_status_events(spark: SparkSession, events_path: str, table_path: str,
     """
     ensure_checkpoint_dir(spark)
     finish_interrupted_rewrite(spark, table_path, "business_date")
+    check_schema(spark, table_path, STORED_ORDER)
     stored = spark.read.schema(STORED_ORDER).parquet(table_path)
     events = spark.read.schema(STATUS_EVENT).parquet(events_path)
 

@@ -333,6 +333,7 @@ def learn_channel_habits(orders: DataFrame, lines: DataFrame) -> tuple[DataFrame
         .agg(F.count("*").alias("reported"))
         .join(orders.groupBy("status").count(), "status")
         .select("status", "line_status", (F.col("reported") / F.col("count")).alias("status_share"))
+        .where(F.col("status_share") >= MIN_HABIT_SHARE)
     )
     return delays, conversions, statuses
 

@@ -54,25 +54,21 @@ def scan_orders(spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE) -
     return spark.read.schema(STORED_ORDER).parquet(table_path).select(*ORDER.names, "business_date")
 
 
-def orders_for_day(
-    spark: SparkSession,
-    data_dir: str,
-    day: date = date(2024, 3, 10),
-    zone: str = BUSINESS_ZONE,
-    table_path: str | None = None,
-) -> DataFrame:
-    """Load one business day from the stored table, or else from a working copy that is set up from the export.
-
-    The filter names the partition column, so the files of other days are never opened.
-    """
-    if table_path is None:
-        table_path = f"{new_work_dir(spark)}/orders"
-        create_order_table(spark, f"{data_dir}/payment_order.parquet", table_path, zone)
-
+def load_business_day(spark: SparkSession, table_path: str, day: date) -> DataFrame:
+    """Load one business day. The filter names the partition column, so the files of other days are never opened."""
     orders = spark.read.schema(STORED_ORDER).parquet(table_path)
     return orders.where(F.col("business_date") == day).select(*ORDER.names, "business_date")
 
 
+def orders_for_day(
+    spark: SparkSession, data_dir: str, day: date = date(2024, 3, 10), zone: str = BUSINESS_ZONE
+) -> DataFrame:
+    """Set up a working copy of the order table and load one business day from it."""
+    table_path = f"{new_work_dir(spark)}/orders"
+    create_order_table(spark, f"{data_dir}/payment_order.parquet", table_path, zone)
+    return load_business_day(spark, table_path, day)
+
+
 def merchant_orders(spark: SparkSession, data_dir: str, merchants: Sequence[str] = TEST_MERCHANTS) -> DataFrame:
     """Extract all orders of the given merchants. Case, white space and Unicode form all matter."""
     orders = spark.read.schema(ORDER).parquet(f"{data_dir}/payment_order.parquet")
@@ -176,6 +172,7 @@ def append_staged_orders(spark: SparkSession, staged_path: str, table_path: str,
     """
     ensure_checkpoint_dir(spark)
     finish_interrupted_rewrite(spark, table_path, "business_date")
+    check_schema(spark, table_path, STORED_ORDER)
     stored = spark.read.schema(STORED_ORDER).parquet(table_path)
     staged = spark.read.schema(ORDER).parquet(staged_path)
 
@@ -270,6 +267,7 @@ def merge_staged_orders(spark: SparkSession, staged_path: str, table_path: str,
     the log ``changes``. Only the dates of those orders are rewritten, and a rerun finds nothing left to change.
     """
     finish_interrupted_rewrite(spark, table_path, "business_date")
+    check_schema(spark, table_path, STORED_ORDER)
     stored = spark.read.schema(STORED_ORDER).parquet(table_path)
     staged = spark.read.schema(ORDER).parquet(staged_path)
     judged = judge_staged_versions(staged, stored).checkpoint()
@@ -319,6 +317,7 @@ def upsert_orders(spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE)
 def delete_merchant_orders(spark: SparkSession, table_path: str, merchants: Sequence[str]) -> None:
     """Remove every order of the given merchants, rewriting only the dates on which they have any."""
     finish_interrupted_rewrite(spark, table_path, "business_date")
+    check_schema(spark, table_path, STORED_ORDER)
     stored = spark.read.schema(STORED_ORDER).parquet(table_path)
     is_deleted = F.col("merchant_id").isin(list(merchants))
 
@@ -353,6 +352,7 @@ def compact_orders(spark: SparkSession, table_path: str, file_megabytes: int = 2
     """
     ensure_checkpoint_dir(spark)
     finish_interrupted_rewrite(spark, table_path, "business_date")
+    check_schema(spark, table_path, STORED_ORDER)
     stored = spark.read.schema(STORED_ORDER).parquet(table_path)
 
     layout = (

@@ -52,7 +52,8 @@ def new_work_dir(spark: SparkSession) -> str:
 def check_schema(spark: SparkSession, path: str, declared: StructType) -> None:
     """Fail, naming the column, if a declared column is missing from a table, is out of order or has another type.
 
-    A reader that is handed the schema would fill a renamed column with nulls without a word. An empty table passes.
+    A reader that is handed the schema would fill a renamed column with nulls without a word, and a rewrite would then
+    store those nulls. The table is judged by one file's footer, and an empty table passes.
     """
     try:
         found = spark.read.parquet(path).schema

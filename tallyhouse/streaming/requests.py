@@ -16,7 +16,7 @@ from tallyhouse.plans.idempotency import ATTEMPT_COLUMNS, collapse_retries, labe
 from tallyhouse.plans.intake import open_orders, require_storable
 from tallyhouse.plans.validation import check_requests
 from tallyhouse.sources.schemas import LEDGER_RECORD, REQUEST, STORED_ORDER
-from tallyhouse.sources.storage import FRESH_ATTEMPT, finish_interrupted_rewrite, staged_rewrite
+from tallyhouse.sources.storage import FRESH_ATTEMPT, check_schema, finish_interrupted_rewrite, staged_rewrite
 
 OUTCOME = """request_id bigint, idempotency_key string, received_at timestamp, completed_at timestamp,
     request_hash string, outcome string, http_status int, winner_request_id bigint, utc_date date, batch_id bigint"""
@@ -46,12 +46,14 @@ def stream_orders(
 
     Invalid requests go to ``rejected``. A request whose order is already stored adds nothing, which makes repeated
     rows and repeated batches harmless. An order holds its ledger record in its own row. The record is copied to the
-    ledger before the batch counts as done, so every later batch finds the key there.
+    ledger before the batch counts as done, so every later batch finds the key there. Unlike batch intake, this job
+    therefore never has to look at other dates of the order table than those of its requests.
     """
     spark.createDataFrame([], STORED_ORDER).write.mode("ignore").partitionBy("business_date").parquet(table_path)
     if ledger_path:
         spark.createDataFrame([], LEDGER_RECORD).write.mode("ignore").parquet(ledger_path)
     finish_interrupted_rewrite(spark, table_path, "business_date")
+    check_schema(spark, table_path, STORED_ORDER)
     last_id = spark.read.schema(STORED_ORDER).parquet(table_path).agg(F.max("id")).first()[0] or 0
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:

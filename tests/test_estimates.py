@@ -2,14 +2,14 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.plans import predictions, sketches
-from tests.support import at, order, rows_of, run_sql, write_tables
+from tests.support import assert_equals_sql, at, order, rows_of, run_sql, write_tables
 
 KEYED_REQUESTS = """SELECT idempotency_key, request_id, (received_at AT TIME ZONE 'America/Toronto')::DATE AS day
     FROM payment_request WHERE idempotency_key IS NOT NULL"""
@@ -90,6 +90,22 @@ def test_a_risk_model_ranks_later_orders_and_reports_its_quality(spark, large_sa
     assert (quality.orders, quality.area_under_roc) == (len(known), pytest.approx(area, abs=0.001))
 
 
+def test_the_models_score_exactly_the_later_orders_and_label_them_rightly(spark, awkward_dir, as_if_large):
+    cutoff = date(2024, 3, 10)
+    later = """FROM payment_order o
+        WHERE created_at >= '2024-03-10 05:00:00+00' AND merchant_id NOT IN ('M-LOADTEST', 'M-WARMUP')"""
+
+    failures = predictions.payment_failure_model(spark, awkward_dir, cutoff=cutoff)
+    failed = f"SELECT id, CASE status WHEN 'FAILED' THEN true WHEN 'SUCCESS' THEN false END AS failed {later}"
+    assert_equals_sql(failures.dropna(subset="failure_probability").select("id", "failed"), failed, awkward_dir)
+
+    risks = predictions.discrepancy_risk_model(spark, awkward_dir, cutoff=cutoff)
+    unconfirmed = f"""SELECT id, NOT EXISTS (FROM channel_statement l WHERE l.status = 'SUCCESS'
+        AND l.channel_ref = o.channel_ref AND l.amount = o.amount AND l.currency = o.currency) AS unconfirmed
+        {later} AND status = 'SUCCESS' AND channel_ref IS NOT NULL"""
+    assert_equals_sql(risks.dropna(subset="risk").select("id", "unconfirmed"), unconfirmed, awkward_dir)
+
+
 def test_later_outcomes_have_no_effect_on_the_risks(spark, sample_dir, tmp_path):
     cutoff = datetime(2024, 3, 22, 4, tzinfo=UTC)
     orders = pq.read_table(f"{sample_dir}/payment_order.parquet").to_pylist()

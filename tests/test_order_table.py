@@ -67,6 +67,13 @@ def test_schema_drift_fails_and_names_the_column(spark, tmp_path, drift, message
         order_table.scan_orders(spark, str(tmp_path))
 
 
+def test_a_drifted_table_is_not_rewritten(spark, table, tmp_path):
+    drifted = spark.read.parquet(str(table)).withColumnRenamed("channel_ref", "ref")
+    drifted.write.partitionBy("business_date").parquet(f"{tmp_path}/drifted")
+    with pytest.raises(SchemaDriftError, match="channel_ref is missing"):
+        order_table.delete_merchant_orders(spark, f"{tmp_path}/drifted", ["M-2"])
+
+
 def test_business_days_follow_daylight_saving(spark, tmp_path):
     dates = {
         "2024-03-10T04:59:59.999999Z": date(2024, 3, 9),
@@ -91,11 +98,10 @@ def test_the_audit_of_one_merchant_has_a_row_even_without_orders(spark, tmp_path
     assert ("M-3", None, 0) in rows_of(total_charged(spark, data_dir, expected=["M-3"]))
 
 
-def test_loading_a_day_leaves_the_other_days_unread(spark, table, tmp_path):
+def test_loading_a_day_leaves_the_other_days_unread(spark, table):
     # The damage is made up for the test: reading this file would fail.
     next(table.glob(f"business_date={day(1)}/*.parquet")).write_text("not Parquet")
-    orders = order_table.orders_for_day(spark, str(tmp_path), day(), table_path=str(table))
-    assert rows_of(orders, "id") == [(1,), (2,)]
+    assert rows_of(order_table.load_business_day(spark, str(table), day()), "id") == [(1,), (2,)]
 
 
 def test_append_refuses_with_reasons_and_a_rerun_adds_nothing(spark, table, tmp_path):

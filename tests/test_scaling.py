@@ -4,14 +4,14 @@ import re
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.hot_keys import find_hot_keys, salted_join
 from tallyhouse.operators.ordered import exact_percentile, with_previous_row, with_running_sums
-from tallyhouse.plans import idempotency, order_audits, order_table, reconciliation
+from tallyhouse.plans import idempotency, intake, intake_sql, order_audits, order_table, reconciliation
 from tallyhouse.sources.storage import ensure_checkpoint_dir
-from tests.support import line, order, rows_of, write_tables
+from tests.support import assert_equals_sql, line, order, rows_of, write_tables
 
 
 def largest_task_share(rows):
@@ -71,6 +71,21 @@ def test_a_placeholder_ref_on_most_orders_is_reconciled_by_many_tasks(spark, tmp
     assert largest_task_share(items) < 0.2
 
 
+def test_intake_survives_the_loss_of_everything_that_executors_hold(spark, awkward_dir, as_if_large, monkeypatch):
+    write = DataFrameWriter.parquet
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def lose_executor_and_write(writer, path):
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for rdd_id in spark._jsc.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(rdd_id, True)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", lose_executor_and_write)
+    orders = intake.idempotent_order_intake(spark, awkward_dir)
+    assert_equals_sql(orders, intake_sql.IDEMPOTENT_ORDER_INTAKE_SQL, awkward_dir)
+
+
 def plan_of(result, capsys):
     result.explain("formatted")
     return capsys.readouterr().out
