@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.domain import BUSINESS_ZONE, FINAL_STATUSES, TEST_MERCHANTS
 from tallyhouse.functions.payments import business_date
+from tallyhouse.operators.hot_keys import salted_join
 from tallyhouse.operators.ordered import with_previous_row, with_running_sums
-from tallyhouse.sources.schemas import MONEY_TOTAL, ORDER
+from tallyhouse.sources.schemas import MONEY_TOTAL, ORDER, STATEMENT_LINE
 
 
 def charge_audit(
@@ -180,6 +181,42 @@ def suspected_duplicate_orders(spark: SparkSession, data_dir: str, pause_seconds
     )
 
 
+def duplicate_charge_refunds(spark: SparkSession, data_dir: str, pause_seconds: int = 60) -> DataFrame:
+    """Turn the suspected duplicates into a work list: every order of a burst but its first, with what to do about it.
+
+    What counts is the money that the channel settled under the order's ref, net of reversals. Money that is still
+    held calls for a refund, unless other orders share the ref and nobody can tell whose it is.
+    """
+    orders = spark.read.schema(ORDER).parquet(f"{data_dir}/payment_order.parquet")
+    lines = spark.read.schema(STATEMENT_LINE).parquet(f"{data_dir}/channel_statement.parquet")
+
+    payment, settlement = ["merchant_id", "amount", "currency"], ["channel_ref", "currency"]
+    charges = orders.where(F.col("status") != "FAILED").select("id", "order_no", *payment, "channel_ref", "created_at")
+    pause_us = F.unix_micros("created_at") - F.unix_micros("previous.created_at")
+    repeats = with_previous_row(charges, payment, ["created_at", "id"]).where(pause_us <= pause_seconds * 1_000_000)
+
+    settled = (
+        lines.where(F.col("status") == "SUCCESS")
+        .groupBy(*settlement)
+        .agg(F.sum(F.col("amount").cast(MONEY_TOTAL)).alias("settled_amount"))
+        .join(orders.groupBy(*settlement).agg(F.count("*").alias("holders")), settlement)
+    )
+    action = (
+        F.when(F.col("settled_amount").isNull(), "NOT_SETTLED")
+        .when(F.col("holders") > 1, "INVESTIGATE")
+        .when(F.col("settled_amount") > 0, "REFUND")
+        .otherwise("ALREADY_REVERSED")
+    )
+    return salted_join(repeats, settled, settlement, "left", sample_from=orders).select(
+        "id",
+        "order_no",
+        *payment,
+        F.col("previous.id").alias("repeats_id"),
+        F.zeroifnull("settled_amount").alias("settled_amount"),
+        action.alias("action"),
+    )
+
+
 def id_sequence_audit(
     spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE, tolerated_us: int = 1_000_000
 ) -> DataFrame:

@@ -76,6 +76,27 @@ GROUP BY merchant_id, amount, currency, burst
 HAVING count(*) > 1
 """
 
+DUPLICATE_CHARGE_REFUNDS_SQL = """
+WITH repeats AS (
+    SELECT *, lag(id) OVER payment AS repeats_id
+    FROM payment_order
+    WHERE status <> 'FAILED'
+    WINDOW payment AS (PARTITION BY merchant_id, amount, currency ORDER BY created_at, id)
+    QUALIFY epoch_us(created_at) - lag(epoch_us(created_at)) OVER payment <= 60000000
+), traced AS (
+    SELECT *,
+        (SELECT sum(l.amount) FROM channel_statement l
+            WHERE l.status = 'SUCCESS' AND l.channel_ref = r.channel_ref AND l.currency = r.currency) AS settled,
+        (SELECT count(*) FROM payment_order o
+            WHERE o.channel_ref = r.channel_ref AND o.currency = r.currency) AS holders
+    FROM repeats r
+)
+SELECT id, order_no, merchant_id, amount, currency, repeats_id, coalesce(settled, 0) AS settled_amount,
+    CASE WHEN settled IS NULL THEN 'NOT_SETTLED' WHEN holders > 1 THEN 'INVESTIGATE' WHEN settled > 0 THEN 'REFUND'
+        ELSE 'ALREADY_REVERSED' END AS action
+FROM traced
+"""
+
 ID_SEQUENCE_AUDIT_SQL = f"""
 SELECT id, lag(id) OVER by_id AS previous_id, id - lag(id) OVER by_id - 1 AS missing_ids,
     greatest(lag(epoch_us(created_at)) OVER by_id - epoch_us(created_at), 0) AS backwards_us,

@@ -1,21 +1,16 @@
 """Sketches against exact counts, and models against the outcomes that they were not shown."""
 
 import math
-from collections import Counter, defaultdict
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from tallyhouse.plans import predictions, sketches
+from tallyhouse.plans import predictions, predictions_sql, sketches, sketches_sql
+from tests.awkward_tables import awkward_tables
 from tests.support import assert_equals_sql, at, order, rows_of, run_sql, write_tables
 
-KEYED_REQUESTS = """SELECT idempotency_key, request_id, (received_at AT TIME ZONE 'America/Toronto')::DATE AS day
-    FROM payment_request WHERE idempotency_key IS NOT NULL"""
-TIMED_CALLS = """SELECT DISTINCT duration_ms, phase, logged_at::DATE, request_id
-    FROM request_log WHERE duration_ms IS NOT NULL"""
-
 
 @pytest.fixture(params=["large_sample_dir", "awkward_dir", "empty_dir"])
 def data_dir(request):
@@ -23,54 +18,36 @@ def data_dir(request):
 
 
 def test_latency_percentiles_are_within_a_fifth_of_a_percent_in_rank(spark, data_dir):
-    durations = defaultdict(list)
-    for duration, phase, log_date, _ in rows_of(run_sql(TIMED_CALLS, data_dir)):
-        durations[phase, log_date].append(duration)
-        durations[phase, None].append(duration)
-
     estimates = rows_of(sketches.approx_latency_percentiles(spark, data_dir))
-    assert len(estimates) == len(durations)
-    for phase, log_date, count, *percentiles in estimates:
-        values = durations[phase, log_date]
-        assert count == len(values)
-        for share, estimate in zip([0.5, 0.95, 0.99], percentiles):
+    groups = rows_of(run_sql(sketches_sql.SORTED_DURATIONS_SQL, data_dir))
+
+    for row, (phase, log_date, durations) in zip(estimates, groups, strict=True):
+        count = len(durations)
+        assert row[:3] == (phase, log_date, count)
+        for share, estimate in zip([0.5, 0.95, 0.99], row[3:]):
             lowest, highest = math.floor((share - 0.002) * count), math.ceil((share + 0.002) * count + 1)
-            assert values[max(lowest, 1) - 1] <= estimate <= values[min(highest, count) - 1]
+            assert durations[max(lowest, 1) - 1] <= estimate <= durations[min(highest, count) - 1]
 
 
 def test_distinct_keys_are_within_five_percent(spark, data_dir):
-    keys = defaultdict(list)
-    for key, _, day in rows_of(run_sql(KEYED_REQUESTS, data_dir)):
-        keys[day].append(key)
-
     estimates = rows_of(sketches.approx_distinct_payments(spark, data_dir))
-    assert [row[:2] for row in estimates] == sorted((day, len(keys[day])) for day in keys)
-    for day, _, *figures in estimates:
-        for span, estimate in zip([1, 7, 9999], figures):
-            exact = {key for other in keys if day - timedelta(span) < other <= day for key in keys[other]}
-            assert estimate == pytest.approx(len(exact), rel=0.05)
-
-
-def test_hot_keys_are_those_with_a_thousandth_of_the_rows(spark, data_dir):
-    counts = Counter(key for key, _, _ in rows_of(run_sql(KEYED_REQUESTS, data_dir)))
-    total = counts.total()
-    expected = sorted((key, count, total) for key, count in counts.items() if 1000 * count >= total)
-    assert rows_of(sketches.approx_hot_keys(spark, data_dir)) == expected
+    for estimate, exact in zip(estimates, rows_of(run_sql(sketches_sql.DISTINCT_KEYS_SQL, data_dir)), strict=True):
+        assert estimate[:2] == exact[:2]
+        assert estimate[2:] == pytest.approx(exact[2:], rel=0.05)
 
 
 def test_the_saved_ledger_screen_is_small_misses_no_key_and_passes_few_others(spark, data_dir, tmp_path):
     ledger_path = f"{data_dir}/idempotency_record.parquet"
-    known = set(pq.read_table(ledger_path)["idempotency_key"].to_pylist())
-    requests = Counter(key for key, _, _ in set(rows_of(run_sql(KEYED_REQUESTS, data_dir))))
-
     sketches.build_ledger_screen(spark, ledger_path, str(tmp_path))
     screened = rows_of(sketches.approx_ledger_screen(spark, data_dir, str(tmp_path)))
+    exact = rows_of(run_sql(sketches_sql.KEYS_IN_LEDGER_SQL, data_dir))
 
-    assert [row[:2] for row in screened] == sorted(requests.items())
-    passed = {key for key, _, maybe_seen in screened if maybe_seen}
-    assert known & requests.keys() <= passed
-    assert len(passed - known) <= 0.02 * len(requests.keys() - known)
-    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) <= 4 * len(known) + 64_000
+    assert [row[:2] for row in screened] == [row[:2] for row in exact]
+    passed, known = ({key for key, _, seen in rows if seen} for rows in (screened, exact))
+    assert known <= passed
+    assert len(passed - known) <= 0.02 * (len(exact) - len(known))
+    saved_bytes = sum(path.stat().st_size for path in tmp_path.rglob("*.parquet"))
+    assert saved_bytes <= 4 * pq.read_metadata(ledger_path).num_rows + 64_000
 
 
 @pytest.mark.parametrize(
@@ -90,20 +67,23 @@ def test_a_risk_model_ranks_later_orders_and_reports_its_quality(spark, large_sa
     assert (quality.orders, quality.area_under_roc) == (len(known), pytest.approx(area, abs=0.001))
 
 
-def test_the_models_score_exactly_the_later_orders_and_label_them_rightly(spark, awkward_dir, as_if_large):
-    cutoff = date(2024, 3, 10)
-    later = """FROM payment_order o
-        WHERE created_at >= '2024-03-10 05:00:00+00' AND merchant_id NOT IN ('M-LOADTEST', 'M-WARMUP')"""
-
-    failures = predictions.payment_failure_model(spark, awkward_dir, cutoff=cutoff)
-    failed = f"SELECT id, CASE status WHEN 'FAILED' THEN true WHEN 'SUCCESS' THEN false END AS failed {later}"
-    assert_equals_sql(failures.dropna(subset="failure_probability").select("id", "failed"), failed, awkward_dir)
-
-    risks = predictions.discrepancy_risk_model(spark, awkward_dir, cutoff=cutoff)
-    unconfirmed = f"""SELECT id, NOT EXISTS (FROM channel_statement l WHERE l.status = 'SUCCESS'
-        AND l.channel_ref = o.channel_ref AND l.amount = o.amount AND l.currency = o.currency) AS unconfirmed
-        {later} AND status = 'SUCCESS' AND channel_ref IS NOT NULL"""
-    assert_equals_sql(risks.dropna(subset="risk").select("id", "unconfirmed"), unconfirmed, awkward_dir)
+@pytest.mark.parametrize(
+    "model, estimate, outcomes_sql",
+    [
+        (predictions.payment_failure_model, "failure_probability", predictions_sql.LATER_FAILURES_SQL),
+        (predictions.discrepancy_risk_model, "risk", predictions_sql.LATER_UNCONFIRMED_ORDERS_SQL),
+        (predictions.order_volume_forecast, "forecast_orders", predictions_sql.FORECAST_WEEK_ORDERS_SQL),
+    ],
+    ids=["failures", "discrepancies", "volume"],
+)
+def test_every_later_outcome_gets_an_estimate(spark, tmp_path, as_if_large, model, estimate, outcomes_sql):
+    tables = awkward_tables(seed=2)
+    for row in tables["payment_order"][::2]:
+        row["created_at"] += timedelta(days=14)
+    data_dir = write_tables(tmp_path, **tables)
+
+    result = model(spark, data_dir).dropna(subset=estimate)
+    assert_equals_sql(result.where(result[estimate] >= 0).drop(estimate), outcomes_sql, data_dir)
 
 
 def test_later_outcomes_have_no_effect_on_the_risks(spark, sample_dir, tmp_path):

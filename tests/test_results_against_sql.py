@@ -26,6 +26,8 @@ from tallyhouse.plans import (
     reconciliation_sql,
     service_health,
     service_health_sql,
+    sketches,
+    sketches_sql,
     statements,
     statements_sql,
     validation,
@@ -76,6 +78,7 @@ JOBS_WITH_SQL = [
     (order_audits.merchant_volume_rollup, order_audits_sql.MERCHANT_VOLUME_ROLLUP_SQL),
     (order_audits.audit_sample, order_audits_sql.AUDIT_SAMPLE_SQL),
     (order_audits.suspected_duplicate_orders, order_audits_sql.SUSPECTED_DUPLICATE_ORDERS_SQL),
+    (order_audits.duplicate_charge_refunds, order_audits_sql.DUPLICATE_CHARGE_REFUNDS_SQL),
     (order_audits.id_sequence_audit, order_audits_sql.ID_SEQUENCE_AUDIT_SQL),
     (lifecycle.apply_status_events, lifecycle_sql.APPLY_STATUS_EVENTS_SQL),
     (lifecycle.illegal_transitions, lifecycle_sql.ILLEGAL_TRANSITIONS_SQL),
@@ -114,6 +117,7 @@ JOBS_WITH_SQL = [
     (service_health.service_level_report, service_health_sql.SERVICE_LEVEL_REPORT_SQL),
     (service_health.peak_concurrency, service_health_sql.PEAK_CONCURRENCY_SQL),
     (service_health.outage_periods, service_health_sql.OUTAGE_PERIODS_SQL),
+    (sketches.approx_hot_keys, sketches_sql.APPROX_HOT_KEYS_SQL),
 ]
 
 
