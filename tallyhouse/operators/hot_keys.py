@@ -8,22 +8,27 @@ not split such a join when its other side is an aggregate on the same key, which
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot from about this many rows on, as estimated from a sample of this fraction.
-HOT_KEY_ROWS = 50_000
-SAMPLE_FRACTION = 0.001
+# Hot keys are looked for in a sample of this fraction. A key with fewer rows than this is never worth splitting.
+SAMPLE_FRACTION = 0.002
+HOT_KEY_ROWS = 5_000
 
 MIN_PIECES = 64
 
 
 def find_hot_keys(rows: DataFrame, keys: list[str]) -> list[int]:
-    """The ``xxhash64`` of each key, null included, that has too many rows for one task.
+    """The ``xxhash64`` of each key, null included, that has more rows than an average shuffle partition.
 
-    The list takes one key per shuffle partition at most; any further key has less than an average task's rows. Callers
-    use it only to place rows, so a key that the sample misjudges never changes a result.
+    There cannot be more such keys than partitions. Callers use the list only to place rows, so a key that the sample
+    misjudges never changes a result.
     """
+    pieces = _pieces(rows)
     sample = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(SAMPLE_FRACTION, seed=0)
-    frequent = sample.groupBy("key_hash").count().where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
-    return [row.key_hash for row in frequent.orderBy(F.desc("count")).take(_pieces(rows))]
+
+    # The rollup adds the size of the whole sample, under a null hash.
+    counts = sample.rollup("key_hash").count().where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
+    largest = dict(counts.orderBy(F.desc("count")).take(pieces + 1))
+    sample_size = largest.pop(None, 0)
+    return [key_hash for key_hash, count in largest.items() if count * pieces >= sample_size]
 
 
 def salted_join(

@@ -1,11 +1,13 @@
 """Keep the stored order table: set it up, look orders up, guard its constraints, append, upsert, delete and compact.
 
 The table is a Parquet folder partitioned by ``business_date``, with the rows of each file in id order. Parquet
-enforces no constraint and no unique key, so every job that writes checks them first.
+enforces no constraint and no unique key, so the jobs that add to the first export check them before they write.
 """
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from tallyhouse.operators.hot_keys import salted_join
 from tallyhouse.sources.schemas import ORDER, ORDER_LOOKUP, ORIGIN_FIELDS, STORED_ORDER
 from tallyhouse.sources.storage import (
     FRESH_ATTEMPT,
+    SchemaDriftError,
     check_schema,
     ensure_checkpoint_dir,
     finish_interrupted_rewrite,
@@ -23,6 +26,7 @@ from tallyhouse.sources.storage import (
     staged_rewrite,
 )
 
+REQUIRED_COLUMNS = [name for name in ORDER.names if name != "channel_ref"]
 UNIQUE_KEYS = ["id", "order_no"]
 IMMUTABLE_COLUMNS = ["order_no", "merchant_id", "amount", "currency", "created_at"]
 MUTABLE_COLUMNS = ["status", "channel_ref", "updated_at"]
@@ -33,6 +37,12 @@ def create_order_table(spark: SparkSession, export_path: str, table_path: str, z
     check_schema(spark, export_path, ORDER)
     finish_interrupted_rewrite(spark, table_path, "business_date")
     export = spark.read.schema(ORDER).parquet(export_path)
+
+    # A column that only some files lack shows up as nulls. Parquet's statistics rule those out without a full scan.
+    incomplete = export.where(reduce(or_, [F.isnull(name) for name in REQUIRED_COLUMNS])).orderBy("id").first()
+    if incomplete:
+        missing = [name for name in REQUIRED_COLUMNS if incomplete[name] is None]
+        raise SchemaDriftError(f"{export_path}: column {missing[0]} is missing from order {incomplete.id}")
     (
         export.withColumns({field.name: F.lit(None).cast(field.dataType) for field in ORIGIN_FIELDS})
         .withColumn("business_date", business_date("created_at", zone))
@@ -88,7 +98,7 @@ def find_by_order_no(spark: SparkSession, data_dir: str) -> DataFrame:
 def broken_constraints() -> Column:
     """The constraints that the order in this row breaks, like ``id:NOT_NULL,amount:CHECK``; empty text for none."""
     rules = {
-        **{f"{name}:NOT_NULL": F.isnull(name) for name in ORDER.names if name != "channel_ref"},
+        **{f"{name}:NOT_NULL": F.isnull(name) for name in REQUIRED_COLUMNS},
         **{f"{name}:TOO_LONG": F.length(name) > limit for name, limit in MAX_LENGTHS.items()},
         "amount:CHECK": F.col("amount") <= 0,
         "currency:CHECK": ~F.col("currency").rlike(CURRENCY_FORMAT),

@@ -44,10 +44,12 @@ def stream_orders(
 ) -> StreamingQuery:
     """Validate requests as they arrive and append their orders, one per idempotency key if a ledger is given.
 
-    Invalid requests go to ``rejected``. A request whose order is already stored adds nothing, which makes repeated
-    rows and repeated batches harmless. An order holds its ledger record in its own row. The record is copied to the
-    ledger before the batch counts as done, so every later batch finds the key there. Unlike batch intake, this job
-    therefore never has to look at other dates of the order table than those of its requests.
+    Each batch's invalid requests go to ``rejected``. A request whose order is already stored adds nothing, which makes
+    repeated rows and repeated batches harmless.
+
+    An order holds its ledger record in its own row. The record is copied to the ledger before the batch counts as done,
+    so every later batch finds the key there. Unlike batch intake, a batch here therefore reads only its own dates of
+    the order table.
     """
     spark.createDataFrame([], STORED_ORDER).write.mode("ignore").partitionBy("business_date").parquet(table_path)
     if ledger_path:

@@ -67,6 +67,14 @@ def test_schema_drift_fails_and_names_the_column(spark, tmp_path, drift, message
         order_table.scan_orders(spark, str(tmp_path))
 
 
+def test_a_column_that_only_one_file_lacks_is_noticed(spark, tmp_path):
+    export = tmp_path / "payment_order.parquet"
+    sound = pq.read_table(write_rows(export / "a.parquet", "payment_order", ORDERS))
+    pq.write_table(sound.drop_columns("currency"), export / "b.parquet")
+    with pytest.raises(SchemaDriftError, match="currency is missing"):
+        order_table.scan_orders(spark, str(tmp_path))
+
+
 def test_a_drifted_table_is_not_rewritten(spark, table, tmp_path):
     drifted = spark.read.parquet(str(table)).withColumnRenamed("channel_ref", "ref")
     drifted.write.partitionBy("business_date").parquet(f"{tmp_path}/drifted")
