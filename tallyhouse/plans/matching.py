@@ -4,6 +4,7 @@ Prices repeat, so the orders of one amount and day can be a large share of the t
 line with every order of such a group: each works out a key on which only real candidates meet.
 """
 
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +20,9 @@ from tallyhouse.operators.ordered import with_running_sums
 from tallyhouse.sources.schemas import MONEY, MONEY_TOTAL, ORDER, STATEMENT_LINE, STATUS_EVENT
 from tallyhouse.sources.storage import ensure_checkpoint_dir
 
+# A longer spelling is more than one edit away from any ref that the order table can hold.
+MAX_SPELLING_LENGTH = MAX_LENGTHS["channel_ref"] + 1
+
 # Into how many pieces the lines, and the orders, of one spelling and day are cut before they are paired.
 SPELLING_PIECES = 256
 
@@ -30,64 +34,75 @@ MIN_HABIT_AMOUNTS = 3
 LINKS_PER_CHUNK = 500_000
 
 
-def mark_unmatched(orders: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Add ``unmatched`` to the orders and the lines: the ref is null, or the other side has it on no date."""
-    one_sided = (
-        orders.select("channel_ref", F.lit(True).alias("is_order"))
-        .unionByName(lines.select("channel_ref", F.lit(False).alias("is_order")))
-        .groupBy("channel_ref")
-        .agg((F.min("is_order") == F.max("is_order")).alias("unmatched"))
-        .where(F.col("unmatched"))
+def orders_and_lines(orders: DataFrame, lines: DataFrame, zone: str) -> DataFrame:
+    """Both sides in one table, each row with ``is_order``, its ``row_id``, its business ``day`` and ``unmatched``.
+
+    A row is unmatched if its ref is null, or if the other side has that ref on no date.
+    """
+    shared_columns = ["channel_ref", "amount", "currency", "status"]
+    order_rows = orders.select(
+        *shared_columns,
+        F.lit(True).alias("is_order"),
+        F.col("id").alias("row_id"),
+        business_date("created_at", zone).alias("day"),
+        "created_at",
+        "merchant_id",
     )
-    unmatched = F.coalesce("unmatched", F.col("channel_ref").isNull())
-    orders = orders.select("id", "merchant_id", "amount", "currency", "status", "channel_ref", "created_at")
-    return (
-        salted_join(orders, one_sided, ["channel_ref"], "left").withColumn("unmatched", unmatched),
-        salted_join(lines.drop("delivered_at"), one_sided, ["channel_ref"], "left").withColumn("unmatched", unmatched),
+    line_rows = lines.select(
+        *shared_columns,
+        F.lit(False).alias("is_order"),
+        F.col("line_id").alias("row_id"),
+        F.col("statement_date").alias("day"),
     )
+    rows = order_rows.unionByName(line_rows, allowMissingColumns=True)
+
+    refs = rows.groupBy("channel_ref").agg((F.min("is_order") == F.max("is_order")).alias("unmatched"))
+    marked = salted_join(rows, refs.where(F.col("unmatched")), ["channel_ref"], "left")
+    return marked.withColumn("unmatched", F.coalesce("unmatched", F.col("channel_ref").isNull()))
+
+
+def _spelling() -> Column:
+    """The row's ref without padding and with the letters a to z in capitals."""
+    return F.translate(F.trim("channel_ref"), string.ascii_lowercase, string.ascii_uppercase)
+
+
+def _remainders(spelling: Column) -> Column:
+    """What is left of a spelling when at most one character is deleted. Spellings one edit apart share a remainder."""
+    positions = F.sequence(F.lit(1), F.length(spelling) + 1)
+    return F.array_distinct(F.transform(positions, lambda position: F.overlay(spelling, F.lit(""), position, F.lit(1))))
 
 
 def mistyped_ref_matches(spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE) -> DataFrame:
     """Suggest orders for lines whose ref was garbled by case, padding or one wrong, missing or extra character.
 
-    Amount and currency must agree, and the dates may differ by one day. Two spellings that are one edit apart become
-    equal when at most one character is deleted from each, so spellings meet on those deletions.
+    Amount and currency must agree, and the dates may differ by one day.
     """
     orders = spark.read.schema(ORDER).parquet(f"{data_dir}/payment_order.parquet")
     lines = spark.read.schema(STATEMENT_LINE).parquet(f"{data_dir}/channel_statement.parquet")
-    orders, lines = mark_unmatched(orders, lines)
 
     ensure_checkpoint_dir(spark)
-    letters = "abcdefghijklmnopqrstuvwxyz"
-    spelling = F.translate(F.trim("channel_ref"), letters, letters.upper())
-    day = F.coalesce(business_date("created_at", zone), "statement_date")
     orphans = (
-        orders.unionByName(lines, allowMissingColumns=True)
-        .where(F.col("unmatched") & (F.length(spelling) <= MAX_LENGTHS["channel_ref"] + 1))
-        .select(
-            F.struct(spelling.alias("spelling"), "amount", "currency", day.alias("day")).alias("kind"),
-            F.col("id").isNotNull().alias("is_order"),
-            F.coalesce("id", "line_id").alias("row_id"),
-            "channel_ref",
-        )
+        orders_and_lines(orders, lines, zone)
+        .withColumn("spelling", F.when(F.col("unmatched"), _spelling()))
+        .where(F.length("spelling") <= MAX_SPELLING_LENGTH)
+        .select(F.struct("spelling", "amount", "currency", "day").alias("kind"), "is_order", "row_id", "channel_ref")
         .withColumn("piece", F.pmod(F.hash("row_id"), F.lit(SPELLING_PIECES)))
         .checkpoint()
     )
 
-    # Rows of one kind have the same partners, so kinds are matched instead of rows.
-    deletions = (
+    # Rows of one kind have the same partners, so kinds are matched instead of rows. They meet on their remainders.
+    kinds = (
         orphans.groupBy("kind", "is_order")
         .agg(F.collect_set("piece").alias("pieces"))
-        .withColumn("at", F.explode(F.sequence(F.lit(1), F.length("kind.spelling") + 1)))
-        .withColumn("remainder", F.overlay("kind.spelling", F.lit(""), "at", F.lit(1)))
+        .withColumn("remainder", F.explode(_remainders(F.col("kind.spelling"))))
     )
-    order_kinds = deletions.where(F.col("is_order")).select(
+    order_kinds = kinds.where(F.col("is_order")).select(
         F.xxhash64("remainder", "kind.amount", "kind.currency", "kind.day").alias("signature"),
         F.col("kind").alias("order_kind"),
         F.col("pieces").alias("order_pieces"),
     )
     line_kinds = (
-        deletions.where(~F.col("is_order"))
+        kinds.where(~F.col("is_order"))
         .withColumn("order_day", F.explode(F.array(*[F.date_add("kind.day", days) for days in (-1, 0, 1)])))
         .select(
             F.xxhash64("remainder", "kind.amount", "kind.currency", "order_day").alias("signature"),
@@ -132,20 +147,12 @@ def amount_based_matching(
     """
     orders = spark.read.schema(ORDER).parquet(f"{data_dir}/payment_order.parquet")
     lines = spark.read.schema(STATEMENT_LINE).parquet(f"{data_dir}/channel_statement.parquet")
-    orders, lines = mark_unmatched(orders, lines)
 
     pool, is_order = ["amount", "currency", "day"], F.col("is_order")
     free = (
-        orders.unionByName(lines, allowMissingColumns=True)
+        orders_and_lines(orders, lines, zone)
         .where(F.col("unmatched") & (F.col("status") == "SUCCESS"))
-        .select(
-            "amount",
-            "currency",
-            F.unix_date(F.coalesce(business_date("created_at", zone), "statement_date")).alias("day"),
-            F.col("id").isNotNull().alias("is_order"),
-            "created_at",
-            F.coalesce("id", "line_id").alias("row_id"),
-        )
+        .select("amount", "currency", F.unix_date("day").alias("day"), "is_order", "created_at", "row_id")
     )
     queued = with_running_sums(free, [*pool, "is_order"], ["created_at", "row_id"], place=F.lit(1))
 
@@ -213,12 +220,12 @@ def netted_line_matching(spark: SparkSession, data_dir: str, zone: str = BUSINES
     )
 
     # The orders of a stretch have the same number of settled orders before them.
-    orders, _ = mark_unmatched(orders, lines)
     book = ["merchant_id", "currency", "business_date"]
     stretch = [*book, "settled_before"]
     successful = (
-        orders.where(F.col("status") == "SUCCESS")
-        .withColumn("business_date", business_date("created_at", zone))
+        orders_and_lines(orders, lines, zone)
+        .where(F.col("is_order") & (F.col("status") == "SUCCESS"))
+        .withColumnsRenamed({"day": "business_date", "row_id": "id"})
         .select(*book, "created_at", "id", "amount", "unmatched")
     )
     sequenced = with_running_sums(
@@ -338,50 +345,72 @@ def learn_channel_habits(orders: DataFrame, lines: DataFrame) -> tuple[DataFrame
     return delays, conversions, statuses
 
 
+def with_shared_remainder(rows: DataFrame) -> DataFrame:
+    """Give unmatched orders and lines ``shared``: a remainder of their ref that the other side has too, or null."""
+    row = ["is_order", "row_id"]
+    remainders = (
+        rows.withColumn("spelling", _spelling())
+        .where(F.length("spelling") <= MAX_SPELLING_LENGTH)
+        .select(*row, F.explode(_remainders(F.col("spelling"))).alias("shared"))
+    )
+    on_both_sides = remainders.groupBy("shared").agg((F.min("is_order") != F.max("is_order")).alias("on_both_sides"))
+    links = salted_join(remainders, on_both_sides.where(F.col("on_both_sides")), ["shared"])
+    return rows.join(links.groupBy(*row).agg(F.min("shared").alias("shared")), row, "left")
+
+
 def learned_line_matching(spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE, places: int = 3) -> DataFrame:
     """Rank the likeliest unmatched orders for every unmatched line, by the habits that matched pairs reveal.
 
-    An order's ``likelihood`` is the probability that the channel's habits turn it into exactly the line. A line that
-    no order could have become is listed once, without an order. Refs always agree in the pairs and so teach nothing;
-    lines whose ref is merely garbled are better served by ``mistyped_ref_matches``.
+    An order's ``likelihood`` is the probability that the channel's habits turn it into exactly the line. Among those
+    orders, one with a ``similar_ref`` comes first, since refs hardly ever resemble each other by chance. A line that no
+    order could have become is listed once, without an order.
     """
     orders = spark.read.schema(ORDER).parquet(f"{data_dir}/payment_order.parquet")
     lines = spark.read.schema(STATEMENT_LINE).parquet(f"{data_dir}/channel_statement.parquet")
-    order_day = business_date("created_at", zone).alias("day")
-    delays, conversions, statuses = learn_channel_habits(orders.select("*", order_day), lines)
+    order_day = business_date("created_at", zone)
+    delays, conversions, statuses = learn_channel_habits(orders.withColumn("day", order_day), lines)
+
+    # A row whose ref resembles one of the other side takes part twice: with that clue, and like all rows without it.
+    unmatched = orders_and_lines(orders, lines, zone).where(F.col("unmatched")).checkpoint()
+    unmatched = with_shared_remainder(unmatched).fillna({"shared": ""})
+    unmatched = unmatched.withColumn("ref_clue", F.explode(F.array_distinct(F.array(F.lit(""), "shared")))).checkpoint()
 
     # Each order predicts the lines it could become, and each line the days its order could lie on. The minimum share
     # bounds the number of habits. Lines that meet one prediction rank its orders alike, so its best few are enough.
-    orders, lines = mark_unmatched(orders, lines)
-    prediction = ["amount", "currency", "line_status", "day"]
+    prediction = ["amount", "currency", "line_status", "day", "ref_clue"]
     reported_amount = (F.col("amount") * F.col("rate") + F.col("shift")).try_cast(MONEY)
     predictions = (
-        orders.where(F.col("unmatched"))
+        unmatched.where(F.col("is_order"))
         .join(F.broadcast(statuses), "status")
         .withColumn("habits", conversions.agg(F.collect_list(F.struct(*conversions.columns))).scalar())
         .select("*", F.inline("habits"))
         .withColumns({"amount": reported_amount, "currency": F.coalesce("new_currency", "currency")})
-        .groupBy("amount", "currency", "line_status", order_day, F.col("id").alias("order_id"))
+        .groupBy(*prediction, F.col("row_id").alias("order_id"))
         .agg(F.sum(F.col("status_share") * F.col("conversion_share")).alias("fit"))
         .withColumn("place", F.row_number().over(Window.partitionBy(*prediction).orderBy(F.desc("fit"), "order_id")))
         .where(F.col("place") <= places)
     )
-    open_lines = lines.where(F.col("unmatched")).withColumnRenamed("status", "line_status").checkpoint()
+    open_lines = unmatched.where(~F.col("is_order")).withColumnsRenamed({"row_id": "line_id", "status": "line_status"})
     probes = (
         open_lines.withColumn("habits", delays.agg(F.collect_list(F.struct(*delays.columns))).scalar())
         .select("*", F.inline("habits"))
-        .withColumn("day", F.date_sub("statement_date", "day_gap"))
+        .withColumn("day", F.date_sub("day", "day_gap"))
         .select(*prediction, "line_id", "day_gap", "delay_share")
     )
-    likeliest_first = Window.partitionBy("line_id").orderBy(F.desc("likelihood"), "order_id")
+
+    likeliest_first = Window.partitionBy("line_id").orderBy(F.desc("similar_ref"), F.desc("likelihood"), "order_id")
     ranked = (
         salted_join(probes, predictions, prediction)
-        .withColumn("likelihood", F.col("fit") * F.col("delay_share"))
+        .groupBy("line_id", "order_id", "day_gap")
+        .agg(
+            F.bool_or(F.col("ref_clue") != "").alias("similar_ref"),
+            F.max(F.col("fit") * F.col("delay_share")).alias("likelihood"),
+        )
         .withColumn("place", F.row_number().over(likeliest_first))
         .where(F.col("place") <= places)
-        .select("line_id", "place", "order_id", "day_gap", "likelihood")
+        .select("line_id", "place", "order_id", "day_gap", "similar_ref", "likelihood")
     )
-    return open_lines.select("line_id").join(ranked, "line_id", "left")
+    return open_lines.select("line_id").distinct().join(ranked, "line_id", "left")
 
 
 def linked_payment_cases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,6 +100,17 @@ def test_a_learned_fee_and_delay_outrank_an_equal_amount_on_the_same_day(spark,
     assert rows_of(ranked, "line_id", "place", "order_id") == [(50, 1, 51), (50, 2, 52), (60, None, None)]
 
 
+def test_a_similar_ref_decides_among_many_equally_likely_orders(spark, tmp_path, as_if_large):
+    orders = [order(number, str(number)) for number in range(1, 6)] + [order(number) for number in range(100, 200)]
+    lines = [line(number, f"CH_{number}", str(number)) for number in range(1, 6)]
+    orders.append(order(999, channel_ref="CH_ABCDEF"))
+    lines.append(line(50, "ch_abxdef"))
+    data_dir = write_tables(tmp_path, payment_order=orders, channel_statement=lines)
+
+    ranked = matching.learned_line_matching(spark, data_dir)
+    assert rows_of(ranked, "place", "order_id", "similar_ref") == [(1, 999, True), (2, 100, False), (3, 101, False)]
+
+
 def test_lines_whose_refs_were_hidden_find_their_orders_again(spark, large_sample_dir, tmp_path):
     sole_pairs = """SELECT line_id, id FROM channel_statement JOIN payment_order USING (channel_ref)
         QUALIFY count(*) OVER (PARTITION BY channel_ref) = 1"""
