@@ -201,49 +201,62 @@ def amount_based_matching(
     )
 
 
-def netted_line_matching(spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE) -> DataFrame:
-    """Find the orders that a netted line, which has no ref, pays at once. The result has one row per line and order.
-
-    The channel nets a batch of successive successful orders of one merchant, currency and business day. That leaves a
-    stretch of unsettled orders among the settled ones, perhaps with a neighbour that is unsettled for another reason.
-    A line is explained by a batch of any length that begins or ends such a stretch and adds up to it exactly. Other
-    subsets are no evidence: among many unsettled orders, some subset fits any amount by chance.
+def unsettled_stretches(orders: DataFrame, lines: DataFrame, zone: str) -> DataFrame:
+    """The successful orders without a line, each with its ``place`` and running sums, and those of its stretch's ends.
 
-    ``candidate_sets`` says how many batches fit the line. A line that a single order explains is not taken for netted,
-    and no order is suggested twice.
+    A stretch is a run of such orders of one merchant, currency and business day that no settled order interrupts.
     """
-    orders = spark.read.schema(ORDER).parquet(f"{data_dir}/payment_order.parquet")
-    lines = spark.read.schema(STATEMENT_LINE).parquet(f"{data_dir}/channel_statement.parquet")
-    payout = ["line_amount", "currency", "business_date"]
-    bare_lines = lines.where(F.col("channel_ref").isNull() & (F.col("status") == "SUCCESS")).select(
-        "line_id", F.col("amount").alias("line_amount"), "currency", F.col("statement_date").alias("business_date")
-    )
-
-    # The orders of a stretch have the same number of settled orders before them.
     book = ["merchant_id", "currency", "business_date"]
-    stretch = [*book, "settled_before"]
     successful = (
         orders_and_lines(orders, lines, zone)
         .where(F.col("is_order") & (F.col("status") == "SUCCESS"))
-        .withColumnsRenamed({"day": "business_date", "row_id": "id"})
-        .select(*book, "created_at", "id", "amount", "unmatched")
+        .withColumnsRenamed({"day": "business_date", "row_id": "order_id", "amount": "order_amount"})
+        .select(*book, "created_at", "order_id", "order_amount", "unmatched")
     )
     sequenced = with_running_sums(
         successful,
         [],
-        [*book, "created_at", "id"],
+        [*book, "created_at", "order_id"],
         place=F.lit(1),
         settled_before=(~F.col("unmatched")).cast("int"),
-        money_through=F.col("amount").cast(MONEY_TOTAL),
+        money_through=F.col("order_amount").cast(MONEY_TOTAL),
+    )
+
+    # The orders of a stretch have the same number of settled orders before them.
+    stretch = [*book, "settled_before"]
+    unsettled = (
+        sequenced.where(F.col("unmatched"))
+        .select(*stretch, "place", "order_id", "order_amount", "money_through")
+        .withColumn("money_before", F.col("money_through") - F.col("order_amount"))
+        .checkpoint()
     )
-    unsettled = sequenced.where(F.col("unmatched")).select(*stretch, "place", "id", "amount", "money_through")
-    unsettled = unsettled.withColumn("money_before", F.col("money_through") - F.col("amount")).checkpoint()
-    stretches = unsettled.groupBy(*stretch).agg(
+    ends = unsettled.groupBy(*stretch).agg(
         F.min("place").alias("start_place"),
         F.min("money_before").alias("start_money"),
         F.max("place").alias("end_place"),
         F.max("money_through").alias("end_money"),
     )
+    return salted_join(unsettled, ends, stretch)
+
+
+def netted_line_matching(spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE) -> DataFrame:
+    """Find the orders that a netted line, which has no ref, pays at once. The result has one row per line and order.
+
+    The channel nets a batch of successive successful orders of one merchant, currency and business day. That leaves a
+    stretch of unsettled orders among the settled ones, perhaps with a neighbour that is unsettled for another reason.
+    A line is explained by a batch of any length that begins or ends such a stretch and adds up to it exactly. Other
+    subsets are no evidence: among many unsettled orders, some subset fits any amount by chance.
+
+    ``candidate_sets`` says how many batches fit the line. A line that a single order explains is not taken for netted,
+    and no order is suggested twice.
+    """
+    orders = spark.read.schema(ORDER).parquet(f"{data_dir}/payment_order.parquet")
+    lines = spark.read.schema(STATEMENT_LINE).parquet(f"{data_dir}/channel_statement.parquet")
+    payout = ["line_amount", "currency", "business_date"]
+    bare_lines = lines.where(F.col("channel_ref").isNull() & (F.col("status") == "SUCCESS")).select(
+        "line_id", F.col("amount").alias("line_amount"), "currency", F.col("statement_date").alias("business_date")
+    )
+    unsettled = unsettled_stretches(orders, lines, zone).checkpoint()
 
     def batch(first_place: str, last_place: str, money_before: str, money_through: str) -> Column:
         return F.struct(
@@ -258,39 +271,31 @@ def netted_line_matching(spark: SparkSession, data_dir: str, zone: str = BUSINES
         batch("start_place", "place", "start_money", "money_through"),
         batch("place", "end_place", "money_before", "end_money"),
     )
-    batches = salted_join(unsettled, stretches, stretch).select(*book, F.inline(F.array_distinct(candidates)))
-    fitting = salted_join(batches.drop("merchant_id"), bare_lines.select(*payout).distinct(), payout)
+    batches = unsettled.select("currency", "business_date", "start_place", F.inline(F.array_distinct(candidates)))
+    fitting = salted_join(batches, bare_lines.select(*payout).distinct(), payout)
 
-    # The nth line of a total takes the nth batch of that total, smallest batches first.
-    places = F.sequence("first_place", F.col("first_place") + F.col("order_count") - 1)
+    # The nth line of a total claims the nth batch of that total, smallest batches first.
     claims = (
         with_running_sums(fitting, payout, ["order_count", "first_place"], turn=F.lit(1))
         .withColumnRenamed("last_turn", "candidate_sets")
         .join(with_running_sums(bare_lines, payout, ["line_id"], turn=F.lit(1)), [*payout, "turn"])
         .where(F.col("order_count") > 1)
-        .select(
-            F.explode(places).alias("place"),
-            F.struct("candidate_sets", "line_id", "line_amount", "first_place", "order_count").alias("claim"),
-        )
     )
-    # Where batches overlap, an order goes to the least ambiguous line. A line is explained if it wins all its orders.
+
+    # Each end of a stretch goes to its least ambiguous claim, and the tail gives way if the two overlap.
+    claim = F.struct("candidate_sets", "line_id", "line_amount", "first_place", "order_count")
+    is_head = F.col("first_place") == F.col("start_place")
+    overlap = F.col("tail.first_place") < F.col("head.first_place") + F.col("head.order_count")
     granted = (
-        claims.groupBy("place")
-        .agg(F.min("claim").alias("claim"))
-        .groupBy("claim")
-        .count()
-        .where(F.col("count") == F.col("claim.order_count"))
-        .select("claim.*")
-        .withColumn("place", F.explode(places))
+        claims.groupBy("start_place")
+        .agg(F.min(F.when(is_head, claim)).alias("head"), F.min(F.when(~is_head, claim)).alias("tail"))
+        .withColumn("tail", F.when(overlap, None).otherwise(F.col("tail")))
+        .select("start_place", F.inline(F.array_compact(F.array("head", "tail"))))
     )
-    return granted.join(unsettled, "place").select(
-        "line_id",
-        F.col("id").alias("order_id"),
-        *book,
-        "line_amount",
-        F.col("amount").alias("order_amount"),
-        "order_count",
-        "candidate_sets",
+    return (
+        salted_join(unsettled, granted, ["start_place"])
+        .where((F.col("place") - F.col("first_place")).between(0, F.col("order_count") - 1))
+        .select("line_id", "order_id", "merchant_id", *payout, "order_amount", "order_count", "candidate_sets")
     )
 
 
@@ -323,7 +328,7 @@ def learn_channel_habits(orders: DataFrame, lines: DataFrame) -> tuple[DataFrame
 
     # A changed amount may come from a rate or from a fixed difference. Each pair votes for both readings, and only a
     # true habit collects votes from many different amounts.
-    rate = (F.col("line.amount") / F.col("amount")).try_cast("decimal(9,3)")
+    rate = F.try_divide("line.amount", "amount").try_cast("decimal(9,3)")
     by_rate = F.struct(rate.alias("rate"), F.lit(0).alias("shift"))
     by_shift = F.struct(F.lit(1).alias("rate"), (F.col("line.amount") - F.col("amount")).alias("shift"))
     reported_amount = (F.col("amount") * F.col("rate") + F.col("shift")).try_cast(MONEY)

@@ -37,11 +37,15 @@ def train_risk_model(history: DataFrame, model_dir: str) -> None:
     A logistic regression covers currency, time of day and amount. Each merchant then gets a factor on the odds, from
     how its outcomes differ from that expectation. Merchants grow with the data, so their factors are kept as a table.
     """
-    # Orders with equal features are one weighted row, so the regression never iterates over the orders themselves.
+    spark = history.sparkSession
+    ensure_checkpoint_dir(spark)
+
     # One imagined order of each outcome keeps the fit defined when the history is empty or all alike.
-    imagined = history.sparkSession.range(2).select(
+    imagined = spark.range(2).select(
         F.lit(["imagined"]).alias("traits"), F.lit(0.0).alias("log_amount"), F.col("id").cast("double").alias("label")
     )
+
+    # Orders with equal features are one weighted row, so the regression never iterates over the orders themselves.
     cells = (
         history.select(*FEATURES, F.col("outcome").cast("double").alias("label"))
         .unionByName(imagined)
@@ -57,6 +61,8 @@ def train_risk_model(history: DataFrame, model_dir: str) -> None:
     model = Pipeline(stages=stages).fit(cells)
     model.write().overwrite().save(f"{model_dir}/regression")
 
+    # The factor is actual over expected odds, after adding some outcomes that go exactly as expected. That keeps a
+    # small merchant's few orders from saying too much.
     bad, expected_bad = F.count_if("outcome"), F.sum("expected")
     good, expected_good = F.count_if(~F.col("outcome")), F.sum(1 - F.col("expected"))
     bad_ratio = (bad + MERCHANT_PRIOR) / (expected_bad + MERCHANT_PRIOR)
@@ -76,6 +82,13 @@ def score_orders(orders: DataFrame, model_dir: str) -> DataFrame:
     return scored.select(*orders.columns, (adjusted / (adjusted + 1 - F.col("expected"))).alias("probability"))
 
 
+def score_new_orders(spark: SparkSession, orders_path: str, model_dir: str, zone: str) -> DataFrame:
+    """Score any table of orders with the ``model`` that one of the two risk jobs has saved."""
+    orders = spark.read.schema(ORDER).parquet(orders_path)
+    features = with_risk_features(orders, zone).select("id", "order_no", "merchant_id", *FEATURES)
+    return score_orders(features, model_dir).drop(*FEATURES)
+
+
 def measure_quality(scores: DataFrame) -> DataFrame:
     """One row that compares ``probability`` with the known ``outcome``: calibration and the area under the ROC curve.
 
@@ -106,8 +119,6 @@ def backtest_risk_model(orders: DataFrame, cutoff: date, zone: str, output_dir:
 
     Writes ``model``, ``scores`` and ``quality``, and returns the scores.
     """
-    spark = orders.sparkSession
-    ensure_checkpoint_dir(spark)
     is_earlier = business_date("created_at", zone) < cutoff
     orders = with_risk_features(orders, zone).select("id", "merchant_id", "created_at", *FEATURES, "outcome")
 
@@ -115,7 +126,7 @@ def backtest_risk_model(orders: DataFrame, cutoff: date, zone: str, output_dir:
     scored = score_orders(orders.where(~is_earlier), f"{output_dir}/model").select("id", "probability", "outcome")
     scored.write.mode("overwrite").parquet(f"{output_dir}/scores")
 
-    scores = spark.read.schema(scored.schema).parquet(f"{output_dir}/scores")
+    scores = orders.sparkSession.read.schema(scored.schema).parquet(f"{output_dir}/scores")
     measure_quality(scores).write.mode("overwrite").json(f"{output_dir}/quality")
     return scores
 

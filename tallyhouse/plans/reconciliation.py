@@ -323,6 +323,7 @@ def close_due_days(
     A day is due at noon of the next day, and closes with the lines delivered by then, however late this job runs.
     Those ``items`` (view ``CLOSING``) never change again; late lines go into a second set (view ``RESTATED``). The log
     ``closed_days`` is written last, so after a stop the next run takes up exactly the days that are still missing.
+    ``now`` stands in for the clock, to repeat a past run.
     """
     now = now.replace(tzinfo=now.tzinfo or ZoneInfo(zone)) if now else datetime.now(UTC)
     log_path = f"{output_dir}/closed_days"

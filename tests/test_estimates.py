@@ -9,7 +9,7 @@ import pytest
 
 from tallyhouse.plans import predictions, predictions_sql, sketches, sketches_sql
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_equals_sql, at, order, rows_of, run_sql, write_tables
+from tests.support import ZONE, assert_equals_sql, at, order, rows_of, run_sql, write_tables
 
 
 @pytest.fixture(params=["large_sample_dir", "awkward_dir", "empty_dir"])
@@ -66,6 +66,9 @@ def test_a_risk_model_ranks_later_orders_and_reports_its_quality(spark, large_sa
     quality = spark.read.json(f"{tmp_path}/quality").first()
     assert (quality.orders, quality.area_under_roc) == (len(known), pytest.approx(area, abs=0.001))
 
+    again = predictions.score_new_orders(spark, f"{large_sample_dir}/payment_order.parquet", f"{tmp_path}/model", ZONE)
+    assert scores.id.map(dict(rows_of(again, "id", "probability"))).equals(scores.risk)
+
 
 @pytest.mark.parametrize(
     "model, estimate, outcomes_sql",
