@@ -44,6 +44,7 @@ def number_by_arrival(requests: DataFrame, last_id: int) -> DataFrame:
         arrivals.groupBy("partition")
         .agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
         .withColumn("shift", F.sum("size").over(Window.orderBy("partition")) - F.col("last_serial"))
+        .checkpoint()
     )
     numbered = arrivals.join(F.broadcast(shifts), "partition")
     return numbered.select(*requests.columns, (F.col("serial") + F.col("shift") + last_id).alias("id"))
@@ -99,7 +100,7 @@ def require_storable(orders: DataFrame, stored: DataFrame) -> None:
 def store_orders(
     accepted: DataFrame, table_path: str, zone: str, ledger_path: str | None = None, secret: str = ""
 ) -> DataFrame:
-    """Append the orders that distinct accepted requests call for, and return those orders as read from the table.
+    """Append the orders that distinct accepted requests call for, and return them with any that already existed.
 
     A new ledger record is written in its order's own row, so neither can exist without the other, and is then copied
     to the ledger. After a stop between the two steps the key counts as used, and a rerun completes the copy. A table
@@ -124,11 +125,10 @@ def store_orders(
 
     # An order made by an earlier run of these requests can only lie on one of their own dates.
     dates = [row[0] for row in accepted.select(business_date("received_at", zone)).distinct().collect()]
-    on_dates = F.col("business_date").isin(dates)
-    unstored = payments.join(stored.where(on_dates).select("request_id").dropna(), "request_id", "left_anti")
-
     last_id = stored.agg(F.max("id")).first()[0] or 0
-    orders = open_orders(unstored, last_id, zone, secret).persist()
+    earlier = stored.where(F.col("business_date").isin(dates) & (F.col("id") <= last_id)).dropna(subset="request_id")
+
+    orders = open_orders(payments.join(earlier, "request_id", "left_anti"), last_id, zone, secret)
     require_storable(orders, stored)
     (
         orders.sortWithinPartitions("business_date", "id")
@@ -137,10 +137,8 @@ def store_orders(
         .partitionBy("business_date")
         .parquet(table_path)
     )
-    orders.unpersist()
 
-    table = spark.read.schema(STORED_ORDER).parquet(table_path)
-    made = table.where(on_dates).join(accepted, "request_id", "left_semi")
+    made = orders.unionByName(earlier.join(accepted, "request_id", "left_semi"))
     if ledger_path:
         records = (
             made.where(F.col("idempotency_key").isNotNull())
