@@ -12,7 +12,6 @@ from contextlib import contextmanager
 from datetime import date
 from urllib.parse import urlparse
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
@@ -55,13 +54,11 @@ def check_schema(spark: SparkSession, path: str, declared: StructType) -> None:
     A reader that is handed the schema would fill a renamed column with nulls without a word, and a rewrite would then
     store those nulls. The table is judged by one file's footer, and an empty table passes.
     """
-    try:
-        found = spark.read.parquet(path).schema
-    except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return
-        raise
+    files, table = _hadoop_path(spark, path)
+    if files.isDirectory(table) and len(files.globStatus(table.suffix("/[!_.]*"))) == 0:
+        return
 
+    found = spark.read.parquet(path).schema
     for field in declared:
         if field.name not in found.names:
             raise SchemaDriftError(f"{path}: column {field.name} is missing")
