@@ -1 +1,8 @@
 """Payment order intake, idempotency and reconciliation as Spark jobs."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Code that runs inside tasks travels with them, so the package need only be installed where the application starts.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
