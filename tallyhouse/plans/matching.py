@@ -5,16 +5,13 @@ line with every order of such a group: each works out a key on which only real c
 """
 
 import string
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import BUSINESS_ZONE, MAX_LENGTHS
 from tallyhouse.functions.payments import business_date
+from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.hot_keys import salted_join
 from tallyhouse.operators.ordered import with_running_sums
 from tallyhouse.sources.schemas import MONEY, MONEY_TOTAL, ORDER, STATEMENT_LINE, STATUS_EVENT
@@ -30,9 +27,6 @@ SPELLING_PIECES = 256
 MIN_HABIT_SHARE = 0.0005
 MIN_HABIT_AMOUNTS = 3
 
-# How many links one task untangles in memory at a time.
-LINKS_PER_CHUNK = 500_000
-
 
 def orders_and_lines(orders: DataFrame, lines: DataFrame, zone: str) -> DataFrame:
     """Both sides in one table, each row with ``is_order``, its ``row_id``, its business ``day`` and ``unmatched``.
@@ -437,17 +431,8 @@ def linked_payment_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     homes = tangled.groupBy("order_no").agg(F.min("anchor").alias("home"))
 
     # Only anchors enter the graph, so the many orders of a placeholder ref are a single node.
-    edges = (
-        salted_join(tangled, homes, ["order_no"])
-        .where(F.col("anchor") != F.col("home"))
-        .select(F.col("anchor").alias("high"), F.col("home").alias("low"))
-        .distinct()
-    )
-    edges = _untangle_locally(edges).checkpoint()
-    while not _is_forest_of_stars(edges):
-        edges = _untangle_locally(_small_star(_large_star(edges).checkpoint())).checkpoint()
-
-    roots = edges.withColumnsRenamed({"high": "home", "low": "root"})
+    edges = salted_join(tangled, homes, ["order_no"]).select("anchor", "home")
+    roots = connected_components(edges).withColumnRenamed("node", "home")
     members = salted_join(homes, roots, ["home"], "left")
     members = members.select("order_no", F.coalesce("root", "home").alias("case_id")).checkpoint()
 
@@ -459,57 +444,3 @@ def linked_payment_cases(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("order_count"), F.sum("refs").alias("ref_count"))
     )
     return salted_join(members, cases, ["case_id"]).select("order_no", "case_id", "order_count", "ref_count")
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Hang each node's higher neighbours on the lowest node of its neighbourhood.
-
-    Alternating this with ``_small_star`` turns every component into a star in a number of rounds that grows only with
-    the logarithm of its size (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014).
-    """
-    lowest = edges.groupBy("high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", "low")
-    rehung = salted_join(edges, lowest, ["low"], "left")
-    return rehung.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Hang each node and its lower neighbours on the lowest of them."""
-    lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
-    moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return salted_join(edges, lowest, ["high"]).select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
-
-
-def _is_forest_of_stars(edges: DataFrame) -> bool:
-    """Whether every node that hangs on a lower one has no other edge."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_high").alias("hangs"), F.count("*").alias("degree"))
-    return nodes.where((F.col("hangs") == 1) & (F.col("degree") > 1)).isEmpty()
-
-
-def _untangle_locally(edges: DataFrame) -> DataFrame:
-    """Replace the edges that each task happens to hold by stars over the same nodes, which saves most rounds."""
-    chunk_size = LINKS_PER_CHUNK
-
-    def to_stars(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
-        ends = pa.concat_arrays([batch[end] for end in ("high", "low") for batch in chunk])
-        nodes = pc.unique(ends).sort()
-        high, low = np.split(pc.index_in(ends, nodes).to_numpy(), 2)
-        root = np.arange(len(nodes))
-        while (root[high] != root[low]).any():
-            np.minimum.at(root, np.maximum(root[high], root[low]), np.minimum(root[high], root[low]))
-            while (root != root[root]).any():
-                root = root[root]
-        leaves = np.flatnonzero(root != np.arange(len(nodes)))
-        return pa.record_batch({"high": nodes.take(leaves), "low": nodes.take(root[leaves])})
-
-    def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk = []
-        for batch in batches:
-            chunk.append(batch)
-            if sum(map(len, chunk)) >= chunk_size:
-                yield to_stars(chunk)
-                chunk = []
-        if chunk:
-            yield to_stars(chunk)
-
-    return edges.mapInArrow(in_chunks, edges.schema)
