@@ -15,7 +15,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.text_arrays import grams_within_texts, offsets_of, slices, to_characters, to_word_hashes
+from tallyhouse.llm.text_arrays import (
+    first_of_run,
+    grams_within_texts,
+    offsets_of,
+    slices,
+    to_characters,
+    to_word_hashes,
+)
 from tallyhouse.sources.storage import ensure_checkpoint_dir
 
 UNDETERMINED = "und"
@@ -27,6 +34,7 @@ FILTER_HASHES = 2
 MAX_LANGUAGES = 256
 
 FEATURE_BITS = 18
+DITTO = 0
 
 # A word is a run of letters and digits, or a run of other marks: "cheap$$$" has the words "cheap" and "$$$".
 WORD_OR_MARKS = re.compile(rb"[\w\x80-\xff]+|[^\w\s\x80-\xff]+")
@@ -299,11 +307,13 @@ def _word_gram_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.nda
     """Each text as a sparse row: feature numbers, their values and the rows' offsets.
 
     The values are n-gram counts scaled to unit length, so that long and short texts weigh alike. The last feature of
-    every row is the intercept.
+    every row is the intercept. A word that repeats the one before it becomes a ditto mark, so that what is learned
+    about stuffing a text with one word holds for all words.
     """
     intercept, width = 1 << FEATURE_BITS, 2 << FEATURE_BITS
     words, offsets = to_word_hashes([WORD_OR_MARKS.findall(text) for text in texts.to_pylist()])
     row_starts = np.arange(len(texts)) * width
+    words[~(first_of_run(words) | first_of_run(row_starts.repeat(np.diff(offsets))))] = DITTO
     cells = [row_starts + intercept]
     for length in (1, 2):
         grams, counts = grams_within_texts(words, offsets, length)
