@@ -9,7 +9,6 @@ A text is known by its 128-bit ``digest``. Until it is compared, a 64-bit ``hand
 merely adds a candidate.
 """
 
-import math
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from itertools import chain, groupby
@@ -248,7 +247,7 @@ def remove_similar_lines(
 
     A line is the set of its character shingles, without the white space around it. A shorter line only matches its
     copies. Lines that agree in a band of their MinHash signatures are compared exactly, so no link is false. With the
-    defaults, 99.2 percent of the links at the threshold are found, 99.95 percent at 85 percent, and all exact copies.
+    defaults, about 99 percent of the links at the threshold are found, 99.9 at 85 percent, and all exact copies.
 
     The first line of a group is the one with the least ``doc_id``, null first, and then the least line number. Rows
     that share an id are ordered by a hash of their text; rows equal in both are one document, and each gets its result.
@@ -266,7 +265,9 @@ def remove_similar_lines(
     )
     with _early_shuffle_cleanup(documents.sparkSession):
         ensure_checkpoint_dir(documents.sparkSession)
-        postings = _shared_bands(lines.select("text"), shingle_chars, bands, band_rows)
+        line_breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
+        all_lines = documents.agg(F.zeroifnull(F.sum(line_breaks + 1))).first()[0]
+        postings = _shared_bands(lines.select("text"), all_lines, shingle_chars, bands, band_rows)
         members, candidates = _gather_cells(postings, lines.select("text"))
         roots = _similarity_classes(members, candidates, lambda texts: _link_lines(texts, shingle_chars, min_percent))
 
@@ -299,13 +300,13 @@ def remove_similar_lines(
     )
 
 
-def _shared_bands(lines: DataFrame, shingle_chars: int, bands: int, band_rows: int) -> DataFrame:
+def _shared_bands(lines: DataFrame, n_lines: int, shingle_chars: int, bands: int, band_rows: int) -> DataFrame:
     """The ``key`` and ``handle`` of each band that a line has in common with a different line.
 
     Nearly all keys are unique, so they travel to their stripes packed in arrays. Of the lines that share a key within a
     task, one goes to the key's stripe. The others need no answer and go to any stripe, which spreads a hot key.
     """
-    n_stripes = max(math.ceil(lines.count() * bands / BAND_KEYS_AT_ONCE), 1)
+    n_stripes = n_lines * bands // BAND_KEYS_AT_ONCE + 1
 
     def pack(handles: list[np.ndarray], keys: list[np.ndarray]) -> pa.RecordBatch:
         handles, distinct = np.unique(np.concatenate(handles), return_index=True)
@@ -326,7 +327,7 @@ def _shared_bands(lines: DataFrame, shingle_chars: int, bands: int, band_rows: i
         handles, keys = [], []
         for batch in batches:
             handles.append(batch["handle"].to_numpy().copy())
-            keys += [band_keys(texts, shingle_chars, bands, band_rows) for texts in slices(batch["text"])]
+            keys.append(band_keys(batch["text"], shingle_chars, bands, band_rows))
             if sum(map(len, handles)) * bands >= BAND_KEYS_AT_ONCE:
                 yield pack(handles, keys)
                 handles, keys = [], []
@@ -352,21 +353,35 @@ def _shared_bands(lines: DataFrame, shingle_chars: int, bands: int, band_rows: i
 
 
 def band_keys(lines: pa.Array, shingle_chars: int, bands: int, band_rows: int) -> np.ndarray:
-    """For each line, a 64-bit key of each band of its MinHash signature."""
-    padded = pc.utf8_rpad(lines, shingle_chars, "\n")
-    shingles, counts = grams_within_texts(*to_characters(padded), shingle_chars)
-    shingles, starts = shingles.astype(np.uint32), offsets_of(counts)[:-1]
-
-    # Multiplying by an odd number permutes the 32-bit hashes.
-    factors = mix(np.arange(1, bands * band_rows + 1, dtype=np.uint64)).astype(np.uint32) | 1
-    signatures, permuted = np.empty((len(factors), len(lines)), np.uint32), np.empty_like(shingles)
-    for factor, minima in zip(factors, signatures):
-        np.minimum.reduceat(np.multiply(shingles, factor, out=permuted), starts, out=minima)
-
-    keys = np.arange(bands, dtype=np.uint64)[:, None] << 32
-    for row_of_each_band in signatures.reshape(band_rows, bands, -1):
+    """For each line, a 64-bit key of each band of its MinHash signature.
+
+    One hash deals the shingles into as many bins as the signature has values, and each bin takes its minimum. An empty
+    bin copies the first filled bin on its own fixed list, which keeps the chance of agreement equal to the similarity
+    (Shrivastava, "Optimal Densification for Fast and Accurate Minwise Hashing", 2017).
+    """
+    n_bins, no_minimum = bands * band_rows, np.iinfo(np.int64).max
+    donor_bins = np.argsort(mix(np.arange(n_bins**2, dtype=np.uint64)).reshape(n_bins, n_bins), axis=0)
+
+    signatures = []
+    for some_lines in slices(pc.utf8_rpad(lines, shingle_chars, "\n")):
+        shingles, counts = grams_within_texts(*to_characters(some_lines), shingle_chars)
+        bins = ((shingles & 0xFFFFFFFF) * n_bins >> 32).view(np.int64)
+        minima = np.full(len(some_lines) * n_bins, no_minimum)
+        np.minimum.at(minima, np.arange(0, len(minima), n_bins).repeat(counts) + bins, shingles.view(np.int64))
+        signatures.append(minima)
+
+    minima, signatures = np.concatenate(signatures), np.concatenate(signatures)
+    line_numbers, bins = np.nonzero(minima.reshape(-1, n_bins) == no_minimum)
+    starts = line_numbers * n_bins
+    for donors in donor_bins:
+        signatures[starts + bins] = copied = minima[starts + donors[bins]]
+        still_empty = np.flatnonzero(copied == no_minimum)
+        starts, bins = starts[still_empty], bins[still_empty]
+
+    keys = mix(np.arange(bands, dtype=np.uint64))
+    for row_of_each_band in np.hsplit(signatures.view(np.uint64).reshape(-1, n_bins), band_rows):
         keys = mix(keys ^ row_of_each_band)
-    return keys.T.view(np.int64)
+    return keys.view(np.int64)
 
 
 def _link_lines(lines: list[str], shingle_chars: int, min_percent: int) -> Iterator[tuple[int, int]]:

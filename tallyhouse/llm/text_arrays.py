@@ -21,6 +21,9 @@ MIX_FACTORS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Cut an array of texts into consecutive slices of about ``size`` bytes. A longer text stays whole."""
+    # Once glibc has seen a large block freed, it keeps the memory of one slice for the next instead of returning it.
+    np.empty(24 << 20, np.uint8)
+
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy() + 1, dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // size, prepend=-1))
     for first, last in pairwise([*cuts.tolist(), len(texts)]):
