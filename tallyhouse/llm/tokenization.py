@@ -1,15 +1,20 @@
 """Encode documents into the pieces of a SentencePiece vocabulary, and decode them again.
 
-A text is cut into the pieces with the highest sum of scores. An Aho-Corasick automaton reads it once, and at each byte
-its output links list the pieces that end there, each of which may improve the best score up to that byte.
+A text is cut into the pieces with the highest sum of scores. An Aho-Corasick automaton reads it once, and at each
+character its output links list the pieces that end there, each of which may improve the best score up to that point.
 
-This is how SentencePiece applies a unigram model. A vocabulary that was trained by merging pairs gives valid ids that
-decode to the same text, but not always the ids that replaying its merges would give.
+In a vocabulary that was built by merging pairs, the scores are merge ranks, and their sum alone would prefer "t" and
+"he" to "the". There a piece may only follow one from which the merges would leave it apart. Exactly one path obeys that
+rule throughout, and it has the ids that SentencePiece itself gives (Berglund and van der Merwe, "Formalizing BPE
+Tokenization", 2023).
 """
 
+import math
 import os
 from collections.abc import Iterator
+from itertools import pairwise
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,12 +26,12 @@ from tallyhouse.llm.text_arrays import offsets_of, slices, to_bytes
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-# SentencePiece's sign for a space, and how far below the worst piece it scores a character that has no piece.
+# SentencePiece's sign for a space.
 SPACE_SIGN = "▁"
-UNKNOWN_PENALTY = 10.0
 
-# A word is segmented once for all its uses in this much text.
+# How much text is encoded at a time, and how many words, and pairs of pieces, a task remembers.
 ENCODING_BYTES = 2 << 20
+REMEMBERED = 400_000
 
 
 def sentencepiece_tokens(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -51,7 +56,7 @@ def encode_documents(documents: DataFrame, model: "PieceModel") -> DataFrame:
                 round_trips = pc.equal(model.decode(ids), texts).fill_null(True)
                 yield pa.StructArray.from_arrays([ids, round_trips], ["ids", "round_trips"])
 
-    return documents.withColumn("token_ids", encode(F.col("text").cast("binary"))).withColumns(
+    return documents.withColumn("token_ids", encode(F.make_valid_utf8("text").cast("binary"))).withColumns(
         {
             "token_ids": F.col("token_ids.ids"),
             "n_tokens": F.zeroifnull(F.array_size("token_ids.ids")).cast("long"),
@@ -75,23 +80,25 @@ def decode_documents(encoded: DataFrame, model: "PieceModel") -> DataFrame:
 
 
 class PieceModel:
-    """A SentencePiece vocabulary as an automaton over UTF-8 bytes, in arrays that step many words at once.
+    """A SentencePiece vocabulary with an automaton over its pieces.
 
     The file is read where the application starts; by default it is ``DEFAULT_MODEL`` in the folder ``TOKENIZER_DIR``.
     It must have byte fallback and leave text unnormalised, since only then does every text survive a round trip.
+    ``follow_merges`` is by default on if all scores are whole numbers, as ranks are and log probabilities are not.
     """
 
-    def __init__(self, path: str | None = None):
+    def __init__(self, path: str | None = None, follow_merges: bool | None = None):
         path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
         vocabulary = sentencepiece.SentencePieceProcessor(model_file=path)
-        self.byte_ids = np.array([vocabulary.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
+        self.unknown_id = vocabulary.unk_id()
+        self.byte_ids = [vocabulary.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         probe = " A  ﬁ\n"
-        if vocabulary.unk_id() in self.byte_ids or vocabulary.normalize(probe).replace(SPACE_SIGN, " ") != f" {probe}":
+        if self.unknown_id in self.byte_ids or vocabulary.normalize(probe).replace(SPACE_SIGN, " ") != f" {probe}":
             raise ValueError(f"{path} lacks byte fallback or normalises text")
 
-        spellings, pieces = [], {}
+        spellings, self.ids, self.scores = [], {}, {}
         for piece_id in range(len(vocabulary)):
-            piece = vocabulary.id_to_piece(piece_id)
+            piece = vocabulary.id_to_piece(piece_id).replace(SPACE_SIGN, " ")
             if vocabulary.is_byte(piece_id):
                 spellings.append(bytes([int(piece[1:-1], 16)]))
             elif vocabulary.is_unknown(piece_id):
@@ -99,36 +106,22 @@ class PieceModel:
             elif vocabulary.is_control(piece_id) or vocabulary.is_unused(piece_id):
                 spellings.append(b"")
             else:
-                spellings.append(piece.replace(SPACE_SIGN, " ").encode())
-                pieces[spellings[-1]] = piece_id
-
-        self.unknown_id = vocabulary.unk_id()
+                spellings.append(piece.encode())
+                self.ids[piece], self.scores[piece] = piece_id, vocabulary.get_score(piece_id)
         self.spellings = pa.array(spellings, pa.binary())
-        self.lengths = np.array([len(spelling) for spelling in spellings])
-        self.scores = np.array([vocabulary.get_score(piece_id) for piece_id in range(len(vocabulary))])
-
-        # A character in byte ids costs the penalty once, at its first byte.
-        self.scores[self.byte_ids] = self.scores.min() - UNKNOWN_PENALTY
-        self.scores[self.byte_ids[0x80:0xC0]] = 0
-        self._build_automaton(pieces)
-
-    def _build_automaton(self, pieces: dict[bytes, int]) -> None:
-        """Make a state of every prefix of a piece. State 0 is the empty prefix, and edge ``i`` leads to state i + 1."""
-        prefixes = {piece[:length] for piece in pieces for length in range(len(piece) + 1)}
-        prefixes = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
-        states = {prefix: state for state, prefix in enumerate(prefixes)}
-
-        def longest_suffix(prefix: bytes, among: dict[bytes, int]) -> int:
-            return next((states[prefix[start:]] for start in range(1, len(prefix)) if prefix[start:] in among), 0)
+        self.follow_merges = all(map(float.is_integer, self.scores.values())) if follow_merges is None else follow_merges
 
-        self.edges = np.array([states[prefix[:-1]] * 256 + prefix[-1] for prefix in prefixes[1:]])
-        self.piece_ids = np.array([pieces.get(prefix, -1) for prefix in prefixes])
-        self.failure_links = np.array([longest_suffix(prefix, states) for prefix in prefixes])
-        self.output_links = np.array([longest_suffix(prefix, pieces) for prefix in prefixes])
-        self.first_outputs = np.where(self.piece_ids >= 0, np.arange(len(prefixes)), self.output_links)
+        self.automaton = ahocorasick.Automaton()
+        for piece, score in self.scores.items():
+            self.automaton.add_word(piece, (piece, len(piece), score))
+        self.automaton.make_automaton()
 
-        self.separates = np.ones(1 << 16, bool)
-        self.separates[[prefix[-2] * 256 + prefix[-1] for prefix in prefixes if len(prefix) > 1]] = False
+        # Whether two bytes, the second of which starts a character, never stand side by side in a piece.
+        self.separates = np.ones((256, 256), bool)
+        self.separates[:, 0x80:0xC0] = False
+        for pair in {pair for piece in self.ids for pair in pairwise(piece.encode())}:
+            self.separates[pair] = False
+        self.known_words, self.known_pairs = {}, {}
 
     def encode(self, texts: pa.BinaryArray) -> pa.ListArray:
         """The ids of each text, which gets a leading space as in SentencePiece.
@@ -141,58 +134,51 @@ class PieceModel:
         data, offsets = np.insert(data, offsets[:-1][filled], ord(" ")), offsets + offsets_of(filled)
 
         is_border = np.zeros(len(data) + 1, bool)
-        is_border[1:-1] = self.separates[data[:-1].astype(np.uint16) * 256 + data[1:]]
+        is_border[1:-1] = self.separates[data[:-1], data[1:]]
         is_border[offsets] = True
         borders = np.flatnonzero(is_border)
         buffers = [None, pa.py_buffer(borders), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(borders) - 1, buffers).dictionary_encode()
-
-        ids = self._segment(*to_bytes(words.dictionary)).take(words.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(borders.searchsorted(offsets)), ids.values, mask=texts.is_null())
-
-    def _segment(self, data: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
-        """The best pieces of each word. All words advance together, one byte per step."""
-        lengths = np.diff(offsets)
-        origins = offsets[:-1] + np.arange(len(lengths))
-        best_scores = np.zeros(len(data) + len(lengths))
-        last_pieces = np.full(len(best_scores), -1, np.int32)
-
-        words, states = np.arange(len(lengths)), np.zeros(len(lengths), np.int64)
-        for step in range(lengths.max(initial=0)):
-            unfinished = lengths[words] > step
-            words, states = words[unfinished], states[unfinished]
-            read, ends = data[offsets[words] + step], origins[words] + step + 1
-            states = self._advance(states, read)
-
-            fallbacks = self.byte_ids[read]
-            best_scores[ends], last_pieces[ends] = best_scores[ends - 1] + self.scores[fallbacks], fallbacks
-            outputs = self.first_outputs[states]
-            while len(matched := np.flatnonzero(outputs)):
-                outputs, ends = outputs[matched], ends[matched]
-                pieces = self.piece_ids[outputs]
-                scores = best_scores[ends - self.lengths[pieces]] + self.scores[pieces]
-                better = np.flatnonzero(scores > best_scores[ends])
-                best_scores[ends[better]], last_pieces[ends[better]] = scores[better], pieces[better]
-                outputs = self.output_links[outputs]
-
-        on_best_path, ends = np.zeros(len(best_scores), bool), origins + lengths
-        while len(ends := ends[last_pieces[ends] >= 0]):
-            on_best_path[ends] = True
-            ends = ends - self.lengths[last_pieces[ends]]
-        path = np.flatnonzero(on_best_path)
-        return pa.ListArray.from_arrays(np.append(path.searchsorted(origins), len(path)), last_pieces[path])
-
-    def _advance(self, states: np.ndarray, read: np.ndarray) -> np.ndarray:
-        """The state after reading one more byte in each state, following failure links until an edge takes it."""
-        reached, waiting = np.zeros_like(states), np.arange(len(states))
-        while len(waiting):
-            wanted = states * 256 + read[waiting]
-            edges = self.edges.searchsorted(wanted)
-            found = self.edges.take(edges, mode="clip") == wanted
-            reached[waiting[found]] = edges[found] + 1
-            retry = ~found & (states > 0)
-            waiting, states = waiting[retry], self.failure_links[states[retry]]
-        return reached
+        words = pa.Array.from_buffers(pa.large_string(), len(borders) - 1, buffers).dictionary_encode()
+
+        distinct = words.dictionary.to_pylist()
+        ids = pa.array([self.known_words.get(word) or self._segment(word) for word in distinct], pa.list_(pa.int32()))
+        ids = ids.take(words.indices)
+        text_offsets = ids.offsets.take(borders.searchsorted(offsets))
+        return pa.ListArray.from_arrays(text_offsets, ids.values, mask=texts.is_null())
+
+    def _segment(self, word: str) -> tuple[int, ...]:
+        """The ids of a word, by Viterbi search. The search starts afresh behind a character that has no piece."""
+        best, fresh_start = {}, (0.0, "")
+        for last, (piece, length, score) in self.automaton.iter(word):
+            if self.follow_merges and last in best:
+                continue
+            score_before, previous = best.get(last - length, fresh_start)
+            if (last not in best or score_before + score > best[last][0]) and self._may_follow(previous, piece):
+                best[last] = score_before + score, piece
+
+        backwards, last = [], len(word) - 1
+        while last >= 0:
+            _, piece = best.get(last, fresh_start)
+            backwards += [self.ids[piece]] if piece else [self.byte_ids[byte] for byte in word[last].encode()[::-1]]
+            last -= len(piece) or 1
+
+        if len(self.known_words) + len(self.known_pairs) > REMEMBERED:
+            max(self.known_words, self.known_pairs, key=len).clear()
+        self.known_words[word] = tuple(backwards[::-1])
+        return self.known_words[word]
+
+    def _may_follow(self, previous: str, piece: str) -> bool:
+        """Whether merging the characters of two pieces, best rank first and then leftmost, ends in those two pieces."""
+        verdict = self.known_pairs.get((previous, piece)) if self.follow_merges else True
+        if verdict is None:
+            parts = [*previous, *piece]
+            while ranks := [self.scores.get(left + right, -math.inf) for left, right in pairwise(parts)]:
+                place = ranks.index(max(ranks))
+                if ranks[place] == -math.inf:
+                    break
+                parts[place : place + 2] = [parts[place] + parts[place + 1]]
+            verdict = self.known_pairs[previous, piece] = parts[-1] == piece
+        return verdict
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes that each list of ids spells, without the leading space that encoding adds."""
