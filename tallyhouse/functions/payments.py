@@ -1,5 +1,8 @@
 """Definitions on which all jobs must agree: the business day, order numbers, payload hashes and the response."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +11,9 @@ SECONDS_PER_DAY = 24 * 60 * 60
 # Writer options that give instants like 2024-03-01T09:05:00.000000Z. Spark's default would cut off the microseconds.
 UTC_TEXT_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"}
 
+# The secret behind the order numbers of previews and trial runs, which no caller ever gets to see.
+TRIAL_SECRET = "trial"
+
 # The members of the public response, with the order columns behind them. All other columns stay private.
 RESPONSE_MEMBERS = {
     "orderNo": "order_no",
@@ -28,12 +34,32 @@ def business_date(instant: Column | str, zone: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(local_seconds / SECONDS_PER_DAY).cast("int"))
 
 
+def start_of_day(day: date, zone: str, days_later: int = 0) -> Column:
+    """The first instant of a business date. It is a constant, so a comparison with it reaches the Parquet scan."""
+    days = (day - date(1970, 1, 1)).days + days_later
+    return F.to_utc_timestamp(F.timestamp_seconds(F.lit(days * SECONDS_PER_DAY)), zone)
+
+
+def during_dates(instant: str, dates: Collection[date], zone: str) -> Column:
+    """Whether an instant lies on one of some business dates, as one pair of bounds for each run of adjacent dates."""
+    days = sorted(set(dates))
+    if not days:
+        return F.lit(False)
+    gaps = [index for index in range(1, len(days)) if (days[index] - days[index - 1]).days > 1]
+    if gaps:
+        middle = gaps[len(gaps) // 2]
+        return during_dates(instant, days[:middle], zone) | during_dates(instant, days[middle:], zone)
+    return (F.col(instant) >= start_of_day(days[0], zone)) & (F.col(instant) < start_of_day(days[-1], zone, 1))
+
+
 def order_number(secret: str) -> Column:
     """``PO_`` and 32 hex digits for the request in this row.
 
     A random number would change when a lost task runs again. This one does not, and still tells callers nothing
     about the size of the table. Nobody can predict it without the secret.
     """
+    if not secret:
+        raise ValueError("order numbers need a secret")
     digest = F.sha2(F.concat_ws("|", F.lit(secret), "request_id", F.unix_micros("received_at")), 256)
     return F.concat(F.lit("PO_"), F.substring(digest, 1, 32))
 

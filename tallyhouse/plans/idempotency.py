@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.domain import OUTCOME_STATUSES, REJECTED_STATUS
 from tallyhouse.functions.json_text import with_json_object
-from tallyhouse.functions.payments import order_number, payload_hash, response_json
+from tallyhouse.functions.payments import TRIAL_SECRET, order_number, payload_hash, response_json
 from tallyhouse.operators.hot_keys import salted_join
 from tallyhouse.operators.ordered import exact_percentile, with_previous_row, with_running_sums
 from tallyhouse.plans.validation import check_requests
 from tallyhouse.sources.schemas import LEDGER_RECORD, MONEY_TOTAL, ORDER, REQUEST, STATEMENT_LINE, STATUS_EVENT
-from tallyhouse.sources.storage import FRESH_ATTEMPT, ensure_checkpoint_dir, new_work_dir
+from tallyhouse.sources.storage import FRESH_ATTEMPT, check_schema, ensure_checkpoint_dir, new_work_dir
 
 # What is kept of an accepted request. The first two columns say which of several requests came first.
 ATTEMPT_COLUMNS = ["received_at", "request_id", "completed_at", "merchant_id", "amount", "currency"]
@@ -59,11 +59,12 @@ def deduplicate_requests(spark: SparkSession, data_dir: str, per_merchant: bool
     )
 
 
-def extend_ledger(spark: SparkSession, requests_path: str, ledger_path: str, secret: str = "") -> None:
+def extend_ledger(spark: SparkSession, requests_path: str, ledger_path: str, secret: str) -> None:
     """Add a record, with payload hash and response, for each key that the ledger has not seen.
 
     Stored records never change, and a rerun finds every key known.
     """
+    check_schema(spark, ledger_path, LEDGER_RECORD)
     requests = spark.read.schema(REQUEST).parquet(requests_path)
     ledger = spark.read.schema(LEDGER_RECORD).parquet(ledger_path)
 
@@ -83,7 +84,7 @@ def new_idempotency_records(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger_path = f"{new_work_dir(spark)}/ledger"
     before = spark.read.schema(LEDGER_RECORD).parquet(f"{data_dir}/idempotency_record.parquet")
     before.write.parquet(ledger_path)
-    extend_ledger(spark, f"{data_dir}/payment_request.parquet", ledger_path)
+    extend_ledger(spark, f"{data_dir}/payment_request.parquet", ledger_path, TRIAL_SECRET)
 
     after = spark.read.schema(LEDGER_RECORD).parquet(ledger_path)
     return after.join(before, "idempotency_key", "left_anti")

@@ -4,26 +4,36 @@ Without a ledger the idempotency key is ignored, and every retry charges the pay
 retries gives one order. Both ways are safe to rerun, because each order remembers the request that made it.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import BUSINESS_ZONE
-from tallyhouse.functions.payments import RESPONSE_MEMBERS, business_date, order_number, payload_hash, response_json
+from tallyhouse.functions.payments import (
+    RESPONSE_MEMBERS,
+    TRIAL_SECRET,
+    business_date,
+    order_number,
+    payload_hash,
+    response_json,
+)
 from tallyhouse.plans.idempotency import ATTEMPT_COLUMNS, collapse_retries
-from tallyhouse.plans.order_table import broken_constraints, create_order_table
+from tallyhouse.plans.order_table import create_order_table, require_storable
 from tallyhouse.plans.validation import check_requests
 from tallyhouse.sources.schemas import LEDGER_RECORD, ORDER, REQUEST, STORED_ORDER
 from tallyhouse.sources.storage import (
     FRESH_ATTEMPT,
+    ORDER_NUMBER_FILTER,
+    Bookmark,
     check_schema,
     ensure_checkpoint_dir,
     finish_interrupted_rewrite,
     new_work_dir,
+    staged_rewrite,
 )
 
-
-class ConstraintError(ValueError):
-    """New orders would break a constraint or a unique key of the order table."""
+# The keys of a batch of up to this many requests are broadcast, as hashes, so that the ledger need not be shuffled.
+BROADCAST_KEYS = 2_000_000
 
 
 def number_by_arrival(requests: DataFrame, last_id: int) -> DataFrame:
@@ -39,18 +49,16 @@ def number_by_arrival(requests: DataFrame, last_id: int) -> DataFrame:
         .checkpoint()
     )
 
-    # The window and the broadcast see one row per partition.
-    shifts = (
-        arrivals.groupBy("partition")
-        .agg(F.count("*").alias("size"), F.max("serial").alias("last_serial"))
-        .withColumn("shift", F.sum("size").over(Window.orderBy("partition")) - F.col("last_serial"))
-        .checkpoint()
-    )
-    numbered = arrivals.join(F.broadcast(shifts), "partition")
-    return numbered.select(*requests.columns, (F.col("serial") + F.col("shift") + last_id).alias("id"))
+    # The driver sees one row per partition.
+    partitions = arrivals.groupBy("partition").agg(F.count("*"), F.max("serial")).collect()
+    shifts = np.zeros(max((row.partition for row in partitions), default=0) + 1, np.int64)
+    for partition, size, last_serial in sorted(partitions):
+        last_id += size
+        shifts[partition] = last_id - last_serial
+    return arrivals.select(*requests.columns, (F.col("serial") + F.lit(shifts)[F.col("partition")]).alias("id"))
 
 
-def open_orders(accepted: DataFrame, last_id: int, zone: str, secret: str = "") -> DataFrame:
+def open_orders(accepted: DataFrame, last_id: int, zone: str, secret: str) -> DataFrame:
     """Make an ``INIT`` order of each distinct accepted request, numbered in order of arrival after ``last_id``.
 
     Orders take the time of their request and not of the job, so a backfill lands on the right business day. A request
@@ -76,78 +84,99 @@ def open_orders(accepted: DataFrame, last_id: int, zone: str, secret: str = "")
     )
 
 
-def require_storable(orders: DataFrame, stored: DataFrame) -> None:
-    """Raise if a new order breaks a constraint, or shares its number with another new or stored order.
+def resume_intake(table_path: str, ledger_path: str | None, spark: SparkSession) -> int:
+    """Complete what a stopped intake left undone, and return the highest id that was ever given out.
 
-    Ids need no such test: they count upward from the highest stored one.
+    A bookmark holds the id up to which intake is complete, ledger included. The scan for higher ids is pushed down, so
+    of all older files only the footers are read. A table or ledger that does not exist yet starts empty.
     """
-    invalid = (
-        orders.groupBy("order_no", broken_constraints().alias("problem"))
-        .count()
-        .where((F.col("problem") != "") | (F.col("count") > 1))
-        .orderBy("order_no")
-        .first()
-    )
-    if invalid:
-        problem = invalid.problem or "order_no:REPEATED"
-        raise ConstraintError(f"no order was stored, because {invalid.order_no} breaks {problem}")
+    spark.createDataFrame([], STORED_ORDER).write.mode("ignore").partitionBy("business_date").parquet(table_path)
+    finish_interrupted_rewrite(spark, table_path, "business_date")
+    check_schema(spark, table_path, STORED_ORDER)
+    complete_through = Bookmark(spark, f"{table_path}/_intake").read()
+    later = spark.read.schema(STORED_ORDER).parquet(table_path).where(F.col("id") > complete_through)
+    last_id, later_keys = later.agg(F.max("id"), F.count("idempotency_key")).first()
+
+    if ledger_path:
+        spark.createDataFrame([], LEDGER_RECORD).write.mode("ignore").parquet(ledger_path)
+        check_schema(spark, ledger_path, LEDGER_RECORD)
+    if ledger_path and later_keys:
+        unrecorded = (
+            later.where(F.col("idempotency_key").isNotNull())
+            .join(spark.read.schema(LEDGER_RECORD).parquet(ledger_path), "idempotency_key", "left_anti")
+            .withColumnRenamed("created_at", "received_at")
+            .select(*LEDGER_RECORD.names)
+        )
+        unrecorded.write.mode("append").options(**FRESH_ATTEMPT).parquet(ledger_path)
+    return last_id or complete_through
 
-    taken = stored.join(orders, "order_no", "left_semi").agg(F.min("order_no")).first()[0]
-    if taken:
-        raise ConstraintError(f"no order was stored, because {taken} breaks order_no:ALREADY_STORED")
 
+def append_payments(
+    payments: DataFrame,
+    same_days: DataFrame,
+    last_id: int,
+    table_path: str,
+    ledger_path: str | None,
+    zone: str,
+    secret: str,
+) -> tuple[DataFrame, int]:
+    """Store an order for each payment that has none yet, and a ledger record for each key. Returns orders and last id.
 
-def store_orders(
-    accepted: DataFrame, table_path: str, zone: str, ledger_path: str | None = None, secret: str = ""
-) -> DataFrame:
+    ``same_days`` holds the stored orders on the payments' business dates. An order's date and number both follow from
+    the time of its request, so no other date can hold an earlier order of these requests, or one of their numbers.
+
+    The numbered orders are staged before they are appended, and each holds its ledger record in its own row. After a
+    stop at any point, ``resume_intake`` therefore arrives at the same tables as an undisturbed run.
+    """
+    unserved = payments.join(same_days.dropna(subset="request_id"), "request_id", "left_anti")
+    orders, appended = open_orders(unserved, last_id, zone, secret), Observation()
+
+    def verify(rows: DataFrame) -> None:
+        require_storable(rows, ["order_no"], same_days)
+
+    with staged_rewrite(orders, table_path, "business_date", None, verify) as rows:
+        (
+            rows.observe(appended, F.count("*").alias("orders"), F.count("idempotency_key").alias("keys"))
+            .sortWithinPartitions("business_date", "id")
+            .write.mode("append")
+            .options(**FRESH_ATTEMPT, **ORDER_NUMBER_FILTER)
+            .partitionBy("business_date")
+            .parquet(table_path)
+        )
+        if appended.get["keys"]:
+            records = rows.where(F.col("idempotency_key").isNotNull()).withColumnRenamed("created_at", "received_at")
+            records.select(*LEDGER_RECORD.names).write.mode("append").options(**FRESH_ATTEMPT).parquet(ledger_path)
+
+    last_id += appended.get["orders"]
+    Bookmark(payments.sparkSession, f"{table_path}/_intake").move_to(last_id)
+    return orders, last_id
+
+
+def store_orders(accepted: DataFrame, table_path: str, zone: str, ledger_path: str | None, secret: str) -> DataFrame:
     """Append the orders that distinct accepted requests call for, and return them with any that already existed.
 
-    A new ledger record is written in its order's own row, so neither can exist without the other, and is then copied
-    to the ledger. After a stop between the two steps the key counts as used, and a rerun completes the copy. A table
-    or ledger that does not exist yet starts empty.
+    Of the order table only the requests' own dates are read, and of the ledger only the key column, once.
     """
     spark = accepted.sparkSession
-    spark.createDataFrame([], STORED_ORDER).write.mode("ignore").partitionBy("business_date").parquet(table_path)
-    finish_interrupted_rewrite(spark, table_path, "business_date")
-    check_schema(spark, table_path, STORED_ORDER)
+    last_id = resume_intake(table_path, ledger_path, spark)
+    dates, n_keys = accepted.agg(F.collect_set(business_date("received_at", zone)), F.count("idempotency_key")).first()
     stored = spark.read.schema(STORED_ORDER).parquet(table_path)
+    same_days = stored.where(F.col("business_date").isin(dates) & (F.col("id") <= last_id))
 
     if ledger_path:
-        spark.createDataFrame([], LEDGER_RECORD).write.mode("ignore").parquet(ledger_path)
-        ledger = spark.read.schema(LEDGER_RECORD).parquet(ledger_path)
-        used_keys = ledger.select("idempotency_key").unionByName(stored.select("idempotency_key")).dropna()
         keyless = accepted.where(F.col("idempotency_key").isNull())
         keyed = accepted.where(F.col("idempotency_key").isNotNull())
+        used_keys = spark.read.schema(LEDGER_RECORD).parquet(ledger_path).select("idempotency_key")
+        if n_keys <= BROADCAST_KEYS:
+            hashes = F.broadcast(keyed.select(F.xxhash64("idempotency_key").alias("key_hash")))
+            used_keys = used_keys.join(hashes, F.xxhash64("idempotency_key") == F.col("key_hash"), "left_semi")
         first_uses = collapse_retries(keyed).join(used_keys, "idempotency_key", "left_anti")
         payments = first_uses.unionByName(keyless, allowMissingColumns=True)
     else:
         payments = accepted.withColumn("idempotency_key", F.lit(None).cast("string"))
 
-    # An order made by an earlier run of these requests can only lie on one of their own dates.
-    dates = [row[0] for row in accepted.select(business_date("received_at", zone)).distinct().collect()]
-    last_id = stored.agg(F.max("id")).first()[0] or 0
-    earlier = stored.where(F.col("business_date").isin(dates) & (F.col("id") <= last_id)).dropna(subset="request_id")
-
-    orders = open_orders(payments.join(earlier, "request_id", "left_anti"), last_id, zone, secret)
-    require_storable(orders, stored)
-    (
-        orders.sortWithinPartitions("business_date", "id")
-        .write.mode("append")
-        .options(**FRESH_ATTEMPT)
-        .partitionBy("business_date")
-        .parquet(table_path)
-    )
-
-    made = orders.unionByName(earlier.join(accepted, "request_id", "left_semi"))
-    if ledger_path:
-        records = (
-            made.where(F.col("idempotency_key").isNotNull())
-            .join(ledger, "idempotency_key", "left_anti")
-            .withColumnRenamed("created_at", "received_at")
-            .select(*LEDGER_RECORD.names)
-        )
-        records.write.mode("append").options(**FRESH_ATTEMPT).parquet(ledger_path)
-    return made
+    orders, _ = append_payments(payments, same_days, last_id, table_path, ledger_path, zone, secret)
+    return orders.unionByName(same_days.dropna(subset="request_id").join(accepted, "request_id", "left_semi"))
 
 
 def take_in_requests(
@@ -157,11 +186,13 @@ def take_in_requests(
     output_dir: str,
     zone: str,
     ledger_path: str | None = None,
-    secret: str = "",
+    *,
+    secret: str,
 ) -> None:
     """Validate a batch of requests and store their orders, one per idempotency key if a ledger is given.
 
     Invalid requests go to ``rejected`` with all their error codes, and the answer for each order to ``responses``.
+    The ``secret`` keeps the order numbers from being guessed.
     """
     requests = spark.read.schema(REQUEST).parquet(requests_path)
     checked = check_requests(requests).drop("amount_text").distinct().persist()
@@ -182,7 +213,7 @@ def order_intake(spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE)
     work_dir = new_work_dir(spark)
     table_path = f"{work_dir}/orders"
     create_order_table(spark, f"{data_dir}/payment_order.parquet", table_path, zone)
-    take_in_requests(spark, f"{data_dir}/payment_request.parquet", table_path, work_dir, zone)
+    take_in_requests(spark, f"{data_dir}/payment_request.parquet", table_path, work_dir, zone, secret=TRIAL_SECRET)
 
     orders = spark.read.schema(STORED_ORDER).parquet(table_path)
     return orders.where(F.col("request_id").isNotNull()).select("request_id", *ORDER.names, "business_date")
@@ -194,7 +225,8 @@ def idempotent_order_intake(spark: SparkSession, data_dir: str, zone: str = BUSI
     table_path, ledger_path = f"{work_dir}/orders", f"{work_dir}/ledger"
     create_order_table(spark, f"{data_dir}/payment_order.parquet", table_path, zone)
     spark.read.schema(LEDGER_RECORD).parquet(f"{data_dir}/idempotency_record.parquet").write.parquet(ledger_path)
-    take_in_requests(spark, f"{data_dir}/payment_request.parquet", table_path, work_dir, zone, ledger_path)
+    requests_path = f"{data_dir}/payment_request.parquet"
+    take_in_requests(spark, requests_path, table_path, work_dir, zone, ledger_path, secret=TRIAL_SECRET)
 
     orders = spark.read.schema(STORED_ORDER).parquet(table_path)
     return orders.where(F.col("request_id").isNotNull()).select(
@@ -212,7 +244,9 @@ def idempotent_order_intake(spark: SparkSession, data_dir: str, zone: str = BUSI
     )
 
 
-def create_orders(spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE, secret: str = "") -> DataFrame:
+def create_orders(
+    spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE, secret: str = TRIAL_SECRET
+) -> DataFrame:
     """Preview the orders that intake without a ledger would add, each with its request and key. Nothing is stored."""
     requests = spark.read.schema(REQUEST).parquet(f"{data_dir}/payment_request.parquet")
     stored = spark.read.schema(ORDER).parquet(f"{data_dir}/payment_order.parquet")
@@ -232,7 +266,7 @@ def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_by_arrival(arrivals, last_id=stored.agg(F.max("id")).first()[0] or 0)
 
 
-def assign_order_numbers(spark: SparkSession, data_dir: str, secret: str = "") -> DataFrame:
+def assign_order_numbers(spark: SparkSession, data_dir: str, secret: str = TRIAL_SECRET) -> DataFrame:
     """Give each accepted request the public order number that intake would use under the same secret."""
     requests = spark.read.schema(REQUEST).parquet(f"{data_dir}/payment_request.parquet")
     arrivals = check_requests(requests).where(F.col("accepted")).select("request_id", "received_at").distinct()

@@ -18,6 +18,7 @@ from tallyhouse.plans.order_table import create_order_table
 from tallyhouse.sources.schemas import MONEY_TOTAL, ORDER, ORDER_LOOKUP, STATEMENT_LINE, STATUS_EVENT, STORED_ORDER
 from tallyhouse.sources.storage import (
     FRESH_ATTEMPT,
+    ORDER_NUMBER_FILTER,
     check_schema,
     ensure_checkpoint_dir,
     finish_interrupted_rewrite,
@@ -152,7 +153,7 @@ def merge_status_events(spark: SparkSession, events_path: str, table_path: str,
             rows.hint("rebalance", "business_date")
             .sortWithinPartitions("business_date", "id")
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .options(partitionOverwriteMode="dynamic", **ORDER_NUMBER_FILTER)
             .partitionBy("business_date")
             .parquet(table_path)
         )
@@ -216,7 +217,8 @@ def status_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     events = spark.read.schema(STATUS_EVENT).parquet(f"{data_dir}/status_event.parquet")
 
     # Later callbacks never undo a move, so one replay per order answers the lookups of all times.
-    histories = replay_events(orders, events).select("order_no", "created_at", "first_move", "second_move")
+    asked_about = orders.join(lookups.select("order_no").distinct(), "order_no", "left_semi")
+    histories = replay_events(asked_about, events).select("order_no", "created_at", "first_move", "second_move")
     asked_at = F.col("asked_at")
     existed = F.col("created_at") <= asked_at
     move_in_force = F.coalesce(

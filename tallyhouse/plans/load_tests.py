@@ -18,6 +18,7 @@ from tallyhouse.domain import (
     WARMUP_MERCHANT,
 )
 from tallyhouse.functions.json_text import with_json_object
+from tallyhouse.functions.payments import TRIAL_SECRET
 from tallyhouse.operators.ordered import exact_percentile, with_running_sums
 from tallyhouse.plans.idempotency import ATTEMPT_COLUMNS
 from tallyhouse.plans.intake import store_orders
@@ -29,9 +30,6 @@ from tallyhouse.sources.storage import new_work_dir
 # A call is logged when it ends, so its order may have been written up to this long before.
 LONGEST_CALL_SECONDS = 120
 
-# A point of some other metric that is not cut off. Most lines are such points, and they need no parsing.
-OTHER_POINT = r'\A\{"metric":"(?!http_req_duration")\w+",.*\}\}\}\z'
-
 
 def with_charge_verdict(audit: DataFrame) -> DataFrame:
     """Add ``duplicate_charges`` and ``verdict`` to the ``rows_written`` for what should have been one payment."""
@@ -66,7 +64,7 @@ def load_test_audit(
     create_order_table(spark, f"{data_dir}/payment_order.parquet", table_path, zone)
     for intake_mode, ledger_path in [("KEY_IGNORED", None), ("IDEMPOTENT", f"{work_dir}/ledger")]:
         delete_merchant_orders(spark, table_path, TEST_MERCHANTS)
-        store_orders(test_requests, table_path, zone, ledger_path)
+        store_orders(test_requests, table_path, zone, ledger_path, TRIAL_SECRET)
         delete_merchant_orders(spark, table_path, [WARMUP_MERCHANT])
 
         orders = spark.read.schema(STORED_ORDER).parquet(table_path)
@@ -122,11 +120,13 @@ def load_test_summary(spark: SparkSession, data_dir: str, output_dir: str | None
         F.when(F.col("json").isNull(), "BROKEN_LINE")
         .when(is_duration & has_value & has_status, "REQUEST")
         .when(is_duration, "INCOMPLETE_POINT")
+        .otherwise("OTHER")
     )
     is_request = F.col("kind") == "REQUEST"
     lines = (
-        with_json_object(metric_lines.where(~F.col("raw_line").rlike(OTHER_POINT)), F.col("raw_line"), members)
-        .withColumn("kind", kind)
+        with_json_object(metric_lines, F.col("raw_line"), members)
+        # Exploding drops the other lines. A filter would be pushed below the parser and make it run again.
+        .withColumn("kind", F.explode(F.array_remove(F.array(kind), "OTHER")))
         .select(
             "sample_id",
             "run_id",

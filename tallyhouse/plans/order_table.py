@@ -1,13 +1,11 @@
 """Keep the stored order table: set it up, look orders up, guard its constraints, append, upsert, delete and compact.
 
 The table is a Parquet folder partitioned by ``business_date``, with the rows of each file in id order. Parquet
-enforces no constraint and no unique key, so the jobs that add to the first export check them before they write.
+enforces no constraint and no unique key, so every job that adds orders checks them before it writes.
 """
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +16,13 @@ from tallyhouse.operators.hot_keys import salted_join
 from tallyhouse.sources.schemas import ORDER, ORDER_LOOKUP, ORIGIN_FIELDS, STORED_ORDER
 from tallyhouse.sources.storage import (
     FRESH_ATTEMPT,
-    SchemaDriftError,
+    ORDER_NUMBER_FILTER,
     check_schema,
     ensure_checkpoint_dir,
     finish_interrupted_rewrite,
     new_work_dir,
     staged_rewrite,
+    stored_dates,
 )
 
 REQUIRED_COLUMNS = [name for name in ORDER.names if name != "channel_ref"]
@@ -32,29 +31,103 @@ IMMUTABLE_COLUMNS = ["order_no", "merchant_id", "amount", "currency", "created_a
 MUTABLE_COLUMNS = ["status", "channel_ref", "updated_at"]
 
 
-def create_order_table(spark: SparkSession, export_path: str, table_path: str, zone: str) -> None:
-    """Store an export of orders by business date. A rerun replaces the export's dates, so no order is doubled."""
+class ConstraintError(ValueError):
+    """New orders would break a constraint or a unique key of the order table."""
+
+
+def create_order_table(
+    spark: SparkSession, export_path: str, table_path: str, zone: str, quarantine_path: str | None = None
+) -> None:
+    """Store an export of orders by business date, with all constraints and unique keys holding from the first row.
+
+    With a ``quarantine_path``, the rows that break them are written there with their ``outcome``, and repeated rows are
+    stored once. Without one, any such row fails the load. A rerun ends in the same table, but a table that holds any
+    other order, or another version of one, is refused and left untouched.
+    """
     check_schema(spark, export_path, ORDER)
     finish_interrupted_rewrite(spark, table_path, "business_date")
-    export = spark.read.schema(ORDER).parquet(export_path)
-
-    # A column that only some files lack shows up as nulls. Parquet's statistics rule those out without a full scan.
-    incomplete = export.where(reduce(or_, [F.isnull(name) for name in REQUIRED_COLUMNS])).orderBy("id").first()
-    if incomplete:
-        missing = [name for name in REQUIRED_COLUMNS if incomplete[name] is None]
-        raise SchemaDriftError(f"{export_path}: column {missing[0]} is missing from order {incomplete.id}")
+    export = spark.read.schema(ORDER).parquet(export_path).select(*ORDER.names)
+
+    if quarantine_path:
+        judged = judge_export(export)
+        export = judged.where(F.col("outcome") == "LOADED").select(*ORDER.names)
+    else:
+        require_storable(export, UNIQUE_KEYS)
+
+    if stored_dates(spark, table_path, "business_date"):
+        check_schema(spark, table_path, STORED_ORDER)
+        stored = spark.read.schema(STORED_ORDER).parquet(table_path).select(*ORDER.names, "business_date")
+        other = stored.subtract(export.withColumn("business_date", business_date("created_at", zone))).first()
+        if other:
+            raise ConstraintError(f"{table_path} is in use: its order {other.id} is not among those to be loaded")
+
+    if quarantine_path:
+        refused = judged.where(F.col("outcome") != "LOADED")
+        refused.hint("rebalance").write.mode("overwrite").parquet(quarantine_path)
     (
         export.withColumns({field.name: F.lit(None).cast(field.dataType) for field in ORIGIN_FIELDS})
         .withColumn("business_date", business_date("created_at", zone))
         .hint("rebalance", "business_date")
         .sortWithinPartitions("business_date", "id")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .options(partitionOverwriteMode="dynamic", **ORDER_NUMBER_FILTER)
         .partitionBy("business_date")
         .parquet(table_path)
     )
 
 
+def judge_export(export: DataFrame) -> DataFrame:
+    """The distinct rows of an export, each with its ``copies`` and its ``outcome``. No row wins a conflict of keys."""
+    ensure_checkpoint_dir(export.sparkSession)
+    rows = (
+        export.groupBy(*ORDER.names)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("outcome", F.when(broken_constraints() != "", "INVALID"))
+        .checkpoint()
+    )
+    valid = rows.where(F.col("outcome").isNull())
+    for key in UNIQUE_KEYS:
+        repeated = valid.groupBy(key).count().where(F.col("count") > 1)
+        rows = salted_join(rows, repeated.select(key, F.lit(f"DUPLICATE_{key.upper()}").alias("clash")), [key], "left")
+        rows = rows.withColumn("outcome", F.coalesce("outcome", "clash")).drop("clash")
+    return rows.fillna({"outcome": "LOADED"}).select(*ORDER.names, "copies", "outcome").checkpoint()
+
+
+def require_storable(orders: DataFrame, keys: list[str], stored: DataFrame | None = None) -> None:
+    """Raise if a new order breaks a constraint, or shares one of the ``keys`` with another new or a stored order."""
+    key_values = F.inline(F.array(*[F.struct(F.lit(key), F.col(key).cast("string")) for key in keys]))
+    claims = orders.select(key_values.alias("key", "value"), broken_constraints().alias("broken"))
+    if stored is not None:
+        claims = claims.unionByName(stored.select(key_values.alias("key", "value")), allowMissingColumns=True)
+
+    new_claims = F.count("broken")
+    problem = (
+        F.when(F.max("broken") != "", F.max("broken"))
+        .when(new_claims > 1, F.concat("key", F.lit(":REPEATED")))
+        .when((new_claims == 1) & (F.count("*") > 1), F.concat("key", F.lit(":ALREADY_STORED")))
+    )
+    problems = claims.groupBy("key", "value").agg(problem.alias("problem")).where(F.col("problem").isNotNull())
+    if first := problems.orderBy("key", "value").first():
+        raise ConstraintError(f"no order was stored, because {first.key} {first.value} breaks {first.problem}")
+
+
+def checked_first_load(spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE) -> DataFrame:
+    """Create a working order table from the unchecked staged rows, and return each distinct row with its outcome."""
+    work_dir, export_path = new_work_dir(spark), f"{data_dir}/staged_order.parquet"
+    create_order_table(spark, export_path, f"{work_dir}/orders", zone, f"{work_dir}/quarantine")
+
+    whole_row = F.struct(*ORDER.names).alias("row")
+    copies = spark.read.schema(ORDER).parquet(export_path).groupBy(whole_row).agg(F.count("*").alias("copies"))
+    loaded = (
+        spark.read.schema(STORED_ORDER)
+        .parquet(f"{work_dir}/orders")
+        .select(whole_row, "business_date")
+        .join(copies, "row")
+        .select("row.*", "copies", F.lit("LOADED").alias("outcome"), "business_date")
+    )
+    return loaded.unionByName(spark.read.parquet(f"{work_dir}/quarantine"), allowMissingColumns=True)
+
+
 def scan_orders(spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE) -> DataFrame:
     """Set up the order table from the export, check its schema and read it back."""
     table_path = f"{new_work_dir(spark)}/orders"
@@ -66,6 +139,7 @@ def scan_orders(spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE) -
 
 def load_business_day(spark: SparkSession, table_path: str, day: date) -> DataFrame:
     """Load one business day. The filter names the partition column, so the files of other days are never opened."""
+    check_schema(spark, table_path, STORED_ORDER, [day])
     orders = spark.read.schema(STORED_ORDER).parquet(table_path)
     return orders.where(F.col("business_date") == day).select(*ORDER.names, "business_date")
 
@@ -85,6 +159,29 @@ def merchant_orders(spark: SparkSession, data_dir: str, merchants: Sequence[str]
     return orders.where(F.col("merchant_id").isin(list(merchants))).select(*ORDER.names)
 
 
+def find_order(spark: SparkSession, table_path: str, order_no: str | None) -> DataFrame:
+    """The stored order with exactly this number, on whatever date, or no row.
+
+    The filter reaches the scan, where the files' Bloom filters rule out the row groups that do not hold the number.
+    """
+    check_schema(spark, table_path, STORED_ORDER)
+    orders = spark.read.schema(STORED_ORDER).parquet(table_path)
+    return orders.where(F.col("order_no") == order_no).select(*ORDER.names, "business_date")
+
+
+def lookup_order(spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE) -> DataFrame:
+    """Try lookups on a working copy of the order table: the first and last order, a padded and an unknown number."""
+    export_path, table_path = f"{data_dir}/payment_order.parquet", f"{new_work_dir(spark)}/orders"
+    create_order_table(spark, export_path, table_path, zone)
+
+    export = spark.read.schema(ORDER).parquet(export_path)
+    first, last = export.agg(F.min_by("order_no", "id"), F.max_by("order_no", "id")).first()
+    found = find_order(spark, table_path, first)
+    for order_no in (last, f"{first} ", "PO_unknown"):
+        found = found.unionByName(find_order(spark, table_path, order_no))
+    return found.distinct()
+
+
 def find_by_order_no(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the orders that callers asked about, each once, with the number of times it was asked for."""
     orders = spark.read.schema(ORDER).parquet(f"{data_dir}/payment_order.parquet")
@@ -212,7 +309,7 @@ def append_staged_orders(spark: SparkSession, staged_path: str, table_path: str,
         .hint("rebalance", "business_date")
         .sortWithinPartitions("business_date", "id")
         .write.mode("append")
-        .options(**FRESH_ATTEMPT)
+        .options(**FRESH_ATTEMPT, **ORDER_NUMBER_FILTER)
         .partitionBy("business_date")
         .parquet(table_path)
     )
@@ -306,7 +403,7 @@ def merge_staged_orders(spark: SparkSession, staged_path: str, table_path: str,
             rows.hint("rebalance", "business_date")
             .sortWithinPartitions("business_date", "id")
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .options(partitionOverwriteMode="dynamic", **ORDER_NUMBER_FILTER)
             .partitionBy("business_date")
             .parquet(table_path)
         )
@@ -338,7 +435,7 @@ def delete_merchant_orders(spark: SparkSession, table_path: str, merchants: Sequ
             rows.hint("rebalance", "business_date")
             .sortWithinPartitions("business_date", "id")
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .options(partitionOverwriteMode="dynamic", **ORDER_NUMBER_FILTER)
             .partitionBy("business_date")
             .parquet(table_path)
         )
@@ -394,7 +491,7 @@ def compact_orders(spark: SparkSession, table_path: str, file_megabytes: int = 2
                 .select(*STORED_ORDER.names)
                 .sortWithinPartitions("business_date", "id")
                 .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
+                .options(partitionOverwriteMode="dynamic", **ORDER_NUMBER_FILTER)
                 .partitionBy("business_date")
                 .parquet(table_path)
             )

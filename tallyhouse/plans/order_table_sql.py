@@ -11,6 +11,14 @@ MERCHANT_ORDERS_SQL = "SELECT * FROM payment_order WHERE merchant_id IN ('M-LOAD
 
 DELETE_MERCHANTS_SQL = f"{SCAN_ORDERS_SQL} WHERE merchant_id NOT IN ('M-LOADTEST', 'M-WARMUP')"
 
+LOOKUP_ORDER_SQL = f"""
+{SCAN_ORDERS_SQL}
+WHERE order_no IN (
+    SELECT unnest([arg_min(order_no, id), arg_max(order_no, id), arg_min(order_no, id) || ' ', 'PO_unknown'])
+    FROM payment_order
+)
+"""
+
 FIND_BY_ORDER_NO_SQL = """
 SELECT o.*, count(*) AS lookups FROM payment_order o JOIN order_lookup l ON o.order_no = l.order_no GROUP BY ALL
 """
@@ -39,6 +47,22 @@ FROM staged_order
 
 VALID_STAGED_ORDERS_SQL = f"SELECT DISTINCT * EXCLUDE (broken) FROM ({CHECKED_STAGED_ORDERS_SQL}) WHERE len(broken) = 0"
 
+CHECKED_FIRST_LOAD_SQL = f"""
+SELECT *, if(outcome = 'LOADED', (created_at AT TIME ZONE 'America/Toronto')::DATE, NULL) AS business_date
+FROM (
+    SELECT * EXCLUDE (valid),
+        CASE WHEN NOT valid THEN 'INVALID'
+            WHEN count(*) OVER (PARTITION BY valid, id) > 1 THEN 'DUPLICATE_ID'
+            WHEN count(*) OVER (PARTITION BY valid, order_no) > 1 THEN 'DUPLICATE_ORDER_NO'
+            ELSE 'LOADED' END AS outcome
+    FROM (
+        SELECT * EXCLUDE (broken), len(broken) = 0 AS valid, count(*) AS copies
+        FROM ({CHECKED_STAGED_ORDERS_SQL})
+        GROUP BY ALL
+    )
+)
+"""
+
 CONSTRAINT_VIOLATIONS_SQL = f"""
 SELECT id, order_no, violation[1] AS column_name, violation[2] AS rule_name, count(*) AS row_count
 FROM (SELECT id, order_no, unnest(broken) AS violation FROM ({CHECKED_STAGED_ORDERS_SQL}))

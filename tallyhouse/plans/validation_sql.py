@@ -59,7 +59,7 @@ SELECT *, errors = '' AS accepted, try_cast(amount_text AS DECIMAL(19, 4)) AS am
 ACCEPTED_REQUESTS_SQL = f"""
 SELECT request_id, idempotency_key, merchant_id, amount, currency, received_at, completed_at,
     sha256(merchant_id || '|' || amount || '|' || currency) AS request_hash,
-    'PO_' || left(sha256('|' || request_id || '|' || epoch_us(received_at)), 32) AS order_no
+    'PO_' || left(sha256('trial|' || request_id || '|' || epoch_us(received_at)), 32) AS order_no
 FROM ({CHECKED_REQUESTS_SQL})
 WHERE accepted
 """

@@ -4,14 +4,17 @@ Every table takes one writer at a time, on a file system that renames folders at
 """
 
 import logging
+import re
 import secrets
 import tempfile
 import uuid
 from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from datetime import date
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
@@ -22,6 +25,15 @@ log = logging.getLogger(__name__)
 # with the same id, by default always 0, would commit them along with its own.
 FRESH_ATTEMPT = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
 
+# Writer options for order files: a Bloom filter, sized to fit, lets a lookup by number skip almost every row group.
+ORDER_NUMBER_FILTER = {
+    "parquet.bloom.filter.enabled#order_no": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+}
+
+# Up to this many footers are read by the driver, which is quicker than starting a job. More are read by the executors.
+FOOTERS_ON_DRIVER = 500
+
 
 class SchemaDriftError(ValueError):
     """A table does not have the columns that are declared for it."""
@@ -48,30 +60,61 @@ def new_work_dir(spark: SparkSession) -> str:
     return f"{ensure_checkpoint_dir(spark)}/work-{uuid.uuid4().hex}"
 
 
-def check_schema(spark: SparkSession, path: str, declared: StructType) -> None:
-    """Fail, naming the column, if a declared column is missing from a table, is out of order or has another type.
+def check_schema(spark: SparkSession, path: str, declared: StructType, dates: Collection[date] | None = None) -> None:
+    """Fail, naming file and column, if any file lacks a declared column, or has it out of order or with another type.
 
     A reader that is handed the schema would fill a renamed column with nulls without a word, and a rewrite would then
-    store those nulls. The table is judged by one file's footer, and an empty table passes.
+    store those nulls. The files are grouped by the layout in their footers, and Spark judges one file of each layout.
+    A job that reads only some ``dates`` of a table stored by date has only their files checked.
     """
-    files, table = _hadoop_path(spark, path)
-    if files.isDirectory(table) and len(files.globStatus(table.suffix("/[!_.]*"))) == 0:
-        return
-
-    found = spark.read.parquet(path).schema
-    for field in declared:
-        if field.name not in found.names:
-            raise SchemaDriftError(f"{path}: column {field.name} is missing")
-        if found[field.name].dataType != field.dataType:
-            found_type, declared_type = found[field.name].dataType.simpleString(), field.dataType.simpleString()
-            raise SchemaDriftError(f"{path}: column {field.name} is {found_type}, not {declared_type}")
-
-    # Storing a table by date moves its date column to the end, so that column may stand anywhere.
-    declared_order = [field.name for field in declared if field.dataType != DateType()]
-    found_order = [name for name in found.names if name in declared_order]
-    for name, found_name in zip(declared_order, found_order):
-        if name != found_name:
-            raise SchemaDriftError(f"{path}: column {name} is out of order, {found_name} stands in its place")
+    files = spark.read.schema(declared).parquet(path).inputFiles()
+    if dates is not None:
+        wanted = {*dates, None}
+        files = [file for file in files if date_of_file(file) in wanted]
+
+    if len(files) <= FOOTERS_ON_DRIVER:
+        examples = {_footer_layout(file): file for file in files}.values()
+    else:
+
+        @F.arrow_udf("string")
+        def layout(names: pa.Array) -> pa.Array:
+            return pa.array(map(_footer_layout, names.to_pylist()), pa.string())
+
+        listing = spark.createDataFrame(pa.table({"file": files})).repartition(len(files) // 100 + 1)
+        examples = [row.example for row in listing.groupBy(layout("file")).agg(F.min("file").alias("example")).collect()]
+
+    for file in sorted(examples):
+        found = spark.read.parquet(unquote(file)).schema
+        for field in declared:
+            if f"/{field.name}=" in file:
+                continue
+            if field.name not in found.names:
+                raise SchemaDriftError(f"{file}: column {field.name} is missing")
+            if found[field.name].dataType != field.dataType:
+                found_type, declared_type = found[field.name].dataType.simpleString(), field.dataType.simpleString()
+                raise SchemaDriftError(f"{file}: column {field.name} is {found_type}, not {declared_type}")
+
+        # Storing a table by date moves its date column to the end, so that column may stand anywhere.
+        declared_order = [field.name for field in declared if field.dataType != DateType()]
+        found_order = [name for name in found.names if name in declared_order]
+        for name, found_name in zip(declared_order, found_order):
+            if name != found_name:
+                raise SchemaDriftError(f"{file}: column {name} is out of order, {found_name} stands in its place")
+
+
+def _footer_layout(file: str) -> str:
+    """The column names and types in a file's footer. A file that only Spark can open counts as a layout of its own."""
+    try:
+        columns = pq.read_metadata(file.replace("s3a://", "s3://", 1)).schema
+    except (OSError, pa.ArrowException):
+        return file
+    return repr([(column.path, column.physical_type, str(column.logical_type)) for column in columns])
+
+
+def date_of_file(file: str) -> date | None:
+    """The date of the partition folder in which a file lies, if it does."""
+    folder = re.search(r"_date=(\d{4}-\d\d-\d\d)/[^/]+$", file)
+    return folder and date.fromisoformat(folder[1])
 
 
 def stored_dates(spark: SparkSession, table_path: str, date_column: str) -> set[date]:
@@ -97,57 +140,88 @@ def staged_rewrite(
     rows: DataFrame,
     table_path: str,
     date_column: str,
-    dates: Collection[date],
+    dates: Collection[date] | None,
     verify: Callable[[DataFrame], None] | None = None,
 ) -> Iterator[DataFrame]:
-    """Guard a block that overwrites some dates of a table with ``rows`` computed from that same table.
+    """Guard a block that overwrites some ``dates`` of a table with ``rows``, or with no dates given, appends them.
 
-    An overwrite drops a date's old files before the new ones are in place, so a stop in between would lose both. The
-    rows are therefore saved beside the table first, and the block writes from that copy. If it does not finish, the
-    next job does so with ``finish_interrupted_rewrite``. Those of the ``dates`` that get no rows are left empty.
-    ``verify`` may inspect the copy and raise before the table is touched.
+    An overwrite drops a date's old files before the new ones are in place, and an append may commit only some of its
+    files. The rows are therefore saved beside the table first, and the block writes from that copy. If it does not
+    finish, the next job does so with ``finish_interrupted_rewrite``. Those of the ``dates`` that get no rows are left
+    empty. ``verify`` may inspect the copy and raise before the table is touched. Appended rows need a unique ``id``.
     """
     spark = rows.sparkSession
-    files, staging = _hadoop_path(spark, f"{table_path}/_staging/{uuid.uuid4().hex}")
+    files, copy_path = _hadoop_path(spark, f"{table_path}/_staging/rows")
     written = Observation()
-    rows.observe(written, F.collect_set(date_column).alias("dates")).write.parquet(f"{staging}/rows")
-    copy = spark.read.schema(rows.schema).parquet(f"{staging}/rows")
+    observed = rows.observe(written, F.collect_set(date_column).alias("dates"))
+    observed.write.mode("overwrite").parquet(copy_path.toString())
+    copy = spark.read.schema(rows.schema).parquet(copy_path.toString())
     if verify:
         verify(copy)
 
-    emptied = set(dates) - set(written.get["dates"])
+    _, markers = _hadoop_path(spark, f"{table_path}/_staging/{uuid.uuid4().hex}")
+    emptied = set(dates or ()) - set(written.get["dates"])
     for day in emptied:
-        files.mkdirs(staging.suffix(f"/emptied/{date_column}={day}"))
-    files.createNewFile(staging.suffix("/ready"))
+        files.mkdirs(markers.suffix(f"/emptied/{date_column}={day}"))
+    if dates is None:
+        files.createNewFile(markers.suffix("/append"))
+    files.createNewFile(markers.suffix("/ready"))
 
     yield copy
 
     clear_dates(copy, table_path, date_column, emptied)
 
-    # Only the staging folder made above is removed. Its marker goes first, so that half a copy is never published.
-    files.delete(staging.suffix("/ready"), False)
-    files.delete(staging, True)
-    log.info("rewrote %d dates of %s", len(dates), table_path)
+    # Only the folders made above are removed. The marker goes first, so that half a copy is never published.
+    files.delete(markers.suffix("/ready"), False)
+    files.delete(markers, True)
+    files.delete(copy_path, True)
+    log.info("wrote %d dates of %s", len(written.get["dates"]) + len(emptied), table_path)
 
 
 def finish_interrupted_rewrite(spark: SparkSession, table_path: str, date_column: str) -> None:
-    """Complete a ``staged_rewrite`` that stopped midway. Every job calls this before it changes the table."""
-    files, markers = _hadoop_path(spark, f"{table_path}/_staging/*/ready")
-    for marker in files.globStatus(markers):
-        staging = marker.getPath().getParent()
-        if files.exists(staging.suffix("/finished")):
+    """Complete a ``staged_rewrite`` that stopped midway. Every job calls this before it changes the table.
+
+    Rows with an ``id`` are written in its order, as the stopped job would have. The copy stays until the table's next
+    rewrite stages its own rows in that place.
+    """
+    files, pattern = _hadoop_path(spark, f"{table_path}/_staging/*/ready")
+    for ready in files.globStatus(pattern):
+        markers = ready.getPath().getParent()
+        if files.exists(markers.suffix("/finished")):
             continue
-        log.warning("completing the interrupted rewrite %s", staging)
-        copy = spark.read.parquet(f"{staging}/rows")
+        log.warning("completing the interrupted rewrite %s", markers)
+        rows, mode = spark.read.parquet(f"{table_path}/_staging/rows"), "overwrite"
+        if files.exists(markers.suffix("/append")):
+            committed = spark.read.schema(rows.schema).parquet(table_path)
+            committed = committed.where(F.col("id") >= rows.agg(F.min("id")).first()[0])
+            rows, mode = rows.join(committed, "id", "left_anti").select(*rows.columns), "append"
         (
-            copy.hint("rebalance", date_column)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            rows.hint("rebalance", date_column)
+            .sortWithinPartitions(date_column, *{"id"}.intersection(rows.columns))
+            .write.mode(mode)
+            .options(partitionOverwriteMode="dynamic", **FRESH_ATTEMPT, **ORDER_NUMBER_FILTER)
             .partitionBy(date_column)
             .parquet(table_path)
         )
-        clear_dates(copy, table_path, date_column, stored_dates(spark, f"{staging}/emptied", date_column))
-        files.createNewFile(staging.suffix("/finished"))
+        clear_dates(rows, table_path, date_column, stored_dates(spark, f"{markers}/emptied", date_column))
+        files.createNewFile(markers.suffix("/finished"))
+
+
+class Bookmark:
+    """A number kept in a small file beside a table, which spares a job the rows up to it. It is 0 if missing or torn."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.files, self.path = _hadoop_path(spark, location)
+
+    def read(self) -> int:
+        if not self.files.exists(self.path) or self.files.getFileStatus(self.path).getLen() != 8:
+            return 0
+        with closing(self.files.open(self.path)) as stream:
+            return stream.readLong()
+
+    def move_to(self, number: int) -> None:
+        with closing(self.files.create(self.path, True)) as stream:
+            stream.writeLong(number)
 
 
 def _hadoop_path(spark: SparkSession, location: str) -> tuple:

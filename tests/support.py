@@ -43,7 +43,8 @@ def day(days: int = 0) -> date:
     return NOON.date() + timedelta(days=days)
 
 
-# Every merchant, payment and key that the builders below produce is made up for the tests.
+# The secret, and every merchant, payment and key that the builders below produce, are made up for the tests.
+SECRET = "not a real secret"
 
 
 def body(merchant: str = "M-1", amount: str = "10.00", currency: str = "CAD") -> str:

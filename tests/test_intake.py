@@ -7,10 +7,10 @@ import shutil
 import pytest
 
 from tallyhouse.plans.idempotency import classify_requests, deduplicate_requests, extend_ledger
-from tallyhouse.plans.intake import ConstraintError, assign_order_numbers, export_responses, take_in_requests
+from tallyhouse.plans.intake import assign_order_numbers, export_responses, take_in_requests
 from tallyhouse.plans.load_tests import load_test_audit
-from tallyhouse.plans.order_table import create_order_table
-from tests.support import ZONE, at, body, order, request, rows_of, write_rows, write_tables
+from tallyhouse.plans.order_table import ConstraintError, create_order_table, delete_merchant_orders
+from tests.support import SECRET, ZONE, at, body, day, order, request, rows_of, write_rows, write_tables
 
 
 def test_a_retry_herd_is_charged_200_times_without_idempotency_and_once_with_it(spark, tmp_path):
@@ -58,12 +58,12 @@ def test_a_rerun_changes_nothing_and_a_later_batch_continues_the_ids(spark, tmp_
     create_order_table(spark, write_rows(tmp_path / "export", "payment_order", [order(40)]), table, ZONE)
     batch = [request(1, "key", 9), request(2, "key", 0), request(3, body="")]
     first_path = write_rows(tmp_path / "first", "payment_request", batch)
-    take_in_requests(spark, first_path, table, str(tmp_path), ZONE)
+    take_in_requests(spark, first_path, table, str(tmp_path), ZONE, secret=SECRET)
     second_path = write_rows(tmp_path / "second", "payment_request", [batch[0], request(4, "key", -9)])
-    take_in_requests(spark, second_path, table, str(tmp_path), ZONE)
+    take_in_requests(spark, second_path, table, str(tmp_path), ZONE, secret=SECRET)
     before = rows_of(spark.read.parquet(table))
 
-    take_in_requests(spark, first_path, table, str(tmp_path), ZONE)
+    take_in_requests(spark, first_path, table, str(tmp_path), ZONE, secret=SECRET)
 
     orders = spark.read.parquet(table)
     assert rows_of(orders) == before
@@ -80,11 +80,11 @@ def test_a_stop_between_order_and_ledger_neither_frees_the_key_nor_loses_its_rec
 
     stop_at_write("/ledger", after=1)
     with pytest.raises(InterruptedError):
-        take_in_requests(spark, first_path, table, str(tmp_path), ZONE, ledger)
+        take_in_requests(spark, first_path, table, str(tmp_path), ZONE, ledger, secret=SECRET)
     assert (spark.read.parquet(table).count(), spark.read.parquet(ledger).count()) == (2, 0)
 
-    take_in_requests(spark, retry_path, table, str(tmp_path), ZONE, ledger)
-    take_in_requests(spark, first_path, table, str(tmp_path), ZONE, ledger)
+    take_in_requests(spark, retry_path, table, str(tmp_path), ZONE, ledger, secret=SECRET)
+    take_in_requests(spark, first_path, table, str(tmp_path), ZONE, ledger, secret=SECRET)
 
     orders = spark.read.parquet(table)
     assert rows_of(orders, "request_id") == [(1,), (2,)]
@@ -93,27 +93,59 @@ def test_a_stop_between_order_and_ledger_neither_frees_the_key_nor_loses_its_rec
     assert json.loads(record.response_body)["orderNo"] == record.order_no
 
 
+def test_a_half_committed_intake_ends_with_the_ids_of_a_clean_run(spark, tmp_path, stop_at_write):
+    batch = [request(1, "a"), request(2, "b", 86_400)]
+    requests_path = write_rows(tmp_path / "requests", "payment_request", batch)
+
+    def take_in(name):
+        table, ledger = f"{tmp_path}/{name}", f"{tmp_path}/{name}-ledger"
+        take_in_requests(spark, requests_path, table, str(tmp_path), ZONE, ledger, secret=SECRET)
+        return rows_of(spark.read.parquet(table)), rows_of(spark.read.parquet(ledger))
+
+    def commit_only_the_later_date():
+        shutil.copytree(tmp_path / f"clean/business_date={day(1)}", tmp_path / f"orders/business_date={day(1)}")
+
+    clean = take_in("clean")
+    stop_at_write("/orders", after=1, damage=commit_only_the_later_date)
+    with pytest.raises(InterruptedError):
+        take_in("orders")
+    assert take_in("orders") == clean
+
+
+def test_the_ids_of_deleted_orders_are_not_given_out_again(spark, tmp_path):
+    for number in (1, 2):
+        requests_path = write_rows(tmp_path / f"batch-{number}", "payment_request", [request(number)])
+        take_in_requests(spark, requests_path, f"{tmp_path}/orders", str(tmp_path), ZONE, secret=SECRET)
+        assert rows_of(spark.read.parquet(f"{tmp_path}/orders"), "id") == [(number,)]
+        delete_merchant_orders(spark, f"{tmp_path}/orders", ["M-1"])
+
+
+def test_an_empty_secret_is_refused(spark, empty_dir):
+    with pytest.raises(ValueError, match="need a secret"):
+        assign_order_numbers(spark, empty_dir, secret="")
+
+
 def test_the_uncommitted_files_of_a_killed_append_never_reach_the_table(spark, tmp_path):
     requests_path = write_rows(tmp_path / "requests", "payment_request", [request(1)])
-    take_in_requests(spark, requests_path, f"{tmp_path}/elsewhere", str(tmp_path), ZONE)
+    take_in_requests(spark, requests_path, f"{tmp_path}/elsewhere", str(tmp_path), ZONE, secret=SECRET)
     shutil.copytree(tmp_path / "elsewhere", tmp_path / "orders/_temporary/0/task_202403011200_0001_m_000000")
 
-    take_in_requests(spark, requests_path, f"{tmp_path}/orders", str(tmp_path), ZONE)
+    take_in_requests(spark, requests_path, f"{tmp_path}/orders", str(tmp_path), ZONE, secret=SECRET)
 
     assert spark.read.parquet(f"{tmp_path}/orders").count() == 1
 
 
 def test_a_taken_order_number_stops_the_whole_batch(spark, tmp_path):
     data_dir = write_tables(tmp_path, payment_request=[request(1), request(2)])
-    [(number,), _] = rows_of(assign_order_numbers(spark, data_dir), "order_no")
+    [(number,), _] = rows_of(assign_order_numbers(spark, data_dir, SECRET), "order_no")
     assert re.fullmatch("PO_[0-9a-f]{32}", number)
-    assert (number,) not in rows_of(assign_order_numbers(spark, data_dir, secret="made up for the test"), "order_no")
+    assert (number,) not in rows_of(assign_order_numbers(spark, data_dir), "order_no")
     table = f"{tmp_path}/orders"
     export_path = write_rows(tmp_path / "export", "payment_order", [order(1, order_no=number)])
     create_order_table(spark, export_path, table, ZONE)
 
     with pytest.raises(ConstraintError, match="order_no:ALREADY_STORED"):
-        take_in_requests(spark, f"{data_dir}/payment_request.parquet", table, str(tmp_path), ZONE)
+        take_in_requests(spark, f"{data_dir}/payment_request.parquet", table, str(tmp_path), ZONE, secret=SECRET)
     assert spark.read.parquet(table).count() == 1
 
 
@@ -121,7 +153,7 @@ def test_extending_the_ledger_twice_keeps_one_record_per_key(spark, tmp_path):
     write_rows(tmp_path / "ledger" / "empty.parquet", "idempotency_record", [])
     requests_path = write_rows(tmp_path / "requests", "payment_request", [request(2, ""), request(1, ""), request(3)])
     for _ in range(2):
-        extend_ledger(spark, requests_path, f"{tmp_path}/ledger")
+        extend_ledger(spark, requests_path, f"{tmp_path}/ledger", SECRET)
     assert rows_of(spark.read.parquet(f"{tmp_path}/ledger"), "idempotency_key", "request_id") == [("", 1)]
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans import order_table
 from tallyhouse.plans.order_audits import business_day_totals, charge_audit, total_charged, with_business_date
+from tallyhouse.plans.reconciliation import close_due_days
+from tallyhouse.sources import storage
 from tallyhouse.sources.schemas import ORDER, STORED_ORDER
 from tallyhouse.sources.storage import SchemaDriftError, staged_rewrite
 from tests.support import ZONE, at, day, order, rows_of, write_rows, write_tables
@@ -51,6 +53,77 @@ def test_setting_up_twice_leaves_one_copy(spark, table, tmp_path):
     assert stored(spark, table, "id") == [(1,), (2,), (3,), (4,)]
 
 
+@pytest.mark.parametrize(
+    "row, problem",
+    [
+        (order(1, order_no="PO_9"), "id:REPEATED"),
+        (order(9, order_no="PO_1"), "order_no:REPEATED"),
+        (order(9, "-1"), "amount:CHECK"),
+        (order(9, status="DONE"), "status:CHECK"),
+        (order(9, currency=None), "currency:NOT_NULL"),
+    ],
+)
+def test_a_first_load_without_a_quarantine_fails_on_any_bad_row(spark, tmp_path, row, problem):
+    export_path = write_rows(tmp_path / "export", "payment_order", [*ORDERS, row])
+    with pytest.raises(order_table.ConstraintError, match=problem):
+        order_table.create_order_table(spark, export_path, f"{tmp_path}/orders", ZONE)
+    assert not (tmp_path / "orders").exists()
+
+
+def test_no_row_wins_a_conflict_in_a_checked_first_load(spark, tmp_path):
+    staged = [order(1), order(1), order(1, "0"), order(2), order(2, "11", order_no="PO_x"), order(3, order_no="PO_x")]
+    loaded = order_table.checked_first_load(spark, write_tables(tmp_path, staged_order=staged))
+    assert rows_of(loaded, "id", "amount", "copies", "outcome", "business_date") == [
+        (1, 0, 1, "INVALID", None),
+        (1, 10, 2, "LOADED", day()),
+        (2, 10, 1, "DUPLICATE_ID", None),
+        (2, 11, 1, "DUPLICATE_ID", None),
+        (3, 10, 1, "DUPLICATE_ORDER_NO", None),
+    ]
+
+
+@pytest.mark.parametrize("export", [ORDERS[1:], [order(1, status="INIT"), *ORDERS[1:]]], ids=["later", "updated"])
+def test_a_first_load_never_overwrites_a_live_order(spark, table, tmp_path, export):
+    files = set(table.rglob("*"))
+    with pytest.raises(order_table.ConstraintError, match="its order 1 is not among"):
+        order_table.create_order_table(spark, write_rows(tmp_path / "old", "payment_order", export), str(table), ZONE)
+    assert set(table.rglob("*")) == files
+
+
+def test_a_lookup_is_exact_and_can_use_a_bloom_filter(spark, table, capsys):
+    found = {number: order_table.find_order(spark, str(table), number) for number in ("PO_3", "po_3", "PO_3 ", None)}
+    assert [rows_of(result, "id", "business_date") for result in found.values()] == [[(3, day(1))], [], [], []]
+
+    found["PO_3"].explain("formatted")
+    assert "EqualTo(order_no,PO_3)" in capsys.readouterr().out
+    path = spark._jvm.org.apache.hadoop.fs.Path(str(next(table.glob("*/*.parquet"))))
+    footer = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.readFooter(spark._jsc.hadoopConfiguration(), path)
+    assert footer.getBlocks()[0].getColumns()[1].getBloomFilterOffset() > 0
+
+
+@pytest.mark.parametrize(
+    "drift, message, footers_on_driver",
+    [
+        (lambda orders: orders.drop("channel_ref"), "channel_ref is missing", 0),
+        (lambda orders: orders.withColumnRenamed("amount", "sum"), "amount is missing", 500),
+        (lambda orders: orders.withColumn("amount", F.col("amount").cast("double")), "amount is double", 500),
+        (lambda orders: orders.select("order_no", *orders.drop("order_no").columns), "id is out of order", 500),
+    ],
+)
+def test_drift_in_any_one_file_stops_every_reader(spark, table, monkeypatch, drift, message, footers_on_driver):
+    monkeypatch.setattr(storage, "FOOTERS_ON_DRIVER", footers_on_driver)
+    last_day = f"{table}/business_date={day(2)}"
+    drift(spark.read.parquet(last_day)).write.mode("append").parquet(last_day)
+    statement_path = write_rows(table.parent / "statement", "channel_statement", [])
+
+    with pytest.raises(SchemaDriftError, match=message):
+        order_table.load_business_day(spark, str(table), day(2))
+    with pytest.raises(SchemaDriftError, match=message):
+        order_table.create_order_table(spark, str(table), f"{table.parent}/copy", ZONE)
+    with pytest.raises(SchemaDriftError, match=message):
+        close_due_days(spark, str(table), statement_path, str(table.parent), ZONE)
+
+
 @pytest.mark.parametrize(
     "drift, message",
     [
@@ -173,6 +246,7 @@ def test_a_delete_that_was_stopped_midway_loses_no_other_order(spark, table, sto
 
     order_table.delete_merchant_orders(spark, str(table), ["M-2"])
     assert stored(spark, table, "id") == [(1,), (4,)]
+    assert not list(table.glob("_staging/**/*.parquet"))
 
     # The completed rewrite must not be applied again on top of later changes.
     order_table.delete_merchant_orders(spark, str(table), ["M-1"])
@@ -206,6 +280,8 @@ def test_a_compaction_that_was_stopped_midway_loses_and_doubles_nothing(spark, f
 
     order_table.compact_orders(spark, str(fragmented_table))
     assert stored(spark, fragmented_table) == before
+    [compacted] = fragmented_table.glob(f"business_date={day()}/*.parquet")
+    assert pq.read_table(compacted)["id"].to_pylist() == [-2, -1, 1, 2]
 
 
 def test_compaction_keeps_the_old_files_if_its_copy_is_wrong(spark, fragmented_table, monkeypatch):
