@@ -1,22 +1,27 @@
 """Streams of create-order requests: store their orders, label their outcomes and watch for retry storms.
 
-What these jobs must remember, they look up in the tables that they write. ``dropDuplicatesWithinWatermark`` would be
-shorter, but it drops late requests and forgets old keys, and so would lose some payments and double others.
+The winner of each idempotency key is kept in Spark's state store and never expires, so a batch costs the same however
+long the history is. On a cluster that state belongs in RocksDB. ``dropDuplicatesWithinWatermark`` would be shorter, but
+it drops late requests and forgets old keys, and so would lose some payments and double others.
+
+A batch that comes out of the state store is saved first. It is then computed once, and the work on it can use adaptive
+execution, which Spark turns off within a stateful stream.
 """
 
-from datetime import timedelta
+import re
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.payments import business_date
+from tallyhouse.functions.payments import business_date, payload_hash
 from tallyhouse.operators.hot_keys import salted_join
-from tallyhouse.plans.idempotency import ATTEMPT_COLUMNS, collapse_retries, label_outcomes
-from tallyhouse.plans.intake import open_orders, require_storable
+from tallyhouse.plans.idempotency import ATTEMPT_COLUMNS, label_outcomes
+from tallyhouse.plans.intake import append_payments, resume_intake
 from tallyhouse.plans.validation import check_requests
 from tallyhouse.sources.schemas import LEDGER_RECORD, REQUEST, STORED_ORDER
-from tallyhouse.sources.storage import FRESH_ATTEMPT, check_schema, finish_interrupted_rewrite, staged_rewrite
+from tallyhouse.sources.storage import check_schema, finish_interrupted_rewrite, staged_rewrite, stored_dates
 
 OUTCOME = """request_id bigint, idempotency_key string, received_at timestamp, completed_at timestamp,
     request_hash string, outcome string, http_status int, winner_request_id bigint, utc_date date, batch_id bigint"""
@@ -32,6 +37,23 @@ STORM_REQUESTS = 10
 STORM_PAUSE_SECONDS = 60
 
 
+def key_winners(checked: DataFrame, ledger: DataFrame) -> DataFrame:
+    """From streams of checked requests and of ledger records: the winner of each key that a batch touches.
+
+    A record beats any request, and an earlier batch a later one. A winner that is a record has ``is_request`` false.
+    """
+    requests = checked.where(F.col("accepted") & F.col("idempotency_key").isNotNull())
+    claims = requests.withColumns({"request_hash": payload_hash(), "is_request": F.lit(True)}).unionByName(
+        ledger.withColumn("is_request", F.lit(False)), allowMissingColumns=True
+    )
+    return (
+        claims.withColumn("batch_time", F.current_timestamp())
+        .groupBy("idempotency_key")
+        .agg(F.min(F.struct("is_request", "batch_time", *ATTEMPT_COLUMNS, "request_hash")).alias("winner"))
+        .select("idempotency_key", "winner.*")
+    )
+
+
 def stream_orders(
     spark: SparkSession,
     inbox: str,
@@ -39,74 +61,46 @@ def stream_orders(
     output_dir: str,
     zone: str,
     ledger_path: str | None = None,
-    secret: str = "",
     interval: str | None = None,
+    *,
+    secret: str,
 ) -> StreamingQuery:
     """Validate requests as they arrive and append their orders, one per idempotency key if a ledger is given.
 
     Each batch's invalid requests go to ``rejected``. A request whose order is already stored adds nothing, which makes
-    repeated rows and repeated batches harmless.
-
-    An order holds its ledger record in its own row. The record is copied to the ledger before the batch counts as done,
-    so every later batch finds the key there. Unlike batch intake, a batch here therefore reads only its own dates of
-    the order table.
+    repeated rows and repeated batches harmless. A batch reads only its own dates of the order table, and only those
+    files of the ledger that the stream has not seen. The ``secret`` keeps the order numbers from being guessed.
     """
-    spark.createDataFrame([], STORED_ORDER).write.mode("ignore").partitionBy("business_date").parquet(table_path)
-    if ledger_path:
-        spark.createDataFrame([], LEDGER_RECORD).write.mode("ignore").parquet(ledger_path)
-    finish_interrupted_rewrite(spark, table_path, "business_date")
-    check_schema(spark, table_path, STORED_ORDER)
-    last_id = spark.read.schema(STORED_ORDER).parquet(table_path).agg(F.max("id")).first()[0] or 0
+    last_id, started_at = resume_intake(table_path, ledger_path, spark), datetime.now(UTC)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         nonlocal last_id
-        checked = batch.distinct().persist()
-        rejected = checked.where(~F.col("accepted")).select(*REQUEST.names, "errors")
+        batch.write.mode("overwrite").parquet(f"{output_dir}/last_batch")
+        batch = spark.read.schema(batch.schema).parquet(f"{output_dir}/last_batch").distinct()
+        rejected = batch.where(~F.col("accepted")).select(*REQUEST.names, "errors")
         rejected.hint("rebalance").write.mode("overwrite").parquet(f"{output_dir}/rejected/batch_id={batch_id}")
 
-        accepted = checked.where(F.col("accepted"))
-        if ledger_path:
-            # The batch picks its keys out of the ledger, so that a small batch does not shuffle the large table.
+        payments = batch.where(F.col("accepted"))
+        if not ledger_path:
+            payments = payments.withColumn("idempotency_key", F.lit(None).cast("string"))
+        elif not payments.where(F.col("batch_time") < started_at).isEmpty():
+            # A batch that is repeated after a stop has not seen the keys that other jobs recorded in the meantime.
             ledger = spark.read.schema(LEDGER_RECORD).parquet(ledger_path)
-            known_keys = ledger.join(accepted.select("idempotency_key").distinct(), "idempotency_key", "left_semi")
-            keyless = accepted.where(F.col("idempotency_key").isNull())
-            keyed = accepted.where(F.col("idempotency_key").isNotNull())
-            first_uses = collapse_retries(keyed).join(known_keys, "idempotency_key", "left_anti")
-            payments = first_uses.unionByName(keyless, allowMissingColumns=True)
-        else:
-            payments = accepted.withColumn("idempotency_key", F.lit(None).cast("string"))
-
-        dates = [row[0] for row in accepted.select(business_date("received_at", zone)).distinct().collect()]
-        stored = spark.read.schema(STORED_ORDER).parquet(table_path).where(F.col("business_date").isin(dates))
-        stored_before = stored.join(accepted, "request_id", "left_semi")
-        orders = open_orders(payments.join(stored_before, "request_id", "left_anti"), last_id, zone, secret).persist()
-        require_storable(orders, stored)
-        (
-            orders.sortWithinPartitions("business_date", "id")
-            .write.mode("append")
-            .options(**FRESH_ATTEMPT)
-            .partitionBy("business_date")
-            .parquet(table_path)
-        )
-        last_id += orders.count()
-
-        if ledger_path:
-            records = (
-                orders.unionByName(stored_before)
-                .where(F.col("idempotency_key").isNotNull())
-                .join(known_keys, "idempotency_key", "left_anti")
-                .withColumnRenamed("created_at", "received_at")
-                .select(*LEDGER_RECORD.names)
-            )
-            records.write.mode("append").options(**FRESH_ATTEMPT).parquet(ledger_path)
-        orders.unpersist()
-        checked.unpersist()
+            payments = payments.join(ledger, "idempotency_key", "left_anti")
 
-    requests = spark.readStream.schema(REQUEST).parquet(inbox)
+        if dates := payments.agg(F.collect_set(business_date("received_at", zone))).first()[0]:
+            same_days = spark.read.schema(STORED_ORDER).parquet(table_path).where(F.col("business_date").isin(dates))
+            _, last_id = append_payments(payments, same_days, last_id, table_path, ledger_path, zone, secret)
+
+    arrivals = check_requests(spark.readStream.schema(REQUEST).parquet(inbox)).drop("amount_text")
+    if ledger_path:
+        winners = key_winners(arrivals, spark.readStream.schema(LEDGER_RECORD).parquet(ledger_path))
+        first_uses = winners.where(F.col("is_request")).withColumn("accepted", F.lit(True))
+        without_claim = arrivals.where(~F.col("accepted") | F.col("idempotency_key").isNull())
+        arrivals = without_claim.unionByName(first_uses, allowMissingColumns=True)
     return (
-        check_requests(requests)
-        .drop("amount_text")
-        .writeStream.foreachBatch(store_batch)
+        arrivals.writeStream.outputMode("update")
+        .foreachBatch(store_batch)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(processingTime=interval, availableNow=None if interval else True)
         .start()
@@ -118,29 +112,28 @@ def stream_request_outcomes(
 ) -> StreamingQuery:
     """Label requests as they arrive, write each one's outcome once to ``outcomes`` and keep ``hourly`` counters.
 
-    The ledger gives the keys known at the start and is not changed. A key's winner is remembered for ever, so requests
-    that arrive in order of time get the outcomes that one batch over all of them would give.
+    The ledger gives the keys known from elsewhere and is not changed. A key's winner is remembered for ever, so
+    requests that arrive in order of time get the outcomes that one batch over all of them would give. A batch lists and
+    reads only its own dates of the earlier outcomes.
     """
+    check_schema(spark, ledger_path, LEDGER_RECORD)
     outcomes_path = f"{output_dir}/outcomes"
-    spark.createDataFrame([], OUTCOME).write.mode("ignore").partitionBy("utc_date", "batch_id").parquet(outcomes_path)
+
+    def outcomes_on(dates: set[date]) -> DataFrame:
+        folders = [f"{outcomes_path}/utc_date={day}" for day in dates & stored_dates(spark, outcomes_path, "utc_date")]
+        if not folders:
+            return spark.createDataFrame([], OUTCOME).limit(0)
+        return spark.read.schema(OUTCOME).option("basePath", outcomes_path).parquet(*folders)
 
     def label_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = batch.distinct().persist()
+        batch.write.mode("overwrite").parquet(f"{output_dir}/last_batch")
+        batch = spark.read.schema(batch.schema).parquet(f"{output_dir}/last_batch").distinct()
+        checked, winners = batch.where(F.col("accepted").isNotNull()), batch.where(F.col("accepted").isNull())
         utc_date = business_date("received_at", "UTC")
-        on_dates = F.col("utc_date").isin([row[0] for row in checked.select(utc_date).distinct().collect()])
+        dates = set(checked.agg(F.collect_set(utc_date)).first()[0])
 
         # A batch that is repeated after a stop ignores its own first attempt and then overwrites it.
-        earlier = spark.read.schema(OUTCOME).parquet(outcomes_path).where(F.col("batch_id") < batch_id)
-        repeated = earlier.where(on_dates).join(checked, "request_id", "left_semi")
-
-        keys = checked.select("idempotency_key").distinct()
-        recorded = spark.read.schema(LEDGER_RECORD).parquet(ledger_path).join(keys, "idempotency_key", "left_semi")
-        won_earlier = (
-            earlier.where(F.col("outcome") == "CREATED")
-            .join(keys, "idempotency_key", "left_semi")
-            .join(recorded, "idempotency_key", "left_anti")
-        )
-        winners = recorded.unionByName(won_earlier, allowMissingColumns=True)
+        repeated = outcomes_on(dates).where(F.col("batch_id") < batch_id).join(checked, "request_id", "left_semi")
         (
             label_outcomes(checked.join(repeated, "request_id", "left_anti"), winners)
             .withColumns({"utc_date": utc_date, "batch_id": F.lit(batch_id)})
@@ -150,13 +143,10 @@ def stream_request_outcomes(
             .partitionBy("utc_date", "batch_id")
             .parquet(outcomes_path)
         )
-        checked.unpersist()
 
         # Counting the batch's dates afresh, instead of adding to the counters, cannot count a request twice.
         (
-            spark.read.schema(OUTCOME)
-            .parquet(outcomes_path)
-            .where(on_dates)
+            outcomes_on(dates)
             .withColumn("hour_start", F.window("received_at", "1 hour")["start"])
             .groupBy("utc_date", "hour_start", "outcome", "http_status")
             .agg(F.count("*").alias("requests"))
@@ -167,11 +157,15 @@ def stream_request_outcomes(
             .parquet(f"{output_dir}/hourly")
         )
 
-    requests = spark.readStream.schema(REQUEST).parquet(inbox)
+    requests = check_requests(spark.readStream.schema(REQUEST).parquet(inbox))
+
+    # The ledger may be a single file, which a stream accepts only in the form of a pattern.
+    ledger = spark.readStream.schema(LEDGER_RECORD).parquet(re.sub(r"([^/]+)/*$", r"{\1}", ledger_path))
     return (
-        check_requests(requests)
-        .select("idempotency_key", "accepted", *ATTEMPT_COLUMNS)
-        .writeStream.foreachBatch(label_batch)
+        requests.select("idempotency_key", "accepted", *ATTEMPT_COLUMNS)
+        .unionByName(key_winners(requests, ledger), allowMissingColumns=True)
+        .writeStream.outputMode("update")
+        .foreachBatch(label_batch)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(processingTime=interval, availableNow=None if interval else True)
         .start()

@@ -14,7 +14,7 @@ from tallyhouse.operators.hot_keys import salted_join
 from tallyhouse.plans.lifecycle import refused_events, replay_events
 from tallyhouse.plans.reconciliation import MATCH_KEY, match_items
 from tallyhouse.sources.schemas import ITEM, ORDER, STATEMENT_LINE, STATUS_EVENT
-from tallyhouse.sources.storage import finish_interrupted_rewrite, staged_rewrite
+from tallyhouse.sources.storage import check_schema, finish_interrupted_rewrite, staged_rewrite
 
 CURRENT_STATUS = """order_no string, status string, channel_ref string, updated_at timestamp, applied_events int,
     refused_events bigint, business_date date"""
@@ -25,16 +25,21 @@ def stream_order_status(
 ) -> StreamingQuery:
     """Keep ``current_status`` up to date from callbacks that arrive late, repeated and out of order.
 
-    Callbacks that name no stored order go to ``unknown_orders``.
+    Callbacks that name no order ever stored go to ``unknown_orders``. Each file of the order table is read once, and
+    the state store then knows when each order was created, so a batch looks up only the orders that it names.
     """
+    check_schema(spark, orders_path, ORDER)
     history_path, status_path = f"{output_dir}/history", f"{output_dir}/current_status"
     spark.createDataFrame([], CURRENT_STATUS).write.mode("ignore").partitionBy("business_date").parquet(status_path)
     finish_interrupted_rewrite(spark, status_path, "business_date")
 
-    def revise_statuses(batch: DataFrame, batch_id: int) -> None:
+    def revise_statuses(mixed: DataFrame, batch_id: int) -> None:
+        # Once saved, the batch is outside the stateful stream, in which Spark turns adaptive execution off.
+        mixed.write.mode("overwrite").parquet(f"{output_dir}/last_batch")
+        mixed = spark.read.schema(mixed.schema).parquet(f"{output_dir}/last_batch")
+        batch = mixed.where(F.col("event_id").isNotNull()).select(*STATUS_EVENT.names)
         orders = (
-            spark.read.schema(ORDER)
-            .parquet(orders_path)
+            mixed.where(F.col("created_at").isNotNull())
             .join(batch.select("order_no").distinct(), "order_no", "left_semi")
             .select("order_no", "created_at", business_date("created_at", zone).alias("business_date"))
             .persist()
@@ -85,8 +90,19 @@ def stream_order_status(
             cached.unpersist()
 
     callbacks = spark.readStream.schema(STATUS_EVENT).parquet(inbox)
+
+    # A rewrite replaces files of the order table, and its orders then arrive again in the new files.
+    order_files = spark.readStream.schema(ORDER).options(recursiveFileLookup=True, ignoreMissingFiles=True)
+    creation_times = (
+        order_files.parquet(orders_path)
+        .unionByName(callbacks.select("order_no"), allowMissingColumns=True)
+        .groupBy("order_no")
+        .agg(F.max("created_at").alias("created_at"))
+    )
     return (
-        callbacks.writeStream.foreachBatch(revise_statuses)
+        callbacks.unionByName(creation_times, allowMissingColumns=True)
+        .writeStream.outputMode("update")
+        .foreachBatch(revise_statuses)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(processingTime=interval, availableNow=None if interval else True)
         .start()

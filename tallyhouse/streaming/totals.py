@@ -1,8 +1,7 @@
 """Running aggregates: charges per merchant and day, and service levels over sliding periods.
 
-Spark keeps the aggregates in its state store and hands each batch the new values of the groups that changed. These
-replace the stored rows instead of being added to them, so a batch that is repeated after a stop changes nothing.
-The state never expires; on a cluster it belongs in the RocksDB state store, off the heap.
+Each batch works out the new values of the groups that it touches. These replace the stored rows instead of being added
+to them, so a batch that is repeated after a stop changes nothing. No row is ever dropped for being late.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.domain import FAILURE_RATE_LIMIT, GOOD_STATUS_RANGE
 from tallyhouse.functions.payments import business_date
 from tallyhouse.sources.schemas import LOG_ENTRY, MONEY_TOTAL, ORDER
-from tallyhouse.sources.storage import finish_interrupted_rewrite, staged_rewrite
+from tallyhouse.sources.storage import finish_interrupted_rewrite, staged_rewrite, stored_dates
 
 CHARGE_TOTAL = """merchant_id string, currency string, business_date date, rows_written bigint,
     total_charged decimal(38,4), first_insert timestamp, last_insert timestamp"""
@@ -66,16 +65,57 @@ def stream_charge_totals(
 def stream_service_levels(
     spark: SparkSession, inbox: str, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``periods`` current: failure rate and latency per phase over ten minutes, starting every five."""
-    periods_path = f"{output_dir}/periods"
+    """Keep ``periods`` current: failure rate and latency per phase over ten minutes, starting every five.
+
+    Every batch is added to ``calls``, stored by date. Copies of a call have the same time, so the periods that a batch
+    touches are counted again from their own dates alone, and the stream needs no state.
+    """
+    calls_path, periods_path = f"{output_dir}/calls", f"{output_dir}/periods"
     spark.createDataFrame([], SERVICE_PERIOD).write.mode("ignore").partitionBy("utc_date").parquet(periods_path)
     finish_interrupted_rewrite(spark, periods_path, "utc_date")
+    period = F.window("logged_at", "10 minutes", "5 minutes")
 
-    def upsert_periods(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.persist()
-        dates = [row.utc_date for row in changed.select("utc_date").distinct().collect()]
-        stored = spark.read.schema(SERVICE_PERIOD).parquet(periods_path).where(F.col("utc_date").isin(dates))
+    def revise_periods(batch: DataFrame, batch_id: int) -> None:
+        (
+            batch.withColumns({"utc_date": business_date("logged_at", "UTC"), "batch_id": F.lit(batch_id)})
+            .hint("rebalance", "utc_date")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("utc_date", "batch_id")
+            .parquet(calls_path)
+        )
+        touched = batch.select(period).distinct()
+        dates, end_dates, earliest, latest = touched.agg(
+            F.collect_set(business_date("window.start", "UTC")),
+            F.collect_set(business_date("window.end", "UTC")),
+            F.min(F.unix_seconds("window.start")),
+            F.max(F.unix_seconds("window.end")),
+        ).first()
+        if not dates:
+            return
 
+        call_dates = stored_dates(spark, calls_path, "utc_date").intersection(dates + end_dates)
+        changed = (
+            spark.read.schema(LOG_ENTRY)
+            .parquet(*[f"{calls_path}/utc_date={day}" for day in call_dates], recursiveFileLookup=True)
+            .where(F.col("logged_at").between(F.timestamp_seconds(F.lit(earliest)), F.timestamp_seconds(F.lit(latest))))
+            .distinct()
+            .groupBy(period, "phase")
+            .agg(
+                F.count("*").alias("requests"),
+                F.count_if(~F.col("http_status").between(*GOOD_STATUS_RANGE)).alias("failures"),
+                F.avg("duration_ms").alias("avg_ms"),
+                F.max("duration_ms").alias("max_ms"),
+            )
+            .join(touched, "window", "left_semi")
+            .withColumns({"period_start": F.col("window.start"), "failure_rate": F.col("failures") / F.col("requests")})
+            .withColumn("breached", F.col("failure_rate") >= FAILURE_RATE_LIMIT)
+            .withColumn("utc_date", business_date("period_start", "UTC"))
+            .drop("window")
+            .persist()
+        )
+
+        stored = spark.read.schema(SERVICE_PERIOD).parquet(periods_path).where(F.col("utc_date").isin(dates))
         same_period = (stored.period_start == changed.period_start) & stored.phase.eqNullSafe(changed.phase)
         merged = stored.join(changed, same_period, "left_anti").unionByName(changed)
         with staged_rewrite(merged, periods_path, "utc_date", dates) as rows:
@@ -90,20 +130,7 @@ def stream_service_levels(
 
     log = spark.readStream.schema(LOG_ENTRY).parquet(inbox)
     return (
-        log.dropDuplicates(["request_id"])
-        .groupBy(F.window("logged_at", "10 minutes", "5 minutes"), "phase")
-        .agg(
-            F.count("*").alias("requests"),
-            F.count_if(~F.col("http_status").between(*GOOD_STATUS_RANGE)).alias("failures"),
-            F.avg("duration_ms").alias("avg_ms"),
-            F.max("duration_ms").alias("max_ms"),
-        )
-        .withColumns({"period_start": F.col("window.start"), "failure_rate": F.col("failures") / F.col("requests")})
-        .withColumn("breached", F.col("failure_rate") >= FAILURE_RATE_LIMIT)
-        .withColumn("utc_date", business_date("period_start", "UTC"))
-        .drop("window")
-        .writeStream.outputMode("update")
-        .foreachBatch(upsert_periods)
+        log.writeStream.foreachBatch(revise_periods)
         .option("checkpointLocation", f"{output_dir}/checkpoint")
         .trigger(processingTime=interval, availableNow=None if interval else True)
         .start()

@@ -14,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from tallyhouse.plans import idempotency, lifecycle, reconciliation, validation
 from tallyhouse.sources.schemas import ITEM
 from tallyhouse.streaming import requests, settlement, totals
-from tests.support import ZONE, at, body, call, day, order, request, rows_of, write_rows
+from tests.support import SECRET, ZONE, at, body, call, day, order, request, rows_of, write_rows
 
 
 def feed(start, folder, **deliveries):
@@ -24,11 +24,12 @@ def feed(start, folder, **deliveries):
             write_rows(folder / table / f"{step}.parquet", table, rows)
         start().awaitTermination()
 
-    for commit in folder.glob(f"checkpoint/commits/*{step}*"):
+    last_batch = max(int(commit.name) for commit in folder.glob("checkpoint/commits/[0-9]"))
+    for commit in folder.glob(f"checkpoint/commits/*{last_batch}*"):
         commit.unlink()
     repeated = start()
     repeated.awaitTermination()
-    assert repeated.recentProgress[0].batchId == step
+    assert repeated.recentProgress[0].batchId == last_batch
 
 
 def shuffled_halves(data_dir, table):
@@ -47,7 +48,8 @@ def requests_in_time_order(data_dir):
 
 def test_every_valid_request_becomes_one_order(spark, awkward_dir, tmp_path):
     def start():
-        return requests.stream_orders(spark, f"{tmp_path}/payment_request", f"{tmp_path}/orders", str(tmp_path), ZONE)
+        inbox, table = f"{tmp_path}/payment_request", f"{tmp_path}/orders"
+        return requests.stream_orders(spark, inbox, table, str(tmp_path), ZONE, secret=SECRET)
 
     deliveries = shuffled_halves(awkward_dir, "payment_request")
     feed(start, tmp_path, payment_request=deliveries)
@@ -68,7 +70,7 @@ def test_each_key_becomes_one_order_and_one_record_despite_a_stop_between_them(s
     inbox, table, ledger = f"{tmp_path}/payment_request", f"{tmp_path}/orders", f"{tmp_path}/ledger"
 
     def start():
-        return requests.stream_orders(spark, inbox, table, str(tmp_path), ZONE, ledger)
+        return requests.stream_orders(spark, inbox, table, str(tmp_path), ZONE, ledger, secret=SECRET)
 
     early = [request(1, "a", body="{"), request(2, "a", 1), request(3, "a", 2), request(4, None, 3), request(5, "", 4)]
     late = [request(5, "", 4), request(6, None, 5), request(7, "b", 6), request(8, "a", 99_999_999)]
