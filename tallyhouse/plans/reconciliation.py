@@ -5,27 +5,38 @@ line of a date and ref are paired, and any others are reported as duplicates. Ev
 thus ends up in exactly one item, and no money is lost or multiplied.
 """
 
+import hashlib
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
+from urllib.parse import unquote
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import BUSINESS_ZONE
-from tallyhouse.functions.payments import business_date
+from tallyhouse.functions.payments import business_date, during_dates, start_of_day
 from tallyhouse.operators.hot_keys import find_hot_keys, salted_join
 from tallyhouse.operators.ordered import with_running_sums
 from tallyhouse.plans.lifecycle import merge_status_events
 from tallyhouse.plans.order_table import create_order_table
 from tallyhouse.sources.schemas import DAILY_REPORT, ITEM, MONEY_TOTAL, ORDER, STATEMENT_LINE
-from tallyhouse.sources.storage import check_schema, clear_dates, new_work_dir, stored_dates
+from tallyhouse.sources.storage import (
+    FRESH_ATTEMPT,
+    check_schema,
+    clear_dates,
+    date_of_file,
+    new_work_dir,
+    stored_dates,
+)
 
 MATCH_KEY = ["business_date", "channel_ref"]
 CHANNEL_SIDE = ["line_id", "channel_amount", "channel_currency", "channel_status"]
 REPORT_KEY = ["business_date", "local_currency", "channel_currency", "result"]
 
-CLOSED_DAY = "business_date date, late_lines bigint"
+# What was last seen of a closed day: the sum of its lines' hashes, and a digest of the names of their files.
+CLOSED_DAY = "business_date date, late_lines bigint, revision int, line_hashes decimal(38,0), files string"
 
 
 def match_items(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -245,22 +256,31 @@ def reconcile_days(
     """Write the classified ``items`` and the daily ``report`` for all dates, a range of dates or a list of them.
 
     A rerun replaces its own dates and leaves all others untouched. Either input may be an export or a stored table;
-    of a stored table only the wanted dates are read.
+    the wanted dates select the folders of a stored table, and bound ``created_at`` in the scan of an export.
     """
-    check_schema(spark, orders_path, ORDER)
-    check_schema(spark, statement_path, STATEMENT_LINE)
+
+    def is_wanted(day: date) -> bool:
+        return (first_date or day) <= day <= (last_date or day) and (dates is None or day in dates)
+
+    check_schema(spark, orders_path, ORDER, [*filter(is_wanted, stored_dates(spark, orders_path, "business_date"))])
+    statement_dates = stored_dates(spark, statement_path, "statement_date")
+    check_schema(spark, statement_path, STATEMENT_LINE, [*filter(is_wanted, statement_dates)])
     orders = spark.read.schema(ORDER).parquet(orders_path)
     lines = spark.read.schema(STATEMENT_LINE).parquet(statement_path)
-    if "business_date" not in orders.columns:
-        orders = orders.withColumn("business_date", business_date("created_at", zone))
 
-    is_wanted = F.lit(True) if dates is None else F.col("business_date").isin(list(dates))
+    on_dates = F.lit(True) if dates is None else F.col("business_date").isin(list(dates))
+    in_time = F.lit(True) if dates is None else during_dates("created_at", dates, zone)
     if first_date:
-        is_wanted &= F.col("business_date") >= first_date
+        on_dates &= F.col("business_date") >= first_date
+        in_time &= F.col("created_at") >= start_of_day(first_date, zone)
     if last_date:
-        is_wanted &= F.col("business_date") <= last_date
-    orders = orders.where(is_wanted)
-    lines = lines.withColumn("business_date", F.col("statement_date")).where(is_wanted)
+        on_dates &= F.col("business_date") <= last_date
+        in_time &= F.col("created_at") < start_of_day(last_date, zone, days_later=1)
+    if "business_date" in orders.columns:
+        orders = orders.where(on_dates)
+    else:
+        orders = orders.where(in_time).withColumn("business_date", business_date("created_at", zone))
+    lines = lines.withColumn("business_date", F.col("statement_date")).where(on_dates)
 
     items_path, report_path = f"{output_dir}/items", f"{output_dir}/report"
     items = match_items(orders, lines).select(*ITEM.names)
@@ -298,8 +318,7 @@ def reconcile_days(
     # A date of this run that no longer has any item must not keep the results of an earlier run.
     for table, path in [(items, items_path), (report, report_path)]:
         unwritten = stored_dates(spark, path, "business_date") - set(written_dates)
-        in_range = {day for day in unwritten if (first_date or day) <= day <= (last_date or day)}
-        clear_dates(table, path, "business_date", in_range if dates is None else in_range.intersection(dates))
+        clear_dates(table, path, "business_date", [*filter(is_wanted, unwritten)])
 
 
 def daily_reconciliation(spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE) -> DataFrame:
@@ -318,47 +337,77 @@ def close_due_days(
     now: datetime | None = None,
     day: date | None = None,
 ) -> None:
-    """Close one business day, or every day that is due, and restate closed days that have received late lines.
+    """Close one business day, or every day that is due, and restate closed days whose lines have changed since.
 
     A day is due at noon of the next day, and closes with the lines delivered by then, however late this job runs.
-    Those ``items`` (view ``CLOSING``) never change again; late lines go into a second set (view ``RESTATED``). The log
-    ``closed_days`` is written last, so after a stop the next run takes up exactly the days that are still missing.
-    ``now`` stands in for the clock, to repeat a past run.
+    Those ``items`` (view ``CLOSING``) never change again. When a late line is added to the day, corrects one of its
+    lines or moves one away, a second set (view ``RESTATED``) is written anew. Of a stored statement, a closed day is
+    read again only if its files have changed.
+
+    The log ``closed_days`` is written last, so after a stop the next run takes up exactly the days that are still
+    missing. ``now`` stands in for the clock, to repeat a past run.
     """
     now = now.replace(tzinfo=now.tzinfo or ZoneInfo(zone)) if now else datetime.now(UTC)
+    check_schema(spark, orders_path, ORDER)
+    check_schema(spark, statement_path, STATEMENT_LINE)
     log_path = f"{output_dir}/closed_days"
     spark.createDataFrame([], CLOSED_DAY).write.mode("ignore").parquet(log_path)
     log = spark.read.schema(CLOSED_DAY).parquet(log_path)
+    closed = dict(log.groupBy("business_date").agg(F.max_by(F.struct("*"), "revision")).collect())
+
     orders = spark.read.schema(ORDER).parquet(orders_path)
     if "business_date" not in orders.columns:
         orders = orders.withColumn("business_date", business_date("created_at", zone))
+    statement = spark.read.schema(STATEMENT_LINE).parquet(statement_path)
+    file_names = defaultdict(hashlib.sha256)
+    for file in sorted(statement.inputFiles()):
+        file_names[date_of_file(file)].update(file.encode())
+    files = {file_date: digest.hexdigest() for file_date, digest in file_names.items()}
+    unchanged = [closed_day for closed_day, seen in closed.items() if seen.files == files.get(closed_day, "")]
 
     closes_at = F.to_timestamp(F.concat(F.date_add("business_date", 1), F.lit(f" 12:00:00 {zone}")))
-    lines = (
-        spark.read.schema(STATEMENT_LINE)
-        .parquet(statement_path)
-        .where(F.col("delivered_at") <= now)
-        .withColumn("business_date", F.col("statement_date"))
-        .withColumn("is_late", F.col("delivered_at") > closes_at)
-    )
-
+    is_delivered, is_late = F.col("delivered_at") <= now, F.col("delivered_at") > closes_at
+    lines = statement.withColumn("business_date", F.col("statement_date"))
+    unclosed_orders = orders.where(~F.col("business_date").isin(list(closed)) & ~during_dates("created_at", closed, zone))
+    line_hash = F.xxhash64(*STATEMENT_LINE.names).cast("decimal(38,0)")
     due = (
-        lines.select("business_date", "is_late")
-        .unionByName(orders.select("business_date"), allowMissingColumns=True)
+        lines.unionByName(unclosed_orders.select("business_date"), allowMissingColumns=True)
+        .unionByName(log.select("business_date"), allowMissingColumns=True)
+        .where(~F.col("business_date").isin(unchanged))
         .groupBy("business_date")
-        .agg(F.count_if("is_late").alias("late_lines"))
+        .agg(
+            F.count_if(is_delivered & is_late).alias("late_lines"),
+            F.zeroifnull(F.sum(F.when(is_delivered, line_hash))).alias("line_hashes"),
+            F.count_if(~is_delivered).alias("awaited_lines"),
+        )
         .where(closes_at <= now)
     )
     if day:
         due = due.where(F.col("business_date") == day)
-    closed = log.groupBy("business_date").agg(F.max("late_lines").alias("late_lines_seen"))
-    calendar = due.join(closed, "business_date", "left").collect()
-    to_close = [row.business_date for row in calendar if row.late_lines_seen is None]
-    to_restate = [row.business_date for row in calendar if row.late_lines > (row.late_lines_seen or 0)]
-
-    is_closing, is_restated = F.col("business_date").isin(to_close), F.col("business_date").isin(to_restate)
-    closing = match_items(orders.where(is_closing), lines.where(is_closing & ~F.col("is_late")))
-    restated = match_items(orders.where(is_restated), lines.where(is_restated))
+
+    to_close, to_restate, without_lines, entries = [], [], [], []
+    for due_day, late_lines, line_hashes, awaited_lines in due.collect():
+        seen, files_seen = closed.get(due_day), None if awaited_lines else files.get(due_day)
+        if not seen:
+            to_close.append(due_day)
+        if (line_hashes != seen.line_hashes) if seen else late_lines:
+            to_restate.append(due_day)
+            if line_hashes == 0:
+                without_lines.append(due_day)
+        if not seen or (line_hashes, files_seen) != (seen.line_hashes, seen.files):
+            entries.append((due_day, late_lines, seen.revision + 1 if seen else 0, line_hashes, files_seen))
+
+    def items_on(dates: list[date], counts: Column) -> DataFrame:
+        on_dates = F.col("business_date").isin(dates)
+        day_orders = orders.where(on_dates & during_dates("created_at", dates, zone))
+        return match_items(day_orders, lines.where(on_dates & counts))
+
+    closing, restated = items_on(to_close, ~is_late), items_on(to_restate, is_delivered)
+
+    # A day that has lost its only line gets no new rows, and dynamic overwrite would leave it its old ones.
+    for emptied_day in without_lines:
+        no_items = restated.select(*ITEM.names).drop("business_date").limit(0)
+        no_items.write.mode("overwrite").parquet(f"{output_dir}/items/business_date={emptied_day}/view=RESTATED")
     (
         closing.select(*ITEM.names, F.lit("CLOSING").alias("view"))
         .unionByName(restated.select(*ITEM.names, F.lit("RESTATED").alias("view")))
@@ -369,9 +418,9 @@ def close_due_days(
         .parquet(f"{output_dir}/items")
     )
 
-    done = [(row.business_date, row.late_lines) for row in calendar if row.business_date in to_close + to_restate]
-    if done:
-        spark.createDataFrame(done, CLOSED_DAY).write.mode("append").parquet(log_path)
+    if entries:
+        new_entries = spark.createDataFrame(entries, CLOSED_DAY).repartition(1)
+        new_entries.write.mode("append").options(**FRESH_ATTEMPT).parquet(log_path)
 
 
 def scheduled_day_close(spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE) -> DataFrame:
@@ -394,17 +443,36 @@ def scheduled_day_close(spark: SparkSession, data_dir: str, zone: str = BUSINESS
     )
 
 
-def apply_events_and_restate(
-    spark: SparkSession, events_path: str, table_path: str, statement_path: str, output_dir: str, zone: str
+def restate_changed_days(
+    spark: SparkSession, changes_path: str, orders_path: str, statement_path: str, output_dir: str, zone: str
 ) -> None:
-    """Merge callbacks into the order table, and replace the reconciliation of the dates whose orders moved.
+    """Replace the reconciliation of every date in the part of a merge's log of changes that is not yet restated.
 
-    The dates come from the merge's log of changes, so a restart between the two steps still restates them.
+    Each run of a merge adds new files to its log. Their names go to ``restated`` once their dates are done, so a stop
+    between merge and restatement loses nothing, and no run reads the changes of earlier runs again.
     """
+    restated_path = f"{output_dir}/restated"
+    spark.createDataFrame([], "file string").write.mode("ignore").parquet(restated_path)
+    restated = {row.file for row in spark.read.schema("file string").parquet(restated_path).collect()}
+    pending = [file for file in spark.read.parquet(changes_path).inputFiles() if file.rpartition("/")[2] not in restated]
+    if not pending:
+        return
+
+    changes = spark.read.parquet(*map(unquote, pending))
+    dates = changes.select(F.explode(F.array(*[name for name, kind in changes.dtypes if kind == "date"])))
+    dates = [row[0] for row in dates.dropna().distinct().collect()]
+    reconcile_days(spark, orders_path, statement_path, output_dir, zone, dates=dates)
+
+    names = spark.createDataFrame([(file.rpartition("/")[2],) for file in pending], "file string")
+    names.repartition(1).write.mode("append").options(**FRESH_ATTEMPT).parquet(restated_path)
+
+
+def apply_events_and_restate(
+    spark: SparkSession, events_path: str, table_path: str, statement_path: str, output_dir: str, zone: str
+) -> None:
+    """Merge callbacks into the order table, and replace the reconciliation of the dates whose orders moved."""
     merge_status_events(spark, events_path, table_path, f"{output_dir}/callbacks")
-    changes = spark.read.parquet(f"{output_dir}/callbacks/changes")
-    dates = [row.business_date for row in changes.select("business_date").distinct().collect()]
-    reconcile_days(spark, table_path, statement_path, output_dir, zone, dates=dates)
+    restate_changed_days(spark, f"{output_dir}/callbacks/changes", table_path, statement_path, output_dir, zone)
 
 
 def reconcile_after_status_events(spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE) -> DataFrame:

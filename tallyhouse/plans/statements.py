@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.domain import BUSINESS_ZONE, CURRENCY_FORMAT, FINAL_STATUSES
 from tallyhouse.functions.json_text import quote_numbers, with_json_object
 from tallyhouse.operators.ordered import with_running_sums
-from tallyhouse.plans.reconciliation import REPORT_KEY, reconcile_days
+from tallyhouse.plans.reconciliation import REPORT_KEY, reconcile_days, restate_changed_days
 from tallyhouse.sources.schemas import DAILY_REPORT, FEED_LINE, STATEMENT_LINE
 from tallyhouse.sources.storage import (
     FRESH_ATTEMPT,
@@ -189,13 +189,10 @@ def merge_feed_and_restate(
 ) -> None:
     """Merge the feed into the stored statement, and replace the reconciliation of the dates that it changed.
 
-    The dates come from the merge's log of changes, so a restart between the two steps still restates them. A line
-    that moved restates both its old and its new date.
+    A line that moved restates both its old and its new date.
     """
     merge_statement_feed(spark, feed_path, statement_path, f"{output_dir}/feed")
-    changes = spark.read.parquet(f"{output_dir}/feed/changes")
-    touched = changes.select(F.explode(F.array("old_date", "statement_date"))).dropna().distinct()
-    reconcile_days(spark, orders_path, statement_path, output_dir, zone, dates=[row[0] for row in touched.collect()])
+    restate_changed_days(spark, f"{output_dir}/feed/changes", orders_path, statement_path, output_dir, zone)
 
 
 def reconcile_statement_files(spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE) -> DataFrame:

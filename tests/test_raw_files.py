@@ -98,6 +98,32 @@ def test_a_moved_line_restates_both_dates_even_after_a_stop_between_merge_and_re
     assert set(tmp_path.glob(f"report/business_date={day(3)}/*")) == untouched
 
 
+def test_a_second_feed_restates_only_its_own_dates(spark, tmp_path):
+    orders, statement = write_rows(tmp_path / "orders", "payment_order", []), f"{tmp_path}/statement"
+    statements.create_statement_table(spark, write_rows(tmp_path / "export", "channel_statement", []), statement)
+
+    first_days_files = []
+    for days in (0, 1):
+        feed = write_rows(tmp_path / "new", "statement_feed", [feed_line(1, f"{days},A,10,CAD,SUCCESS,{day(days)}")])
+        statements.merge_feed_and_restate(spark, feed, statement, orders, str(tmp_path), ZONE)
+        first_days_files.append(set(tmp_path.glob(f"report/business_date={day()}/*")))
+
+    assert first_days_files[0] == first_days_files[1]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/report"), "business_date") == [(day(),), (day(1),)]
+
+
+def test_broken_lines_of_other_metrics_are_set_aside_too(spark, tmp_path):
+    sound = '{"metric":"vus","type":"Point","data":{"value":1,"tags":{}}}'
+    duration = '{"metric":"http_req_duration","type":"Point","data":{"value":1,"tags":{"status":"201"}}}'
+    texts = [sound, duration, '{"metric":"vus",garbage}}}', sound[:30] + duration, sound[:-1]]
+    metrics = [{"sample_id": number, "run_id": "run", "raw_line": text} for number, text in enumerate(texts)]
+
+    summary = load_test_summary(spark, write_tables(tmp_path, load_metric=metrics), str(tmp_path))
+
+    assert rows_of(summary, "requests") == [(1,)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/set_aside"), "sample_id") == [(2,), (3,), (4,)]
+
+
 def test_load_results_are_summarised_from_their_files(spark, tmp_path):
     def point(value, status="201", metric="http_req_duration"):
         data = {"value": value, "tags": {"phase": "herd", "status": status}}

@@ -1,10 +1,13 @@
 """Reconciliation: its classes, the conservation of money, reruns of some dates and the scheduled close."""
 
+from datetime import date, datetime
+
+import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.plans import reconciliation
+from tallyhouse.plans import order_table, reconciliation, statements
 from tallyhouse.sources.schemas import DAILY_REPORT, ITEM
-from tests.support import ZONE, at, day, line, order, rows_of, write_rows, write_tables
+from tests.support import ZONE, at, day, event, feed_line, line, order, rows_of, write_rows, write_tables
 
 
 def test_each_class_of_item(spark, tmp_path):
@@ -77,7 +80,7 @@ def test_days_close_when_due_and_keep_their_closing_figures(spark, tmp_path):
 
     def close(now, only=None):
         reconciliation.close_due_days(spark, *paths, str(tmp_path), ZONE, now, only)
-        return rows_of(spark.read.parquet(f"{tmp_path}/closed_days"))
+        return rows_of(spark.read.parquet(f"{tmp_path}/closed_days"), "business_date", "late_lines")
 
     assert close(at(-0.000001, days=1)) == []
     assert close(at(days=1)) == [(day(0), 0)]
@@ -95,3 +98,70 @@ def test_days_close_when_due_and_keep_their_closing_figures(spark, tmp_path):
         ("RESTATED", 1, "MATCHED"),
         ("RESTATED", 2, "MATCHED"),
     ]
+
+
+def test_a_late_line_that_is_corrected_and_then_moved_is_restated_each_time(spark, tmp_path):
+    orders = write_rows(tmp_path / "orders", "payment_order", [order(1), order(2, created_at=at(days=2))])
+    lines = [line(1, "CH_1", "9", delivered_at=at(days=3)), line(2, "CH_2", days=2, delivered_at=at(days=4))]
+    statement = f"{tmp_path}/statement"
+    statements.create_statement_table(spark, write_rows(tmp_path / "export", "channel_statement", lines), statement)
+
+    def close_after(*feed):
+        if feed:
+            feed_path = write_rows(tmp_path / "feed", "statement_feed", list(feed))
+            statements.merge_statement_feed(spark, feed_path, statement, f"{tmp_path}/merge")
+        reconciliation.close_due_days(spark, orders, statement, str(tmp_path), ZONE, at(days=9))
+        items = spark.read.parquet(f"{tmp_path}/items").where(F.col("order_id") == 1)
+        return [result for _, result in rows_of(items, "view", "result")]
+
+    assert close_after() == ["MISSING_IN_CHANNEL", "AMOUNT_MISMATCH"]
+    untouched = set(tmp_path.glob(f"items/business_date={day(2)}/*/*"))
+    assert close_after(feed_line(1, f"1,CH_1,10,CAD,SUCCESS,{day()}")) == ["MISSING_IN_CHANNEL", "MATCHED"]
+    assert close_after(feed_line(1, f"1,CH_1,10,CAD,SUCCESS,{day(1)}", days=6)) == ["MISSING_IN_CHANNEL"] * 2
+    assert set(tmp_path.glob(f"items/business_date={day(2)}/*/*")) == untouched
+
+    close_after(feed_line(1, f"1,CH_1,10,CAD,SUCCESS,{day()}", days=7))
+    assert spark.read.parquet(f"{tmp_path}/items").where(F.col("business_date") == day(1)).isEmpty()
+
+
+def test_later_callbacks_restate_only_their_own_dates(spark, tmp_path):
+    table, statement = f"{tmp_path}/orders", write_rows(tmp_path / "statement", "channel_statement", [])
+    orders = [order(number, status="PROCESSING", created_at=at(days=number)) for number in (0, 1)]
+    order_table.create_order_table(spark, write_rows(tmp_path / "export", "payment_order", orders), table, ZONE)
+
+    first_days_files = []
+    for number in (0, 1):
+        events = write_rows(tmp_path / "events", "status_event", [event(number, f"PO_{number}", "SUCCESS", 99_999)])
+        reconciliation.apply_events_and_restate(spark, events, table, statement, str(tmp_path), ZONE)
+        first_days_files.append(set(tmp_path.glob(f"items/business_date={day()}/*")))
+
+    assert first_days_files[0] == first_days_files[1]
+    items = spark.read.parquet(f"{tmp_path}/items")
+    assert rows_of(items, "order_id", "result") == [(0, "MISSING_IN_CHANNEL"), (1, "MISSING_IN_CHANNEL")]
+
+
+@pytest.mark.parametrize(
+    "job, choice",
+    [
+        (reconciliation.reconcile_days, {"first_date": date(2024, 3, 10), "last_date": date(2024, 3, 10)}),
+        (reconciliation.reconcile_days, {"dates": [date(2024, 3, 10)]}),
+        (reconciliation.close_due_days, {"day": date(2024, 3, 10)}),
+    ],
+    ids=["range", "list", "close"],
+)
+def test_the_bounds_of_a_short_day_reach_the_scan_of_an_export(spark, tmp_path, monkeypatch, capsys, job, choice):
+    instants = ["03-10T04:59:59.999999", "03-10T05:00:00", "03-11T03:59:59.999999", "03-11T04:00:00"]
+    orders = [order(n, created_at=datetime.fromisoformat(f"2024-{instant}Z")) for n, instant in enumerate(instants)]
+    paths = write_rows(tmp_path / "a", "payment_order", orders), write_rows(tmp_path / "b", "channel_statement", [])
+    match_items = reconciliation.match_items
+
+    def explain_and_match(orders, lines):
+        orders.explain("formatted")
+        return match_items(orders, lines)
+
+    monkeypatch.setattr(reconciliation, "match_items", explain_and_match)
+    job(spark, *paths, str(tmp_path), ZONE, **choice)
+
+    pushed = capsys.readouterr().out.partition("PushedFilters")[2].splitlines()[0]
+    assert "GreaterThanOrEqual(created_at" in pushed and "LessThan(created_at" in pushed
+    assert rows_of(spark.read.parquet(f"{tmp_path}/items"), "order_id") == [(1,), (2,)]
