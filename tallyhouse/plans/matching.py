@@ -5,6 +5,7 @@ line with every order of such a group: each works out a key on which only real c
 """
 
 import string
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.hot_keys import salted_join
 from tallyhouse.operators.ordered import with_running_sums
 from tallyhouse.sources.schemas import MONEY, MONEY_TOTAL, ORDER, STATEMENT_LINE, STATUS_EVENT
-from tallyhouse.sources.storage import ensure_checkpoint_dir
+from tallyhouse.sources.storage import check_schema, ensure_checkpoint_dir, new_work_dir
 
 # A longer spelling is more than one edit away from any ref that the order table can hold.
 MAX_SPELLING_LENGTH = MAX_LENGTHS["channel_ref"] + 1
@@ -23,9 +24,10 @@ MAX_SPELLING_LENGTH = MAX_LENGTHS["channel_ref"] + 1
 # Into how many pieces the lines, and the orders, of one spelling and day are cut before they are paired.
 SPELLING_PIECES = 256
 
-# A habit of the channel is learned if it explains this share of the known pairs, among them several different amounts.
-MIN_HABIT_SHARE = 0.0005
-MIN_HABIT_AMOUNTS = 3
+# A netted batch is expanded into its orders in parts of this size, so that a very long one is shared by many tasks.
+BATCH_PART = 10_000
+
+PAYOUT = ["line_amount", "currency", "statement_date"]
 
 
 def orders_and_lines(orders: DataFrame, lines: DataFrame, zone: str) -> DataFrame:
@@ -73,11 +75,14 @@ def mistyped_ref_matches(spark: SparkSession, data_dir: str, zone: str = BUSINES
     """
     orders = spark.read.schema(ORDER).parquet(f"{data_dir}/payment_order.parquet")
     lines = spark.read.schema(STATEMENT_LINE).parquet(f"{data_dir}/channel_statement.parquet")
+    return pair_mistyped_refs(orders_and_lines(orders, lines, zone))
 
-    ensure_checkpoint_dir(spark)
+
+def pair_mistyped_refs(rows: DataFrame) -> DataFrame:
+    """All pairs of an unmatched line and an unmatched order that ``mistyped_ref_matches`` describes."""
+    ensure_checkpoint_dir(rows.sparkSession)
     orphans = (
-        orders_and_lines(orders, lines, zone)
-        .withColumn("spelling", F.when(F.col("unmatched"), _spelling()))
+        rows.withColumn("spelling", F.when(F.col("unmatched"), _spelling()))
         .where(F.length("spelling") <= MAX_SPELLING_LENGTH)
         .select(F.struct("spelling", "amount", "currency", "day").alias("kind"), "is_order", "row_id", "channel_ref")
         .withColumn("piece", F.pmod(F.hash("row_id"), F.lit(SPELLING_PIECES)))
@@ -133,19 +138,22 @@ def mistyped_ref_matches(spark: SparkSession, data_dir: str, zone: str = BUSINES
 def amount_based_matching(
     spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE, max_day_gap: int = 3
 ) -> DataFrame:
-    """Pair successful lines that have no usable ref with unsettled orders of the same amount, nearest day first.
+    """Pair successful lines that have no usable ref with unsettled orders of the same amount, nearest day first."""
+    orders = spark.read.schema(ORDER).parquet(f"{data_dir}/payment_order.parquet")
+    lines = spark.read.schema(STATEMENT_LINE).parquet(f"{data_dir}/channel_statement.parquet")
+    return pair_equal_amounts(orders_and_lines(orders, lines, zone), max_day_gap)
+
+
+def pair_equal_amounts(rows: DataFrame, max_day_gap: int = 3) -> DataFrame:
+    """Pair unmatched successful lines one to one with such orders of their amount, up to so many days before them.
 
     Each amount and day has a queue of orders and a queue of lines. A round pairs the heads of an order queue with the
     heads of the line queue so many days later. All rounds are played on the lengths of the queues alone, and the rows
     are then joined once, by their places in the queues.
     """
-    orders = spark.read.schema(ORDER).parquet(f"{data_dir}/payment_order.parquet")
-    lines = spark.read.schema(STATEMENT_LINE).parquet(f"{data_dir}/channel_statement.parquet")
-
     pool, is_order = ["amount", "currency", "day"], F.col("is_order")
     free = (
-        orders_and_lines(orders, lines, zone)
-        .where(F.col("unmatched") & (F.col("status") == "SUCCESS"))
+        rows.where(F.col("unmatched") & (F.col("status") == "SUCCESS"))
         .select("amount", "currency", F.unix_date("day").alias("day"), "is_order", "created_at", "row_id")
     )
     queued = with_running_sums(free, [*pool, "is_order"], ["created_at", "row_id"], place=F.lit(1))
@@ -195,109 +203,212 @@ def amount_based_matching(
     )
 
 
-def unsettled_stretches(orders: DataFrame, lines: DataFrame, zone: str) -> DataFrame:
-    """The successful orders without a line, each with its ``place`` and running sums, and those of its stretch's ends.
+def netted_line_matching(
+    spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE, max_day_gap: int = 1
+) -> DataFrame:
+    """Find the orders that a netted line, which has no ref, pays at once. The result has one row per line and order.
+
+    The channel nets a batch of successive successful orders of one merchant, currency and business day, on a line dated
+    up to ``max_day_gap`` days later. A line is explained by any run of such orders, of any length, that no settled order
+    interrupts and that adds up to it exactly. Other subsets are no evidence: among many unsettled orders, some subset
+    fits any amount by chance.
+
+    ``candidate_sets`` says among how many free batches the line chose. It prefers the nearest day and then the fewest
+    orders. A line that a single order explains is not taken for netted, and no order is suggested twice.
+    """
+    orders = spark.read.schema(ORDER).parquet(f"{data_dir}/payment_order.parquet")
+    lines = spark.read.schema(STATEMENT_LINE).parquet(f"{data_dir}/channel_statement.parquet")
+    return explain_netted_lines(orders_and_lines(orders, lines, zone), max_day_gap)
+
 
-    A stretch is a run of such orders of one merchant, currency and business day that no settled order interrupts.
+def explain_netted_lines(rows: DataFrame, max_day_gap: int = 1) -> DataFrame:
+    """Grant batches of unsettled orders to the lines without a ref, in rounds, until no line has a free batch left.
+
+    In each round the nth line of a total claims the nth best batch of that total. Where claims overlap, the least
+    ambiguous one wins, and the losers choose again among the orders that remain.
     """
-    book = ["merchant_id", "currency", "business_date"]
-    successful = (
-        orders_and_lines(orders, lines, zone)
-        .where(F.col("is_order") & (F.col("status") == "SUCCESS"))
+    ensure_checkpoint_dir(rows.sparkSession)
+    book, successful = ["merchant_id", "currency", "business_date"], rows.where(F.col("status") == "SUCCESS")
+    orders = (
+        successful.where(F.col("is_order"))
         .withColumnsRenamed({"day": "business_date", "row_id": "order_id", "amount": "order_amount"})
         .select(*book, "created_at", "order_id", "order_amount", "unmatched")
     )
-    sequenced = with_running_sums(
-        successful,
-        [],
-        [*book, "created_at", "order_id"],
-        place=F.lit(1),
-        settled_before=(~F.col("unmatched")).cast("int"),
-        money_through=F.col("order_amount").cast(MONEY_TOTAL),
-    )
-
-    # The orders of a stretch have the same number of settled orders before them.
-    stretch = [*book, "settled_before"]
+    money = F.col("order_amount").cast(MONEY_TOTAL)
     unsettled = (
-        sequenced.where(F.col("unmatched"))
-        .select(*stretch, "place", "order_id", "order_amount", "money_through")
-        .withColumn("money_before", F.col("money_through") - F.col("order_amount"))
+        with_running_sums(orders, [], [*book, "created_at", "order_id"], place=F.lit(1), money_through=money)
+        .where(F.col("unmatched"))
+        .select(*book, "place", "money_through", "order_id", "order_amount")
         .checkpoint()
     )
-    ends = unsettled.groupBy(*stretch).agg(
-        F.min("place").alias("start_place"),
-        F.min("money_before").alias("start_money"),
-        F.max("place").alias("end_place"),
-        F.max("money_through").alias("end_money"),
-    )
-    return salted_join(unsettled, ends, stretch)
+    waiting = successful.where(~F.col("is_order") & F.col("channel_ref").isNull())
+    waiting = waiting.select("row_id", "amount", "currency", "day").toDF("line_id", *PAYOUT).checkpoint()
+
+    granted = []
+    while True:
+        # Batches of one length and phase lie end to end, so equal lines do not contend for equal orders.
+        batches = _fitting_batches(unsettled, waiting, max_day_gap)
+        claims = (
+            with_running_sums(batches, PAYOUT, ["day_gap", "order_count", "phase", "first_place"], turn=F.lit(1))
+            .withColumnRenamed("last_turn", "candidate_sets")
+            .join(with_running_sums(waiting, PAYOUT, ["line_id"], turn=F.lit(1)), [*PAYOUT, "turn"])
+        )
+        part_end = F.least(F.col("part_start") + BATCH_PART - 1, "last_place")
+        bids = (
+            claims.withColumn("part_start", F.explode(F.sequence("first_place", "last_place", F.lit(BATCH_PART))))
+            .repartition("line_id", "part_start")
+            .withColumn("place", F.explode(F.sequence("part_start", part_end)))
+            .select("line_id", *PAYOUT, "day_gap", "order_count", "candidate_sets", "place")
+            .checkpoint()
+        )
 
+        priority = F.struct(F.col("order_count") == 1, "day_gap", "candidate_sets", "line_id")
+        losers = (
+            bids.join(bids.groupBy("place").agg(F.min(priority).alias("best")), "place")
+            .where(F.col("line_id") != F.col("best.line_id"))
+            .select("line_id", *PAYOUT)
+            .distinct()
+            .checkpoint()
+        )
+        won = bids.join(losers, "line_id", "left_anti")
+        granted.append(won.join(unsettled, ["place", "currency"]))
+        if losers.isEmpty():
+            break
+        unsettled = unsettled.join(won, "place", "left_anti").checkpoint()
+        waiting = waiting.join(losers, PAYOUT, "left_semi").join(won.select("line_id").distinct(), "line_id", "left_anti")
+        waiting = waiting.checkpoint()
+
+    return (
+        reduce(DataFrame.unionByName, granted)
+        .where(F.col("order_count") > 1)
+        .select("line_id", "order_id", *book, "day_gap", "line_amount", "order_amount", "order_count", "candidate_sets")
+    )
 
-def netted_line_matching(spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE) -> DataFrame:
-    """Find the orders that a netted line, which has no ref, pays at once. The result has one row per line and order.
 
-    The channel nets a batch of successive successful orders of one merchant, currency and business day. That leaves a
-    stretch of unsettled orders among the settled ones, perhaps with a neighbour that is unsettled for another reason.
-    A line is explained by a batch of any length that begins or ends such a stretch and adds up to it exactly. Other
-    subsets are no evidence: among many unsettled orders, some subset fits any amount by chance.
+def _fitting_batches(unsettled: DataFrame, lines: DataFrame, max_day_gap: int) -> DataFrame:
+    """Every run of unsettled orders with adjacent places in one book whose total is that of a line.
 
-    ``candidate_sets`` says how many batches fit the line. A line that a single order explains is not taken for netted,
-    and no order is suggested twice.
+    Each order looks for the runs that it starts, in the cheaper of two ways that give the same rows. It either tries
+    each later order of its stretch as the end, or looks up the end for each line amount of its day by the running sum.
     """
-    orders = spark.read.schema(ORDER).parquet(f"{data_dir}/payment_order.parquet")
-    lines = spark.read.schema(STATEMENT_LINE).parquet(f"{data_dir}/channel_statement.parquet")
-    payout = ["line_amount", "currency", "business_date"]
-    bare_lines = lines.where(F.col("channel_ref").isNull() & (F.col("status") == "SUCCESS")).select(
-        "line_id", F.col("amount").alias("line_amount"), "currency", F.col("statement_date").alias("business_date")
+    pool, stretch = ["currency", "business_date"], ["merchant_id", "currency", "business_date", "places_skipped"]
+    payouts = (
+        lines.select(*PAYOUT)
+        .distinct()
+        .withColumn("day_gap", F.explode(F.sequence(F.lit(0), F.lit(max_day_gap))))
+        .withColumn("business_date", F.date_sub("statement_date", "day_gap"))
     )
-    unsettled = unsettled_stretches(orders, lines, zone).checkpoint()
+    amounts = payouts.where(F.col("line_amount") > 0).select(*pool, "line_amount").distinct()
 
-    def batch(first_place: str, last_place: str, money_before: str, money_through: str) -> Column:
-        return F.struct(
-            F.col(first_place).alias("first_place"),
-            (F.col(last_place) - F.col(first_place) + 1).alias("order_count"),
-            (F.col(money_through) - F.col(money_before)).try_cast(MONEY).alias("line_amount"),
+    ranked = with_running_sums(unsettled, [], ["place"], rank=F.lit(1))
+    ranked = ranked.withColumn("places_skipped", F.col("place") - F.col("rank")).checkpoint()
+    stretches = ranked.groupBy(*stretch).agg(
+        F.min("place").alias("start_place"), F.max("place").alias("end_place"), F.max("money_through").alias("end_money")
+    )
+    stretches = salted_join(stretches, amounts.groupBy(*pool).count(), pool, sample_from=ranked)
+    starts = (
+        salted_join(ranked, stretches, stretch)
+        .select(
+            *pool,
+            "start_place",
+            "end_place",
+            "end_money",
+            F.col("place").alias("first_place"),
+            (F.col("money_through") - F.col("order_amount")).alias("money_before"),
+            (F.col("end_place") - F.col("place") < F.col("count")).alias("few_ends"),
         )
+        .checkpoint()
+    )
 
-    # Each order stands for three candidates: itself, its stretch up to it, and its stretch from it on.
-    candidates = F.array(
-        batch("place", "place", "money_before", "money_through"),
-        batch("start_place", "place", "start_money", "money_through"),
-        batch("place", "end_place", "money_before", "end_money"),
+    ends = unsettled.select(F.col("place").alias("last_place"), "money_through")
+    by_place = (
+        starts.where(F.col("few_ends"))
+        .repartition("first_place")
+        .withColumn("last_place", F.explode(F.sequence("first_place", "end_place")))
+        .join(ends, "last_place")
     )
-    batches = unsettled.select("currency", "business_date", "start_place", F.inline(F.array_distinct(candidates)))
-    fitting = salted_join(batches, bare_lines.select(*payout).distinct(), payout)
-
-    # The nth line of a total claims the nth batch of that total, smallest batches first.
-    claims = (
-        with_running_sums(fitting, payout, ["order_count", "first_place"], turn=F.lit(1))
-        .withColumnRenamed("last_turn", "candidate_sets")
-        .join(with_running_sums(bare_lines, payout, ["line_id"], turn=F.lit(1)), [*payout, "turn"])
-        .where(F.col("order_count") > 1)
+    by_sum = (
+        salted_join(starts.where(~F.col("few_ends")), amounts, pool)
+        .withColumn("money_through", F.col("money_before") + F.col("line_amount"))
+        .where(F.col("money_through") <= F.col("end_money"))
+        .join(ends, "money_through")
     )
-
-    # Each end of a stretch goes to its least ambiguous claim, and the tail gives way if the two overlap.
-    claim = F.struct("candidate_sets", "line_id", "line_amount", "first_place", "order_count")
-    is_head = F.col("first_place") == F.col("start_place")
-    overlap = F.col("tail.first_place") < F.col("head.first_place") + F.col("head.order_count")
-    granted = (
-        claims.groupBy("start_place")
-        .agg(F.min(F.when(is_head, claim)).alias("head"), F.min(F.when(~is_head, claim)).alias("tail"))
-        .withColumn("tail", F.when(overlap, None).otherwise(F.col("tail")))
-        .select("start_place", F.inline(F.array_compact(F.array("head", "tail"))))
+    order_count = F.col("last_place") - F.col("first_place") + 1
+    runs = by_place.unionByName(by_sum.drop("line_amount")).select(
+        *pool,
+        "first_place",
+        "last_place",
+        order_count.alias("order_count"),
+        ((F.col("first_place") - F.col("start_place")) % order_count).alias("phase"),
+        (F.col("money_through") - F.col("money_before")).try_cast(MONEY).alias("line_amount"),
     )
-    return (
-        salted_join(unsettled, granted, ["start_place"])
-        .where((F.col("place") - F.col("first_place")).between(0, F.col("order_count") - 1))
-        .select("line_id", "order_id", "merchant_id", *payout, "order_amount", "order_count", "candidate_sets")
+    single_orders = unsettled.withColumnRenamed("order_amount", "line_amount")
+    return salted_join(runs, payouts, [*pool, "line_amount"], sample_from=single_orders).checkpoint()
+
+
+def settle_in_passes(spark: SparkSession, orders_path: str, statement_path: str, output_dir: str, zone: str) -> None:
+    """Settle each successful order and line at most once, and replace the ``matches`` and the items left ``open``.
+
+    The passes go from the strongest evidence to the weakest, each over what the earlier ones left: all rows of a ref
+    and currency whose two sides balance, a garbled ref with only one reading, a netted line, and an equal amount. A
+    match is named after its lowest line id, and its orders add up to its lines exactly.
+    """
+    ensure_checkpoint_dir(spark)
+    check_schema(spark, orders_path, ORDER)
+    check_schema(spark, statement_path, STATEMENT_LINE)
+    orders = spark.read.schema(ORDER).parquet(orders_path)
+    lines = spark.read.schema(STATEMENT_LINE).parquet(statement_path)
+    rows = orders_and_lines(orders, lines, zone).where(F.col("status") == "SUCCESS").checkpoint()
+
+    is_order, amount = F.col("is_order"), F.col("amount").cast(MONEY_TOTAL)
+    balanced = (
+        rows.groupBy("currency", "channel_ref")
+        .agg(
+            F.min(F.when(~is_order, F.col("row_id"))).alias("match_id"),
+            (F.bool_or(is_order) & (F.sum(F.when(is_order, amount).otherwise(-amount)) == 0)).alias("balanced"),
+        )
+        .where(F.col("balanced"))
     )
+    rows = salted_join(rows, balanced, ["currency", "channel_ref"], "left").drop("balanced").checkpoint()
+    matches = rows.where(F.col("match_id").isNotNull()).withColumn("method", F.lit("REF"))
+
+    passes = {"MISTYPED_REF": _unambiguous_mistypings, "NETTED": explain_netted_lines, "AMOUNT": pair_equal_amounts}
+    for method, find_pairs in passes.items():
+        rows = rows.where(F.col("match_id").isNull()).drop("match_id")
+        both_sides = F.explode(F.create_map(F.lit(True), "order_id", F.lit(False), "line_id"))
+        members = find_pairs(rows).select(both_sides.alias("is_order", "row_id"), F.col("line_id").alias("match_id"))
+        rows = rows.join(members.distinct(), ["is_order", "row_id"], "left").checkpoint()
+        matches = matches.unionByName(rows.where(F.col("match_id").isNotNull()).withColumn("method", F.lit(method)))
+
+    item = [F.when(is_order, "ORDER").otherwise("LINE").alias("side"), F.col("row_id").alias("item_id"), "currency", "amount"]
+    matches.select(*item, "method", "match_id").write.mode("overwrite").parquet(f"{output_dir}/matches")
+    rows.where(F.col("match_id").isNull()).select(*item).write.mode("overwrite").parquet(f"{output_dir}/open")
 
 
-def learn_channel_habits(orders: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _unambiguous_mistypings(rows: DataFrame) -> DataFrame:
+    """The pairs with a garbled ref that share neither their line nor their order with another such pair."""
+    pairs = pair_mistyped_refs(rows).select("line_id", "order_id").checkpoint()
+    sole_orders = pairs.groupBy("line_id").agg(F.when(F.count("*") == 1, F.min("order_id")).alias("order_id"))
+    sole_lines = pairs.groupBy("order_id").agg(F.when(F.count("*") == 1, F.min("line_id")).alias("line_id"))
+    return sole_orders.join(sole_lines, ["line_id", "order_id"])
+
+
+def multi_pass_reconciliation(spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE) -> DataFrame:
+    """Settle all successful orders and lines in passes, and return each with its method and match, or as ``OPEN``."""
+    work_dir = new_work_dir(spark)
+    settle_in_passes(spark, f"{data_dir}/payment_order.parquet", f"{data_dir}/channel_statement.parquet", work_dir, zone)
+    left_open = spark.read.parquet(f"{work_dir}/open").withColumn("method", F.lit("OPEN"))
+    return spark.read.parquet(f"{work_dir}/matches").unionByName(left_open, allowMissingColumns=True)
+
+
+def learn_channel_habits(
+    orders: DataFrame, lines: DataFrame, min_support: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Learn how the channel reports an order, which must have its business ``day``, from the unambiguous matches.
 
-    Returns three small tables of probabilities: how many days later the line is dated, what happens to the money, such
-    as a fee, a rounding or a conversion, and with which status an order of each status is reported.
+    Returns three tables of probabilities: how many days later the line is dated, what happens to the money, such
+    as a fee, a rounding or a conversion, and with which status an order of each status is reported. A delay must
+    be seen in ``min_support`` pairs, and a conversion with as many different amounts, however large the tables are.
     """
     ensure_checkpoint_dir(orders.sparkSession)
     order_sides = orders.select("channel_ref", F.struct("amount", "currency", "status", "day").alias("order"))
@@ -318,7 +429,7 @@ def learn_channel_habits(orders: DataFrame, lines: DataFrame) -> tuple[DataFrame
     share = F.count("*") / max(pairs.count(), 1)
 
     delays = pairs.groupBy(F.datediff("line.statement_date", "order.day").alias("day_gap"))
-    delays = delays.agg(share.alias("delay_share")).where(F.col("delay_share") >= MIN_HABIT_SHARE)
+    delays = delays.agg(share.alias("delay_share"), F.count("*").alias("pairs")).where(F.col("pairs") >= min_support)
 
     # A changed amount may come from a rate or from a fixed difference. Each pair votes for both readings, and only a
     # true habit collects votes from many different amounts.
@@ -332,20 +443,19 @@ def learn_channel_habits(orders: DataFrame, lines: DataFrame) -> tuple[DataFrame
         .where(reported_amount == F.col("line.amount"))
         .groupBy("rate", "shift", "new_currency")
         .agg(share.alias("conversion_share"), F.count_distinct("amount").alias("amounts"))
-        .where((F.col("conversion_share") >= MIN_HABIT_SHARE) & (F.col("amounts") >= MIN_HABIT_AMOUNTS))
+        .where(F.col("amounts") >= min_support)
     )
     statuses = (
         pairs.groupBy("order.status", F.col("line.status").alias("line_status"))
         .agg(F.count("*").alias("reported"))
         .join(orders.groupBy("status").count(), "status")
         .select("status", "line_status", (F.col("reported") / F.col("count")).alias("status_share"))
-        .where(F.col("status_share") >= MIN_HABIT_SHARE)
     )
     return delays, conversions, statuses
 
 
-def with_shared_remainder(rows: DataFrame) -> DataFrame:
-    """Give unmatched orders and lines ``shared``: a remainder of their ref that the other side has too, or null."""
+def with_ref_clues(rows: DataFrame) -> DataFrame:
+    """Each row with an empty ``ref_clue``, and once more for every remainder of its ref that the other side has too."""
     row = ["is_order", "row_id"]
     remainders = (
         rows.withColumn("spelling", _spelling())
@@ -354,10 +464,13 @@ def with_shared_remainder(rows: DataFrame) -> DataFrame:
     )
     on_both_sides = remainders.groupBy("shared").agg((F.min("is_order") != F.max("is_order")).alias("on_both_sides"))
     links = salted_join(remainders, on_both_sides.where(F.col("on_both_sides")), ["shared"])
-    return rows.join(links.groupBy(*row).agg(F.min("shared").alias("shared")), row, "left")
+    clued = rows.join(links.select(*row, F.concat(F.lit("~"), "shared").alias("ref_clue")), row)
+    return rows.withColumn("ref_clue", F.lit("")).unionByName(clued)
 
 
-def learned_line_matching(spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE, places: int = 3) -> DataFrame:
+def learned_line_matching(
+    spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE, places: int = 3, min_support: int = 3
+) -> DataFrame:
     """Rank the likeliest unmatched orders for every unmatched line, by the habits that matched pairs reveal.
 
     An order's ``likelihood`` is the probability that the channel's habits turn it into exactly the line. Among those
@@ -367,22 +480,21 @@ def learned_line_matching(spark: SparkSession, data_dir: str, zone: str = BUSINE
     orders = spark.read.schema(ORDER).parquet(f"{data_dir}/payment_order.parquet")
     lines = spark.read.schema(STATEMENT_LINE).parquet(f"{data_dir}/channel_statement.parquet")
     order_day = business_date("created_at", zone)
-    delays, conversions, statuses = learn_channel_habits(orders.withColumn("day", order_day), lines)
+    delays, conversions, statuses = learn_channel_habits(orders.withColumn("day", order_day), lines, min_support)
 
-    # A row whose ref resembles one of the other side takes part twice: with that clue, and like all rows without it.
     unmatched = orders_and_lines(orders, lines, zone).where(F.col("unmatched")).checkpoint()
-    unmatched = with_shared_remainder(unmatched).fillna({"shared": ""})
-    unmatched = unmatched.withColumn("ref_clue", F.explode(F.array_distinct(F.array(F.lit(""), "shared")))).checkpoint()
+    unmatched = with_ref_clues(unmatched).checkpoint()
+
+    # Four order statuses and two line statuses bound the first list, and the calendar bounds the list of delays below.
+    status_list = statuses.agg(F.collect_list(F.struct(*statuses.columns))).scalar()
+    habits = conversions.withColumn("statuses", status_list).select(*conversions.columns, F.inline("statuses"))
 
-    # Each order predicts the lines it could become, and each line the days its order could lie on. The minimum share
-    # bounds the number of habits. Lines that meet one prediction rank its orders alike, so its best few are enough.
+    # Each order predicts the lines it could become, and each line the days its order could lie on. Lines that meet one
+    # prediction rank its orders alike, so its best few are enough.
     prediction = ["amount", "currency", "line_status", "day", "ref_clue"]
     reported_amount = (F.col("amount") * F.col("rate") + F.col("shift")).try_cast(MONEY)
     predictions = (
-        unmatched.where(F.col("is_order"))
-        .join(F.broadcast(statuses), "status")
-        .withColumn("habits", conversions.agg(F.collect_list(F.struct(*conversions.columns))).scalar())
-        .select("*", F.inline("habits"))
+        salted_join(unmatched.where(F.col("is_order")), habits, ["status"])
         .withColumns({"amount": reported_amount, "currency": F.coalesce("new_currency", "currency")})
         .groupBy(*prediction, F.col("row_id").alias("order_id"))
         .agg(F.sum(F.col("status_share") * F.col("conversion_share")).alias("fit"))

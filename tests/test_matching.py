@@ -1,7 +1,7 @@
 """Second-line matching, against brute force and against pairs whose refs were hidden."""
 
 import random
-from collections import defaultdict
+from collections import Counter
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -47,17 +47,48 @@ def test_a_netted_line_is_explained_by_an_unbroken_batch_of_one_merchant(spark,
         line(5, None, "96"),
         line(6, None, "192", days=1),
         line(7, None, "300000"),
+        line(8, None, "3", days=2),
     ]
     sets = matching.netted_line_matching(spark, write_tables(tmp_path, payment_order=orders, channel_statement=lines))
 
     # Line 3 would share an order with line 2, line 4 would skip a settled order, line 5 is a single order's, and
-    # line 6 is of another day.
-    assert rows_of(sets, "line_id", "order_id") == [(2, 1), (2, 2), (2, 3), *[(7, n) for n in range(100, 400)]]
+    # line 8 comes two days late.
+    expected = [(2, 1), (2, 2), (2, 3), (6, 7), (6, 8), *[(7, number) for number in range(100, 400)]]
+    assert rows_of(sets, "line_id", "order_id") == expected
 
 
-def test_batches_netted_at_random_are_found_unless_unsettled_orders_enclose_them(spark, tmp_path):
+def test_an_enclosed_batch_is_found_and_a_losing_line_takes_its_next_batch(spark, tmp_path):
+    amounts = {"M-1": ["1", "20", "300", "4000"], "M-2": ["6", "7", "8"], "M-3": ["50", "50", "50", "50"]}
+    flat = [(merchant, amount) for merchant, own in amounts.items() for amount in own]
+    orders = [order(number, amount, merchant_id=merchant) for number, (merchant, amount) in enumerate(flat)]
+    lines = [line(1, None, "21"), line(2, None, "320"), line(3, None, "100"), line(4, None, "100")]
+
+    sets = matching.netted_line_matching(spark, write_tables(tmp_path, payment_order=orders, channel_statement=lines))
+
+    expected = [(1, 4), (1, 5), (1, 6), (2, 1), (2, 2), (3, 7), (3, 8), (4, 9), (4, 10)]
+    assert rows_of(sets, "line_id", "order_id") == expected
+
+
+def test_no_unexplained_line_is_left_with_a_free_run_of_orders(spark, tmp_path):
+    rng = random.Random(5)
+    amounts = [rng.randrange(1, 400) for _ in range(60)]
+    totals = [rng.randrange(400, 1500) for _ in range(25)]
+    orders = [order(number, str(amount)) for number, amount in enumerate(amounts)]
+    lines = [line(number, None, str(total)) for number, total in enumerate(totals)]
+
+    sets = matching.netted_line_matching(spark, write_tables(tmp_path, payment_order=orders, channel_statement=lines))
+
+    line_of = dict(rows_of(sets, "order_id", "line_id"))
+    assert len(line_of) == sets.count() > 0
+    runs = [range(first, last) for first in range(60) for last in range(first + 1, 61)]
+    for number, total in enumerate(totals):
+        fitting = [{line_of.get(place) for place in run} for run in runs if sum(amounts[run.start : run.stop]) == total]
+        assert {number} in fitting if number in line_of.values() else {None} not in fitting
+
+
+def test_all_batches_netted_at_random_are_found(spark, tmp_path):
     rng = random.Random(5)
-    orders, lines, books = [], [], defaultdict(list)
+    orders, lines, expected = [], [], []
     for line_id in range(600):
         merchant, days = f"M-{rng.randrange(5)}", rng.randrange(3)
         batch = [
@@ -67,14 +98,8 @@ def test_batches_netted_at_random_are_found_unless_unsettled_orders_enclose_them
         orders += batch
         ref = batch[0]["channel_ref"] if len(batch) == 1 and rng.random() < 0.8 else None
         lines.append(line(line_id, ref, sum(row["amount"] for row in batch), days))
-        books[merchant, days].append((line_id, ref, batch))
-
-    expected = []
-    for book in books.values():
-        refs = ["start of day", *[ref for _, ref, _ in book], "end of day"]
-        for (line_id, _, batch), ref_before, ref_after in zip(book, refs, refs[2:]):
-            if len(batch) > 1 and (ref_before or ref_after):
-                expected += [(line_id, row["id"]) for row in batch]
+        if len(batch) > 1:
+            expected += [(line_id, row["id"]) for row in batch]
 
     sets = matching.netted_line_matching(spark, write_tables(tmp_path, payment_order=orders, channel_statement=lines))
     assert rows_of(sets, "line_id", "order_id") == sorted(expected)
@@ -84,10 +109,38 @@ def test_the_netted_lines_of_the_sample_add_up_and_share_no_order(spark, large_s
     sets = matching.netted_line_matching(spark, large_sample_dir).toPandas()
     by_line = sets.groupby("line_id")
 
-    assert len(by_line) >= 25 and sets.order_id.is_unique
+    assert len(by_line) >= 31 and sets.order_id.is_unique
     assert by_line.order_amount.sum().equals(by_line.line_amount.first())
 
 
+def test_each_pass_settles_only_what_the_earlier_ones_left(spark, tmp_path):
+    orders = [order(1), order(2, "20", channel_ref="CH_ABCDEF"), order(3, "3"), order(4, "4"), order(5, "20")]
+    orders += [order(6, "60", channel_ref="CH_XY1"), order(7, "60", channel_ref="CH_XY2"), order(8, status="FAILED")]
+    lines = [line(11, "CH_1", "4"), line(10, "CH_1", "6", days=9), line(12, "ch_abcdef", "20"), line(13, None, "7")]
+    lines += [line(14, None, "20", days=3), line(15, "CH_XY", "60", days=-1), line(16, None, status="FAILED")]
+    data_dir = write_tables(tmp_path, payment_order=orders, channel_statement=lines)
+
+    assert rows_of(matching.multi_pass_reconciliation(spark, data_dir), "match_id", "item_id", "method") == [
+        *[(None, item, "OPEN") for item in (6, 7, 15)],
+        *[(10, item, "REF") for item in (1, 10, 11)],
+        *[(12, item, "MISTYPED_REF") for item in (2, 12)],
+        *[(13, item, "NETTED") for item in (3, 4, 13)],
+        *[(14, item, "AMOUNT") for item in (5, 14)],
+    ]
+
+
+def test_every_successful_row_of_the_sample_is_settled_once_and_every_match_balances(spark, sample_dir):
+    items = rows_of(matching.multi_pass_reconciliation(spark, sample_dir), "side", "item_id", "amount", "match_id")
+    successful = """SELECT 'ORDER' AS side, id, amount FROM payment_order WHERE status = 'SUCCESS'
+        UNION ALL SELECT 'LINE', line_id, amount FROM channel_statement WHERE status = 'SUCCESS'"""
+    assert [item[:3] for item in items] == rows_of(run_sql(successful, sample_dir))
+
+    balances = Counter()
+    for side, _, amount, match_id in items:
+        balances[match_id] += amount if side == "ORDER" else -amount
+    assert not any(balance for match_id, balance in balances.items() if match_id is not None)
+
+
 def test_a_learned_fee_and_delay_outrank_an_equal_amount_on_the_same_day(spark, tmp_path):
     orders = [order(number, str(100 + number)) for number in range(40)]
     lines = [line(n, f"CH_{n}", (100 + n) * Decimal("0.97"), days=2) for n in range(35)]
@@ -111,6 +164,18 @@ def test_a_similar_ref_decides_among_many_equally_likely_orders(spark, tmp_path,
     assert rows_of(ranked, "place", "order_id", "similar_ref") == [(1, 999, True), (2, 100, False), (3, 101, False)]
 
 
+def test_a_rare_habit_is_learned_and_an_unrelated_order_takes_no_clue_away(spark, tmp_path):
+    orders = [order(number, str(100 + number)) for number in range(10_000)]
+    lines = [line(number, f"CH_{number}", str(100 + number - (7 if number < 3 else 0))) for number in range(10_000)]
+    orders += [order(number, "50") for number in range(20_000, 20_005)] + [order(30_000, "50", channel_ref="CH_ABCDEF")]
+    orders.append(order(30_001, "1", channel_ref="CH9ABCDEX", currency="USD", created_at=at(days=9)))
+    lines.append(line(30_000, "CH_ABCDEX", "43"))
+    data_dir = write_tables(tmp_path, payment_order=orders, channel_statement=lines)
+
+    ranked = matching.learned_line_matching(spark, data_dir, places=2)
+    assert rows_of(ranked, "place", "order_id", "similar_ref") == [(1, 30_000, True), (2, 20_000, False)]
+
+
 def test_lines_whose_refs_were_hidden_find_their_orders_again(spark, large_sample_dir, tmp_path):
     sole_pairs = """SELECT line_id, id FROM channel_statement JOIN payment_order USING (channel_ref)
         QUALIFY count(*) OVER (PARTITION BY channel_ref) = 1"""
