@@ -1,15 +1,17 @@
 """Reports on what reconciliation leaves open: whose money it is, how old, how large, and what explains it."""
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import BUSINESS_ZONE
-from tallyhouse.functions.payments import business_date
+from tallyhouse.functions.payments import business_date, start_of_day
 from tallyhouse.operators.hot_keys import salted_join
 from tallyhouse.plans.reconciliation import match_items, pair_across_midnight
 from tallyhouse.sources.schemas import MONEY_TOTAL, ORDER, STATEMENT_LINE
+from tallyhouse.sources.storage import FRESH_ATTEMPT, check_schema, new_work_dir
 
 AGREED_RESULTS = ["MATCHED", "TIMING_DIFFERENCE"]
 MONEY_DISCREPANCIES = [
@@ -21,6 +23,10 @@ MONEY_DISCREPANCIES = [
 ]
 CANDIDATE_ZONES = ("UTC", "America/Toronto", "America/Vancouver", "Europe/London")
 
+OPEN_ITEM = """channel_ref string, currency string, opened_on date, cleared_on date, opening_balance decimal(38,4),
+    last_balance decimal(38,4)"""
+REGISTER_STEP = "step int, through date"
+
 
 def merchant_reconciliation(spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE) -> DataFrame:
     """Show each merchant how much of its money the channel confirmed and how much is in dispute."""
@@ -161,6 +167,87 @@ def running_channel_balance(spark: SparkSession, data_dir: str, zone: str = BUSI
     )
 
 
+def advance_open_items(
+    spark: SparkSession, orders_path: str, statement_path: str, register_dir: str, zone: str, through: date
+) -> None:
+    """Post the dates that the register of open items has not closed yet, up to and including ``through``.
+
+    A ref's balance in a currency is its successful orders minus its successful lines. An item opens on a date on which
+    that balance leaves 0, and clears on the next date on which it is 0 again. An order posts on its business date. A
+    line posts on the first date, from its own on, whose close at noon of the next day it does not miss.
+
+    Each step reads the items that the last one left ``open`` and the new postings, and writes its own ``open`` and
+    ``cleared`` items. It counts only once it is in the log ``steps``, so a rerun posts nothing twice.
+    """
+    check_schema(spark, orders_path, ORDER)
+    check_schema(spark, statement_path, STATEMENT_LINE)
+    spark.createDataFrame([], REGISTER_STEP).write.mode("ignore").parquet(f"{register_dir}/steps")
+    steps = spark.read.schema(REGISTER_STEP).parquet(f"{register_dir}/steps")
+    step, closed_through = steps.agg(F.count("*"), F.max("through")).first()
+    if closed_through and through <= closed_through:
+        return
+
+    orders = spark.read.schema(ORDER).parquet(orders_path).where(F.col("created_at") < start_of_day(through, zone, 1))
+    lines = spark.read.schema(STATEMENT_LINE).parquet(statement_path).where(F.col("statement_date") <= through)
+    carried, is_new = spark.createDataFrame([], OPEN_ITEM), F.col("day") <= through
+    if closed_through:
+        first_instant = start_of_day(closed_through, zone, days_later=1)
+        orders = orders.where(F.col("created_at") >= first_instant)
+        lines = lines.where((F.col("statement_date") > closed_through) | (F.col("delivered_at") > first_instant))
+        carried = spark.read.schema(OPEN_ITEM).parquet(f"{register_dir}/open/step={step - 1}")
+        is_new &= F.col("day") > closed_through
+
+    just_before_noon = F.from_utc_timestamp("delivered_at", zone) - timedelta(hours=12, microseconds=1)
+    line_day = F.greatest("statement_date", business_date(just_before_noon, "UTC"))
+    account = ["channel_ref", "currency"]
+    postings = (
+        orders.select(*account, "status", "amount", business_date("created_at", zone).alias("day"))
+        .unionByName(lines.select(*account, "status", (-F.col("amount")).alias("amount"), line_day.alias("day")))
+        .where((F.col("status") == "SUCCESS") & F.col("channel_ref").isNotNull() & is_new)
+        .unionByName(carried.withColumnsRenamed({"opened_on": "day", "last_balance": "amount"}), allowMissingColumns=True)
+        .groupBy(*account, "day")
+        .agg(F.sum("amount").alias("change"), F.max("opening_balance").alias("carried_opening"))
+    )
+
+    # The windows see one row per date, even for a placeholder ref.
+    by_day, balance = Window.partitionBy(*account).orderBy("day"), F.col("balance")
+    was_clear = balance == F.col("change")
+    items = (
+        postings.withColumn("balance", F.sum("change").over(by_day))
+        .where((balance != 0) | ~was_clear)
+        .withColumn("opened_on", F.max(F.when(was_clear, F.col("day"))).over(by_day))
+        .groupBy(*account, "opened_on")
+        .agg(
+            F.max(F.when(balance == 0, F.col("day"))).alias("cleared_on"),
+            F.min_by(F.coalesce("carried_opening", balance), "day").alias("opening_balance"),
+            F.max_by(balance, F.when(balance != 0, F.col("day"))).alias("last_balance"),
+        )
+        .persist()
+    )
+    items.where(F.col("cleared_on").isNull()).write.mode("overwrite").parquet(f"{register_dir}/open/step={step}")
+    items.where(F.col("cleared_on").isNotNull()).write.mode("overwrite").parquet(f"{register_dir}/cleared/step={step}")
+    items.unpersist()
+
+    entry = spark.createDataFrame([(step, through)], REGISTER_STEP).repartition(1)
+    entry.write.mode("append").options(**FRESH_ATTEMPT).parquet(f"{register_dir}/steps")
+
+
+def read_open_items(spark: SparkSession, register_dir: str) -> DataFrame:
+    """All items of a register as of its last step: those still open, and the cleared ones as history."""
+    last_step = spark.read.schema(REGISTER_STEP).parquet(f"{register_dir}/steps").count() - 1
+    still_open = spark.read.schema(OPEN_ITEM).parquet(f"{register_dir}/open/step={last_step}")
+    cleared = spark.read.schema(f"{OPEN_ITEM}, step int").parquet(f"{register_dir}/cleared")
+    return still_open.unionByName(cleared.where(F.col("step") <= last_step).drop("step"))
+
+
+def open_item_register(spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE) -> DataFrame:
+    """Post all dates to a new register, and return when each ref's balance left zero and when it was cleared."""
+    register_dir = new_work_dir(spark)
+    orders_path, statement_path = f"{data_dir}/payment_order.parquet", f"{data_dir}/channel_statement.parquet"
+    advance_open_items(spark, orders_path, statement_path, register_dir, zone, through=date.max)
+    return read_open_items(spark, register_dir)
+
+
 def split_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain the orders whose ref appears on several lines: a split settlement, a repeated charge or a reversal."""
     orders = spark.read.schema(ORDER).parquet(f"{data_dir}/payment_order.parquet")

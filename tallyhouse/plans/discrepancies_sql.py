@@ -79,6 +79,35 @@ FROM compared
 WINDOW by_date AS (PARTITION BY currency ORDER BY business_date)
 """
 
+OPEN_ITEM_REGISTER_SQL = f"""
+WITH deliveries AS (
+    SELECT *, (delivered_at AT TIME ZONE 'America/Toronto')::DATE AS arrival,
+        (delivered_at AT TIME ZONE 'America/Toronto')::TIME <= TIME '12:00:00' AS by_noon
+    FROM channel_statement
+), postings AS (
+    SELECT channel_ref, currency, status, amount, business_date AS day FROM ({SCAN_ORDERS_SQL})
+    UNION ALL
+    SELECT channel_ref, currency, status, -amount, greatest(statement_date, if(by_noon, arrival - 1, arrival))
+    FROM deliveries
+), balances AS (
+    SELECT DISTINCT channel_ref, currency, day,
+        sum(amount) OVER (PARTITION BY channel_ref, currency ORDER BY day) AS balance
+    FROM postings
+    WHERE status = 'SUCCESS' AND channel_ref IS NOT NULL
+), items AS (
+    SELECT channel_ref, currency, day AS opened_on,
+        min(if(balance = 0, day, NULL)) OVER (account ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS cleared_on,
+        balance AS opening_balance
+    FROM balances
+    WINDOW account AS (PARTITION BY channel_ref, currency ORDER BY day)
+    QUALIFY balance <> 0 AND coalesce(lag(balance) OVER account, 0) = 0
+)
+SELECT items.*, arg_max(balance, day) AS last_balance
+FROM items JOIN balances USING (channel_ref, currency)
+WHERE cleared_on IS NULL OR day < cleared_on
+GROUP BY ALL
+"""
+
 SPLIT_SETTLEMENTS_SQL = """
 SELECT id AS order_id, channel_ref, o.amount, o.currency, count(*) AS line_count, min(statement_date) AS first_date,
     max(statement_date) AS last_date, coalesce(sum(l.amount) FILTER (l.currency = o.currency), 0) AS channel_total,

@@ -61,6 +61,8 @@ JOBS_WITH_SQL = [
     (idempotency.ledger_integrity_audit, idempotency_sql.LEDGER_INTEGRITY_AUDIT_SQL),
     (idempotency.payment_trace, idempotency_sql.PAYMENT_TRACE_SQL),
     (order_table.scan_orders, order_table_sql.SCAN_ORDERS_SQL),
+    (order_table.checked_first_load, order_table_sql.CHECKED_FIRST_LOAD_SQL),
+    (order_table.lookup_order, order_table_sql.LOOKUP_ORDER_SQL),
     (order_table.orders_for_day, order_table_sql.ORDERS_FOR_DAY_SQL),
     (order_table.merchant_orders, order_table_sql.MERCHANT_ORDERS_SQL),
     (order_table.find_by_order_no, order_table_sql.FIND_BY_ORDER_NO_SQL),
@@ -102,6 +104,7 @@ JOBS_WITH_SQL = [
     (discrepancies.top_discrepancies, discrepancies_sql.TOP_DISCREPANCIES_SQL),
     (discrepancies.amount_mismatch_causes, discrepancies_sql.AMOUNT_MISMATCH_CAUSES_SQL),
     (discrepancies.running_channel_balance, discrepancies_sql.RUNNING_CHANNEL_BALANCE_SQL),
+    (discrepancies.open_item_register, discrepancies_sql.OPEN_ITEM_REGISTER_SQL),
     (discrepancies.split_settlements, discrepancies_sql.SPLIT_SETTLEMENTS_SQL),
     (discrepancies.day_cutoff_comparison, discrepancies_sql.DAY_CUTOFF_COMPARISON_SQL),
     (discrepancies.closing_time_comparison, discrepancies_sql.CLOSING_TIME_COMPARISON_SQL),
