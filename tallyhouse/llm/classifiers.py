@@ -244,14 +244,16 @@ def train_quality_model(
     the least is used. Without examples all weights are 0.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    sample = (
+    labelled = (
         labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
         .groupBy("doc_id")
         .agg(F.avg("quality").alias("label"))
         .withColumn("draw", F.xxhash64("doc_id"))
-        .orderBy("draw")
-        .limit(max_examples)
     )
+
+    # Thinning first keeps every partition from sending a full sample of its own to the limit.
+    thinned = labelled.where(F.pmod("draw", F.lit(labelled.count() or 1)) < max_examples)
+    sample = thinned.orderBy("draw").limit(max_examples)
     examples = (
         documents.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
         .join(F.broadcast(sample), "doc_id")

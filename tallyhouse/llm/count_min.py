@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.text_arrays import first_of_run, mix, offsets_of, slices
+from tallyhouse.operators.hot_keys import find_hot_keys
+from tallyhouse.sources.storage import ensure_checkpoint_dir
 
 BLOCK_BYTES = 4 << 20
 STRIPE_CELLS = 1 << 22
@@ -31,13 +33,20 @@ WORD_BYTES = 6
 def deal_into_blocks(documents: DataFrame) -> tuple[DataFrame, int]:
     """``doc_id``, the binary ``text`` and the ``block`` of each document, and the size of the corpus in bytes.
 
-    A block follows from id and text together, so copies spread out and a repeated task deals alike. All passes of one
-    query over the blocks share one shuffle.
+    A block follows from id and text together, so copies spread out and a repeated task deals alike. Where a mass of
+    rows is equal in both, rows are dealt by their position instead, and a checkpoint keeps that deal fixed. All passes
+    of one query over the blocks share one shuffle.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
     n_bytes = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + ROW_BYTES)).first()[0] or 1
     n_blocks = max(math.ceil(n_bytes / BLOCK_BYTES), documents.sparkSession.sparkContext.defaultParallelism)
-    return texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks))).repartition("block"), n_bytes
+    if find_hot_keys(texts, ["doc_id", "text"]):
+        ensure_checkpoint_dir(documents.sparkSession)
+        serial = F.monotonically_increasing_id()
+        dealt = texts.withColumn("block", F.pmod(F.xxhash64(serial), F.lit(n_blocks))).checkpoint()
+    else:
+        dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)))
+    return dealt.repartition("block"), n_bytes
 
 
 @dataclass(frozen=True)

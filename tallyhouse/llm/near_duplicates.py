@@ -137,7 +137,9 @@ def similar_document_pairs(documents: DataFrame, min_percent: int = 75, shingle_
     )
 
 
-def _document_cells(documents: DataFrame, min_percent: int, shingle_words: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _document_cells(
+    documents: DataFrame, min_percent: int, shingle_words: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Each document's digest and size, followed by the members and candidates of ``_gather_cells``.
 
     With all shingles in one order, similar sets share a shingle within a short prefix of both. The order is rarest
@@ -162,12 +164,12 @@ def _document_cells(documents: DataFrame, min_percent: int, shingle_words: int)
         names = {name: block[name] for name in ("doc_id", "handle", "digest")}
         return pa.table({**names, "n_shingles": sizes, "n_shared": n_shared, "shared_prefix": prefixes})
 
-    profile_schema = "doc_id long, handle long, digest binary, n_shingles long, n_shared long, shared_prefix array<long>"
+    schema = "doc_id long, handle long, digest binary, n_shingles long, n_shared long, shared_prefix array<long>"
     profiles = (
         blocks.withColumns({"handle": F.xxhash64("text"), "digest": _digest()})
         .groupBy("block")
         .cogroup(counters.groupBy("block"))
-        .applyInArrow(find_prefixes, profile_schema)
+        .applyInArrow(find_prefixes, schema)
         .checkpoint()
     )
     postings = (
@@ -180,7 +182,8 @@ def _document_cells(documents: DataFrame, min_percent: int, shingle_words: int)
     # A pair need only meet at its first common shingle, and has no more in common than the shingles from there on.
     smallest = postings.groupBy("key").agg(F.min("n_shingles").alias("smallest"))
     most_overlap, least_total = F.col("n_shared") - F.col("place"), F.col("n_shingles") + F.col("smallest")
-    viable = salted_join(postings, smallest, ["key"]).where(most_overlap * (100 + min_percent) >= least_total * min_percent)
+    can_link = most_overlap * (100 + min_percent) >= least_total * min_percent
+    viable = salted_join(postings, smallest, ["key"]).where(can_link)
     return profiles, *_gather_cells(viable.select("key", "handle"), documents.select(F.col("text").cast("binary")))
 
 
@@ -465,7 +468,8 @@ def _similarity_classes(members: DataFrame, candidates: DataFrame, find_links: C
         .select(*members.columns, F.coalesce("root", "digest").alias("root"))
         .checkpoint()
     )
-    main_classes = classes.groupBy("cell", "root").count().groupBy("cell").agg(F.max(F.struct("count", "root")).alias("main"))
+    class_sizes = classes.groupBy("cell", "root").count()
+    main_classes = class_sizes.groupBy("cell").agg(F.max(F.struct("count", "root")).alias("main"))
     marked = salted_join(classes, main_classes, ["cell"])
     marked = marked.select(*members.columns, (F.col("root") != F.col("main.root")).alias("is_open")).checkpoint()
     further_links = _compare_in_tiles(_tiles_for_open_pairs(marked), candidates, find_links)
@@ -473,7 +477,7 @@ def _similarity_classes(members: DataFrame, candidates: DataFrame, find_links: C
 
 
 def _tiles_for_open_pairs(members: DataFrame) -> DataFrame:
-    """Tiles in which each member that ``is_open`` meets every member of its cell. Open members fill the first chunks."""
+    """Tiles in which each member that ``is_open`` meets all members of its cell. Open ones fill the first chunks."""
     is_open = F.col("is_open")
     cells = members.groupBy("cell").agg(
         F.ceil(F.sum(F.when(is_open, F.col("weight")))).cast("long").alias("open_chunks"),
@@ -484,7 +488,8 @@ def _tiles_for_open_pairs(members: DataFrame) -> DataFrame:
     n_partners = F.when(is_open, open_chunks + F.col("other_chunks")).otherwise(open_chunks)
     return (
         salted_join(members, cells.where(open_chunks > 0), ["cell"])
-        .select("digest", "cell", chunk.alias("chunk"), F.explode(F.sequence(F.lit(0), n_partners - 1)).alias("partner"))
+        .withColumn("chunk", chunk)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .select("digest", F.xxhash64("cell", F.least("chunk", "partner"), F.greatest("chunk", "partner")).alias("tile"))
     )
 
@@ -492,7 +497,7 @@ def _tiles_for_open_pairs(members: DataFrame) -> DataFrame:
 def _compare_in_tiles(
     tiles: DataFrame, candidates: DataFrame, find_links: Callable, measures: Iterable[str] = ()
 ) -> DataFrame:
-    """The ``left`` and ``right`` digests and the measures of the links that ``find_links`` gives for each tile's texts."""
+    """The ``left`` and ``right`` digests and the measures of the links that ``find_links`` finds in each tile."""
     fields = {"left": pa.binary(), "right": pa.binary(), **dict.fromkeys(measures, pa.float64())}
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -49,7 +49,9 @@ def repeated_word_removal(spark: SparkSession, data_dir: str, window: int = 35)
     """Per document, how many words lie in a repeated window, and the digest of the other words joined by spaces."""
     cleaned = remove_repeated_words(spark.read.parquet(f"{data_dir}/documents.parquet"), window)
     kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x09-\x0D ]{2,}|[\x09-\x0D]", " "))
-    return cleaned.select("doc_id", "n_words", _span_total().alias("n_removed"), F.sha2(kept_words, 256).alias("kept_sha256"))
+    return cleaned.select(
+        "doc_id", "n_words", _span_total().alias("n_removed"), F.sha2(kept_words, 256).alias("kept_sha256")
+    )
 
 
 def repeated_byte_removal(spark: SparkSession, data_dir: str, window: int = 200) -> DataFrame:
@@ -104,7 +106,9 @@ def remove_repeated_words(documents: DataFrame, window: int = 35) -> DataFrame:
         .where(F.col("size") == 1)
     )
     cleaned = _cut_repeats(blocks, counters, unique, prefilter, lambda text: [*map(len, WORD_WITH_GAP.findall(text))])
-    return cleaned.select("doc_id", F.col("length").alias("n_words"), "spans", F.col("kept").cast("string").alias("text"))
+    return cleaned.select(
+        "doc_id", F.col("length").alias("n_words"), "spans", F.col("kept").cast("string").alias("text")
+    )
 
 
 def _words(texts: pa.Array) -> list[list[bytes]]:
@@ -153,7 +157,9 @@ def remove_repeated_bytes(documents: DataFrame, window: int = 200) -> DataFrame:
         return pa.table({"bucket": shard["bucket"][:1], "last_bytes": [last_bytes], **lists})
 
     def merge_bucket(shards: pa.Table) -> pa.Table:
-        lengths, positions, copies = (pc.list_flatten(shards[name]).to_numpy() for name in ("lengths", "positions", "copies"))
+        lengths, positions, copies = (
+            pc.list_flatten(shards[name]).to_numpy() for name in ("lengths", "positions", "copies")
+        )
         transforms = zip(shards["last_bytes"].to_pylist(), shards["end_marks"].to_pylist())
         intervals = window_intervals(list(transforms), lengths, window)
         sizes = lengths - window + 1
@@ -364,7 +370,8 @@ def _find_crowded_anchors(documents: DataFrame, prefilter: _Prefilter) -> dict[i
     def list_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in chain.from_iterable(slices(batch["text"]) for batch in batches):
             data, offsets = to_bytes(texts)
-            runs, passages = _passages(data, _anchor_runs(data, offsets, window, prefilter.anchor_length), window, crowded)
+            runs = _anchor_runs(data, offsets, window, prefilter.anchor_length)
+            runs, passages = _passages(data, runs, window, crowded)
             yield pa.record_batch({"anchor": runs.anchors.view(np.int64), "passage": passages})
 
     while anchor_length < window:

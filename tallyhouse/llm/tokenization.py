@@ -109,7 +109,8 @@ class PieceModel:
                 spellings.append(piece.encode())
                 self.ids[piece], self.scores[piece] = piece_id, vocabulary.get_score(piece_id)
         self.spellings = pa.array(spellings, pa.binary())
-        self.follow_merges = all(map(float.is_integer, self.scores.values())) if follow_merges is None else follow_merges
+        has_ranks = all(score.is_integer() for score in self.scores.values())
+        self.follow_merges = has_ranks if follow_merges is None else follow_merges
 
         self.automaton = ahocorasick.Automaton()
         for piece, score in self.scores.items():
