@@ -7,8 +7,9 @@ of the load-test merchants are left out.
 from datetime import date, timedelta
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,45 +19,55 @@ from tallyhouse.operators.hot_keys import salted_join
 from tallyhouse.sources.schemas import ORDER, STATEMENT_LINE
 from tallyhouse.sources.storage import ensure_checkpoint_dir, new_work_dir
 
-FEATURES = ["traits", "log_amount"]
+REGRESSORS = ["day_part", "log_amount"]
 
-# A merchant's own record counts as much as the general model once this many bad outcomes were expected of it.
-MERCHANT_PRIOR = 2.0
+# These have any number of values, so each gets a table of factors on the odds. They are fitted in this order.
+CATEGORIES = ["currency", "merchant_id"]
+
+# A category's own record counts as much as the model without it once this many bad outcomes were expected of it.
+CATEGORY_PRIOR = 2.0
 
 
 def with_risk_features(orders: DataFrame, zone: str) -> DataFrame:
-    """Add what is known of a new order: its rough size, and as ``traits`` its currency and three-hour part of day."""
+    """Add what is known of a new order beside merchant and currency: its three-hour part of day and its rough size."""
     local_seconds = F.pmod(F.unix_seconds(F.from_utc_timestamp("created_at", zone)), F.lit(SECONDS_PER_DAY))
-    day_part = F.floor(local_seconds / (3 * 3600)).cast("string")
-    return orders.withColumns({"traits": F.array("currency", day_part), "log_amount": F.round(F.log1p("amount"), 1)})
+    day_part = F.floor(local_seconds / (3 * 3600))
+    return orders.withColumns({"day_part": day_part, "log_amount": F.round(F.log1p("amount"), 1)})
+
+
+def with_odds_factor(orders: DataFrame, factors: DataFrame, category: str) -> DataFrame:
+    """Adjust the probability ``expected`` by the odds factor of each order's category. An unseen one is average."""
+    adjusted = F.col("expected") * F.coalesce("odds_factor", F.lit(1.0))
+    joined = salted_join(orders, factors, [category], "left")
+    return joined.withColumn("expected", adjusted / (adjusted + (1 - F.col("expected")))).drop("odds_factor")
 
 
 def train_risk_model(history: DataFrame, model_dir: str) -> None:
     """Learn the probability of the boolean ``outcome`` from orders with risk features, and save the model.
 
-    A logistic regression covers currency, time of day and amount. Each merchant then gets a factor on the odds, from
-    how its outcomes differ from that expectation. Merchants grow with the data, so their factors are kept as a table.
+    A logistic regression covers time of day and amount. Each currency, and then each merchant, gets a factor on the
+    odds, from how its outcomes differ from what was expected so far.
     """
     spark = history.sparkSession
     ensure_checkpoint_dir(spark)
 
     # One imagined order of each outcome keeps the fit defined when the history is empty or all alike.
     imagined = spark.range(2).select(
-        F.lit(["imagined"]).alias("traits"), F.lit(0.0).alias("log_amount"), F.col("id").cast("double").alias("label")
+        F.lit(0).alias("day_part"), F.lit(0.0).alias("log_amount"), F.col("id").cast("double").alias("label")
     )
 
     # Orders with equal features are one weighted row, so the regression never iterates over the orders themselves.
     cells = (
-        history.select(*FEATURES, F.col("outcome").cast("double").alias("label"))
+        history.select(*REGRESSORS, F.col("outcome").cast("double").alias("label"))
         .unionByName(imagined)
-        .groupBy(*FEATURES, "label")
+        .groupBy(*REGRESSORS, "label")
         .agg(F.count("*").alias("weight"))
         .checkpoint()
     )
     stages = [
-        CountVectorizer(inputCol="traits", outputCol="trait_flags", vocabSize=1000),
-        VectorAssembler(inputCols=["trait_flags", "log_amount"], outputCol="features"),
-        GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=0.001, predictionCol="expected"),
+        OneHotEncoder(inputCol="day_part", outputCol="day_part_flags", handleInvalid="keep", dropLast=False),
+        VectorAssembler(inputCols=["day_part_flags", "log_amount"], outputCol="features"),
+        LogisticRegression(weightCol="weight", regParam=0.001, probabilityCol="chances"),
     ]
     model = Pipeline(stages=stages).fit(cells)
     model.write().overwrite().save(f"{model_dir}/regression")
@@ -65,28 +76,30 @@ def train_risk_model(history: DataFrame, model_dir: str) -> None:
     # small merchant's few orders from saying too much.
     bad, expected_bad = F.count_if("outcome"), F.sum("expected")
     good, expected_good = F.count_if(~F.col("outcome")), F.sum(1 - F.col("expected"))
-    bad_ratio = (bad + MERCHANT_PRIOR) / (expected_bad + MERCHANT_PRIOR)
-    prior_good = MERCHANT_PRIOR * expected_good / expected_bad
+    bad_ratio = (bad + CATEGORY_PRIOR) / (expected_bad + CATEGORY_PRIOR)
+    prior_good = CATEGORY_PRIOR * expected_good / expected_bad
     good_ratio = (good + prior_good) / (expected_good + prior_good)
-    merchants = model.transform(history).groupBy("merchant_id").agg((bad_ratio / good_ratio).alias("odds_factor"))
-    merchants.write.mode("overwrite").parquet(f"{model_dir}/merchants")
+    expectations = model.transform(history).select(*history.columns, vector_to_array("chances")[1].alias("expected"))
+    for category in CATEGORIES:
+        factors = expectations.groupBy(category).agg((bad_ratio / good_ratio).alias("odds_factor"))
+        factors.write.mode("overwrite").parquet(f"{model_dir}/{category}")
+        expectations = with_odds_factor(expectations, spark.read.parquet(f"{model_dir}/{category}"), category)
 
 
 def score_orders(orders: DataFrame, model_dir: str) -> DataFrame:
-    """Add the ``probability`` that a saved model gives orders with risk features. An unseen merchant is average."""
-    model = PipelineModel.load(f"{model_dir}/regression")
-    merchants = orders.sparkSession.read.parquet(f"{model_dir}/merchants")
-
-    adjusted = F.col("expected") * F.coalesce("odds_factor", F.lit(1.0))
-    scored = model.transform(salted_join(orders, merchants, ["merchant_id"], "left"))
-    return scored.select(*orders.columns, (adjusted / (adjusted + 1 - F.col("expected"))).alias("probability"))
+    """Add the ``probability`` that a saved model gives orders with risk features."""
+    scored = PipelineModel.load(f"{model_dir}/regression").transform(orders)
+    scored = scored.select(*orders.columns, vector_to_array("chances")[1].alias("expected"))
+    for category in CATEGORIES:
+        scored = with_odds_factor(scored, orders.sparkSession.read.parquet(f"{model_dir}/{category}"), category)
+    return scored.select(*orders.columns, F.col("expected").alias("probability"))
 
 
 def score_new_orders(spark: SparkSession, orders_path: str, model_dir: str, zone: str) -> DataFrame:
     """Score any table of orders with the ``model`` that one of the two risk jobs has saved."""
     orders = spark.read.schema(ORDER).parquet(orders_path)
-    features = with_risk_features(orders, zone).select("id", "order_no", "merchant_id", *FEATURES)
-    return score_orders(features, model_dir).drop(*FEATURES)
+    features = with_risk_features(orders, zone).select("id", "order_no", *CATEGORIES, *REGRESSORS)
+    return score_orders(features, model_dir).select("id", "order_no", "merchant_id", "probability")
 
 
 def measure_quality(scores: DataFrame) -> DataFrame:
@@ -120,7 +133,7 @@ def backtest_risk_model(orders: DataFrame, cutoff: date, zone: str, output_dir:
     Writes ``model``, ``scores`` and ``quality``, and returns the scores.
     """
     is_earlier = business_date("created_at", zone) < cutoff
-    orders = with_risk_features(orders, zone).select("id", "merchant_id", "created_at", *FEATURES, "outcome")
+    orders = with_risk_features(orders, zone).select("id", "created_at", *CATEGORIES, *REGRESSORS, "outcome")
 
     train_risk_model(orders.where(is_earlier & F.col("outcome").isNotNull()), f"{output_dir}/model")
     scored = score_orders(orders.where(~is_earlier), f"{output_dir}/model").select("id", "probability", "outcome")

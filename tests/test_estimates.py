@@ -1,5 +1,6 @@
 """Sketches against exact counts, and models against the outcomes that they were not shown."""
 
+import itertools
 import math
 from datetime import UTC, datetime, timedelta
 
@@ -108,6 +109,18 @@ def test_unseen_merchants_and_currencies_get_a_risk(spark, tmp_path, history):
     assert (number, failed) == (9, None) and 0 <= risk <= 1
 
 
+def test_each_of_many_rare_currencies_keeps_its_own_effect(spark, tmp_path):
+    codes = ["".join(letters) for letters in itertools.product("ABCDEFGHIJK", repeat=3)]
+    statuses = ["FAILED", "SUCCESS"]
+    history = [order(number, currency=code, status=statuses[number % 2]) for number, code in enumerate(codes)]
+    later = [order(2000 + number, currency=code, created_at=at(days=25)) for number, code in enumerate(codes)]
+
+    scores = predictions.payment_failure_model(spark, write_tables(tmp_path, payment_order=history + later))
+
+    risks = [risk for _, risk in rows_of(scores, "id", "failure_probability")]
+    assert len(risks) == 1331 and min(risks[::2]) > max(risks[1::2])
+
+
 def test_the_forecast_misses_the_held_out_week_by_little(spark, large_sample_dir, tmp_path):
     forecast = predictions.order_volume_forecast(spark, large_sample_dir, str(tmp_path)).toPandas()
     error = (forecast.forecast_orders - forecast.actual_orders).abs().sum() / forecast.actual_orders.sum()
