@@ -9,7 +9,7 @@ import logging
 import typing
 from collections.abc import Sequence
 from datetime import date, datetime
-from types import UnionType
+from types import ModuleType, UnionType
 
 from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
@@ -90,11 +90,11 @@ def add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -
     )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """One command per job. ``@file`` reads further arguments from a file, which keeps a secret off the command line."""
     parser = argparse.ArgumentParser(prog="tallyhouse", fromfile_prefix_chars="@")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for module in JOB_MODULES:
+    for module in modules:
         for name, job in inspect.getmembers(module, inspect.isfunction):
             parameters = list(inspect.signature(job).parameters.values())
             if inspect.getmodule(job) is not module or not parameters or parameters[0].name != "spark":
@@ -121,8 +121,8 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
-def main() -> None:
-    options = build_parser().parse_args()
+def main(modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    options = build_parser(modules).parse_args()
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
 

@@ -200,11 +200,12 @@ def advance_open_items(
     just_before_noon = F.from_utc_timestamp("delivered_at", zone) - timedelta(hours=12, microseconds=1)
     line_day = F.greatest("statement_date", business_date(just_before_noon, "UTC"))
     account = ["channel_ref", "currency"]
+    brought_forward = carried.withColumnsRenamed({"opened_on": "day", "last_balance": "amount"})
     postings = (
         orders.select(*account, "status", "amount", business_date("created_at", zone).alias("day"))
         .unionByName(lines.select(*account, "status", (-F.col("amount")).alias("amount"), line_day.alias("day")))
         .where((F.col("status") == "SUCCESS") & F.col("channel_ref").isNotNull() & is_new)
-        .unionByName(carried.withColumnsRenamed({"opened_on": "day", "last_balance": "amount"}), allowMissingColumns=True)
+        .unionByName(brought_forward, allowMissingColumns=True)
         .groupBy(*account, "day")
         .agg(F.sum("amount").alias("change"), F.max("opening_balance").alias("carried_opening"))
     )

@@ -209,9 +209,9 @@ def netted_line_matching(
     """Find the orders that a netted line, which has no ref, pays at once. The result has one row per line and order.
 
     The channel nets a batch of successive successful orders of one merchant, currency and business day, on a line dated
-    up to ``max_day_gap`` days later. A line is explained by any run of such orders, of any length, that no settled order
-    interrupts and that adds up to it exactly. Other subsets are no evidence: among many unsettled orders, some subset
-    fits any amount by chance.
+    up to ``max_day_gap`` days later. A line is explained by any run of such orders, of any length, that no settled
+    order interrupts and that adds up to it exactly. Other subsets are no evidence: among many unsettled orders, some
+    subset fits any amount by chance.
 
     ``candidate_sets`` says among how many free batches the line chose. It prefers the nearest day and then the fewest
     orders. A line that a single order explains is not taken for netted, and no order is suggested twice.
@@ -275,8 +275,8 @@ def explain_netted_lines(rows: DataFrame, max_day_gap: int = 1) -> DataFrame:
         if losers.isEmpty():
             break
         unsettled = unsettled.join(won, "place", "left_anti").checkpoint()
-        waiting = waiting.join(losers, PAYOUT, "left_semi").join(won.select("line_id").distinct(), "line_id", "left_anti")
-        waiting = waiting.checkpoint()
+        waiting = waiting.join(losers, PAYOUT, "left_semi")
+        waiting = waiting.join(won.select("line_id").distinct(), "line_id", "left_anti").checkpoint()
 
     return (
         reduce(DataFrame.unionByName, granted)
@@ -303,7 +303,9 @@ def _fitting_batches(unsettled: DataFrame, lines: DataFrame, max_day_gap: int) -
     ranked = with_running_sums(unsettled, [], ["place"], rank=F.lit(1))
     ranked = ranked.withColumn("places_skipped", F.col("place") - F.col("rank")).checkpoint()
     stretches = ranked.groupBy(*stretch).agg(
-        F.min("place").alias("start_place"), F.max("place").alias("end_place"), F.max("money_through").alias("end_money")
+        F.min("place").alias("start_place"),
+        F.max("place").alias("end_place"),
+        F.max("money_through").alias("end_money"),
     )
     stretches = salted_join(stretches, amounts.groupBy(*pool).count(), pool, sample_from=ranked)
     starts = (
@@ -380,7 +382,8 @@ def settle_in_passes(spark: SparkSession, orders_path: str, statement_path: str,
         rows = rows.join(members.distinct(), ["is_order", "row_id"], "left").checkpoint()
         matches = matches.unionByName(rows.where(F.col("match_id").isNotNull()).withColumn("method", F.lit(method)))
 
-    item = [F.when(is_order, "ORDER").otherwise("LINE").alias("side"), F.col("row_id").alias("item_id"), "currency", "amount"]
+    side = F.when(is_order, "ORDER").otherwise("LINE")
+    item = [side.alias("side"), F.col("row_id").alias("item_id"), "currency", "amount"]
     matches.select(*item, "method", "match_id").write.mode("overwrite").parquet(f"{output_dir}/matches")
     rows.where(F.col("match_id").isNull()).select(*item).write.mode("overwrite").parquet(f"{output_dir}/open")
 
@@ -396,7 +399,8 @@ def _unambiguous_mistypings(rows: DataFrame) -> DataFrame:
 def multi_pass_reconciliation(spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE) -> DataFrame:
     """Settle all successful orders and lines in passes, and return each with its method and match, or as ``OPEN``."""
     work_dir = new_work_dir(spark)
-    settle_in_passes(spark, f"{data_dir}/payment_order.parquet", f"{data_dir}/channel_statement.parquet", work_dir, zone)
+    orders_path, statement_path = f"{data_dir}/payment_order.parquet", f"{data_dir}/channel_statement.parquet"
+    settle_in_passes(spark, orders_path, statement_path, work_dir, zone)
     left_open = spark.read.parquet(f"{work_dir}/open").withColumn("method", F.lit("OPEN"))
     return spark.read.parquet(f"{work_dir}/matches").unionByName(left_open, allowMissingColumns=True)
 

@@ -9,7 +9,6 @@ import hashlib
 from collections import defaultdict
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
-from urllib.parse import unquote
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
@@ -368,7 +367,7 @@ def close_due_days(
     closes_at = F.to_timestamp(F.concat(F.date_add("business_date", 1), F.lit(f" 12:00:00 {zone}")))
     is_delivered, is_late = F.col("delivered_at") <= now, F.col("delivered_at") > closes_at
     lines = statement.withColumn("business_date", F.col("statement_date"))
-    unclosed_orders = orders.where(~F.col("business_date").isin(list(closed)) & ~during_dates("created_at", closed, zone))
+    unclosed_orders = orders.where(~F.col("business_date").isin([*closed]) & ~during_dates("created_at", closed, zone))
     line_hash = F.xxhash64(*STATEMENT_LINE.names).cast("decimal(38,0)")
     due = (
         lines.unionByName(unclosed_orders.select("business_date"), allowMissingColumns=True)
@@ -454,16 +453,17 @@ def restate_changed_days(
     restated_path = f"{output_dir}/restated"
     spark.createDataFrame([], "file string").write.mode("ignore").parquet(restated_path)
     restated = {row.file for row in spark.read.schema("file string").parquet(restated_path).collect()}
-    pending = [file for file in spark.read.parquet(changes_path).inputFiles() if file.rpartition("/")[2] not in restated]
+    log_files = {file.rpartition("/")[2] for file in spark.read.parquet(changes_path).inputFiles()}
+    pending = sorted(log_files - restated)
     if not pending:
         return
 
-    changes = spark.read.parquet(*map(unquote, pending))
+    changes = spark.read.parquet(*[f"{changes_path}/{file}" for file in pending])
     dates = changes.select(F.explode(F.array(*[name for name, kind in changes.dtypes if kind == "date"])))
     dates = [row[0] for row in dates.dropna().distinct().collect()]
     reconcile_days(spark, orders_path, statement_path, output_dir, zone, dates=dates)
 
-    names = spark.createDataFrame([(file.rpartition("/")[2],) for file in pending], "file string")
+    names = spark.createDataFrame([(file,) for file in pending], "file string")
     names.repartition(1).write.mode("append").options(**FRESH_ATTEMPT).parquet(restated_path)
 
 

@@ -81,7 +81,7 @@ def check_schema(spark: SparkSession, path: str, declared: StructType, dates: Co
             return pa.array(map(_footer_layout, names.to_pylist()), pa.string())
 
         listing = spark.createDataFrame(pa.table({"file": files})).repartition(len(files) // 100 + 1)
-        examples = [row.example for row in listing.groupBy(layout("file")).agg(F.min("file").alias("example")).collect()]
+        examples = [file for _, file in listing.groupBy(layout("file")).agg(F.min("file")).collect()]
 
     for file in sorted(examples):
         found = spark.read.parquet(unquote(file)).schema
@@ -208,7 +208,7 @@ def finish_interrupted_rewrite(spark: SparkSession, table_path: str, date_column
 
 
 class Bookmark:
-    """A number kept in a small file beside a table, which spares a job the rows up to it. It is 0 if missing or torn."""
+    """A number in a small file beside a table, which spares a job the rows up to it. It is 0 if missing or torn."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.files, self.path = _hadoop_path(spark, location)

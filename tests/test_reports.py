@@ -38,7 +38,8 @@ def test_age_bands_end_at_1_and_7_and_30_days(report):
 
 def test_equal_discrepancies_go_by_order_id_and_the_list_ends_at_ten(report):
     orders, lines = [order(number) for number in range(1, 9)], [line(3, None), line(2, None), line(9, None, "-11")]
-    assert rows_of(report(discrepancies.top_discrepancies, orders, lines), "place", "order_id", "line_id", "difference") == [
+    work_list = report(discrepancies.top_discrepancies, orders, lines)
+    assert rows_of(work_list, "place", "order_id", "line_id", "difference") == [
         (1, None, 9, 11),
         *[(number + 1, number, None, 10) for number in range(1, 9)],
         (10, None, 2, -10),
@@ -49,7 +50,8 @@ def test_a_cent_is_no_rounding_and_five_percent_is_still_a_fee(report):
     reported = ["-100", "10000", "1", "99.9901", "99.99", "95", "94.9999", "100.01"]
     orders = [order(number, "100") for number in range(len(reported))]
     lines = [line(number, f"CH_{number}", amount) for number, amount in enumerate(reported)]
-    assert rows_of(report(discrepancies.amount_mismatch_causes, orders, lines), "cause", "item_count", "difference") == [
+    causes = report(discrepancies.amount_mismatch_causes, orders, lines)
+    assert rows_of(causes, "cause", "item_count", "difference") == [
         ("EXCESS", 1, Decimal("-0.01")),
         ("FEE", 2, Decimal("5.01")),
         ("MINOR_UNITS", 2, -9801),
@@ -161,7 +163,8 @@ def test_no_source_multiplies_another_in_a_payments_trace(report):
 
 def test_a_sample_point_on_a_border_belongs_to_the_earlier_order(report):
     orders = [order(1, "0.9999"), order(2, "0.0001"), order(3, "0.5"), order(4, "198.5"), order(5, status="FAILED")]
-    assert rows_of(report(order_audits.audit_sample, orders), "id", "running_total", "hits") == [(2, 1, 1), (4, 200, 199)]
+    sample = report(order_audits.audit_sample, orders)
+    assert rows_of(sample, "id", "running_total", "hits") == [(2, 1, 1), (4, 200, 199)]
 
 
 def test_each_action_on_a_duplicate_charge(report):
