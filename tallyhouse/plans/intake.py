@@ -123,7 +123,7 @@ def append_payments(
     """Store an order for each payment that has none yet, and a ledger record for each key. Returns orders and last id.
 
     ``same_days`` holds the stored orders on the payments' business dates. An order's date and number both follow from
-    the time of its request, so no other date can hold an earlier order of these requests, or one of their numbers.
+    the time of its request, so earlier orders of these requests, and their numbers, are looked for only there.
 
     The numbered orders are staged before they are appended, and each holds its ledger record in its own row. After a
     stop at any point, ``resume_intake`` therefore arrives at the same tables as an undisturbed run.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.domain import BUSINESS_ZONE
 from tallyhouse.functions.payments import business_date
 from tallyhouse.sources.schemas import LEDGER_RECORD, LOG_ENTRY, REQUEST
-from tallyhouse.sources.storage import new_work_dir
+from tallyhouse.sources.storage import check_schema, new_work_dir
 
 # How many frequent-item sketches, one per task, the final merge takes at most.
 MAX_SKETCHES = 10_000
@@ -100,6 +100,7 @@ def _key_bits() -> Column:
 
 def build_ledger_screen(spark: SparkSession, ledger_path: str, screen_dir: str) -> None:
     """Save a Bloom filter of the ledger's keys. It grows with the ledger, so it is a table and not one object."""
+    check_schema(spark, ledger_path, LEDGER_RECORD)
     ledger = spark.read.schema(LEDGER_RECORD).parquet(ledger_path)
     word_count = F.lit(ledger.count() // KEYS_PER_WORD + SPARE_WORDS).cast("bigint")
     (

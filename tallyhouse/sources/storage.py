@@ -157,7 +157,11 @@ def staged_rewrite(
     observed.write.mode("overwrite").parquet(copy_path.toString())
     copy = spark.read.schema(rows.schema).parquet(copy_path.toString())
     if verify:
-        verify(copy)
+        try:
+            verify(copy)
+        except Exception:
+            files.delete(copy_path, True)
+            raise
 
     _, markers = _hadoop_path(spark, f"{table_path}/_staging/{uuid.uuid4().hex}")
     emptied = set(dates or ()) - set(written.get["dates"])

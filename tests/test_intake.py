@@ -147,6 +147,7 @@ def test_a_taken_order_number_stops_the_whole_batch(spark, tmp_path):
     with pytest.raises(ConstraintError, match="order_no:ALREADY_STORED"):
         take_in_requests(spark, f"{data_dir}/payment_request.parquet", table, str(tmp_path), ZONE, secret=SECRET)
     assert spark.read.parquet(table).count() == 1
+    assert not list(tmp_path.glob("orders/_staging/*"))
 
 
 def test_extending_the_ledger_twice_keeps_one_record_per_key(spark, tmp_path):

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhouse.plans import idempotency, lifecycle, reconciliation, validation
+from tallyhouse.plans import idempotency, intake, lifecycle, reconciliation, validation
 from tallyhouse.sources.schemas import ITEM
 from tallyhouse.streaming import requests, settlement, totals
 from tests.support import SECRET, ZONE, at, body, call, day, order, request, rows_of, write_rows
@@ -88,6 +88,20 @@ def test_each_key_becomes_one_order_and_one_record_despite_a_stop_between_them(s
     assert records == [row for row in orders if row[1] is not None]
 
 
+def test_a_key_that_another_job_took_while_the_stream_was_down_stays_taken(spark, tmp_path, stop_at_write):
+    inbox, table, ledger = f"{tmp_path}/inbox", f"{tmp_path}/orders", f"{tmp_path}/ledger"
+    write_rows(tmp_path / "inbox" / "0.parquet", "payment_request", [request(1, "a")])
+    stop_at_write("/rejected/batch_id=0")
+    with pytest.raises(StreamingQueryException):
+        requests.stream_orders(spark, inbox, table, str(tmp_path), ZONE, ledger, secret=SECRET).awaitTermination()
+
+    retry = write_rows(tmp_path / "retry", "payment_request", [request(2, "a", 999_999)])
+    intake.take_in_requests(spark, retry, table, f"{tmp_path}/by_hand", ZONE, ledger, secret=SECRET)
+    requests.stream_orders(spark, inbox, table, str(tmp_path), ZONE, ledger, secret=SECRET).awaitTermination()
+
+    assert rows_of(spark.read.parquet(table), "request_id") == [(2,)]
+
+
 def test_outcomes_equal_those_of_one_batch(spark, awkward_dir, tmp_path):
     def start():
         ledger = f"{awkward_dir}/idempotency_record.parquet"
