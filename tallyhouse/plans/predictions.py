@@ -69,8 +69,10 @@ def train_risk_model(history: DataFrame, model_dir: str) -> None:
         VectorAssembler(inputCols=["day_part_flags", "log_amount"], outputCol="features"),
         LogisticRegression(weightCol="weight", regParam=0.001, probabilityCol="chances"),
     ]
-    model = Pipeline(stages=stages).fit(cells)
-    model.write().overwrite().save(f"{model_dir}/regression")
+    Pipeline(stages=stages).fit(cells).write().overwrite().save(f"{model_dir}/regression")
+
+    # A freshly fitted model holds the session in its training summary, and so cannot always be sent to the tasks.
+    model = PipelineModel.load(f"{model_dir}/regression")
 
     # The factor is actual over expected odds, after adding some outcomes that go exactly as expected. That keeps a
     # small merchant's few orders from saying too much.
