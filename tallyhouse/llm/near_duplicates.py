@@ -11,8 +11,9 @@ merely adds a candidate.
 
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import reduce
 from itertools import chain, groupby
-from operator import itemgetter
+from operator import itemgetter, or_
 
 import numpy as np
 import pyarrow as pa
@@ -260,10 +261,14 @@ def remove_similar_lines(
     kept, except those with the two new names.
     """
     identity = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document")
+
+    # Trimming decodes the whole line, so only the few lines that need it are trimmed.
+    is_padded = reduce(or_, [F.col("text").startswith(sign) | F.col("text").endswith(sign) for sign in LINE_PADDING])
+    trimmed = F.when(is_padded, F.btrim("text", F.lit(LINE_PADDING))).otherwise(F.col("text"))
     lines = (
         documents.select(identity, "text")
         .select("document", F.posexplode(F.split("text", "\n")).alias("number", "text"))
-        .withColumn("text", F.make_valid_utf8(F.btrim("text", F.lit(LINE_PADDING))))
+        .withColumn("text", F.make_valid_utf8(trimmed))
         .where(F.col("text") != "")
     )
     with _early_shuffle_cleanup(documents.sparkSession):
@@ -284,7 +289,7 @@ def remove_similar_lines(
         .agg(F.collect_list("first.number").alias("kept"))
     )
 
-    blank_numbers = F.transform("lines", lambda line, number: F.when(F.btrim(line, F.lit(LINE_PADDING)) == "", number))
+    blank_numbers = F.transform("lines", lambda line, number: F.when(F.ltrim(line, F.lit(LINE_PADDING)) == "", number))
     kept_lines = F.transform(F.sort_array(F.concat("kept", "blank")), lambda number: F.col("lines")[number])
     n_lines = F.zeroifnull(F.array_size("lines") - F.array_size("blank")).cast("long")
     cleaned = (
@@ -392,11 +397,12 @@ def _link_lines(lines: list[str], shingle_chars: int, min_percent: int) -> Itera
 
     The lines of a tile are much alike, so each is reduced to the shingles in which it differs from the first.
     """
-    reference, sizes, differences, groups = None, [], [], []
+    first_shingles, sizes, differences, groups = None, [], [], []
     for number, line in enumerate(lines):
-        shingles = {line[start : start + shingle_chars] for start in range(max(len(line) - shingle_chars, 0) + 1)}
-        reference = reference or shingles
-        own = shingles ^ reference
+        padded = line.ljust(shingle_chars, "\n")
+        shingles = set(zip(*[padded[shift:] for shift in range(shingle_chars)]))
+        first_shingles = first_shingles or shingles
+        own = shingles ^ first_shingles if number else set()
         joined, apart = [], []
         for group in groups:
             for other in group:
