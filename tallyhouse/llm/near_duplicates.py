@@ -37,7 +37,7 @@ from tallyhouse.sources.storage import ensure_checkpoint_dir
 
 # A cell is cut into chunks of about this much text and at most about so many texts. A tile holds two chunks.
 CHUNK_BYTES = 1 << 19
-CHUNK_TEXTS = 1024
+CHUNK_TEXTS = 256
 
 # Up to this many handles of candidates are broadcast to pick out their texts. More are joined by a shuffle.
 BROADCAST_HANDLES = 2_000_000
