@@ -1,6 +1,6 @@
 """The command line: ``python -m tallyhouse <job> --help``.
 
-Every function of a job module that takes a session first is a command, and its other parameters are the options.
+Every public function of a job module that takes a session first is a command, and its other parameters are the options.
 """
 
 import argparse
@@ -97,7 +97,8 @@ def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.Argume
     for module in modules:
         for name, job in inspect.getmembers(module, inspect.isfunction):
             parameters = list(inspect.signature(job).parameters.values())
-            if inspect.getmodule(job) is not module or not parameters or parameters[0].name != "spark":
+            is_public = inspect.getmodule(job) is module and not name.startswith("_")
+            if not is_public or not parameters or parameters[0].name != "spark":
                 continue
             description = inspect.getdoc(job)
             command = commands.add_parser(name, help=description.splitlines()[0], description=description)
