@@ -100,15 +100,20 @@ def require_storable(orders: DataFrame, keys: list[str], stored: DataFrame | Non
     if stored is not None:
         claims = claims.unionByName(stored.select(key_values.alias("key", "value")), allowMissingColumns=True)
 
-    new_claims = F.count("broken")
-    problem = (
-        F.when(F.max("broken") != "", F.max("broken"))
-        .when(new_claims > 1, F.concat("key", F.lit(":REPEATED")))
-        .when((new_claims == 1) & (F.count("*") > 1), F.concat("key", F.lit(":ALREADY_STORED")))
+    # Counts alone find the first culprit, which keeps the aggregate hash-based. Its rules are looked up afterwards.
+    is_invalid = F.col("broken") != ""
+    culprit = (
+        claims.groupBy("key", "value")
+        .agg(F.count("*").alias("all"), F.count("broken").alias("new"), F.bool_or(is_invalid).alias("invalid"))
+        .where(F.col("invalid") | ((F.col("new") > 0) & (F.col("all") > 1)))
+        .orderBy("key", "value")
+        .first()
     )
-    problems = claims.groupBy("key", "value").agg(problem.alias("problem")).where(F.col("problem").isNotNull())
-    if first := problems.orderBy("key", "value").first():
-        raise ConstraintError(f"no order was stored, because {first.key} {first.value} breaks {first.problem}")
+    if culprit:
+        own_claims = claims.where((F.col("key") == culprit.key) & F.col("value").eqNullSafe(culprit.value))
+        clash = f"{culprit.key}:{'REPEATED' if culprit.new > 1 else 'ALREADY_STORED'}"
+        problem = own_claims.agg(F.max("broken")).first()[0] or clash
+        raise ConstraintError(f"no order was stored, because {culprit.key} {culprit.value} breaks {problem}")
 
 
 def checked_first_load(spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE) -> DataFrame:
