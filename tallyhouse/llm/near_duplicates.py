@@ -49,6 +49,9 @@ STEP_WORDS = 1 << 19
 # How many band keys a task gathers before it sends them on, and about how many meet in one stripe.
 BAND_KEYS_AT_ONCE = 1 << 19
 
+# Among this few lines, comparing all pairs costs less than building bitmaps.
+FEW_LINES = 4
+
 LINE_PADDING = " \t\r\f\v"
 
 
@@ -395,26 +398,39 @@ def band_keys(lines: pa.Array, shingle_chars: int, bands: int, band_rows: int) -
 def _link_lines(lines: list[str], shingle_chars: int, min_percent: int) -> Iterator[tuple[int, int]]:
     """Enough verified links to connect the similar lines: one from a line to each group so far that it belongs to.
 
-    The lines of a tile are much alike, so each is reduced to the shingles in which it differs from the first.
+    Each line is reduced to the shingles in which it differs from the first, which makes near copies cheap to compare.
+    In a tile of many lines these shingles are also hashed into a bitmap. Two lines differ in at least as many shingles
+    as their bitmaps do in bits, which rules out most unlike pairs at once.
     """
-    first_shingles, sizes, differences, groups = None, [], [], []
+    first_shingles, sizes, differences, bitmaps, groups = None, [], [], [], []
+    bitmap_bits = 8 * sum(map(len, lines)) // len(lines)
+
+    def are_similar(one: int, other: int) -> bool:
+        allowed = (sizes[one] + sizes[other]) * (100 - min_percent) // (100 + min_percent)
+        if bitmaps and (bitmaps[one] ^ bitmaps[other]).bit_count() > allowed:
+            return False
+        return len(differences[one] ^ differences[other]) <= allowed
+
     for number, line in enumerate(lines):
         padded = line.ljust(shingle_chars, "\n")
         shingles = set(zip(*[padded[shift:] for shift in range(shingle_chars)]))
         first_shingles = first_shingles or shingles
-        own = shingles ^ first_shingles if number else set()
+        sizes.append(len(shingles))
+        differences.append(shingles ^ first_shingles if number else set())
+        if len(lines) > FEW_LINES:
+            bits = np.zeros(bitmap_bits, bool)
+            bits[np.fromiter(map(hash, differences[number]), np.int64) % bitmap_bits] = True
+            bitmaps.append(int.from_bytes(np.packbits(bits).tobytes()))
+
         joined, apart = [], []
         for group in groups:
             for other in group:
-                distance = len(own) + len(differences[other]) - 2 * len(own & differences[other])
-                if distance * (100 + min_percent) <= (len(shingles) + sizes[other]) * (100 - min_percent):
+                if are_similar(number, other):
                     yield number, other
                     joined += group
                     break
             else:
                 apart.append(group)
-        sizes.append(len(shingles))
-        differences.append(own)
         groups = [[*joined, number], *apart]
 
 
