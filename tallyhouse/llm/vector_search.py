@@ -1,7 +1,8 @@
 """Exact search for the highest inner products among embeddings.
 
-The vectors are dealt into shards, and the queries into blocks. Each block first searches one shard, and the k-th score
-that a query reaches there is shared with its searches of all other shards, which skip whatever cannot reach it.
+The vectors are dealt into shards, and the queries into blocks. The shards are searched in growing waves. A query's k-th
+score so far is shared with all shards of the next wave, which skip whatever cannot reach it. The hits that a query
+gathers therefore grow only with the logarithm of the number of shards.
 """
 
 import heapq
@@ -21,6 +22,9 @@ from tallyhouse.sources.storage import ensure_checkpoint_dir
 SHARD_COMPONENTS = 1 << 19
 LEAF_VECTORS = 128
 
+# A wave takes this many times as many shards as all waves before it.
+WAVE_GROWTH = 7
+
 # Below this squared length, no inner product overflows a long.
 MAX_SQUARED_LENGTH = 9e18
 NO_SCORE = np.iinfo(np.int64).min
@@ -63,46 +67,39 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int) -> DataFr
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         query_ids = block["query_id"].to_numpy()
-        ids, scores = _search_tree(
-            _build_tree(_to_matrix(shard["vector"], width), shard["vec_id"].to_numpy()),
-            _to_matrix(block["query"], width),
-            query_ids,
-            block["floor"].fill_null(NO_SCORE).to_numpy(),
-            k,
-        )
-        found = scores > NO_SCORE
-        return pa.table({"query_id": query_ids.repeat(found.sum(axis=1)), "vec_id": ids[found], "score": scores[found]})
+        floors, floor_ids = (block[name].fill_null(NO_SCORE).to_numpy() for name in ("floor", "floor_id"))
+        tree = _build_tree(_to_matrix(shard["vector"], width), shard["vec_id"].to_numpy())
+        ids, scores = _search_tree(tree, _to_matrix(block["query"], width), query_ids, floors, k)
 
-    hit_schema = "query_id long, vec_id long, score long"
-    at_home = F.col("shard") == F.col("block") % n_shards
-    shards = vectors.withColumn("shard", F.pmod(F.hash("vec_id"), F.lit(n_shards))).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-    )
-    blocks = queries.withColumn("block", F.pmod(F.hash("query_id"), F.lit(n_blocks)))
-
-    home_hits = (
-        blocks.withColumns({"floor": F.lit(None).cast("long"), "shard": F.col("block") % n_shards})
-        .groupBy("block", "shard")
-        .cogroup(shards.where(at_home).groupBy("block", "shard"))
-        .applyInArrow(search, hit_schema)
-        .checkpoint()
-    )
-    floors = home_hits.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).alias("floor"))
-    other_hits = (
-        blocks.join(floors, "query_id", "left")
-        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
-        .where(~at_home)
-        .groupBy("block", "shard")
-        .cogroup(shards.where(~at_home).groupBy("block", "shard"))
-        .applyInArrow(search, hit_schema)
-    )
+        # A hit that ties with the k-th must win by its id, or every shard would report its copies of a common vector.
+        found = (scores > floors[:, None]) | ((scores == floors[:, None]) & (ids < floor_ids[:, None]))
+        return pa.table({"query_id": query_ids.repeat(found.sum(axis=1)), "vec_id": ids[found], "score": scores[found]})
 
+    blocks = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)).cast("int"))
+    shards = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)).cast("int"))
+    shards = shards.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return (
-        home_hits.unionByName(other_hits)
-        .select("query_id", rank.alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+
+    best = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long").limit(0)
+    first_shard = 0
+    while first_shard < n_shards:
+        last_shard = min(first_shard + max(first_shard * WAVE_GROWTH, 1), n_shards) - 1
+        kth_hits = best.where(F.col("rank") == k).select("query_id", "score", "vec_id")
+        hits = (
+            blocks.join(kth_hits.toDF("query_id", "floor", "floor_id"), "query_id", "left")
+            .withColumn("shard", F.explode(F.sequence(F.lit(first_shard), F.lit(last_shard))))
+            .groupBy("block", "shard")
+            .cogroup(shards.where(F.col("shard").between(first_shard, last_shard)).groupBy("block", "shard"))
+            .applyInArrow(search, "query_id long, vec_id long, score long")
+        )
+        best = (
+            hits.unionByName(best.drop("rank"))
+            .select("query_id", rank.alias("rank"), "vec_id", "score")
+            .where(F.col("rank") <= k)
+            .checkpoint()
+        )
+        first_shard = last_shard + 1
+    return best
 
 
 @dataclass

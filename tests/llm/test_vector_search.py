@@ -25,6 +25,7 @@ def test_the_sample_gives_the_result_of_the_sql(spark, large_sample_dir):
 def test_many_shards_and_blocks_find_what_scoring_every_pair_finds(spark, monkeypatch, largest):
     monkeypatch.setattr(vector_search, "SHARD_COMPONENTS", 200)
     monkeypatch.setattr(vector_search, "LEAF_VECTORS", 3)
+    monkeypatch.setattr(vector_search, "WAVE_GROWTH", 2)
     vectors = np.random.default_rng(1).integers(-largest, largest + 1, (300, 3))
     vectors[::3] = vectors[0]
 
