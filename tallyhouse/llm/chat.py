@@ -35,15 +35,17 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame, template: ChatTem
     rows count once, turns with one number are ordered by role and text, and turns without a number come last. Rows
     without ``conv_id`` belong to no pair and are left out. Other columns are ignored, and no text is shortened.
 
-    The turns are shuffled once. Only the turns of one pair meet, and they make up one row of the result.
+    The turns are shuffled once, after each task has dropped its repeated rows. Only the different turns of one pair
+    meet, and they make up one row of the result.
     """
     columns = ["conv_id", "turn", *[F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]]
     turns = (
         chosen.select(*columns, F.lit("chosen").alias("side"))
         .unionByName(rejected.select(*columns, F.lit("rejected").alias("side")))
         .where(F.col("conv_id").isNotNull())
-        .repartition("conv_id")
-        .distinct()
+        .groupBy("conv_id")
+        .agg(F.collect_set(F.struct("side", "turn", "role", "text")).alias("turns"))
+        .select("conv_id", F.inline("turns"))
     )
 
     in_side = Window.partitionBy("conv_id", "side").orderBy(F.asc_nulls_last("turn"), "role", "text")
