@@ -11,7 +11,7 @@ merely adds a candidate.
 
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from functools import reduce
+from functools import partial, reduce
 from itertools import chain, groupby
 from operator import itemgetter, or_
 
@@ -39,6 +39,9 @@ from tallyhouse.sources.storage import ensure_checkpoint_dir
 CHUNK_BYTES = 1 << 19
 CHUNK_TEXTS = 256
 
+# A cell is crowded if the members outside its main class fill more than this many chunks. This changes no result.
+CROWDED_CHUNKS = 4
+
 # Up to this many handles of candidates are broadcast to pick out their texts. More are joined by a shuffle.
 BROADCAST_HANDLES = 2_000_000
 
@@ -85,7 +88,8 @@ def group_near_duplicates(documents: DataFrame, min_percent: int = 75, shingle_w
 
     with _early_shuffle_cleanup(documents.sparkSession):
         profiles, members, candidates = _document_cells(documents, min_percent, shingle_words)
-        roots = _similarity_classes(members, candidates, spanning_links)
+        shingle_sets = partial(_shingle_sets, shingle_words=shingle_words)
+        roots = _similarity_classes(members, candidates, spanning_links, shingle_sets, min_percent)
         classes = (
             salted_join(profiles.select("doc_id", "digest", "n_shingles"), roots, ["digest"], "left")
             .withColumn("root", F.coalesce("root", "digest"))
@@ -280,7 +284,9 @@ def remove_similar_lines(
         all_lines = documents.agg(F.zeroifnull(F.sum(line_breaks + 1))).first()[0]
         postings = _shared_bands(lines.select("text"), all_lines, shingle_chars, bands, band_rows)
         members, candidates = _gather_cells(postings, lines.select("text"))
-        roots = _similarity_classes(members, candidates, lambda texts: _link_lines(texts, shingle_chars, min_percent))
+        find_links = partial(_link_lines, shingle_chars=shingle_chars, min_percent=min_percent)
+        shingle_sets = partial(_line_shingle_sets, shingle_chars=shingle_chars)
+        roots = _similarity_classes(members, candidates, find_links, shingle_sets, min_percent)
 
     kept_numbers = (
         lines.groupBy(_digest().alias("digest"))
@@ -395,6 +401,13 @@ def band_keys(lines: pa.Array, shingle_chars: int, bands: int, band_rows: int) -
     return keys.view(np.int64)
 
 
+def _line_shingle_sets(lines: list[str], shingle_chars: int) -> list[np.ndarray]:
+    """The sorted, distinct shingle hashes of each line. A short line is padded to make one shingle."""
+    padded = pc.utf8_rpad(pa.array(lines), shingle_chars, "\n")
+    shingles, counts = grams_within_texts(*to_characters(padded), shingle_chars)
+    return [own[first_of_run(own)] for own in map(np.sort, np.split(shingles, offsets_of(counts)[1:-1]))]
+
+
 def _link_lines(lines: list[str], shingle_chars: int, min_percent: int) -> Iterator[tuple[int, int]]:
     """Enough verified links to connect the similar lines: one from a line to each group so far that it belongs to.
 
@@ -468,11 +481,14 @@ def _gather_cells(postings: DataFrame, texts: DataFrame) -> tuple[DataFrame, Dat
     return members.join(weights, "handle").checkpoint(), candidates.select("digest", "text")
 
 
-def _similarity_classes(members: DataFrame, candidates: DataFrame, find_links: Callable) -> DataFrame:
+def _similarity_classes(
+    members: DataFrame, candidates: DataFrame, find_links: Callable, shingle_sets: Callable, min_percent: int
+) -> DataFrame:
     """The ``digest`` of each text that is linked to a lower one, directly or not, and the lowest of them as ``root``.
 
     A cell of several chunks is first dealt into them in two ways, which connects a mass of near copies in linear time.
-    The members left outside its main class are then compared with the whole cell, so no connection is missed.
+    Those left outside its main class are then compared with every member that could still link with another class, so
+    no connection is missed.
     """
     cells = members.groupBy("cell").agg(F.ceil(F.sum("weight")).cast("long").alias("chunks"))
     large_cells = cells.where(F.col("chunks") > 1).checkpoint()
@@ -493,11 +509,76 @@ def _similarity_classes(members: DataFrame, candidates: DataFrame, find_links: C
     class_sizes = classes.groupBy("cell", "root").count()
     main_classes = class_sizes.groupBy("cell").agg(F.max(F.struct("count", "root")).alias("main"))
     marked = salted_join(classes, main_classes, ["cell"])
-    marked = marked.select(*members.columns, (F.col("root") != F.col("main.root")).alias("is_open")).checkpoint()
-    further_links = _compare_in_tiles(_tiles_for_open_pairs(marked), candidates, find_links)
+    marked = marked.select(*classes.columns, (F.col("root") != F.col("main.root")).alias("is_open")).checkpoint()
+    unsettled = _thin_crowded_cells(marked, candidates, shingle_sets, min_percent)
+    further_links = _compare_in_tiles(_tiles_for_open_pairs(unsettled), candidates, find_links)
     return connected_components(roots.union(further_links)).toDF("digest", "root")
 
 
+def _thin_crowded_cells(
+    members: DataFrame, candidates: DataFrame, shingle_sets: Callable, min_percent: int
+) -> DataFrame:
+    """The members, without those of crowded cells that cannot link with any other class of their cell.
+
+    A shingle is contested if several classes of a cell hold it, and texts of different classes have only contested
+    shingles in common. This is the bound of a signature tree with whole classes as nodes. It takes two passes over the
+    cell, and spares two masses of near copies that are not alike enough from being compared text by text.
+    """
+    crowded = (
+        members.groupBy("cell")
+        .agg(
+            F.ceil(F.sum("weight")).cast("long").alias("chunks"),
+            F.sum(F.when(F.col("is_open"), F.col("weight"))).alias("open_weight"),
+        )
+        .where(F.col("open_weight") > CROWDED_CHUNKS)
+    )
+    if crowded.isEmpty():
+        return members
+
+    def list_shingles(chunk: pa.Table) -> pa.Table:
+        sets = shingle_sets(chunk["text"].to_pylist())
+        holders = chunk.select(["cell", "chunk", "class"]).take(np.arange(len(sets)).repeat([*map(len, sets)]))
+        holders = holders.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
+        by_shingle = holders.group_by(["cell", "chunk", "shingle"], use_threads=False)
+        return by_shingle.aggregate([("class", "min"), ("class", "max")])
+
+    def count_contested(chunk: pa.Table, contested: pa.Table) -> pa.Table:
+        sets = shingle_sets(chunk["text"].to_pylist())
+        sizes = [*map(len, sets)]
+        is_contested = np.isin(np.concatenate(sets).view(np.int64), contested["shingle"].to_numpy())
+        most_overlap = np.add.reduceat(is_contested, offsets_of(sizes)[:-1], dtype=np.int64)
+        return pa.table({"cell": chunk["cell"], "digest": chunk["digest"], "size": sizes, "most_overlap": most_overlap})
+
+    chunk = F.pmod(F.xxhash64("cell", "handle"), "chunks")
+    placed = salted_join(members, crowded, ["cell"], "left").select(*members.columns, chunk.alias("chunk")).checkpoint()
+    chunks = (
+        placed.where(F.col("chunk").isNotNull())
+        .join(candidates, "digest")
+        .select("cell", "chunk", F.xxhash64("root").alias("class"), "digest", "text")
+        .groupBy("cell", "chunk")
+    )
+    shingle_schema = "cell long, chunk long, shingle long, class_min long, class_max long"
+    shingles = chunks.applyInArrow(list_shingles, shingle_schema).checkpoint()
+    holders = shingles.groupBy("cell", "shingle").agg((F.min("class_min") != F.max("class_max")).alias("several"))
+    contested = salted_join(shingles, holders.where(F.col("several")), ["cell", "shingle"])
+    bounds = (
+        chunks.cogroup(contested.select("cell", "chunk", "shingle").groupBy("cell", "chunk"))
+        .applyInArrow(count_contested, "cell long, digest binary, size long, most_overlap long")
+        .where(F.col("most_overlap") * 100 >= F.col("size") * min_percent)
+        .checkpoint()
+    )
+
+    smallest = bounds.groupBy("cell").agg(F.min("size").alias("smallest"))
+    can_link = F.col("most_overlap") * (100 + min_percent) >= (F.col("size") + F.col("smallest")) * min_percent
+    viable = salted_join(bounds, smallest, ["cell"]).where(can_link)
+    return (
+        placed.join(viable, ["cell", "digest"], "left_semi")
+        .unionByName(placed.where(F.col("chunk").isNull()))
+        .select(*members.columns)
+        .checkpoint()
+    )
+
+
 def _tiles_for_open_pairs(members: DataFrame) -> DataFrame:
     """Tiles in which each member that ``is_open`` meets all members of its cell. Open ones fill the first chunks."""
     is_open = F.col("is_open")

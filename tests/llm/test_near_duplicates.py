@@ -2,7 +2,8 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from functools import partial
+from itertools import combinations, islice
 
 import numpy as np
 import pyarrow as pa
@@ -86,6 +87,57 @@ def test_documents_are_grouped_as_by_comparing_every_pair(spark, texts, either_s
     ]
 
 
+@pytest.fixture
+def unsettled_counts(monkeypatch):
+    """With small chunks: how many members of split cells there were, and how many still had to be compared."""
+    counts, thin = [], near_duplicates._thin_crowded_cells
+
+    def thin_and_count(members, *arguments):
+        unsettled = thin(members, *arguments)
+        counts.extend([members.count(), unsettled.count()])
+        return unsettled
+
+    monkeypatch.setattr(near_duplicates, "CHUNK_TEXTS", 16)
+    monkeypatch.setattr(near_duplicates, "CROWDED_CHUNKS", 0)
+    monkeypatch.setattr(near_duplicates, "_thin_crowded_cells", thin_and_count)
+    return counts
+
+
+def test_two_masses_of_near_copies_are_parted_without_comparing_them(spark, unsettled_counts):
+    rng = random.Random(1)
+    common, endings = prose(rng, 164), [prose(rng, 38), prose(rng, 38)]
+    rows = [(number, f"{common} {endings[number % 2]} {number}") for number in range(400)]
+
+    # The endings are boilerplate, so the rarest shingles are the common ones and bring both masses into one cell.
+    rows += [(number, endings[number % 2]) for number in range(400, 900)]
+    grouped = near_duplicates.group_near_duplicates(corpus(spark, rows))
+
+    expected = [(number, number % 2 + (400 if number >= 400 else 0)) for number in range(900)]
+    assert rows_of(grouped, "doc_id", "component_id") == expected
+    assert unsettled_counts[0] - unsettled_counts[1] >= 400
+
+
+@pytest.mark.parametrize("shared_characters, n_unsettled", [(91, 0), (92, 2)])
+def test_thinning_keeps_the_only_pair_that_could_join_two_masses(spark, shared_characters, n_unsettled):
+    characters = map(chr, range(0x4E00, 0x9FFF))
+
+    def unseen(length):
+        return "".join(islice(characters, length))
+
+    # Lines of 103 characters have 99 shingles, and are 80 percent similar if 88 of them are the same.
+    common, bridge = unseen(80), unseen(shared_characters - 80)
+    stems = [common + unseen(22), common + unseen(22)]
+    lines = [common + bridge + unseen(23 - len(bridge)) for _ in stems] + [stem + unseen(1) for stem in stems * 50]
+    rows = [(0, n, bytes([n]), 0.125, bytes([n % 2]), n % 2 == 1, line) for n, line in enumerate(lines)]
+    schema = "cell long, handle long, digest binary, weight double, root binary, is_open boolean, text string"
+    cell = spark.createDataFrame(rows, schema)
+
+    shingle_sets = partial(near_duplicates._line_shingle_sets, shingle_chars=5)
+    unsettled = near_duplicates._thin_crowded_cells(cell.drop("text"), cell.select("digest", "text"), shingle_sets, 80)
+
+    assert rows_of(unsettled, "handle") == [(number,) for number in range(n_unsettled)]
+
+
 def test_no_link_between_different_texts_is_lost(spark, texts, monkeypatch):
     monkeypatch.setattr(near_duplicates, "CHUNK_TEXTS", 8)
     sets = [word_shingles(text) if texts.index(text) == number else set() for number, text in enumerate(texts)]
