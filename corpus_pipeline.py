@@ -17,6 +17,9 @@ from tallyhouse.sources.storage import new_work_dir
 # A document is in a known language if at least this share of its n-grams belongs to that language.
 MIN_LANGUAGE_SCORE = 0.5
 
+# A line of a benchmark item with this many words is a leak even in a document that never held the rest of the item.
+LEAK_LINE_WORDS = 13
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents' own labels, and drop the documents that are written in none of them.
@@ -42,10 +45,34 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's ``benchmark`` table, with up to 10 percent of it edited."""
-    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    searched = find_benchmark_items(docs.select(F.struct("*").alias("doc"), "text"), benchmark, error_percent=10)
-    return searched.where(F.size("leaks") == 0).select("doc.*")
+    """Drop the documents that hold a ``benchmark`` item or a long line of one, with up to 10 percent of it edited.
+
+    Removing repeated lines can leave parts of an item that are too short to be told from chance. So a document also
+    goes if it held an item as it stands in the folder's ``documents`` table. Ids may be null or shared, so its original
+    is a row with the same id that has all of its lines.
+    """
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet").select("item_id", "text")
+    originals = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+
+    item_lines = benchmark.select("item_id", F.explode(F.split("text", "\n")).alias("text"))
+    long_lines = item_lines.where(F.regexp_count("text", F.lit(r"(?U)\S+")) >= LEAK_LINE_WORDS)
+    passages = benchmark.unionByName(long_lines).distinct()
+    searched = find_benchmark_items(docs.select(F.struct("*").alias("doc"), "text"), passages, error_percent=10)
+
+    leaked_originals = (
+        find_benchmark_items(originals, benchmark, error_percent=10)
+        .where(F.size("leaks") > 0)
+        .select(F.col("doc_id").alias("original_id"), F.split("text", "\n").alias("original_lines"))
+    )
+    other_lines = F.array_except(F.split("doc.text", "\n"), "original_lines")
+    is_original = F.col("doc.doc_id").eqNullSafe(F.col("original_id")) & (F.array_size(other_lines) == 0)
+
+    # The leaked originals grow with the corpus, so they must not be broadcast.
+    return (
+        searched.where(F.size("leaks") == 0)
+        .join(leaked_originals.hint("merge"), is_original, "left_anti")
+        .select("doc.*")
+    )
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -50,6 +50,28 @@ def test_each_stage_takes_effect_even_if_executors_are_lost(spark, tmp_path, mon
     assert rows_of(decoded, "doc_id", "text", "n_chars", "leaks") == [(*row, len(row[1]), "extra") for row in kept]
 
 
+@pytest.mark.parametrize("line_words, ids", [(15, (1, 2, 3)), (5, (1, 2, 3)), (5, (None, None, None))])
+def test_a_leak_is_dropped_after_it_has_lost_its_inner_lines(spark, tmp_path, line_words, ids):
+    # The benchmark item is made up for the test. The last document shares only a stock phrase with it.
+    rng = random.Random(1)
+    item = "\n".join([*(prose(rng, line_words) for _ in range(4)), "Explain your answer briefly."])
+    texts = [f"{prose(rng, 30)} {item} {prose(rng, 30)}" for _ in range(2)]
+    texts.append(f"{prose(rng, 30)} Explain your answer briefly.")
+    documents = write_tables(spark, tmp_path, list(zip(ids, texts)), [(1, item)])
+
+    shortened = corpus_pipeline.drop_repeated_lines(spark, documents, str(tmp_path)).checkpoint()
+    assert sorted(text.count("\n") for (text,) in rows_of(shortened, "text")) == [0, 1, 4]
+    assert rows_of(corpus_pipeline.drop_benchmark_leaks(spark, shortened, str(tmp_path)), "text") == [(texts[2],)]
+
+
+def test_a_long_line_of_an_item_is_a_leak_by_itself(spark, tmp_path):
+    rng = random.Random(1)
+    lines = [prose(rng, n_words) for n_words in (13, 30, 4)]
+    texts = [f"{prose(rng, 30)} {line} {prose(rng, 30)}" for line in (lines[0], lines[1][5:], lines[2])]
+    documents = write_tables(spark, tmp_path, list(enumerate(texts)), [(1, "\n".join(lines))])
+    assert rows_of(corpus_pipeline.drop_benchmark_leaks(spark, documents, str(tmp_path)), "doc_id") == [(2,)]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[1:])
 def test_the_later_stages_let_odd_documents_through(spark, tmp_path, name, stage):
     documents = write_tables(spark, tmp_path, ODD_DOCUMENTS, [(1, None)])
