@@ -1,6 +1,6 @@
 """Classifiers that are learned from the corpus and judge whole documents: their language and their quality.
 
-Both models have a fixed size, so scoring is one pass over the documents without a shuffle.
+Both models are sent whole to every task, so scoring is one pass over the documents without a shuffle.
 """
 
 import re
@@ -28,8 +28,9 @@ from tallyhouse.sources.storage import ensure_checkpoint_dir
 UNDETERMINED = "und"
 GRAM_LENGTHS = (2, 3, 4)
 
-# Each language's Bloom filter has 2 ** FILTER_BITS bits, so all filters together take 64 MB at most.
-FILTER_BITS = 21
+# A Bloom filter has at least this many cells per n-gram, which keeps its false-positive rate under 16 percent.
+CELLS_PER_GRAM = 4
+MIN_FILTER_BITS = 21
 FILTER_HASHES = 2
 MAX_LANGUAGES = 256
 
@@ -62,13 +63,15 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def train_language_filters(documents: DataFrame, min_rate: float = 1e-6, min_share: float = 0.25) -> LanguageFilters:
+def train_language_filters(documents: DataFrame, min_share: float = 0.25) -> LanguageFilters:
     """Learn from ``text`` and ``lang`` of all given documents which n-grams belong to which language.
 
-    A language gets an n-gram that makes up ``min_rate`` of its n-grams, which bounds its filter's load whatever the
-    size of the corpus. It must also use the n-gram at ``min_share`` of the highest rate in any language, or else
-    quoted foreign text would put every n-gram into every filter. Rows with a null text or language teach nothing, and
-    a repeated row counts each time.
+    A language gets every n-gram, however rare, that it uses at ``min_share`` of the highest rate in any language.
+    Without that condition, quoted foreign text would put every n-gram into every filter. Rows with a null text or
+    language teach nothing, and a repeated row counts each time.
+
+    The filters are sized for the language with the most distinct n-grams. Each eight languages take 4 to 8 bytes per
+    n-gram of that language, and 2 MB at least.
     """
     letters = _lower_case_letters()
 
@@ -83,12 +86,6 @@ def train_language_filters(documents: DataFrame, min_rate: float = 1e-6, min_sha
                 totals = pa.concat_tables(counts).group_by("gram", use_threads=False).aggregate([("uses", "sum")])
                 yield from totals.append_column("lang", pa.repeat(language, len(totals))).to_batches()
 
-    def fill_filter(grams: pa.Table) -> pa.Table:
-        bits = np.zeros(1 << FILTER_BITS, bool)
-        for cells in _filter_cells(grams["gram"].to_numpy().view(np.uint64)):
-            bits[cells] = True
-        return pa.table({"lang": grams["lang"][:1], "bits": [np.packbits(bits).tobytes()]})
-
     ensure_checkpoint_dir(documents.sparkSession)
     uses = (
         documents.select("lang", F.make_valid_utf8("text").alias("text"))
@@ -98,27 +95,36 @@ def train_language_filters(documents: DataFrame, min_rate: float = 1e-6, min_sha
         .agg(F.sum("uses_sum").alias("uses"))
         .checkpoint()
     )
-    sizes = uses.groupBy("lang").agg(F.sum("uses").alias("all_uses"))
-    languages = [row.lang for row in sizes.orderBy(F.desc("all_uses"), "lang").take(MAX_LANGUAGES + 1)]
+    sizes = uses.groupBy("lang").agg(F.sum("uses").alias("all_uses"), F.count("*").alias("n_grams"))
+    largest_first = sizes.orderBy(F.desc("all_uses"), "lang").take(MAX_LANGUAGES + 1)
+    languages = [row.lang for row in largest_first]
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
+    most_grams = max((row.n_grams for row in largest_first), default=0)
+    filter_bits = max(MIN_FILTER_BITS, (CELLS_PER_GRAM * most_grams).bit_length())
+    n_cells = 1 << filter_bits
 
+    # Cells are gathered in words of 64, so that no task has to hold all n-grams of a language.
+    cells = [F.shiftright("gram", filter_bits * i).bitwiseAND(n_cells - 1) for i in range(FILTER_HASHES)]
+    bit_in_word = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("cell") % 64).cast("int"))
     highest_rate = F.max("rate").over(Window.partitionBy("gram"))
-    filters = (
+    words = (
         uses.join(F.broadcast(sizes), "lang")
         .withColumn("rate", F.col("uses") / F.col("all_uses"))
-        .where(F.col("rate") >= min_rate)
         .withColumn("share", F.col("rate") / highest_rate)
         .where(F.col("share") >= min_share)
-        .select("lang", "gram")
-        .groupBy("lang")
-        .applyInArrow(fill_filter, "lang string, bits binary")
+        .select("lang", F.explode(F.array(*cells)).alias("cell"))
+        .groupBy("lang", F.shiftright("cell", 6).alias("position"))
+        .agg(F.bit_or(bit_in_word).alias("word"))
+        .toArrow()
     )
 
-    masks = np.zeros(((len(languages) + 7) // 8, 1 << FILTER_BITS), np.uint8)
+    masks = np.zeros(((len(languages) + 7) // 8, n_cells), np.uint8)
     false_positive_rates = np.zeros(len(languages))
-    for language, packed in filters.collect():
-        index, bits = languages.index(language), np.unpackbits(np.frombuffer(packed, np.uint8))
+    for index, language in enumerate(languages):
+        own, packed = words.filter(pc.field("lang") == language), np.zeros(n_cells // 64, "<i8")
+        packed[own["position"].to_numpy()] = own["word"].to_numpy()
+        bits = np.unpackbits(packed.view(np.uint8), bitorder="little")
         masks[index // 8] |= bits << (index % 8)
         false_positive_rates[index] = bits.mean() ** FILTER_HASHES
     return LanguageFilters(languages, masks, false_positive_rates)
@@ -136,11 +142,14 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
     letters = _lower_case_letters()
     names = pa.array([*filters.languages, UNDETERMINED])
     noise = filters.false_positive_rates
+    n_cells = filters.masks.shape[1]
+    filter_bits = n_cells.bit_length() - 1
 
     def judge(texts: pa.Array) -> pa.StructArray:
         hits, n_grams = np.zeros((len(texts), len(noise))), np.zeros(len(texts))
         for grams, counts in _letter_grams(texts, letters):
-            found = np.bitwise_and.reduce([filters.masks.take(cells, axis=1) for cells in _filter_cells(grams)])
+            cells = [(grams.view(np.int64) >> (filter_bits * i)) & (n_cells - 1) for i in range(FILTER_HASHES)]
+            found = np.bitwise_and.reduce([filters.masks.take(of_hash, axis=1) for of_hash in cells])
             filled = np.flatnonzero(counts)
             starts = offsets_of(counts)[filled]
             for index in range(len(noise)):
@@ -184,11 +193,6 @@ def _letter_grams(texts: pa.Array, letters: np.ndarray) -> Iterator[tuple[np.nda
         yield grams_within_texts(symbols, offsets, length)
 
 
-def _filter_cells(grams: np.ndarray) -> list[np.ndarray]:
-    """The Bloom filter cells of hashed n-grams: one array for each hash function, cut from different bits."""
-    return [(grams.view(np.int64) >> (FILTER_BITS * i)) & ((1 << FILTER_BITS) - 1) for i in range(FILTER_HASHES)]
-
-
 @dataclass(frozen=True)
 class Ftrl:
     """The settings of FTRL-Proximal (McMahan et al., "Ad Click Prediction: a View from the Trenches", 2013)."""

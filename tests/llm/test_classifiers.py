@@ -52,6 +52,21 @@ def test_a_fuller_filter_has_no_advantage(spark):
     assert found == [("sparse", pytest.approx(0.5, abs=0.05))]
 
 
+@pytest.mark.parametrize("n_documents", [100, 800])
+def test_a_large_alphabet_is_learned_below_and_above_a_million_grams(spark, n_documents):
+    # A made-up language of 3,500 characters, with about 3,600 n-grams in each document.
+    rng, alphabet = random.Random(1), "".join(map(chr, range(0x4E00, 0x4E00 + 3500)))
+    rows = [(number, prose(rng, 200, alphabet), "large") for number in range(n_documents)]
+    rows += [(n_documents, prose(rng, 200, "abc"), "small"), (n_documents + 1, prose(rng, 2000, "αβγδεζηθικλμ"), None)]
+    documents = corpus(spark, rows)
+    filters = classifiers.train_language_filters(documents)
+    *known, unknown = rows_of(classifiers.identify_languages(documents, filters), "doc_id", "lang_pred", "lang_score")
+
+    assert min(score for _, _, score in known) == pytest.approx(1)
+    assert [language for _, language, _ in known] == ["large"] * n_documents + ["small"]
+    assert unknown[2] < 0.1 and filters.false_positive_rates.max() < 0.16
+
+
 def test_held_out_documents_get_their_quality(spark, large_sample_dir):
     labels = spark.read.parquet(f"{large_sample_dir}/labels.parquet")
     scores = classifiers.quality_scores(spark, large_sample_dir)
