@@ -21,11 +21,13 @@ from tallyhouse.sources.storage import ensure_checkpoint_dir
 ITEM_BYTES_PER_PASS = 4 << 20
 
 
-def benchmark_contamination(spark: SparkSession, data_dir: str, error_percent: int = 10) -> DataFrame:
+def benchmark_contamination(
+    spark: SparkSession, data_dir: str, error_percent: int = 10, min_item_chars: int = 20
+) -> DataFrame:
     """Tell for every document whether it holds a benchmark item, which ones, and how closely."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    return find_benchmark_items(documents.select("doc_id", "text"), benchmark, error_percent).select(
+    return find_benchmark_items(documents.select("doc_id", "text"), benchmark, error_percent, min_item_chars).select(
         "doc_id",
         (F.size("leaks") > 0).alias("contaminated"),
         F.size("leaks").alias("n_items"),
@@ -42,9 +44,12 @@ def find_benchmark_items(
     Texts and items are compared case-folded, with each run of white space as one space. An item is held if some part
     of the text differs from it in at most ``error_percent`` percent of its characters. No such item is missed.
 
-    Null items, and items under ``min_item_chars`` characters, which clean text holds by chance, match nothing. Repeated
-    items count once, and a null id is reported as null. Null and empty texts hold nothing. Every row is searched by
-    itself and in full. Other columns are kept, except one with the new name.
+    Clean text resembles short items by chance, so an item under ``min_item_chars`` characters is held only where it
+    stands unedited and on word boundaries.
+
+    Null and blank items match nothing. Repeated items count once, and a null id is reported as null. Null and empty
+    texts hold nothing. Every row is searched by itself and in full. Other columns are kept, except one with the new
+    name.
     """
     if not 0 <= error_percent < 100:
         raise ValueError("error_percent must be from 0 to 99")
@@ -58,18 +63,18 @@ def find_benchmark_items(
             searched = searched.checkpoint()
         share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).distinct().collect()
         share = [(item_id, _normalise(text)) for item_id, text in share]
-        share = [(item_id, text) for item_id, text in share if len(text) >= max(min_item_chars, 1)]
-        searched = searched.withColumn("leaks", F.concat("leaks", _leaks_in_text(share, error_percent)))
+        share = [(item_id, text) for item_id, text in share if text]
+        searched = searched.withColumn("leaks", F.concat("leaks", _leaks_in_text(share, error_percent, min_item_chars)))
     return searched.withColumn("leaks", F.sort_array(F.array_distinct("leaks")))
 
 
-def _leaks_in_text(items: list[tuple[int, str]], error_percent: int) -> Column:
+def _leaks_in_text(items: list[tuple[int, str]], error_percent: int, min_item_chars: int) -> Column:
     """The given normalised items that the ``text`` column holds."""
     leak_list = pa.list_(pa.struct({"item_id": pa.int64(), "distance": pa.int32()}))
 
     @F.arrow_udf("array<struct<item_id: long, distance: int>>")
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index = _PieceIndex(items, error_percent)
+        index = _PieceIndex(items, error_percent, min_item_chars)
         for batch in batches:
             for texts in slices(batch, 1 << 20):
                 yield pa.array([index.search(_normalise(text or "")) for text in texts.to_pylist()], leak_list)
@@ -80,9 +85,10 @@ def _leaks_in_text(items: list[tuple[int, str]], error_percent: int) -> Column:
 class _PieceIndex:
     """The pieces of some items in an automaton. Each knows how far its item can reach to either side of a hit."""
 
-    def __init__(self, items: list[tuple[int, str]], error_percent: int):
+    def __init__(self, items: list[tuple[int, str]], error_percent: int, min_item_chars: int):
         self.items = items
-        self.budgets = [len(text) * error_percent // 100 for _, text in items]
+        self.min_item_chars = min_item_chars
+        self.budgets = [len(text) * error_percent // 100 if len(text) >= min_item_chars else 0 for _, text in items]
         self.half_pieces = []
         uses = defaultdict(list)
         for number, ((_, text), budget) in enumerate(zip(items, self.budgets)):
@@ -105,6 +111,11 @@ class _PieceIndex:
         leaks = []
         for number, spans in surroundings.items():
             (item_id, item), budget, halves = self.items[number], self.budgets[number], self.half_pieces[number]
+            if len(item) < self.min_item_chars:
+                # A short item is its own only piece, so each span is an exact occurrence.
+                if any(_is_word_boundary(text, start) and _is_word_boundary(text, end) for start, end in spans):
+                    leaks.append((item_id, 0))
+                continue
             least = budget + 1
             for start, end in _merge_spans(spans):
                 # An edit spoils one half piece at most, so counting them rules out most chance hits and no match.
@@ -148,6 +159,14 @@ def _normalise(text: str) -> str:
     return " ".join(text.casefold().split())
 
 
+def _is_word_boundary(text: str, place: int) -> bool:
+    """Whether a word of a case-folded text can start or end at this place.
+
+    Only digits and cased letters hold a word together, as scripts without case often put no space between words.
+    """
+    return place in (0, len(text)) or not all(sign.islower() or sign.isdigit() for sign in text[place - 1 : place + 1])
+
+
 def _even_cuts(length: int, pieces: int) -> Iterator[tuple[int, int]]:
     return pairwise(length * number // pieces for number in range(pieces + 1))
 

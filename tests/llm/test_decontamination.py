@@ -59,7 +59,23 @@ def test_odd_documents_and_odd_items(spark):
     documents = [(1, item.upper().replace(" ", " \n")), (2, prose(rng, 300_000) + item), (3, unnamed), (3, unnamed)]
 
     both = [(1, 0), (2, 0)]
-    assert leaks_of(spark, documents + ODD_DOCUMENTS, items) == [[], both, both, [(None, 0)], [(None, 0)], *[[]] * 4]
+    expected = [[(5, 0)], both, both, [(None, 0)], [(None, 0)], *[[]] * 4]
+    assert leaks_of(spark, documents + ODD_DOCUMENTS, items) == expected
+
+
+def test_short_items_are_found_unedited_and_as_whole_words(spark):
+    # The benchmark items are made up for the test.
+    items = [(1, "What is 7 + 5?"), (2, "red cat"), (3, "七加五是多少"), (4, "x"), (5, " \n")]
+    cases = {
+        "What is 7 + 5?": [(1, 0)],
+        "Quiz:WHAT is\n7 + 5?Twelve.": [(1, 0)],
+        "What is 7 + 6?": [],
+        "a bored cat, a red catalogue, x2": [],
+        "a bored cat and a (red cat)": [(2, 0)],
+        "请问七加五是多少呢": [(3, 0)],
+        "x": [(4, 0)],
+    }
+    assert leaks_of(spark, list(enumerate(cases)), items) == list(cases.values())
 
 
 def test_empty_tables(spark):
