@@ -4,10 +4,8 @@ Both models are sent whole to every task, so scoring is one pass over the docume
 """
 
 import re
-import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +16,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.text_arrays import (
     first_of_run,
     grams_within_texts,
+    lower_case_letters,
     offsets_of,
     slices,
     to_characters,
@@ -73,7 +72,7 @@ def train_language_filters(documents: DataFrame, min_share: float = 0.25) -> Lan
     The filters are sized for the language with the most distinct n-grams. Each eight languages take 4 to 8 bytes per
     n-gram of that language, and 2 MB at least.
     """
-    letters = _lower_case_letters()
+    letters = lower_case_letters()
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,7 +138,7 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
     A null text, a text without letters and any text when no language was learned get ``und`` and score 0. Every row is
     judged by itself and on its whole text. Other columns are kept, except those with the two new names.
     """
-    letters = _lower_case_letters()
+    letters = lower_case_letters()
     names = pa.array([*filters.languages, UNDETERMINED])
     noise = filters.false_positive_rates
     n_cells = filters.masks.shape[1]
@@ -170,13 +169,6 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
     )
 
 
-@cache
-def _lower_case_letters() -> np.ndarray:
-    """For each code point its lower case if it is a letter, and otherwise 0."""
-    characters = map(chr, range(sys.maxunicode + 1))
-    return np.array([ord(character.lower()[0]) if character.isalpha() else 0 for character in characters], np.uint32)
-
-
 def _letter_grams(texts: pa.Array, letters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each gram length, the hashed n-grams of the texts and how many each text has.
 

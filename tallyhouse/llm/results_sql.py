@@ -64,3 +64,60 @@ SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC,
 FROM scores
 QUALIFY rank <= 5
 """
+
+# The triplets of the relation labelled, with vec_id, embedding and label, which the enclosing query defines.
+MINE_LABELLED_SQL = """
+WITH vectors AS (
+    SELECT vec_id, label, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM labelled
+    WHERE label IS NOT NULL AND len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT a.vec_id AS anchor_id, v.vec_id, a.label = v.label AS is_kin,
+        list_inner_product(a.vector, v.vector)::BIGINT AS score
+    FROM vectors a JOIN vectors v ON a.vec_id <> v.vec_id
+    WHERE a.vec_id % 100 = 0
+), positives AS (
+    FROM scores WHERE is_kin QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5
+)
+SELECT anchor_id, p.vec_id AS positive_id,
+    (row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id))::INT AS rank,
+    n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scores n USING (anchor_id)
+WHERE NOT n.is_kin AND 100 * n.score BETWEEN 30 * p.score AND 90 * p.score
+QUALIFY rank <= 10
+"""
+
+HARD_NEGATIVES_SQL = f"WITH labelled AS (FROM embeddings) FROM ({MINE_LABELLED_SQL})"
+
+WORD_OCCURRENCES_SQL = r"""
+SELECT doc_id, unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[a-z\x{C0}-\x{FF}]+')) AS word
+FROM documents
+"""
+
+# The groups of the relation occurrences, which the enclosing query defines. A near word is the word without one of its
+# letters, or the other way round, or both are equal without their letter at one place.
+GROUP_OCCURRENCES_SQL = """
+WITH RECURSIVE vocabulary AS (
+    SELECT word, count(*) AS n FROM occurrences WHERE length(word) >= 5 GROUP BY word HAVING n >= 3
+), gaps AS (
+    SELECT word, place, word[:place - 1] || word[place + 1:] AS rest
+    FROM (SELECT word, unnest(generate_series(1, length(word))) AS place FROM vocabulary)
+), pairs AS (
+    SELECT a.word, b.word AS near FROM gaps a JOIN gaps b USING (place, rest) WHERE a.word <> b.word
+    UNION SELECT word, rest FROM gaps WHERE rest IN (SELECT word FROM vocabulary)
+    UNION SELECT rest, word FROM gaps WHERE rest IN (SELECT word FROM vocabulary)
+), words AS (
+    SELECT v.word, v.n, count(near) AS n_near, if(max(o.n) >= 2 * v.n, max(o.n), NULL) AS form_n,
+        if(form_n IS NULL, NULL, first(near ORDER BY o.n DESC, near)) AS form
+    FROM vocabulary v LEFT JOIN pairs USING (word) LEFT JOIN vocabulary o ON o.word = near
+    GROUP BY v.word, v.n
+), roots AS (
+    SELECT word, word AS root FROM words WHERE form IS NULL
+    UNION ALL
+    SELECT w.word, root FROM roots r JOIN words w ON w.form = r.word
+)
+SELECT word, form, root, n, n_near, form_n FROM words JOIN roots USING (word)
+"""
+
+SPELLING_VARIANTS_SQL = f"WITH occurrences AS ({WORD_OCCURRENCES_SQL}) FROM ({GROUP_OCCURRENCES_SQL})"

@@ -3,7 +3,9 @@
 A flat array comes with ``offsets``: text ``i`` is ``symbols[offsets[i]:offsets[i + 1]]``. A null text is empty.
 """
 
+import sys
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain, pairwise
 
 import numpy as np
@@ -45,6 +47,13 @@ def to_characters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return characters, offsets_of(pc.utf8_length(texts).fill_null(0).to_numpy())
 
 
+@cache
+def lower_case_letters() -> np.ndarray:
+    """For each code point its lower case if it is a letter, and otherwise 0."""
+    characters = map(chr, range(sys.maxunicode + 1))
+    return np.array([ord(character.lower()[0]) if character.isalpha() else 0 for character in characters], np.uint32)
+
+
 def to_word_hashes(word_lists: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of each word of each text, and their offsets."""
     offsets = offsets_of([len(words) for words in word_lists])
