@@ -6,7 +6,7 @@ positive opens a window of scores, and its negatives are the best rows within th
 Positives and negatives are both found by the threshold algorithm (Fagin, Lotem and Naor, "Optimal Aggregation
 Algorithms for Middleware", 2001). A shard lists its rows in the order of each dimension. An anchor walks down the lists
 of its positive components and up those of its negative ones, and scores each row that it meets. No row that it has not
-met can score more than the values at which the lists stand, so it stops when those fall below every window's k-th score.
+met can score more than the values at which the lists stand, so it stops once those are below each k-th score.
 """
 
 import math
@@ -79,11 +79,13 @@ def mine_hard_negatives(
     label = F.col("label").cast("string")
 
     # Positives are looked for only in the shards of the anchor's own label.
-    labels = rows.groupBy("label").agg(F.ceil(F.count("*") / shard_rows).alias("pieces"), F.bool_or(is_anchor).alias("used"))
+    pieces = F.ceil(F.count("*") / shard_rows)
+    labels = rows.groupBy("label").agg(pieces.alias("pieces"), F.bool_or(is_anchor).alias("used"))
     kindred = salted_join(rows, labels.where(F.col("used")), ["label"]).withColumn("pool", label)
     kindred = kindred.withColumn("kin", F.col("vec_id").cast("string"))
     whole_range = F.array(_window(F.lit(0), F.lit(-SCORE_LIMIT), F.lit(SCORE_LIMIT)))
-    positives = _best_in_windows(kindred, kindred.where(is_anchor).withColumn("windows", whole_range), n_positives, width)
+    anchors = kindred.where(is_anchor).withColumn("windows", whole_range)
+    positives = _best_in_windows(kindred, anchors, n_positives, width)
     positives = require_exact_scores(positives).select("anchor_id", "vec_id", "score")
     positives = positives.toDF("anchor_id", "window_id", "positive_score")
 
@@ -133,7 +135,8 @@ def _best_in_windows(rows: DataFrame, anchors: DataFrame, k: int, width: int) ->
     shard = F.xxhash64("pool", F.col("piece").cast("long")).alias("shard")
     pieces = rows.withColumn("piece", F.pmod(F.xxhash64("vec_id"), F.col("pieces")))
     shards = index_shards(pieces.select(shard, "vec_id", "vector", "kin"), list_shard)
-    anchors = anchors.select(F.col("vec_id").alias("anchor_id"), "vector", "kin", "pool", "pieces", "windows").checkpoint()
+    anchors = anchors.select(F.col("vec_id").alias("anchor_id"), "vector", "kin", "pool", "pieces", "windows")
+    anchors = anchors.checkpoint()
 
     def raised(window: Column) -> Column:
         return window.withField("low", F.greatest(window["low"], F.col("floors")[window["id"]]))

@@ -38,7 +38,7 @@ TOO_FAR = 2
 
 
 def spelling_variants(spark: SparkSession, data_dir: str, min_length: int = 5, min_count: int = 3) -> DataFrame:
-    """Every word of the documents with its count, the form that it is likely a variant of, and the root of its group."""
+    """Every word of the documents with its count, the form that it is likely a variant of, and its group's root."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     return group_spelling_variants(word_occurrences(documents, min_length), min_length, min_count)
 
@@ -53,7 +53,8 @@ def word_occurrences(documents: DataFrame, min_length: int = 1, letters: str = L
     word = F.col("word")
 
     # Most words have no capital, and testing for one costs much less than translating.
-    lowered = F.when(F.lower(word) == word, word).otherwise(F.translate(word, string.ascii_uppercase, string.ascii_lowercase))
+    translated = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
+    lowered = F.when(F.lower(word) == word, word).otherwise(translated)
     return documents.select("doc_id", F.explode(runs).alias("word")).withColumn("word", lowered)
 
 
@@ -110,7 +111,7 @@ def _follow_forms(pointers: DataFrame) -> DataFrame:
 
 
 def _near_words_by_block(vocabulary: DataFrame) -> DataFrame:
-    """For each word and block in which it has near words: their number ``n_near``, and the best as ``near``, ``near_n``.
+    """For each word and block with near words: their number ``n_near``, and the best as ``near`` and ``near_n``.
 
     A block is for pairs whose shorter word has ``size`` code points and whose common prefix has from ``first`` to
     ``last`` minus one. Its words differ only in their ``middle``.
@@ -121,7 +122,7 @@ def _near_words_by_block(vocabulary: DataFrame) -> DataFrame:
 
     def halved(members: DataFrame) -> DataFrame:
         cut = ((first + last) / 2).cast("int")
-        halves = F.array(*[F.struct(low.alias("first"), high.alias("last")) for low, high in [(first, cut), (cut, last)]])
+        halves = F.array(F.struct(first, cut.alias("last")), F.struct(cut.alias("first"), last))
         return members.select("word", "n", "size", F.inline(halves)).withColumn("block", block)
 
     sizes = vocabulary.withColumn("size", F.explode(F.array(length - 1, length))).where(size > 0)
@@ -148,7 +149,8 @@ def _near_words_by_block(vocabulary: DataFrame) -> DataFrame:
         (length == size).alias("is_short"),
         F.pmod(F.xxhash64("block"), F.lit(n_lists)).alias("list"),
     )
-    return entries.groupBy("list").applyInArrow(_scan_blocks, "word string, n long, n_near long, near string, near_n long")
+    schema = "word string, n long, n_near long, near string, near_n long"
+    return entries.groupBy("list").applyInArrow(_scan_blocks, schema)
 
 
 def _scan_blocks(entries: pa.Table) -> pa.Table:
@@ -171,10 +173,8 @@ def _scan_blocks(entries: pa.Table) -> pa.Table:
 
     found = np.flatnonzero(n_near)
     near = by_merit[best[found]]
-    words = entries["word"]
-    return pa.table(
-        {"word": words.take(found), "n": counts[found], "n_near": n_near[found], "near": words.take(near), "near_n": counts[near]}
-    )
+    own = {"word": entries["word"].take(found), "n": counts[found], "n_near": n_near[found]}
+    return pa.table({**own, "near": entries["word"].take(near), "near_n": counts[near]})
 
 
 def scan_sorted_list(

@@ -88,7 +88,8 @@ def labelled_examples(documents: DataFrame, labels: DataFrame, max_examples: int
     )
 
     # Thinning first keeps every partition from sending a full sample of its own to the limit.
-    sample = labelled.where(F.pmod("draw", F.lit(labelled.count() or 1)) < max_examples).orderBy("draw").limit(max_examples)
+    thinned = labelled.where(F.pmod("draw", F.lit(labelled.count() or 1)) < max_examples)
+    sample = thinned.orderBy("draw").limit(max_examples)
     examples = (
         documents.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id")
@@ -164,7 +165,8 @@ def train_toxicity_model(examples: DataFrame, epochs: int = 4, learning_rate: fl
     )
 
     # A model travels as the rows of the weights that have moved, each with its sum of squared gradients.
-    known = pa.table({"feature": np.arange(3) + N_FEATURES, "weight": [FIRST_WEIGHT_OF_MOVES] * 3, "squares": [0.0] * 3})
+    moves = np.arange(3) + N_FEATURES
+    known = pa.table({"feature": moves, "weight": [FIRST_WEIGHT_OF_MOVES] * 3, "squares": [0.0] * 3})
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before, squares = _to_dense(known, "weight"), _to_dense(known, "squares")
@@ -173,7 +175,8 @@ def train_toxicity_model(examples: DataFrame, epochs: int = 4, learning_rate: fl
             first = 0
             for texts in slices(batch["text"], STEP_BYTES):
                 words = Words.of(texts, letters)
-                features, gradient = likelihood_gradient(words, words.within(batch["spans"][first:][: len(texts)]), weights)
+                is_toxic = words.within(batch["spans"].slice(first, len(texts)))
+                features, gradient = likelihood_gradient(words, is_toxic, weights)
                 squares[features] += gradient**2
                 weights[features] += learning_rate * gradient / np.sqrt(squares[features] + 0.1)
                 first += len(texts)
@@ -190,7 +193,8 @@ def train_toxicity_model(examples: DataFrame, epochs: int = 4, learning_rate: fl
         known = pa.concat_tables([known.filter(~pc.field("feature").isin(mixed["feature"])), mixed.cast(known.schema)])
 
     weights = _to_dense(known, "weight")
-    judged = _with_evidence(examples, weights).select("toxic", "evidence.*").fillna({"toxic": 0}).drop("spans").toArrow()
+    judged = _with_evidence(examples, weights).select("toxic", "evidence.words", "evidence.toxic_words")
+    judged = judged.fillna({"toxic": 0}).toArrow()
     terms = _evidence_terms(judged["toxic_words"].to_numpy(), judged["words"].to_numpy())
     return ToxicityModel(weights, _fit_logistic(np.column_stack(terms), judged["toxic"].to_numpy()))
 
@@ -207,7 +211,8 @@ def tag_toxic_spans(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     terms = _evidence_terms(F.col("evidence.toxic_words"), F.col("evidence.words"), F.log)
     margin = sum(term * float(weight) for term, weight in zip(terms, model.calibration))
-    row = F.col("row").withField("toxicity", 0.5 + 0.5 * F.tanh(margin / 2)).withField("toxic_spans", F.col("evidence.spans"))
+    row = F.col("row").withField("toxicity", 0.5 + 0.5 * F.tanh(margin / 2))
+    row = row.withField("toxic_spans", F.col("evidence.spans"))
     judged = _with_evidence(documents.select(F.struct("*").alias("row"), "text"), model.weights)
     return judged.select(row.alias("row")).select("row.*")
 

@@ -53,7 +53,7 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 
 def integer_products(left: np.ndarray, right: np.ndarray, reach: float) -> np.ndarray:
-    """``left @ right`` of whole numbers, exactly, as longs within ``SCORE_LIMIT``. No partial sum may exceed ``reach``."""
+    """``left @ right`` of whole numbers, exactly, as longs within ``SCORE_LIMIT``. ``reach`` bounds every sum."""
     if reach < EXACT_DOUBLES:
         return (left @ right).astype(np.int64)
     to_integers = np.frompyfunc(int, 1, 1)

@@ -29,9 +29,10 @@ def by_comparing_every_pair(counts):
     def root(word):
         return root(forms[word]) if word in forms else word
 
-    return sorted(
-        (word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word))) for word, n in counts.items()
-    )
+    return [
+        (word, forms.get(word), root(word), counts[word], len(near[word]), counts.get(forms.get(word)))
+        for word in sorted(counts)
+    ]
 
 
 def group(spark, counts, **settings):

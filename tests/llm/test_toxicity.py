@@ -41,7 +41,8 @@ def test_words_know_their_places_and_share_their_stems():
 
     marked = np.isin(spelled, ["a", "one", "zwurps", "zwurp"])
     spans = words.spans(marked)
-    assert [[tuple(span.values()) for span in own] for own in spans.to_pylist()] == [[(6, 14)], [], [(0, 3)], [], [(4, 16)]]
+    bounds = [[tuple(span.values()) for span in own] for own in spans.to_pylist()]
+    assert bounds == [[(6, 14)], [], [(0, 3)], [], [(4, 16)]]
     assert (words.within(spans) == marked).all()
 
 
