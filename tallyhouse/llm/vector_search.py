@@ -1,32 +1,47 @@
 """Exact search for the highest inner products among embeddings.
 
-The vectors are dealt into shards, and the queries into blocks. The shards are searched in growing waves. A query's k-th
-score so far is shared with all shards of the next wave, which skip whatever cannot reach it. The hits that a query
-gathers therefore grow only with the logarithm of the number of shards.
+The space is cut into regions, and each region into shards with one ball tree each. A query visits the shards in growing
+waves, those of its most promising regions first. Its k-th score so far is shared with the next wave: it is not even
+sent to a region that cannot reach that score, and within a shard it skips the balls that cannot.
 """
 
 import heapq
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.text_arrays import offsets_of, ranges
+from tallyhouse.llm.vector_shards import (
+    index_shards,
+    integer_products,
+    quantise,
+    require_exact_scores,
+    search_shards,
+    to_matrix,
+    waves,
+)
 from tallyhouse.sources.storage import ensure_checkpoint_dir
 
-# A task holds one shard and one block of queries, each of about this many components.
+# A task holds one shard of about this many components.
 SHARD_COMPONENTS = 1 << 19
 LEAF_VECTORS = 128
 
+# The regions' centres, which every task gets, have at most this many components in all. They are fitted to a sample of
+# so many vectors each. Neither figure changes a result.
+CENTRE_COMPONENTS = 1 << 16
+SAMPLE_PER_REGION = 16
+
 # A wave takes this many times as many shards as all waves before it.
 WAVE_GROWTH = 7
 
-# Below this squared length, no inner product overflows a long.
-MAX_SQUARED_LENGTH = 9e18
+# Balls are widened by this share, so that rounding never pushes a bound below a score that it covers.
+MARGIN = 1e-9
 NO_SCORE = np.iinfo(np.int64).min
 
 
@@ -36,70 +51,128 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, query_eve
     return top_inner_products(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
 
 
-def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
-    """``vec_id`` and ``vector``, in which each component x of ``embedding`` has become floor(scale * x).
-
-    Left out are rows with a null id, a null vector, a null or non-finite component, or a vector so long that its scores
-    could overflow. An id that is repeated counts once, with its least vector. Other columns are ignored.
-    """
-    scaled = F.transform("embedding", lambda component: component.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, component: total + component * component)
-    return (
-        embeddings.where(F.col("vec_id").isNotNull() & (squared_length < MAX_SQUARED_LENGTH))
-        .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-        .agg(F.min(F.transform(scaled, lambda component: F.floor(component))).alias("vector"))
-    )
-
-
 def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the k best vectors for each query, or all if there are fewer.
 
     Both inputs are as ``quantise`` returns them. A query never finds the vector with its own id, and ties go to the
-    smaller id. A shorter vector counts as padded with zeros. If either input is empty, so is the result.
+    smaller id. A shorter vector counts as padded with zeros. If either input is empty, so is the result. Vectors of any
+    size take part, and if one of the returned scores does not fit into a long, ``OverflowError`` is raised.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
     vectors = vectors.select("vec_id", "vector").checkpoint()
     queries = queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query")).checkpoint()
     n_vectors, vector_width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    n_queries, query_width = queries.agg(F.count("*"), F.max(F.size("query"))).first()
-    width = max(vector_width or 1, query_width or 1)
-    n_shards, n_blocks = (max(math.ceil(rows * width / SHARD_COMPONENTS), 1) for rows in (n_vectors, n_queries))
+    width = max(vector_width or 1, queries.agg(F.max(F.size("query"))).first()[0] or 1)
+    best = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long").limit(0)
+    if not n_vectors:
+        return best
 
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        query_ids = block["query_id"].to_numpy()
-        floors, floor_ids = (block[name].fill_null(NO_SCORE).to_numpy() for name in ("floor", "floor_id"))
-        tree = _build_tree(_to_matrix(shard["vector"], width), shard["vec_id"].to_numpy())
-        ids, scores = _search_tree(tree, _to_matrix(block["query"], width), query_ids, floors, k)
+    def search(tree: _Ball, requests: pa.RecordBatch) -> pa.RecordBatch:
+        query_ids = requests["query_id"].to_numpy()
+        floors, floor_ids = (requests[name].fill_null(NO_SCORE).to_numpy() for name in ("floor", "floor_id"))
+        ids, scores = _search_tree(tree, to_matrix(requests["query"], width), query_ids, floors, k)
 
         # A hit that ties with the k-th must win by its id, or every shard would report its copies of a common vector.
         found = (scores > floors[:, None]) | ((scores == floors[:, None]) & (ids < floor_ids[:, None]))
-        return pa.table({"query_id": query_ids.repeat(found.sum(axis=1)), "vec_id": ids[found], "score": scores[found]})
+        hits = {"query_id": query_ids.repeat(found.sum(axis=1)), "vec_id": ids[found], "score": scores[found]}
+        return pa.record_batch(hits)
 
-    blocks = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)).cast("int"))
-    shards = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(n_shards)).cast("int"))
-    shards = shards.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    def build(shard: pa.Table) -> _Ball:
+        return _build_tree(to_matrix(shard["vector"], width), shard["vec_id"].to_numpy())
 
-    best = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long").limit(0)
-    first_shard = 0
-    while first_shard < n_shards:
-        last_shard = min(first_shard + max(first_shard * WAVE_GROWTH, 1), n_shards) - 1
+    regions, placed = _cut_into_regions(vectors, n_vectors, width)
+    trees = index_shards(placed, build)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    for wave in waves(int(regions.n_shards.sum()), WAVE_GROWTH):
         kth_hits = best.where(F.col("rank") == k).select("query_id", "score", "vec_id")
-        hits = (
-            blocks.join(kth_hits.toDF("query_id", "floor", "floor_id"), "query_id", "left")
-            .withColumn("shard", F.explode(F.sequence(F.lit(first_shard), F.lit(last_shard))))
-            .groupBy("block", "shard")
-            .cogroup(shards.where(F.col("shard").between(first_shard, last_shard)).groupBy("block", "shard"))
-            .applyInArrow(search, "query_id long, vec_id long, score long")
-        )
+        requests = regions.route(queries.join(kth_hits.toDF("query_id", "floor", "floor_id"), "query_id", "left"), wave)
         best = (
-            hits.unionByName(best.drop("rank"))
+            search_shards(trees, requests, search, "query_id long, vec_id long, score long")
+            .unionByName(best.drop("rank"))
             .select("query_id", rank.alias("rank"), "vec_id", "score")
             .where(F.col("rank") <= k)
             .checkpoint()
         )
-        first_shard = last_shard + 1
-    return best
+    return require_exact_scores(best)
+
+
+@dataclass(frozen=True)
+class _Regions:
+    """Balls that cover all vectors, and how many shards each has. The shards are numbered through all regions."""
+
+    centres: np.ndarray
+    radii: np.ndarray
+    n_shards: np.ndarray
+
+    def route(self, queries: DataFrame, wave: range) -> DataFrame:
+        """Each ``query`` once for every ``shard`` that has its turn in this wave and can reach its ``floor``."""
+        longest = np.linalg.norm(self.centres, axis=1).max()
+
+        def shards_for(query: np.ndarray, floor: int) -> np.ndarray:
+            length = np.linalg.norm(query)
+            in_turn = np.argsort(-integer_products(self.centres, query, length * longest), kind="stable")
+            can_reach = np.maximum(self.centres @ query + length * self.radii, NO_SCORE) >= floor
+            shards = ranges(offsets_of(self.n_shards)[in_turn], self.n_shards[in_turn])[wave.start : wave.stop]
+            return shards[can_reach[in_turn].repeat(self.n_shards[in_turn])[wave.start : wave.stop]]
+
+        @F.arrow_udf("array<long>")
+        def route(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            for vectors, floors in batches:
+                requests = zip(to_matrix(vectors, self.centres.shape[1]), floors.fill_null(NO_SCORE).to_pylist())
+                yield pa.array([shards_for(*request) for request in requests], pa.list_(pa.int64()))
+
+        return queries.withColumn("shard", F.explode(route("query", "floor")))
+
+
+def _cut_into_regions(vectors: DataFrame, n_vectors: int, width: int) -> tuple[_Regions, DataFrame]:
+    """The regions, and the vectors with their ``shard``. A crowded region, as of many copies, is dealt out by id."""
+    shard_rows = max(SHARD_COMPONENTS // width, 1)
+    n_regions = min(math.ceil(n_vectors / shard_rows), CENTRE_COMPONENTS // width + 1)
+    n_drawn, draw = n_regions * SAMPLE_PER_REGION, F.xxhash64("vec_id")
+    drawn = vectors.where(F.pmod(draw, F.lit(n_vectors)) < 2 * n_drawn + 100).orderBy(draw).limit(n_drawn)
+    centres = _fit_centres(to_matrix(drawn.toArrow()["vector"], width), n_regions)
+
+    @F.arrow_udf("region int, distance double")
+    def locate(some_vectors: pa.Array) -> pa.Array:
+        matrix = to_matrix(some_vectors, width)
+        regions = _nearest(matrix, centres).astype(np.int32)
+        distances = np.linalg.norm(matrix - centres[regions], axis=1)
+        return pa.StructArray.from_arrays([regions, distances], ["region", "distance"])
+
+    located = vectors.withColumn("place", locate("vector")).select("vec_id", "vector", "place.*").checkpoint()
+    radii, n_shards = np.zeros(n_regions), np.zeros(n_regions, np.int64)
+    for region, size, radius in located.groupBy("region").agg(F.count("*"), F.max("distance")).collect():
+        radii[region], n_shards[region] = radius, math.ceil(size / shard_rows)
+    radii = radii * (1 + MARGIN) + np.linalg.norm(centres, axis=1) * MARGIN
+    if not np.isfinite(radii).all():
+        raise OverflowError("the length of a vector does not fit into a double; use a smaller scale")
+
+    region = F.col("region")
+    shard = F.lit(offsets_of(n_shards))[region] + F.pmod(F.xxhash64("vec_id", "region"), F.lit(n_shards)[region])
+    return _Regions(centres, radii, n_shards), located.select(shard.alias("shard"), "vec_id", "vector")
+
+
+def _fit_centres(sample: np.ndarray, n_centres: int) -> np.ndarray:
+    """A few steps of k-means, from points that each lie farthest from those chosen before.
+
+    The centres are whole numbers, so that a query ranks them alike in every wave and on every machine.
+    """
+    chosen, distances = [], np.full(len(sample), np.inf)
+    for _ in range(n_centres):
+        chosen.append(distances.argmax())
+        distances = np.minimum(distances, np.linalg.norm(sample - sample[chosen[-1]], axis=1))
+    centres = sample[chosen]
+    for _ in range(3):
+        nearest = _nearest(sample, centres)
+        for centre in np.unique(nearest):
+            centres[centre] = sample[nearest == centre].mean(axis=0).round()
+    return centres
+
+
+def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    halves = (centres**2).sum(axis=1) / 2
+    parts = np.array_split(vectors, len(vectors) * len(centres) // SHARD_COMPONENTS + 1)
+    return np.concatenate([(part @ centres.T - halves).argmax(axis=1) for part in parts])
 
 
 @dataclass
@@ -113,19 +186,11 @@ class _Ball:
     ids: np.ndarray | None = None
 
 
-def _to_matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    matrix = np.zeros((len(vectors), width))
-    matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors).to_numpy()
-    return matrix
-
-
 def _build_tree(vectors: np.ndarray, ids: np.ndarray) -> _Ball:
     """Halve the vectors again and again, along the line between two that lie far apart."""
     centre = vectors.sum(axis=0) / max(len(vectors), 1)
     distances = np.linalg.norm(vectors - centre, axis=1)
-
-    # The margin keeps rounding from ever pushing a bound below a score that it covers.
-    radius = distances.max(initial=0) * (1 + 1e-9) + np.linalg.norm(centre) * 1e-9
+    radius = distances.max(initial=0) * (1 + MARGIN) + np.linalg.norm(centre) * MARGIN
     if len(vectors) <= LEAF_VECTORS:
         return _Ball(centre, radius, vectors=vectors, ids=ids)
 
@@ -152,15 +217,13 @@ def _search_tree(
         if len(active) == 0:
             continue
         for child in ball.children:
-            bounds = queries[active] @ child.centre + norms[active] * child.radius
+            bounds = np.maximum(queries[active] @ child.centre + norms[active] * child.radius, NO_SCORE)
             heapq.heappush(frontier, (-bounds.max(), next(arrival), child, active, bounds))
         if ball.children:
             continue
 
-        # Doubles multiply much faster than longs, and are exact up to 2 ** 53.
         reach = norms[active].max() * (np.linalg.norm(ball.centre) + ball.radius)
-        exact_type = np.float64 if reach < 2**53 else np.int64
-        scores = (queries[active].astype(exact_type) @ ball.vectors.astype(exact_type).T).astype(np.int64)
+        scores = integer_products(queries[active], ball.vectors.T, reach)
         scores[(scores < floors[active, None]) | (ball.ids == query_ids[active, None])] = NO_SCORE
 
         improved = (scores > NO_SCORE).any(axis=1)

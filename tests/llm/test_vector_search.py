@@ -45,9 +45,39 @@ def test_a_shared_score_keeps_a_shard_from_opening_any_leaf():
     assert (scores == vector_search.NO_SCORE).all()
 
 
+def test_trees_are_built_once_and_queries_skip_the_shards_of_other_clusters(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SHARD_COMPONENTS", 400)
+    built, requested = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    index_shards, search_shards = vector_search.index_shards, vector_search.search_shards
+
+    def count_trees(vectors, build):
+        return index_shards(vectors, lambda shard: built.add(1) or build(shard))
+
+    def count_requests(trees, requests, search, schema):
+        return search_shards(trees, requests, lambda tree, some: requested.add(len(some)) or search(tree, some), schema)
+
+    monkeypatch.setattr(vector_search, "index_shards", count_trees)
+    monkeypatch.setattr(vector_search, "search_shards", count_requests)
+    clusters = 200 * np.vstack([np.eye(8), -np.eye(8)]).repeat(40, axis=0)
+    vectors = clusters + np.random.default_rng(1).integers(-9, 10, (640, 8))
+
+    found = search(spark, list(enumerate((vectors / 256).tolist())), k=1)
+
+    scores = vectors @ vectors.T - 10**9 * np.eye(640)
+    assert found == [(query, 1, scores[query].argmax(), scores[query].max()) for query in range(0, 640, 2)]
+    assert built.value <= 20 and requested.value <= 3 * 320
+
+
+def test_a_vector_of_any_size_takes_part_unless_its_score_is_needed_and_overflows(spark):
+    rows = [(0, [1 / 256, 0.0]), (1, [1.2e7, 0.0]), (3, [1.0, 1e30]), (5, [-1e30])]
+    assert search(spark, rows, k=2) == [(0, 1, 1, 3_072_000_000), (0, 2, 3, 256)]
+    with pytest.raises(OverflowError, match="vector 5 "):
+        search(spark, rows, k=3)
+
+
 def test_odd_vectors(spark):
-    left_out = [(4, None), (6, [None, 1.0]), (7, [math.nan]), (8, [-math.inf]), (9, [1e30]), (None, [1.0, 1.0])]
-    rows = [(0, [1.0, -0.001]), (1, [0.5]), (1, [0.5]), (3, []), (5, [0.0, 0.5, 9.0]), *left_out]
+    left_out = [(4, None), (6, [None, 1.0]), (7, [math.nan]), (8, [-math.inf]), (None, [1.0, 1.0])]
+    rows = [(0, [1.0, -0.001]), (1, [0.5]), (1, [0.5]), (1, [0.75]), (3, []), (5, [0.0, 0.5, 9.0]), *left_out]
     assert search(spark, rows) == [(0, 1, 1, 256 * 128), (0, 2, 3, 0), (0, 3, 5, -128)]
 
 
