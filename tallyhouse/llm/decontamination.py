@@ -7,6 +7,7 @@ finds all piece hits in one pass over a document, and only their surroundings ar
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 from itertools import pairwise
 
 import ahocorasick
@@ -15,19 +16,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.text_arrays import slices
+from tallyhouse.operators.hot_keys import salted_join
 from tallyhouse.sources.storage import ensure_checkpoint_dir
 
 # About this much benchmark text is sent to the tasks at a time. A larger benchmark takes several passes.
 ITEM_BYTES_PER_PASS = 4 << 20
 
 
-def benchmark_contamination(
-    spark: SparkSession, data_dir: str, error_percent: int = 10, min_item_chars: int = 20
-) -> DataFrame:
+def benchmark_contamination(spark: SparkSession, data_dir: str, error_percent: int = 10) -> DataFrame:
     """Tell for every document whether it holds a benchmark item, which ones, and how closely."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    return find_benchmark_items(documents.select("doc_id", "text"), benchmark, error_percent, min_item_chars).select(
+    return find_benchmark_items(documents.select("doc_id", "text"), benchmark, error_percent).select(
         "doc_id",
         (F.size("leaks") > 0).alias("contaminated"),
         F.size("leaks").alias("n_items"),
@@ -36,45 +36,48 @@ def benchmark_contamination(
     )
 
 
-def find_benchmark_items(
-    documents: DataFrame, benchmark: DataFrame, error_percent: int = 10, min_item_chars: int = 20
-) -> DataFrame:
-    """Add ``leaks``: the sorted ``item_id`` and edit ``distance`` of every benchmark item that the text holds.
+def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, error_percent: int = 10) -> DataFrame:
+    """Add ``leaks``: the sorted ``item_id``, edit ``distance`` and ``length`` of every item that the text holds.
 
     Texts and items are compared case-folded, with each run of white space as one space. An item is held if some part
-    of the text differs from it in at most ``error_percent`` percent of its characters. No such item is missed.
-
-    Clean text resembles short items by chance, so an item under ``min_item_chars`` characters is held only where it
-    stands unedited and on word boundaries.
+    of the text differs from it in at most ``error_percent`` percent of its characters. No such item is missed, however
+    short. Clean text can hold a very short item by chance, and callers can tell those by their length.
 
     Null and blank items match nothing. Repeated items count once, and a null id is reported as null. Null and empty
-    texts hold nothing. Every row is searched by itself and in full. Other columns are kept, except one with the new
-    name.
+    texts hold nothing, as does every text if the benchmark is empty, and an empty table stays empty. Every row is
+    searched by itself and in full. Other columns are kept, except one with the new name.
+
+    A benchmark of one pass needs no shuffle. Each further pass reads the texts again and writes only its hits, which
+    are joined to the documents once.
     """
     if not 0 <= error_percent < 100:
         raise ValueError("error_percent must be from 0 to 99")
     items = benchmark.where(F.col("text").isNotNull()).select("item_id", F.make_valid_utf8("text").alias("text"))
     passes = math.ceil(items.agg(F.zeroifnull(F.sum(F.octet_length("text") + 8))).first()[0] / ITEM_BYTES_PER_PASS)
 
-    searched = documents.withColumn("leaks", F.array().cast("array<struct<item_id: long, distance: int>>"))
-    for number in range(passes):
-        if number:
-            ensure_checkpoint_dir(documents.sparkSession)
-            searched = searched.checkpoint()
-        share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number).distinct().collect()
+    def leaks_of_pass(number: int) -> Column:
+        share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(max(passes, 1))) == number).distinct().collect()
         share = [(item_id, _normalise(text)) for item_id, text in share]
-        share = [(item_id, text) for item_id, text in share if text]
-        searched = searched.withColumn("leaks", F.concat("leaks", _leaks_in_text(share, error_percent, min_item_chars)))
-    return searched.withColumn("leaks", F.sort_array(F.array_distinct("leaks")))
+        return _leaks_in_text([(item_id, text) for item_id, text in share if text], error_percent)
+
+    if passes <= 1:
+        return documents.withColumn("leaks", F.sort_array(F.array_distinct(leaks_of_pass(0))))
+
+    ensure_checkpoint_dir(documents.sparkSession)
+    digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")
+    hits = [documents.select(digest, F.explode(leaks_of_pass(n)).alias("leak")).checkpoint() for n in range(passes)]
+    leaks = reduce(DataFrame.union, hits).groupBy("digest").agg(F.sort_array(F.collect_set("leak")).alias("leaks"))
+    joined = salted_join(documents.select(digest, F.struct("*").alias("row")), leaks, ["digest"], "left")
+    return joined.select(F.col("row").withField("leaks", F.coalesce("leaks", F.array())).alias("row")).select("row.*")
 
 
-def _leaks_in_text(items: list[tuple[int, str]], error_percent: int, min_item_chars: int) -> Column:
+def _leaks_in_text(items: list[tuple[int, str]], error_percent: int) -> Column:
     """The given normalised items that the ``text`` column holds."""
-    leak_list = pa.list_(pa.struct({"item_id": pa.int64(), "distance": pa.int32()}))
+    leak_list = pa.list_(pa.struct({"item_id": pa.int64(), "distance": pa.int32(), "length": pa.int32()}))
 
-    @F.arrow_udf("array<struct<item_id: long, distance: int>>")
+    @F.arrow_udf("array<struct<item_id: long, distance: int, length: int>>")
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index = _PieceIndex(items, error_percent, min_item_chars)
+        index = _PieceIndex(items, error_percent)
         for batch in batches:
             for texts in slices(batch, 1 << 20):
                 yield pa.array([index.search(_normalise(text or "")) for text in texts.to_pylist()], leak_list)
@@ -85,10 +88,9 @@ def _leaks_in_text(items: list[tuple[int, str]], error_percent: int, min_item_ch
 class _PieceIndex:
     """The pieces of some items in an automaton. Each knows how far its item can reach to either side of a hit."""
 
-    def __init__(self, items: list[tuple[int, str]], error_percent: int, min_item_chars: int):
+    def __init__(self, items: list[tuple[int, str]], error_percent: int):
         self.items = items
-        self.min_item_chars = min_item_chars
-        self.budgets = [len(text) * error_percent // 100 if len(text) >= min_item_chars else 0 for _, text in items]
+        self.budgets = [len(text) * error_percent // 100 for _, text in items]
         self.half_pieces = []
         uses = defaultdict(list)
         for number, ((_, text), budget) in enumerate(zip(items, self.budgets)):
@@ -101,8 +103,8 @@ class _PieceIndex:
             self.automaton.add_word(piece, piece_uses)
         self.automaton.make_automaton()
 
-    def search(self, text: str) -> list[tuple[int, int]]:
-        """The id and least distance of each item that occurs in the text within its budget."""
+    def search(self, text: str) -> list[tuple[int, int, int]]:
+        """The id, least distance and length of each item that occurs in the text within its budget."""
         surroundings = defaultdict(set)
         for last, uses in self.automaton.iter(text) if self.items else ():
             for number, before, after in uses:
@@ -111,11 +113,6 @@ class _PieceIndex:
         leaks = []
         for number, spans in surroundings.items():
             (item_id, item), budget, halves = self.items[number], self.budgets[number], self.half_pieces[number]
-            if len(item) < self.min_item_chars:
-                # A short item is its own only piece, so each span is an exact occurrence.
-                if any(_is_word_boundary(text, start) and _is_word_boundary(text, end) for start, end in spans):
-                    leaks.append((item_id, 0))
-                continue
             least = budget + 1
             for start, end in _merge_spans(spans):
                 # An edit spoils one half piece at most, so counting them rules out most chance hits and no match.
@@ -123,7 +120,7 @@ class _PieceIndex:
                 if least and sum(map(region.__contains__, halves)) >= len(halves) - budget:
                     least = min(least, substring_distance(item, region))
             if least <= budget:
-                leaks.append((item_id, least))
+                leaks.append((item_id, least, len(item)))
         return leaks
 
 
@@ -159,14 +156,6 @@ def _normalise(text: str) -> str:
     return " ".join(text.casefold().split())
 
 
-def _is_word_boundary(text: str, place: int) -> bool:
-    """Whether a word of a case-folded text can start or end at this place.
-
-    Only digits and cased letters hold a word together, as scripts without case often put no space between words.
-    """
-    return place in (0, len(text)) or not all(sign.islower() or sign.isdigit() for sign in text[place - 1 : place + 1])
-
-
 def _even_cuts(length: int, pieces: int) -> Iterator[tuple[int, int]]:
     return pairwise(length * number // pieces for number in range(pieces + 1))
 

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -22,7 +23,7 @@ def plain_distance(pattern, text):
 def leaks_of(spark, documents, items, **options):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     searched = decontamination.find_benchmark_items(corpus(spark, documents), benchmark, **options)
-    return [[tuple(leak) for leak in row.leaks] for row in searched.orderBy("doc_id").collect()]
+    return [[tuple(leak)[:2] for leak in row.leaks] for row in searched.orderBy("doc_id").collect()]
 
 
 @settings(database=None, deadline=None)
@@ -34,7 +35,7 @@ def test_the_bit_parallel_distance_equals_the_plain_one(pattern, text):
 def test_edited_items_are_found_exactly_up_to_the_budget_in_several_passes(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "ITEM_BYTES_PER_PASS", 150)
     rng = random.Random(1)
-    items = ["".join(rng.choices("abé", k=rng.randint(20, 60))) for _ in range(8)]
+    items = ["".join(rng.choices("abé", k=rng.randint(14, 60))) for _ in range(8)]
 
     # The damage to the items is made up for the test.
     def edited(text):
@@ -52,30 +53,46 @@ def test_edited_items_are_found_exactly_up_to_the_budget_in_several_passes(spark
     assert leaks_of(spark, list(enumerate(texts)), list(enumerate(items))) == expected
 
 
-def test_odd_documents_and_odd_items(spark):
+@pytest.mark.parametrize("bytes_per_pass", [4 << 20, 100], ids=["one pass", "several passes"])
+def test_odd_documents_and_odd_items(spark, monkeypatch, bytes_per_pass):
+    monkeypatch.setattr(decontamination, "ITEM_BYTES_PER_PASS", bytes_per_pass)
     rng = random.Random(1)
     item, unnamed = "Which straße leads to the made-up town hall?", prose(rng, 10)
     items = [(1, item), (1, item), (2, item), (3, None), (4, ""), (5, "no id"), (None, unnamed)]
-    documents = [(1, item.upper().replace(" ", " \n")), (2, prose(rng, 300_000) + item), (3, unnamed), (3, unnamed)]
+    long_text = prose(rng, 300_000, "abcdefghijklmé") + item
+    documents = [(1, item.upper().replace(" ", " \n")), (2, long_text), (3, unnamed), (3, unnamed)]
 
     both = [(1, 0), (2, 0)]
     expected = [[(5, 0)], both, both, [(None, 0)], [(None, 0)], *[[]] * 4]
     assert leaks_of(spark, documents + ODD_DOCUMENTS, items) == expected
 
 
-def test_short_items_are_found_unedited_and_as_whole_words(spark):
+def test_one_budget_rule_holds_for_every_length_and_callers_see_the_length(spark):
     # The benchmark items are made up for the test.
-    items = [(1, "What is 7 + 5?"), (2, "red cat"), (3, "七加五是多少"), (4, "x"), (5, " \n")]
+    items = [(1, "name the red planet"), (2, "red cat"), (3, "七加五是多少"), (4, " \n")]
     cases = {
-        "What is 7 + 5?": [(1, 0)],
-        "Quiz:WHAT is\n7 + 5?Twelve.": [(1, 0)],
-        "What is 7 + 6?": [],
-        "a bored cat, a red catalogue, x2": [],
-        "a bored cat and a (red cat)": [(2, 0)],
-        "请问七加五是多少呢": [(3, 0)],
-        "x": [(4, 0)],
+        "Quiz:NAME the\nred plant?": [(1, 1, 19)],
+        "name a red planet": [],
+        "a bored cat": [(2, 0, 7)],
+        "a red car": [],
+        "请问七加五是多少呢": [(3, 0, 6)],
     }
-    assert leaks_of(spark, list(enumerate(cases)), items) == list(cases.values())
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    searched = decontamination.find_benchmark_items(corpus(spark, list(enumerate(cases))), benchmark)
+    assert [[*map(tuple, row.leaks)] for row in searched.orderBy("doc_id").collect()] == list(cases.values())
+
+
+def test_several_passes_write_only_their_hits(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "ITEM_BYTES_PER_PASS", 100)
+    rng, table_type, saved = random.Random(1), type(spark.range(1)), []
+    checkpoint = table_type.checkpoint
+    monkeypatch.setattr(table_type, "checkpoint", lambda table: saved.append(checkpoint(table)) or saved[-1])
+    items = [prose(rng, 12) for _ in range(4)]
+
+    found = leaks_of(spark, [(0, items[3]), *[(n, prose(rng, 50)) for n in range(1, 50)]], list(enumerate(items)))
+
+    assert found == [[(3, 0)], *[[]] * 49]
+    assert len(saved) > 2 and sum(table.count() for table in saved) == 1
 
 
 def test_empty_tables(spark):
