@@ -1,16 +1,19 @@
 """Classifiers that are learned from the corpus and judge whole documents: their language and their quality.
 
-Both models are sent whole to every task, so scoring is one pass over the documents without a shuffle.
+Both models are sent to every task, so scoring is one pass over the documents without a shuffle. Language filters that
+are too large for that are cut into parts by the hash of the n-grams, and each part takes a pass of its own.
 """
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.text_arrays import (
@@ -22,6 +25,7 @@ from tallyhouse.llm.text_arrays import (
     to_characters,
     to_word_hashes,
 )
+from tallyhouse.operators.hot_keys import salted_join
 from tallyhouse.sources.storage import ensure_checkpoint_dir
 
 UNDETERMINED = "und"
@@ -31,7 +35,12 @@ GRAM_LENGTHS = (2, 3, 4)
 CELLS_PER_GRAM = 4
 MIN_FILTER_BITS = 21
 FILTER_HASHES = 2
-MAX_LANGUAGES = 256
+
+# No task and no broadcast holds more of the language filters than this.
+PART_BYTES = 32 << 20
+
+# Texts are dealt into this many folds by their hash, to tell which n-grams other texts confirm.
+FOLDS = 16
 
 FEATURE_BITS = 18
 DITTO = 0
@@ -44,12 +53,17 @@ WORD_OR_MARKS = re.compile(rb"[\w\x80-\xff]+|[^\w\s\x80-\xff]+")
 class LanguageFilters:
     """One Bloom filter of character n-grams per language, sliced so that a lookup answers for all languages.
 
-    Bit ``i % 8`` of ``masks[i // 8, cell]`` is that cell of the filter of ``languages[i]``.
+    Bit ``i % 8`` of ``masks[i // 8, cell]`` is that cell of the filter of ``languages[i]``. ``coverage`` is the share
+    of each language's own n-grams that its filter holds. ``masks`` is the first of ``n_parts``, and an n-gram's part is
+    its hash modulo their number. All parts stay in the cluster as ``words`` of 64 cells.
     """
 
     languages: list[str]
     masks: np.ndarray
     false_positive_rates: np.ndarray
+    coverage: np.ndarray | None = None
+    n_parts: int = 1
+    words: DataFrame | None = None
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,111 +76,165 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def train_language_filters(documents: DataFrame, min_share: float = 0.25) -> LanguageFilters:
-    """Learn from ``text`` and ``lang`` of all given documents which n-grams belong to which language.
+def train_language_filters(documents: DataFrame, min_share: float = 0.25, confirmed: bool = False) -> LanguageFilters:
+    """Learn from ``text`` and ``lang`` of all given documents which n-grams belong to which of any number of languages.
 
     A language gets every n-gram, however rare, that it uses at ``min_share`` of the highest rate in any language.
     Without that condition, quoted foreign text would put every n-gram into every filter. Rows with a null text or
-    language teach nothing, and a repeated row counts each time.
+    language teach nothing, a repeated row counts each time, and an empty table teaches no language.
 
-    The filters are sized for the language with the most distinct n-grams. Each eight languages take 4 to 8 bytes per
-    n-gram of that language, and 2 MB at least.
+    To judge the very documents that were learned from, ask for ``confirmed`` n-grams. The texts are then dealt into
+    folds by their hash, and a language gets only the n-grams that it has in two folds. No text can vouch for itself or
+    its copies, and a language without such n-grams is not learned.
+
+    The filters are sized for the language with the most distinct n-grams: 4 to 8 bytes for each of them per eight
+    languages, in parts of at most ``PART_BYTES``.
     """
     letters = lower_case_letters()
 
     def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for language in batch["lang"].unique():
-                counts = [
-                    pa.table(list(np.unique(grams.view(np.int64), return_counts=True)), names=["gram", "uses"])
-                    for texts in slices(batch["text"].filter(pc.equal(batch["lang"], language)), 1 << 19)
-                    for grams, _ in _letter_grams(texts, letters)
-                ]
-                totals = pa.concat_tables(counts).group_by("gram", use_threads=False).aggregate([("uses", "sum")])
+                own, counts = batch.filter(pc.equal(batch["lang"], language)), []
+                for fold in own["fold"].unique():
+                    for texts in slices(own["text"].filter(pc.equal(own["fold"], fold)), 1 << 19):
+                        for grams, _ in _letter_grams(texts, letters):
+                            grams, uses = np.unique(grams.view(np.int64), return_counts=True)
+                            counts.append(pa.table({"gram": grams, "uses": uses, "fold": pa.repeat(fold, len(grams))}))
+                by_gram = pa.concat_tables(counts).group_by("gram", use_threads=False)
+                totals = by_gram.aggregate([("uses", "sum"), ("fold", "min"), ("fold", "max")])
                 yield from totals.append_column("lang", pa.repeat(language, len(totals))).to_batches()
 
     ensure_checkpoint_dir(documents.sparkSession)
+    fold = F.pmod(F.hash("text"), F.lit(FOLDS)) if confirmed else F.lit(0)
+    is_known = F.min("fold_min") != F.max("fold_max") if confirmed else F.lit(True)
     uses = (
-        documents.select("lang", F.make_valid_utf8("text").alias("text"))
+        documents.select("lang", F.make_valid_utf8("text").alias("text"), fold.alias("fold"))
         .where(F.col("lang").isNotNull())
-        .mapInArrow(count_grams, "gram long, uses_sum long, lang string")
+        .mapInArrow(count_grams, "gram long, uses_sum long, fold_min int, fold_max int, lang string")
         .groupBy("lang", "gram")
-        .agg(F.sum("uses_sum").alias("uses"))
+        .agg(F.sum("uses_sum").alias("uses"), is_known.alias("is_known"))
         .checkpoint()
     )
-    sizes = uses.groupBy("lang").agg(F.sum("uses").alias("all_uses"), F.count("*").alias("n_grams"))
-    largest_first = sizes.orderBy(F.desc("all_uses"), "lang").take(MAX_LANGUAGES + 1)
+    sizes = uses.groupBy("lang").agg(F.sum("uses").alias("all_uses"), F.count_if("is_known").alias("n_grams"))
+    largest_first = sizes.where(F.col("n_grams") > 0).orderBy(F.desc("all_uses"), "lang").collect()
     languages = [row.lang for row in largest_first]
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
-    most_grams = max((row.n_grams for row in largest_first), default=0)
-    filter_bits = max(MIN_FILTER_BITS, (CELLS_PER_GRAM * most_grams).bit_length())
+
+    planes = max(math.ceil(len(languages) / 8), 1)
+    wanted_cells = CELLS_PER_GRAM * max((row.n_grams for row in largest_first), default=0)
+    filter_bits = max(MIN_FILTER_BITS - (planes - 1).bit_length(), wanted_cells.bit_length())
+    filter_bits = max(min(filter_bits, (PART_BYTES // planes).bit_length() - 1), 6)
     n_cells = 1 << filter_bits
 
+    # An odd number of parts keeps an n-gram's part independent of its cells.
+    n_parts = math.ceil(wanted_cells / n_cells) | 1
+
     # Cells are gathered in words of 64, so that no task has to hold all n-grams of a language.
     cells = [F.shiftright("gram", filter_bits * i).bitwiseAND(n_cells - 1) for i in range(FILTER_HASHES)]
     bit_in_word = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("cell") % 64).cast("int"))
     highest_rate = F.max("rate").over(Window.partitionBy("gram"))
     words = (
-        uses.join(F.broadcast(sizes), "lang")
+        uses.where(F.col("is_known"))
+        .join(F.broadcast(sizes), "lang")
         .withColumn("rate", F.col("uses") / F.col("all_uses"))
         .withColumn("share", F.col("rate") / highest_rate)
         .where(F.col("share") >= min_share)
-        .select("lang", F.explode(F.array(*cells)).alias("cell"))
-        .groupBy("lang", F.shiftright("cell", 6).alias("position"))
-        .agg(F.bit_or(bit_in_word).alias("word"))
-        .toArrow()
+        .select("lang", "rate", F.pmod("gram", F.lit(n_parts)).alias("part"), F.explode(F.array(*cells)).alias("cell"))
+        .groupBy("lang", "part", F.shiftright("cell", 6).alias("position"))
+        .agg(F.bit_or(bit_in_word).alias("word"), F.sum("rate").alias("rate"))
+        .checkpoint()
     )
+    fill, coverage = F.sum(F.bit_count("word")) / (n_cells * n_parts), F.sum("rate") / FILTER_HASHES
+    figures = {language: rest for language, *rest in words.groupBy("lang").agg(fill, coverage).collect()}
+    fills, coverages = np.array([figures.get(language, (0, 1)) for language in languages]).reshape(-1, 2).T
+    masks = _masks_of_part(words, 0, languages, n_cells)
+    return LanguageFilters(languages, masks, fills**FILTER_HASHES, coverages, n_parts, words)
 
+
+def _masks_of_part(words: DataFrame, part: int, languages: list[str], n_cells: int) -> np.ndarray:
+    words = words.where(F.col("part") == part).select("lang", "position", "word").toArrow()
     masks = np.zeros(((len(languages) + 7) // 8, n_cells), np.uint8)
-    false_positive_rates = np.zeros(len(languages))
     for index, language in enumerate(languages):
         own, packed = words.filter(pc.field("lang") == language), np.zeros(n_cells // 64, "<i8")
         packed[own["position"].to_numpy()] = own["word"].to_numpy()
-        bits = np.unpackbits(packed.view(np.uint8), bitorder="little")
-        masks[index // 8] |= bits << (index % 8)
-        false_positive_rates[index] = bits.mean() ** FILTER_HASHES
-    return LanguageFilters(languages, masks, false_positive_rates)
+        masks[index // 8] |= np.unpackbits(packed.view(np.uint8), bitorder="little") << (index % 8)
+    return masks
 
 
 def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFrame:
     """Add ``lang_pred``, the language whose filter holds most of the text's n-grams, and that share as ``lang_score``.
 
     A filter with false-positive rate f reports a share s + (1 - s) f where the true share is s. The share is corrected
-    for that, so a fuller filter has no advantage. Ties go to the language with the most training text.
+    for that, so a fuller filter has no advantage. Ties go to the language with the most training text, and then to the
+    first by name. ``lang_fit`` is the score relative to that of the language's own texts, which for a large alphabet
+    is far below 1.
 
     A null text, a text without letters and any text when no language was learned get ``und`` and score 0. Every row is
-    judged by itself and on its whole text. Other columns are kept, except those with the two new names.
+    judged by itself and on its whole text. Other columns are kept, except those with the three new names.
     """
-    letters = lower_case_letters()
-    names = pa.array([*filters.languages, UNDETERMINED])
-    noise = filters.false_positive_rates
+    names, noise = pa.array([*filters.languages, UNDETERMINED]), filters.false_positive_rates
+    coverage = np.append(np.ones(len(noise)) if filters.coverage is None else filters.coverage, 1)
+
+    @F.arrow_udf("language string, score double, fit double")
+    def decide(tallies: pa.Array) -> pa.Array:
+        tallies = tallies.flatten().to_numpy().reshape(len(tallies), len(noise) + 1)
+        hits, n_grams = tallies[:, :-1], tallies[:, -1]
+        shares = np.clip((hits / np.maximum(n_grams, 1)[:, None] - noise) / (1 - noise), 0, 1)
+        best, scores = np.column_stack([shares, n_grams == 0]).argmax(axis=1), shares.max(axis=1, initial=0)
+        verdicts = [names.take(best), scores, scores / coverage[best]]
+        return pa.StructArray.from_arrays(verdicts, ["language", "score", "fit"])
+
+    rows = documents.select(F.struct("*").alias("row"))
+    if filters.n_parts == 1:
+        judged = rows.withColumn("verdict", decide(_tally_hits(F.col("row.text"), filters, 0)))
+    else:
+        # Copies of a text multiply its hits and its n-grams alike, which leaves its shares as they are.
+        ensure_checkpoint_dir(documents.sparkSession)
+        rows = rows.withColumn("digest", F.unhex(F.sha2(F.coalesce("row.text", F.lit("")), 256)))
+        passes = [
+            rows.select("digest", _tally_hits(F.col("row.text"), filters, part).alias("tallies")).checkpoint()
+            for part in range(filters.n_parts)
+        ]
+        totals = F.array(*[F.sum(F.col("tallies")[place]) for place in range(len(noise) + 1)])
+        tallies = reduce(DataFrame.union, passes).groupBy("digest").agg(totals.alias("tallies"))
+        judged = salted_join(rows, tallies, ["digest"]).withColumn("verdict", decide("tallies"))
+
+    row = F.col("row")
+    for name, field in [("lang_pred", "language"), ("lang_score", "score"), ("lang_fit", "fit")]:
+        row = row.withField(name, F.col("verdict")[field])
+    return judged.select(row.alias("row")).select("row.*")
+
+
+def _tally_hits(text: Column, filters: LanguageFilters, part: int) -> Column:
+    """How many of a text's n-grams of one part each language's filter holds, followed by their number."""
+    letters, n_parts, n_languages = lower_case_letters(), filters.n_parts, len(filters.languages)
     n_cells = filters.masks.shape[1]
+    masks = _masks_of_part(filters.words, part, filters.languages, n_cells) if part else filters.masks
     filter_bits = n_cells.bit_length() - 1
 
-    def judge(texts: pa.Array) -> pa.StructArray:
-        hits, n_grams = np.zeros((len(texts), len(noise))), np.zeros(len(texts))
+    def tally(texts: pa.Array) -> pa.ListArray:
+        tallies = np.zeros((len(texts), n_languages + 1), np.int64)
         for grams, counts in _letter_grams(texts, letters):
-            cells = [(grams.view(np.int64) >> (filter_bits * i)) & (n_cells - 1) for i in range(FILTER_HASHES)]
-            found = np.bitwise_and.reduce([filters.masks.take(of_hash, axis=1) for of_hash in cells])
+            grams = grams.view(np.int64)
+            if n_parts > 1:
+                in_part = grams % n_parts == part
+                grams, counts = grams[in_part], np.diff(offsets_of(in_part)[offsets_of(counts)])
+            cells = [(grams >> (filter_bits * i)) & (n_cells - 1) for i in range(FILTER_HASHES)]
+            found = np.bitwise_and.reduce([masks.take(of_hash, axis=1) for of_hash in cells])
             filled = np.flatnonzero(counts)
             starts = offsets_of(counts)[filled]
-            for index in range(len(noise)):
-                hits[filled, index] += np.add.reduceat((found[index // 8] >> (index % 8)) & 1, starts, dtype=np.uint32)
-            n_grams += counts
-
-        shares = np.clip((hits / np.maximum(n_grams, 1)[:, None] - noise) / (1 - noise), 0, 1)
-        best = np.column_stack([shares, n_grams == 0]).argmax(axis=1)
-        return pa.StructArray.from_arrays([names.take(best), shares.max(axis=1, initial=0)], ["language", "score"])
-
-    @F.arrow_udf("language string, score double")
-    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for index in range(n_languages):
+                is_held = (found[index // 8] >> (index % 8)) & 1
+                tallies[filled, index] += np.add.reduceat(is_held, starts, dtype=np.uint32)
+            tallies[:, -1] += counts
+        return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * (n_languages + 1), tallies.ravel())
+
+    @F.arrow_udf("array<long>")
+    def tally_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield from map(judge, slices(texts))
+            yield from map(tally, slices(texts))
 
-    return documents.withColumn("lang_pred", predict(F.make_valid_utf8("text"))).withColumns(
-        {"lang_pred": F.col("lang_pred.language"), "lang_score": F.col("lang_pred.score")}
-    )
+    return tally_batches(F.make_valid_utf8(text))
 
 
 def _letter_grams(texts: pa.Array, letters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -180,7 +248,10 @@ def _letter_grams(texts: pa.Array, letters: np.ndarray) -> Iterator[tuple[np.nda
     kept = padded != 0
     kept[1:] |= padded[:-1] != 0
     kept[starts] = True
-    symbols, offsets = padded[kept].astype(np.uint64), offsets_of(np.add.reduceat(kept, starts, dtype=np.int64))
+    offsets = offsets_of(np.add.reduceat(kept, starts, dtype=np.int64))
+
+    # A gap of 0 would add nothing to a hash, and an n-gram that starts with it would pass for a shorter one.
+    symbols = np.maximum(padded[kept], ord(" ")).astype(np.uint64)
     for length in GRAM_LENGTHS:
         yield grams_within_texts(symbols, offsets, length)
 

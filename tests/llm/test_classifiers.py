@@ -1,6 +1,8 @@
 """Language and quality, on held-out documents of the sample and on made-up languages."""
 
 import random
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -40,6 +42,56 @@ def test_languages_of_odd_rows(spark):
     assert [score for _, _, score in found[10:12] + found[-3:]] == [0] * 5
 
 
+def letter_grams(text):
+    gapped = f" {' '.join(text.split())} "
+    return [gapped[start : start + size] for size in (2, 3, 4) for start in range(len(gapped) - size + 1)]
+
+
+@pytest.mark.parametrize("part_bytes, tolerance", [(32 << 20, 0.002), (1 << 13, 0.03)], ids=["whole", "in parts"])
+def test_scores_equal_those_of_exact_gram_sets(spark, monkeypatch, part_bytes, tolerance):
+    monkeypatch.setattr(classifiers, "PART_BYTES", part_bytes)
+    rng = random.Random(1)
+    training = {"one": prose(rng, 900, "abcdefgh"), "two": prose(rng, 500, "efghijkl")}
+    filters = classifiers.train_language_filters(corpus(spark, [(1, text, name) for name, text in training.items()]))
+    texts = [prose(rng, 300, letters) for letters in ("abcdefgh", "efghijkl", "abcdefghi", "ghijklmn")]
+    documents = corpus(spark, [*enumerate(texts), (4, texts[0]), (5, None)])
+    found = rows_of(classifiers.identify_languages(documents, filters), "doc_id", "lang_pred", "lang_score", "row")
+
+    uses = {name: Counter(letter_grams(text)) for name, text in training.items()}
+    rates = {name: Counter({gram: n / own.total() for gram, n in own.items()}) for name, own in uses.items()}
+    highest = rates["one"] | rates["two"]
+    sets = {name: {gram for gram in own if own[gram] >= 0.25 * highest[gram]} for name, own in rates.items()}
+    expected = []
+    for text in [*texts, texts[0]]:
+        share, name = max((np.mean([gram in own for gram in letter_grams(text)]), name) for name, own in sets.items())
+        expected.append((len(expected), name, pytest.approx(share, abs=tolerance), "extra"))
+    assert found == [*expected, (5, "und", 0, "extra")]
+    assert filters.masks.nbytes <= part_bytes and (filters.n_parts > 1) == (part_bytes == 1 << 13)
+
+
+def test_300_languages_are_learned_and_a_tie_goes_to_the_larger_and_then_the_first(spark):
+    rows = [(number, f"{chr(0x4E00 + number) * 5} " * 3, f"language {number}") for number in range(300)]
+    rows += [(300, "same", "b"), (300, "same", "c"), (301, "twin", "d"), (301, "twin twin", "e")]
+    documents = corpus(spark, rows)
+    found = classifiers.identify_languages(documents, classifiers.train_language_filters(documents))
+    assert [name for _, name in rows_of(found, "doc_id", "lang_pred")] == [row[2] for row in rows[:300]] + [*"bbee"]
+
+
+def test_with_confirmed_grams_no_text_vouches_for_itself(spark):
+    # A made-up language of 3,500 characters, in which most n-grams of any text are new.
+    rng, alphabet = random.Random(1), "".join(map(chr, range(0x4E00, 0x4E00 + 3500)))
+    rows = [(number, prose(rng, 200, alphabet), "large") for number in range(100)]
+    rows += [(100 + number, prose(rng, 200, "abcd"), "small") for number in range(20)]
+    rows += [(120, prose(rng, 200, alphabet), None), (121, prose(rng, 200, "abcd"), None)]
+    rows += [(122, prose(rng, 200, "абвгдежз"), "small")] * 5 + [(123, prose(rng, 200, "αβγδ"), "alone")]
+    documents = corpus(spark, rows)
+    filters = classifiers.train_language_filters(documents, confirmed=True)
+
+    fits = dict(rows_of(classifiers.identify_languages(documents, filters), "doc_id", "lang_fit"))
+    assert filters.languages == ["large", "small"] and filters.coverage[0] < 0.2
+    assert min(fits[number] for number in range(122)) > 0.7 and max(fits[122], fits[123]) < 0.3
+
+
 def test_a_fuller_filter_has_no_advantage(spark):
     rng = random.Random(1)
     filters = classifiers.train_language_filters(corpus(spark, [(1, prose(rng, 2000, "abcdef"), "sparse")]))
@@ -95,6 +147,37 @@ def test_quality_of_odd_rows_does_not_depend_on_partitioning(spark):
     assert empty == pytest.approx([1 / (1 + np.exp(-weights[-1]))] * 3)
 
 
+def test_quality_scores_equal_those_of_plain_training_on_exact_grams(spark):
+    rng, optimiser = random.Random(1), classifiers.Ftrl()
+    words = [["good", "fine", "text"], ["buy", "$$$", "text"]]
+    texts = [" ".join(rng.choices(words[number % 2], k=rng.randrange(9))) for number in range(40)]
+    documents = corpus(spark, list(enumerate(texts)))
+    labels = documents.select("doc_id", (1 - F.col("doc_id") % 2).alias("quality"))
+    weights = classifiers.train_quality_model(documents, labels, shards=2, epochs=2)
+
+    numbers = {}
+
+    def features_of(text):
+        marked = ["ditto" if word == before else word for before, word in pairwise([None, *text.split()])]
+        counts = Counter([*marked, *pairwise(marked)])
+        norm = np.sqrt(1 + sum(n**2 for n in counts.values()))
+        features = [numbers.setdefault(gram, len(numbers)) for gram in ["intercept", *counts]]
+        return np.array(features), np.array([1, *(n / norm for n in counts.values())])
+
+    state, draws = np.zeros((2, 100)), rows_of(documents.select(F.xxhash64("doc_id"), "doc_id"))
+    for _ in range(2):
+        shards = np.array([state, state])
+        for draw, number in draws:
+            optimiser.update(*shards[draw % 2], *features_of(texts[number]), 1 - number % 2)
+        changed = shards[:, 1] != state[1]
+        average = (shards * changed[:, None]).sum(axis=0) / changed.sum(axis=0).clip(1)
+        state = np.where(changed.any(axis=0), average, state)
+
+    margins = [optimiser.weights(*state)[features] @ values for features, values in map(features_of, texts)]
+    scores = rows_of(classifiers.score_quality(documents, weights), "doc_id", "quality_score")
+    assert [score for _, score in scores] == pytest.approx(1 / (1 + np.exp(-np.array(margins))))
+
+
 def test_unregularised_updates_equal_adaptive_gradient_descent():
     rng, optimiser = np.random.default_rng(1), classifiers.Ftrl(alpha=0.5, beta=1, l1=0, l2=0)
     z, n, weights, squares = np.zeros((4, 3))
