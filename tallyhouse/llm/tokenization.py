@@ -4,9 +4,9 @@ A text is cut into the pieces with the highest sum of scores. An Aho-Corasick au
 character its output links list the pieces that end there, each of which may improve the best score up to that point.
 
 In a vocabulary that was built by merging pairs, the scores are merge ranks, and their sum alone would prefer "t" and
-"he" to "the". There a piece may only follow one from which the merges would leave it apart. Exactly one path obeys that
-rule throughout, and it has the ids that SentencePiece itself gives (Berglund and van der Merwe, "Formalizing BPE
-Tokenization", 2023).
+"he" to "the". To ``follow_merges``, a piece may only follow one from which the merges would leave it apart. Exactly one
+path obeys that rule throughout, and it has the ids that SentencePiece itself gives (Berglund and van der Merwe,
+"Formalizing BPE Tokenization", 2023).
 """
 
 import math
@@ -34,10 +34,17 @@ ENCODING_BYTES = 2 << 20
 REMEMBERED = 400_000
 
 
-def sentencepiece_tokens(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Encode every document, and confirm that its ids decode to its text."""
+def sentencepiece_tokens(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, follow_merges: bool = False
+) -> DataFrame:
+    """Cut every document into its pieces of the highest total score, and confirm that their ids decode to its text.
+
+    For a vocabulary of merged pairs, ``follow_merges`` gives the ids of SentencePiece itself instead. A model that was
+    trained on those needs them.
+    """
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return encode_documents(documents, PieceModel(model_path)).select("doc_id", "n_tokens", "round_trips", "token_ids")
+    encoded = encode_documents(documents, PieceModel(model_path, follow_merges))
+    return encoded.select("doc_id", "n_tokens", "round_trips", "token_ids")
 
 
 def encode_documents(documents: DataFrame, model: "PieceModel") -> DataFrame:
@@ -45,7 +52,7 @@ def encode_documents(documents: DataFrame, model: "PieceModel") -> DataFrame:
 
     A character without a piece becomes byte ids. Of segmentations with equal scores, the one with the longer last piece
     wins. An empty text has no ids, and a null text has null ids; both have 0 tokens. Every row is encoded by itself.
-    Other columns are kept, except those with the three new names.
+    An empty table stays empty. Other columns are kept, except those with the three new names.
     """
 
     @F.arrow_udf("ids array<int>, round_trips boolean")

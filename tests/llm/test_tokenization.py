@@ -2,6 +2,7 @@
 
 import os
 import random
+import struct
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -62,6 +63,38 @@ def test_any_text_survives_a_round_trip(model, texts):
     assert model.decode(encode(model, texts)).cast(pa.string()).to_pylist() == texts
 
 
+def write_unigram_model(path, scores):
+    """A made-up vocabulary with byte fallback, in SentencePiece's protocol buffer format."""
+
+    def field(number, content):
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(text, score, kind):
+        return field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", score) + bytes([0x18, kind]))
+
+    special = [piece("<unk>", 0, 2), *[piece(f"<0x{byte:02X}>", 0, 6) for byte in range(256)]]
+    unigram_with_bytes, keeps_spaces = field(2, b"\x18\x01\x98\x02\x01"), field(3, field(1, b"identity") + b"\x20\x00")
+    normal = [piece(text, score, 1) for text, score in scores.items()]
+    path.write_bytes(b"".join([*special, *normal, unigram_with_bytes, keeps_spaces]))
+    return str(path)
+
+
+def test_scores_decide_the_ids_as_in_the_library_s_unigram_model(spark, tmp_path):
+    rng = random.Random(1)
+    pieces = sorted({*"▁abc", *["".join(rng.choices("▁abc", k=rng.randint(2, 4))) for _ in range(80)]})
+    texts = [prose(rng, 20, "aaabbbcccé") for _ in range(50)]
+    corpus(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+
+    results = []
+    for name in ("one", "other"):
+        path = write_unigram_model(tmp_path / name, {piece: rng.uniform(-9, -3) for piece in pieces})
+        results.append(rows_of(tokenization.sentencepiece_tokens(spark, str(tmp_path), path), "doc_id", "token_ids"))
+        library = sentencepiece.SentencePieceProcessor(path)
+        for (_, ids), expected in zip(results[-1], library.encode(texts)):
+            assert ids == expected or sorted(ids) == sorted(expected)
+    assert sum(one != other for one, other in zip(*results)) > 40
+
+
 def test_odd_documents_are_encoded_and_decoded(spark, model):
     rng = random.Random(1)
     rows = [(1, "the"), (1, "the"), (2, prose(rng, 400_000)), (3, "ab" * 200_000), *ODD_DOCUMENTS]
