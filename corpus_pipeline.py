@@ -12,10 +12,10 @@ from tallyhouse.llm.classifiers import identify_languages, train_language_filter
 from tallyhouse.llm.decontamination import find_benchmark_items
 from tallyhouse.llm.near_duplicates import drop_near_duplicates, remove_similar_lines
 from tallyhouse.llm.tokenization import PieceModel, encode_documents
-from tallyhouse.sources.storage import new_work_dir
+from tallyhouse.sources.storage import ensure_checkpoint_dir, new_work_dir
 
-# A document is in a known language if at least this share of its n-grams belongs to that language.
-MIN_LANGUAGE_SCORE = 0.5
+# A document is in a known language if it scores at least this share of what that language's own documents score.
+MIN_LANGUAGE_FIT = 0.5
 
 # A line of a benchmark item with this many words is a leak even in a document that never held the rest of the item.
 LEAK_LINE_WORDS = 13
@@ -24,10 +24,15 @@ LEAK_LINE_WORDS = 13
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents' own labels, and drop the documents that are written in none of them.
 
-    Null texts and texts without letters go. A document without a label is judged like any other.
+    A document is judged only by the n-grams that other texts confirm, so a label cannot keep junk in, and a document
+    without a label is judged like any other. Null texts and texts without letters go. If there are letters but no
+    language could be learned, as when every label is null, the stage raises instead of dropping the whole corpus.
     """
-    judged = identify_languages(docs.select(F.struct("*").alias("doc"), "text"), train_language_filters(docs))
-    return judged.where(F.col("lang_score") >= MIN_LANGUAGE_SCORE).select("doc.*")
+    filters = train_language_filters(docs, confirmed=True)
+    if not filters.languages and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise ValueError("no language was learned: each needs several different documents with its label in lang")
+    judged = identify_languages(docs.select(F.struct("*").alias("doc"), "text"), filters)
+    return judged.where(F.col("lang_fit") >= MIN_LANGUAGE_FIT).select("doc.*")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,26 +62,42 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     item_lines = benchmark.select("item_id", F.explode(F.split("text", "\n")).alias("text"))
     long_lines = item_lines.where(F.regexp_count("text", F.lit(r"(?U)\S+")) >= LEAK_LINE_WORDS)
     passages = benchmark.unionByName(long_lines).distinct()
-    searched = find_benchmark_items(docs.select(F.struct("*").alias("doc"), "text"), passages, error_percent=10)
+    identity = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    rows = docs.select(F.struct("*").alias("doc"), identity.alias("identity"), "text")
+    searched = find_benchmark_items(rows, passages, error_percent=10)
 
+    lines = F.transform(F.split("text", "\n"), lambda line: F.struct(F.octet_length(line), F.xxhash64(line)))
+    ensure_checkpoint_dir(spark)
     leaked_originals = (
         find_benchmark_items(originals, benchmark, error_percent=10)
         .where(F.size("leaks") > 0)
-        .select(F.col("doc_id").alias("original_id"), F.split("text", "\n").alias("original_lines"))
+        .select(identity.alias("original"), lines.alias("original_lines"))
+        .dropDuplicates(["original"])
+        .checkpoint()
     )
-    other_lines = F.array_except(F.split("doc.text", "\n"), "original_lines")
-    is_original = F.col("doc.doc_id").eqNullSafe(F.col("original_id")) & (F.array_size(other_lines) == 0)
 
-    # The leaked originals grow with the corpus, so they must not be broadcast.
+    # A document meets only the originals that have its id and its longest line, so a shared id is not a hot key.
+    holders = leaked_originals.select("original", F.explode(F.array_distinct("original_lines")).alias("line"))
+    holders = holders.select("original", F.xxhash64("original.doc_id", "line").alias("key"))
+    remnants = (
+        docs.select(identity.alias("identity"), lines.alias("lines"))
+        .withColumn("key", F.xxhash64("identity.doc_id", F.array_max("lines")))
+        .join(holders, "key")
+        .join(leaked_originals, "original")
+        .where(F.col("identity.doc_id").eqNullSafe(F.col("original.doc_id")))
+        .where(F.array_size(F.array_except("lines", "original_lines")) == 0)
+    )
+
+    # The remnants grow with the corpus, so they must not be broadcast.
     return (
         searched.where(F.size("leaks") == 0)
-        .join(leaked_originals.hint("merge"), is_original, "left_anti")
+        .join(remnants.select("identity").hint("merge"), "identity", "left_anti")
         .select("doc.*")
     )
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids, and record whether they decode to it."""
+    """Replace each text by the ids that SentencePiece itself would give it, and record whether they decode to it."""
     return encode_documents(docs, PieceModel()).drop("text")
 
 
