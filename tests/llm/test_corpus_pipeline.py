@@ -50,6 +50,24 @@ def test_each_stage_takes_effect_even_if_executors_are_lost(spark, tmp_path, mon
     assert rows_of(decoded, "doc_id", "text", "n_chars", "leaks") == [(*row, len(row[1]), "extra") for row in kept]
 
 
+def test_junk_goes_whatever_its_label_and_clean_text_stays_with_or_without_one(spark, sample_dir):
+    # The junk is made up for the test.
+    rng = random.Random(1)
+    sample = spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text", "lang")
+    junk = [(-1, prose(rng, 200, "abcdefghijklmnopqrstuvwxyz"), "fr"), (-2, prose(rng, 200, "абвгдежз"), "fr")]
+    partly_labelled = sample.withColumn("lang", F.when(F.col("doc_id") % 3 > 0, F.col("lang")))
+    documents = partly_labelled.unionByName(corpus(spark, junk * 3).select(*sample.columns))
+
+    kept = rows_of(corpus_pipeline.keep_known_languages(spark, documents, sample_dir), "doc_id")
+    assert min(kept) >= (0,) and len(kept) >= 0.98 * sample.count()
+
+
+def test_a_corpus_without_any_label_is_an_error_and_not_an_empty_result(spark):
+    with pytest.raises(ValueError, match="no language was learned"):
+        corpus_pipeline.keep_known_languages(spark, corpus(spark, [(1, "some text"), (2, "some more")]), "")
+    assert corpus_pipeline.keep_known_languages(spark, corpus(spark, ODD_DOCUMENTS[:3]), "").isEmpty()
+
+
 @pytest.mark.parametrize("line_words, ids", [(15, (1, 2, 3)), (5, (1, 2, 3)), (5, (None, None, None))])
 def test_a_leak_is_dropped_after_it_has_lost_its_inner_lines(spark, tmp_path, line_words, ids):
     # The benchmark item is made up for the test. The last document shares only a stock phrase with it.
