@@ -5,8 +5,10 @@ line with every order of such a group: each works out a key on which only real c
 """
 
 import string
+from collections.abc import Iterator
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +29,12 @@ SPELLING_PIECES = 256
 # A netted batch is expanded into its orders in parts of this size, so that a very long one is shared by many tasks.
 BATCH_PART = 10_000
 
+# One sweep hands out the batches that start in a zone of at most this many successive unsettled orders.
+ZONE_PLACES = 32_768
+
+# Lines of one payout are interchangeable. An offer is a payout's batches of one kind in one zone.
 PAYOUT = ["line_amount", "currency", "statement_date"]
+OFFER = [*PAYOUT, "day_gap", "is_single", "zone"]
 
 
 def orders_and_lines(orders: DataFrame, lines: DataFrame, zone: str) -> DataFrame:
@@ -224,8 +231,8 @@ def netted_line_matching(
 def explain_netted_lines(rows: DataFrame, max_day_gap: int = 1) -> DataFrame:
     """Grant batches of unsettled orders to the lines without a ref, in rounds, until no line has a free batch left.
 
-    In each round the nth line of a total claims the nth best batch of that total. Where claims overlap, the least
-    ambiguous one wins, and the losers choose again among the orders that remain.
+    In each round the lines claim room in the zones that hold their best batches, and one sweep per zone gives all its
+    claims disjoint batches at once. A line goes into another round only if its zone had no batch left for it.
     """
     ensure_checkpoint_dir(rows.sparkSession)
     book, successful = ["merchant_id", "currency", "business_date"], rows.where(F.col("status") == "SUCCESS")
@@ -245,38 +252,30 @@ def explain_netted_lines(rows: DataFrame, max_day_gap: int = 1) -> DataFrame:
     waiting = waiting.select("row_id", "amount", "currency", "day").toDF("line_id", *PAYOUT).checkpoint()
 
     granted = []
-    while True:
-        # Batches of one length and phase lie end to end, so equal lines do not contend for equal orders.
+    while not granted or not waiting.isEmpty():
         batches = _fitting_batches(unsettled, waiting, max_day_gap)
-        claims = (
-            with_running_sums(batches, PAYOUT, ["day_gap", "order_count", "phase", "first_place"], turn=F.lit(1))
-            .withColumnRenamed("last_turn", "candidate_sets")
-            .join(with_running_sums(waiting, PAYOUT, ["line_id"], turn=F.lit(1)), [*PAYOUT, "turn"])
-        )
+        if granted and batches.isEmpty():
+            break
+        claims = _place_claims(batches, waiting, attempt=len(granted)).checkpoint()
+        queues = with_running_sums(waiting, PAYOUT, ["line_id"], turn=F.lit(1)).drop("last_turn")
+        runs = _sweep_zones(batches, claims)
         part_end = F.least(F.col("part_start") + BATCH_PART - 1, "last_place")
-        bids = (
-            claims.withColumn("part_start", F.explode(F.sequence("first_place", "last_place", F.lit(BATCH_PART))))
+        won = (
+            with_running_sums(runs, PAYOUT, ["day_gap", "order_count", "first_place"], turn=F.lit(1))
+            .join(queues, [*PAYOUT, "turn"])
+            .withColumn("part_start", F.explode(F.sequence("first_place", "last_place", F.lit(BATCH_PART))))
             .repartition("line_id", "part_start")
             .withColumn("place", F.explode(F.sequence("part_start", part_end)))
             .select("line_id", *PAYOUT, "day_gap", "order_count", "candidate_sets", "place")
             .checkpoint()
         )
-
-        priority = F.struct(F.col("order_count") == 1, "day_gap", "candidate_sets", "line_id")
-        losers = (
-            bids.join(bids.groupBy("place").agg(F.min(priority).alias("best")), "place")
-            .where(F.col("line_id") != F.col("best.line_id"))
-            .select("line_id", *PAYOUT)
-            .distinct()
-            .checkpoint()
-        )
-        won = bids.join(losers, "line_id", "left_anti")
         granted.append(won.join(unsettled, ["place", "currency"]))
-        if losers.isEmpty():
-            break
+
+        # A payout cannot serve more lines than it has batches.
+        hopeful = salted_join(queues, claims.select(*PAYOUT, "candidate_sets").distinct(), PAYOUT, sample_from=waiting)
+        hopeful = hopeful.where(F.col("turn") <= F.col("candidate_sets")).select("line_id", *PAYOUT)
+        waiting = hopeful.join(won.select("line_id").distinct(), "line_id", "left_anti").checkpoint()
         unsettled = unsettled.join(won, "place", "left_anti").checkpoint()
-        waiting = waiting.join(losers, PAYOUT, "left_semi")
-        waiting = waiting.join(won.select("line_id").distinct(), "line_id", "left_anti").checkpoint()
 
     return (
         reduce(DataFrame.unionByName, granted)
@@ -285,6 +284,79 @@ def explain_netted_lines(rows: DataFrame, max_day_gap: int = 1) -> DataFrame:
     )
 
 
+def _place_claims(batches: DataFrame, lines: DataFrame, attempt: int) -> DataFrame:
+    """Deal each payout's lines to its offers, best first, as a ``quota`` for as many as the offer has room for.
+
+    Two batches that start within the same multiple of the amount overlap, so the number of such multiples is the room.
+    A line that has lost once draws its zone by lot, in proportion to the room, or all losers would meet again.
+    """
+    multiple = F.col("money_before") - F.col("money_before") % F.col("line_amount")
+    lot = -F.log((F.pmod(F.xxhash64(*OFFER, F.lit(attempt)), F.lit(1 << 30)) + 1) / (1 << 30)) / F.col("room")
+    offers = (
+        batches.groupBy(*OFFER)
+        .agg(F.count("*").alias("sets"), F.count_distinct(multiple).alias("room"), F.min("order_count").alias("fewest"))
+        .withColumns({"is_netted": ~F.col("is_single"), "lot": lot})
+    )
+    best_first = ["day_gap", "is_netted", *([] if attempt else ["fewest"]), "lot", "zone"]
+    ranked = with_running_sums(offers, PAYOUT, best_first, room_through=F.col("room"), sets_through=F.col("sets"))
+    demand = lines.groupBy(*PAYOUT).agg(F.count("*").alias("lines"), F.min("line_id").alias("first_line"))
+    quota = F.least("room", F.col("lines") - F.col("room_through") + F.col("room"))
+    return (
+        salted_join(ranked, demand, PAYOUT, sample_from=batches)
+        .select(*OFFER, quota.alias("quota"), F.col("last_sets_through").alias("candidate_sets"), "first_line")
+        .where(F.col("quota") > 0)
+    )
+
+
+def _sweep_zones(batches: DataFrame, claims: DataFrame) -> DataFrame:
+    """Disjoint batches for the claims, from ``first_place`` to ``last_place``.
+
+    The claims on a zone pass in turn: netted before single, nearest day, least ambiguous. Each takes its shortest and
+    then earliest batches that are still free, which packs runs of equal prices end to end. A task remembers only which
+    places of the current zone are taken. A batch that reaches into later zones displaces what it overlaps there.
+    """
+    columns = [*PAYOUT, "day_gap", "candidate_sets", "zone"]
+    schema = batches.join(claims, OFFER).select(*columns, "order_count", "first_place").schema.toNullable()
+
+    def sweep(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current_zone, taken = None, bytearray()
+        for chunk in chunks:
+            grants, claims_in_turn = [], zip(chunk["zone"].to_pylist(), chunk["quota"].to_pylist(), chunk["runs"])
+            for row, (zone, quota, runs) in enumerate(claims_in_turn):
+                if zone != current_zone:
+                    current_zone, taken = zone, bytearray(ZONE_PLACES)
+                for size, place in zip(*[column.to_numpy().tolist() for column in runs.values.flatten()]):
+                    start, end = place - zone, min(place - zone + size, ZONE_PLACES)
+                    if taken.find(1, start, end) < 0:
+                        taken[start:end] = b"\1" * (end - start)
+                        grants.append((row, size, place))
+                        if not (quota := quota - 1):
+                            break
+            if grants:
+                rows, sizes, places = map(pa.array, zip(*grants))
+                winners = chunk.select(columns).take(rows)
+                yield winners.append_column("order_count", sizes).append_column("first_place", places)
+
+    grants = (
+        batches.join(claims, OFFER)
+        .groupBy(*claims.columns)
+        .agg(F.sort_array(F.collect_list(F.struct("order_count", "first_place"))).alias("runs"))
+        .repartition("zone")
+        .sortWithinPartitions("zone", "is_single", "day_gap", "candidate_sets", "first_line")
+        .mapInArrow(sweep, schema)
+        .withColumn("last_place", F.col("first_place") + F.col("order_count") - 1)
+        .checkpoint()
+    )
+    next_zone = F.col("zone") + ZONE_PLACES
+    overhangs = (
+        grants.where(F.col("last_place") >= next_zone)
+        .select(F.explode(F.sequence(next_zone, "last_place", F.lit(ZONE_PLACES))).alias("zone"), "last_place")
+        .groupBy("zone")
+        .agg(F.max("last_place").alias("taken_through"))
+    )
+    return grants.join(overhangs, "zone", "left").where(F.col("first_place") > F.zeroifnull("taken_through"))
+
+
 def _fitting_batches(unsettled: DataFrame, lines: DataFrame, max_day_gap: int) -> DataFrame:
     """Every run of unsettled orders with adjacent places in one book whose total is that of a line.
 
@@ -341,7 +413,9 @@ def _fitting_batches(unsettled: DataFrame, lines: DataFrame, max_day_gap: int) -
         "first_place",
         "last_place",
         order_count.alias("order_count"),
-        ((F.col("first_place") - F.col("start_place")) % order_count).alias("phase"),
+        (order_count == 1).alias("is_single"),
+        (F.col("first_place") - (F.col("first_place") - F.col("start_place")) % ZONE_PLACES).alias("zone"),
+        "money_before",
         (F.col("money_through") - F.col("money_before")).try_cast(MONEY).alias("line_amount"),
     )
     single_orders = unsettled.withColumnRenamed("order_amount", "line_amount")

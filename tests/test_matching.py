@@ -5,6 +5,7 @@ from collections import Counter
 from decimal import Decimal
 
 import pyarrow.parquet as pq
+import pytest
 
 from tallyhouse.plans import matching, matching_sql
 from tests.support import assert_equals_sql, at, event, line, order, rows_of, run_sql, write_tables
@@ -69,7 +70,43 @@ def test_an_enclosed_batch_is_found_and_a_losing_line_takes_its_next_batch(spark
     assert rows_of(sets, "line_id", "order_id") == expected
 
 
-def test_no_unexplained_line_is_left_with_a_free_run_of_orders(spark, tmp_path):
+@pytest.fixture
+def sweeps(monkeypatch):
+    """Gains an entry for each round of the allocation."""
+    rounds, sweep = [], matching._sweep_zones
+    monkeypatch.setattr(matching, "_sweep_zones", lambda *tables: rounds.append(None) or sweep(*tables))
+    return rounds
+
+
+def test_200_different_lines_fill_one_book_of_equal_prices_in_one_round(spark, tmp_path, sweeps):
+    sizes = range(2, 202)
+    orders = [order(number) for number in range(sum(sizes))]
+    lines = [line(size, None, str(10 * size)) for size in sizes]
+
+    sets = matching.netted_line_matching(spark, write_tables(tmp_path, payment_order=orders, channel_statement=lines))
+
+    assert rows_of(sets, "order_id", "line_id") == list(enumerate(size for size in sizes for _ in range(size)))
+    assert len(sweeps) == 1
+
+
+def test_lines_spread_over_many_zones_and_books_in_a_few_rounds(spark, tmp_path, sweeps, monkeypatch):
+    monkeypatch.setattr(matching, "ZONE_PLACES", 32)
+    rng = random.Random(5)
+    orders = [order(n, rng.choice(["10", "20"]), merchant_id=f"M-{max(n // 60, 20)}") for n in range(3000)]
+    lines = [line(number, None, str(30 + number % 12 * 10)) for number in range(200)]
+
+    sets = matching.netted_line_matching(spark, write_tables(tmp_path, payment_order=orders, channel_statement=lines))
+
+    sets = sets.toPandas()
+    by_line = sets.groupby("line_id")
+    assert len(by_line) == 200 and sets.order_id.is_unique and len(sweeps) <= 5
+    assert by_line.order_amount.sum().equals(by_line.line_amount.first())
+    assert (by_line.order_id.max() - by_line.order_id.min() + 1).equals(by_line.order_count.first())
+
+
+@pytest.mark.parametrize("zone_places", [32_768, 4], ids=["one zone", "batches across zones"])
+def test_no_unexplained_line_is_left_with_a_free_run_of_orders(spark, tmp_path, monkeypatch, zone_places):
+    monkeypatch.setattr(matching, "ZONE_PLACES", zone_places)
     rng = random.Random(5)
     amounts = [rng.randrange(1, 400) for _ in range(60)]
     totals = [rng.randrange(400, 1500) for _ in range(25)]
