@@ -10,8 +10,9 @@ from tallyhouse.domain import BUSINESS_ZONE
 from tallyhouse.functions.payments import business_date, start_of_day
 from tallyhouse.operators.hot_keys import salted_join
 from tallyhouse.plans.reconciliation import match_items, pair_across_midnight
+from tallyhouse.sources.files import FRESH_ATTEMPT
 from tallyhouse.sources.schemas import MONEY_TOTAL, ORDER, STATEMENT_LINE
-from tallyhouse.sources.storage import FRESH_ATTEMPT, check_schema, new_work_dir
+from tallyhouse.sources.storage import check_schema, new_work_dir
 
 AGREED_RESULTS = ["MATCHED", "TIMING_DIFFERENCE"]
 MONEY_DISCREPANCIES = [

@@ -7,7 +7,9 @@ A retry herd puts a large share of all requests under one key. So a key's first
 aggregate, which shrinks the herd before the shuffle, and never with a window over its requests.
 """
 
+import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,8 +20,10 @@ from tallyhouse.functions.payments import TRIAL_SECRET, order_number, payload_ha
 from tallyhouse.operators.hot_keys import salted_join
 from tallyhouse.operators.ordered import exact_percentile, with_previous_row, with_running_sums
 from tallyhouse.plans.validation import check_requests
+from tallyhouse.sources.files import FRESH_ATTEMPT
+from tallyhouse.sources.indexes import LEDGER_KEYS
 from tallyhouse.sources.schemas import LEDGER_RECORD, MONEY_TOTAL, ORDER, REQUEST, STATEMENT_LINE, STATUS_EVENT
-from tallyhouse.sources.storage import FRESH_ATTEMPT, check_schema, ensure_checkpoint_dir, new_work_dir
+from tallyhouse.sources.storage import check_files, ensure_checkpoint_dir, new_work_dir, read_checked
 
 # What is kept of an accepted request. The first two columns say which of several requests came first.
 ATTEMPT_COLUMNS = ["received_at", "request_id", "completed_at", "merchant_id", "amount", "currency"]
@@ -59,19 +63,51 @@ def deduplicate_requests(spark: SparkSession, data_dir: str, per_merchant: bool
     )
 
 
+def without_used_keys(requests: DataFrame, ledger_path: str, keys_from: DataFrame | None = None) -> DataFrame:
+    """The requests whose key, if they have one, the ledger does not hold. No key may be given twice.
+
+    Only those buckets of the ledger's key index are read into which the keys fall. Where ``requests`` is costly to
+    compute, pass the table it comes from as ``keys_from``.
+
+    The index first takes in the ledger files that it has not seen, whoever wrote them, so it cannot miss a key. If a
+    file that it has seen is gone, it is built anew.
+    """
+    spark, note = requests.sparkSession, LEDGER_KEYS.layout(requests.sparkSession, ledger_path)
+    files, layout = _files_by_name(spark.read.schema(LEDGER_RECORD).parquet(ledger_path)), note.read()
+    if not layout or not files.keys() >= set(layout["files"]):
+        compact_ledger_index(spark, ledger_path)
+    elif unseen := [files[name] for name in files.keys() - set(layout["files"])]:
+        check_files(spark, unseen, LEDGER_RECORD)
+        records = spark.read.schema(LEDGER_RECORD).parquet(*map(unquote, unseen))
+        LEDGER_KEYS.add(LEDGER_KEYS.entries_of(records), ledger_path, change=uuid.uuid4().hex)
+        note.write({**layout, "files": [*files]})
+
+    used_keys = LEDGER_KEYS.find(requests if keys_from is None else keys_from, ledger_path)
+    return requests.join(used_keys, "idempotency_key", "left_anti")
+
+
+def compact_ledger_index(spark: SparkSession, ledger_path: str) -> None:
+    """Build the ledger's key index anew, with one file per bucket and as many buckets as the ledger now calls for."""
+    ledger = read_checked(spark, ledger_path, LEDGER_RECORD)
+    LEDGER_KEYS.build(ledger, ledger_path, files=[*_files_by_name(ledger)])
+
+
+def _files_by_name(ledger: DataFrame) -> dict[str, str]:
+    """Spark gives each file that it writes a name of its own, which stays when the ledger is moved."""
+    files = ledger.inputFiles()
+    by_name = {file.rpartition("/")[2]: file for file in files}
+    return by_name if len(by_name) == len(files) else dict(zip(files, files))
+
+
 def extend_ledger(spark: SparkSession, requests_path: str, ledger_path: str, secret: str) -> None:
     """Add a record, with payload hash and response, for each key that the ledger has not seen.
 
     Stored records never change, and a rerun finds every key known.
     """
-    check_schema(spark, ledger_path, LEDGER_RECORD)
-    requests = spark.read.schema(REQUEST).parquet(requests_path)
-    ledger = spark.read.schema(LEDGER_RECORD).parquet(ledger_path)
-
+    requests = read_checked(spark, requests_path, REQUEST)
     keyed = check_requests(requests.where(F.col("idempotency_key").isNotNull())).where(F.col("accepted"))
     records = (
-        collapse_retries(keyed)
-        .join(ledger, "idempotency_key", "left_anti")
+        without_used_keys(collapse_retries(keyed), ledger_path, keys_from=requests)
         .withColumns({"order_no": order_number(secret), "status": F.lit("INIT"), "created_at": F.col("received_at")})
         .withColumns({"request_hash": payload_hash(), "response_body": response_json()})
         .select(*LEDGER_RECORD.names)
@@ -82,7 +118,7 @@ def extend_ledger(spark: SparkSession, requests_path: str, ledger_path: str, sec
 def new_idempotency_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend a working copy of the ledger with the requests' unseen keys and return the records that it gained."""
     ledger_path = f"{new_work_dir(spark)}/ledger"
-    before = spark.read.schema(LEDGER_RECORD).parquet(f"{data_dir}/idempotency_record.parquet")
+    before = read_checked(spark, f"{data_dir}/idempotency_record.parquet", LEDGER_RECORD)
     before.write.parquet(ledger_path)
     extend_ledger(spark, f"{data_dir}/payment_request.parquet", ledger_path, TRIAL_SECRET)
 

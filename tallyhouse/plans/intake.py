@@ -17,24 +17,20 @@ from tallyhouse.functions.payments import (
     payload_hash,
     response_json,
 )
-from tallyhouse.plans.idempotency import ATTEMPT_COLUMNS, collapse_retries
-from tallyhouse.plans.order_table import create_order_table, require_storable
+from tallyhouse.plans.idempotency import ATTEMPT_COLUMNS, collapse_retries, without_used_keys
+from tallyhouse.plans.order_table import create_order_table, open_order_table, require_storable
 from tallyhouse.plans.validation import check_requests
+from tallyhouse.sources.files import FRESH_ATTEMPT, Bookmark, read_partitions
+from tallyhouse.sources.indexes import ORDER_NUMBERS
 from tallyhouse.sources.schemas import LEDGER_RECORD, ORDER, REQUEST, STORED_ORDER
 from tallyhouse.sources.storage import (
-    FRESH_ATTEMPT,
     ORDER_NUMBER_FILTER,
-    Bookmark,
-    check_schema,
     ensure_checkpoint_dir,
-    finish_interrupted_rewrite,
     new_work_dir,
+    read_checked,
     staged_rewrite,
 )
 
-# The keys of a batch of up to this many requests are broadcast, as hashes, so that the ledger need not be shuffled.
-BROADCAST_KEYS = 2_000_000
-
 
 def number_by_arrival(requests: DataFrame, last_id: int) -> DataFrame:
     """Sort distinct requests by arrival and add ``id``, counting on from ``last_id`` without gaps.
@@ -91,19 +87,16 @@ def resume_intake(table_path: str, ledger_path: str | None, spark: SparkSession)
     of all older files only the footers are read. A table or ledger that does not exist yet starts empty.
     """
     spark.createDataFrame([], STORED_ORDER).write.mode("ignore").partitionBy("business_date").parquet(table_path)
-    finish_interrupted_rewrite(spark, table_path, "business_date")
-    check_schema(spark, table_path, STORED_ORDER)
+    open_order_table(spark, table_path)
     complete_through = Bookmark(spark, f"{table_path}/_intake").read()
-    later = spark.read.schema(STORED_ORDER).parquet(table_path).where(F.col("id") > complete_through)
+    later = read_checked(spark, table_path, STORED_ORDER).where(F.col("id") > complete_through)
     last_id, later_keys = later.agg(F.max("id"), F.count("idempotency_key")).first()
 
     if ledger_path:
         spark.createDataFrame([], LEDGER_RECORD).write.mode("ignore").parquet(ledger_path)
-        check_schema(spark, ledger_path, LEDGER_RECORD)
     if ledger_path and later_keys:
         unrecorded = (
-            later.where(F.col("idempotency_key").isNotNull())
-            .join(spark.read.schema(LEDGER_RECORD).parquet(ledger_path), "idempotency_key", "left_anti")
+            without_used_keys(later.where(F.col("idempotency_key").isNotNull()), ledger_path)
             .withColumnRenamed("created_at", "received_at")
             .select(*LEDGER_RECORD.names)
         )
@@ -122,8 +115,9 @@ def append_payments(
 ) -> tuple[DataFrame, int]:
     """Store an order for each payment that has none yet, and a ledger record for each key. Returns orders and last id.
 
-    ``same_days`` holds the stored orders on the payments' business dates. An order's date and number both follow from
-    the time of its request, so earlier orders of these requests, and their numbers, are looked for only there.
+    ``same_days`` holds the stored orders on the payments' business dates. An order's date follows from the time of its
+    request, so earlier orders of these requests are looked for only there. The new numbers are checked against those of
+    all dates, through the index, and one that is taken stops the whole batch.
 
     The numbered orders are staged before they are appended, and each holds its ledger record in its own row. After a
     stop at any point, ``resume_intake`` therefore arrives at the same tables as an undisturbed run.
@@ -132,7 +126,7 @@ def append_payments(
     orders, appended = open_orders(unserved, last_id, zone, secret), Observation()
 
     def verify(rows: DataFrame) -> None:
-        require_storable(rows, ["order_no"], same_days)
+        require_storable(rows, ["order_no"], ORDER_NUMBERS.find(rows, table_path))
 
     with staged_rewrite(orders, table_path, "business_date", None, verify) as rows:
         (
@@ -155,22 +149,17 @@ def append_payments(
 def store_orders(accepted: DataFrame, table_path: str, zone: str, ledger_path: str | None, secret: str) -> DataFrame:
     """Append the orders that distinct accepted requests call for, and return them with any that already existed.
 
-    Of the order table only the requests' own dates are read, and of the ledger only the key column, once.
+    Of the order table only the requests' own dates are read, and of the indexes only the batch's own buckets.
     """
     spark = accepted.sparkSession
     last_id = resume_intake(table_path, ledger_path, spark)
-    dates, n_keys = accepted.agg(F.collect_set(business_date("received_at", zone)), F.count("idempotency_key")).first()
-    stored = spark.read.schema(STORED_ORDER).parquet(table_path)
-    same_days = stored.where(F.col("business_date").isin(dates) & (F.col("id") <= last_id))
+    [dates] = accepted.agg(F.collect_set(business_date("received_at", zone))).first()
+    same_days = read_partitions(spark, table_path, STORED_ORDER, "business_date", dates).where(F.col("id") <= last_id)
 
     if ledger_path:
         keyless = accepted.where(F.col("idempotency_key").isNull())
         keyed = accepted.where(F.col("idempotency_key").isNotNull())
-        used_keys = spark.read.schema(LEDGER_RECORD).parquet(ledger_path).select("idempotency_key")
-        if n_keys <= BROADCAST_KEYS:
-            hashes = F.broadcast(keyed.select(F.xxhash64("idempotency_key").alias("key_hash")))
-            used_keys = used_keys.join(hashes, F.xxhash64("idempotency_key") == F.col("key_hash"), "left_semi")
-        first_uses = collapse_retries(keyed).join(used_keys, "idempotency_key", "left_anti")
+        first_uses = without_used_keys(collapse_retries(keyed), ledger_path, keys_from=keyed)
         payments = first_uses.unionByName(keyless, allowMissingColumns=True)
     else:
         payments = accepted.withColumn("idempotency_key", F.lit(None).cast("string"))
@@ -194,7 +183,7 @@ def take_in_requests(
     Invalid requests go to ``rejected`` with all their error codes, and the answer for each order to ``responses``.
     The ``secret`` keeps the order numbers from being guessed.
     """
-    requests = spark.read.schema(REQUEST).parquet(requests_path)
+    requests = read_checked(spark, requests_path, REQUEST)
     checked = check_requests(requests).drop("amount_text").distinct().persist()
 
     rejected = checked.where(~F.col("accepted")).select(*REQUEST.names, "errors")
@@ -224,7 +213,7 @@ def idempotent_order_intake(spark: SparkSession, data_dir: str, zone: str = BUSI
     work_dir = new_work_dir(spark)
     table_path, ledger_path = f"{work_dir}/orders", f"{work_dir}/ledger"
     create_order_table(spark, f"{data_dir}/payment_order.parquet", table_path, zone)
-    spark.read.schema(LEDGER_RECORD).parquet(f"{data_dir}/idempotency_record.parquet").write.parquet(ledger_path)
+    read_checked(spark, f"{data_dir}/idempotency_record.parquet", LEDGER_RECORD).write.parquet(ledger_path)
     requests_path = f"{data_dir}/payment_request.parquet"
     take_in_requests(spark, requests_path, table_path, work_dir, zone, ledger_path, secret=TRIAL_SECRET)
 

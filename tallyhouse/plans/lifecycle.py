@@ -14,15 +14,15 @@ from tallyhouse.domain import BUSINESS_ZONE, FINAL_STATUSES, OPEN_STATUSES, ORDE
 from tallyhouse.functions.payments import business_date
 from tallyhouse.operators.hot_keys import salted_join
 from tallyhouse.operators.ordered import exact_percentile, with_running_sums
-from tallyhouse.plans.order_table import create_order_table
+from tallyhouse.plans.order_table import MUTABLE_COLUMNS, create_order_table
+from tallyhouse.sources.files import FRESH_ATTEMPT
 from tallyhouse.sources.schemas import MONEY_TOTAL, ORDER, ORDER_LOOKUP, STATEMENT_LINE, STATUS_EVENT, STORED_ORDER
 from tallyhouse.sources.storage import (
-    FRESH_ATTEMPT,
     ORDER_NUMBER_FILTER,
-    check_schema,
     ensure_checkpoint_dir,
     finish_interrupted_rewrite,
     new_work_dir,
+    read_checked,
     staged_rewrite,
 )
 
@@ -108,10 +108,9 @@ def merge_status_events(spark: SparkSession, events_path: str, table_path: str,
     ``changes``. Only the dates of those orders are rewritten, and a rerun finds nothing left to apply.
     """
     ensure_checkpoint_dir(spark)
+    events = read_checked(spark, events_path, STATUS_EVENT)
     finish_interrupted_rewrite(spark, table_path, "business_date")
-    check_schema(spark, table_path, STORED_ORDER)
-    stored = spark.read.schema(STORED_ORDER).parquet(table_path)
-    events = spark.read.schema(STATUS_EVENT).parquet(events_path)
+    stored = read_checked(spark, table_path, STORED_ORDER)
 
     last_updates = stored.select("order_no", "updated_at")
     pending = (
@@ -148,7 +147,7 @@ def merge_status_events(spark: SparkSession, events_path: str, table_path: str,
         )
         .select(*STORED_ORDER.names)
     )
-    with staged_rewrite(advanced, table_path, "business_date", dates) as rows:
+    with staged_rewrite(advanced, table_path, "business_date", dates, changing=MUTABLE_COLUMNS) as rows:
         (
             rows.hint("rebalance", "business_date")
             .sortWithinPartitions("business_date", "id")

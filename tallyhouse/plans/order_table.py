@@ -1,26 +1,29 @@
 """Keep the stored order table: set it up, look orders up, guard its constraints, append, upsert, delete and compact.
 
 The table is a Parquet folder partitioned by ``business_date``, with the rows of each file in id order. Parquet
-enforces no constraint and no unique key, so every job that adds orders checks them before it writes.
+enforces no constraint and no unique key, so every job that adds orders checks them before it writes. An index from
+order number to date follows every change. It tells whether a number is taken on any date, and where to look an order up.
 """
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.domain import BUSINESS_ZONE, CURRENCY_FORMAT, MAX_LENGTHS, ORDER_STATUSES, TEST_MERCHANTS
 from tallyhouse.functions.payments import UTC_TEXT_OPTIONS, business_date
 from tallyhouse.operators.hot_keys import salted_join
+from tallyhouse.sources.files import FRESH_ATTEMPT, read_partitions
+from tallyhouse.sources.indexes import ORDER_NUMBERS, ORDER_REFS, buckets_for
 from tallyhouse.sources.schemas import ORDER, ORDER_LOOKUP, ORIGIN_FIELDS, STORED_ORDER
 from tallyhouse.sources.storage import (
-    FRESH_ATTEMPT,
     ORDER_NUMBER_FILTER,
-    check_schema,
+    check_files,
     ensure_checkpoint_dir,
     finish_interrupted_rewrite,
     new_work_dir,
+    read_checked,
     staged_rewrite,
     stored_dates,
 )
@@ -32,7 +35,7 @@ MUTABLE_COLUMNS = ["status", "channel_ref", "updated_at"]
 
 
 class ConstraintError(ValueError):
-    """New orders would break a constraint or a unique key of the order table."""
+    """A load would break a constraint or a unique key of a stored table, or overwrite its live rows."""
 
 
 def create_order_table(
@@ -44,9 +47,8 @@ def create_order_table(
     stored once. Without one, any such row fails the load. A rerun ends in the same table, but a table that holds any
     other order, or another version of one, is refused and left untouched.
     """
-    check_schema(spark, export_path, ORDER)
+    export = read_checked(spark, export_path, ORDER).select(*ORDER.names)
     finish_interrupted_rewrite(spark, table_path, "business_date")
-    export = spark.read.schema(ORDER).parquet(export_path).select(*ORDER.names)
 
     if quarantine_path:
         judged = judge_export(export)
@@ -55,8 +57,7 @@ def create_order_table(
         require_storable(export, UNIQUE_KEYS)
 
     if stored_dates(spark, table_path, "business_date"):
-        check_schema(spark, table_path, STORED_ORDER)
-        stored = spark.read.schema(STORED_ORDER).parquet(table_path).select(*ORDER.names, "business_date")
+        stored = read_checked(spark, table_path, STORED_ORDER).select(*ORDER.names, "business_date")
         other = stored.subtract(export.withColumn("business_date", business_date("created_at", zone))).first()
         if other:
             raise ConstraintError(f"{table_path} is in use: its order {other.id} is not among those to be loaded")
@@ -64,16 +65,41 @@ def create_order_table(
     if quarantine_path:
         refused = judged.where(F.col("outcome") != "LOADED")
         refused.hint("rebalance").write.mode("overwrite").parquet(quarantine_path)
+
+    for index in (ORDER_NUMBERS, ORDER_REFS):
+        index.discard(spark, table_path)
+    export, loaded = export.withColumn("business_date", business_date("created_at", zone)), Observation()
     (
         export.withColumns({field.name: F.lit(None).cast(field.dataType) for field in ORIGIN_FIELDS})
-        .withColumn("business_date", business_date("created_at", zone))
+        .select(*STORED_ORDER.names)
         .hint("rebalance", "business_date")
+        .observe(loaded, F.count("*").alias("orders"))
         .sortWithinPartitions("business_date", "id")
         .write.mode("overwrite")
         .options(partitionOverwriteMode="dynamic", **ORDER_NUMBER_FILTER)
         .partitionBy("business_date")
         .parquet(table_path)
     )
+    ORDER_NUMBERS.build(export, table_path, buckets_for(loaded.get["orders"]))
+
+
+def open_order_table(spark: SparkSession, table_path: str) -> None:
+    """Bring the table and its indexes into agreement after a stop, and index the order numbers if they are not yet."""
+    finish_interrupted_rewrite(spark, table_path, "business_date")
+    if not ORDER_NUMBERS.layout(spark, table_path).read():
+        ORDER_NUMBERS.build(read_checked(spark, table_path, STORED_ORDER), table_path)
+
+
+def rebuild_order_indexes(spark: SparkSession, table_path: str) -> None:
+    """Build the table's indexes anew, which folds their changes into one file per bucket.
+
+    The index of order numbers also gets as many buckets as the table's size now calls for.
+    """
+    finish_interrupted_rewrite(spark, table_path, "business_date")
+    orders = read_checked(spark, table_path, STORED_ORDER)
+    ORDER_NUMBERS.build(orders, table_path)
+    if layout := ORDER_REFS.layout(spark, table_path).read():
+        ORDER_REFS.build(orders, table_path, layout["buckets"])
 
 
 def judge_export(export: DataFrame) -> DataFrame:
@@ -137,16 +163,14 @@ def scan_orders(spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE) -
     """Set up the order table from the export, check its schema and read it back."""
     table_path = f"{new_work_dir(spark)}/orders"
     create_order_table(spark, f"{data_dir}/payment_order.parquet", table_path, zone)
-
-    check_schema(spark, table_path, STORED_ORDER)
-    return spark.read.schema(STORED_ORDER).parquet(table_path).select(*ORDER.names, "business_date")
+    return read_checked(spark, table_path, STORED_ORDER).select(*ORDER.names, "business_date")
 
 
 def load_business_day(spark: SparkSession, table_path: str, day: date) -> DataFrame:
-    """Load one business day. The filter names the partition column, so the files of other days are never opened."""
-    check_schema(spark, table_path, STORED_ORDER, [day])
-    orders = spark.read.schema(STORED_ORDER).parquet(table_path)
-    return orders.where(F.col("business_date") == day).select(*ORDER.names, "business_date")
+    """Load one business day. The files of other days are neither listed nor opened."""
+    orders = read_partitions(spark, table_path, STORED_ORDER, "business_date", [day])
+    check_files(spark, orders.inputFiles(), STORED_ORDER)
+    return orders.select(*ORDER.names, "business_date")
 
 
 def orders_for_day(
@@ -164,14 +188,21 @@ def merchant_orders(spark: SparkSession, data_dir: str, merchants: Sequence[str]
     return orders.where(F.col("merchant_id").isin(list(merchants))).select(*ORDER.names)
 
 
-def find_order(spark: SparkSession, table_path: str, order_no: str | None) -> DataFrame:
+def find_order(spark: SparkSession, table_path: str, order_no: str | None, beside_writer: bool = False) -> DataFrame:
     """The stored order with exactly this number, on whatever date, or no row.
 
-    The filter reaches the scan, where the files' Bloom filters rule out the row groups that do not hold the number.
+    One bucket of the index gives the date, and within that date the files' Bloom filters give the row group. A change
+    that a stopped job left half done is completed first. While another job may be writing, look ``beside_writer``,
+    which changes nothing and finds the orders of all completed changes.
     """
-    check_schema(spark, table_path, STORED_ORDER)
-    orders = spark.read.schema(STORED_ORDER).parquet(table_path)
-    return orders.where(F.col("order_no") == order_no).select(*ORDER.names, "business_date")
+    if not beside_writer:
+        open_order_table(spark, table_path)
+    is_wanted = F.col("order_no") == order_no
+    asked = spark.range(1, numPartitions=1).select(F.lit(order_no).cast("string").alias("order_no"))
+    entry = ORDER_NUMBERS.find(asked, table_path).where(is_wanted).first()
+    if not entry:
+        return spark.createDataFrame([], STORED_ORDER).limit(0).select(*ORDER.names, "business_date")
+    return load_business_day(spark, table_path, entry.business_date).where(is_wanted)
 
 
 def lookup_order(spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE) -> DataFrame:
@@ -280,17 +311,21 @@ def immutable_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_staged_orders(spark: SparkSession, staged_path: str, table_path: str, output_dir: str, zone: str) -> None:
     """Append the staged rows that the table's constraints and unique keys allow, and write the rest to ``refused``.
 
+    The index tells which order numbers are taken, on whatever date, and of the ids only the batch's own range is read.
     A rerun finds the keys of the appended rows taken and adds nothing.
     """
     ensure_checkpoint_dir(spark)
-    finish_interrupted_rewrite(spark, table_path, "business_date")
-    check_schema(spark, table_path, STORED_ORDER)
-    stored = spark.read.schema(STORED_ORDER).parquet(table_path)
-    staged = spark.read.schema(ORDER).parquet(staged_path)
+    staged = read_checked(spark, staged_path, ORDER)
+    open_order_table(spark, table_path)
+    in_id_range = F.col("id").between(*staged.agg(F.min("id"), F.max("id")).first())
+    holders = {
+        "id": read_checked(spark, table_path, STORED_ORDER).where(in_id_range),
+        "order_no": ORDER_NUMBERS.find(staged, table_path),
+    }
 
     rows = staged.distinct().withColumn("reason", F.nullif(broken_constraints(), F.lit("")))
     for key in UNIQUE_KEYS:
-        taken = stored.select(key, F.lit(f"{key}:ALREADY_STORED").alias("clash"))
+        taken = holders[key].select(key, F.lit(f"{key}:ALREADY_STORED").alias("clash"))
         rows = salted_join(rows, taken, [key], "left", sample_from=staged)
         rows = rows.withColumn("reason", F.coalesce("reason", "clash")).drop("clash")
     rows = rows.checkpoint()
@@ -306,18 +341,21 @@ def append_staged_orders(spark: SparkSession, staged_path: str, table_path: str,
 
     refused = rows.where(F.col("reason").isNotNull())
     refused.hint("rebalance").write.mode("overwrite").parquet(f"{output_dir}/refused")
-    (
+    new_orders = (
         rows.where(F.col("reason").isNull())
         .drop("reason")
         .withColumns({field.name: F.lit(None).cast(field.dataType) for field in ORIGIN_FIELDS})
         .withColumn("business_date", business_date("created_at", zone))
-        .hint("rebalance", "business_date")
-        .sortWithinPartitions("business_date", "id")
-        .write.mode("append")
-        .options(**FRESH_ATTEMPT, **ORDER_NUMBER_FILTER)
-        .partitionBy("business_date")
-        .parquet(table_path)
     )
+    with staged_rewrite(new_orders, table_path, "business_date", None) as copy:
+        (
+            copy.hint("rebalance", "business_date")
+            .sortWithinPartitions("business_date", "id")
+            .write.mode("append")
+            .options(**FRESH_ATTEMPT, **ORDER_NUMBER_FILTER)
+            .partitionBy("business_date")
+            .parquet(table_path)
+        )
     rows.unpersist()
 
 
@@ -333,7 +371,7 @@ def append_orders(spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE)
     return after.join(before.select("id", F.lit(False).alias("is_new")), "id", "left").fillna({"is_new": True})
 
 
-def judge_staged_versions(staged: DataFrame, stored: DataFrame) -> DataFrame:
+def judge_staged_versions(staged: DataFrame, stored: DataFrame, taken_numbers: DataFrame) -> DataFrame:
     """Give the staged rows either a ``reason`` to refuse them or a ``merge_action``; outdated versions get neither."""
     ensure_checkpoint_dir(staged.sparkSession)
     checked = staged.select(*ORDER.names, broken_constraints().alias("reason")).distinct().checkpoint()
@@ -353,7 +391,7 @@ def judge_staged_versions(staged: DataFrame, stored: DataFrame) -> DataFrame:
     contested_numbers = (
         candidates.where(is_new & ~is_tied)
         .select("order_no")
-        .unionByName(stored.select("order_no"))
+        .unionByName(taken_numbers.select("order_no"))
         .groupBy("order_no")
         .agg((F.count("*") > 1).alias("number_contested"))
         .where(F.col("number_contested"))
@@ -378,11 +416,10 @@ def merge_staged_orders(spark: SparkSession, staged_path: str, table_path: str,
     Invalid and conflicting rows go to ``refused`` with the reason. The ids that were inserted or updated are added to
     the log ``changes``. Only the dates of those orders are rewritten, and a rerun finds nothing left to change.
     """
-    finish_interrupted_rewrite(spark, table_path, "business_date")
-    check_schema(spark, table_path, STORED_ORDER)
-    stored = spark.read.schema(STORED_ORDER).parquet(table_path)
-    staged = spark.read.schema(ORDER).parquet(staged_path)
-    judged = judge_staged_versions(staged, stored).checkpoint()
+    staged = read_checked(spark, staged_path, ORDER)
+    open_order_table(spark, table_path)
+    stored = read_checked(spark, table_path, STORED_ORDER)
+    judged = judge_staged_versions(staged, stored, ORDER_NUMBERS.find(staged, table_path)).checkpoint()
 
     refused = judged.where(F.col("reason").isNotNull()).drop("merge_action")
     refused.hint("rebalance").write.mode("overwrite").parquet(f"{output_dir}/refused")
@@ -429,8 +466,7 @@ def upsert_orders(spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE)
 def delete_merchant_orders(spark: SparkSession, table_path: str, merchants: Sequence[str]) -> None:
     """Remove every order of the given merchants, rewriting only the dates on which they have any."""
     finish_interrupted_rewrite(spark, table_path, "business_date")
-    check_schema(spark, table_path, STORED_ORDER)
-    stored = spark.read.schema(STORED_ORDER).parquet(table_path)
+    stored = read_checked(spark, table_path, STORED_ORDER)
     is_deleted = F.col("merchant_id").isin(list(merchants))
 
     dates = [row.business_date for row in stored.where(is_deleted).select("business_date").distinct().collect()]
@@ -456,6 +492,18 @@ def delete_merchants(
     return spark.read.schema(STORED_ORDER).parquet(table_path).select(*ORDER.names, "business_date")
 
 
+def order_number_index(
+    spark: SparkSession, data_dir: str, merchants: Sequence[str] = TEST_MERCHANTS, zone: str = BUSINESS_ZONE
+) -> DataFrame:
+    """Append the staged rows to a working copy of the table, delete some merchants, and return what its index holds."""
+    work_dir = new_work_dir(spark)
+    table_path = f"{work_dir}/orders"
+    create_order_table(spark, f"{data_dir}/payment_order.parquet", table_path, zone)
+    append_staged_orders(spark, f"{data_dir}/staged_order.parquet", table_path, work_dir, zone)
+    delete_merchant_orders(spark, table_path, merchants)
+    return ORDER_NUMBERS.entries(spark, table_path)
+
+
 def compact_orders(spark: SparkSession, table_path: str, file_megabytes: int = 256) -> DataFrame:
     """Rewrite the dates that small appends have left with more files than their size calls for.
 
@@ -464,8 +512,7 @@ def compact_orders(spark: SparkSession, table_path: str, file_megabytes: int = 2
     """
     ensure_checkpoint_dir(spark)
     finish_interrupted_rewrite(spark, table_path, "business_date")
-    check_schema(spark, table_path, STORED_ORDER)
-    stored = spark.read.schema(STORED_ORDER).parquet(table_path)
+    stored = read_checked(spark, table_path, STORED_ORDER)
 
     layout = (
         stored.select("business_date", "_metadata.file_name", "_metadata.file_size")
@@ -487,7 +534,7 @@ def compact_orders(spark: SparkSession, table_path: str, file_megabytes: int = 2
             raise RuntimeError(f"{table_path}: the copy differs from the stored rows, which are left as they were")
 
     if fragmented:
-        with staged_rewrite(old_rows, table_path, "business_date", dates, require_same_rows) as rows:
+        with staged_rewrite(old_rows, table_path, "business_date", dates, require_same_rows, ()) as rows:
             # The layout has one row per date, so the calendar bounds the broadcast.
             file_number = F.pmod(F.xxhash64("id"), F.col("files_wanted"))
             (

@@ -103,6 +103,10 @@ SELECT * EXCLUDE (is_new), (created_at AT TIME ZONE 'America/Toronto')::DATE AS
 FROM (SELECT *, false AS is_new FROM payment_order UNION ALL SELECT *, true FROM appended)
 """
 
+ORDER_NUMBER_INDEX_SQL = f"""
+SELECT order_no, id, business_date FROM ({APPEND_ORDERS_SQL}) WHERE merchant_id NOT IN ('M-LOADTEST', 'M-WARMUP')
+"""
+
 UPSERT_ORDERS_SQL = f"""
 WITH candidates AS (
     SELECT * FROM ({VALID_STAGED_ORDERS_SQL})

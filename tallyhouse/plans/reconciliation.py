@@ -20,15 +20,9 @@ from tallyhouse.operators.hot_keys import find_hot_keys, salted_join
 from tallyhouse.operators.ordered import with_running_sums
 from tallyhouse.plans.lifecycle import merge_status_events
 from tallyhouse.plans.order_table import create_order_table
+from tallyhouse.sources.files import FRESH_ATTEMPT
 from tallyhouse.sources.schemas import DAILY_REPORT, ITEM, MONEY_TOTAL, ORDER, STATEMENT_LINE
-from tallyhouse.sources.storage import (
-    FRESH_ATTEMPT,
-    check_schema,
-    clear_dates,
-    date_of_file,
-    new_work_dir,
-    stored_dates,
-)
+from tallyhouse.sources.storage import check_schema, clear_dates, date_of_file, new_work_dir, stored_dates
 
 MATCH_KEY = ["business_date", "channel_ref"]
 CHANNEL_SIDE = ["line_id", "channel_amount", "channel_currency", "channel_status"]
@@ -44,8 +38,40 @@ def match_items(orders: DataFrame, lines: DataFrame) -> DataFrame:
     Besides the item columns, the result has the order's ``order_no`` and ``merchant_id``. Both sides are shuffled
     once, together.
     """
+    entries, has_order = _side_by_side(orders, lines), F.col("order_id").isNotNull()
+
+    # A placeholder ref can hold a large share of a day. Such keys are few, so their first order and line are found
+    # beforehand and broadcast. All their other rows are duplicates whatever they meet, and go to any task, as do the
+    # lines without a ref.
+    hot_firsts = (
+        entries.where(F.xxhash64(*MATCH_KEY).isin(find_hot_keys(entries, MATCH_KEY)))
+        .groupBy(*MATCH_KEY)
+        .agg(
+            F.min(F.when(has_order, F.struct("created_at", "order_id")))["order_id"].alias("first_order_id"),
+            F.min("line_id").alias("first_line_id"),
+        )
+    )
+    surplus = (F.col("order_id") != F.col("first_order_id")) | (F.col("line_id") != F.col("first_line_id"))
+    loner = F.when(F.col("surplus") | F.col("channel_ref").isNull(), F.struct("order_id", "line_id"))
+    marked = entries.join(F.broadcast(hot_firsts), MATCH_KEY, "left").withColumn("surplus", surplus)
+    return _classify(_pair_firsts(marked.withColumn("loner", loner), ["channel_ref", "loner"]))
+
+
+def match_bucketed_items(orders: DataFrame, lines: DataFrame, lines_without_ref: DataFrame) -> DataFrame:
+    """``match_items`` without a shuffle, for sides that are bucketed alike by ref and ``piece`` and have no hot ref."""
+    # A union keeps the buckets of its sides only if it has their columns under new names.
+    entries = _side_by_side(orders, lines, "piece").withColumnsRenamed({"channel_ref": "ref", "piece": "part"})
+    paired = _pair_firsts(entries.withColumn("surplus", F.lit(False)), ["ref", "part"])
+    paired = paired.withColumnRenamed("ref", "channel_ref")
+    strays = _side_by_side(orders.limit(0), lines_without_ref)
+    return _classify(paired.unionByName(strays, allowMissingColumns=True))
+
+
+def _side_by_side(orders: DataFrame, lines: DataFrame, *carried: str) -> DataFrame:
+    """The orders that have a ref and all lines in one table, each with its own side of the item columns."""
     local = orders.where(F.col("channel_ref").isNotNull()).select(
         *MATCH_KEY,
+        *carried,
         "order_no",
         "merchant_id",
         "created_at",
@@ -57,37 +83,25 @@ def match_items(orders: DataFrame, lines: DataFrame) -> DataFrame:
     channel = lines.select(
         F.col("statement_date").alias("business_date"),
         "channel_ref",
+        *carried,
         "line_id",
         F.col("amount").alias("channel_amount"),
         F.col("currency").alias("channel_currency"),
         F.col("status").alias("channel_status"),
     )
-    entries = local.unionByName(channel, allowMissingColumns=True)
-    has_order, has_line = F.col("order_id").isNotNull(), F.col("line_id").isNotNull()
+    return local.unionByName(channel, allowMissingColumns=True)
 
-    # A placeholder ref can hold a large share of a day. Such keys are few, so their first order and line are found
-    # beforehand and broadcast. All their other rows are duplicates whatever they meet, and go to any task, as do the
-    # lines without a ref.
-    hot_firsts = (
-        entries.where(F.xxhash64(*MATCH_KEY).isin(find_hot_keys(entries, MATCH_KEY)))
-        .groupBy(*MATCH_KEY)
-        .agg(
-            F.min(F.when(has_order, F.struct("created_at", "order_id")))["order_id"].alias("first_order_id"),
-            F.min("line_id").alias("first_line_id"),
-        )
-    )
-    surplus = (F.col("order_id") != F.col("first_order_id")) | (F.col("line_id") != F.col("first_line_id"))
-    loner = F.when(F.col("surplus") | F.col("channel_ref").isNull(), F.struct("order_id", "line_id"))
+
+def _pair_firsts(entries: DataFrame, group: list[str]) -> DataFrame:
+    """Merge the first line of each date and ``group`` into its first order, and mark others ``is_duplicate``."""
+    has_order, has_line = F.col("order_id").isNotNull(), F.col("line_id").isNotNull()
 
     # Lines sort before orders and run downward, which puts the first line right before the first order.
-    lined_up = Window.partitionBy("channel_ref", "business_date", "loner")
+    lined_up = Window.partitionBy(*group, "business_date")
     lined_up = lined_up.orderBy("created_at", "order_id", F.desc("line_id"))
     line = F.when(has_line, F.struct(*CHANNEL_SIDE))
-    items = (
-        entries.join(F.broadcast(hot_firsts), MATCH_KEY, "left")
-        .withColumn("surplus", surplus)
-        .withColumn("loner", loner)
-        .withColumns(
+    return (
+        entries.withColumns(
             {
                 "line": F.coalesce(line, F.lag(line).over(lined_up)),
                 "follows_order": F.lag("order_id").over(lined_up).isNotNull(),
@@ -97,9 +111,13 @@ def match_items(orders: DataFrame, lines: DataFrame) -> DataFrame:
         )
         .where(has_order | ~F.col("precedes_order"))
         .withColumns({name: F.col(f"line.{name}") for name in CHANNEL_SIDE})
+        .withColumn("is_duplicate", F.col("surplus") | F.col("follows_order") | F.col("precedes_line"))
     )
 
-    is_duplicate = F.col("surplus") | F.col("follows_order") | F.col("precedes_line")
+
+def _classify(items: DataFrame) -> DataFrame:
+    has_order, has_line = F.col("order_id").isNotNull(), F.col("line_id").isNotNull()
+    is_duplicate = F.col("is_duplicate")
     result = (
         F.when(is_duplicate & has_order, "DUPLICATE_IN_LOCAL")
         .when(is_duplicate, "DUPLICATE_IN_CHANNEL")

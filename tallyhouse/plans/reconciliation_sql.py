@@ -41,8 +41,9 @@ GROUP BY business_date, local_currency, channel_currency, result
 
 DAILY_RECONCILIATION_SQL = f"WITH items AS ({RECONCILE_SQL}) {REPORT_ITEMS_SQL}"
 
-RESOLVE_DAY_BOUNDARY_SQL = f"""
-WITH items AS ({RECONCILE_SQL}), neighbours AS (
+# The relation items, which the enclosing query defines, after pairing across midnight.
+PAIR_ITEMS_SQL = """
+WITH neighbours AS (
     SELECT o.business_date, l.business_date AS statement_date, channel_ref, o.order_id, l.line_id, o.local_amount,
         o.local_currency, l.channel_amount, l.channel_currency,
         CASE WHEN o.local_currency <> l.channel_currency THEN 'CURRENCY_MISMATCH'
@@ -69,6 +70,8 @@ WHERE NOT EXISTS (FROM pairs WHERE pairs.order_id = items.order_id)
     AND NOT EXISTS (FROM pairs WHERE pairs.line_id = items.line_id)
 """
 
+RESOLVE_DAY_BOUNDARY_SQL = f"WITH items AS ({RECONCILE_SQL}) FROM ({PAIR_ITEMS_SQL})"
+
 DUPLICATE_CHANNEL_REFS_SQL = f"""
 SELECT side, row_id, business_date, channel_ref, row_number() OVER same_ref AS occurrence,
     first(row_id) OVER same_ref AS kept_id, amount, currency,

@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 from tallyhouse.domain import BUSINESS_ZONE, CURRENCY_FORMAT, FINAL_STATUSES
 from tallyhouse.functions.json_text import quote_numbers, with_json_object
 from tallyhouse.operators.ordered import with_running_sums
+from tallyhouse.plans.order_table import ConstraintError
 from tallyhouse.plans.reconciliation import REPORT_KEY, reconcile_days, restate_changed_days
+from tallyhouse.sources.files import FRESH_ATTEMPT
+from tallyhouse.sources.indexes import LINE_REFS
 from tallyhouse.sources.schemas import DAILY_REPORT, FEED_LINE, STATEMENT_LINE
 from tallyhouse.sources.storage import (
-    FRESH_ATTEMPT,
-    check_schema,
     ensure_checkpoint_dir,
     finish_interrupted_rewrite,
     new_work_dir,
+    read_checked,
     staged_rewrite,
+    stored_dates,
 )
 
 # The fields of a statement line, in the order of the CSV header. All are read as text and checked before any cast.
@@ -80,7 +83,7 @@ def parse_statement_lines(feed: DataFrame) -> DataFrame:
 
 def load_statement_feed(spark: SparkSession, feed_path: str, output_dir: str) -> None:
     """Write the feed's good lines to ``lines`` by statement date, and the bad ones to ``bad_lines`` with the reason."""
-    feed = spark.read.schema(FEED_LINE).parquet(feed_path)
+    feed = read_checked(spark, feed_path, FEED_LINE)
     parsed = parse_statement_lines(feed).persist()
 
     bad_lines = parsed.where(F.col("problem").isNotNull()).select(*FEED_LINE.names, "problem")
@@ -107,10 +110,19 @@ def read_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def create_statement_table(spark: SparkSession, export_path: str, statement_path: str) -> None:
-    """Store an export of statement lines by statement date. A rerun replaces the export's dates."""
-    check_schema(spark, export_path, STATEMENT_LINE)
+    """Store an export of statement lines by statement date.
+
+    A rerun ends in the same table, but a table that holds any other line, or another version of one, is refused and
+    left untouched.
+    """
+    export = read_checked(spark, export_path, STATEMENT_LINE).select(*STATEMENT_LINE.names)
     finish_interrupted_rewrite(spark, statement_path, "statement_date")
-    export = spark.read.schema(STATEMENT_LINE).parquet(export_path)
+    if stored_dates(spark, statement_path, "statement_date"):
+        stored = read_checked(spark, statement_path, STATEMENT_LINE).select(*STATEMENT_LINE.names)
+        if other := stored.subtract(export).first():
+            raise ConstraintError(f"{statement_path} is in use: its line {other.line_id} is not among those given")
+
+    LINE_REFS.discard(spark, statement_path)
     (
         export.hint("rebalance", "statement_date")
         .write.mode("overwrite")
@@ -127,10 +139,9 @@ def merge_statement_feed(spark: SparkSession, feed_path: str, statement_path: st
     rewritten. A tie in delivery time goes to the stored line, so loading the same files again changes nothing.
     """
     ensure_checkpoint_dir(spark)
+    feed = read_checked(spark, feed_path, FEED_LINE)
     finish_interrupted_rewrite(spark, statement_path, "statement_date")
-    check_schema(spark, statement_path, STATEMENT_LINE)
-    stored = spark.read.schema(STATEMENT_LINE).parquet(statement_path)
-    feed = spark.read.schema(FEED_LINE).parquet(feed_path)
+    stored = read_checked(spark, statement_path, STATEMENT_LINE)
     parsed = parse_statement_lines(feed).persist()
 
     bad_lines = parsed.where(F.col("problem").isNotNull()).select(*FEED_LINE.names, "problem")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse.domain import CURRENCY_FORMAT, MAX_LENGTHS
 from tallyhouse.functions.json_text import quote_numbers, with_json_object
 from tallyhouse.sources.schemas import MONEY, REQUEST
-from tallyhouse.sources.storage import new_work_dir
+from tallyhouse.sources.storage import new_work_dir, read_checked
 
 # How an amount may be written: any decimal numeral in a string, but no exponent in a bare JSON number.
 QUOTED_AMOUNT = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
@@ -123,7 +123,7 @@ def ingest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_requests(spark: SparkSession, requests_path: str, output_dir: str) -> None:
     """Write valid requests to ``accepted`` with typed amounts, and the rest to ``rejected`` with body and errors."""
-    requests = spark.read.schema(REQUEST).parquet(requests_path)
+    requests = read_checked(spark, requests_path, REQUEST)
     checked = check_requests(requests).drop("amount_text").distinct().persist()
 
     accepted = checked.where(F.col("accepted")).drop("body", "errors", "accepted")

@@ -1,6 +1,7 @@
 """The declared schema of every table. Nothing is inferred from the data."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DateType,
     DecimalType,
     DoubleType,
@@ -140,6 +141,16 @@ ITEM = StructType(
     ]
 )
 
+# An item of a night's report, with its line's own date and with what that night did to its order.
+NIGHT_ITEM = StructType(
+    [
+        *ITEM.fields,
+        StructField("statement_date", DateType()),
+        StructField("is_new", BooleanType()),
+        StructField("has_advanced", BooleanType()),
+    ]
+)
+
 DAILY_REPORT = StructType(
     [
         StructField("business_date", DateType()),

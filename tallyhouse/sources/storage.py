@@ -5,11 +5,11 @@ Every table takes one writer at a time, on a file system that renames folders at
 
 import logging
 import re
-import secrets
 import tempfile
 import uuid
 from collections.abc import Callable, Collection, Iterator
-from contextlib import closing, contextmanager
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import date
 from urllib.parse import unquote, urlparse
 
@@ -19,11 +19,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-log = logging.getLogger(__name__)
+from tallyhouse.sources.files import FRESH_ATTEMPT, hadoop_path, read_partitions
+from tallyhouse.sources.indexes import FOLLOWING_INDEXES
 
-# Writer options for appends. A killed job leaves its finished tasks in _temporary/<attempt id>, and the next append
-# with the same id, by default always 0, would commit them along with its own.
-FRESH_ATTEMPT = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
+log = logging.getLogger(__name__)
 
 # Writer options for order files: a Bloom filter, sized to fit, lets a lookup by number skip almost every row group.
 ORDER_NUMBER_FILTER = {
@@ -33,6 +32,7 @@ ORDER_NUMBER_FILTER = {
 
 # Up to this many footers are read by the driver, which is quicker than starting a job. More are read by the executors.
 FOOTERS_ON_DRIVER = 500
+FOOTER_THREADS = 32
 
 
 class SchemaDriftError(ValueError):
@@ -64,26 +64,25 @@ def check_schema(spark: SparkSession, path: str, declared: StructType, dates: Co
     """Fail, naming file and column, if any file lacks a declared column, or has it out of order or with another type.
 
     A reader that is handed the schema would fill a renamed column with nulls without a word, and a rewrite would then
-    store those nulls. The files are grouped by the layout in their footers, and Spark judges one file of each layout.
-    A job that reads only some ``dates`` of a table stored by date has only their files checked.
+    store those nulls. A job that reads only some ``dates`` of a table stored by date has only their files checked.
     """
     files = spark.read.schema(declared).parquet(path).inputFiles()
     if dates is not None:
         wanted = {*dates, None}
         files = [file for file in files if date_of_file(file) in wanted]
+    check_files(spark, files, declared)
 
-    if len(files) <= FOOTERS_ON_DRIVER:
-        examples = {_footer_layout(file): file for file in files}.values()
-    else:
 
-        @F.arrow_udf("string")
-        def layout(names: pa.Array) -> pa.Array:
-            return pa.array(map(_footer_layout, names.to_pylist()), pa.string())
+def read_checked(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+    """The rows of exactly those files under a path that were there to be checked, and that passed ``check_schema``."""
+    rows = spark.read.schema(declared).parquet(path)
+    check_files(spark, rows.inputFiles(), declared)
+    return rows
 
-        listing = spark.createDataFrame(pa.table({"file": files})).repartition(len(files) // 100 + 1)
-        examples = [file for _, file in listing.groupBy(layout("file")).agg(F.min("file")).collect()]
 
-    for file in sorted(examples):
+def check_files(spark: SparkSession, files: list[str], declared: StructType) -> None:
+    """``check_schema`` for a list of file URIs. Spark judges one file of each layout, however many there are."""
+    for file in sorted(_one_file_per_layout(spark, files)):
         found = spark.read.parquet(unquote(file)).schema
         for field in declared:
             if f"/{field.name}=" in file:
@@ -102,8 +101,39 @@ def check_schema(spark: SparkSession, path: str, declared: StructType, dates: Co
                 raise SchemaDriftError(f"{file}: column {name} is out of order, {found_name} stands in its place")
 
 
+def _one_file_per_layout(spark: SparkSession, files: list[str]) -> Collection[str]:
+    """Group the files by the columns in their footers, with one Spark job at most.
+
+    Python tasks cannot reach a file system that only Hadoop knows, so there the footers are read by threads of the JVM.
+    """
+    if len(files) <= 1:
+        return files
+    if _footer_layout(files[0]) == files[0]:
+        reader, settings = spark._jvm.org.apache.parquet.hadoop.ParquetFileReader, spark._jsc.hadoopConfiguration()
+        schema_only = spark._jvm.org.apache.parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
+        to_path = spark._jvm.org.apache.hadoop.fs.Path
+
+        def layout_of(file: str) -> str:
+            footer = reader.readFooter(settings, to_path(unquote(file)), schema_only)
+            return footer.getFileMetaData().getSchema().toString()
+
+    elif len(files) <= FOOTERS_ON_DRIVER:
+        layout_of = _footer_layout
+    else:
+
+        @F.arrow_udf("string")
+        def layout(names: pa.Array) -> pa.Array:
+            return pa.array(map(_footer_layout, names.to_pylist()), pa.string())
+
+        listing = spark.createDataFrame(pa.table({"file": files})).repartition(len(files) // 100 + 1)
+        return [file for _, file in listing.groupBy(layout("file")).agg(F.min("file")).collect()]
+
+    with ThreadPoolExecutor(min(FOOTER_THREADS, len(files) // 20 + 1)) as threads:
+        return dict(zip(threads.map(layout_of, files), files)).values()
+
+
 def _footer_layout(file: str) -> str:
-    """The column names and types in a file's footer. A file that only Spark can open counts as a layout of its own."""
+    """The column names and types in a file's footer. A file that pyarrow cannot open counts as a layout of its own."""
     try:
         columns = pq.read_metadata(file.replace("s3a://", "s3://", 1)).schema
     except (OSError, pa.ArrowException):
@@ -119,7 +149,7 @@ def date_of_file(file: str) -> date | None:
 
 def stored_dates(spark: SparkSession, table_path: str, date_column: str) -> set[date]:
     """The dates for which a table has a partition folder."""
-    files, pattern = _hadoop_path(spark, f"{table_path}/{date_column}=*")
+    files, pattern = hadoop_path(spark, f"{table_path}/{date_column}=*")
     return {date.fromisoformat(entry.getPath().getName().partition("=")[2]) for entry in files.globStatus(pattern)}
 
 
@@ -130,7 +160,7 @@ def clear_dates(rows: DataFrame, table_path: str, date_column: str, dates: Colle
     """
     no_rows = rows.drop(date_column).limit(0)
     for day in dates:
-        files, partition = _hadoop_path(rows.sparkSession, f"{table_path}/{date_column}={day}")
+        files, partition = hadoop_path(rows.sparkSession, f"{table_path}/{date_column}={day}")
         if files.exists(partition):
             no_rows.write.mode("overwrite").parquet(partition.toString())
 
@@ -142,6 +172,7 @@ def staged_rewrite(
     date_column: str,
     dates: Collection[date] | None,
     verify: Callable[[DataFrame], None] | None = None,
+    changing: Collection[str] | None = None,
 ) -> Iterator[DataFrame]:
     """Guard a block that overwrites some ``dates`` of a table with ``rows``, or with no dates given, appends them.
 
@@ -149,9 +180,12 @@ def staged_rewrite(
     files. The rows are therefore saved beside the table first, and the block writes from that copy. If it does not
     finish, the next job does so with ``finish_interrupted_rewrite``. Those of the ``dates`` that get no rows are left
     empty. ``verify`` may inspect the copy and raise before the table is touched. Appended rows need a unique ``id``.
+
+    The table's indexes are part of the same change: what they gain and lose is staged too, and added after the block.
+    A rewrite that keeps every row names the columns that it is ``changing``, which spares the indexes without them.
     """
     spark = rows.sparkSession
-    files, copy_path = _hadoop_path(spark, f"{table_path}/_staging/rows")
+    files, copy_path = hadoop_path(spark, f"{table_path}/_staging/rows")
     written = Observation()
     observed = rows.observe(written, F.collect_set(date_column).alias("dates"))
     observed.write.mode("overwrite").parquet(copy_path.toString())
@@ -163,7 +197,16 @@ def staged_rewrite(
             files.delete(copy_path, True)
             raise
 
-    _, markers = _hadoop_path(spark, f"{table_path}/_staging/{uuid.uuid4().hex}")
+    _, markers = hadoop_path(spark, f"{table_path}/_staging/{uuid.uuid4().hex}")
+    staged = [copy_path]
+    for index in FOLLOWING_INDEXES:
+        if (changing is None or set(changing) & set(index.columns)) and index.layout(spark, table_path).read():
+            files.createNewFile(markers.suffix(f"/{index.name}"))
+            if dates is not None:
+                staged.append(hadoop_path(spark, f"{table_path}/_staging/{index.name}")[1])
+                old_rows = read_partitions(spark, table_path, rows.schema, date_column, dates)
+                index.difference(old_rows, copy).write.mode("overwrite").parquet(staged[-1].toString())
+
     emptied = set(dates or ()) - set(written.get["dates"])
     for day in emptied:
         files.mkdirs(markers.suffix(f"/emptied/{date_column}={day}"))
@@ -174,27 +217,29 @@ def staged_rewrite(
     yield copy
 
     clear_dates(copy, table_path, date_column, emptied)
+    _update_indexes(copy, table_path, markers.toString())
 
     # Only the folders made above are removed. The marker goes first, so that half a copy is never published.
     files.delete(markers.suffix("/ready"), False)
-    files.delete(markers, True)
-    files.delete(copy_path, True)
+    for folder in (markers, *staged):
+        files.delete(folder, True)
     log.info("wrote %d dates of %s", len(written.get["dates"]) + len(emptied), table_path)
 
 
 def finish_interrupted_rewrite(spark: SparkSession, table_path: str, date_column: str) -> None:
-    """Complete a ``staged_rewrite`` that stopped midway. Every job calls this before it changes the table.
+    """Complete a ``staged_rewrite`` that stopped midway, indexes included. Every job calls this before its change.
 
     Rows with an ``id`` are written in its order, as the stopped job would have. The copy stays until the table's next
     rewrite stages its own rows in that place.
     """
-    files, pattern = _hadoop_path(spark, f"{table_path}/_staging/*/ready")
+    files, pattern = hadoop_path(spark, f"{table_path}/_staging/*/ready")
     for ready in files.globStatus(pattern):
         markers = ready.getPath().getParent()
         if files.exists(markers.suffix("/finished")):
             continue
         log.warning("completing the interrupted rewrite %s", markers)
-        rows, mode = spark.read.parquet(f"{table_path}/_staging/rows"), "overwrite"
+        copy = spark.read.parquet(f"{table_path}/_staging/rows")
+        rows, mode = copy, "overwrite"
         if files.exists(markers.suffix("/append")):
             committed = spark.read.schema(rows.schema).parquet(table_path)
             committed = committed.where(F.col("id") >= rows.agg(F.min("id")).first()[0])
@@ -208,27 +253,20 @@ def finish_interrupted_rewrite(spark: SparkSession, table_path: str, date_column
             .parquet(table_path)
         )
         clear_dates(rows, table_path, date_column, stored_dates(spark, f"{markers}/emptied", date_column))
+        _update_indexes(copy, table_path, markers.toString())
         files.createNewFile(markers.suffix("/finished"))
 
 
-class Bookmark:
-    """A number in a small file beside a table, which spares a job the rows up to it. It is 0 if missing or torn."""
-
-    def __init__(self, spark: SparkSession, location: str):
-        self.files, self.path = _hadoop_path(spark, location)
-
-    def read(self) -> int:
-        if not self.files.exists(self.path) or self.files.getFileStatus(self.path).getLen() != 8:
-            return 0
-        with closing(self.files.open(self.path)) as stream:
-            return stream.readLong()
-
-    def move_to(self, number: int) -> None:
-        with closing(self.files.create(self.path, True)) as stream:
-            stream.writeLong(number)
-
-
-def _hadoop_path(spark: SparkSession, location: str) -> tuple:
-    """The Hadoop file system and path of a location, be it local, on HDFS or in an object store."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+def _update_indexes(rows: DataFrame, table_path: str, markers: str) -> None:
+    """Bring the indexes that the markers of a staged change name into step with it. This may be repeated."""
+    spark = rows.sparkSession
+    files, folder = hadoop_path(spark, markers)
+    for index in FOLLOWING_INDEXES:
+        if not files.exists(folder.suffix(f"/{index.name}")) or not index.layout(spark, table_path).read():
+            continue
+        if files.exists(folder.suffix("/append")):
+            entries = index.entries_of(rows)
+        else:
+            staged_path = f"{table_path}/_staging/{index.name}"
+            entries = spark.read.schema(f"{index.entry_schema}, sign int").parquet(staged_path)
+        index.add(entries, table_path, change=folder.getName())

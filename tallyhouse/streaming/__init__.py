@@ -2,5 +2,6 @@
 
 With an ``interval`` such as ``"5 minutes"`` a job runs until it is stopped; without one it works off the files that
 have arrived and ends. Either way the next start resumes from the checkpoint in its ``output_dir``. None of them uses
-a watermark, because a payment counts however late it arrives.
+a watermark, because a payment counts however late it arrives. A batch takes at most ``batch_megabytes`` of an inbox,
+and its files are checked against their declared schema before it changes anything.
 """

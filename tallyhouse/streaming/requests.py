@@ -3,9 +3,6 @@
 The winner of each idempotency key is kept in Spark's state store and never expires, so a batch costs the same however
 long the history is. On a cluster that state belongs in RocksDB. ``dropDuplicatesWithinWatermark`` would be shorter, but
 it drops late requests and forgets old keys, and so would lose some payments and double others.
-
-A batch that comes out of the state store is saved first. It is then computed once, and the work on it can use adaptive
-execution, which Spark turns off within a stateful stream.
 """
 
 import re
@@ -17,11 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.payments import business_date, payload_hash
 from tallyhouse.operators.hot_keys import salted_join
-from tallyhouse.plans.idempotency import ATTEMPT_COLUMNS, label_outcomes
+from tallyhouse.plans.idempotency import ATTEMPT_COLUMNS, label_outcomes, without_used_keys
 from tallyhouse.plans.intake import append_payments, resume_intake
 from tallyhouse.plans.validation import check_requests
+from tallyhouse.sources.files import read_partitions
 from tallyhouse.sources.schemas import LEDGER_RECORD, REQUEST, STORED_ORDER
-from tallyhouse.sources.storage import check_schema, finish_interrupted_rewrite, staged_rewrite, stored_dates
+from tallyhouse.sources.storage import finish_interrupted_rewrite, staged_rewrite
+from tallyhouse.streaming.inbox import BATCH_MEGABYTES, start_batches, watch_inbox
 
 OUTCOME = """request_id bigint, idempotency_key string, received_at timestamp, completed_at timestamp,
     request_hash string, outcome string, http_status int, winner_request_id bigint, utc_date date, batch_id bigint"""
@@ -62,21 +61,22 @@ def stream_orders(
     zone: str,
     ledger_path: str | None = None,
     interval: str | None = None,
+    batch_megabytes: float = BATCH_MEGABYTES,
     *,
     secret: str,
 ) -> StreamingQuery:
     """Validate requests as they arrive and append their orders, one per idempotency key if a ledger is given.
 
     Each batch's invalid requests go to ``rejected``. A request whose order is already stored adds nothing, which makes
-    repeated rows and repeated batches harmless. A batch reads only its own dates of the order table, and only those
-    files of the ledger that the stream has not seen. The ``secret`` keeps the order numbers from being guessed.
+    repeated rows and repeated batches harmless. A batch reads only its own dates of the order table, its own
+    buckets of the index of order numbers, and those files of the ledger that the stream has not seen. A new number that
+    is stored on any date stops the stream. The ``secret`` keeps the order numbers from being guessed.
     """
     last_id, started_at = resume_intake(table_path, ledger_path, spark), datetime.now(UTC)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         nonlocal last_id
-        batch.write.mode("overwrite").parquet(f"{output_dir}/last_batch")
-        batch = spark.read.schema(batch.schema).parquet(f"{output_dir}/last_batch").distinct()
+        batch = batch.distinct()
         rejected = batch.where(~F.col("accepted")).select(*REQUEST.names, "errors")
         rejected.hint("rebalance").write.mode("overwrite").parquet(f"{output_dir}/rejected/batch_id={batch_id}")
 
@@ -85,30 +85,31 @@ def stream_orders(
             payments = payments.withColumn("idempotency_key", F.lit(None).cast("string"))
         elif not payments.where(F.col("batch_time") < started_at).isEmpty():
             # A batch that is repeated after a stop has not seen the keys that other jobs recorded in the meantime.
-            ledger = spark.read.schema(LEDGER_RECORD).parquet(ledger_path)
-            payments = payments.join(ledger, "idempotency_key", "left_anti")
+            keyed = F.col("idempotency_key").isNotNull()
+            payments = without_used_keys(payments.where(keyed), ledger_path).unionByName(payments.where(~keyed))
 
         if dates := payments.agg(F.collect_set(business_date("received_at", zone))).first()[0]:
-            same_days = spark.read.schema(STORED_ORDER).parquet(table_path).where(F.col("business_date").isin(dates))
+            same_days = read_partitions(spark, table_path, STORED_ORDER, "business_date", dates)
             _, last_id = append_payments(payments, same_days, last_id, table_path, ledger_path, zone, secret)
 
-    arrivals = check_requests(spark.readStream.schema(REQUEST).parquet(inbox)).drop("amount_text")
+    sources = [watch_inbox(spark, inbox, REQUEST, batch_megabytes)]
+    arrivals = check_requests(sources[0]).drop("amount_text")
     if ledger_path:
-        winners = key_winners(arrivals, spark.readStream.schema(LEDGER_RECORD).parquet(ledger_path))
+        sources.append(spark.readStream.schema(LEDGER_RECORD).parquet(ledger_path))
+        winners = key_winners(arrivals, sources[1])
         first_uses = winners.where(F.col("is_request")).withColumn("accepted", F.lit(True))
         without_claim = arrivals.where(~F.col("accepted") | F.col("idempotency_key").isNull())
         arrivals = without_claim.unionByName(first_uses, allowMissingColumns=True)
-    return (
-        arrivals.writeStream.outputMode("update")
-        .foreachBatch(store_batch)
-        .option("checkpointLocation", f"{output_dir}/checkpoint")
-        .trigger(processingTime=interval, availableNow=None if interval else True)
-        .start()
-    )
+    return start_batches(arrivals, sources, store_batch, output_dir, interval)
 
 
 def stream_request_outcomes(
-    spark: SparkSession, inbox: str, ledger_path: str, output_dir: str, interval: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    ledger_path: str,
+    output_dir: str,
+    interval: str | None = None,
+    batch_megabytes: float = BATCH_MEGABYTES,
 ) -> StreamingQuery:
     """Label requests as they arrive, write each one's outcome once to ``outcomes`` and keep ``hourly`` counters.
 
@@ -116,18 +117,13 @@ def stream_request_outcomes(
     requests that arrive in order of time get the outcomes that one batch over all of them would give. A batch lists and
     reads only its own dates of the earlier outcomes.
     """
-    check_schema(spark, ledger_path, LEDGER_RECORD)
     outcomes_path = f"{output_dir}/outcomes"
 
     def outcomes_on(dates: set[date]) -> DataFrame:
-        folders = [f"{outcomes_path}/utc_date={day}" for day in dates & stored_dates(spark, outcomes_path, "utc_date")]
-        if not folders:
-            return spark.createDataFrame([], OUTCOME).limit(0)
-        return spark.read.schema(OUTCOME).option("basePath", outcomes_path).parquet(*folders)
+        return read_partitions(spark, outcomes_path, OUTCOME, "utc_date", dates)
 
     def label_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_dir}/last_batch")
-        batch = spark.read.schema(batch.schema).parquet(f"{output_dir}/last_batch").distinct()
+        batch = batch.distinct()
         checked, winners = batch.where(F.col("accepted").isNotNull()), batch.where(F.col("accepted").isNull())
         utc_date = business_date("received_at", "UTC")
         dates = set(checked.agg(F.collect_set(utc_date)).first()[0])
@@ -157,19 +153,14 @@ def stream_request_outcomes(
             .parquet(f"{output_dir}/hourly")
         )
 
-    requests = check_requests(spark.readStream.schema(REQUEST).parquet(inbox))
+    arrivals = watch_inbox(spark, inbox, REQUEST, batch_megabytes)
+    requests = check_requests(arrivals)
 
     # The ledger may be a single file, which a stream accepts only in the form of a pattern.
     ledger = spark.readStream.schema(LEDGER_RECORD).parquet(re.sub(r"([^/]+)/*$", r"{\1}", ledger_path))
-    return (
-        requests.select("idempotency_key", "accepted", *ATTEMPT_COLUMNS)
-        .unionByName(key_winners(requests, ledger), allowMissingColumns=True)
-        .writeStream.outputMode("update")
-        .foreachBatch(label_batch)
-        .option("checkpointLocation", f"{output_dir}/checkpoint")
-        .trigger(processingTime=interval, availableNow=None if interval else True)
-        .start()
-    )
+    attempts = requests.select("idempotency_key", "accepted", *ATTEMPT_COLUMNS)
+    mixed = attempts.unionByName(key_winners(requests, ledger), allowMissingColumns=True)
+    return start_batches(mixed, [arrivals, ledger], label_batch, output_dir, interval)
 
 
 def find_storms(sightings: DataFrame) -> DataFrame:
@@ -211,7 +202,11 @@ def find_storms(sightings: DataFrame) -> DataFrame:
 
 
 def stream_retry_storms(
-    spark: SparkSession, inbox: str, output_dir: str, interval: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    output_dir: str,
+    interval: str | None = None,
+    batch_megabytes: float = BATCH_MEGABYTES,
 ) -> StreamingQuery:
     """Keep ``alerts`` current: one row per burst of retries under one key, valid or not, running bursts included.
 
@@ -271,18 +266,12 @@ def stream_retry_storms(
         sightings.unpersist()
         batch.unpersist()
 
-    requests = spark.readStream.schema(REQUEST).parquet(inbox)
-    return (
-        requests.where(F.col("idempotency_key").isNotNull())
-        .select(
-            "idempotency_key",
-            "request_id",
-            "received_at",
-            F.unhex(F.sha2("body", 256)).alias("body_hash"),
-            business_date("received_at", "UTC").alias("utc_date"),
-        )
-        .writeStream.foreachBatch(revise_alerts)
-        .option("checkpointLocation", f"{output_dir}/checkpoint")
-        .trigger(processingTime=interval, availableNow=None if interval else True)
-        .start()
+    requests = watch_inbox(spark, inbox, REQUEST, batch_megabytes)
+    keyed = requests.where(F.col("idempotency_key").isNotNull()).select(
+        "idempotency_key",
+        "request_id",
+        "received_at",
+        F.unhex(F.sha2("body", 256)).alias("body_hash"),
+        business_date("received_at", "UTC").alias("utc_date"),
     )
+    return start_batches(keyed, [requests], revise_alerts, output_dir, interval)

@@ -15,32 +15,42 @@ from tallyhouse.plans.lifecycle import refused_events, replay_events
 from tallyhouse.plans.reconciliation import MATCH_KEY, match_items
 from tallyhouse.sources.schemas import ITEM, ORDER, STATEMENT_LINE, STATUS_EVENT
 from tallyhouse.sources.storage import check_schema, finish_interrupted_rewrite, staged_rewrite
+from tallyhouse.streaming.inbox import BATCH_MEGABYTES, start_batches, watch_inbox
 
 CURRENT_STATUS = """order_no string, status string, channel_ref string, updated_at timestamp, applied_events int,
     refused_events bigint, business_date date"""
 
 
 def stream_order_status(
-    spark: SparkSession, inbox: str, orders_path: str, output_dir: str, zone: str, interval: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    orders_path: str,
+    output_dir: str,
+    zone: str,
+    interval: str | None = None,
+    batch_megabytes: float = BATCH_MEGABYTES,
 ) -> StreamingQuery:
     """Keep ``current_status`` up to date from callbacks that arrive late, repeated and out of order.
 
-    Callbacks that name no order ever stored go to ``unknown_orders``. Each file of the order table is read once, and
-    the state store then knows when each order was created, so a batch looks up only the orders that it names.
+    Callbacks that name no order stored so far go to ``unknown_orders``, and are taken up again if that order appears.
+    Each file of the order table is read once, and the state store then knows when each order was created, so a batch
+    looks up only the orders that it names.
     """
     check_schema(spark, orders_path, ORDER)
     history_path, status_path = f"{output_dir}/history", f"{output_dir}/current_status"
+    unknown_path = f"{output_dir}/unknown_orders"
     spark.createDataFrame([], CURRENT_STATUS).write.mode("ignore").partitionBy("business_date").parquet(status_path)
     finish_interrupted_rewrite(spark, status_path, "business_date")
 
     def revise_statuses(mixed: DataFrame, batch_id: int) -> None:
-        # Once saved, the batch is outside the stateful stream, in which Spark turns adaptive execution off.
-        mixed.write.mode("overwrite").parquet(f"{output_dir}/last_batch")
-        mixed = spark.read.schema(mixed.schema).parquet(f"{output_dir}/last_batch")
+        known = mixed.where(F.col("created_at").isNotNull())
         batch = mixed.where(F.col("event_id").isNotNull()).select(*STATUS_EVENT.names)
+        if batch_id and not known.where(F.col("called_at") < F.col("stored_at")).isEmpty():
+            waiting = spark.read.schema(STATUS_EVENT).parquet(unknown_path).where(F.col("batch_id") < batch_id)
+            waiting = waiting.select(*STATUS_EVENT.names).distinct()
+            batch = batch.unionByName(salted_join(waiting, known.select("order_no"), ["order_no"]))
         orders = (
-            mixed.where(F.col("created_at").isNotNull())
-            .join(batch.select("order_no").distinct(), "order_no", "left_semi")
+            known.join(batch.select("order_no").distinct(), "order_no", "left_semi")
             .select("order_no", "created_at", business_date("created_at", zone).alias("business_date"))
             .persist()
         )
@@ -50,7 +60,7 @@ def stream_order_status(
         arrivals = salted_join(batch.distinct(), orders.drop("created_at"), ["order_no"], "left", sample_from=batch)
         arrivals = arrivals.persist()
         unknown = arrivals.where(F.col("business_date").isNull()).select(*STATUS_EVENT.names)
-        unknown.hint("rebalance").write.mode("overwrite").parquet(f"{output_dir}/unknown_orders/batch_id={batch_id}")
+        unknown.hint("rebalance").write.mode("overwrite").parquet(f"{unknown_path}/batch_id={batch_id}")
         (
             arrivals.where(F.col("business_date").isNotNull())
             .withColumn("batch_id", F.lit(batch_id))
@@ -89,28 +99,30 @@ def stream_order_status(
         for cached in (replayed, events, orders):
             cached.unpersist()
 
-    callbacks = spark.readStream.schema(STATUS_EVENT).parquet(inbox)
+    callbacks = watch_inbox(spark, inbox, STATUS_EVENT, batch_megabytes)
 
     # A rewrite replaces files of the order table, and its orders then arrive again in the new files.
     order_files = spark.readStream.schema(ORDER).options(recursiveFileLookup=True, ignoreMissingFiles=True)
+    is_order, batch_time = F.col("created_at").isNotNull(), F.current_timestamp()
     creation_times = (
         order_files.parquet(orders_path)
         .unionByName(callbacks.select("order_no"), allowMissingColumns=True)
+        .withColumns({"stored_at": F.when(is_order, batch_time), "called_at": F.when(~is_order, batch_time)})
         .groupBy("order_no")
-        .agg(F.max("created_at").alias("created_at"))
-    )
-    return (
-        callbacks.unionByName(creation_times, allowMissingColumns=True)
-        .writeStream.outputMode("update")
-        .foreachBatch(revise_statuses)
-        .option("checkpointLocation", f"{output_dir}/checkpoint")
-        .trigger(processingTime=interval, availableNow=None if interval else True)
-        .start()
+        .agg(*[F.min(name).alias(name) for name in ("created_at", "stored_at", "called_at")])
     )
+    mixed = callbacks.unionByName(creation_times, allowMissingColumns=True)
+    return start_batches(mixed, [callbacks], revise_statuses, output_dir, interval)
 
 
 def stream_reconciliation(
-    spark: SparkSession, orders_inbox: str, lines_inbox: str, output_dir: str, zone: str, interval: str | None = None
+    spark: SparkSession,
+    orders_inbox: str,
+    lines_inbox: str,
+    output_dir: str,
+    zone: str,
+    interval: str | None = None,
+    batch_megabytes: float = BATCH_MEGABYTES,
 ) -> StreamingQuery:
     """Keep ``open_items`` equal to the discrepancies among all orders and statement lines that have arrived.
 
@@ -166,19 +178,12 @@ def stream_reconciliation(
         affected.unpersist()
         batch.unpersist()
 
-    order_stream = (
-        spark.readStream.schema(ORDER)
-        .parquet(orders_inbox)
-        .where(F.col("channel_ref").isNotNull())
+    orders = watch_inbox(spark, orders_inbox, ORDER, batch_megabytes)
+    lines = watch_inbox(spark, lines_inbox, STATEMENT_LINE, batch_megabytes)
+    both_sides = (
+        orders.where(F.col("channel_ref").isNotNull())
         .withColumn("business_date", business_date("created_at", zone))
-    )
-    line_stream = spark.readStream.schema(STATEMENT_LINE).parquet(lines_inbox)
-    line_stream = line_stream.withColumnRenamed("statement_date", "business_date")
-    return (
-        order_stream.unionByName(line_stream, allowMissingColumns=True)
+        .unionByName(lines.withColumnRenamed("statement_date", "business_date"), allowMissingColumns=True)
         .drop("updated_at", "delivered_at")
-        .writeStream.foreachBatch(revise_open_items)
-        .option("checkpointLocation", f"{output_dir}/checkpoint")
-        .trigger(processingTime=interval, availableNow=None if interval else True)
-        .start()
     )
+    return start_batches(both_sides, [orders, lines], revise_open_items, output_dir, interval)

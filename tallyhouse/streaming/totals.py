@@ -12,6 +12,7 @@ from tallyhouse.domain import FAILURE_RATE_LIMIT, GOOD_STATUS_RANGE
 from tallyhouse.functions.payments import business_date
 from tallyhouse.sources.schemas import LOG_ENTRY, MONEY_TOTAL, ORDER
 from tallyhouse.sources.storage import finish_interrupted_rewrite, staged_rewrite, stored_dates
+from tallyhouse.streaming.inbox import BATCH_MEGABYTES, start_batches, watch_inbox
 
 CHARGE_TOTAL = """merchant_id string, currency string, business_date date, rows_written bigint,
     total_charged decimal(38,4), first_insert timestamp, last_insert timestamp"""
@@ -20,7 +21,12 @@ SERVICE_PERIOD = """period_start timestamp, phase string, requests bigint, failu
 
 
 def stream_charge_totals(
-    spark: SparkSession, inbox: str, output_dir: str, zone: str, interval: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    output_dir: str,
+    zone: str,
+    interval: str | None = None,
+    batch_megabytes: float = BATCH_MEGABYTES,
 ) -> StreamingQuery:
     """Keep ``totals`` current: the orders and money per merchant, currency and business day."""
     totals_path = f"{output_dir}/totals"
@@ -29,7 +35,6 @@ def stream_charge_totals(
     group = ["merchant_id", "currency", "business_date"]
 
     def upsert_totals(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.persist()
         dates = [row.business_date for row in changed.select("business_date").distinct().collect()]
         stored = spark.read.schema(CHARGE_TOTAL).parquet(totals_path).where(F.col("business_date").isin(dates))
 
@@ -42,10 +47,9 @@ def stream_charge_totals(
                 .partitionBy("business_date")
                 .parquet(totals_path)
             )
-        changed.unpersist()
 
-    orders = spark.readStream.schema(ORDER).parquet(inbox)
-    return (
+    orders = watch_inbox(spark, inbox, ORDER, batch_megabytes)
+    running = (
         orders.withColumn("business_date", business_date("created_at", zone))
         .groupBy(*group)
         .agg(
@@ -54,16 +58,16 @@ def stream_charge_totals(
             F.min("created_at").alias("first_insert"),
             F.max("created_at").alias("last_insert"),
         )
-        .writeStream.outputMode("update")
-        .foreachBatch(upsert_totals)
-        .option("checkpointLocation", f"{output_dir}/checkpoint")
-        .trigger(processingTime=interval, availableNow=None if interval else True)
-        .start()
     )
+    return start_batches(running, [orders], upsert_totals, output_dir, interval)
 
 
 def stream_service_levels(
-    spark: SparkSession, inbox: str, output_dir: str, interval: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    output_dir: str,
+    interval: str | None = None,
+    batch_megabytes: float = BATCH_MEGABYTES,
 ) -> StreamingQuery:
     """Keep ``periods`` current: failure rate and latency per phase over ten minutes, starting every five.
 
@@ -128,10 +132,5 @@ def stream_service_levels(
             )
         changed.unpersist()
 
-    log = spark.readStream.schema(LOG_ENTRY).parquet(inbox)
-    return (
-        log.writeStream.foreachBatch(revise_periods)
-        .option("checkpointLocation", f"{output_dir}/checkpoint")
-        .trigger(processingTime=interval, availableNow=None if interval else True)
-        .start()
-    )
+    log = watch_inbox(spark, inbox, LOG_ENTRY, batch_megabytes)
+    return start_batches(log, [log], revise_periods, output_dir, interval)

@@ -104,6 +104,17 @@ def write_rows(path: Path, table: str, rows: list[dict]) -> str:
     return str(path)
 
 
+def rename_column(file: str, old: str, new: str) -> str:
+    """Let a file drift from its schema, and return its path."""
+    pq.write_table(pq.read_table(file).rename_columns({old: new}), file)
+    return file
+
+
+def files_of(*folders: Path) -> set[Path]:
+    """Every data file under some folders, to tell whether a job has left them alone."""
+    return {file for folder in folders for file in folder.rglob("part-*")}
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """Make a data folder in which every table that is not given is empty."""
     for table in TABLES:
