@@ -22,10 +22,12 @@ from tallyhouse.plans import (
     lifecycle,
     load_tests,
     matching,
+    nightly,
     order_audits,
     order_table,
     predictions,
     reconciliation,
+    ref_index,
     service_health,
     sketches,
     statements,
@@ -42,8 +44,10 @@ JOB_MODULES = [
     lifecycle,
     statements,
     reconciliation,
+    ref_index,
     discrepancies,
     matching,
+    nightly,
     load_tests,
     service_health,
     sketches,

@@ -18,12 +18,16 @@ from tallyhouse.plans import (
     load_tests_sql,
     matching,
     matching_sql,
+    nightly,
+    nightly_sql,
     order_audits,
     order_audits_sql,
     order_table,
     order_table_sql,
     reconciliation,
     reconciliation_sql,
+    ref_index,
+    ref_index_sql,
     service_health,
     service_health_sql,
     sketches,
@@ -72,6 +76,7 @@ JOBS_WITH_SQL = [
     (order_table.append_orders, order_table_sql.APPEND_ORDERS_SQL),
     (order_table.upsert_orders, order_table_sql.UPSERT_ORDERS_SQL),
     (order_table.delete_merchants, order_table_sql.DELETE_MERCHANTS_SQL),
+    (order_table.order_number_index, order_table_sql.ORDER_NUMBER_INDEX_SQL),
     (order_audits.charge_audit, order_audits_sql.CHARGE_AUDIT_SQL),
     (order_audits.order_count, order_audits_sql.ORDER_COUNT_SQL),
     (order_audits.total_charged, order_audits_sql.TOTAL_CHARGED_SQL),
@@ -99,6 +104,8 @@ JOBS_WITH_SQL = [
     (reconciliation.daily_reconciliation, reconciliation_sql.DAILY_RECONCILIATION_SQL),
     (reconciliation.scheduled_day_close, reconciliation_sql.SCHEDULED_DAY_CLOSE_SQL),
     (reconciliation.reconcile_after_status_events, reconciliation_sql.RECONCILE_AFTER_STATUS_EVENTS_SQL),
+    (ref_index.channel_ref_index, ref_index_sql.CHANNEL_REF_INDEX_SQL),
+    (nightly.nightly_settlement, nightly_sql.NIGHTLY_SETTLEMENT_SQL),
     (discrepancies.merchant_reconciliation, discrepancies_sql.MERCHANT_RECONCILIATION_SQL),
     (discrepancies.discrepancy_aging, discrepancies_sql.DISCREPANCY_AGING_SQL),
     (discrepancies.top_discrepancies, discrepancies_sql.TOP_DISCREPANCIES_SQL),
