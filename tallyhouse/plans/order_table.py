@@ -20,6 +20,7 @@ from tallyhouse.sources.schemas import ORDER, ORDER_LOOKUP, ORIGIN_FIELDS, STORE
 from tallyhouse.sources.storage import (
     ORDER_NUMBER_FILTER,
     check_files,
+    check_schema,
     ensure_checkpoint_dir,
     finish_interrupted_rewrite,
     new_work_dir,
@@ -167,9 +168,13 @@ def scan_orders(spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE) -
 
 
 def load_business_day(spark: SparkSession, table_path: str, day: date) -> DataFrame:
-    """Load one business day. The files of other days are neither listed nor opened."""
+    """Load one business day. The files of other days are never opened, and not even listed if it has orders."""
     orders = read_partitions(spark, table_path, STORED_ORDER, "business_date", [day])
-    check_files(spark, orders.inputFiles(), STORED_ORDER)
+    if files := orders.inputFiles():
+        check_files(spark, files, STORED_ORDER)
+    else:
+        # A day without orders must not hide that the path holds no stored table at all.
+        check_schema(spark, table_path, STORED_ORDER, [day])
     return orders.select(*ORDER.names, "business_date")
 
 

@@ -76,14 +76,23 @@ def match_refs(spark: SparkSession, table_path: str, statement_path: str) -> Dat
     return summarise(*ordinary, ["channel_ref", "piece"]).unionByName(summarise(*hot, ["channel_ref"]))
 
 
-def channel_ref_index(spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE) -> DataFrame:
-    """Index working copies of both tables, merge the callbacks and the feed into them, and match the indexes."""
-    work_dir = new_work_dir(spark)
+def _indexed_copies(spark: SparkSession, data_dir: str, work_dir: str, zone: str) -> tuple[str, str]:
     table_path, statement_path = f"{work_dir}/orders", f"{work_dir}/statement"
     create_order_table(spark, f"{data_dir}/payment_order.parquet", table_path, zone)
     create_statement_table(spark, f"{data_dir}/channel_statement.parquet", statement_path)
     index_channel_refs(spark, table_path, statement_path)
+    return table_path, statement_path
+
+
+def indexed_reconciliation(spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE) -> DataFrame:
+    """Index working copies of both tables, and classify every match and discrepancy through the indexes."""
+    return reconcile_by_index(spark, *_indexed_copies(spark, data_dir, new_work_dir(spark), zone))
 
+
+def channel_ref_index(spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE) -> DataFrame:
+    """Index working copies of both tables, merge the callbacks and the feed into them, and match the indexes."""
+    work_dir = new_work_dir(spark)
+    table_path, statement_path = _indexed_copies(spark, data_dir, work_dir, zone)
     merge_status_events(spark, f"{data_dir}/status_event.parquet", table_path, f"{work_dir}/callbacks")
     merge_statement_feed(spark, f"{data_dir}/statement_feed.parquet", statement_path, f"{work_dir}/feed")
     return match_refs(spark, table_path, statement_path)

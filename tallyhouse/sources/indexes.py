@@ -101,7 +101,9 @@ class UniqueIndex(Index):
     def find(self, keys: DataFrame, table_path: str) -> DataFrame:
         """The current entries of the keys in a table's key column. A collision of hashes may add some others."""
         spark, key_hash = keys.sparkSession, F.xxhash64(self.key)
-        bucket = self._bucket(self.layout(spark, table_path).read())
+        if not (layout := self.layout(spark, table_path).read()):
+            raise FileNotFoundError(f"the index {self.path(table_path)} has not been built")
+        bucket = self._bucket(layout)
         keys = keys.select(self.key).dropna()
         n_keys, buckets = keys.agg(F.count("*"), F.collect_set(bucket)).first()
 

@@ -105,6 +105,7 @@ JOBS_WITH_SQL = [
     (reconciliation.scheduled_day_close, reconciliation_sql.SCHEDULED_DAY_CLOSE_SQL),
     (reconciliation.reconcile_after_status_events, reconciliation_sql.RECONCILE_AFTER_STATUS_EVENTS_SQL),
     (ref_index.channel_ref_index, ref_index_sql.CHANNEL_REF_INDEX_SQL),
+    (ref_index.indexed_reconciliation, reconciliation_sql.RECONCILE_SQL),
     (nightly.nightly_settlement, nightly_sql.NIGHTLY_SETTLEMENT_SQL),
     (discrepancies.merchant_reconciliation, discrepancies_sql.MERCHANT_RECONCILIATION_SQL),
     (discrepancies.discrepancy_aging, discrepancies_sql.DISCREPANCY_AGING_SQL),
