@@ -6,7 +6,7 @@ are too large for that are cut into parts by the hash of the n-grams, and each p
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -29,6 +29,7 @@ from tallyhouse.operators.hot_keys import salted_join
 from tallyhouse.sources.storage import ensure_checkpoint_dir
 
 UNDETERMINED = "und"
+VERDICT = "language string, score double, fit double"
 GRAM_LENGTHS = (2, 3, 4)
 
 # A Bloom filter has at least this many cells per n-gram, which keeps its false-positive rate under 16 percent.
@@ -175,29 +176,34 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
     names, noise = pa.array([*filters.languages, UNDETERMINED]), filters.false_positive_rates
     coverage = np.append(np.ones(len(noise)) if filters.coverage is None else filters.coverage, 1)
 
-    @F.arrow_udf("language string, score double, fit double")
-    def decide(tallies: pa.Array) -> pa.Array:
-        tallies = tallies.flatten().to_numpy().reshape(len(tallies), len(noise) + 1)
+    def decide(tallies: np.ndarray) -> pa.Array:
         hits, n_grams = tallies[:, :-1], tallies[:, -1]
         shares = np.clip((hits / np.maximum(n_grams, 1)[:, None] - noise) / (1 - noise), 0, 1)
         best, scores = np.column_stack([shares, n_grams == 0]).argmax(axis=1), shares.max(axis=1, initial=0)
         verdicts = [names.take(best), scores, scores / coverage[best]]
         return pa.StructArray.from_arrays(verdicts, ["language", "score", "fit"])
 
+    @F.arrow_udf(VERDICT)
+    def decide_by_totals(totals: pa.Array) -> pa.Array:
+        return decide(totals.flatten().to_numpy().reshape(len(totals), len(noise) + 1))
+
+    def to_lists(tallies: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(np.arange(len(tallies) + 1) * tallies.shape[1], tallies.ravel())
+
     rows = documents.select(F.struct("*").alias("row"))
     if filters.n_parts == 1:
-        judged = rows.withColumn("verdict", decide(_tally_hits(F.col("row.text"), filters, 0)))
+        judged = rows.withColumn("verdict", _tally_hits(filters, 0, decide, VERDICT))
     else:
         # Copies of a text multiply its hits and its n-grams alike, which leaves its shares as they are.
         ensure_checkpoint_dir(documents.sparkSession)
         rows = rows.withColumn("digest", F.unhex(F.sha2(F.coalesce("row.text", F.lit("")), 256)))
         passes = [
-            rows.select("digest", _tally_hits(F.col("row.text"), filters, part).alias("tallies")).checkpoint()
+            rows.select("digest", _tally_hits(filters, part, to_lists, "array<long>").alias("tallies")).checkpoint()
             for part in range(filters.n_parts)
         ]
         totals = F.array(*[F.sum(F.col("tallies")[place]) for place in range(len(noise) + 1)])
         tallies = reduce(DataFrame.union, passes).groupBy("digest").agg(totals.alias("tallies"))
-        judged = salted_join(rows, tallies, ["digest"]).withColumn("verdict", decide("tallies"))
+        judged = salted_join(rows, tallies, ["digest"]).withColumn("verdict", decide_by_totals("tallies"))
 
     row = F.col("row")
     for name, field in [("lang_pred", "language"), ("lang_score", "score"), ("lang_fit", "fit")]:
@@ -205,14 +211,14 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
     return judged.select(row.alias("row")).select("row.*")
 
 
-def _tally_hits(text: Column, filters: LanguageFilters, part: int) -> Column:
-    """How many of a text's n-grams of one part each language's filter holds, followed by their number."""
+def _tally_hits(filters: LanguageFilters, part: int, finish: Callable[[np.ndarray], pa.Array], schema: str) -> Column:
+    """What ``finish`` makes of each language's hits among the n-grams of one part of ``row.text``, and their number."""
     letters, n_parts, n_languages = lower_case_letters(), filters.n_parts, len(filters.languages)
     n_cells = filters.masks.shape[1]
     masks = _masks_of_part(filters.words, part, filters.languages, n_cells) if part else filters.masks
     filter_bits = n_cells.bit_length() - 1
 
-    def tally(texts: pa.Array) -> pa.ListArray:
+    def tally(texts: pa.Array) -> pa.Array:
         tallies = np.zeros((len(texts), n_languages + 1), np.int64)
         for grams, counts in _letter_grams(texts, letters):
             grams = grams.view(np.int64)
@@ -227,14 +233,14 @@ def _tally_hits(text: Column, filters: LanguageFilters, part: int) -> Column:
                 is_held = (found[index // 8] >> (index % 8)) & 1
                 tallies[filled, index] += np.add.reduceat(is_held, starts, dtype=np.uint32)
             tallies[:, -1] += counts
-        return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * (n_languages + 1), tallies.ravel())
+        return finish(tallies)
 
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf(schema)
     def tally_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from map(tally, slices(texts))
 
-    return tally_batches(F.make_valid_utf8(text))
+    return tally_batches(F.make_valid_utf8("row.text"))
 
 
 def _letter_grams(texts: pa.Array, letters: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
