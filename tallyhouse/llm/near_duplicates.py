@@ -2,8 +2,8 @@
 
 Documents are joined exactly, with signature trees; lines are found by MinHash. Both jobs first give each distinct text
 some keys, such that similar texts share a key. The texts of a key go to the cell of the lowest among them, so texts
-that share many keys still meet in few cells. A cell is compared in tiles of bounded size, and the links that the tiles
-find are united into classes.
+that share many keys still meet in few cells. A cell is compared in tiles of bounded size, after a crowded one has
+been split by the shingles that are rare within it. The links that the tiles find are united into classes.
 
 A text is known by its 128-bit ``digest``. Until it is compared, a 64-bit ``handle`` stands in for it, where a collision
 merely adds a candidate.
@@ -79,7 +79,8 @@ def group_near_duplicates(documents: DataFrame, min_percent: int = 75, shingle_w
 
     Returns one row per input row: ``doc_id``, ``digest``, ``n_shingles``, the group's least id as ``component_id``, its
     ``component_size``, and ``is_first``, which marks its row of least id and digest. A null or wordless text is a group
-    by itself. A null id comes after all others, and repeated rows get the same result. Other columns are ignored.
+    by itself. A null id comes after all others, and repeated rows get the same result. Other columns are ignored,
+    and an empty table stays empty.
     """
 
     def spanning_links(texts: list[bytes]) -> Iterable[tuple[int, int]]:
@@ -265,7 +266,7 @@ def remove_similar_lines(
     Blank lines, null texts and empty texts stay as they are, and lines of any length are compared whole.
 
     Returns every row with its new ``text``, ``n_lines`` that were not blank and ``n_lines_removed``. Other columns are
-    kept, except those with the two new names.
+    kept, except those with the two new names. An empty table stays empty.
     """
     identity = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document")
 
@@ -506,77 +507,112 @@ def _similarity_classes(
         .select(*members.columns, F.coalesce("root", "digest").alias("root"))
         .checkpoint()
     )
-    class_sizes = classes.groupBy("cell", "root").count()
-    main_classes = class_sizes.groupBy("cell").agg(F.max(F.struct("count", "root")).alias("main"))
-    marked = salted_join(classes, main_classes, ["cell"])
-    marked = marked.select(*classes.columns, (F.col("root") != F.col("main.root")).alias("is_open")).checkpoint()
-    unsettled = _thin_crowded_cells(marked, candidates, shingle_sets, min_percent)
+    unsettled = _split_crowded_cells(_mark_open(classes), candidates, shingle_sets, min_percent)
     further_links = _compare_in_tiles(_tiles_for_open_pairs(unsettled), candidates, find_links)
     return connected_components(roots.union(further_links)).toDF("digest", "root")
 
 
-def _thin_crowded_cells(
+def _mark_open(members: DataFrame) -> DataFrame:
+    """Add ``is_open``: whether a member's ``root`` is not that of the largest class of its cell."""
+    class_sizes = members.groupBy("cell", "root").count()
+    main_classes = class_sizes.groupBy("cell").agg(F.max(F.struct("count", "root")).alias("main"))
+    marked = salted_join(members, main_classes, ["cell"])
+    return marked.select(*members.columns, (F.col("root") != F.col("main.root")).alias("is_open")).checkpoint()
+
+
+def _split_crowded_cells(
     members: DataFrame, candidates: DataFrame, shingle_sets: Callable, min_percent: int
 ) -> DataFrame:
-    """The members, without those of crowded cells that cannot link with any other class of their cell.
+    """The members, with each crowded cell replaced by smaller ones in which the same links between classes are found.
 
-    A shingle is contested if several classes of a cell hold it, and texts of different classes have only contested
-    shingles in common. This is the bound of a signature tree with whole classes as nodes. It takes two passes over the
-    cell, and spares two masses of near copies that are not alike enough from being compared text by text.
+    Texts from one template, or made of stock paragraphs, crowd a cell without linking. What brought them together is
+    common within the cell, so a prefix filter by the cell's own counts parts them by something else. The parts are
+    split in turn, as long as that at least halves the load: the number of texts that their tiles would hold.
     """
-    crowded = (
-        members.groupBy("cell")
-        .agg(
-            F.ceil(F.sum("weight")).cast("long").alias("chunks"),
-            F.sum(F.when(F.col("is_open"), F.col("weight"))).alias("open_weight"),
+    open_weight = F.sum(F.when(F.col("is_open"), F.col("weight")))
+    chunks, load = F.ceil(F.sum("weight")).cast("long"), F.ceil(open_weight).cast("double") * F.sum("weight")
+    columns, settled = [name for name in members.columns if name != "is_open"], []
+    while True:
+        cells = members.groupBy("cell").agg(chunks.alias("chunks"), load.alias("load"), open_weight.alias("open"))
+        crowded = cells.where(F.col("open") > CROWDED_CHUNKS).drop("open")
+        if crowded.isEmpty():
+            return reduce(DataFrame.unionByName, settled, members)
+
+        placed = salted_join(members, crowded, ["cell"], "left").checkpoint()
+        settled.append(placed.where(F.col("chunks").isNull()).select(*members.columns))
+        parts = _part_by_prefixes(placed.where(F.col("chunks").isNotNull()), candidates, shingle_sets, min_percent)
+        parts = _mark_open(parts.select(*columns, "parent", F.col("load").alias("parent_load")).checkpoint())
+        verdicts = (
+            parts.groupBy("parent", "parent_load", "cell")
+            .agg(load.alias("load"))
+            .groupBy("parent", "parent_load")
+            .agg(F.sum("load").alias("load"))
+            .select("parent", (2 * F.col("load") <= F.col("parent_load")).alias("pays"))
         )
-        .where(F.col("open_weight") > CROWDED_CHUNKS)
-    )
-    if crowded.isEmpty():
-        return members
+        parts = salted_join(parts, verdicts, ["parent"]).checkpoint()
+
+        # Where the parts are no better, the cell stays whole and loses only the members that are in none of them.
+        whole = parts.where(~F.col("pays")).withColumn("cell", F.col("parent")).select(*columns).distinct()
+        settled.append(_mark_open(whole))
+        members = parts.where(F.col("pays")).select(*members.columns)
+
+
+def _part_by_prefixes(members: DataFrame, candidates: DataFrame, shingle_sets: Callable, min_percent: int) -> DataFrame:
+    """Each member once for every new ``cell`` in which it can meet a similar text of another class of its ``parent``.
+
+    A shingle is contested if several classes of the cell hold it, and texts of different classes have only contested
+    shingles in common. With those in one order, rarest in the cell first, a pair meets at its first common one, and
+    has no more in common than the contested shingles from there on.
+    """
 
     def list_shingles(chunk: pa.Table) -> pa.Table:
         sets = shingle_sets(chunk["text"].to_pylist())
         holders = chunk.select(["cell", "chunk", "class"]).take(np.arange(len(sets)).repeat([*map(len, sets)]))
         holders = holders.append_column("shingle", pa.array(np.concatenate(sets).view(np.int64)))
         by_shingle = holders.group_by(["cell", "chunk", "shingle"], use_threads=False)
-        return by_shingle.aggregate([("class", "min"), ("class", "max")])
+        return by_shingle.aggregate([("class", "min"), ("class", "max"), ("class", "count")])
 
-    def count_contested(chunk: pa.Table, contested: pa.Table) -> pa.Table:
+    def find_prefixes(chunk: pa.Table, contested: pa.Table) -> pa.Table:
+        in_order = contested.sort_by([("holders", "ascending"), ("shingle", "ascending")])["shingle"].combine_chunks()
         sets = shingle_sets(chunk["text"].to_pylist())
-        sizes = [*map(len, sets)]
-        is_contested = np.isin(np.concatenate(sets).view(np.int64), contested["shingle"].to_numpy())
-        most_overlap = np.add.reduceat(is_contested, offsets_of(sizes)[:-1], dtype=np.int64)
-        return pa.table({"cell": chunk["cell"], "digest": chunk["digest"], "size": sizes, "most_overlap": most_overlap})
+        sizes = np.array([*map(len, sets)])
+        ranks = pc.index_in(np.concatenate(sets).view(np.int64), in_order).fill_null(-1).to_numpy()
+        owners, ranks = np.arange(len(sets)).repeat(sizes)[ranks >= 0], ranks[ranks >= 0]
+        ranks = ranks[np.lexsort((ranks, owners))]
+        most_overlap = owners.searchsorted(owners, "right") - np.arange(len(owners))
+        in_prefix = most_overlap * 100 >= sizes[owners] * min_percent
+
+        figures = {"key": in_order.take(ranks), "size": sizes[owners], "most_overlap": most_overlap}
+        names = {name: chunk[name].take(owners) for name in ("cell", "handle", "class")}
+        return pa.table({**names, **figures}).filter(in_prefix)
 
     chunk = F.pmod(F.xxhash64("cell", "handle"), "chunks")
-    placed = salted_join(members, crowded, ["cell"], "left").select(*members.columns, chunk.alias("chunk")).checkpoint()
     chunks = (
-        placed.where(F.col("chunk").isNotNull())
-        .join(candidates, "digest")
-        .select("cell", "chunk", F.xxhash64("root").alias("class"), "digest", "text")
+        members.join(candidates, "digest")
+        .select("cell", chunk.alias("chunk"), "handle", F.xxhash64("root").alias("class"), "text")
         .groupBy("cell", "chunk")
     )
-    shingle_schema = "cell long, chunk long, shingle long, class_min long, class_max long"
+    shingle_schema = "cell long, chunk long, shingle long, class_min long, class_max long, class_count long"
     shingles = chunks.applyInArrow(list_shingles, shingle_schema).checkpoint()
-    holders = shingles.groupBy("cell", "shingle").agg((F.min("class_min") != F.max("class_max")).alias("several"))
+    holders = shingles.groupBy("cell", "shingle").agg(
+        F.sum("class_count").alias("holders"), (F.min("class_min") != F.max("class_max")).alias("several")
+    )
     contested = salted_join(shingles, holders.where(F.col("several")), ["cell", "shingle"])
-    bounds = (
-        chunks.cogroup(contested.select("cell", "chunk", "shingle").groupBy("cell", "chunk"))
-        .applyInArrow(count_contested, "cell long, digest binary, size long, most_overlap long")
-        .where(F.col("most_overlap") * 100 >= F.col("size") * min_percent)
+    postings = (
+        chunks.cogroup(contested.select("cell", "chunk", "shingle", "holders").groupBy("cell", "chunk"))
+        .applyInArrow(find_prefixes, "cell long, handle long, class long, key long, size long, most_overlap long")
         .checkpoint()
     )
 
-    smallest = bounds.groupBy("cell").agg(F.min("size").alias("smallest"))
+    key = ["cell", "key"]
+    smallest = postings.groupBy(*key).agg(F.min("size").alias("smallest"))
     can_link = F.col("most_overlap") * (100 + min_percent) >= (F.col("size") + F.col("smallest")) * min_percent
-    viable = salted_join(bounds, smallest, ["cell"]).where(can_link)
-    return (
-        placed.join(viable, ["cell", "digest"], "left_semi")
-        .unionByName(placed.where(F.col("chunk").isNull()))
-        .select(*members.columns)
-        .checkpoint()
-    )
+    viable = salted_join(postings, smallest, key).where(can_link).checkpoint()
+    is_mixed = F.min("class") != F.max("class")
+    leaders = viable.groupBy(*key).agg(F.min("handle").alias("leader"), is_mixed.alias("mixed"))
+    led = salted_join(viable, leaders.where(F.col("mixed")), key).select("cell", "handle", "leader").distinct()
+    new_cell = {"parent": F.col("cell"), "cell": F.xxhash64("cell", "leader")}
+    return members.join(led, ["cell", "handle"]).withColumns(new_cell)
 
 
 def _tiles_for_open_pairs(members: DataFrame) -> DataFrame:

@@ -90,7 +90,7 @@ def test_documents_are_grouped_as_by_comparing_every_pair(spark, texts, either_s
 @pytest.fixture
 def unsettled_counts(monkeypatch):
     """With small chunks: how many members of split cells there were, and how many still had to be compared."""
-    counts, thin = [], near_duplicates._thin_crowded_cells
+    counts, thin = [], near_duplicates._split_crowded_cells
 
     def thin_and_count(members, *arguments):
         unsettled = thin(members, *arguments)
@@ -99,7 +99,7 @@ def unsettled_counts(monkeypatch):
 
     monkeypatch.setattr(near_duplicates, "CHUNK_TEXTS", 16)
     monkeypatch.setattr(near_duplicates, "CROWDED_CHUNKS", 0)
-    monkeypatch.setattr(near_duplicates, "_thin_crowded_cells", thin_and_count)
+    monkeypatch.setattr(near_duplicates, "_split_crowded_cells", thin_and_count)
     return counts
 
 
@@ -133,11 +133,62 @@ def test_thinning_keeps_the_only_pair_that_could_join_two_masses(spark, shared_c
     cell = spark.createDataFrame(rows, schema)
 
     shingle_sets = partial(near_duplicates._line_shingle_sets, shingle_chars=5)
-    unsettled = near_duplicates._thin_crowded_cells(cell.drop("text"), cell.select("digest", "text"), shingle_sets, 80)
+    unsettled = near_duplicates._split_crowded_cells(cell.drop("text"), cell.select("digest", "text"), shingle_sets, 80)
 
     assert rows_of(unsettled, "handle") == [(number,) for number in range(n_unsettled)]
 
 
+@pytest.fixture
+def work(monkeypatch):
+    """With small chunks: a function that tells how many texts and pairs the tiles have held since its last call."""
+    sizes, compare = [], near_duplicates._compare_in_tiles
+
+    def count_and_compare(tiles, *arguments):
+        sizes.extend(size for _, size in tiles.groupBy("tile").count().collect())
+        return compare(tiles, *arguments)
+
+    def since_last_call():
+        figures = np.array([sum(sizes), sum(size * (size - 1) // 2 for size in sizes)])
+        sizes.clear()
+        return figures
+
+    monkeypatch.setattr(near_duplicates, "CHUNK_TEXTS", 16)
+    monkeypatch.setattr(near_duplicates, "_compare_in_tiles", count_and_compare)
+    return since_last_call
+
+
+def test_twice_as_many_lines_from_a_template_take_about_twice_the_work(spark, work):
+    # The lines are made up for the test. They share bands, but only the last five are similar enough to another.
+    rng, figures = random.Random(1), []
+    template = "Thank you for your order {}, which will leave our warehouse within two working days, as promised."
+    numbers = [prose(rng, 9, "abcdefghijklmnopqrstuvwxyz")[:13] for _ in range(2000)]
+    for n_lines in (1000, 2000):
+        lines = [*map(template.format, numbers[:n_lines]), *[f"{template.format(number)}!" for number in numbers[:5]]]
+        cleaned = near_duplicates.remove_similar_lines(corpus(spark, list(enumerate(lines))))
+        figures.append(work())
+
+        firsts = plain_firsts(len(lines), plain_links([*map(shingles, lines)], 80))
+        assert rows_of(cleaned.where("n_lines_removed = 0"), "doc_id") == [(first,) for first in sorted(set(firsts))]
+    assert (figures[1] < 2.5 * figures[0]).all()
+
+
+def test_splitting_spares_pairs_of_pages_from_stock_paragraphs_and_loses_no_link(spark, work, monkeypatch):
+    rng, n_pairs = random.Random(1), []
+    paragraphs = [prose(rng, 40) for _ in range(40)]
+    pages = [" ".join(rng.sample(paragraphs, 5)) for _ in range(2000)]
+    pages += [f"{page} end" for page in pages[:5]]
+    numbers = {}
+    sets = [{numbers.setdefault(shingle, len(numbers)) for shingle in word_shingles(page)} for page in pages]
+    firsts = plain_firsts(len(pages), plain_links(sets, 75))
+
+    for crowded_chunks in (near_duplicates.CROWDED_CHUNKS, 10**9):
+        monkeypatch.setattr(near_duplicates, "CROWDED_CHUNKS", crowded_chunks)
+        grouped = near_duplicates.group_near_duplicates(corpus(spark, list(enumerate(pages))))
+        n_pairs.append(work()[1])
+        assert rows_of(grouped, "doc_id", "component_id") == list(enumerate(firsts))
+    assert n_pairs[0] < n_pairs[1] / 2
+
+
 def test_no_link_between_different_texts_is_lost(spark, texts, monkeypatch):
     monkeypatch.setattr(near_duplicates, "CHUNK_TEXTS", 8)
     sets = [word_shingles(text) if texts.index(text) == number else set() for number, text in enumerate(texts)]
