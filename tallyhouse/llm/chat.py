@@ -33,7 +33,8 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame, template: ChatTem
 
     Turns are compared by role and text in their order, whatever their numbers. A null role or text is empty. Repeated
     rows count once, turns with one number are ordered by role and text, and turns without a number come last. Rows
-    without ``conv_id`` belong to no pair and are left out. Other columns are ignored, and no text is shortened.
+    without ``conv_id`` belong to no pair and are left out. Other columns are ignored, no text is shortened, and empty
+    tables give no rows.
 
     The turns are shuffled once, after each task has dropped its repeated rows. Only the different turns of one pair
     meet, and they make up one row of the result.

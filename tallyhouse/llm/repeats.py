@@ -79,7 +79,7 @@ def remove_repeated_words(documents: DataFrame, window: int = 35) -> DataFrame:
 
     No copy of a repeat is kept, so there are no ties, and repeated rows remove each other like any copies. A null,
     empty or shorter text is returned unchanged, a null id is passed on, and other columns are ignored. A text of any
-    length is processed whole.
+    length is processed whole, and an empty table stays empty.
     """
     blocks, n_bytes = deal_into_blocks(documents)
     prefilter = _Prefilter(window, window // 2 + 1, n_bytes // WORD_BYTES, lambda texts: to_word_hashes(_words(texts)))
@@ -127,7 +127,7 @@ def remove_repeated_bytes(documents: DataFrame, window: int = 200) -> DataFrame:
 
     No copy of a repeat is kept, so there are no ties, and repeated rows remove each other like any copies. A null,
     empty or shorter text is returned unchanged, a null id is passed on, and other columns are ignored. A text of any
-    length is processed whole.
+    length is processed whole, and an empty table stays empty.
     """
     blocks, n_bytes = deal_into_blocks(documents)
     prefilter = _Prefilter(window, math.ceil(window / 6), n_bytes, to_bytes)
