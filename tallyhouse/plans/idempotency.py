@@ -70,13 +70,13 @@ def without_used_keys(requests: DataFrame, ledger_path: str, keys_from: DataFram
     compute, pass the table it comes from as ``keys_from``.
 
     The index first takes in the ledger files that it has not seen, whoever wrote them, so it cannot miss a key. If a
-    file that it has seen is gone, it is built anew.
+    file that it has seen is gone or has changed, it is built anew.
     """
     spark, note = requests.sparkSession, LEDGER_KEYS.layout(requests.sparkSession, ledger_path)
-    files, layout = _files_by_name(spark.read.schema(LEDGER_RECORD).parquet(ledger_path)), note.read()
+    files, layout = _file_versions(spark, ledger_path), note.read()
     if not layout or not files.keys() >= set(layout["files"]):
-        compact_ledger_index(spark, ledger_path)
-    elif unseen := [files[name] for name in files.keys() - set(layout["files"])]:
+        LEDGER_KEYS.build(read_checked(spark, ledger_path, LEDGER_RECORD), ledger_path, files=[*files])
+    elif unseen := [files[version] for version in files.keys() - set(layout["files"])]:
         check_files(spark, unseen, LEDGER_RECORD)
         records = spark.read.schema(LEDGER_RECORD).parquet(*map(unquote, unseen))
         LEDGER_KEYS.add(LEDGER_KEYS.entries_of(records), ledger_path, change=uuid.uuid4().hex)
@@ -88,15 +88,14 @@ def without_used_keys(requests: DataFrame, ledger_path: str, keys_from: DataFram
 
 def compact_ledger_index(spark: SparkSession, ledger_path: str) -> None:
     """Build the ledger's key index anew, with one file per bucket and as many buckets as the ledger now calls for."""
-    ledger = read_checked(spark, ledger_path, LEDGER_RECORD)
-    LEDGER_KEYS.build(ledger, ledger_path, files=[*_files_by_name(ledger)])
+    files = _file_versions(spark, ledger_path)
+    LEDGER_KEYS.build(read_checked(spark, ledger_path, LEDGER_RECORD), ledger_path, files=[*files])
 
 
-def _files_by_name(ledger: DataFrame) -> dict[str, str]:
-    """Spark gives each file that it writes a name of its own, which stays when the ledger is moved."""
-    files = ledger.inputFiles()
-    by_name = {file.rpartition("/")[2]: file for file in files}
-    return by_name if len(by_name) == len(files) else dict(zip(files, files))
+def _file_versions(spark: SparkSession, ledger_path: str) -> dict[str, str]:
+    """The URI of each of the ledger's files, under a hash of its path, size and time. No content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(ledger_path)
+    return dict(files.select(F.hex(F.xxhash64("path", "length", "modificationTime")), "_metadata.file_path").collect())
 
 
 def extend_ledger(spark: SparkSession, requests_path: str, ledger_path: str, secret: str) -> None:

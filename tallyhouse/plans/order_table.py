@@ -2,7 +2,7 @@
 
 The table is a Parquet folder partitioned by ``business_date``, with the rows of each file in id order. Parquet
 enforces no constraint and no unique key, so every job that adds orders checks them before it writes. An index from
-order number to date follows every change. It tells whether a number is taken on any date, and where to look an order up.
+order number to date follows every change. It tells whether a number is taken on any date, and where to find an order.
 """
 
 from collections.abc import Sequence

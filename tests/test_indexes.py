@@ -140,7 +140,7 @@ def test_a_small_batch_reads_as_little_of_a_ledger_ten_times_the_size(spark, tmp
 
 
 @pytest.mark.parametrize("broadcast_keys", [2_000_000, 0], ids=["broadcast", "shuffled"])
-def test_the_key_index_follows_files_that_come_and_go(spark, tmp_path, monkeypatch, broadcast_keys):
+def test_the_key_index_follows_files_that_come_go_and_change(spark, tmp_path, monkeypatch, broadcast_keys):
     monkeypatch.setattr(indexes, "BROADCAST_KEYS", broadcast_keys)
     ledger, keys = f"{tmp_path}/ledger", ["key-1", "key-11", "key-21"]
     write_keys(spark, ledger, range(10))
@@ -155,6 +155,13 @@ def test_the_key_index_follows_files_that_come_and_go(spark, tmp_path, monkeypat
         file.unlink()
     assert rows_of(unused(spark, ledger, *keys)) == [("key-1",), ("key-21",)]
 
+    for key, other in [("key-1", "key-21"), ("key-21", "key-1")]:
+        write_rows(tmp_path / "ledger/by hand.parquet", "idempotency_record", [{"idempotency_key": key}])
+        assert rows_of(unused(spark, ledger, *keys)) == [(other,)]
+
+    idempotency.compact_ledger_index(spark, ledger)
+    assert spark.read.parquet(indexes.LEDGER_KEYS.path(ledger)).count() == 11
+
 
 def create_indexed_tables(spark, folder, orders, lines):
     tables = create_table(spark, folder, orders), f"{folder}/statement"
