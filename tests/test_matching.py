@@ -85,7 +85,8 @@ def test_200_different_lines_fill_one_book_of_equal_prices_in_one_round(spark, t
 
     sets = matching.netted_line_matching(spark, write_tables(tmp_path, payment_order=orders, channel_statement=lines))
 
-    assert rows_of(sets, "order_id", "line_id") == list(enumerate(size for size in sizes for _ in range(size)))
+    # The longest line is the least ambiguous, and so goes first.
+    assert rows_of(sets, "order_id", "line_id") == list(enumerate(size for size in sizes[::-1] for _ in range(size)))
     assert len(sweeps) == 1
 
 
