@@ -81,6 +81,7 @@ def without_used_keys(requests: DataFrame, ledger_path: str, keys_from: DataFram
         records = spark.read.schema(LEDGER_RECORD).parquet(*map(unquote, unseen))
         LEDGER_KEYS.add(LEDGER_KEYS.entries_of(records), ledger_path, change=uuid.uuid4().hex)
         note.write({**layout, "files": [*files]})
+        LEDGER_KEYS.compact_if_due(spark, ledger_path, rebuild=lambda: compact_ledger_index(spark, ledger_path))
 
     used_keys = LEDGER_KEYS.find(requests if keys_from is None else keys_from, ledger_path)
     return requests.join(used_keys, "idempotency_key", "left_anti")

@@ -4,6 +4,9 @@ Without a ledger the idempotency key is ignored, and every retry charges the pay
 retries gives one order. Both ways are safe to rerun, because each order remembers the request that made it.
 """
 
+from collections.abc import Collection
+from datetime import date
+
 import numpy as np
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,15 +23,19 @@ from tallyhouse.functions.payments import (
 from tallyhouse.plans.idempotency import ATTEMPT_COLUMNS, collapse_retries, without_used_keys
 from tallyhouse.plans.order_table import create_order_table, open_order_table, require_storable
 from tallyhouse.plans.validation import check_requests
-from tallyhouse.sources.files import FRESH_ATTEMPT, Bookmark, read_partitions
+from tallyhouse.sources.files import FRESH_ATTEMPT, Bookmark, Note, read_partitions
 from tallyhouse.sources.indexes import ORDER_NUMBERS
 from tallyhouse.sources.schemas import LEDGER_RECORD, ORDER, REQUEST, STORED_ORDER
 from tallyhouse.sources.storage import (
     ORDER_NUMBER_FILTER,
+    check_files,
+    date_of_file,
+    date_versions,
     ensure_checkpoint_dir,
     new_work_dir,
     read_checked,
     staged_rewrite,
+    without_dates,
 )
 
 
@@ -83,14 +90,26 @@ def open_orders(accepted: DataFrame, last_id: int, zone: str, secret: str) -> Da
 def resume_intake(table_path: str, ledger_path: str | None, spark: SparkSession) -> int:
     """Complete what a stopped intake left undone, and return the highest id that was ever given out.
 
-    A bookmark holds the id up to which intake is complete, ledger included. The scan for higher ids is pushed down, so
-    of all older files only the footers are read. A table or ledger that does not exist yet starts empty.
+    A bookmark holds the id up to which intake is complete, ledger included. Higher ids are looked for only on the dates
+    that any job has written since the last start, so no other file is opened. A table or ledger that does not exist yet
+    starts empty.
     """
     spark.createDataFrame([], STORED_ORDER).write.mode("ignore").partitionBy("business_date").parquet(table_path)
     open_order_table(spark, table_path)
     complete_through = Bookmark(spark, f"{table_path}/_intake").read()
-    later = read_checked(spark, table_path, STORED_ORDER).where(F.col("id") > complete_through)
-    last_id, later_keys = later.agg(F.max("id"), F.count("idempotency_key")).first()
+    last_start = Note(spark, f"{table_path}/_intake_start")
+    seen = last_start.read()
+    if not seen or seen["bookmark"] > complete_through:
+        seen = {"last_id": 0, "versions": {}}
+
+    orders = spark.read.schema(STORED_ORDER).parquet(table_path)
+    files = orders.inputFiles()
+    versions = date_versions(files)
+    unchanged = {day for day, _ in versions.items() & seen["versions"].items()}
+    check_files(spark, [file for file in files if str(date_of_file(file)) not in unchanged], STORED_ORDER)
+    later = without_dates(orders, "business_date", unchanged).where(F.col("id") > complete_through)
+    later_id, later_keys = later.agg(F.max("id"), F.count("idempotency_key")).first()
+    last_id = max(later_id or complete_through, seen["last_id"])
 
     if ledger_path:
         spark.createDataFrame([], LEDGER_RECORD).write.mode("ignore").parquet(ledger_path)
@@ -101,7 +120,16 @@ def resume_intake(table_path: str, ledger_path: str | None, spark: SparkSession)
             .select(*LEDGER_RECORD.names)
         )
         unrecorded.write.mode("append").options(**FRESH_ATTEMPT).parquet(ledger_path)
-    return last_id or complete_through
+    if ledger_path or not later_keys:
+        last_start.write({"bookmark": complete_through, "last_id": last_id, "versions": versions})
+    return last_id
+
+
+def stored_on(spark: SparkSession, table_path: str, dates: Collection[date]) -> DataFrame:
+    """The stored orders of some business dates, whose files are checked and are the only ones listed."""
+    orders = read_partitions(spark, table_path, STORED_ORDER, "business_date", dates)
+    check_files(spark, orders.inputFiles(), STORED_ORDER)
+    return orders
 
 
 def append_payments(
@@ -154,7 +182,7 @@ def store_orders(accepted: DataFrame, table_path: str, zone: str, ledger_path: s
     spark = accepted.sparkSession
     last_id = resume_intake(table_path, ledger_path, spark)
     [dates] = accepted.agg(F.collect_set(business_date("received_at", zone))).first()
-    same_days = read_partitions(spark, table_path, STORED_ORDER, "business_date", dates).where(F.col("id") <= last_id)
+    same_days = stored_on(spark, table_path, dates).where(F.col("id") <= last_id)
 
     if ledger_path:
         keyless = accepted.where(F.col("idempotency_key").isNull())

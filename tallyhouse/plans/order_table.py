@@ -23,6 +23,7 @@ from tallyhouse.sources.storage import (
     check_schema,
     ensure_checkpoint_dir,
     finish_interrupted_rewrite,
+    index_order_numbers,
     new_work_dir,
     read_checked,
     staged_rewrite,
@@ -88,7 +89,7 @@ def open_order_table(spark: SparkSession, table_path: str) -> None:
     """Bring the table and its indexes into agreement after a stop, and index the order numbers if they are not yet."""
     finish_interrupted_rewrite(spark, table_path, "business_date")
     if not ORDER_NUMBERS.layout(spark, table_path).read():
-        ORDER_NUMBERS.build(read_checked(spark, table_path, STORED_ORDER), table_path)
+        index_order_numbers(spark, table_path)
 
 
 def rebuild_order_indexes(spark: SparkSession, table_path: str) -> None:
@@ -198,11 +199,14 @@ def find_order(spark: SparkSession, table_path: str, order_no: str | None, besid
 
     One bucket of the index gives the date, and within that date the files' Bloom filters give the row group. A change
     that a stopped job left half done is completed first. While another job may be writing, look ``beside_writer``,
-    which changes nothing and finds the orders of all completed changes.
+    which changes nothing and finds the orders of all completed changes. While that job builds the index anew, such a
+    lookup asks the Bloom filters of all dates instead.
     """
+    is_wanted = F.col("order_no") == order_no
     if not beside_writer:
         open_order_table(spark, table_path)
-    is_wanted = F.col("order_no") == order_no
+    elif not ORDER_NUMBERS.layout(spark, table_path).read():
+        return read_checked(spark, table_path, STORED_ORDER).where(is_wanted).select(*ORDER.names, "business_date")
     asked = spark.range(1, numPartitions=1).select(F.lit(order_no).cast("string").alias("order_no"))
     entry = ORDER_NUMBERS.find(asked, table_path).where(is_wanted).first()
     if not entry:

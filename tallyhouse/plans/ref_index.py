@@ -32,14 +32,18 @@ def index_channel_refs(spark: SparkSession, table_path: str, statement_path: str
 
 
 def _indexed_sides(spark: SparkSession, table_path: str, statement_path: str) -> list[tuple[DataFrame, DataFrame]]:
-    """The orders and lines of the ordinary refs, and those of the hot refs. A stopped change is completed first."""
+    """The orders and lines of the ordinary refs, and those of the hot refs.
+
+    A stopped change is completed first, and indexes that are missing or in too many files are built anew.
+    """
     finish_interrupted_rewrite(spark, table_path, "business_date")
     finish_interrupted_rewrite(spark, statement_path, "statement_date")
     sides = [(ORDER_REFS, table_path), (LINE_REFS, statement_path)]
     layouts = [index.layout(spark, path).read() for index, path in sides]
-    if not all(layouts) or layouts[0]["buckets"] != layouts[1]["buckets"]:
+    are_alike = all(layouts) and layouts[0]["buckets"] == layouts[1]["buckets"]
+    if not are_alike or any(index.is_fragmented(spark, path) for index, path in sides):
         index_channel_refs(spark, table_path, statement_path)
-        return _indexed_sides(spark, table_path, statement_path)
+        layouts = [index.layout(spark, path).read() for index, path in sides]
 
     hot_refs = sorted({ref for layout in layouts for ref in layout["hot_keys"]})
     return list(zip(*[index.entries(spark, path, hot_refs) for index, path in sides]))

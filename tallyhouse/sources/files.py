@@ -19,6 +19,15 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def folder_size(spark: SparkSession, location: str) -> tuple[int, int]:
+    """The number of files under a folder and their bytes. A missing folder has none."""
+    files, path = hadoop_path(spark, location)
+    if not files.exists(path):
+        return 0, 0
+    summary = files.getContentSummary(path)
+    return summary.getFileCount(), summary.getLength()
+
+
 def read_partitions(
     spark: SparkSession, table_path: str, schema: StructType | str, column: str, values: Iterable
 ) -> DataFrame:

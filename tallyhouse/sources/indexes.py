@@ -4,13 +4,13 @@ A change is spread over all buckets, so rewriting those that it touches would re
 only appends: each entry that came with ``sign`` 1, and each that went with -1. The current entries are those whose
 signs do not cancel. Every row names its ``change``, so one that a restarted job appends a second time counts once.
 
-An index counts only while the note with its layout stands beside it. Without one it is built when it is next needed,
-and building it again is also how it is compacted.
+An index counts only while the note with its layout stands beside it. Without one it is built when it is next needed.
+The jobs that use an index also keep it compact, so a stream can run for ever without a pause for upkeep.
 """
 
 import math
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -19,13 +19,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.hot_keys import find_hot_keys
-from tallyhouse.sources.files import FRESH_ATTEMPT, Note, read_partitions
+from tallyhouse.sources.files import FRESH_ATTEMPT, Note, folder_size, hadoop_path
 from tallyhouse.sources.schemas import LEDGER_RECORD, STATEMENT_LINE, STORED_ORDER
 
 # An index is built with a bucket for about so many entries, and with no fewer buckets than this.
 ENTRIES_PER_BUCKET = 4_000_000
 MIN_BUCKETS = 8
 
+# Changes are compacted once they have left more files than this, or more bytes, in the average bucket.
+FILES_PER_BUCKET = 8
+BYTES_PER_BUCKET = 128 << 20
+
 # Up to this many keys are broadcast, as hashes, to pick out their entries. More are joined by a shuffle.
 BROADCAST_KEYS = 2_000_000
 
@@ -85,42 +89,87 @@ class Index:
         raise NotImplementedError
 
     @staticmethod
-    def _current(stored: DataFrame) -> DataFrame:
+    def _netted(stored: DataFrame) -> DataFrame:
         columns = [name for name in stored.columns if name not in ("sign", "change")]
-        balances = stored.distinct().groupBy(*columns).agg(F.sum("sign").alias("balance"))
-        return balances.where(F.col("balance") > 0).drop("balance")
+        return stored.distinct().groupBy(*columns).agg(F.sum("sign").cast("int").alias("sign"))
+
+    def _current(self, stored: DataFrame) -> DataFrame:
+        return self._netted(stored).where(F.col("sign") > 0).drop("sign")
 
 
 class UniqueIndex(Index):
-    """An index of a unique key, with one folder for each bucket, so that a search lists and reads only its own."""
+    """An index of a unique key, with one folder for each bucket, so that a search lists and reads only its own.
+
+    The changes since it was built lie in bucket folders of their own, so they can be compacted without the rest.
+    """
 
     def entries(self, spark: SparkSession, table_path: str) -> DataFrame:
         """All current entries."""
-        return self._current(spark.read.schema(self._stored_schema).parquet(self.path(table_path)).drop("bucket"))
+        layout = self._built_layout(spark, table_path)
+        return self._current(self._read(spark, self._roots(table_path, layout), range(layout["buckets"])))
 
     def find(self, keys: DataFrame, table_path: str) -> DataFrame:
         """The current entries of the keys in a table's key column. A collision of hashes may add some others."""
         spark, key_hash = keys.sparkSession, F.xxhash64(self.key)
-        if not (layout := self.layout(spark, table_path).read()):
-            raise FileNotFoundError(f"the index {self.path(table_path)} has not been built")
-        bucket = self._bucket(layout)
+        layout = self._built_layout(spark, table_path)
         keys = keys.select(self.key).dropna()
-        n_keys, buckets = keys.agg(F.count("*"), F.collect_set(bucket)).first()
+        n_keys, buckets = keys.agg(F.count("*"), F.collect_set(self._bucket(layout))).first()
 
-        stored = read_partitions(spark, self.path(table_path), self._stored_schema, "bucket", buckets).drop("bucket")
+        stored = self._read(spark, self._roots(table_path, layout), buckets)
         if n_keys > BROADCAST_KEYS:
             return self._current(stored.join(keys.distinct(), self.key, "left_semi"))
         hashes = F.broadcast(keys.select(key_hash.alias("key_hash")))
         return self._current(stored.join(hashes, key_hash == F.col("key_hash"), "left_semi"))
 
-    @property
-    def _stored_schema(self) -> str:
-        return f"{self.entry_schema}, sign int, change string, bucket int"
+    def compact_if_due(self, spark: SparkSession, table_path: str, rebuild: Callable[[], None]) -> None:
+        """Fold the changes into one file per bucket if they have piled up. None of them may be added again afterwards.
+
+        A fold reads and writes only the changes. It fills the spare one of two folders and then switches the layout to
+        it, so neither a stop nor a reader meets half of one. Once the folds together would have written as much as was
+        built, the index is built anew instead, which also gives it the buckets that its size now calls for.
+        """
+        layout = self._built_layout(spark, table_path)
+        built, changes = self._roots(table_path, layout)
+        n_files, n_bytes = folder_size(spark, changes)
+        if n_files <= FILES_PER_BUCKET * layout["buckets"] and n_bytes <= BYTES_PER_BUCKET * layout["buckets"]:
+            return
+
+        folded_bytes = layout.get("folded_bytes", 0) + n_bytes
+        if folded_bytes >= folder_size(spark, built)[1] - folder_size(spark, f"{built}/_changes")[1]:
+            return rebuild()
+        netted = self._netted(self._read(spark, [changes], range(layout["buckets"]))).where(F.col("sign") != 0)
+        layout |= {"folds": layout.get("folds", 0) + 1, "folded_bytes": folded_bytes}
+        _, spare = self._roots(table_path, layout)
+        self._write_buckets(netted.withColumn("change", F.lit("folded")), spare, layout, "overwrite")
+        self.layout(spark, table_path).write(layout)
+
+    def _built_layout(self, spark: SparkSession, table_path: str) -> dict:
+        if not (layout := self.layout(spark, table_path).read()):
+            raise FileNotFoundError(f"the index {self.path(table_path)} has not been built")
+        return layout
+
+    def _roots(self, table_path: str, layout: dict) -> tuple[str, str]:
+        """The folder of the entries as they were built, and that of the changes since."""
+        return self.path(table_path), f"{self.path(table_path)}/_changes/{layout.get('folds', 0) % 2}"
+
+    def _read(self, spark: SparkSession, roots: Iterable[str], buckets: Collection[int]) -> DataFrame:
+        schema, folders = f"{self.entry_schema}, sign int, change string", []
+        for root in roots:
+            files, path = hadoop_path(spark, root)
+            if files.exists(path):
+                folders += [f"{root}/bucket={n}" for n in buckets if files.exists(path.suffix(f"/bucket={n}"))]
+        if not folders:
+            return spark.createDataFrame([], schema).limit(0)
+        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
 
     def _bucket(self, layout: dict) -> Column:
         return F.pmod(F.hash(self.key), F.lit(layout["buckets"]))
 
     def _write(self, entries: DataFrame, table_path: str, layout: dict, mode: str) -> None:
+        built, changes = self._roots(table_path, layout)
+        self._write_buckets(entries, changes if mode == "append" else built, layout, mode)
+
+    def _write_buckets(self, entries: DataFrame, root: str, layout: dict, mode: str) -> None:
         (
             entries.withColumn("bucket", self._bucket(layout))
             .repartition(layout["buckets"], self.key)
@@ -128,7 +177,7 @@ class UniqueIndex(Index):
             .write.mode(mode)
             .options(partitionOverwriteMode="static", **FRESH_ATTEMPT)
             .partitionBy("bucket")
-            .parquet(self.path(table_path))
+            .parquet(root)
         )
 
 
@@ -146,6 +195,11 @@ class RefIndex(Index):
         is_hot = F.col(self.key).isin(hot_keys)
         return self._current(stored.where(~is_hot)), self._current(stored.where(is_hot).drop("piece"))
 
+    def is_fragmented(self, spark: SparkSession, table_path: str) -> bool:
+        """Whether changes have left so many files that building the index anew pays."""
+        buckets = self.layout(spark, table_path).read()["buckets"]
+        return folder_size(spark, self.path(table_path))[0] > (FILES_PER_BUCKET + 1) * buckets
+
     def _write(self, entries: DataFrame, table_path: str, layout: dict, mode: str) -> None:
         spark, known = entries.sparkSession, layout.setdefault("hot_keys", [])
         hot = entries.where(F.xxhash64(self.key).isin(find_hot_keys(entries, [self.key])))

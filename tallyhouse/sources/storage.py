@@ -3,11 +3,13 @@
 Every table takes one writer at a time, on a file system that renames folders atomically.
 """
 
+import hashlib
 import logging
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Collection, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from tallyhouse.sources.files import FRESH_ATTEMPT, hadoop_path, read_partitions
-from tallyhouse.sources.indexes import FOLLOWING_INDEXES
+from tallyhouse.sources.indexes import FOLLOWING_INDEXES, ORDER_NUMBERS
 
 log = logging.getLogger(__name__)
 
@@ -147,6 +149,25 @@ def date_of_file(file: str) -> date | None:
     return folder and date.fromisoformat(folder[1])
 
 
+def date_versions(files: Iterable[str]) -> dict[str, str]:
+    """For each date among the files of stored tables, in ISO form, a digest that changes whenever that date is written.
+
+    Spark names every file after the job that wrote it, so the names suffice and no file is opened.
+    """
+    names = defaultdict(list)
+    for file in files:
+        if day := date_of_file(file):
+            names[day.isoformat()].append(file.rpartition("/")[2])
+    return {day: hashlib.sha256("/".join(sorted(own)).encode()).hexdigest()[:16] for day, own in names.items()}
+
+
+def without_dates(rows: DataFrame, date_column: str, dates: Collection[str]) -> DataFrame:
+    """The rows that are on none of some dates, given in ISO form. Of a stored table, their files are never opened."""
+    if not dates:
+        return rows
+    return rows.where(F.col(date_column).isNull() | ~F.col(date_column).isin([*map(date.fromisoformat, sorted(dates))]))
+
+
 def stored_dates(spark: SparkSession, table_path: str, date_column: str) -> set[date]:
     """The dates for which a table has a partition folder."""
     files, pattern = hadoop_path(spark, f"{table_path}/{date_column}=*")
@@ -225,6 +246,15 @@ def staged_rewrite(
         files.delete(folder, True)
     log.info("wrote %d dates of %s", len(written.get["dates"]) + len(emptied), table_path)
 
+    # Only now can the change no longer be repeated, so its entries may lose its name.
+    if ORDER_NUMBERS.layout(spark, table_path).read():
+        ORDER_NUMBERS.compact_if_due(spark, table_path, rebuild=lambda: index_order_numbers(spark, table_path))
+
+
+def index_order_numbers(spark: SparkSession, table_path: str) -> None:
+    """Build the index of order numbers from the whole order table, with as many buckets as its size calls for."""
+    ORDER_NUMBERS.build(read_checked(spark, table_path, ORDER_NUMBERS.table), table_path)
+
 
 def finish_interrupted_rewrite(spark: SparkSession, table_path: str, date_column: str) -> None:
     """Complete a ``staged_rewrite`` that stopped midway, indexes included. Every job calls this before its change.

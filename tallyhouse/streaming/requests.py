@@ -15,10 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.payments import business_date, payload_hash
 from tallyhouse.operators.hot_keys import salted_join
 from tallyhouse.plans.idempotency import ATTEMPT_COLUMNS, label_outcomes, without_used_keys
-from tallyhouse.plans.intake import append_payments, resume_intake
+from tallyhouse.plans.intake import append_payments, resume_intake, stored_on
 from tallyhouse.plans.validation import check_requests
 from tallyhouse.sources.files import read_partitions
-from tallyhouse.sources.schemas import LEDGER_RECORD, REQUEST, STORED_ORDER
+from tallyhouse.sources.schemas import LEDGER_RECORD, REQUEST
 from tallyhouse.sources.storage import finish_interrupted_rewrite, staged_rewrite
 from tallyhouse.streaming.inbox import BATCH_MEGABYTES, start_batches, watch_inbox
 
@@ -89,7 +89,7 @@ def stream_orders(
             payments = without_used_keys(payments.where(keyed), ledger_path).unionByName(payments.where(~keyed))
 
         if dates := payments.agg(F.collect_set(business_date("received_at", zone))).first()[0]:
-            same_days = read_partitions(spark, table_path, STORED_ORDER, "business_date", dates)
+            same_days = stored_on(spark, table_path, dates)
             _, last_id = append_payments(payments, same_days, last_id, table_path, ledger_path, zone, secret)
 
     sources = [watch_inbox(spark, inbox, REQUEST, batch_megabytes)]

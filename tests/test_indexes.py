@@ -102,6 +102,75 @@ def test_a_lookup_reads_one_bucket_and_one_date_and_builds_a_missing_index(spark
     assert rows_of(order_table.find_order(spark, table, "PO_7"), "id") == [(7,)]
 
 
+def files_in_use(index, spark, table):
+    return index.entries(spark, table).inputFiles()
+
+
+def test_changes_are_folded_apart_from_the_built_entries_even_after_a_stop(spark, tmp_path, monkeypatch, stop_at_write):
+    monkeypatch.setattr(indexes, "MIN_BUCKETS", 1)
+    monkeypatch.setattr(indexes, "FILES_PER_BUCKET", 2)
+    table = create_table(spark, tmp_path, [order(n, merchant_id=f"M-{min(n, 2)}") for n in range(1, 3_000)])
+    built = files_of(tmp_path / "orders/_indexes")
+
+    def append(number, **changes):
+        staged_path = write_rows(tmp_path / f"staged-{number}", "staged_order", [order(number, **changes)])
+        order_table.append_staged_orders(spark, staged_path, table, str(tmp_path), ZONE)
+
+    append(5_000, merchant_id="M-1")
+    stop_at_write("/_changes/1")
+    with pytest.raises(InterruptedError):
+        order_table.delete_merchant_orders(spark, table, ["M-1"])
+    assert_numbers_agree(spark, table)
+
+    append(5_001, order_no="PO_1", created_at=at(days=4))
+    [changes] = [file for file in files_in_use(ORDER_NUMBERS, spark, table) if "/_changes/" in file]
+    assert rows_of(spark.read.parquet(changes), "order_no", "id", "sign") == [("PO_1", 1, -1), ("PO_1", 5_001, 1)]
+
+    append(5_002)
+    assert built < files_of(tmp_path / "orders/_indexes") and len(files_in_use(ORDER_NUMBERS, spark, table)) == 2
+    assert_numbers_agree(spark, table)
+    assert rows_of(order_table.find_order(spark, table, "PO_1"), "id", "business_date") == [(5_001, day(4))]
+
+
+def test_a_stream_that_starts_empty_grows_its_index_by_itself(spark, tmp_path, monkeypatch):
+    for name, value in [("MIN_BUCKETS", 1), ("ENTRIES_PER_BUCKET", 10), ("BYTES_PER_BUCKET", 1)]:
+        monkeypatch.setattr(indexes, name, value)
+    for batch in range(2):
+        arrivals = [request(number, seconds=number) for number in range(20 * batch, 20 * batch + 25)]
+        write_rows(tmp_path / f"inbox/{batch}.parquet", "payment_request", arrivals)
+    table = f"{tmp_path}/orders"
+    locations = f"{tmp_path}/inbox", table, str(tmp_path), ZONE
+    requests.stream_orders(spark, *locations, batch_megabytes=0, secret=SECRET).awaitTermination()
+
+    assert rows_of(spark.read.parquet(table), "id") == [(number,) for number in range(1, 46)]
+    assert ORDER_NUMBERS.layout(spark, table).read()["buckets"] > 2
+    assert_numbers_agree(spark, table)
+
+
+def test_a_lookup_beside_a_rebuild_falls_back_on_the_table(spark, tmp_path):
+    table = create_table(spark, tmp_path)
+    ORDER_NUMBERS.discard(spark, table)
+    assert rows_of(order_table.find_order(spark, table, "PO_7", beside_writer=True), "id") == [(7,)]
+    assert ORDER_NUMBERS.layout(spark, table).read() is None
+
+
+def test_intake_opens_only_the_dates_written_since_its_last_start(spark, tmp_path):
+    table = create_table(spark, tmp_path)
+    assert intake.resume_intake(table, None, spark) == 30
+
+    # The damage is made up for the test: opening any of these files would fail.
+    for file in files_of(Path(f"{table}/business_date={day(2)}")):
+        file.write_text("not Parquet")
+    assert intake.resume_intake(table, None, spark) == 30
+
+    imported = [{**order(77), "business_date": day(1)}]
+    spark.createDataFrame(imported, STORED_ORDER).write.mode("append").partitionBy("business_date").parquet(table)
+    requests_path = write_rows(tmp_path / "requests", "payment_request", [request(1)])
+    intake.take_in_requests(spark, requests_path, table, str(tmp_path), ZONE, secret=SECRET)
+    assert rows_of(intake.stored_on(spark, table, [day()]).where("request_id = 1"), "id") == [(78,)]
+    assert intake.resume_intake(table, None, spark) == 78
+
+
 @pytest.mark.parametrize("with_ledger", [False, True])
 def test_a_number_stored_on_another_date_stops_intake_and_its_stream_for_good(spark, tmp_path, with_ledger):
     data_dir = write_tables(tmp_path, payment_request=[request(1, "key"), request(2)])
@@ -163,6 +232,20 @@ def test_the_key_index_follows_files_that_come_go_and_change(spark, tmp_path, mo
     assert spark.read.parquet(indexes.LEDGER_KEYS.path(ledger)).count() == 11
 
 
+def test_a_ledger_that_grows_in_small_steps_keeps_few_files_and_small_buckets(spark, tmp_path, monkeypatch):
+    for name, value in [("MIN_BUCKETS", 2), ("ENTRIES_PER_BUCKET", 2_000), ("FILES_PER_BUCKET", 2)]:
+        monkeypatch.setattr(indexes, name, value)
+    ledger, layouts = f"{tmp_path}/ledger", []
+    for last in range(4_000, 10_400, 800):
+        write_keys(spark, ledger, range(0 if last == 4_000 else last - 800, last))
+        assert rows_of(unused(spark, ledger, "key-0", f"key-{last - 1}", f"key-{last}")) == [(f"key-{last}",)]
+        layouts.append(indexes.LEDGER_KEYS.layout(spark, ledger).read())
+        assert len(files_in_use(indexes.LEDGER_KEYS, spark, ledger)) <= 3 * layouts[-1]["buckets"]
+
+    assert any(layout.get("folds") for layout in layouts) and layouts[-1]["buckets"] > layouts[0]["buckets"]
+    assert indexes.LEDGER_KEYS.entries(spark, ledger).count() == last
+
+
 def create_indexed_tables(spark, folder, orders, lines):
     tables = create_table(spark, folder, orders), f"{folder}/statement"
     statements.create_statement_table(spark, write_rows(folder / "lines", "channel_statement", lines), tables[1])
@@ -200,6 +283,16 @@ def test_the_ref_indexes_follow_callbacks_corrections_and_a_stop(spark, tmp_path
     assert spark.catalog.listTables() == []
 
 
+def test_a_match_compacts_ref_indexes_that_changes_have_fragmented(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(indexes, "FILES_PER_BUCKET", 0)
+    table, statement = create_indexed_tables(spark, tmp_path, ORDERS, [line(1, "CH_3"), line(2, "CH_6")])
+    order_table.delete_merchant_orders(spark, table, ["M-0"])
+    assert ORDER_REFS.is_fragmented(spark, table)
+
+    assert_items_agree(spark, table, statement)
+    assert spark.read.parquet(ORDER_REFS.path(table)).count() == 15
+
+
 def exchanges_in(result, capsys):
     result.explain("formatted")
     return re.findall(r"\(\d+\) Exchange\n.*\n.*", capsys.readouterr().out)
