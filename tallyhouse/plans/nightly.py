@@ -3,13 +3,19 @@
 A night is known by its incoming files and has a folder of its own under ``nights``. There each stage leaves its
 quarantine and, once complete, a note. A stopped night therefore goes on with its unfinished stage, and a complete one
 does nothing. Its items and report become the published ones by one last small write, after they have been checked.
+
+Only the dates that any job has written since the last published night, and their neighbours, are reconciled again. The
+items of all other dates stay in the folder of the night that last stated them.
 """
 
 import logging
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Collection
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.domain import BUSINESS_ZONE
 from tallyhouse.functions.payments import TRIAL_SECRET
@@ -29,13 +35,25 @@ from tallyhouse.sources.schemas import (
     STATUS_EVENT,
     STORED_ORDER,
 )
-from tallyhouse.sources.storage import check_schema, finish_interrupted_rewrite, new_work_dir, read_checked
+from tallyhouse.sources.storage import (
+    check_schema,
+    date_versions,
+    finish_interrupted_rewrite,
+    new_work_dir,
+    read_checked,
+    stored_dates,
+    without_dates,
+)
 
 log = logging.getLogger(__name__)
 
 NIGHT_REPORT = """local_currency string, channel_currency string, result string, item_count bigint, new_orders bigint,
     advanced_orders bigint, local_total decimal(38,4), channel_total decimal(38,4), business_date date"""
 
+# An order and a line pair across one midnight, unless a rival one midnight further has the first claim. So the items of
+# a date depend on the rows of so many days before and after it.
+PAIRING_REACH = 2
+
 
 class UnbalancedReportError(RuntimeError):
     """A report does not account for exactly the orders, lines and money of the stored tables."""
@@ -51,6 +69,7 @@ def settle_night(
     statement_path: str,
     output_dir: str,
     zone: str,
+    restate_all: bool = False,
     *,
     secret: str,
 ) -> None:
@@ -58,7 +77,8 @@ def settle_night(
 
     Every incoming file is checked before anything is written. Rejected requests, refused callbacks and bad lines go to
     the folders ``intake``, ``callbacks`` and ``feed`` of the night, with their reasons. A run that fails leaves the
-    earlier report published. ``published_report`` and ``published_items`` read the current one.
+    earlier report published. ``published_report`` and ``published_items`` read the current one. After a stored file
+    was replaced by hand under its own name, ``restate_all`` dates.
     """
     for path, declared in [(requests_path, REQUEST), (events_path, STATUS_EVENT), (feed_path, FEED_LINE)]:
         check_schema(spark, path, declared)
@@ -80,10 +100,14 @@ def settle_night(
         take_in_requests(spark, requests_path, table_path, f"{night_dir}/intake", zone, ledger_path, secret=secret)
         return last_id()
 
+    def report() -> dict:
+        earlier = None if restate_all else _published_night(spark, output_dir)
+        return _write_report(spark, table_path, statement_path, output_dir, night, earlier, new_ids)
+
     new_ids = once("start", last_id)["last_id"] + 1, once("intake", take_in)["last_id"]
     once("callbacks", lambda: merge_status_events(spark, events_path, table_path, f"{night_dir}/callbacks"))
     once("feed", lambda: merge_statement_feed(spark, feed_path, statement_path, f"{night_dir}/feed"))
-    once("report", lambda: _write_report(spark, table_path, statement_path, night_dir, new_ids))
+    once("report", report)
     once("publish", lambda: _publish(spark, output_dir, night))
 
 
@@ -95,25 +119,83 @@ def _name_of_night(spark: SparkSession, paths: list[str]) -> str:
 
 
 def _write_report(
-    spark: SparkSession, table_path: str, statement_path: str, night_dir: str, new_ids: tuple[int, int]
-) -> None:
-    """Write ``items`` and ``report`` by business date, and raise unless the report agrees with the tables.
-
-    The items are those of reconciliation after pairing across midnight, and a ``NO_REF`` per order without a ref.
+    spark: SparkSession,
+    table_path: str,
+    statement_path: str,
+    output_dir: str,
+    night: str,
+    earlier: str | None,
+    new_ids: tuple[int, int],
+) -> dict:
+    """Write ``items`` and ``report`` by business date, and raise unless the report agrees with the whole tables.
+
+    Dates that nothing has touched since the ``earlier`` night take its report rows and get no items. The result names
+    each date's version of the tables, and the night that is the home of its items.
     """
     finish_interrupted_rewrite(spark, table_path, "business_date")
     finish_interrupted_rewrite(spark, statement_path, "statement_date")
     orders, lines = read_checked(spark, table_path, STORED_ORDER), read_checked(spark, statement_path, STATEMENT_LINE)
+    night_dir, versions = f"{output_dir}/nights/{night}", date_versions(orders.inputFiles() + lines.inputFiles())
+
+    before = _contents_of(spark, output_dir, earlier)
+    changed = {day for day, _ in versions.items() ^ before["versions"].items()}
+    lost = {day for day, home in before["homes"].items() if not _exists(spark, _items_folder(output_dir, home, day))}
+    restated = _within_reach(changed) | lost
+    kept, unread = versions.keys() - restated, versions.keys() - _within_reach(restated)
+    log.info("night %s: restating %d of %d dates", night, len(versions) - len(kept), len(versions))
+
+    items = _items_of(without_dates(orders, "business_date", unread), without_dates(lines, "statement_date", unread))
+    _write_items(without_dates(items, "business_date", kept), night_dir, new_ids)
+    report = (
+        spark.read.schema(NIGHT_ITEM)
+        .parquet(f"{night_dir}/items")
+        .groupBy(*REPORT_KEY)
+        .agg(
+            F.count("*").alias("item_count"),
+            F.count_if("is_new").alias("new_orders"),
+            F.count_if("has_advanced").alias("advanced_orders"),
+            F.sum(F.col("local_amount").cast(MONEY_TOTAL)).alias("local_total"),
+            F.sum(F.col("channel_amount").cast(MONEY_TOTAL)).alias("channel_total"),
+        )
+    )
+    if kept:
+        carried = _report_of(spark, output_dir, earlier).dropna(subset="business_date")
+        carried = carried.withColumns({"new_orders": F.lit(0), "advanced_orders": F.lit(0)})
+        report = report.unionByName(without_dates(carried, "business_date", restated))
+    (
+        report.repartition("business_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("business_date")
+        .parquet(f"{night_dir}/report")
+    )
+    require_balanced(_report_of(spark, output_dir, night), orders, lines)
+
+    homes = {day: home for day, home in before["homes"].items() if day in kept}
+    homes |= {day.isoformat(): night for day in stored_dates(spark, f"{night_dir}/items", "business_date")}
+    return {"versions": versions, "homes": homes}
+
+
+def _within_reach(days: Collection[str]) -> set[str]:
+    shifts = [timedelta(days=shift) for shift in range(-PAIRING_REACH, PAIRING_REACH + 1)]
+    return {(date.fromisoformat(day) + shift).isoformat() for day in days for shift in shifts}
+
+
+def _items_of(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The items of reconciliation after pairing across midnight, and a ``NO_REF`` per order without a ref."""
     without_ref = orders.where(F.col("channel_ref").isNull()).select(
         "business_date",
         F.col("id").alias("order_id"),
         *[F.col(name).alias(f"local_{name}") for name in ("amount", "currency", "status")],
         F.lit("NO_REF").alias("result"),
     )
-    items = pair_across_midnight(match_items(orders, lines)).unionByName(without_ref, allowMissingColumns=True)
+    return pair_across_midnight(match_items(orders, lines)).unionByName(without_ref, allowMissingColumns=True)
+
 
+def _write_items(items: DataFrame, night_dir: str, new_ids: tuple[int, int]) -> None:
+    """Write the items by business date, marking the orders that this night made or advanced."""
     # An item without an order joins by its line, under a key that no order has, so that those items do not pile up.
-    moved = spark.read.schema("id bigint").parquet(f"{night_dir}/callbacks/changes").distinct()
+    moved = items.sparkSession.read.schema("id bigint").parquet(f"{night_dir}/callbacks/changes").distinct()
     moved = moved.select(F.lit(True).alias("has_order"), F.col("id").alias("item_id"), F.lit(True).alias("has_moved"))
     is_new = F.col("order_id").between(*new_ids).eqNullSafe(True)
     (
@@ -127,24 +209,6 @@ def _write_report(
         .partitionBy("business_date")
         .parquet(f"{night_dir}/items")
     )
-    (
-        spark.read.schema(NIGHT_ITEM)
-        .parquet(f"{night_dir}/items")
-        .groupBy(*REPORT_KEY)
-        .agg(
-            F.count("*").alias("item_count"),
-            F.count_if("is_new").alias("new_orders"),
-            F.count_if("has_advanced").alias("advanced_orders"),
-            F.sum(F.col("local_amount").cast(MONEY_TOTAL)).alias("local_total"),
-            F.sum(F.col("channel_amount").cast(MONEY_TOTAL)).alias("channel_total"),
-        )
-        .repartition("business_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("business_date")
-        .parquet(f"{night_dir}/report")
-    )
-    require_balanced(spark.read.schema(NIGHT_REPORT).parquet(f"{night_dir}/report"), orders, lines)
 
 
 def require_balanced(report: DataFrame, orders: DataFrame, lines: DataFrame) -> None:
@@ -178,25 +242,68 @@ def _publish(spark: SparkSession, output_dir: str, night: str) -> None:
     Note(spark, f"{output_dir}/published/{number}").write({"night": night})
 
 
-def _published_dir(spark: SparkSession, output_dir: str) -> str:
-    """The folder of the night that the latest intact note names."""
+def _published_night(spark: SparkSession, output_dir: str) -> str | None:
+    """The night that the latest intact note names, if there is one."""
     for number in reversed(_publications(spark, output_dir)):
         if note := Note(spark, f"{output_dir}/published/{number}").read():
-            return f"{output_dir}/nights/{note['night']}"
-    raise FileNotFoundError(f"no night has been published in {output_dir}")
+            return note["night"]
+    return None
+
+
+def _require_published(spark: SparkSession, output_dir: str) -> str:
+    if not (night := _published_night(spark, output_dir)):
+        raise FileNotFoundError(f"no night has been published in {output_dir}")
+    return night
+
+
+def _contents_of(spark: SparkSession, output_dir: str, night: str | None) -> dict:
+    """What ``_write_report`` returned for a night. No night, or one whose folder is gone, has no dates."""
+    contents = night and Note(spark, f"{output_dir}/nights/{night}/_stages/report").read()
+    return contents or {"versions": {}, "homes": {}}
+
+
+def _items_folder(output_dir: str, night: str, day: str) -> str:
+    return f"{output_dir}/nights/{night}/items/business_date={day}"
+
+
+def _exists(spark: SparkSession, location: str) -> bool:
+    files, path = hadoop_path(spark, location)
+    return files.exists(path)
+
+
+def _report_of(spark: SparkSession, output_dir: str, night: str) -> DataFrame:
+    return spark.read.schema(NIGHT_REPORT).parquet(f"{output_dir}/nights/{night}/report")
 
 
 def published_items(spark: SparkSession, output_dir: str) -> DataFrame:
     """The items of the latest published night, in which every order and every line stands exactly once."""
-    return spark.read.schema(NIGHT_ITEM).parquet(f"{_published_dir(spark, output_dir)}/items")
+    night = _require_published(spark, output_dir)
+    items = spark.read.schema(NIGHT_ITEM).parquet(f"{output_dir}/nights/{night}/items")
+    homes = _contents_of(spark, output_dir, night)["homes"]
+    if folders := [_items_folder(output_dir, home, day) for day, home in homes.items() if home != night]:
+        # Folders of different nights have no common root, so their date is taken from the path.
+        undated = StructType([field for field in NIGHT_ITEM if field.name != "business_date"])
+        day = F.regexp_extract("_metadata.file_path", r"=([\d-]+)/[^/]+$", 1).cast("date")
+        carried = spark.read.schema(undated).option("recursiveFileLookup", True).parquet(*folders)
+        carried = carried.withColumns({"business_date": day, "is_new": F.lit(False), "has_advanced": F.lit(False)})
+        items = items.unionByName(carried)
+    return items
 
 
 def published_report(spark: SparkSession, output_dir: str) -> DataFrame:
     """The latest report: items, that night's new and advanced orders, and money by date, currency and class."""
-    report = spark.read.schema(NIGHT_REPORT).parquet(f"{_published_dir(spark, output_dir)}/report")
+    report = _report_of(spark, output_dir, _require_published(spark, output_dir))
     return report.select("business_date", *report.columns[:-1])
 
 
+def nights_in_use(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Each ``night`` whose folder the published report needs, with its number of ``dates``. All others may expire."""
+    night = _require_published(spark, output_dir)
+    homes = Counter({night: 0})
+    homes.update(_contents_of(spark, output_dir, night)["homes"].values())
+    return spark.createDataFrame(sorted(homes.items()), "night string, dates bigint")
+
+
 def nightly_settlement(spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE) -> DataFrame:
     """Run one night on working copies of the orders, the ledger and the statement, and return its published report."""
     work_dir = new_work_dir(spark)

@@ -1,5 +1,7 @@
 """The night's job: stopped in every stage, run again, and followed by another night."""
 
+import random
+import shutil
 from decimal import Decimal
 
 import pytest
@@ -9,6 +11,7 @@ from tallyhouse.sources.storage import SchemaDriftError
 from tests.support import (
     SECRET,
     ZONE,
+    at,
     day,
     event,
     feed_line,
@@ -90,6 +93,38 @@ def test_a_night_that_does_not_balance_leaves_the_earlier_report(spark, tmp_path
     ]
 
 
+def test_a_later_night_restates_only_the_dates_near_a_change_and_equals_a_full_one(spark, tmp_path):
+    # Few refs on many dates make long chains of orders and lines that compete across midnight.
+    rng, orders, lines = random.Random(1), [], []
+    for number in range(1, 24 * 20 + 1):
+        days, ref = (number - 1) // 20, f"CH_{number % 20}"
+        if (draw := rng.random()) < 0.4:
+            orders.append(order(number, channel_ref=ref, created_at=at(days=days), merchant_id=f"M-{days}"))
+        elif draw < 0.8:
+            lines.append(line(number, ref, days=days))
+    tables = [f"{tmp_path}/tables/{name}" for name in ("orders", "ledger", "statement")]
+    order_table.create_order_table(spark, write_rows(tmp_path / "orders", "payment_order", orders), tables[0], ZONE)
+    statements.create_statement_table(spark, write_rows(tmp_path / "lines", "channel_statement", lines), tables[2])
+    output_dir = f"{tmp_path}/out"
+
+    def settle(name, restate_all=False, **incoming):
+        folder = write_tables(tmp_path / name, **incoming)
+        paths = [f"{folder}/{table}.parquet" for table in FIRST_NIGHT]
+        nightly.settle_night(spark, *paths, *tables, output_dir, ZONE, restate_all, secret=SECRET)
+        return rows_of(nightly.published_report(spark, output_dir)), rows_of(nightly.published_items(spark, output_dir))
+
+    settle("first", payment_request=[request(1)])
+    [first] = tmp_path.glob("out/nights/*")
+    order_table.delete_merchant_orders(spark, tables[0], ["M-8"])
+    shutil.rmtree(f"{first}/items/business_date={day(15)}")
+    second = settle("second", statement_feed=[feed_line(1, f"900,CH_99,1,CAD,SUCCESS,{day(23)}", days=30)])
+
+    in_use = dict(rows_of(nightly.nights_in_use(spark, output_dir)))
+    assert in_use.pop(first.name) == 15 and list(in_use.values()) == [9]
+    assert settle("third", restate_all=True) == second
+    assert rows_of(nightly.nights_in_use(spark, output_dir), "dates") == [(24,)]
+
+
 def test_drift_in_the_last_input_stops_the_night_before_its_first_stage(tmp_path, settle):
     folder = write_tables(tmp_path / "first", **FIRST_NIGHT)
     rename_column(f"{folder}/statement_feed.parquet", "raw_line", "line")
