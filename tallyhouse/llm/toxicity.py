@@ -34,6 +34,9 @@ from tallyhouse.sources.storage import ensure_checkpoint_dir
 STEM_LENGTHS = (4, 6)
 N_CUES = 1 + len(STEM_LENGTHS)
 
+# Each different word with a stem is a witness for that stem, up to so many in one text.
+WITNESSES_PER_TEXT = 4
+
 # The weights are those of the hashed features, and then those of the moves to the toxic tag: from the clean tag, from
 # the toxic tag and from the start of a text. A move to the clean tag has weight 0.
 N_FEATURES = 1 << 22
@@ -103,30 +106,36 @@ def labelled_examples(documents: DataFrame, labels: DataFrame, max_examples: int
 def mark_toxic_words(examples: DataFrame, min_share: float = 0.6) -> DataFrame:
     """Add ``spans`` to examples of ``text`` and ``toxic``: the words of each toxic text that have a telling cue.
 
-    A cue is telling if at least ``min_share`` of the examples that hold it are toxic, and if that is so far above the
-    share among all examples that about one cue would get there by chance. A clean text has no spans.
+    A cue is telling if at least ``min_share`` of its witnesses stand in toxic examples, and if that is so far above the
+    share among all examples that about one cue would get there by chance. Repeating a word adds no witness, but another
+    word with the same stem does, so a few texts can teach a family of insults. A cue of only one text is never telling.
+    A clean text has no spans.
     """
     letters = lower_case_letters()
 
     def count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        holders = np.zeros((2, N_FEATURES), np.int32)
+        witnesses, holders = np.zeros((2, N_FEATURES), np.int32), np.zeros(N_FEATURES, np.int32)
         for batch in batches:
             for is_toxic in (False, True):
                 for texts in slices(batch["text"].filter(pc.equal(batch["toxic"], is_toxic))):
                     words = Words.of(texts, letters)
-                    held = np.unique(words.texts * N_FEATURES + words.features[:N_CUES])
-                    np.add.at(holders[int(is_toxic)], held % N_FEATURES, np.int32(1))
-        cues = np.flatnonzero(holders.any(axis=0))
-        yield pa.record_batch({"cue": cues, "clean": holders[0, cues], "toxic": holders[1, cues]})
+                    held = words.texts * N_FEATURES + words.features[:N_CUES]
+                    _, different = np.unique(held[0], return_index=True)
+                    held, n_words = np.unique(held[:, different], return_counts=True)
+                    counted = np.minimum(n_words, WITNESSES_PER_TEXT, dtype=np.int32)
+                    np.add.at(witnesses[int(is_toxic)], held % N_FEATURES, counted)
+                    np.add.at(holders, held % N_FEATURES, np.int32(1))
+        cues = np.flatnonzero(holders)
+        yield pa.record_batch([cues, *witnesses[:, cues], holders[cues]], ["cue", "clean", "toxic", "texts"])
 
     n_examples, n_toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
     base_rate, clean, toxic = (n_toxic + 0.5) / (n_examples + 1), F.col("clean"), F.col("toxic")
     counts = (
         examples.select("text", "toxic")
-        .mapInArrow(count_cues, "cue long, clean int, toxic int")
+        .mapInArrow(count_cues, "cue long, clean int, toxic int, texts int")
         .groupBy("cue")
-        .agg(F.sum(clean).alias("clean"), F.sum(toxic).alias("toxic"))
-        .where(clean + toxic >= 3)
+        .agg(F.sum(clean).alias("clean"), F.sum(toxic).alias("toxic"), F.sum("texts").alias("texts"))
+        .where((clean + toxic >= 3) & (F.col("texts") > 1))
         .checkpoint()
     )
     share = toxic / (clean + toxic)

@@ -75,7 +75,7 @@ def test_held_out_documents_get_their_toxicity(spark, large_sample_dir):
 
     assert held_out.predicted.equals((held_out.score >= 0.5).astype("int32")) and held_out.score.between(0, 1).all()
     clean_accuracy, toxic_accuracy = (held_out.predicted == held_out.toxic).groupby(held_out.toxic).mean()
-    assert clean_accuracy >= 0.98 and toxic_accuracy >= 0.85
+    assert clean_accuracy >= 0.99 and toxic_accuracy >= 0.9
 
 
 def test_spans_are_learned_from_document_labels_despite_odd_rows_and_a_mass_of_copies(spark):
@@ -100,6 +100,14 @@ def test_spans_are_learned_from_document_labels_despite_odd_rows_and_a_mass_of_c
     assert {(row.evidence, row.spans) for row in found} == {("extra", "extra")}
 
 
+def test_a_few_texts_teach_a_family_of_words_but_one_text_or_one_repeated_word_does_not(spark):
+    rng = random.Random(1)
+    toxic = ["zwurpa zwurpe zwurpi", "zwurpo zwurpu zwurpy", "gnoxa gnoxe gnoxi gnoxo gnoxu", *["vyx " * 9] * 2]
+    rows = [(f"{words} {prose(rng, 20)}", True) for words in toxic] + [(prose(rng, 20), False) for _ in range(200)]
+    marked = toxicity.mark_toxic_words(spark.createDataFrame(rows, "text string, toxic boolean")).collect()
+    assert sorted(row.text[start:end] for row in marked for start, end in row.spans) == toxic[:2]
+
+
 def test_given_spans_teach_context_however_the_examples_are_partitioned(spark, monkeypatch):
     monkeypatch.setattr(toxicity, "SHARD_EXAMPLES", 200)
     rng = random.Random(1)
