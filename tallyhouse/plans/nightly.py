@@ -11,7 +11,7 @@ items of all other dates stay in the folder of the night that last stated them.
 import logging
 from collections import Counter
 from collections.abc import Callable, Collection
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +41,6 @@ from tallyhouse.sources.storage import (
     finish_interrupted_rewrite,
     new_work_dir,
     read_checked,
-    stored_dates,
     without_dates,
 )
 
@@ -146,22 +145,17 @@ def _write_report(
 
     items = _items_of(without_dates(orders, "business_date", unread), without_dates(lines, "statement_date", unread))
     _write_items(without_dates(items, "business_date", kept), night_dir, new_ids)
-    report = (
-        spark.read.schema(NIGHT_ITEM)
-        .parquet(f"{night_dir}/items")
-        .groupBy(*REPORT_KEY)
-        .agg(
-            F.count("*").alias("item_count"),
-            F.count_if("is_new").alias("new_orders"),
-            F.count_if("has_advanced").alias("advanced_orders"),
-            F.sum(F.col("local_amount").cast(MONEY_TOTAL)).alias("local_total"),
-            F.sum(F.col("channel_amount").cast(MONEY_TOTAL)).alias("channel_total"),
-        )
+    written = spark.read.schema(NIGHT_ITEM).parquet(f"{night_dir}/items")
+    report = written.groupBy(*REPORT_KEY).agg(
+        F.count("*").alias("item_count"),
+        F.count_if("is_new").alias("new_orders"),
+        F.count_if("has_advanced").alias("advanced_orders"),
+        F.sum(F.col("local_amount").cast(MONEY_TOTAL)).alias("local_total"),
+        F.sum(F.col("channel_amount").cast(MONEY_TOTAL)).alias("channel_total"),
     )
     if kept:
-        carried = _report_of(spark, output_dir, earlier).dropna(subset="business_date")
-        carried = carried.withColumns({"new_orders": F.lit(0), "advanced_orders": F.lit(0)})
-        report = report.unionByName(without_dates(carried, "business_date", restated))
+        carried = _report_of(spark, output_dir, earlier).where(F.col("business_date").isin(sorted(kept)))
+        report = report.unionByName(carried.withColumns({"new_orders": F.lit(0), "advanced_orders": F.lit(0)}))
     (
         report.repartition("business_date")
         .write.mode("overwrite")
@@ -172,13 +166,13 @@ def _write_report(
     require_balanced(_report_of(spark, output_dir, night), orders, lines)
 
     homes = {day: home for day, home in before["homes"].items() if day in kept}
-    homes |= {day.isoformat(): night for day in stored_dates(spark, f"{night_dir}/items", "business_date")}
-    return {"versions": versions, "homes": homes}
+    return {"versions": versions, "homes": homes | dict.fromkeys(date_versions(written.inputFiles()), night)}
 
 
 def _within_reach(days: Collection[str]) -> set[str]:
-    shifts = [timedelta(days=shift) for shift in range(-PAIRING_REACH, PAIRING_REACH + 1)]
-    return {(date.fromisoformat(day) + shift).isoformat() for day in days for shift in shifts}
+    shifts = range(-PAIRING_REACH, PAIRING_REACH + 1)
+    numbers = {date.fromisoformat(day).toordinal() + shift for day in days for shift in shifts}
+    return {date.fromordinal(number).isoformat() for number in numbers if 1 <= number <= date.max.toordinal()}
 
 
 def _items_of(orders: DataFrame, lines: DataFrame) -> DataFrame:

@@ -165,7 +165,7 @@ def without_dates(rows: DataFrame, date_column: str, dates: Collection[str]) ->
     """The rows that are on none of some dates, given in ISO form. Of a stored table, their files are never opened."""
     if not dates:
         return rows
-    return rows.where(F.col(date_column).isNull() | ~F.col(date_column).isin([*map(date.fromisoformat, sorted(dates))]))
+    return rows.where(F.col(date_column).isNull() | ~F.col(date_column).isin(sorted(dates)))
 
 
 def stored_dates(spark: SparkSession, table_path: str, date_column: str) -> set[date]:

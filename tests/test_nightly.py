@@ -2,6 +2,7 @@
 
 import random
 import shutil
+from datetime import date
 from decimal import Decimal
 
 import pytest
@@ -102,6 +103,7 @@ def test_a_later_night_restates_only_the_dates_near_a_change_and_equals_a_full_o
             orders.append(order(number, channel_ref=ref, created_at=at(days=days), merchant_id=f"M-{days}"))
         elif draw < 0.8:
             lines.append(line(number, ref, days=days))
+    lines.append(line(901, "CH_1", statement_date=date.max))
     tables = [f"{tmp_path}/tables/{name}" for name in ("orders", "ledger", "statement")]
     order_table.create_order_table(spark, write_rows(tmp_path / "orders", "payment_order", orders), tables[0], ZONE)
     statements.create_statement_table(spark, write_rows(tmp_path / "lines", "channel_statement", lines), tables[2])
@@ -120,9 +122,9 @@ def test_a_later_night_restates_only_the_dates_near_a_change_and_equals_a_full_o
     second = settle("second", statement_feed=[feed_line(1, f"900,CH_99,1,CAD,SUCCESS,{day(23)}", days=30)])
 
     in_use = dict(rows_of(nightly.nights_in_use(spark, output_dir)))
-    assert in_use.pop(first.name) == 15 and list(in_use.values()) == [9]
+    assert in_use.pop(first.name) == 16 and list(in_use.values()) == [9]
     assert settle("third", restate_all=True) == second
-    assert rows_of(nightly.nights_in_use(spark, output_dir), "dates") == [(24,)]
+    assert rows_of(nightly.nights_in_use(spark, output_dir), "dates") == [(25,)]
 
 
 def test_drift_in_the_last_input_stops_the_night_before_its_first_stage(tmp_path, settle):
