@@ -8,6 +8,7 @@ import string
 from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,7 +33,20 @@ BATCH_PART = 10_000
 # One sweep hands out the batches that start in a zone of at most this many successive unsettled orders.
 ZONE_PLACES = 32_768
 
+# A stretch of at least so many unsettled orders is searched within tasks, where a row buys about so many lookups.
+MIN_PACKED_PLACES = 32
+LOOKUPS_PER_ROW = 256
+
+# Tasks count money in its smallest unit. A zone with less than this much is safe from overflowing a long.
+UNITS_PER_MONEY = 10_000
+MAX_PACKED_MONEY = 10**14
+
+# One search tries about so many line amounts on one zone, and holds about so many lookups in memory.
+AMOUNTS_PER_SEARCH = 4_096
+LOOKUPS_AT_ONCE = 1 << 19
+
 # Lines of one payout are interchangeable. An offer is a payout's batches of one kind in one zone.
+POOL = ["currency", "business_date"]
 PAYOUT = ["line_amount", "currency", "statement_date"]
 OFFER = [*PAYOUT, "day_gap", "is_single", "zone"]
 
@@ -253,12 +267,12 @@ def explain_netted_lines(rows: DataFrame, max_day_gap: int = 1) -> DataFrame:
 
     granted = []
     while not granted or not waiting.isEmpty():
-        batches = _fitting_batches(unsettled, waiting, max_day_gap)
-        if granted and batches.isEmpty():
+        offers, batches, zones = _find_offers(unsettled, waiting, max_day_gap)
+        if granted and offers.isEmpty():
             break
-        claims = _place_claims(batches, waiting, attempt=len(granted)).checkpoint()
+        claims = _place_claims(offers, waiting, attempt=len(granted)).checkpoint()
         queues = with_running_sums(waiting, PAYOUT, ["line_id"], turn=F.lit(1)).drop("last_turn")
-        runs = _sweep_zones(batches, claims)
+        runs = _sweep_zones(claims, batches, zones)
         part_end = F.least(F.col("part_start") + BATCH_PART - 1, "last_place")
         won = (
             with_running_sums(runs, PAYOUT, ["day_gap", "order_count", "first_place"], turn=F.lit(1))
@@ -284,52 +298,224 @@ def explain_netted_lines(rows: DataFrame, max_day_gap: int = 1) -> DataFrame:
     )
 
 
-def _place_claims(batches: DataFrame, lines: DataFrame, attempt: int) -> DataFrame:
-    """Deal each payout's lines to its offers, best first, as a ``quota`` for as many as the offer has room for.
+def _find_offers(unsettled: DataFrame, lines: DataFrame, max_day_gap: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All offers to the lines, followed by the listed batches and the packed zones that they sum up.
 
-    Two batches that start within the same multiple of the amount overlap, so the number of such multiples is the room.
-    A line that has lost once draws its zone by lot, in proportion to the room, or all losers would meet again.
+    A batch is a run of unsettled orders with adjacent places in one book whose total is that of a line. An offer has so
+    many ``sets``, the shortest with the ``fewest`` orders. Two batches that start within the same multiple of the
+    amount overlap, so the number of such multiples is its ``room``.
+
+    In a long stretch of equal prices every order starts a batch for every line. Its zones are therefore packed into one
+    row of running ``sums`` each, and the batches within them are only counted. They are never rows of a shuffle.
     """
+    payouts = (
+        lines.select(*PAYOUT)
+        .distinct()
+        .withColumn("day_gap", F.explode(F.sequence(F.lit(0), F.lit(max_day_gap))))
+        .withColumn("business_date", F.date_sub("statement_date", "day_gap"))
+    )
+    amounts = payouts.where(F.col("line_amount") > 0).select(*POOL, "line_amount").distinct()
+    starts = _batch_starts(unsettled, amounts)
+
+    single_orders = unsettled.withColumnRenamed("order_amount", "line_amount")
+    batches = salted_join(_list_runs(starts, amounts), payouts, [*POOL, "line_amount"], sample_from=single_orders)
+    batches = batches.checkpoint()
     multiple = F.col("money_before") - F.col("money_before") % F.col("line_amount")
-    lot = -F.log((F.pmod(F.xxhash64(*OFFER, F.lit(attempt)), F.lit(1 << 30)) + 1) / (1 << 30)) / F.col("room")
+    listed = batches.groupBy(*OFFER).agg(
+        F.count("*").alias("sets"), F.count_distinct(multiple).alias("room"), F.min("order_count").alias("fewest")
+    )
+
+    zones = (
+        starts.where(F.col("packed"))
+        .groupBy(*POOL, "zone")
+        .agg(F.sort_array(F.collect_list(_units(F.col("money_through") - F.col("zone_money_before")))).alias("sums"))
+        .withColumn("sums", F.array_prepend("sums", F.lit(0).cast("long")))
+    )
     offers = (
-        batches.groupBy(*OFFER)
-        .agg(F.count("*").alias("sets"), F.count_distinct(multiple).alias("room"), F.min("order_count").alias("fewest"))
-        .withColumns({"is_netted": ~F.col("is_single"), "lot": lot})
+        listed.unionByName(_count_packed_runs(zones, payouts, starts))
+        .groupBy(*OFFER)
+        .agg(F.sum("sets").alias("sets"), F.sum("room").alias("room"), F.min("fewest").alias("fewest"))
+        .checkpoint()
+    )
+    return offers, batches, zones
+
+
+def _batch_starts(unsettled: DataFrame, amounts: DataFrame) -> DataFrame:
+    """Each order of a day with ``count`` line amounts, with its stretch's end and its ``zone``, ``packed`` or not."""
+    stretch, place = ["merchant_id", *POOL, "places_skipped"], F.col("place")
+    ranked = with_running_sums(unsettled, [], ["place"], rank=F.lit(1))
+    ranked = ranked.withColumn("places_skipped", place - F.col("rank")).checkpoint()
+    stretches = ranked.groupBy(*stretch).agg(
+        F.min("place").alias("start_place"),
+        F.max("place").alias("end_place"),
+        F.max("money_through").alias("end_money"),
+    )
+    stretches = salted_join(stretches, amounts.groupBy(*POOL).count(), POOL, sample_from=ranked)
+
+    length, own_zone = F.col("end_place") - F.col("start_place") + 1, Window.partitionBy("zone")
+    is_long = (length >= MIN_PACKED_PLACES) & (length * LOOKUPS_PER_ROW >= F.col("count"))
+    fits_longs = F.col("zone_money_through") - F.col("zone_money_before") < MAX_PACKED_MONEY
+    return (
+        salted_join(ranked, stretches, stretch)
+        .select(
+            *POOL,
+            "count",
+            "end_place",
+            "end_money",
+            "money_through",
+            place.alias("first_place"),
+            (F.col("money_through") - F.col("order_amount")).alias("money_before"),
+            (place - (place - F.col("start_place")) % ZONE_PLACES).alias("zone"),
+            is_long.alias("packed"),
+        )
+        .withColumn("zone_money_before", F.min("money_before").over(own_zone))
+        .withColumn("zone_money_through", F.max("money_through").over(own_zone))
+        .withColumn("packed", F.col("packed") & fits_longs)
+        .checkpoint()
+    )
+
+
+def _list_runs(starts: DataFrame, amounts: DataFrame) -> DataFrame:
+    """One row for each run that may fit a line, except for those that lie within a packed zone.
+
+    Each order looks for the runs that it starts, in the cheaper of two ways that give the same batches. It either tries
+    each later order of its stretch as the end, or looks up the end for each line amount of its day by the running sum.
+    """
+    ends = starts.select(F.col("first_place").alias("last_place"), "money_through")
+    first_end = F.when(F.col("packed"), F.col("zone") + ZONE_PLACES).otherwise(F.col("first_place"))
+    few_ends = F.col("end_place") - first_end < F.col("count")
+    starts = starts.where(first_end <= F.col("end_place")).drop("money_through")
+
+    by_place = (
+        starts.where(few_ends)
+        .repartition("first_place")
+        .withColumn("last_place", F.explode(F.sequence(first_end, "end_place")))
+        .join(ends, "last_place")
+    )
+    by_sum = (
+        salted_join(starts.where(~few_ends), amounts, POOL)
+        .withColumn("money_through", F.col("money_before") + F.col("line_amount"))
+        .where(F.col("money_through") <= F.col("end_money"))
+        .where(~F.col("packed") | (F.col("money_through") > F.col("zone_money_through")))
+        .join(ends, "money_through")
+    )
+    order_count = F.col("last_place") - F.col("first_place") + 1
+    return by_place.unionByName(by_sum.drop("line_amount")).select(
+        *POOL,
+        "zone",
+        "first_place",
+        order_count.alias("order_count"),
+        (order_count == 1).alias("is_single"),
+        "money_before",
+        (F.col("money_through") - F.col("money_before")).try_cast(MONEY).alias("line_amount"),
     )
+
+
+def _count_packed_runs(zones: DataFrame, payouts: DataFrame, starts: DataFrame) -> DataFrame:
+    """The offers made by the batches within packed zones. Each zone meets the amounts of its day in bounded arrays."""
+    day = [*POOL, "statement_date", "day_gap"]
+    totals = payouts.select(*day, _units(F.col("line_amount")).alias("total")).where(F.col("total") > 0)
+    lengths = totals.groupBy(*day).agg(F.ceil(F.count("*") / AMOUNTS_PER_SEARCH).alias("parts"))
+    parts = (
+        totals.join(lengths, day)
+        .groupBy(*day, F.pmod(F.xxhash64("total"), "parts").alias("part"))
+        .agg(F.collect_list("total").alias("totals"))
+    )
+    columns = ["currency", "statement_date", "day_gap", "zone"]
+
+    def count_runs(searches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for search in (batch.slice(row, 1) for batch in searches for row in range(len(batch))):
+            sums, all_totals = (search[name].flatten().to_numpy() for name in ("sums", "totals"))
+            for some_totals in np.array_split(all_totals, len(all_totals) * len(sums) // LOOKUPS_AT_ONCE + 1):
+                total, start, size = _runs_within(sums, some_totals)
+                multiple = sums[start] // total
+                runs = pa.table({"total": total, "is_single": size == 1, "size": size, "multiple": multiple})
+                figures = [("size", "count"), ("multiple", "count_distinct"), ("size", "min")]
+                offers = runs.group_by(["total", "is_single"], use_threads=False).aggregate(figures)
+                offers = offers.rename_columns(["total", "is_single", "sets", "room", "fewest"])
+                for name in columns:
+                    offers = offers.append_column(name, pa.repeat(search[name][0], len(offers)))
+                yield from offers.to_batches()
+
+    figure_schema = "total long, is_single boolean, sets long, room long, fewest long"
+    return (
+        salted_join(zones, parts, POOL, sample_from=starts)
+        .repartition("zone", "day_gap", "part")
+        .select(*columns, "sums", "totals")
+        .mapInArrow(count_runs, f"{figure_schema}, currency string, statement_date date, day_gap int, zone long")
+        .withColumn("line_amount", (F.col("total").cast("decimal(19,0)") / UNITS_PER_MONEY).cast(MONEY))
+        .drop("total")
+    )
+
+
+def _units(money: Column) -> Column:
+    """Money in its smallest unit, or null if no packed zone can hold that much."""
+    return F.when(F.abs(money) < MAX_PACKED_MONEY, (money.try_cast(MONEY) * UNITS_PER_MONEY).try_cast("long"))
+
+
+def _runs_within(sums: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The total, start and size of each run that has one of some totals, from running sums that rise from 0."""
+    targets = totals[:, None] + sums[:-1]
+    ends = sums.searchsorted(targets).clip(max=len(sums) - 1)
+    which, starts = np.nonzero(sums[ends] == targets)
+    return totals[which], starts, ends[which, starts] - starts
+
+
+def _place_claims(offers: DataFrame, lines: DataFrame, attempt: int) -> DataFrame:
+    """Deal each payout's lines to its offers, best first, as a ``quota`` for as many as the offer has room for.
+
+    A line that has lost once draws its zone by lot, in proportion to the room, or all losers would meet again.
+    """
+    lot = -F.log((F.pmod(F.xxhash64(*OFFER, F.lit(attempt)), F.lit(1 << 30)) + 1) / (1 << 30)) / F.col("room")
     best_first = ["day_gap", "is_netted", *([] if attempt else ["fewest"]), "lot", "zone"]
-    ranked = with_running_sums(offers, PAYOUT, best_first, room_through=F.col("room"), sets_through=F.col("sets"))
+    ranked = offers.withColumns({"is_netted": ~F.col("is_single"), "lot": lot})
+    ranked = with_running_sums(ranked, PAYOUT, best_first, room_through=F.col("room"), sets_through=F.col("sets"))
     demand = lines.groupBy(*PAYOUT).agg(F.count("*").alias("lines"), F.min("line_id").alias("first_line"))
     quota = F.least("room", F.col("lines") - F.col("room_through") + F.col("room"))
     return (
-        salted_join(ranked, demand, PAYOUT, sample_from=batches)
+        salted_join(ranked, demand, PAYOUT, sample_from=offers)
         .select(*OFFER, quota.alias("quota"), F.col("last_sets_through").alias("candidate_sets"), "first_line")
         .where(F.col("quota") > 0)
     )
 
 
-def _sweep_zones(batches: DataFrame, claims: DataFrame) -> DataFrame:
+def _sweep_zones(claims: DataFrame, batches: DataFrame, zones: DataFrame) -> DataFrame:
     """Disjoint batches for the claims, from ``first_place`` to ``last_place``.
 
     The claims on a zone pass in turn: netted before single, nearest day, least ambiguous. Each takes its shortest and
     then earliest batches that are still free, which packs runs of equal prices end to end. A task remembers only which
-    places of the current zone are taken. A batch that reaches into later zones displaces what it overlaps there.
+    places of the current zone are taken, and the sums of a packed one, which are sorted in front of its claims. A batch
+    that reaches into later zones displaces what it overlaps there.
     """
     columns = [*PAYOUT, "day_gap", "candidate_sets", "zone"]
-    schema = batches.join(claims, OFFER).select(*columns, "order_count", "first_place").schema.toNullable()
+    schema = claims.select(*columns).schema.toNullable().add("order_count", "long").add("first_place", "long")
+
+    def best_runs(claim: dict, listed: pa.ListScalar, sums: np.ndarray | None, taken: bytearray) -> Iterator[tuple]:
+        runs = [np.array([part.to_numpy() for part in listed.values.flatten()])] if listed.is_valid else []
+        if sums is not None and claim["total"]:
+            _, start, size = _runs_within(sums, np.array([claim["total"]]))
+            taken_before = np.append(0, np.cumsum(np.frombuffer(taken, bool, len(sums) - 1)))
+            is_free = taken_before[start + size] == taken_before[start]
+            runs.append(np.array([size, start])[:, is_free & ((size == 1) == claim["is_single"])])
+        sizes, starts = np.hstack(runs)
+        order = np.lexsort((starts, sizes))
+        return zip(sizes[order].tolist(), starts[order].tolist())
 
     def sweep(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_zone, taken = None, bytearray()
+        zone, sums, taken = None, None, bytearray()
         for chunk in chunks:
-            grants, claims_in_turn = [], zip(chunk["zone"].to_pylist(), chunk["quota"].to_pylist(), chunk["runs"])
-            for row, (zone, quota, runs) in enumerate(claims_in_turn):
-                if zone != current_zone:
-                    current_zone, taken = zone, bytearray(ZONE_PLACES)
-                for size, place in zip(*[column.to_numpy().tolist() for column in runs.values.flatten()]):
-                    start, end = place - zone, min(place - zone + size, ZONE_PLACES)
+            grants = []
+            for row, claim in enumerate(chunk.select(["zone", "quota", "total", "is_single"]).to_pylist()):
+                if claim["zone"] != zone:
+                    zone, sums, taken = claim["zone"], None, bytearray(ZONE_PLACES)
+                if not (quota := claim["quota"]):
+                    sums = chunk["sums"][row].values.to_numpy().copy()
+                    continue
+                for size, start in best_runs(claim, chunk["runs"][row], sums, taken):
+                    end = min(start + size, ZONE_PLACES)
                     if taken.find(1, start, end) < 0:
                         taken[start:end] = b"\1" * (end - start)
-                        grants.append((row, size, place))
+                        grants.append((row, size, zone + start))
                         if not (quota := quota - 1):
                             break
             if grants:
@@ -337,12 +523,14 @@ def _sweep_zones(batches: DataFrame, claims: DataFrame) -> DataFrame:
                 winners = chunk.select(columns).take(rows)
                 yield winners.append_column("order_count", sizes).append_column("first_place", places)
 
+    run = F.struct("order_count", (F.col("first_place") - F.col("zone")).alias("start"))
+    listed = batches.join(claims, OFFER, "left_semi").groupBy(*OFFER).agg(F.collect_list(run).alias("runs"))
     grants = (
-        batches.join(claims, OFFER)
-        .groupBy(*claims.columns)
-        .agg(F.sort_array(F.collect_list(F.struct("order_count", "first_place"))).alias("runs"))
+        claims.join(listed, OFFER, "left")
+        .withColumn("total", _units(F.col("line_amount")))
+        .unionByName(zones.select("zone", "sums"), allowMissingColumns=True)
         .repartition("zone")
-        .sortWithinPartitions("zone", "is_single", "day_gap", "candidate_sets", "first_line")
+        .sortWithinPartitions("zone", F.col("sums").isNull(), "is_single", "day_gap", "candidate_sets", "first_line")
         .mapInArrow(sweep, schema)
         .withColumn("last_place", F.col("first_place") + F.col("order_count") - 1)
         .checkpoint()
@@ -357,71 +545,6 @@ def _sweep_zones(batches: DataFrame, claims: DataFrame) -> DataFrame:
     return grants.join(overhangs, "zone", "left").where(F.col("first_place") > F.zeroifnull("taken_through"))
 
 
-def _fitting_batches(unsettled: DataFrame, lines: DataFrame, max_day_gap: int) -> DataFrame:
-    """Every run of unsettled orders with adjacent places in one book whose total is that of a line.
-
-    Each order looks for the runs that it starts, in the cheaper of two ways that give the same rows. It either tries
-    each later order of its stretch as the end, or looks up the end for each line amount of its day by the running sum.
-    """
-    pool, stretch = ["currency", "business_date"], ["merchant_id", "currency", "business_date", "places_skipped"]
-    payouts = (
-        lines.select(*PAYOUT)
-        .distinct()
-        .withColumn("day_gap", F.explode(F.sequence(F.lit(0), F.lit(max_day_gap))))
-        .withColumn("business_date", F.date_sub("statement_date", "day_gap"))
-    )
-    amounts = payouts.where(F.col("line_amount") > 0).select(*pool, "line_amount").distinct()
-
-    ranked = with_running_sums(unsettled, [], ["place"], rank=F.lit(1))
-    ranked = ranked.withColumn("places_skipped", F.col("place") - F.col("rank")).checkpoint()
-    stretches = ranked.groupBy(*stretch).agg(
-        F.min("place").alias("start_place"),
-        F.max("place").alias("end_place"),
-        F.max("money_through").alias("end_money"),
-    )
-    stretches = salted_join(stretches, amounts.groupBy(*pool).count(), pool, sample_from=ranked)
-    starts = (
-        salted_join(ranked, stretches, stretch)
-        .select(
-            *pool,
-            "start_place",
-            "end_place",
-            "end_money",
-            F.col("place").alias("first_place"),
-            (F.col("money_through") - F.col("order_amount")).alias("money_before"),
-            (F.col("end_place") - F.col("place") < F.col("count")).alias("few_ends"),
-        )
-        .checkpoint()
-    )
-
-    ends = unsettled.select(F.col("place").alias("last_place"), "money_through")
-    by_place = (
-        starts.where(F.col("few_ends"))
-        .repartition("first_place")
-        .withColumn("last_place", F.explode(F.sequence("first_place", "end_place")))
-        .join(ends, "last_place")
-    )
-    by_sum = (
-        salted_join(starts.where(~F.col("few_ends")), amounts, pool)
-        .withColumn("money_through", F.col("money_before") + F.col("line_amount"))
-        .where(F.col("money_through") <= F.col("end_money"))
-        .join(ends, "money_through")
-    )
-    order_count = F.col("last_place") - F.col("first_place") + 1
-    runs = by_place.unionByName(by_sum.drop("line_amount")).select(
-        *pool,
-        "first_place",
-        "last_place",
-        order_count.alias("order_count"),
-        (order_count == 1).alias("is_single"),
-        (F.col("first_place") - (F.col("first_place") - F.col("start_place")) % ZONE_PLACES).alias("zone"),
-        "money_before",
-        (F.col("money_through") - F.col("money_before")).try_cast(MONEY).alias("line_amount"),
-    )
-    single_orders = unsettled.withColumnRenamed("order_amount", "line_amount")
-    return salted_join(runs, payouts, [*pool, "line_amount"], sample_from=single_orders).checkpoint()
-
-
 def settle_in_passes(spark: SparkSession, orders_path: str, statement_path: str, output_dir: str, zone: str) -> None:
     """Settle each successful order and line at most once, and replace the ``matches`` and the items left ``open``.
 

@@ -1,7 +1,8 @@
 """Second-line matching, against brute force and against pairs whose refs were hidden."""
 
+import itertools
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -90,6 +91,47 @@ def test_200_different_lines_fill_one_book_of_equal_prices_in_one_round(spark, t
     assert len(sweeps) == 1
 
 
+def test_the_batches_within_a_long_stretch_of_equal_prices_are_counted_but_never_listed(spark, tmp_path, monkeypatch):
+    found, find_offers = [], matching._find_offers
+    monkeypatch.setattr(matching, "_find_offers", lambda *args: found.append(find_offers(*args)) or found[-1])
+    orders = [order(number) for number in range(3000)]
+    lines = [line(size, None, str(10 * size)) for size in range(2, 52)]
+
+    sets = matching.netted_line_matching(spark, write_tables(tmp_path, payment_order=orders, channel_statement=lines))
+
+    [(offers, batches, zones)] = found
+    assert (offers.count(), batches.count(), zones.count()) == (50, 0, 1)
+    assert set(rows_of(sets, "line_id", "candidate_sets")) == {(size, 3001 - size) for size in range(2, 52)}
+
+
+@pytest.mark.parametrize("min_packed_places", [1, 1000], ids=["packed", "listed"])
+def test_the_offers_count_every_run_that_fits_a_line(spark, tmp_path, monkeypatch, min_packed_places):
+    class Found(Exception):
+        pass
+
+    def stop_at_claims(offers, *_, **__):
+        raise Found(rows_of(offers, "line_amount", "day_gap", "zone", "is_single", "sets", "fewest"))
+
+    settings = {"ZONE_PLACES": 16, "AMOUNTS_PER_SEARCH": 3, "LOOKUPS_AT_ONCE": 20, "_place_claims": stop_at_claims}
+    for name, value in {**settings, "MIN_PACKED_PLACES": min_packed_places}.items():
+        monkeypatch.setattr(matching, name, value)
+    rng, huge = random.Random(5), Decimal("999999999999000")
+    amounts = [Decimal(rng.choice(["0.0001", "10", "10", "20"])) for _ in range(90)]
+    amounts[40] = huge
+    totals = [huge + 10, *map(Decimal, "0.0001 10 20 30 30.0001 70 150 250.0005 3 0 -10".split())]
+    orders = [order(number, str(amount)) for number, amount in enumerate(amounts)]
+    lines = [line(number, None, str(total), days=number % 2) for number, total in enumerate(totals)]
+
+    with pytest.raises(Found) as found:
+        matching.netted_line_matching(spark, write_tables(tmp_path, payment_order=orders, channel_statement=lines))
+
+    sizes = defaultdict(list)
+    for first, last in itertools.combinations(range(len(amounts) + 1), 2):
+        if (total := sum(amounts[first:last])) in totals:
+            sizes[total, totals.index(total) % 2, first // 16 * 16 + 1, last - first == 1].append(last - first)
+    assert found.value.args[0] == sorted((*offer, len(own), min(own)) for offer, own in sizes.items())
+
+
 def test_lines_spread_over_many_zones_and_books_in_a_few_rounds(spark, tmp_path, sweeps, monkeypatch):
     monkeypatch.setattr(matching, "ZONE_PLACES", 32)
     rng = random.Random(5)
