@@ -7,13 +7,17 @@ Positives and negatives are both found by the threshold algorithm (Fagin, Lotem
 Algorithms for Middleware", 2001). A shard lists its rows in the order of each dimension. An anchor walks down the lists
 of its positive components and up those of its negative ones, and scores each row that it meets. No row that it has not
 met can score more than the values at which the lists stand, so it stops once those are below each k-th score.
+
+Anchors walk in groups, in step. A row that one of them meets is fetched once and scored for all that still walk.
 """
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,7 +41,10 @@ SHARD_COMPONENTS = 1 << 20
 WAVE_GROWTH = 7
 
 # The first step goes this deep into the lists, and each later step doubles the depth.
-FIRST_DEPTH = 8
+FIRST_DEPTH = 1
+
+# So many anchors walk together that their windows times the rows of the shard come to about this.
+GROUP_CELLS = 1 << 22
 
 HIT = pa.schema({name: pa.int64() for name in ("anchor_id", "window_id", "vec_id", "score")})
 
@@ -124,13 +131,14 @@ def _best_in_windows(rows: DataFrame, anchors: DataFrame, k: int, width: int) ->
         return SortedLists.of(vectors, shard["vec_id"].to_numpy(), shard["kin"].to_pylist())
 
     def search(lists: SortedLists, requests: pa.RecordBatch) -> pa.RecordBatch:
-        hits = []
-        searches = requests.select(["anchor_id", "kin", "windows"]).to_pylist()
-        for anchor, request in zip(to_matrix(requests["vector"], width), searches):
-            window_ids, lows, highs = zip(*[window.values() for window in request["windows"]])
-            found, _ = lists.search(anchor, request["kin"], lows, highs, k)
-            hits += [(request["anchor_id"], name, *hit) for name, best in zip(window_ids, found) for hit in best]
-        return pa.record_batch(list(np.array(hits, np.int64).reshape(-1, len(HIT)).T), HIT)
+        vectors, kin = to_matrix(requests["vector"], width), np.array(requests["kin"].to_pylist(), object)
+        window_ids, lows, highs = _window_matrices(requests["windows"])
+        anchor_ids, hits = requests["anchor_id"].to_numpy(), []
+        n_groups = min(math.ceil(lows.size * len(lists.ids) / GROUP_CELLS), len(requests))
+        for group in np.array_split(np.arange(len(requests)), n_groups):
+            (member, window, ids, scores), _ = lists.search(vectors[group], kin[group], lows[group], highs[group], k)
+            hits.append([anchor_ids[group[member]], window_ids[group[member], window], ids, scores])
+        return pa.record_batch(list(np.hstack(hits)), HIT)
 
     shard = F.xxhash64("pool", F.col("piece").cast("long")).alias("shard")
     pieces = rows.withColumn("piece", F.pmod(F.xxhash64("vec_id"), F.col("pieces")))
@@ -159,6 +167,15 @@ def _best_in_windows(rows: DataFrame, anchors: DataFrame, k: int, width: int) ->
     return best
 
 
+def _window_matrices(windows: pa.ListArray) -> np.ndarray:
+    """The ids, lower ends and upper ends of the windows, a row for each anchor, filled up with windows of no scores."""
+    counts = pc.list_value_length(windows).to_numpy()
+    is_given = np.arange(counts.max()) < counts[:, None]
+    matrices = np.stack([np.full(is_given.shape, filler, np.int64) for filler in (0, SCORE_LIMIT, -SCORE_LIMIT)])
+    matrices[:, is_given] = [field.to_numpy() for field in windows.flatten().flatten()]
+    return matrices
+
+
 @dataclass(frozen=True)
 class SortedLists:
     """Some vectors with their ids and kin. Row j of ``order`` lists them by rising component j."""
@@ -177,35 +194,52 @@ class SortedLists:
         return cls(vectors, ids, order, numbers, np.array([numbers[name] for name in kin]), np.abs(vectors).max())
 
     def search(
-        self, anchor: np.ndarray, kin: str, lows: tuple[int, ...], highs: tuple[int, ...], k: int
-    ) -> tuple[list[list[tuple[int, int]]], int]:
-        """For each window the ids and scores of its k best rows of other kin, and how many rows were scored in all.
+        self, anchors: np.ndarray, kin: Iterable[str], lows: np.ndarray, highs: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The k best rows of other kin in each window of each anchor, and how many rows each anchor scored.
 
-        The threshold must fall strictly below a k-th score, since a row that ties with it could win by its id.
+        ``lows`` and ``highs`` have a row of windows for each anchor. A hit is a column of the numbers of its anchor and
+        window, its id and its score, the best of a window first. The threshold must fall strictly below a k-th score,
+        since a row that ties with it could win by its id.
         """
+        own_kin = np.array([self.kin_numbers.get(name, -1) for name in kin])
+        reach, n_rows = np.abs(anchors).sum(axis=1).max() * self.largest, len(self.ids)
+        floors, best = lows.copy(), np.zeros((3, 0), np.int64)
+        walking, unmet, n_scored = np.arange(len(anchors)), np.ones(n_rows, bool), np.zeros(len(anchors), np.int64)
+
+        depth = 0
+        while len(walking) and unmet.any():
+            weights, deeper = anchors[walking], min(max(2 * depth, FIRST_DEPTH), n_rows)
+            fresh = np.flatnonzero(self._met_between(weights, depth, deeper) & unmet)
+            unmet[fresh], depth = False, deeper
+            n_scored[walking] += len(fresh)
+
+            scores = integer_products(weights, self.vectors[fresh].T, reach)
+            inside = (scores[:, None] >= floors[walking, :, None]) & (scores[:, None] <= highs[walking, :, None])
+            inside &= (self.kin[fresh] != own_kin[walking, None])[:, None]
+            member, window, row = np.unravel_index(np.flatnonzero(inside), inside.shape)
+            found = [walking[member] * lows.shape[1] + window, self.ids[fresh[row]], scores[member, row]]
+
+            rivals = np.hstack([best, found])
+            rivals = rivals[:, np.lexsort((rivals[1], -rivals[2], rivals[0]))]
+            ranks = np.arange(rivals.shape[1]) - rivals[0].searchsorted(rivals[0]) + 1
+            best = rivals[:, ranks <= k]
+            floors.flat[rivals[0, ranks == k]] = rivals[2, ranks == k]
+            walking = walking[self._thresholds(weights, depth, reach) >= floors[walking].min(axis=1)]
+        return np.vstack([*np.divmod(best[0], lows.shape[1]), best[1:]]), n_scored
+
+    def _met_between(self, anchors: np.ndarray, depth: int, deeper: int) -> np.ndarray:
+        """Whether each row stands between two depths of a list, counted from an end at which some anchor starts."""
+        upwards, downwards = (anchors < 0).any(axis=0), (anchors > 0).any(axis=0)
+
         # An anchor of zeros scores every row alike, and walks the first list only to meet them.
-        dimensions = np.flatnonzero(anchor) if anchor.any() else np.zeros(1, np.int64)
-        weights, reach = anchor[dimensions], np.abs(anchor).sum() * self.largest
-        unmet = self.kin != self.kin_numbers.get(kin, -1)
-        floors, best = list(lows), [np.zeros((2, 0), np.int64)] * len(lows)
-
-        depth, n_scored, n_rows = 0, 0, len(self.ids)
-        while unmet.any():
-            steps = np.arange(depth, min(max(2 * depth, FIRST_DEPTH), n_rows))
-            met = self.order[dimensions[:, None], np.where(weights[:, None] > 0, n_rows - 1 - steps, steps)]
-            fresh = np.flatnonzero(np.bincount(met.ravel(), minlength=n_rows) * unmet)
-            unmet[fresh], depth, n_scored = False, steps[-1] + 1, n_scored + len(fresh)
-
-            scores = integer_products(self.vectors[fresh], anchor, reach)
-            for window, high in enumerate(highs):
-                inside = (scores >= floors[window]) & (scores <= high)
-                if inside.any():
-                    rivals = np.hstack([best[window], [self.ids[fresh[inside]], scores[inside]]])
-                    best[window] = rivals[:, np.lexsort((rivals[0], -rivals[1]))[:k]]
-                    if best[window].shape[1] == k:
-                        floors[window] = best[window][1, -1]
-
-            [threshold] = integer_products(self.vectors[met[:, -1], dimensions][None], weights, reach)
-            if threshold < min(floors):
-                break
-        return [list(zip(*hits.tolist())) for hits in best], n_scored
+        upwards[0] |= not anchors.any(axis=1).all()
+        is_met = np.zeros(len(self.ids), bool)
+        is_met[self.order[upwards, depth:deeper]] = True
+        is_met[self.order[:, ::-1][downwards, depth:deeper]] = True
+        return is_met
+
+    def _thresholds(self, anchors: np.ndarray, depth: int, reach: float) -> np.ndarray:
+        """For each anchor, the score of the values at which its lists stand."""
+        standing = self.vectors[self.order[:, [depth - 1, -depth]].T, np.arange(len(self.order))]
+        return integer_products(np.hstack([anchors.clip(max=0), anchors.clip(min=0)]), standing.ravel(), reach)

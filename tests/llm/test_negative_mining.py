@@ -4,6 +4,8 @@ import math
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import negative_mining, results_sql
@@ -11,11 +13,11 @@ from tests.llm.support import assert_equals_sql, with_clashing_columns
 from tests.support import rows_of
 
 
-def mine(spark, rows, **settings):
+def mine(spark, rows, **options):
     embeddings = spark.createDataFrame(rows, "vec_id long, embedding array<double>, class string")
     embeddings = with_clashing_columns(embeddings).withColumn("label", F.col("class"))
     embeddings = embeddings.withColumns(dict.fromkeys(["pool", "pieces", "kin", "windows", "used"], F.lit("extra")))
-    return rows_of(negative_mining.mine_hard_negatives(embeddings, F.col("vec_id") % 10 == 0, **settings))
+    return rows_of(negative_mining.mine_hard_negatives(embeddings, F.col("vec_id") % 10 == 0, **options))
 
 
 def by_scoring_every_pair(vectors, labels):
@@ -31,6 +33,11 @@ def by_scoring_every_pair(vectors, labels):
     return sorted(triplets)
 
 
+def search_alone(lists, anchor, lows, highs, k):
+    hits, [n_scored] = lists.search(anchor[None], ["own"], np.array([lows]), np.array([highs]), k)
+    return [list(zip(*hits[2:, hits[1] == window].tolist())) for window in range(len(lows))], n_scored
+
+
 def test_the_sample_gives_the_result_of_the_sql(spark, large_sample_dir):
     found = negative_mining.hard_negatives(spark, large_sample_dir)
     assert_equals_sql(found, results_sql.HARD_NEGATIVES_SQL, large_sample_dir)
@@ -40,6 +47,7 @@ def test_the_sample_gives_the_result_of_the_sql(spark, large_sample_dir):
 def test_many_shards_find_what_scoring_every_pair_finds(spark, monkeypatch, as_if_large, largest):
     monkeypatch.setattr(negative_mining, "SHARD_COMPONENTS", 150)
     monkeypatch.setattr(negative_mining, "WAVE_GROWTH", 2)
+    monkeypatch.setattr(negative_mining, "GROUP_CELLS", 700)
     rng = np.random.default_rng(1)
     vectors = rng.integers(-largest, largest + 1, (400, 3))
     vectors[::3], vectors[20] = vectors[1], 0
@@ -56,7 +64,7 @@ def test_the_threshold_spares_most_rows_and_follows_the_signs_of_the_anchor():
     anchor = np.array([5.0, -3.0, 0.0])
     scores = (vectors @ anchor).astype(int)
 
-    found, n_scored = lists.search(anchor, "own", lows=(0, 0), highs=(10**9, 15_000), k=10)
+    found, n_scored = search_alone(lists, anchor, lows=(0, 0), highs=(10**9, 15_000), k=10)
 
     ranking = [(row, scores[row]) for row in np.argsort(-scores, kind="stable")]
     assert found == [ranking[:10], [hit for hit in ranking if hit[1] <= 15_000][:10]]
@@ -66,7 +74,32 @@ def test_the_threshold_spares_most_rows_and_follows_the_signs_of_the_anchor():
 def test_a_threshold_that_only_equals_the_kth_score_does_not_stop_the_search():
     lists = negative_mining.SortedLists.of(np.ones((100, 1)), np.arange(100), ["other"] * 100)
     for sign in (1, -1):
-        assert lists.search(np.array([sign], float), "own", (-5,), (5,), k=2) == ([[(0, sign), (1, sign)]], 100)
+        assert search_alone(lists, np.array([sign], float), (-5,), (5,), k=2) == ([[(0, sign), (1, sign)]], 100)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.integers(0, 10**6), st.integers(1, 60), st.integers(1, 4), st.integers(1, 4))
+def test_a_group_of_anchors_finds_the_best_of_every_window(seed, n_rows, width, k):
+    rng = np.random.default_rng(seed)
+    vectors, anchors = (rng.integers(-3, 4, (count, width)) for count in (n_rows, 6))
+    ids, kin, own_kin = rng.permutation(n_rows), rng.choice(["a", "b"], n_rows), rng.choice(["a", "b", "c"], 6)
+    lows, highs = rng.integers(-12, 13, (2, 6, 3))
+
+    lists = negative_mining.SortedLists.of(vectors.astype(float), ids, kin.tolist())
+    hits, _ = lists.search(anchors.astype(float), own_kin, lows, highs, k)
+
+    expected = []
+    for anchor, window in np.ndindex(lows.shape):
+        scores = vectors @ anchors[anchor]
+        inside = (kin != own_kin[anchor]) & (lows[anchor, window] <= scores) & (scores <= highs[anchor, window])
+        expected += [[anchor, window, row, -score] for score, row in sorted(zip(-scores[inside], ids[inside]))[:k]]
+    assert hits.T.tolist() == expected
+
+
+def test_an_anchor_stops_at_its_own_threshold_while_its_group_walks_on():
+    lists = negative_mining.SortedLists.of(np.arange(1000.0)[:, None], np.arange(1000), ["other"] * 1000)
+    hits, n_scored = lists.search(np.ones((2, 1)), ["own"] * 2, np.array([[0], [0]]), np.array([[999], [5]]), k=1)
+    assert hits[2].tolist() == [999, 5] and n_scored.tolist() == [2, 1000]
 
 
 def test_odd_rows(spark):
