@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.plans import (
     discrepancies,
     idempotency,
+    index_audit,
     intake,
     lifecycle,
     load_tests,
@@ -45,6 +46,7 @@ JOB_MODULES = [
     statements,
     reconciliation,
     ref_index,
+    index_audit,
     discrepancies,
     matching,
     nightly,

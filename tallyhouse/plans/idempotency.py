@@ -68,11 +68,18 @@ def without_used_keys(requests: DataFrame, ledger_path: str, keys_from: DataFram
 
     Only those buckets of the ledger's key index are read into which the keys fall. Where ``requests`` is costly to
     compute, pass the table it comes from as ``keys_from``.
+    """
+    open_ledger_index(requests.sparkSession, ledger_path)
+    used_keys = LEDGER_KEYS.find(requests if keys_from is None else keys_from, ledger_path)
+    return requests.join(used_keys, "idempotency_key", "left_anti")
 
-    The index first takes in the ledger files that it has not seen, whoever wrote them, so it cannot miss a key. If a
-    file that it has seen is gone or has changed, it is built anew.
+
+def open_ledger_index(spark: SparkSession, ledger_path: str) -> None:
+    """Let the ledger's key index take in the files that it has not seen, whoever wrote them, so that it misses no key.
+
+    If there is no index yet, or a file that it has seen is gone or has changed, it is built anew.
     """
-    spark, note = requests.sparkSession, LEDGER_KEYS.layout(requests.sparkSession, ledger_path)
+    note = LEDGER_KEYS.layout(spark, ledger_path)
     files, layout = _file_versions(spark, ledger_path), note.read()
     if not layout or not files.keys() >= set(layout["files"]):
         LEDGER_KEYS.build(read_checked(spark, ledger_path, LEDGER_RECORD), ledger_path, files=[*files])
@@ -83,9 +90,6 @@ def without_used_keys(requests: DataFrame, ledger_path: str, keys_from: DataFram
         note.write({**layout, "files": [*files]})
         LEDGER_KEYS.compact_if_due(spark, ledger_path, rebuild=lambda: compact_ledger_index(spark, ledger_path))
 
-    used_keys = LEDGER_KEYS.find(requests if keys_from is None else keys_from, ledger_path)
-    return requests.join(used_keys, "idempotency_key", "left_anti")
-
 
 def compact_ledger_index(spark: SparkSession, ledger_path: str) -> None:
     """Build the ledger's key index anew, with one file per bucket and as many buckets as the ledger now calls for."""
@@ -126,6 +130,15 @@ def new_idempotency_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return after.join(before, "idempotency_key", "left_anti")
 
 
+def ledger_key_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index a working copy of the ledger, extend it with the requests' unseen keys, and read back the index alone."""
+    ledger_path = f"{new_work_dir(spark)}/ledger"
+    read_checked(spark, f"{data_dir}/idempotency_record.parquet", LEDGER_RECORD).write.parquet(ledger_path)
+    extend_ledger(spark, f"{data_dir}/payment_request.parquet", ledger_path, TRIAL_SECRET)
+    open_ledger_index(spark, ledger_path)
+    return LEDGER_KEYS.entries(spark, ledger_path)
+
+
 def replay_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each retry of a completed, recorded payment with the stored response, byte for byte."""
     requests = spark.read.schema(REQUEST).parquet(f"{data_dir}/payment_request.parquet")

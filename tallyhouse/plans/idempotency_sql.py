@@ -18,6 +18,12 @@ FROM (SELECT *, 'INIT' AS status, received_at AS created_at FROM ({NEW_PAYMENTS_
 WHERE idempotency_key IS NOT NULL
 """
 
+LEDGER_KEY_INDEX_SQL = f"""
+SELECT idempotency_key FROM idempotency_record
+UNION
+SELECT idempotency_key FROM ({ACCEPTED_REQUESTS_SQL}) WHERE idempotency_key IS NOT NULL
+"""
+
 REPLAY_RESPONSES_SQL = f"""
 SELECT a.request_id, idempotency_key, r.order_no, r.response_body
 FROM ({ACCEPTED_REQUESTS_SQL}) a JOIN idempotency_record r USING (idempotency_key, request_hash)

@@ -73,6 +73,23 @@ class Index:
         both = self.entries_of(old_rows, -1).unionByName(self.entries_of(new_rows))
         return both.groupBy(*self.columns).agg(F.sum("sign").cast("int").alias("sign")).where(F.col("sign") != 0)
 
+    def drift(self, rows: DataFrame, table_path: str) -> DataFrame:
+        """The signed entries that would bring the index into step with all rows of its table.
+
+        An entry is ``wanted`` once or not at all, and is ``held`` as often as its stored signs add up to.
+        """
+        wanted = self.entries_of(rows, 0).withColumns({"change": F.lit(""), "wanted": F.lit(1)})
+        stored = self._stored(rows.sparkSession, table_path).select(*self.columns, "sign", "change")
+        return (
+            wanted.unionByName(stored.withColumn("wanted", F.lit(0)))
+            .repartition(*self.columns)
+            .distinct()
+            .groupBy(*self.columns)
+            .agg(F.max("wanted").alias("wanted"), F.sum("sign").alias("held"))
+            .withColumn("sign", (F.col("wanted") - F.col("held")).cast("int"))
+            .where(F.col("sign") != 0)
+        )
+
     def build(self, rows: DataFrame, table_path: str, buckets: int | None = None, **remarks) -> None:
         """Replace the index by the entries of all rows of its table."""
         self.discard(rows.sparkSession, table_path)
@@ -88,6 +105,10 @@ class Index:
     def _write(self, entries: DataFrame, table_path: str, layout: dict, mode: str) -> None:
         raise NotImplementedError
 
+    def _stored(self, spark: SparkSession, table_path: str) -> DataFrame:
+        """All signed entries, as they were written."""
+        raise NotImplementedError
+
     @staticmethod
     def _netted(stored: DataFrame) -> DataFrame:
         columns = [name for name in stored.columns if name not in ("sign", "change")]
@@ -105,8 +126,7 @@ class UniqueIndex(Index):
 
     def entries(self, spark: SparkSession, table_path: str) -> DataFrame:
         """All current entries."""
-        layout = self._built_layout(spark, table_path)
-        return self._current(self._read(spark, self._roots(table_path, layout), range(layout["buckets"])))
+        return self._current(self._stored(spark, table_path))
 
     def find(self, keys: DataFrame, table_path: str) -> DataFrame:
         """The current entries of the keys in a table's key column. A collision of hashes may add some others."""
@@ -143,6 +163,10 @@ class UniqueIndex(Index):
         self._write_buckets(netted.withColumn("change", F.lit("folded")), spare, layout, "overwrite")
         self.layout(spark, table_path).write(layout)
 
+    def _stored(self, spark: SparkSession, table_path: str) -> DataFrame:
+        layout = self._built_layout(spark, table_path)
+        return self._read(spark, self._roots(table_path, layout), range(layout["buckets"]))
+
     def _built_layout(self, spark: SparkSession, table_path: str) -> dict:
         if not (layout := self.layout(spark, table_path).read()):
             raise FileNotFoundError(f"the index {self.path(table_path)} has not been built")
@@ -190,9 +214,7 @@ class RefIndex(Index):
 
     def entries(self, spark: SparkSession, table_path: str, hot_keys: list[str]) -> tuple[DataFrame, DataFrame]:
         """The current entries of all other keys, partitioned by key and ``piece``, and those of the hot keys."""
-        with self._in_catalog(spark, table_path, self.layout(spark, table_path).read()) as name:
-            stored = spark.table(name)
-        is_hot = F.col(self.key).isin(hot_keys)
+        stored, is_hot = self._stored(spark, table_path), F.col(self.key).isin(hot_keys)
         return self._current(stored.where(~is_hot)), self._current(stored.where(is_hot).drop("piece"))
 
     def is_fragmented(self, spark: SparkSession, table_path: str) -> bool:
@@ -200,6 +222,10 @@ class RefIndex(Index):
         buckets = self.layout(spark, table_path).read()["buckets"]
         return folder_size(spark, self.path(table_path))[0] > (FILES_PER_BUCKET + 1) * buckets
 
+    def _stored(self, spark: SparkSession, table_path: str) -> DataFrame:
+        with self._in_catalog(spark, table_path, self.layout(spark, table_path).read()) as name:
+            return spark.table(name)
+
     def _write(self, entries: DataFrame, table_path: str, layout: dict, mode: str) -> None:
         spark, known = entries.sparkSession, layout.setdefault("hot_keys", [])
         hot = entries.where(F.xxhash64(self.key).isin(find_hot_keys(entries, [self.key])))

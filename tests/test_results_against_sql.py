@@ -56,6 +56,7 @@ JOBS_WITH_SQL = [
     (intake.export_responses, intake_sql.EXPORT_RESPONSES_SQL),
     (idempotency.deduplicate_requests, idempotency_sql.DEDUPLICATE_REQUESTS_SQL),
     (idempotency.new_idempotency_records, idempotency_sql.NEW_IDEMPOTENCY_RECORDS_SQL),
+    (idempotency.ledger_key_index, idempotency_sql.LEDGER_KEY_INDEX_SQL),
     (idempotency.replay_responses, idempotency_sql.REPLAY_RESPONSES_SQL),
     (idempotency.classify_requests, idempotency_sql.CLASSIFY_REQUESTS_SQL),
     (idempotency.duplicate_charges, idempotency_sql.DUPLICATE_CHARGES_SQL),
