@@ -20,7 +20,7 @@ from tallyhouse.functions.payments import TRIAL_SECRET, order_number, payload_ha
 from tallyhouse.operators.hot_keys import salted_join
 from tallyhouse.operators.ordered import exact_percentile, with_previous_row, with_running_sums
 from tallyhouse.plans.validation import check_requests
-from tallyhouse.sources.files import FRESH_ATTEMPT
+from tallyhouse.sources.files import FRESH_ATTEMPT, ZSTD
 from tallyhouse.sources.indexes import LEDGER_KEYS
 from tallyhouse.sources.schemas import LEDGER_RECORD, MONEY_TOTAL, ORDER, REQUEST, STATEMENT_LINE, STATUS_EVENT
 from tallyhouse.sources.storage import check_files, ensure_checkpoint_dir, new_work_dir, read_checked
@@ -29,12 +29,16 @@ from tallyhouse.sources.storage import check_files, ensure_checkpoint_dir, new_w
 ATTEMPT_COLUMNS = ["received_at", "request_id", "completed_at", "merchant_id", "amount", "currency"]
 
 
-def collapse_retries(accepted: DataFrame, per_merchant: bool = False) -> DataFrame:
-    """Keep the first request of each key and every keyless one, with ``attempts`` and ``last_attempt_at``."""
-    keyless_id = F.when(F.col("idempotency_key").isNull(), F.col("request_id"))
+def collapse_retries(accepted: DataFrame, per_merchant: bool = False, all_keyed: bool = False) -> DataFrame:
+    """Keep the first request of each key and every keyless one, with ``attempts`` and ``last_attempt_at``.
+
+    Requests that are ``all_keyed`` are grouped by their key alone, so that a join on it needs no further shuffle.
+    """
     key = ["idempotency_key", "merchant_id"] if per_merchant else ["idempotency_key"]
+    if not all_keyed:
+        key.append(F.when(F.col("idempotency_key").isNull(), F.col("request_id")).alias("keyless_id"))
     return (
-        accepted.groupBy(*key, keyless_id.alias("keyless_id"))
+        accepted.groupBy(*key)
         .agg(
             F.min(F.struct(*ATTEMPT_COLUMNS)).alias("first"),
             F.count("*").alias("attempts"),
@@ -116,7 +120,7 @@ def extend_ledger(spark: SparkSession, requests_path: str, ledger_path: str, sec
         .withColumns({"request_hash": payload_hash(), "response_body": response_json()})
         .select(*LEDGER_RECORD.names)
     )
-    records.write.mode("append").options(**FRESH_ATTEMPT).parquet(ledger_path)
+    records.write.mode("append").options(**FRESH_ATTEMPT, **ZSTD).parquet(ledger_path)
 
 
 def new_idempotency_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,14 +20,15 @@ from tallyhouse.functions.payments import (
     payload_hash,
     response_json,
 )
+from tallyhouse.operators.screens import screened
 from tallyhouse.plans.idempotency import ATTEMPT_COLUMNS, collapse_retries, without_used_keys
 from tallyhouse.plans.order_table import create_order_table, open_order_table, require_storable
 from tallyhouse.plans.validation import check_requests
-from tallyhouse.sources.files import FRESH_ATTEMPT, Bookmark, Note, read_partitions
-from tallyhouse.sources.indexes import ORDER_NUMBERS
+from tallyhouse.sources.files import FRESH_ATTEMPT, ZSTD, Bookmark, Note, read_partitions
+from tallyhouse.sources.indexes import BROADCAST_KEYS, ORDER_NUMBERS
 from tallyhouse.sources.schemas import LEDGER_RECORD, ORDER, REQUEST, STORED_ORDER
 from tallyhouse.sources.storage import (
-    ORDER_NUMBER_FILTER,
+    ORDER_FILES,
     check_files,
     date_of_file,
     date_versions,
@@ -119,7 +120,7 @@ def resume_intake(table_path: str, ledger_path: str | None, spark: SparkSession)
             .withColumnRenamed("created_at", "received_at")
             .select(*LEDGER_RECORD.names)
         )
-        unrecorded.write.mode("append").options(**FRESH_ATTEMPT).parquet(ledger_path)
+        unrecorded.write.mode("append").options(**FRESH_ATTEMPT, **ZSTD).parquet(ledger_path)
     if ledger_path or not later_keys:
         last_start.write({"bookmark": complete_through, "last_id": last_id, "versions": versions})
     return last_id
@@ -150,7 +151,9 @@ def append_payments(
     The numbered orders are staged before they are appended, and each holds its ledger record in its own row. After a
     stop at any point, ``resume_intake`` therefore arrives at the same tables as an undisturbed run.
     """
-    unserved = payments.join(same_days.dropna(subset="request_id"), "request_id", "left_anti")
+    served = same_days.select("request_id").dropna()
+    served = served if served.count() > BROADCAST_KEYS else F.broadcast(served)
+    unserved = payments.join(served, "request_id", "left_anti")
     orders, appended = open_orders(unserved, last_id, zone, secret), Observation()
 
     def verify(rows: DataFrame) -> None:
@@ -161,13 +164,14 @@ def append_payments(
             rows.observe(appended, F.count("*").alias("orders"), F.count("idempotency_key").alias("keys"))
             .sortWithinPartitions("business_date", "id")
             .write.mode("append")
-            .options(**FRESH_ATTEMPT, **ORDER_NUMBER_FILTER)
+            .options(**FRESH_ATTEMPT, **ORDER_FILES)
             .partitionBy("business_date")
             .parquet(table_path)
         )
         if appended.get["keys"]:
             records = rows.where(F.col("idempotency_key").isNotNull()).withColumnRenamed("created_at", "received_at")
-            records.select(*LEDGER_RECORD.names).write.mode("append").options(**FRESH_ATTEMPT).parquet(ledger_path)
+            records = records.select(*LEDGER_RECORD.names)
+            records.write.mode("append").options(**FRESH_ATTEMPT, **ZSTD).parquet(ledger_path)
 
     last_id += appended.get["orders"]
     Bookmark(payments.sparkSession, f"{table_path}/_intake").move_to(last_id)
@@ -175,8 +179,9 @@ def append_payments(
 
 
 def store_orders(accepted: DataFrame, table_path: str, zone: str, ledger_path: str | None, secret: str) -> DataFrame:
-    """Append the orders that distinct accepted requests call for, and return them with any that already existed.
+    """Append the orders that accepted requests call for, and return them with any that already existed.
 
+    Copies of a request count once. Those with a key go with its retries, which spares them a shuffle of their own.
     Of the order table only the requests' own dates are read, and of the indexes only the batch's own buckets.
     """
     spark = accepted.sparkSession
@@ -185,15 +190,17 @@ def store_orders(accepted: DataFrame, table_path: str, zone: str, ledger_path: s
     same_days = stored_on(spark, table_path, dates).where(F.col("id") <= last_id)
 
     if ledger_path:
-        keyless = accepted.where(F.col("idempotency_key").isNull())
+        keyless = accepted.where(F.col("idempotency_key").isNull()).distinct()
         keyed = accepted.where(F.col("idempotency_key").isNotNull())
-        first_uses = without_used_keys(collapse_retries(keyed), ledger_path, keys_from=keyed)
+        first_uses = without_used_keys(collapse_retries(keyed, all_keyed=True), ledger_path, keys_from=keyed)
         payments = first_uses.unionByName(keyless, allowMissingColumns=True)
     else:
-        payments = accepted.withColumn("idempotency_key", F.lit(None).cast("string"))
+        payments = accepted.distinct().withColumn("idempotency_key", F.lit(None).cast("string"))
 
     orders, _ = append_payments(payments, same_days, last_id, table_path, ledger_path, zone, secret)
-    return orders.unionByName(same_days.dropna(subset="request_id").join(accepted, "request_id", "left_semi"))
+    served = same_days.dropna(subset="request_id")
+    asked_again = screened(accepted.select("request_id"), served, ["request_id"]).distinct()
+    return orders.unionByName(served.join(asked_again, "request_id", "left_semi"))
 
 
 def take_in_requests(
@@ -208,20 +215,20 @@ def take_in_requests(
 ) -> None:
     """Validate a batch of requests and store their orders, one per idempotency key if a ledger is given.
 
-    Invalid requests go to ``rejected`` with all their error codes, and the answer for each order to ``responses``.
-    The ``secret`` keeps the order numbers from being guessed.
+    Invalid requests go to ``rejected`` with all their error codes, and the answer for each order to ``responses``, as
+    gzipped JSON lines. The ``secret`` keeps the order numbers from being guessed.
     """
     requests = read_checked(spark, requests_path, REQUEST)
-    checked = check_requests(requests).drop("amount_text").distinct().persist()
+    checked = check_requests(requests).drop("amount_text").persist()
 
-    rejected = checked.where(~F.col("accepted")).select(*REQUEST.names, "errors")
+    rejected = checked.where(~F.col("accepted")).select(*REQUEST.names, "errors").distinct()
     rejected.hint("rebalance").write.mode("overwrite").parquet(f"{output_dir}/rejected")
 
     orders = store_orders(checked.where(F.col("accepted")), table_path, zone, ledger_path, secret)
 
     # A rerun gives the same answers, even for orders that have moved on since.
     responses = orders.withColumn("status", F.lit("INIT")).select(response_json())
-    responses.write.mode("overwrite").text(f"{output_dir}/responses")
+    responses.write.mode("overwrite").option("compression", "gzip").text(f"{output_dir}/responses")
     checked.unpersist()
 
 

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.domain import BUSINESS_ZONE, FINAL_STATUSES, OPEN_STATUSES, ORDER_STATUSES
 from tallyhouse.functions.payments import business_date
-from tallyhouse.operators.hot_keys import salted_join
+from tallyhouse.operators.hot_keys import find_hot_keys, salted_join
 from tallyhouse.operators.ordered import exact_percentile, with_running_sums
+from tallyhouse.operators.screens import screened, split_by_screen
 from tallyhouse.plans.order_table import MUTABLE_COLUMNS, create_order_table
 from tallyhouse.sources.files import FRESH_ATTEMPT
 from tallyhouse.sources.schemas import MONEY_TOTAL, ORDER, ORDER_LOOKUP, STATEMENT_LINE, STATUS_EVENT, STORED_ORDER
 from tallyhouse.sources.storage import (
-    ORDER_NUMBER_FILTER,
+    ORDER_FILES,
     ensure_checkpoint_dir,
     finish_interrupted_rewrite,
     new_work_dir,
@@ -112,14 +113,18 @@ def merge_status_events(spark: SparkSession, events_path: str, table_path: str,
     finish_interrupted_rewrite(spark, table_path, "business_date")
     stored = read_checked(spark, table_path, STORED_ORDER)
 
-    last_updates = stored.select("order_no", "updated_at")
+    # Copies are dropped once the old callbacks are gone. Only those of a hot order go first, as no salt parts them.
+    is_hot = F.xxhash64("order_no").isin(find_hot_keys(events, ["order_no"]))
+    thinned = events.where(~is_hot).unionByName(events.where(is_hot).distinct())
+    last_updates = screened(stored.select("order_no", "updated_at"), events, ["order_no"])
     pending = (
-        salted_join(events.distinct(), last_updates, ["order_no"], "left", sample_from=events)
+        salted_join(thinned, last_updates, ["order_no"], "left", sample_from=events)
         .where(F.col("updated_at").isNull() | (F.col("event_at") > F.col("updated_at")))
         .select(*STATUS_EVENT.names)
+        .distinct()
         .checkpoint()
     )
-    addressed = stored.select("id", "order_no", "status", "business_date")
+    addressed = screened(stored.select("id", "order_no", "status", "business_date"), pending, ["order_no"])
     addressed = addressed.join(pending.select("order_no").distinct(), "order_no", "left_semi")
     replayed = replay_events(addressed, pending, from_stored_status=True).checkpoint()
 
@@ -135,9 +140,9 @@ def merge_status_events(spark: SparkSession, events_path: str, table_path: str,
     log.write.mode("append").options(**FRESH_ATTEMPT).parquet(f"{output_dir}/changes")
 
     dates = [row.business_date for row in moved.select("business_date").distinct().collect()]
+    candidates, unmoved = split_by_screen(stored.where(F.col("business_date").isin(dates)), moved, ["id"])
     advanced = (
-        stored.where(F.col("business_date").isin(dates))
-        .join(moved.select("id", "replayed_status", "replayed_ref", "last_move.event_at"), "id", "left")
+        candidates.join(moved.select("id", "replayed_status", "replayed_ref", "last_move.event_at"), "id", "left")
         .withColumns(
             {
                 "status": F.coalesce("replayed_status", "status"),
@@ -147,12 +152,14 @@ def merge_status_events(spark: SparkSession, events_path: str, table_path: str,
         )
         .select(*STORED_ORDER.names)
     )
-    with staged_rewrite(advanced, table_path, "business_date", dates, changing=MUTABLE_COLUMNS) as rows:
+
+    # The unmoved orders are read by date and stay so through the staged copy. Only the others must be regrouped.
+    rewritten = advanced.hint("rebalance", "business_date").unionByName(unmoved)
+    with staged_rewrite(rewritten, table_path, "business_date", dates, changing=MUTABLE_COLUMNS) as rows:
         (
-            rows.hint("rebalance", "business_date")
-            .sortWithinPartitions("business_date", "id")
+            rows.sortWithinPartitions("business_date", "id")
             .write.mode("overwrite")
-            .options(partitionOverwriteMode="dynamic", **ORDER_NUMBER_FILTER)
+            .options(partitionOverwriteMode="dynamic", **ORDER_FILES)
             .partitionBy("business_date")
             .parquet(table_path)
         )

@@ -19,12 +19,13 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.domain import BUSINESS_ZONE
 from tallyhouse.functions.payments import TRIAL_SECRET
+from tallyhouse.operators.screens import sparse_join
 from tallyhouse.plans.intake import resume_intake, take_in_requests
 from tallyhouse.plans.lifecycle import merge_status_events
 from tallyhouse.plans.order_table import create_order_table
 from tallyhouse.plans.reconciliation import REPORT_KEY, match_items, pair_across_midnight
 from tallyhouse.plans.statements import create_statement_table, merge_statement_feed
-from tallyhouse.sources.files import Note, hadoop_path
+from tallyhouse.sources.files import ZSTD, Note, hadoop_path
 from tallyhouse.sources.schemas import (
     FEED_LINE,
     LEDGER_RECORD,
@@ -143,7 +144,10 @@ def _write_report(
     kept, unread = versions.keys() - restated, versions.keys() - _within_reach(restated)
     log.info("night %s: restating %d of %d dates", night, len(versions) - len(kept), len(versions))
 
-    items = _items_of(without_dates(orders, "business_date", unread), without_dates(lines, "statement_date", unread))
+    moved = spark.read.schema("id bigint").parquet(f"{night_dir}/callbacks/changes").distinct()
+    moved = moved.withColumn("has_moved", F.lit(True))
+    marked = sparse_join(without_dates(orders, "business_date", unread), moved, ["id"], "left")
+    items = _items_of(marked, without_dates(lines, "statement_date", unread))
     _write_items(without_dates(items, "business_date", kept), night_dir, new_ids)
     written = spark.read.schema(NIGHT_ITEM).parquet(f"{night_dir}/items")
     report = written.groupBy(*REPORT_KEY).agg(
@@ -182,24 +186,21 @@ def _items_of(orders: DataFrame, lines: DataFrame) -> DataFrame:
         F.col("id").alias("order_id"),
         *[F.col(name).alias(f"local_{name}") for name in ("amount", "currency", "status")],
         F.lit("NO_REF").alias("result"),
+        "has_moved",
     )
-    return pair_across_midnight(match_items(orders, lines)).unionByName(without_ref, allowMissingColumns=True)
+    items = match_items(orders, lines.withColumn("has_moved", F.lit(None).cast("boolean")), "has_moved")
+    return pair_across_midnight(items).unionByName(without_ref, allowMissingColumns=True)
 
 
 def _write_items(items: DataFrame, night_dir: str, new_ids: tuple[int, int]) -> None:
     """Write the items by business date, marking the orders that this night made or advanced."""
-    # An item without an order joins by its line, under a key that no order has, so that those items do not pile up.
-    moved = items.sparkSession.read.schema("id bigint").parquet(f"{night_dir}/callbacks/changes").distinct()
-    moved = moved.select(F.lit(True).alias("has_order"), F.col("id").alias("item_id"), F.lit(True).alias("has_moved"))
     is_new = F.col("order_id").between(*new_ids).eqNullSafe(True)
     (
-        items.withColumns({"has_order": F.col("order_id").isNotNull(), "item_id": F.coalesce("order_id", "line_id")})
-        .join(moved, ["has_order", "item_id"], "left")
-        .withColumns({"is_new": is_new, "has_advanced": F.col("has_moved").isNotNull() & ~is_new})
+        items.withColumns({"is_new": is_new, "has_advanced": F.col("has_moved").isNotNull() & ~is_new})
         .select(*NIGHT_ITEM.names)
         .hint("rebalance", "business_date")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
+        .options(partitionOverwriteMode="static", **ZSTD)
         .partitionBy("business_date")
         .parquet(f"{night_dir}/items")
     )
@@ -303,7 +304,8 @@ def nightly_settlement(spark: SparkSession, data_dir: str, zone: str = BUSINESS_
     work_dir = new_work_dir(spark)
     table_path, ledger_path, statement_path = f"{work_dir}/orders", f"{work_dir}/ledger", f"{work_dir}/statement"
     create_order_table(spark, f"{data_dir}/payment_order.parquet", table_path, zone)
-    read_checked(spark, f"{data_dir}/idempotency_record.parquet", LEDGER_RECORD).write.parquet(ledger_path)
+    ledger = read_checked(spark, f"{data_dir}/idempotency_record.parquet", LEDGER_RECORD)
+    ledger.write.options(**ZSTD).parquet(ledger_path)
     create_statement_table(spark, f"{data_dir}/channel_statement.parquet", statement_path)
 
     incoming = [f"{data_dir}/{name}.parquet" for name in ("payment_request", "status_event", "statement_feed")]

@@ -18,7 +18,7 @@ from tallyhouse.sources.files import FRESH_ATTEMPT, read_partitions
 from tallyhouse.sources.indexes import ORDER_NUMBERS, ORDER_REFS, buckets_for
 from tallyhouse.sources.schemas import ORDER, ORDER_LOOKUP, ORIGIN_FIELDS, STORED_ORDER
 from tallyhouse.sources.storage import (
-    ORDER_NUMBER_FILTER,
+    ORDER_FILES,
     check_files,
     check_schema,
     ensure_checkpoint_dir,
@@ -78,7 +78,7 @@ def create_order_table(
         .observe(loaded, F.count("*").alias("orders"))
         .sortWithinPartitions("business_date", "id")
         .write.mode("overwrite")
-        .options(partitionOverwriteMode="dynamic", **ORDER_NUMBER_FILTER)
+        .options(partitionOverwriteMode="dynamic", **ORDER_FILES)
         .partitionBy("business_date")
         .parquet(table_path)
     )
@@ -129,15 +129,18 @@ def require_storable(orders: DataFrame, keys: list[str], stored: DataFrame | Non
         claims = claims.unionByName(stored.select(key_values.alias("key", "value")), allowMissingColumns=True)
 
     # Counts alone find the first culprit, which keeps the aggregate hash-based. Its rules are looked up afterwards.
-    is_invalid = F.col("broken") != ""
-    culprit = (
-        claims.groupBy("key", "value")
-        .agg(F.count("*").alias("all"), F.count("broken").alias("new"), F.bool_or(is_invalid).alias("invalid"))
-        .where(F.col("invalid") | ((F.col("new") > 0) & (F.col("all") > 1)))
-        .orderBy("key", "value")
-        .first()
-    )
-    if culprit:
+    def culprits(*group: Column | str) -> DataFrame:
+        is_invalid = F.col("broken") != ""
+        return (
+            claims.groupBy(*group)
+            .agg(F.count("*").alias("all"), F.count("broken").alias("new"), F.bool_or(is_invalid).alias("invalid"))
+            .where(F.col("invalid") | ((F.col("new") > 0) & (F.col("all") > 1)))
+        )
+
+    # Equal keys have equal hashes, so a sound batch is cleared without shuffling the keys themselves.
+    if culprits(F.xxhash64("key", "value")).isEmpty():
+        return
+    if culprit := culprits("key", "value").orderBy("key", "value").first():
         own_claims = claims.where((F.col("key") == culprit.key) & F.col("value").eqNullSafe(culprit.value))
         clash = f"{culprit.key}:{'REPEATED' if culprit.new > 1 else 'ALREADY_STORED'}"
         problem = own_claims.agg(F.max("broken")).first()[0] or clash
@@ -361,7 +364,7 @@ def append_staged_orders(spark: SparkSession, staged_path: str, table_path: str,
             copy.hint("rebalance", "business_date")
             .sortWithinPartitions("business_date", "id")
             .write.mode("append")
-            .options(**FRESH_ATTEMPT, **ORDER_NUMBER_FILTER)
+            .options(**FRESH_ATTEMPT, **ORDER_FILES)
             .partitionBy("business_date")
             .parquet(table_path)
         )
@@ -454,7 +457,7 @@ def merge_staged_orders(spark: SparkSession, staged_path: str, table_path: str,
             rows.hint("rebalance", "business_date")
             .sortWithinPartitions("business_date", "id")
             .write.mode("overwrite")
-            .options(partitionOverwriteMode="dynamic", **ORDER_NUMBER_FILTER)
+            .options(partitionOverwriteMode="dynamic", **ORDER_FILES)
             .partitionBy("business_date")
             .parquet(table_path)
         )
@@ -485,7 +488,7 @@ def delete_merchant_orders(spark: SparkSession, table_path: str, merchants: Sequ
             rows.hint("rebalance", "business_date")
             .sortWithinPartitions("business_date", "id")
             .write.mode("overwrite")
-            .options(partitionOverwriteMode="dynamic", **ORDER_NUMBER_FILTER)
+            .options(partitionOverwriteMode="dynamic", **ORDER_FILES)
             .partitionBy("business_date")
             .parquet(table_path)
         )
@@ -552,7 +555,7 @@ def compact_orders(spark: SparkSession, table_path: str, file_megabytes: int = 2
                 .select(*STORED_ORDER.names)
                 .sortWithinPartitions("business_date", "id")
                 .write.mode("overwrite")
-                .options(partitionOverwriteMode="dynamic", **ORDER_NUMBER_FILTER)
+                .options(partitionOverwriteMode="dynamic", **ORDER_FILES)
                 .partitionBy("business_date")
                 .parquet(table_path)
             )

@@ -32,13 +32,13 @@ REPORT_KEY = ["business_date", "local_currency", "channel_currency", "result"]
 CLOSED_DAY = "business_date date, late_lines bigint, revision int, line_hashes decimal(38,0), files string"
 
 
-def match_items(orders: DataFrame, lines: DataFrame) -> DataFrame:
+def match_items(orders: DataFrame, lines: DataFrame, *carried: str) -> DataFrame:
     """Pair orders, which must have a ``business_date``, with statement lines, and classify every item.
 
-    Besides the item columns, the result has the order's ``order_no`` and ``merchant_id``. Both sides are shuffled
-    once, together.
+    Besides the item columns, the result has the order's ``order_no`` and ``merchant_id``. Columns that both sides
+    have may be ``carried`` along, and a pair keeps its order's. Both sides are shuffled once, together.
     """
-    entries, has_order = _side_by_side(orders, lines), F.col("order_id").isNotNull()
+    entries, has_order = _side_by_side(orders, lines, *carried), F.col("order_id").isNotNull()
 
     # A placeholder ref can hold a large share of a day. Such keys are few, so their first order and line are found
     # beforehand and broadcast. All their other rows are duplicates whatever they meet, and go to any task, as do the
@@ -54,7 +54,7 @@ def match_items(orders: DataFrame, lines: DataFrame) -> DataFrame:
     surplus = (F.col("order_id") != F.col("first_order_id")) | (F.col("line_id") != F.col("first_line_id"))
     loner = F.when(F.col("surplus") | F.col("channel_ref").isNull(), F.struct("order_id", "line_id"))
     marked = entries.join(F.broadcast(hot_firsts), MATCH_KEY, "left").withColumn("surplus", surplus)
-    return _classify(_pair_firsts(marked.withColumn("loner", loner), ["channel_ref", "loner"]))
+    return _classify(_pair_firsts(marked.withColumn("loner", loner), ["channel_ref", "loner"]), *carried)
 
 
 def match_bucketed_items(orders: DataFrame, lines: DataFrame, lines_without_ref: DataFrame) -> DataFrame:
@@ -115,7 +115,7 @@ def _pair_firsts(entries: DataFrame, group: list[str]) -> DataFrame:
     )
 
 
-def _classify(items: DataFrame) -> DataFrame:
+def _classify(items: DataFrame, *carried: str) -> DataFrame:
     has_order, has_line = F.col("order_id").isNotNull(), F.col("line_id").isNotNull()
     is_duplicate = F.col("is_duplicate")
     result = (
@@ -127,7 +127,7 @@ def _classify(items: DataFrame) -> DataFrame:
         .otherwise(_compare_sides(if_equal="MATCHED"))
     )
     classified = items.withColumn("result", result).withColumn("difference", _difference())
-    return classified.select(*ITEM.names, "order_no", "merchant_id")
+    return classified.select(*ITEM.names, "order_no", "merchant_id", *carried)
 
 
 def pair_across_midnight(items: DataFrame) -> DataFrame:

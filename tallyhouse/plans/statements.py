@@ -12,7 +12,7 @@ from tallyhouse.functions.json_text import quote_numbers, with_json_object
 from tallyhouse.operators.ordered import with_running_sums
 from tallyhouse.plans.order_table import ConstraintError
 from tallyhouse.plans.reconciliation import REPORT_KEY, reconcile_days, restate_changed_days
-from tallyhouse.sources.files import FRESH_ATTEMPT
+from tallyhouse.sources.files import FRESH_ATTEMPT, ZSTD
 from tallyhouse.sources.indexes import LINE_REFS
 from tallyhouse.sources.schemas import DAILY_REPORT, FEED_LINE, STATEMENT_LINE
 from tallyhouse.sources.storage import (
@@ -126,7 +126,7 @@ def create_statement_table(spark: SparkSession, export_path: str, statement_path
     (
         export.hint("rebalance", "statement_date")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .options(partitionOverwriteMode="dynamic", **ZSTD)
         .partitionBy("statement_date")
         .parquet(statement_path)
     )
@@ -177,7 +177,7 @@ def merge_statement_feed(spark: SparkSession, feed_path: str, statement_path: st
         (
             rows.hint("rebalance", "statement_date")
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .options(partitionOverwriteMode="dynamic", **ZSTD)
             .partitionBy("statement_date")
             .parquet(statement_path)
         )

@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 # with the same id, by default always 0, would commit them along with its own.
 FRESH_ATTEMPT = {"mapreduce.job.application.attempt.id": str(secrets.randbits(31))}
 
+# Writer option for large tables. Numbers, keys, hashes and refs are hex text, which Snappy hardly shrinks at all.
+ZSTD = {"compression": "zstd"}
+
 
 def hadoop_path(spark: SparkSession, location: str) -> tuple:
     """The Hadoop file system and path of a location, be it local, on HDFS or in an object store."""

@@ -136,9 +136,8 @@ class UniqueIndex(Index):
         n_keys, buckets = keys.agg(F.count("*"), F.collect_set(self._bucket(layout))).first()
 
         stored = self._read(spark, self._roots(table_path, layout), buckets)
-        if n_keys > BROADCAST_KEYS:
-            return self._current(stored.join(keys.distinct(), self.key, "left_semi"))
-        hashes = F.broadcast(keys.select(key_hash.alias("key_hash")))
+        hashes = keys.select(key_hash.alias("key_hash"))
+        hashes = hashes.distinct() if n_keys > BROADCAST_KEYS else F.broadcast(hashes)
         return self._current(stored.join(hashes, key_hash == F.col("key_hash"), "left_semi"))
 
     def compact_if_due(self, spark: SparkSession, table_path: str, rebuild: Callable[[], None]) -> None:

@@ -21,13 +21,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from tallyhouse.sources.files import FRESH_ATTEMPT, hadoop_path, read_partitions
+from tallyhouse.sources.files import FRESH_ATTEMPT, ZSTD, hadoop_path, read_partitions
 from tallyhouse.sources.indexes import FOLLOWING_INDEXES, ORDER_NUMBERS
 
 log = logging.getLogger(__name__)
 
 # Writer options for order files: a Bloom filter, sized to fit, lets a lookup by number skip almost every row group.
-ORDER_NUMBER_FILTER = {
+ORDER_FILES = {
+    **ZSTD,
     "parquet.bloom.filter.enabled#order_no": "true",
     "parquet.bloom.filter.adaptive.enabled": "true",
 }
@@ -209,7 +210,7 @@ def staged_rewrite(
     files, copy_path = hadoop_path(spark, f"{table_path}/_staging/rows")
     written = Observation()
     observed = rows.observe(written, F.collect_set(date_column).alias("dates"))
-    observed.write.mode("overwrite").parquet(copy_path.toString())
+    observed.write.mode("overwrite").options(**ZSTD).parquet(copy_path.toString())
     copy = spark.read.schema(rows.schema).parquet(copy_path.toString())
     if verify:
         try:
@@ -278,7 +279,7 @@ def finish_interrupted_rewrite(spark: SparkSession, table_path: str, date_column
             rows.hint("rebalance", date_column)
             .sortWithinPartitions(date_column, *{"id"}.intersection(rows.columns))
             .write.mode(mode)
-            .options(partitionOverwriteMode="dynamic", **FRESH_ATTEMPT, **ORDER_NUMBER_FILTER)
+            .options(partitionOverwriteMode="dynamic", **FRESH_ATTEMPT, **ORDER_FILES)
             .partitionBy(date_column)
             .parquet(table_path)
         )

@@ -1,5 +1,7 @@
 """Small tables for tests, and the comparison of a job's result with DuckDB's."""
 
+import json
+from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
@@ -134,6 +136,29 @@ def treated_as_large(spark: SparkSession):
         spark.conf.unset(name)
 
 
+@contextmanager
+def counted_shuffles(spark: SparkSession, folder: Path):
+    """Count the ``rows`` and ``bytes`` that the jobs of a block shuffle, from an event log in a new folder."""
+    folder.mkdir()
+    context, jvm, shuffled = spark._jsc.sc(), spark._jvm, Counter()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings, context.hadoopConfiguration()
+    )
+    listener.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(listener)
+    try:
+        yield shuffled
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
+    for entry in map(json.loads, (folder / "events").read_text().splitlines()):
+        if metrics := entry.get("Task Metrics", {}).get("Shuffle Write Metrics"):
+            shuffled.update(rows=metrics["Shuffle Records Written"], bytes=metrics["Shuffle Bytes Written"])
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a query in DuckDB over the tables of a data folder."""
     with duckdb.connect() as database:

@@ -3,6 +3,7 @@
 import json
 import re
 import shutil
+import uuid
 
 import pytest
 
@@ -10,7 +11,19 @@ from tallyhouse.plans.idempotency import classify_requests, deduplicate_requests
 from tallyhouse.plans.intake import assign_order_numbers, export_responses, take_in_requests
 from tallyhouse.plans.load_tests import load_test_audit
 from tallyhouse.plans.order_table import ConstraintError, create_order_table, delete_merchant_orders
-from tests.support import SECRET, ZONE, at, body, day, order, request, rows_of, write_rows, write_tables
+from tests.support import (
+    SECRET,
+    ZONE,
+    at,
+    body,
+    counted_shuffles,
+    day,
+    order,
+    request,
+    rows_of,
+    write_rows,
+    write_tables,
+)
 
 
 def test_a_retry_herd_is_charged_200_times_without_idempotency_and_once_with_it(spark, tmp_path):
@@ -170,3 +183,18 @@ def test_a_response_is_exact_and_a_rerun_replaces_the_export(spark, tmp_path):
             r'"status":"SUCCESS","createdAt":"2024-03-01T17:00:00.000001Z"}',
         )
     ]
+
+
+def test_copied_requests_count_once_at_a_small_cost_in_shuffles_and_files(spark, tmp_path):
+    keyed = [request(number, str(uuid.uuid5(uuid.NAMESPACE_OID, str(number))), number) for number in range(10_000)]
+    batch = [*keyed, request(10_000), request(10_001, body="{")] * 2
+    paths = [write_rows(tmp_path / "requests", "payment_request", batch), f"{tmp_path}/out/orders", f"{tmp_path}/out"]
+
+    with counted_shuffles(spark, tmp_path / "log") as shuffled:
+        take_in_requests(spark, *paths, ZONE, f"{tmp_path}/out/ledger", secret=SECRET)
+
+    assert rows_of(spark.read.parquet(paths[1]), "request_id") == [(number,) for number in range(10_001)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/rejected"), "request_id") == [(10_001,)]
+    assert spark.read.json(f"{tmp_path}/out/responses").count() == 10_001
+    assert 0 < shuffled["bytes"] < 200 * len(keyed)
+    assert sum(file.stat().st_size for file in tmp_path.glob("out/**/part-*")) < 350 * len(keyed)

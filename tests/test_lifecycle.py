@@ -7,7 +7,7 @@ import pytest
 
 from tallyhouse.plans import lifecycle
 from tallyhouse.plans.order_table import create_order_table
-from tests.support import ZONE, at, day, event, order, rows_of, write_rows, write_tables
+from tests.support import ZONE, at, counted_shuffles, day, event, order, rows_of, write_rows, write_tables
 
 LEGAL_MOVES = {"INIT": ("PROCESSING", "FAILED"), "PROCESSING": ("SUCCESS", "FAILED")}
 
@@ -57,3 +57,19 @@ def test_a_merge_of_callbacks_that_was_stopped_midway_ends_in_the_same_table(spa
         (2, "PROCESSING", "CH_2", at(5)),
         (3, "SUCCESS", "CH_3", at()),
     ]
+
+
+def test_orders_that_no_callback_moves_are_rewritten_without_a_shuffle(spark, tmp_path, as_if_large):
+    orders = [order(number, status="PROCESSING", created_at=at(days=-(number % 2))) for number in range(5000)]
+    events = [event(1, "PO_1", "SUCCESS", 1), event(2, "PO_2", "FAILED", 1), event(3, None, "FAILED", 1)] * 2
+    events += [event(4, "PO_unknown", "FAILED", 1)] * 50
+    table, events_path = f"{tmp_path}/orders", write_rows(tmp_path / "events", "status_event", events)
+    create_order_table(spark, write_rows(tmp_path / "export", "payment_order", orders), table, ZONE)
+
+    with counted_shuffles(spark, tmp_path / "log") as shuffled:
+        lifecycle.merge_status_events(spark, events_path, table, str(tmp_path))
+
+    statuses = dict.fromkeys(range(5000), "PROCESSING") | {1: "SUCCESS", 2: "FAILED"}
+    assert rows_of(spark.read.parquet(table), "id", "status") == list(statuses.items())
+    assert rows_of(spark.read.parquet(f"{tmp_path}/refused"), "event_id") == [(3,), (4,)]
+    assert 0 < shuffled["rows"] < 500

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import screens
 from tallyhouse.operators.hot_keys import find_hot_keys, salted_join
 from tallyhouse.operators.ordered import exact_percentile, with_previous_row, with_running_sums
 from tallyhouse.plans import idempotency, intake, intake_sql, order_audits, order_table, reconciliation
@@ -43,6 +44,14 @@ def test_a_salted_join_equals_a_plain_one_and_is_spread(spark, skewed, as_if_lar
     assert largest_task_share(salted) < 0.25
 
 
+@pytest.mark.parametrize("words", [1, screens.SCREEN_WORDS])
+def test_a_sparse_join_equals_a_plain_one_however_full_its_filter_is(spark, skewed, monkeypatch, words):
+    monkeypatch.setattr(screens, "SCREEN_WORDS", words)
+    lookup = spark.range(200).select(F.nullif(F.col("id") % 100, F.lit(7)).alias("key"), F.col("id").alias("found"))
+    for how in ("left", "left_anti"):
+        assert rows_of(screens.sparse_join(skewed, lookup, ["key"], how)) == rows_of(skewed.join(lookup, ["key"], how))
+
+
 @pytest.mark.parametrize("group_by", [["key"], []])
 def test_sliced_windows_equal_plain_ones_and_are_spread(skewed, as_if_large, group_by):
     group = Window.partitionBy(*group_by)
