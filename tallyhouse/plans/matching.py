@@ -18,6 +18,7 @@ from tallyhouse.functions.payments import business_date
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.hot_keys import salted_join
 from tallyhouse.operators.ordered import with_running_sums
+from tallyhouse.operators.screens import screened
 from tallyhouse.sources.schemas import MONEY, MONEY_TOTAL, ORDER, STATEMENT_LINE, STATUS_EVENT
 from tallyhouse.sources.storage import check_schema, ensure_checkpoint_dir, new_work_dir
 
@@ -50,6 +51,9 @@ POOL = ["currency", "business_date"]
 PAYOUT = ["line_amount", "currency", "statement_date"]
 OFFER = [*PAYOUT, "day_gap", "is_single", "zone"]
 
+# What an order says of a line that it could become, with its own business day.
+PREDICTION = ["line_amount", "line_currency", "line_status", "day", "ref_clue"]
+
 
 def orders_and_lines(orders: DataFrame, lines: DataFrame, zone: str) -> DataFrame:
     """Both sides in one table, each row with ``is_order``, its ``row_id``, its business ``day`` and ``unmatched``.
@@ -657,18 +661,66 @@ def learn_channel_habits(
 
 def with_ref_clues(rows: DataFrame) -> DataFrame:
     """Each row with an empty ``ref_clue``, and once more for every remainder of its ref that the other side has too."""
+    ensure_checkpoint_dir(rows.sparkSession)
     row = ["is_order", "row_id"]
     remainders = (
         rows.withColumn("spelling", _spelling())
         .where(F.length("spelling") <= MAX_SPELLING_LENGTH)
         .select(*row, F.explode(_remainders(F.col("spelling"))).alias("shared"))
     )
+    of_orders, of_lines = remainders.where(F.col("is_order")), remainders.where(~F.col("is_order"))
+    of_orders = screened(of_orders, of_lines, ["shared"]).checkpoint()
+    remainders = of_orders.unionByName(screened(of_lines, of_orders, ["shared"]).checkpoint())
     on_both_sides = remainders.groupBy("shared").agg((F.min("is_order") != F.max("is_order")).alias("on_both_sides"))
     links = salted_join(remainders, on_both_sides.where(F.col("on_both_sides")), ["shared"])
     clued = rows.join(links.select(*row, F.concat(F.lit("~"), "shared").alias("ref_clue")), row)
     return rows.withColumn("ref_clue", F.lit("")).unionByName(clued)
 
 
+def _predict_lines(orders: DataFrame, habits: DataFrame, probes: DataFrame, places: int) -> DataFrame:
+    """The ``places`` orders with the best ``fit`` for each ``PREDICTION`` that a probe asks for, and for a few others.
+
+    More pairs reveal more conversions, so orders times habits outgrows the tables. That product is never shuffled.
+    Habits are tried within tasks, once per distinct amount, and only what some line may ask for goes on.
+    """
+    source, reported = ["amount", "currency", "status"], ["line_amount", "line_currency", "line_status"]
+    tasks = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    # Orders of one kind fit every line alike, unless a row is repeated, so only the first few can be placed.
+    kind = [*source, "day", "ref_clue"]
+    contenders = (
+        orders.groupBy(*kind, F.col("row_id").alias("order_id"))
+        .agg(F.count("*").alias("copies"))
+        .withColumn("place", F.row_number().over(Window.partitionBy(*kind).orderBy(F.desc("copies"), "order_id")))
+        .where(F.col("place") <= places)
+        .drop("place")
+        .checkpoint()
+    )
+
+    # Few rows make much work here, so the number of tasks is not left to their size.
+    reported_amount = (F.col("amount") * F.col("rate") + F.col("shift")).try_cast(MONEY)
+    tried = (
+        contenders.select(*source)
+        .distinct()
+        .repartition(tasks)
+        .join(F.broadcast(habits), "status")
+        .withColumns({"line_amount": reported_amount, "line_currency": F.coalesce("new_currency", "currency")})
+        .select(*source, *reported, (F.col("status_share") * F.col("conversion_share")).alias("share"))
+    )
+    outcomes = screened(tried, probes, reported).groupBy(*source, *reported).agg(F.sum("share").alias("share"))
+
+    # A prediction has a few contenders per habit at most, so one shuffle serves to sum up and to rank.
+    return (
+        screened(salted_join(contenders, outcomes, source), probes, PREDICTION)
+        .select(*PREDICTION, "order_id", (F.col("share") * F.col("copies")).alias("fit"))
+        .repartition(*PREDICTION)
+        .groupBy(*PREDICTION, "order_id")
+        .agg(F.sum("fit").alias("fit"))
+        .withColumn("place", F.row_number().over(Window.partitionBy(*PREDICTION).orderBy(F.desc("fit"), "order_id")))
+        .where(F.col("place") <= places)
+    )
+
+
 def learned_line_matching(
     spark: SparkSession, data_dir: str, zone: str = BUSINESS_ZONE, places: int = 3, min_support: int = 3
 ) -> DataFrame:
@@ -692,27 +744,19 @@ def learned_line_matching(
 
     # Each order predicts the lines it could become, and each line the days its order could lie on. Lines that meet one
     # prediction rank its orders alike, so its best few are enough.
-    prediction = ["amount", "currency", "line_status", "day", "ref_clue"]
-    reported_amount = (F.col("amount") * F.col("rate") + F.col("shift")).try_cast(MONEY)
-    predictions = (
-        salted_join(unmatched.where(F.col("is_order")), habits, ["status"])
-        .withColumns({"amount": reported_amount, "currency": F.coalesce("new_currency", "currency")})
-        .groupBy(*prediction, F.col("row_id").alias("order_id"))
-        .agg(F.sum(F.col("status_share") * F.col("conversion_share")).alias("fit"))
-        .withColumn("place", F.row_number().over(Window.partitionBy(*prediction).orderBy(F.desc("fit"), "order_id")))
-        .where(F.col("place") <= places)
-    )
-    open_lines = unmatched.where(~F.col("is_order")).withColumnsRenamed({"row_id": "line_id", "status": "line_status"})
+    line_names = {"row_id": "line_id"} | {name: f"line_{name}" for name in ("amount", "currency", "status")}
+    open_lines = unmatched.where(~F.col("is_order")).withColumnsRenamed(line_names)
     probes = (
         open_lines.withColumn("habits", delays.agg(F.collect_list(F.struct(*delays.columns))).scalar())
         .select("*", F.inline("habits"))
         .withColumn("day", F.date_sub("day", "day_gap"))
-        .select(*prediction, "line_id", "day_gap", "delay_share")
+        .select(*PREDICTION, "line_id", "day_gap", "delay_share")
     )
+    predictions = _predict_lines(unmatched.where(F.col("is_order")), habits, probes, places)
 
     likeliest_first = Window.partitionBy("line_id").orderBy(F.desc("similar_ref"), F.desc("likelihood"), "order_id")
     ranked = (
-        salted_join(probes, predictions, prediction)
+        salted_join(probes, predictions, PREDICTION)
         .groupBy("line_id", "order_id", "day_gap")
         .agg(
             F.bool_or(F.col("ref_clue") != "").alias("similar_ref"),

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.plans import matching, matching_sql
-from tests.support import assert_equals_sql, at, event, line, order, rows_of, run_sql, write_tables
+from tests.support import assert_equals_sql, at, counted_shuffles, event, line, order, rows_of, run_sql, write_tables
 
 
 def test_short_repetitive_refs_match_as_by_comparing_every_pair(spark, tmp_path):
@@ -256,6 +256,22 @@ def test_a_rare_habit_is_learned_and_an_unrelated_order_takes_no_clue_away(spark
     assert rows_of(ranked, "place", "order_id", "similar_ref") == [(1, 30_000, True), (2, 20_000, False)]
 
 
+def test_many_habits_do_not_multiply_the_shuffled_orders(spark, tmp_path):
+    fees = [Decimal(number // 3 + 1) / 1000 for number in range(600)]
+    orders = [order(number, str(100 + number)) for number in range(600)]
+    lines = [line(number, f"CH_{number}", 100 + number - fee) for number, fee in enumerate(fees)]
+    orders += [order(number, str(number), channel_ref=None) for number in range(1000, 2000)]
+    orders += [order(number, "1500", channel_ref=None) for number in range(2000, 2010)]
+    lines += [line(1000, None, "1499.8"), line(1001, None, "1000.999"), line(1002, None, "1000.5")]
+    data_dir = write_tables(tmp_path, payment_order=orders, channel_statement=lines)
+
+    with counted_shuffles(spark, tmp_path / "log") as shuffled:
+        ranked = rows_of(matching.learned_line_matching(spark, data_dir), "line_id", "place", "order_id")
+
+    assert ranked == [(1000, 1, 1500), (1000, 2, 2000), (1000, 3, 2001), (1001, 1, 1001), (1002, None, None)]
+    assert 0 < shuffled["rows"] < 10 * (len(orders) + len(lines))
+
+
 def test_lines_whose_refs_were_hidden_find_their_orders_again(spark, large_sample_dir, tmp_path):
     sole_pairs = """SELECT line_id, id FROM channel_statement JOIN payment_order USING (channel_ref)
         QUALIFY count(*) OVER (PARTITION BY channel_ref) = 1"""
